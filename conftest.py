@@ -1,0 +1,52 @@
+"""Fixtures shared by all tests."""
+
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside import Feed, Warehouse, build_session
+from quayside.session import small_frame
+from tests.support import data_folder
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A local session in a zone with daylight saving, on which no result may depend."""
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("quayside-tests", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    """The raw tables: the copy with added nulls and repeats where there is one."""
+    return data_folder("odd") if Path(data_folder("odd")).is_dir() else data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
+    return lambda schema, rows: small_frame(spark, rows, schema)
+
+
+@pytest.fixture
+def feed(spark: SparkSession) -> Feed:
+    return Feed(Warehouse.scratch(spark), "works", "ops")
+
+
+@pytest.fixture
+def no_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Plan joins as they would be planned for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

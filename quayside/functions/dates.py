@@ -100,5 +100,5 @@ def spreadsheet_time(serial: Column) -> Column:
 
 def spreadsheet_serial(time: Column) -> Column:
     """The day number under which a spreadsheet stores a date or a time without zone."""
-    origin = F.expr("TIMESTAMP_NTZ '1899-12-30'")
-    return F.timestamp_diff("MILLISECOND", origin, time.cast("timestamp_ntz")) / _MILLIS_PER_DAY
+    elapsed = time.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1899-12-30'")
+    return elapsed.cast("decimal(18, 3)").cast("double") * 1000 / _MILLIS_PER_DAY

@@ -28,6 +28,9 @@ def is_well_formed(text: Column) -> Column:
 
 def json_at(text: Column, path: Sequence[str], data_type: str) -> Column:
     """The value under a path of field names, or null if it is absent or of another type."""
+    if not path:
+        # At the top of a document, Spark would accept a lone object as an array of one.
+        return json_at(F.concat(F.lit('{"document":'), text, F.lit("}")), ["document"], data_type)
     for name in reversed(path):
         data_type = f"struct<`{name}`: {data_type}>"
     value = F.from_json(text, data_type)

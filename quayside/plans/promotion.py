@@ -61,6 +61,7 @@ def apply_staging(staging: Table, master: Table, key: Key | None, replace: bool)
     taken = master.applied_through(change)
     if taken >= change.number:
         log.warning("%s was already applied to %s", staging, master)
+        master.tidy()
         return Promotion(str(master), deleted=0, inserted=0)
     rows = staging.read(after_version=max(taken, 0))
     rows = key.computed_in(rows) if key else rows

@@ -19,8 +19,8 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'"({_QUOTED})"?([^,]*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def _fields(record: Column) -> Column:

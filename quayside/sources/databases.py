@@ -1,18 +1,20 @@
 """Databases to load from and export to: a JDBC connection, or tables that Spark stores itself."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.files import child_path
 from quayside.functions.names import quoted
 from quayside.operators.columns import is_long_text
+from quayside.operators.convert import columns_of_type
 from quayside.operators.incremental import Mark
-from quayside.operators.profiles import NARROW_TEXT_LIMIT, wide_columns
+from quayside.operators.profiles import NARROW_TEXT_LIMIT, per_column
 from quayside.warehouse import REPORTING, Warehouse
 
 # Several vendors measure VARCHAR in bytes, and a code point takes up to four.
@@ -140,7 +142,7 @@ class JdbcDatabase:
     def recreate(self, name: str, rows: DataFrame) -> None:
         """Drop and recreate a table. Text that is marked or measured as long gets the vendor's unlimited type."""
         writer = rows.write.format("jdbc").options(**self.options).mode("overwrite")
-        narrow = _narrow_text_columns(rows)
+        narrow = self._narrow_text_columns(rows)
         if narrow:
             types = ", ".join(f"{quoted(column)} VARCHAR({_NARROW_TEXT_BYTES})" for column in narrow)
             writer = writer.option("createTableColumnTypes", types)
@@ -168,8 +170,12 @@ class JdbcDatabase:
             relation, partitionColumn=column, lowerBound=lower, upperBound=upper, numPartitions=self.connections
         )
 
+    def _narrow_text_columns(self, rows: DataFrame) -> list[str]:
+        unmarked = [name for name in columns_of_type(rows, T.StringType) if not is_long_text(rows.schema[name])]
+        # Spark binds a null as the vendor's unlimited text type, which Derby refuses for a VARCHAR column.
+        null_fits = F.lit(not self.url.startswith("jdbc:derby:"))
 
-def _narrow_text_columns(rows: DataFrame) -> Sequence[str]:
-    wide = wide_columns(rows)
-    texts = [column for column in rows.schema if isinstance(column.dataType, T.StringType)]
-    return [column.name for column in texts if column.name not in wide and not is_long_text(column)]
+        def measures(text: Column) -> dict[str, Column]:
+            return {"fits": F.bool_and(F.coalesce(F.length(text) <= NARROW_TEXT_LIMIT, null_fits))}
+
+        return [column.column_name for column in per_column(rows, unmarked, measures).collect() if column.fits]

@@ -208,6 +208,10 @@ class Table:
             raise CheckFailed(f"{self} lacks the columns {unknown.names}")
         return rows.to(self.spark.table(self._current).drop(SLICE).schema.toNullable())
 
+    def tidy(self) -> None:
+        """Drop the slices that a stopped write left hidden in the table. Every append starts by doing the same."""
+        self._drop_slices(self._hidden_slices(self._existing_state()))
+
     def move_to(self, target: "Table") -> None:
         """Make this table the target, in the same warehouse, without copying a row."""
         if target.warehouse.database != self.warehouse.database:

@@ -1,15 +1,19 @@
-"""Ways to compare a frame with expected rows, ignoring their order but not their repeats."""
+"""Helpers for tests. Rows are compared ignoring their order but not their repeats."""
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from quayside import Feed, Warehouse
 from quayside.jobs.raw import SCHEMAS
 
 
@@ -53,3 +57,40 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert frame.columns == columns
     assert_rows(frame, expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def catalog_tables(feed: Feed) -> list[str]:
+    listed = feed.warehouse.spark.sql(f"SHOW TABLES IN {feed.warehouse.database}").where("NOT isTemporary")
+    return sorted(row.tableName for row in listed.collect())
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process."""
+
+
+class StoppingSession:
+    """A session that is lost just before it would change the catalog for the n-th time, counting from 0."""
+
+    def __init__(self, spark: SparkSession, changes_left: int):
+        self._spark, self._changes_left = spark, changes_left
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self._spark, name)
+
+    def sql(self, statement: str) -> DataFrame:
+        if statement.startswith(("CREATE TABLE", "ALTER", "DROP")):
+            self._changes_left -= 1
+            if self._changes_left < 0:
+                raise Stopped(statement)
+        return self._spark.sql(statement)
+
+
+def stopping(feed: Feed, changes: int) -> Feed:
+    """The same feed, for a task that will be stopped after so many changes to the catalog."""
+    return replace(feed, warehouse=Warehouse(StoppingSession(feed.warehouse.spark, changes), feed.warehouse.database))
