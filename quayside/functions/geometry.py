@@ -39,12 +39,12 @@ def positions(geometry: Column) -> Column:
 
 def to_wkt(geometry: Column, decimals: int = 6) -> Column:
     """Two-dimensional WKT with a fixed number of decimals, such as 'POINT (1.500000 2.000000)'."""
-    pair = f"%.{decimals}f %.{decimals}f"
+    is_multipoint = geometry["type"] == "MultiPoint"
 
     def position_text(position: Column) -> Column:
-        ordinates = F.get(position, 0), F.get(position, 1)
-        text = F.when(geometry["type"] == "MultiPoint", F.format_string(f"({pair})", *ordinates))
-        return F.when(F.size(position) >= 2, text.otherwise(F.format_string(pair, *ordinates)))
+        x, y = (F.get(position, axis).try_cast(f"decimal(38, {decimals})").cast("string") for axis in (0, 1))
+        pair = F.concat(x, F.lit(" "), y)
+        return F.when(is_multipoint, F.concat(F.lit("("), pair, F.lit(")"))).otherwise(pair)
 
     def listed(items: Column, depth: int) -> Column:
         texts = F.transform(items, position_text if depth == 1 else lambda inner: listed(inner, depth - 1))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOWS_1252 = "windows-1252"
+LATIN_1 = "iso-8859-1"
 UTF_8 = "utf-8"
 
 # Windows-1252 differs from Latin-1 only in the bytes 80 to 9F. The five unassigned ones keep their number.
@@ -26,7 +27,11 @@ def decode_text(data: Column, encoding: str = WINDOWS_1252) -> Column:
         return F.ltrim(F.make_valid_utf8(data.cast("string")), F.lit("\N{BYTE ORDER MARK}"))
     if encoding.lower() != WINDOWS_1252:
         return F.decode(data, encoding)
-    latin = F.decode(data, "ISO-8859-1")
+    return latin_1_as_windows_1252(F.decode(data, LATIN_1))
+
+
+def latin_1_as_windows_1252(latin: Column) -> Column:
+    """Correct Windows-1252 text that was read as Latin-1, the nearest encoding that Spark knows."""
     mapped = F.translate(latin, "".join(_WINDOWS_1252_EXTRAS), "".join(_WINDOWS_1252_EXTRAS.values()))
     return F.when(latin.rlike(r"[\x80-\x9f]"), mapped).otherwise(latin)
 
@@ -49,4 +54,5 @@ def full_address(number: str, street: str, city: str, state: str, zip_code: str)
 
 def plain_address(address: Column) -> Column:
     """The form in which addresses are compared: lower case, trimmed, with single spaces."""
-    return F.regexp_replace(F.trim(F.lower(address)), " {2,}", " ")
+    trimmed = F.trim(F.lower(address))
+    return F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " {2,}", " ")).otherwise(trimmed)

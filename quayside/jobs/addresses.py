@@ -7,8 +7,16 @@ from quayside.functions.text import full_address
 from quayside.jobs import raw
 from quayside.jobs.places import counties_with_states, county_features, county_of_point_sql
 from quayside.operators.boundaries import counties
-from quayside.operators.geocode import RecordedProvider, RegisterProvider, geocode, moved_records, top_candidates
+from quayside.operators.geocode import (
+    RecordedProvider,
+    RegisterProvider,
+    check_pins,
+    geocode,
+    moved_records,
+    top_candidates,
+)
 from quayside.operators.near_matches import suggest_addresses
+from quayside.operators.spatial import ShapeIndex
 from quayside.plans.geocoding import geocode_addresses, geocode_misses, report_coverage
 from quayside.session import pinned
 from quayside.sources.geocoders import request_url
@@ -141,6 +149,28 @@ def geocode_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_addresses(_addresses(spark, data_dir), raw.read(spark, data_dir, "address_points"))
 
 
+def geocode_pin_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every request whether its map pin lies in the county of its address, or has its coordinates swapped."""
+    pins = [F.col("longitude").alias("pin_x"), F.col("latitude").alias("pin_y")]
+    requests = raw.read(spark, data_dir, "service_requests")
+    rows = requests.select("request_id", "load_no", *pins, request_address().alias("full_address"))
+    index = ShapeIndex(county_features(spark, data_dir).select("shape_id", "geometry"))
+    checked = check_pins(geocode(rows, first_provider(spark, data_dir)), index, "pin_x", "pin_y")
+    return checked.select("request_id", "load_no", "address_shape", "pin_shape", "verdict")
+
+
+_POINTS_TO_PLACE_SQL = """(SELECT x, y FROM register UNION SELECT longitude, latitude FROM requests
+                           UNION SELECT latitude, longitude FROM requests)"""
+PIN_VERDICTS_SQL = f"""{WITH_ADDRESSES_SQL},
+placed AS MATERIALIZED ({county_of_point_sql(_POINTS_TO_PLACE_SQL)})
+SELECT request_id, load_no, a.shape_id AS address_shape, p.shape_id AS pin_shape,
+       CASE WHEN longitude IS NULL OR latitude IS NULL OR a.shape_id IS NULL THEN 'unchecked'
+            WHEN p.shape_id = a.shape_id THEN 'agrees' WHEN s.shape_id = a.shape_id THEN 'swapped'
+            ELSE 'elsewhere' END AS verdict
+FROM requests LEFT JOIN register r USING (plain) LEFT JOIN placed a ON a.x = r.x AND a.y = r.y
+LEFT JOIN placed p ON p.x = longitude AND p.y = latitude LEFT JOIN placed s ON s.x = latitude AND s.y = longitude"""
+
+
 def geocode_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the second provider's request for each distinct address."""
     return _addresses(spark, data_dir).distinct().withColumn("url", request_url(ENDPOINT, F.col("full_address")))

@@ -7,7 +7,7 @@ from quayside.jobs import raw
 from quayside.jobs.masters import column_counts_sql
 from quayside.operators.checks import new_keys_by_load, null_counts
 from quayside.operators.columns import stack_by_name
-from quayside.operators.profiles import key_profile, text_width_percentiles, text_widths
+from quayside.operators.profiles import date_style_fit, key_profile, text_width_percentiles, text_widths
 from quayside.operators.versions import compare_by_key, replacement_counts
 from quayside.plans.validation import write_contract
 from quayside.session import scratch_folder
@@ -135,3 +135,8 @@ def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and high lengths of the service requests' text columns, to size a destination's columns."""
     return text_width_percentiles(raw.read(spark, data_dir, "service_requests"))
+
+
+def date_style_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the style with which to convert each date text of the requests, and how many values would become null."""
+    return date_style_fit(raw.read(spark, data_dir, "service_requests"), ["opened_text", "closed_text", "due_text"])

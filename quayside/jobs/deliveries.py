@@ -13,7 +13,7 @@ from quayside.operators.ordering import newest_files
 from quayside.plans import file_loads
 from quayside.session import scratch_folder, spread
 from quayside.sources.csv_files import csv_grids, csv_headers
-from quayside.sources.landing import has_extension
+from quayside.sources.landing import has_extension, resent_files
 from quayside.sources.workbooks import ALL_SHEETS
 from quayside.streaming.loads import csv_stream, file_log
 
@@ -96,7 +96,8 @@ def workbook_all_sheets_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_named_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sheet 'Budget' of every budget workbook from its fifth row on, and list the cells that were loaded."""
     files, feed = _files(spark, data_dir, "budgets"), raw.new_feed(spark, "files")
-    return named_cells(file_loads.load_sheets(files, feed, "budgets", sheet="Budget", skip=4), ["file_id"])
+    sheets = file_loads.load_sheets(files, feed, "budgets", sheet="Budget", skip=4, drop_unnamed=True)
+    return named_cells(sheets, ["file_id"])
 
 
 def geojson_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +136,13 @@ SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY created_at
        file_id, name, created_at
 FROM landing_files, (VALUES ('matching', 'Inspections', 50), ('all', '', 10)) lists(list_name, part, size)
 WHERE contains(name, part) QUALIFY position <= size"""
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that repeat an earlier delivery byte for byte, and would double its rows in an appending load."""
+    return resent_files(raw.read(spark, data_dir, "landing_files"))
+
+
+RESENT_FILES_SQL = """
+SELECT file_id, folder, name, min(file_id) OVER (PARTITION BY folder, content) AS first_file_id
+FROM landing_files WHERE octet_length(content) > 0 QUALIFY file_id > first_file_id"""

@@ -14,7 +14,7 @@ from quayside.operators.records import epoch_fields
 from quayside.operators.spatial import locate_points
 from quayside.plans.layer_loads import layer_marks, load_layers, sync_layers
 from quayside.plans.promotion import promote_overwrite
-from quayside.sources.feature_layers import LAYER_REQUEST, LayerColumns
+from quayside.sources.feature_layers import LAYER_REQUEST, LayerColumns, vanished_features
 from quayside.sources.geojson import collection_features
 from quayside.sources.responses import latest_pages
 from quayside.streaming.loads import feature_stream
@@ -119,6 +119,22 @@ WHERE pull_no = 1 AND NOT EXISTS (SELECT 1 FROM staged s WHERE s.layer = m.layer
 UNION ALL SELECT layer, objectid, pull_no, status, permit_type, last_edited_date FROM staged"""
 
 
+def feature_layer_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the features that were deleted at the service, which a sync leaves in the master."""
+    return vanished_features(latest_pages(raw.read(spark, data_dir, "feature_pages"), LAYER_REQUEST))
+
+
+DELETED_FEATURES_SQL = f"""
+WITH last_pulls AS (
+    SELECT layer, pull_no, bool_and(arrived) AS is_certain
+    FROM (SELECT layer, pull_no, bool_or(coalesce(status = 200 AND json_valid(body), false)) AS arrived
+          FROM feature_pages GROUP BY layer, pull_no, page_offset)
+    GROUP BY 1, 2 QUALIFY pull_no = max(pull_no) OVER (PARTITION BY layer))
+SELECT layer, objectid AS feature_id, max(f.pull_no) AS last_seen, is_certain
+FROM ({_features_sql()}) f JOIN last_pulls USING (layer) WHERE objectid IS NOT NULL
+GROUP BY layer, objectid, is_certain, last_pulls.pull_no HAVING last_seen < last_pulls.pull_no"""
+
+
 def stream_feature_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last received version of every feature as the pages stream in."""
     responses, feed = raw.read_stream(spark, data_dir, "feature_pages"), raw.new_feed(spark, "maps")

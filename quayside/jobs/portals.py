@@ -20,6 +20,10 @@ LICENSE_FIELDS = {
     "issue_date": "timestamp",
     "latitude_longitude": "point",
 }
+DATASET_USAGE_QUERY = "SELECT * FROM dataset_usage WHERE collection = '%LOOP_LOOP%'"
+DATASET_USAGE_COLUMNS = (
+    "dataset string, owner_name string, owner_dept string, views bigint, certified boolean, rating double"
+)
 
 
 def _responses(spark: SparkSession, data_dir: str, api: str) -> DataFrame:
@@ -149,9 +153,7 @@ FROM (SELECT resource, unnest(json_extract(body, '$.results.bindings[*]')) AS b
 
 def portal_sql_loop_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the usage of every collection's datasets, as one SQL query run per collection reports it."""
-    query = "SELECT * FROM dataset_usage WHERE collection = '%LOOP_LOOP%'"
-    columns = "dataset string, owner_name string, owner_dept string, views bigint, certified boolean, rating double"
-    return _loop_load(spark, data_dir, "sql", query, columns)
+    return _loop_load(spark, data_dir, "sql", DATASET_USAGE_QUERY, DATASET_USAGE_COLUMNS)
 
 
 DATASET_USAGE_SQL = f"""

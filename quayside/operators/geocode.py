@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quayside.functions.json_values import as_number, is_well_formed
 from quayside.functions.text import plain_address
 from quayside.operators.columns import stack_by_name, with_computed
-from quayside.operators.joins import distinct_keys, lookup_join, without_keys
+from quayside.operators.joins import all_present, distinct_keys, lookup_join, without_keys
+from quayside.operators.spatial import ShapeIndex
 from quayside.session import pinned
 
 NO_PROVIDER = "none"
@@ -146,3 +147,21 @@ def moved_records(history: DataFrame, id_column: str, address: Column, load: str
     return records.where("now.known_since > first_load").select(
         id_column, "first_load", (-F.col("now.rank.load")).alias("current_load"), "now.rank.full_address"
     )
+
+
+def check_pins(geocoded: DataFrame, index: ShapeIndex, pin_x: str, pin_y: str) -> DataFrame:
+    """Compare each row's own map pin with the geocode of its address, by the shapes that hold them.
+
+    Adds ``address_shape``, ``pin_shape`` and a ``verdict``: 'unchecked' without a pin or a placed address, 'agrees',
+    'swapped' if the pin would agree with its coordinates exchanged, or 'elsewhere'.
+    """
+    points = {"address_shape": ("longitude", "latitude"), "pin_shape": (pin_x, pin_y), "swapped_shape": (pin_y, pin_x)}
+    for name, (x, y) in points.items():
+        geocoded = index.locate(geocoded, x, y).select(*geocoded.columns, F.col("shape_id").alias(name))
+    verdict = (
+        F.when(~all_present([pin_x, pin_y, "address_shape"]), "unchecked")
+        .when(F.col("pin_shape") == F.col("address_shape"), "agrees")
+        .when(F.col("swapped_shape") == F.col("address_shape"), "swapped")
+        .otherwise("elsewhere")
+    )
+    return geocoded.withColumn("verdict", verdict).drop("swapped_shape")

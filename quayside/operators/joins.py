@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from quayside.functions.names import column_named
-from quayside.session import small_frame
+from quayside.session import shuffle_partitions, small_frame
 
 ROWS_PER_TASK = 50_000
 # Only the most frequent keys are salted. Each of the others then holds under a thousandth of the rows.
@@ -34,7 +34,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER
     per_task = rows_per_task * fraction
     counts = rows.select(_fingerprint(_columns(keys)).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     frequent = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
-    most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return {key: min(most, math.ceil(count / per_task)) for key, count in frequent}
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import plain_address
 from quayside.operators.geocode import registered_points
 from quayside.operators.joins import lookup_join
-from quayside.session import pinned
+from quayside.session import pinned, shuffle_partitions
 
 CROWDED_BLOCK = 64
 
@@ -51,7 +51,7 @@ def _candidate_pairs(misses: DataFrame, entries: DataFrame, max_edits: int, crow
     direct = lookup_join(asked, lookup_join(listed, crowded, _BLOCK, "anti"), _BLOCK, "inner")
     asked_in_crowd = lookup_join(asked, crowded, _BLOCK, "semi").select("plain_address").distinct()
     listed_in_crowd = lookup_join(listed, crowded, _BLOCK, "semi")
-    tasks = int(misses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(misses.sparkSession)
     by_variant = _deletion_variants(asked_in_crowd.repartition(tasks), "plain_address", max_edits).join(
         _deletion_variants(listed_in_crowd.repartition(tasks), "entry", max_edits).hint("merge"), "variant"
     )

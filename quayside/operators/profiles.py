@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from quayside.functions.dates import DATE_STYLES, ISO_8601_STYLE, styled_time
 from quayside.functions.names import column_named
 from quayside.operators.columns import is_long_text
 from quayside.operators.convert import columns_of_type
@@ -100,3 +101,21 @@ def key_profile(rows: DataFrame, columns: Sequence[str], load: str) -> DataFrame
             F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_estimate"),
         )
     )
+
+
+def date_style_fit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column, the date ``style`` that reads the most of its ``value_count``, and the ``lost_count`` it cannot.
+
+    Ties go to the lowest style number, and the style is null if none reads anything.
+    """
+    alike = {(layout, style == ISO_8601_STYLE): style for style, layout in sorted(DATE_STYLES.items(), reverse=True)}
+    texts = rows.unpivot([], [column_named(name) for name in columns], "column_name", "text").dropna()
+
+    def fit(style: int) -> Column:
+        lost = F.count_if(styled_time(F.col("text"), style).isNull())
+        return F.struct(lost.alias("lost_count"), F.lit(style).alias("style"))
+
+    best = F.least(*map(fit, alike.values())).alias("best")
+    fits = texts.groupBy("column_name").agg(F.count("*").alias("value_count"), best)
+    style = "if(best.lost_count < value_count, best.style, NULL) AS style"
+    return fits.selectExpr("column_name", style, "value_count", "best.lost_count")

@@ -7,7 +7,7 @@ multiplied nor regrouped, and with a small index they are not even shuffled. Coo
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.geometry import polygons
@@ -15,7 +15,7 @@ from quayside.functions.names import column_named
 from quayside.functions.numbers import is_finite
 from quayside.operators.columns import with_computed
 from quayside.operators.joins import lookup_join
-from quayside.session import pinned
+from quayside.session import cached, pinned, shuffle_partitions
 
 CELLS_ACROSS_A_SHAPE = 6
 MAX_BROADCAST_BYTES = 64 << 20
@@ -51,7 +51,9 @@ def _outlines(shapes: DataFrame) -> DataFrame:
     """One row per polygon: its ``edges``, and its shape's other columns as ``shape``, ``shape_id`` first."""
     attributes = [column_named(name) for name in shapes.columns if name not in ("shape_id", "geometry")]
     rings = F.explode(polygons(F.col("geometry"))).alias("rings")
-    parts = shapes.select(F.struct("shape_id", *attributes).alias("shape"), rings)
+    # Shapes are few rows of much work each, so they are dealt out evenly before they are parsed.
+    dealt = shapes.repartition(shuffle_partitions(shapes.sparkSession))
+    parts = dealt.select(F.struct("shape_id", *attributes).alias("shape"), rings)
     return with_computed(parts, edges=F.expr(_EDGES)).drop("rings")
 
 
@@ -93,33 +95,36 @@ def _size_in_bytes(index: DataFrame) -> int:
     return total or 0
 
 
-def locate_points(
-    points: DataFrame,
-    shapes: DataFrame,
-    x: str = "longitude",
-    y: str = "latitude",
-    *,
-    cell_size: float | None = None,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Add to every row the columns of the shape with the lowest ``shape_id`` whose ``geometry`` holds its point.
+class ShapeIndex:
+    """Shapes, each with a ``shape_id`` and a ``geometry``, indexed once for any number of lookups.
 
-    Edges and vertices are inside, also those of holes. The columns are null where no shape holds the point or a
-    coordinate is null or not finite. An index too large to broadcast is joined with crowded cells salted.
+    The index is broadcast if its measured size allows. Otherwise it is joined by shuffle, with crowded cells salted.
     """
-    outlines = _outlines(shapes)
-    size = cell_size or _cell_size(outlines)
-    index = pinned(_grid_index(outlines.repartition(points.sparkSession.sparkContext.defaultParallelism), size))
-
-    def ordinate(name: str) -> Column:
-        value = column_named(name).try_cast("double")
-        return F.when(is_finite(value), value)
-
-    placed = points.withColumns({"_x": ordinate(x), "_y": ordinate(y)})
-    placed = placed.withColumns({"_column": F.floor(F.col("_x") / size), "_row": F.floor(F.col("_y") / size)})
-    if _size_in_bytes(index) <= max_broadcast_bytes:
-        joined = placed.join(F.broadcast(index), _CELL, "left")
-    else:
-        joined = lookup_join(placed, index, _CELL)
-    holders = f"filter(_candidates, c -> c.edges IS NULL OR {_holds('c.edges', '_x', '_y')})"
-    return joined.select(*map(column_named, points.columns), F.inline_outer(F.expr(f"array(array_min({holders}.shape))")))
+
+    def __init__(self, shapes: DataFrame, cell_size: float | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        with cached(_outlines(shapes)) as outlines:
+            self._cell_size = cell_size or _cell_size(outlines)
+            self._cells = pinned(_grid_index(outlines, self._cell_size))
+        self._is_small = _size_in_bytes(self._cells) <= max_broadcast_bytes
+
+    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        """Add to every row the columns of the shape with the lowest id that holds its point.
+
+        Edges and vertices are inside, also those of holes. The columns are null where no shape holds the point, or a
+        coordinate is null or not finite.
+        """
+        ordinates = {alias: column_named(name).try_cast("double") for alias, name in (("_x", x), ("_y", y))}
+        placed = points.withColumns({alias: F.when(is_finite(value), value) for alias, value in ordinates.items()})
+        placed = placed.withColumns({cell: F.floor(F.col(axis) / self._cell_size) for cell, axis in zip(_CELL, ordinates)})
+        if self._is_small:
+            joined = placed.join(F.broadcast(self._cells), _CELL, "left")
+        else:
+            joined = lookup_join(placed, self._cells, _CELL)
+        holders = f"filter(_candidates, c -> c.edges IS NULL OR {_holds('c.edges', '_x', '_y')})"
+        lowest = F.inline_outer(F.expr(f"array(array_min({holders}.shape))"))
+        return joined.select(*map(column_named, points.columns), lowest)
+
+
+def locate_points(points: DataFrame, shapes: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+    """``ShapeIndex.locate`` for a single lookup."""
+    return ShapeIndex(shapes).locate(points, x, y)

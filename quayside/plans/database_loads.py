@@ -8,6 +8,7 @@ from quayside.functions.text import WINDOWS_1252
 from quayside.operators.columns import long_text_last, rename_columns
 from quayside.operators.convert import add_calendar_date, reencode_text
 from quayside.operators.incremental import Increment, Mark
+from quayside.session import side_by_side
 from quayside.sources.databases import Database, fill_placeholder
 from quayside.warehouse import Feed, Table
 
@@ -49,7 +50,13 @@ def load_tables(
     long_text: Collection[str] = (),
 ) -> list[Table]:
     """Stage tables in full or, given an increment, past each master's mark."""
-    return [stage(extract(source, feed, table, increment), feed, table, long_text) for table in tables]
+    if len(set(map(feed.table_name, tables))) < len(tables):
+        raise ValueError(f"Two of {list(tables)} would be staged under the same name")
+
+    def load(table: str) -> Table:
+        return stage(extract(source, feed, table, increment), feed, table, long_text)
+
+    return side_by_side(feed.warehouse.spark, load, tables)
 
 
 def load_query(

@@ -10,14 +10,15 @@ from quayside.functions.json_values import is_well_formed
 from quayside.functions.names import snake_case_of
 from quayside.functions.text import UTF_8, WINDOWS_1252, decode_text
 from quayside.operators import grids
-from quayside.operators.columns import GEOGRAPHY, LONG_TEXT, mark_columns, with_computed
+from quayside.operators.columns import GEOGRAPHY, LONG_TEXT, mark_columns, rename_columns, with_computed
 from quayside.operators.profiles import wide_columns
 from quayside.operators.records import records_to_table
 from quayside.plans.database_loads import stage
 from quayside.plans.upserts import upsert_newer
 from quayside.session import cached, pinned, spread
 from quayside.sinks.datasets import write_each_as_dataset
-from quayside.sources.csv_files import csv_grids
+from quayside.sinks.workbooks import SHEET_ROW_LIMIT
+from quayside.sources.csv_files import RAGGED, csv_grids, read_large_csv
 from quayside.sources.geojson import collection_features
 from quayside.sources.landing import file_stem, has_extension
 from quayside.sources.workbooks import sheet_grids
@@ -49,6 +50,14 @@ def load_csv(
         return stage(mark_columns(rows, wide_columns(rows), LONG_TEXT), feed, table)
 
 
+def load_large_csv(path: str, feed: Feed, table: str, *, encoding: str = WINDOWS_1252, line_breaks: bool = False) -> Table:
+    """As ``load_csv``, for files that are too large to be held whole, hundreds of megabytes and up, and share a header."""
+    with cached(read_large_csv(feed.warehouse.spark, path, encoding, line_breaks)) as parsed:
+        feed.quarantine(table).overwrite(parsed.select(F.col(RAGGED).alias("line")).dropna())
+        rows = rename_columns(parsed.where(F.isnull(RAGGED)).drop(RAGGED), "snake")
+        return stage(mark_columns(rows, wide_columns(rows), LONG_TEXT), feed, table)
+
+
 def promote_valid_csv(
     files: DataFrame, feed: Feed, table: str, columns: Sequence[str], key: str, *, encoding: str = WINDOWS_1252
 ) -> Table:
@@ -89,14 +98,21 @@ def load_typed_sheets(
 
 
 def load_sheets(
-    files: DataFrame, feed: Feed, table: str, *, sheet: int | str | None = 1, skip: int = 0, expected: Sequence[str] = ()
+    files: DataFrame,
+    feed: Feed,
+    table: str,
+    *,
+    sheet: int | str = 1,
+    skip: int = 0,
+    drop_unnamed: bool = False,
+    expected: Sequence[str] = (),
 ) -> DataFrame:
-    """Stage one sheet, or ``ALL_SHEETS``, of every workbook as text: a column per header, without unnamed ones.
+    """Stage one sheet, or ``ALL_SHEETS``, of every workbook as text, with a column for every header.
 
     Returns the sheets as they were read, so that a caller can trace each value to its cell.
     """
     read = sheet_grids(spread(files.where(has_extension("xlsx"))), sheet, skip)
-    sheets = pinned(grids.without_unnamed_columns(read))
+    sheets = pinned(grids.without_unnamed_columns(read) if drop_unnamed else read)
     feed.quarantine(table).overwrite(sheets.where("problem IS NOT NULL").select(*_PROBLEM))
     stage(grids.stack_by_header(sheets, ["file_id", "sheet_name"], expected), feed, table)
     return sheets
@@ -150,7 +166,7 @@ def load_each_file(files: DataFrame, feed: Feed, folder: str, *, encoding: str =
     is_csv, is_workbook = has_extension("csv"), has_extension("xlsx")
     texts = csv_grids(spread(files.where(is_csv)), encoding, snake_case=False)
     texts = texts.withColumn("rejected_rows", F.size(F.filter("records", lambda record: ~grids.fits_header(record))))
-    sheets = grids.with_dates_as_text(sheet_grids(spread(files.where(is_workbook))))
+    sheets = grids.with_dates_as_text(sheet_grids(spread(files.where(is_workbook)), records_per_grid=SHEET_ROW_LIMIT))
     # Cells to the right of the header get columns too.
     width = F.expr("nvl(array_max(transform(records, r -> size(r.fields))), 0)")
     sheets = sheets.withColumn("header", F.zip_with("header", F.array_repeat(F.lit(""), width), F.nvl))

@@ -27,17 +27,16 @@ def layer_marks(master: DataFrame, update_column: str) -> DataFrame:
     return master.groupBy("layer").agg(utc_midnight(F.max(column_named(update_column))).alias("mark"))
 
 
-def fetch_layer(service: PagedService, feed: Feed, table: str, layer: str, update_column: str | None = None) -> DataFrame:
-    """Responses for ``load_layers`` from a live service, which is asked only for the features past the mark."""
-    master = feed.master(table)
+def _fetch_past_mark(service: PagedService, master: Table, update_column: str | None) -> DataFrame:
+    """Responses from a live service, whose resource is the layer's name."""
     pull_no = 1
     if master.exists():
         pull_no += master.as_change().number
         if update_column:
             last_day = utc_clock_time(F.max(column_named(update_column))).cast("date")
-            mark = Mark.from_aggregate(master.read().where(F.col("layer") == layer), last_day)
+            mark = Mark.from_aggregate(master.read().where(F.col("layer") == service.resource), last_day)
             service = service.narrowed(f"{update_column} > DATE '{mark.text}'") if mark else service
-    return service.responses(master.spark).withColumns({"layer": F.lit(layer), "pull_no": F.lit(pull_no)})
+    return service.responses(master.spark).withColumnRenamed("resource", "layer").withColumn("pull_no", F.lit(pull_no))
 
 
 def load_layers(
@@ -67,6 +66,19 @@ def load_layers(
         return stage(rows.where(where) if where else rows, feed, table)
 
 
+def load_live_layer(
+    service: PagedService,
+    feed: Feed,
+    table: str,
+    *,
+    columns: LayerColumns = LayerColumns(),
+    update_column: str | None = None,
+) -> Table:
+    """Stage a layer from its service, which is asked only for the features that pass its filter and the mark."""
+    responses = _fetch_past_mark(service, feed.master(table), update_column)
+    return load_layers(responses, feed, table, columns=columns, update_column=update_column)
+
+
 def sync_layers(
     responses: DataFrame, feed: Feed, table: str, update_column: str, *, columns: LayerColumns = LayerColumns()
 ) -> Promotion:

@@ -79,7 +79,7 @@ def load_portal_query(
     loop_values: DataFrame | None = None,
     accept_empty: bool = True,
 ) -> Table:
-    """Stage the result of a 'sql' or 'sparql' query, given as text or by the id under which the portal saved it.
+    """Stage the result of a 'sql', 'sparql' or 'ckan' query, given as text or by the id of a saved one.
 
     With ``loop_values``, a frame of one column, the query runs once per value in place of %LOOP_LOOP%, all in one job,
     and the results are added to staging by column name. Without them, the one result replaces staging.

@@ -3,11 +3,12 @@
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.errors import TableExists
-from quayside.operators.columns import long_text_last, rename_columns
-from quayside.session import small_frame
-from quayside.sources.databases import JdbcDatabase, ParquetFolder
+from quayside.operators.columns import long_text_last, rename_columns, stack_by_name
+from quayside.session import side_by_side
+from quayside.sources.databases import Destination
 from quayside.warehouse import MASTER, REPORTING, Warehouse
 
 
@@ -30,10 +31,13 @@ def transfer_tables(
     long_text: Collection[str] = (),
 ) -> None:
     """Copy tables in mode 'overwrite', 'append' or 'create', by default into the zone that they come from."""
-    for table in tables:
+
+    def copy(table: str) -> None:
         rows = long_text_last(warehouse.table(zone, table).read(), long_text)
         destination.table(destination_zone or zone, table).write(rows, mode)
 
+    side_by_side(warehouse.spark, copy, _each_once(tables))
+
 
 def migrate_tables(
     warehouse: Warehouse, destination: Warehouse, tables: Sequence[str], *, zone: str = MASTER
@@ -54,19 +58,32 @@ def migration_report(
 ) -> DataFrame:
     """Each table's ``outcome``, ``source_rows`` and ``destination_rows``, which is null where the table is absent."""
 
-    def size(side: Warehouse, table: str) -> int | None:
-        stored = side.table(zone, table)
-        return stored.read().count() if stored.exists() else None
+    def report(table: str, outcome: str) -> DataFrame:
+        source, copy = warehouse.table(zone, table), destination.table(zone, table)
+        rows = source.read().select(F.lit(False).alias("is_copy"))
+        if copy_exists := copy.exists():
+            rows = rows.union(copy.read().select(F.lit(True)))
+        return rows.agg(
+            F.lit(table).alias("table_name"),
+            F.lit(outcome).alias("outcome"),
+            F.count_if(~F.col("is_copy")).alias("source_rows"),
+            F.when(F.lit(copy_exists), F.count_if("is_copy")).alias("destination_rows"),
+        )
 
-    rows = [(table, outcome, size(warehouse, table), size(destination, table)) for table, outcome in outcomes.items()]
-    layout = "table_name string, outcome string, source_rows bigint, destination_rows bigint"
-    return small_frame(warehouse.spark, rows, layout)
+    return stack_by_name([report(table, outcome) for table, outcome in outcomes.items()])
 
 
 def export_to_database(
-    warehouse: Warehouse, database: JdbcDatabase | ParquetFolder, tables: Sequence[str], *, zone: str = REPORTING
+    warehouse: Warehouse, database: Destination, tables: Sequence[str], *, zone: str = REPORTING
 ) -> list[str]:
     """Drop and recreate tables under upper-case names without dots. Returns the new table names."""
-    for table in tables:
+
+    def export(table: str) -> str:
         database.recreate(table.upper(), rename_columns(warehouse.table(zone, table).read(), "upper"))
-    return [table.upper() for table in tables]
+        return table.upper()
+
+    return side_by_side(warehouse.spark, export, _each_once(tables))
+
+
+def _each_once(tables: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(table.lower() for table in tables))

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,9 +17,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each task writes to one slice of a table, so the sort before a partitioned write would be wasted.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_JOBS_AT_ONCE = 4
 
 
 def build_session(name: str = "quayside", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,12 +67,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to use after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan before costly work on each row. A scan that is wide enough stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
+    """Run a job for each of several independent tables at once, since one small table does not fill a cluster."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in started]
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as one per column of a table, as a frame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -34,25 +34,32 @@ def point_features(rows: DataFrame, x: str, y: str, snake_case: bool = False) ->
 
 def _feature_text(feature_id: str | None) -> Column:
     geometry = F.expr("""'{"type":"' || geometry.type || '","coordinates":' || geometry.coordinates || '}'""")
-    members = [F.lit("Feature").alias("type"), *([F.col(feature_id).alias("id")] if feature_id else [])]
-    head = F.to_json(F.struct(*members, F.col("fields").alias("properties")), _JSON_OPTIONS)
-    # The coordinates are JSON text already, so the geometry is added behind the encoded members.
-    reopened = F.regexp_replace(head, r"\}\z", ',"geometry":')
-    return F.concat(reopened, F.coalesce(geometry, F.lit("null")), F.lit("}"))
+    identity = [F.lit('"id":'), F.btrim(F.to_json(F.array(feature_id)), F.lit("[]")), F.lit(",")] if feature_id else []
+    return F.concat(
+        F.lit('{"type":"Feature",'),
+        *identity,
+        F.lit('"properties":'),
+        F.coalesce(F.to_json("fields", _JSON_OPTIONS), F.lit("null")),
+        F.lit(',"geometry":'),
+        F.coalesce(geometry, F.lit("null")),
+        F.lit("}"),
+    )
 
 
 def _as_collection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Frame a partition's lines, which all end in a comma. The last one is held back to have its comma removed."""
-    yield pa.record_batch({"line": [_OPENING]})
-    held = None
+
+    def batch_of(lines: pa.Array | list[str]) -> pa.RecordBatch:
+        return pa.record_batch([lines], pa.schema({"line": pa.string()}))
+
+    yield batch_of([_OPENING])
+    held = pa.array([], pa.string())
     for batch in filter(len, batches):
-        if held is not None:
-            yield held
-        yield batch[:-1]
-        held = batch[-1:]
-    if held is not None:
-        yield pa.record_batch({"line": pc.utf8_rtrim(held["line"], ",")})
-    yield pa.record_batch({"line": [_CLOSING]})
+        yield batch_of(held)
+        yield batch_of(batch["line"][:-1])
+        held = batch["line"][-1:]
+    yield batch_of(pc.utf8_rtrim(held, ","))
+    yield batch_of([_CLOSING])
 
 
 def write_geojson(features: DataFrame, path: str, feature_id: str | None = None) -> None:

@@ -19,7 +19,7 @@ from quayside.functions.names import column_named
 from quayside.functions.numbers import is_finite
 from quayside.functions.text import escape_markup, percent_encode
 from quayside.operators.joins import dimension_join, row_hash
-from quayside.session import pinned, small_frame
+from quayside.session import pinned, shuffle_partitions, small_frame
 from quayside.sinks.xlsx import DATE_STYLE, ROW_NUMBER, TIME_STYLE, column_letters, write_workbook
 from quayside.sources.landing import has_extension, scan_folder
 from quayside.sources.workbooks import sheet_grids
@@ -97,7 +97,7 @@ def write_workbooks(
         {"_share": F.pmod(row_hash(rows), shares), "_shares": shares}
     )
     cells = F.concat_ws("", *[_cell(index, column) for index, column in enumerate(columns)])
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     grouped = shared_out.repartition(tasks, "workbook", "_share").sortWithinPartitions("workbook", "_share")
     rendered = grouped.select("workbook", "_share", "_shares", F.format_string(_ROW, cells))
 

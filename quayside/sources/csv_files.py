@@ -4,13 +4,15 @@ Spark's CSV reader gives all files of a scan one column order. Deliveries drift,
 regular expressions inside the JVM instead, one file per row, and matched by name afterwards.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.names import snake_case_of
-from quayside.functions.text import WINDOWS_1252, decode_text
+from quayside.functions.names import column_named, snake_case_of
+from quayside.functions.text import LATIN_1, WINDOWS_1252, decode_text, latin_1_as_windows_1252
 from quayside.operators.columns import with_computed
 
+RAGGED = "_ragged_line"
+
 # RFC 4180, leniently: a quote is special only at the start of a field, and a cut-off file may lack the closing one.
 # The quantifiers are possessive, so that matching takes linear time and no stack.
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -51,3 +53,17 @@ def csv_grids(files: DataFrame, encoding: str = WINDOWS_1252, snake_case: bool =
         header = F.transform(header, lambda name: snake_case_of(name, split_acronyms=False))
     records = F.transform(F.slice("_lines", 2, F.size("_lines")), record)
     return with_computed(split, header=header, records=records).drop("_lines")
+
+
+def read_large_csv(spark: SparkSession, path: str, encoding: str = WINDOWS_1252, line_breaks: bool = False) -> DataFrame:
+    """Text columns from files that share one header and may be of any size, by Spark's own reader.
+
+    A ragged record keeps its line in ``RAGGED``. Files are split among tasks unless fields may hold ``line_breaks``.
+    """
+    is_windows = encoding.lower() == WINDOWS_1252
+    options = {"header": True, "escape": '"', "multiLine": line_breaks, "encoding": LATIN_1 if is_windows else encoding}
+    schema = spark.read.csv(path, **options).schema.add(RAGGED, "string")
+    rows = spark.read.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=RAGGED, **options)
+    if is_windows:
+        return rows.withColumns({name: latin_1_as_windows_1252(column_named(name)) for name in rows.columns})
+    return rows

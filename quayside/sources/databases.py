@@ -42,6 +42,13 @@ class Database(Protocol):
         """A value as a constant in the source's SQL."""
 
 
+class Destination(Protocol):
+    """Where an export puts its tables."""
+
+    def recreate(self, name: str, rows: DataFrame) -> None:
+        """Replace a table, schema included."""
+
+
 def fill_placeholder(sql: str, literal: str | None) -> str:
     """Put a constant wherever the query has the bare word VALUE."""
 
@@ -80,14 +87,15 @@ class NamedFrames(_SparkDatabase):
 
 @dataclass(frozen=True)
 class WarehouseZone(_SparkDatabase):
-    """The tables of one zone of a warehouse."""
+    """The tables of one zone of a warehouse. A ``prefix`` such as 'works_ops_' narrows them to those of one feed."""
 
     warehouse: Warehouse
     zone: str = REPORTING
+    prefix: str = ""
 
     def table(self, name: str) -> DataFrame:
         """The table of that name."""
-        return self.warehouse.table(self.zone, name).read()
+        return self.warehouse.table(self.zone, self.prefix + name).read()
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.geometry import to_wkt
+from quayside.functions.json_values import as_whole
 from quayside.operators.columns import long_text_last
 from quayside.operators.convert import force_numeric
+from quayside.operators.joins import dimension_join
 from quayside.operators.records import map_layer_rule, records_to_table
+from quayside.session import pinned
+from quayside.sources.geojson import collection_features
 
 LAYER_REQUEST = ["layer", "pull_no", "page_offset"]
 
@@ -43,3 +47,17 @@ def feature_table(features: DataFrame, columns: LayerColumns = LayerColumns(), r
     with_wkt = features.withColumn("geometry_wkt", to_wkt(F.col("geometry"), columns.wkt_decimals)).drop("geometry")
     table = records_to_table(with_wkt, map_layer_rule() if rule is None else rule, declared)
     return long_text_last(force_numeric(table, columns.integers, columns.floats), ["geometry_wkt"])
+
+
+def vanished_features(pages: DataFrame, id_property: str = "OBJECTID") -> DataFrame:
+    """The ids that a layer's last full pull no longer has, with the ``last_seen`` pull that had them.
+
+    An upsert never deletes, so masters keep these. ``is_certain`` is false if that pull lost a page that may hold them.
+    """
+    pulls = pages.groupBy("layer", "pull_no").agg(F.bool_and(F.isnotnull("response_id")).alias("is_certain"))
+    last_pulls = pulls.groupBy("layer").agg(F.max(F.struct("pull_no", "is_certain")).alias("last_pull"))
+    features = collection_features(pages, F.col("body"), ["layer", "pull_no"])
+    ids = features.select("layer", "pull_no", as_whole(F.col("fields")[id_property]).alias("feature_id")).dropna()
+    seen = ids.groupBy("layer", "feature_id").agg(F.max("pull_no").alias("last_seen"))
+    gone = dimension_join(seen, pinned(last_pulls), ["layer"], "inner").where("last_seen < last_pull.pull_no")
+    return gone.select("layer", "feature_id", "last_seen", "last_pull.is_certain")

@@ -24,6 +24,13 @@ def single_features(documents: DataFrame, text: Column, keep: Sequence[str]) ->
     return parsed.selectExpr(*keep, "_feature.properties AS fields", "_feature.geometry")
 
 
+def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """The features of boundary files, each of which is held whole. ``shape_id`` follows file name and position."""
+    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("file"))
+    features = collection_features(files, F.col("value"), ["file"])
+    return features.select(F.format_string("%s #%09d", "file", "feature_no").alias("shape_id"), "fields", "geometry")
+
+
 def read_feature_lines(spark: SparkSession, path: str, properties: str) -> DataFrame:
     """``id``, ``geometry`` and the DDL ``properties`` from collections that have one feature on each line.
 

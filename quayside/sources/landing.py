@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_clock_time
+from quayside.operators.joins import lookup_join
+from quayside.session import pinned
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -29,3 +31,14 @@ def has_extension(extension: str, any_case: bool = True) -> Column:
 def file_stem() -> Column:
     """A file's name without its extension."""
     return F.regexp_replace("name", r"\.[^.]*\z", "")
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose content already came to the same folder, with the ``first_file_id`` that brought it.
+
+    Contents are compared by SHA-256, so only digests are shuffled. Empty files are not counted as copies.
+    """
+    filled = files.where(F.length("content") > 0)
+    digests = pinned(filled.select("file_id", "folder", "name", F.sha2("content", 256).alias("digest")))
+    firsts = digests.groupBy("folder", "digest").agg(F.min("file_id").alias("first_file_id"))
+    return lookup_join(digests, firsts, ["folder", "digest"], "inner").where("file_id != first_file_id").drop("digest")

@@ -76,7 +76,10 @@ DIALECTS = {
 
 @dataclass(frozen=True)
 class PagedService:
-    """One resource of a service. ``order_by`` must be unique, and ``where`` is in the service's own syntax."""
+    """One resource of a service, whose responses are labelled ``resource``.
+
+    ``order_by`` must be unique, and ``where`` is in the service's own syntax.
+    """
 
     url: str
     dialect: str
@@ -84,6 +87,7 @@ class PagedService:
     client: Client = Client()
     page_size: int | None = None
     where: str | None = None
+    resource: str = ""
 
     def narrowed(self, condition: str) -> "PagedService":
         """The same resource under both its own filter and another."""
@@ -104,6 +108,7 @@ class PagedService:
         expected = self.count()
         requests = spark.range(0, expected, size).select(
             F.col("id").alias("response_id"),
+            F.lit(self.resource).alias("resource"),
             F.col("id").alias("page_offset"),
             F.lit(size).alias("page_limit"),
             F.concat(F.lit(up_to_offset), "id").alias("url"),

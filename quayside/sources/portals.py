@@ -16,10 +16,10 @@ from quayside.sources.responses import PAGES_PER_TASK
 
 PAGE_REQUEST = ["resource", "page_offset"]
 LOOP_PLACEHOLDER = "%LOOP_LOOP%"
-# Where a query result holds its rows, by query language.
-RESULT_PATHS = {"sparql": ("results", "bindings"), "sql": ()}
+# Where a query result holds its rows, by query language. 'ckan' is SQL run by a CKAN datastore.
+RESULT_PATHS = {"sparql": ("results", "bindings"), "sql": (), "ckan": DIALECTS["ckan"].records_path}
 
-_CKAN_RECORDS = DIALECTS["ckan"].records_path
+_CKAN_RECORDS = RESULT_PATHS["ckan"]
 
 
 def ckan_records(pages: DataFrame) -> DataFrame:
@@ -93,11 +93,12 @@ class QueryPortal(Protocol):
 
 @dataclass(frozen=True)
 class LivePortal:
-    """Sends each query to ``query_url`` as the parameter ``query``. Saved ones are at ``saved_queries_url``/id."""
+    """Sends each query to ``query_url`` as ``parameter``, which CKAN calls 'sql'. Saved ones are fetched by id."""
 
     query_url: str
     saved_queries_url: str | None = None
     client: Client = Client()
+    parameter: str = "query"
 
     def saved_query(self, query_id: str) -> str:
         """The ``body`` of the saved query."""
@@ -105,7 +106,7 @@ class LivePortal:
 
     def run(self, queries: DataFrame) -> DataFrame:
         """One response per query, asked in parallel."""
-        url = F.concat(F.lit(with_parameters(self.query_url, {"query": ""})), percent_encode(F.col("query")))
+        url = F.concat(F.lit(with_parameters(self.query_url, {self.parameter: ""})), percent_encode(F.col("query")))
         replies = self.client.fetch(queries.select("resource", url.alias("url")))
         return replies.selectExpr("bigint(attempts) AS response_id", "resource", "0 AS page_offset", "status", "body")
 

@@ -1,6 +1,7 @@
 """Delivered workbooks as grids. Python only unpacks the cells; naming, typing and stacking happen in Spark."""
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,50 +10,58 @@ from pyspark.sql.types import StructType
 
 from quayside.sources.xlsx import UNREADABLE, Workbook
 
-ALL_SHEETS = None
+# No tab can have this name.
+ALL_SHEETS = "*"
+RECORDS_PER_GRID = 5_000
 
 _GRID = (
     "sheet_name string, header array<string>,"
     " records array<struct<row_no: int, fields: array<string>, kinds: string>>, problem string"
 )
-_RECORDS_PER_BATCH = 20_000
 
 
-def _grid(book: Workbook, name: str, skip: int, keep_blank_rows: bool) -> dict:
-    records = [row for row in book.rows(name) if row["row_no"] > skip and (row["fields"] or keep_blank_rows)]
-    header = records.pop(0)["fields"] if records and records[0]["row_no"] == skip + 1 else []
-    return {"sheet_name": name, "header": header, "records": records}
+def _grids(book: Workbook, name: str, skip: int, keep_blank_rows: bool, records_per_grid: int) -> Iterator[dict]:
+    rows = (row for row in book.rows(name) if row["row_no"] > skip and (row["fields"] or keep_blank_rows))
+    leading = list(islice(rows, 1))
+    header = leading.pop()["fields"] if leading and leading[0]["row_no"] == skip + 1 else []
+    records = chain(leading, rows)
+    yield {"sheet_name": name, "header": header, "records": list(islice(records, records_per_grid))}
+    while more := list(islice(records, records_per_grid)):
+        yield {"sheet_name": name, "header": header, "records": more}
 
 
-def _grids(content: bytes | None, sheet: int | str | None, skip: int, keep_blank_rows: bool) -> list[dict]:
-    try:
-        book = Workbook(content or b"")
-        chosen = [name for tab, name in enumerate(book.sheet_names, start=1) if sheet in (ALL_SHEETS, tab, name)]
-        return [_grid(book, name, skip, keep_blank_rows) for name in chosen] or [{"problem": f"no sheet {sheet}"}]
-    except UNREADABLE as error:
-        return [{"problem": f"unreadable: {error}"}]
-
-
-def sheet_grids(files: DataFrame, sheet: int | str | None = 1, skip: int = 0, keep_blank_rows: bool = False) -> DataFrame:
-    """One grid per chosen sheet, with ``file_id``, ``name`` and ``sheet_name``.
+def sheet_grids(
+    files: DataFrame,
+    sheet: int | str = 1,
+    skip: int = 0,
+    *,
+    keep_blank_rows: bool = False,
+    records_per_grid: int = RECORDS_PER_GRID,
+) -> DataFrame:
+    """The chosen sheets as grids with ``file_id``, ``name`` and ``sheet_name``. A long sheet gives several grids.
 
     ``sheet`` is a tab's number from 1, its name, or ``ALL_SHEETS``. The header is the row after the first ``skip``
-    rows. A workbook that is damaged anywhere, or lacks the sheet, gives one row that holds only a ``problem``.
+    rows. A workbook that is damaged in a chosen sheet, or lacks it, gives one row that holds only a ``problem``.
     """
     files = files.select("file_id", "name", "content")
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_GRID)])
     arrow_schema = to_arrow_schema(schema)
 
+    def unpack_file(file: dict) -> list[pa.RecordBatch]:
+        def as_batch(grid: dict) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([file | grid], arrow_schema)
+
+        try:
+            book = Workbook(file["content"] or b"")
+            chosen = [name for tab, name in enumerate(book.sheet_names, start=1) if sheet in (ALL_SHEETS, tab, name)]
+            grids = (grid for name in chosen for grid in _grids(book, name, skip, keep_blank_rows, records_per_grid))
+            return list(map(as_batch, grids)) or [as_batch({"problem": f"no sheet {sheet}"})]
+        except UNREADABLE as error:
+            return [as_batch({"problem": f"unreadable: {error}"})]
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ready, records = [], 0
             for file in batch.to_pylist():
-                for grid in _grids(file.pop("content"), sheet, skip, keep_blank_rows):
-                    ready.append(file | grid)
-                    records += len(grid.get("records", ()))
-                if records >= _RECORDS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(ready, arrow_schema)
-                    ready, records = [], 0
-            yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+                yield from unpack_file(file)
 
     return files.mapInArrow(unpack, schema)

@@ -6,6 +6,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from xml.etree import ElementTree
 
 NUMBER_CELL = "n"
@@ -18,19 +19,26 @@ UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupErro
 # The built-in number formats that show dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 _DAYS_FROM_1900_TO_1904 = 1462
+_LAST_ROW = 1_048_576
+_ESCAPE = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+
+
+def _namespace(element: ElementTree.Element) -> str:
+    """The '{uri}' before a tag. Searching by full tag is several times faster than with a wildcard."""
+    return element.tag[: element.tag.find("}") + 1]
 
 
 def _whole_text(element: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints and with _xHHHH_ escapes undone."""
-    pieces = (piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in element.iterfind(path))
-    return re.sub(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_", lambda code: chr(int(code[1], 16)), "".join(pieces))
+    namespace = _namespace(element)
+    text = "".join(run.findtext(f"{namespace}t", "") for run in [element, *element.findall(f"{namespace}r")])
+    return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text)
 
 
-def _column_index(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789")[:3]:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
+def _column_index(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"{letters!r} is not a column")
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
 
 
 class Workbook:
@@ -42,6 +50,7 @@ class Workbook:
         paths = {link.attrib["Id"]: posixpath.join("/xl", link.attrib["Target"]) for link in links}
         by_role = {posixpath.basename(link.attrib["Type"]): paths[link.attrib["Id"]] for link in links}
         book = self._part("xl/workbook.xml")
+        self._tags = {name: _namespace(book) + name for name in ("row", "c", "v", "is")}
         self._sheet_paths = {
             sheet.attrib["name"]: paths[link_id]
             for sheet in book.iterfind("{*}sheets/{*}sheet")
@@ -56,26 +65,30 @@ class Workbook:
 
     def rows(self, sheet_name: str) -> Iterator[dict]:
         """Each stored row: ``row_no``, ``fields`` from column A to the last filled one, and their ``kinds``."""
-        row_no = 0
+        row_no, column_index = 0, cache(_column_index)
         for _, element in ElementTree.iterparse(self._open(self._sheet_paths[sheet_name])):
-            if element.tag.rpartition("}")[2] != "row":
+            if element.tag != self._tags["row"]:
                 continue
             row_no = int(element.get("r", row_no + 1))
+            if not 0 < row_no <= _LAST_ROW:
+                raise ValueError(f"{row_no} is not a row number")
             filled, index = {}, -1
-            for cell in element.iterfind("{*}c"):
-                index = _column_index(cell.get("r")) if cell.get("r") else index + 1
+            for cell in element.findall(self._tags["c"]):
+                address = cell.get("r")
+                index = column_index(address.rstrip("0123456789")) if address else index + 1
                 kind, text = self._cell(cell)
                 if text:
                     filled[index] = kind, text
             element.clear()
             cells = [filled.get(index, (TEXT_CELL, None)) for index in range(max(filled, default=-1) + 1)]
-            yield {"row_no": row_no, "fields": [text for _, text in cells], "kinds": "".join(kind for kind, _ in cells)}
+            kinds, fields = zip(*cells) if cells else ((), ())
+            yield {"row_no": row_no, "fields": fields, "kinds": "".join(kinds)}
 
     def _cell(self, cell: ElementTree.Element) -> tuple[str, str | None]:
         stored_as = cell.get("t", "n")
         if stored_as == "inlineStr":
-            return TEXT_CELL, "".join(map(_whole_text, cell.iterfind("{*}is")))
-        value = cell.findtext("{*}v")
+            return TEXT_CELL, "".join(map(_whole_text, cell.findall(self._tags["is"])))
+        value = cell.findtext(self._tags["v"])
         if not value:
             return TEXT_CELL, None
         if stored_as == "s":

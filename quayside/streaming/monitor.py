@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.upserts import upsert
+from quayside.session import cached
 from quayside.streaming.batches import StreamRun
 from quayside.warehouse import Change, Table
 
@@ -26,8 +27,9 @@ def monitor_stream(
     )
 
     def handle(changed: DataFrame, change: Change) -> None:
-        # Spark saves the new state only if the whole batch is computed, even when the table already has it.
-        changed.count()
-        upsert(monitor, changed, [group, "update_day"], change, nulls_match=True)
+        with cached(changed):
+            # Spark saves the new state only if the whole batch is computed, even when the table already has it.
+            changed.count()
+            upsert(monitor, changed, [group, "update_day"], change, nulls_match=True)
 
     return run.start(totals, handle)

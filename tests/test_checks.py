@@ -88,3 +88,8 @@ def test_comparison_counts_repeats(frame):
     staged = frame("k int, v string", [(1, "b"), (1, None), (2, "a"), (2, "b"), (2, "b"), (4, "e")])
     expected = [(1, 2, 2, "same"), (2, 3, 3, "changed"), (3, 1, 0, "untouched"), (4, 0, 1, "new")]
     assert_rows(versions.compare_by_key(master, staged, ["k"], ["v"]), expected)
+
+
+def test_the_best_date_style_loses_the_fewest_values(frame):
+    rows = frame("a string, b string", [("01/02/2024", "x"), ("13/02/2024", None), ("2024-01-01", "")])
+    assert_rows(profiles.date_style_fit(rows, ["a", "b"]), [("a", 103, 3, 1), ("b", None, 2, 2)])

@@ -14,7 +14,7 @@ from quayside.operators.grids import named_cells
 from quayside.plans import file_loads
 from quayside.sources.csv_files import csv_grids
 from quayside.sources.landing import scan_folder
-from quayside.sources.workbooks import ALL_SHEETS
+from quayside.sources.workbooks import ALL_SHEETS, sheet_grids
 from tests.support import assert_rows, plan_of
 from tests.workbook_samples import number_cell, text_cell, workbook
 
@@ -69,6 +69,14 @@ def test_a_file_in_a_landing_folder_is_read_by_its_extension(spark, feed, tmp_pa
         file_loads.load_file(files, feed, "other.csv")
 
 
+def test_large_csv_files_are_read_by_spark_itself(feed, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'Site ID,Fee.Note\n1,"\x80 ""5"", caf\xe9"\n2\n3,,extra\n4,\n')
+    staged = file_loads.load_large_csv(str(tmp_path), feed, "t").read()
+    assert staged.columns == ["site_id", "fee_note"]
+    assert_rows(staged, [("1", '€ "5", café'), ("4", None)])
+    assert_rows(feed.quarantine("t").read(), [("2",), ("3,,extra",)])
+
+
 def test_only_valid_files_are_promoted_and_the_last_one_wins(delivered, feed):
     contents = [b"id,v\n1,a\n1,b\n2,c", b"v,id\nx,1\nx,1", b"id,v\n2,z\n,z", b"id,v,v\n2,z,z", b"id\n2", b"id,v\n2"]
     files = delivered(*(("f.csv", content) for content in contents))
@@ -106,13 +114,21 @@ def test_typed_sheet(delivered, feed):
 
 
 def test_all_sheets_are_stacked_by_header(delivered, feed):
-    file_loads.load_sheets(delivered(("a.XLSX", INVOICES)), feed, "t", sheet=ALL_SHEETS)
+    file_loads.load_sheets(delivered(("a.XLSX", INVOICES)), feed, "t", sheet=ALL_SHEETS, drop_unnamed=True)
     staged = feed.staging("t").read()
     assert staged.columns[3:] == ["Paid Día", "Sum", "sum_2", "Approver"]
     expected = [("First", 2, "1.5", None), ("First", 5, "n/a", None), ("Second", 2, "7", " A & B")]
     assert_rows(staged.select("sheet_name", "row_no", "Sum", "Approver"), expected)
 
 
+def test_a_long_sheet_comes_in_portions_and_a_damaged_one_not_at_all(delivered):
+    rows = {1: text_cell("A1", "n")} | {n: number_cell(f"A{n}", n) for n in range(2, 7)}
+    damaged = workbook({"S": rows | {7: '<c r="A7" t="s"><v>99</v></c>'}})
+    grids = sheet_grids(delivered(("a.xlsx", workbook({"S": rows})), ("b.xlsx", damaged)), records_per_grid=2)
+    portions = [(1, ["n"], row_numbers) for row_numbers in ([2, 3], [4, 5], [6])]
+    assert_rows(grids.select("file_id", "header", "records.row_no"), [*portions, (2, None, None)])
+
+
 def test_named_sheet_with_title_rows(delivered, feed):
     budget = workbook({"Budget": {1: text_cell("A1", "Title"), 3: text_cell("B3", "Item"), 4: number_cell("B4", "1.50")}})
     sheets = file_loads.load_sheets(delivered(("a.xlsx", budget), ("b.xlsx", INVOICES)), feed, "t", sheet="Budget", skip=2)

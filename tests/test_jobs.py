@@ -13,6 +13,7 @@ SPECIFIED = {
     addresses.geocode_coverage_by_county: addresses.COVERAGE_SQL,
     addresses.geocode_fallback: addresses.FALLBACK_GEOCODES_SQL,
     addresses.geocode_full_refresh: addresses.REGISTER_GEOCODES_SQL,
+    addresses.geocode_pin_check: addresses.PIN_VERDICTS_SQL,
     addresses.geocode_request_urls: addresses.REQUEST_URLS_SQL,
     addresses.geocode_stale_addresses: addresses.MOVED_REQUESTS_SQL,
     addresses.geocoder_top_candidates: addresses.REPLY_OUTCOMES_SQL,
@@ -24,11 +25,13 @@ SPECIFIED = {
     audits.staging_master_diff: audits.CARD_VERDICTS_SQL,
     audits.wide_text_detect: audits.TEXT_WIDTHS_SQL,
     deliveries.latest_matching_files: deliveries.NEWEST_FILES_SQL,
+    deliveries.resent_deliveries: deliveries.RESENT_FILES_SQL,
     exports.csv_query_export: exports.CLOSED_CASES_SQL,
     exports.csv_table_export: exports.NUMBERED_NOTES_SQL,
     exports.geojson_point_export: exports.PINNED_REQUESTS_SQL,
     exports.workbook_export: exports.WORKBOOK_ROWS_SQL,
     layers.epoch_column_detect: layers.EPOCH_PROPERTIES_SQL,
+    layers.feature_layer_deletions: layers.DELETED_FEATURES_SQL,
     layers.feature_layer_incremental_load: layers.EDITED_FEATURES_SQL,
     layers.feature_layer_load: layers.STAGED_FEATURES_SQL,
     layers.feature_layer_sync: layers.SYNCED_FEATURES_SQL,
@@ -134,3 +137,13 @@ def test_width_percentiles_are_within_half_a_percent_of_their_rank(spark, data_d
             assert estimate in lengths
             assert bisect_left(lengths, estimate) / value_count <= share + 0.005
             assert bisect_right(lengths, estimate) / value_count >= share - 0.005
+
+
+def test_detected_date_styles_lose_what_the_conversion_loses(spark, data_dir):
+    expected = " UNION ALL ".join(
+        f"""SELECT '{name}' AS column_name, {style} AS style, count({name}) AS value_count,
+                   value_count - (SELECT count({name}) FROM ({masters.REQUEST_TIMES_SQL})) AS lost_count
+            FROM service_requests"""
+        for name, style in {"opened_text": 20, "closed_text": 20, "due_text": 101}.items()
+    )
+    assert_matches_sql(audits.date_style_detect(spark, data_dir), data_dir, expected)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from quayside import CheckFailed, ServiceError
 from quayside.operators.columns import is_long_text
 from quayside.operators.geocode import geocode
-from quayside.plans.layer_loads import fetch_layer, sync_layers
+from quayside.plans.layer_loads import load_live_layer
 from quayside.plans.portal_loads import load_ckan, load_portal_query
+from quayside.plans.promotion import Key, promote_replace
 from quayside.sources.geocoders import ServiceProvider
 from quayside.sources.http import Client, HttpConnection
 from quayside.sources.paged import DIALECTS, PagedService
@@ -140,7 +141,8 @@ def test_a_live_layer_is_asked_for_its_filter_and_the_mark(feed):
 
     service = PagedService("https://maps.example/0/query", "feature", "OBJECTID", Client(connection), where="open = 1")
     for _ in range(2):
-        promotion = sync_layers(fetch_layer(service, feed, "t", "roads", "edited"), feed, "t", "edited")
+        load_live_layer(service, feed, "t", update_column="edited")
+        (promotion,) = promote_replace(feed, ["t"], Key(["OBJECTID"]))
     assert (promotion.deleted, promotion.inserted) == (1, 2)
     assert_rows(feed.master("t").read().select("OBJECTID", "pull_no"), [(1, 1), (2, 2), (3, 2)])
     assert is_long_text(feed.master("t").read().schema["geometry_wkt"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.geometry import GEOMETRY
-from quayside.operators.spatial import locate_points
+from quayside.operators.spatial import ShapeIndex
 from quayside.plans.exports import export_boundaries
 from quayside.sources.geojson import single_features
 from tests.support import assert_rows, plan_of
@@ -35,7 +35,7 @@ def locate(frame):
         geometries = [(n, {"type": "MultiPolygon", "coordinates": json.dumps(parts)}) for n, parts in shapes.items()]
         unusable = [(-1, None), (-2, {"type": "MultiLineString", "coordinates": json.dumps([square(-99, -99, 200)])})]
         boundaries = frame(f"shape_id bigint, geometry {GEOMETRY}", geometries + unusable)
-        return locate_points(frame("longitude double, latitude double", points), boundaries, **options)
+        return ShapeIndex(boundaries, **options).locate(frame("longitude double, latitude double", points))
 
     return run
 
