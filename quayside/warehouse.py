@@ -3,7 +3,7 @@
 All zones share one catalog database, because Spark renames tables only within a database and a rename is what lets a
 staging table become the master without copying it. ``staging.x`` is the catalog table ``<database>.staging__x``.
 
-Parquet tables have no transactions, so every table is partitioned by a column ``_slice``. A write only ever adds
+Parquet tables have no transactions, so every table is partitioned by a hidden column, the slice. A write only ever adds
 slices. One change of a table property then shows them and hides the slices they replace. That makes a change all or
 nothing, lets an upsert rewrite only the slices it touches, and lets a restarted task see what it has already done.
 Each table may have one writer at a time.
@@ -29,7 +29,7 @@ REPORTING = "reporting"
 QUARANTINE = "quarantine"
 EXTRACTS = "extracts"
 
-SLICE = "_slice"
+SLICE = "quayside_slice"
 # About 8 GB a slice at Spark's default split size: few enough partitions for a metastore, small enough to rewrite.
 TASKS_PER_SLICE = 64
 _STATE_PROPERTY = "quayside.state"
