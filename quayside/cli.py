@@ -32,6 +32,7 @@ from quayside.streaming import loads, monitor, once
 log = logging.getLogger(__name__)
 
 TASKS = (
+    database_loads.stage,
     database_loads.load_tables,
     database_loads.load_query,
     database_loads.load_reencoded,

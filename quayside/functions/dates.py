@@ -25,7 +25,12 @@ DEFAULT_STYLE = 121
 ISO_8601_STYLE = 126
 
 _ISO_DATE = "yyyy-MM-dd"
-_LAYOUT_PATTERNS = {".": r"\.", "dd": "(?<day>[0-9]{2})", "MM": "(?<month>[0-9]{2})", "yyyy": "(?<year>(?!0000)[0-9]{4})"}
+_LAYOUT_PATTERNS = {
+    ".": r"\.",
+    "dd": "(?<day>[0-9]{2})",
+    "MM": "(?<month>[0-9]{2})",
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+}
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _MILLIS_PER_DAY = 86_400_000
 # Epoch milliseconds and spreadsheet day numbers of the years 1 to 9999.

@@ -83,8 +83,8 @@ def geocode_all_requests(spark: SparkSession, data_dir: str, feed: Feed) -> Tabl
     return geocode_addresses(source, feed, "service_requests", "request_id", request_address(), provider, refresh=True)
 
 
-def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw.read(spark, data_dir, "service_requests").select(request_address().alias("full_address"))
+def _addresses(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return raw.read(spark, data_dir, "service_requests").select(*columns, request_address().alias("full_address"))
 
 
 def geocode_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ WHERE request_id IS NOT NULL AND provider <> 'first'"""
 
 def geocode_coverage_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both providers over all requests, and count per county how many each located."""
-    requests = raw.read(spark, data_dir, "service_requests").select("request_id", request_address().alias("full_address"))
+    requests = _addresses(spark, data_dir, "request_id")
     providers = first_provider(spark, data_dir), second_provider(spark, data_dir)
     regions = counties(county_features(spark, data_dir))
     report = report_coverage(requests, raw.new_feed(spark), "service_requests", "request_id", *providers, regions)
@@ -136,7 +136,8 @@ def geocode_stale_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 MOVED_REQUESTS_SQL = f"""{WITH_ADDRESSES_SQL},
 ranked AS (
     SELECT *, min(load_no) OVER (PARTITION BY request_id) AS first_load,
-           row_number() OVER (PARTITION BY request_id ORDER BY load_no DESC, updated_at DESC NULLS LAST, full_address) AS n
+           row_number() OVER (PARTITION BY request_id
+                              ORDER BY load_no DESC, updated_at DESC NULLS LAST, full_address) AS n
     FROM requests WHERE request_id IS NOT NULL)
 SELECT request_id, first_load, load_no AS current_load, full_address, x AS longitude, y AS latitude
 FROM ranked r LEFT JOIN register USING (plain)
@@ -177,7 +178,8 @@ def geocode_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REQUEST_URLS_SQL = f"""{WITH_ADDRESSES_SQL}
-SELECT DISTINCT full_address, '{ENDPOINT}?Single+Line+Input=' || url_encode(full_address) || '&outSR=4326&f=pjson' AS url
+SELECT DISTINCT full_address,
+       '{ENDPOINT}?Single+Line+Input=' || url_encode(full_address) || '&outSR=4326&f=pjson' AS url
 FROM requests"""
 
 

@@ -132,7 +132,8 @@ def latest_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEWEST_FILES_SQL = """
-SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY created_at DESC NULLS LAST, file_id)::INT AS position,
+SELECT list_name,
+       row_number() OVER (PARTITION BY list_name ORDER BY created_at DESC NULLS LAST, file_id)::INT AS position,
        file_id, name, created_at
 FROM landing_files, (VALUES ('matching', 'Inspections', 50), ('all', '', 10)) lists(list_name, part, size)
 WHERE contains(name, part) QUALIFY position <= size"""

@@ -34,7 +34,8 @@ def csv_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLOSED_CASES_SQL = """
-SELECT request_id, nullif(dept, '') AS dept_name, is_urgent, nullif(zip, '') AS zip_code, nullif(notes, '') AS case_notes
+SELECT request_id, nullif(dept, '') AS dept_name, is_urgent, nullif(zip, '') AS zip_code,
+       nullif(notes, '') AS case_notes
 FROM service_requests WHERE status IN ('closed', 'reopened') AND dept IS NOT NULL"""
 
 

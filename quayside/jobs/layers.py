@@ -77,7 +77,7 @@ FROM (SELECT *, f ->> '$.geometry.type' AS kind, f -> '$.geometry.coordinates' A
 
 
 def feature_layer_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and promote the first pull, then stage the active features of the second that are past their layer's mark."""
+    """Load and promote the first pull, then stage the second's active features that are past their layer's mark."""
     responses, feed = raw.read(spark, data_dir, "feature_pages"), raw.new_feed(spark, "maps")
     load_layers(responses.where("pull_no = 1"), feed, "permits", columns=PERMIT_COLUMNS)
     promote_overwrite(feed, ["permits"])

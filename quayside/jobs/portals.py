@@ -51,8 +51,8 @@ PROPERTY_SALES_SQL = rf"""
 WITH pages AS (SELECT *, json_extract(body, '$.result.records[*]') AS records FROM ({_pages_sql("ckan")})),
 records AS (
     SELECT resource, unnest(records) AS r FROM pages p
-    WHERE NOT EXISTS (SELECT 1 FROM pages s
-                      WHERE s.resource = p.resource AND s.page_offset < p.page_offset AND len(s.records) < s.page_limit))
+    WHERE NOT EXISTS (SELECT 1 FROM pages s WHERE s.resource = p.resource
+                         AND s.page_offset < p.page_offset AND len(s.records) < s.page_limit))
 SELECT resource, (r ->> '_id')::BIGINT AS record_id, r ->> 'PARCEL' AS parcel, r ->> 'TOWN' AS town,
        (r ->> 'PRICE')::DOUBLE AS price,
        try_cast(regexp_extract(r ->> 'SALEDATE', '^\d\d\d\d-\d\d-\d\d') AS DATE) AS sale_date
@@ -103,7 +103,8 @@ def socrata_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
 _SOCRATA_RECORDS_SQL = f"SELECT resource, unnest(json_extract(body, '$[*]')) AS r FROM ({_pages_sql('socrata')})"
 ACTIVE_LICENSES_SQL = rf"""
 SELECT resource,
-       CASE WHEN regexp_full_match(r ->> 'license_no', '\d{{1,18}}') THEN (r ->> 'license_no')::BIGINT END AS license_no,
+       CASE WHEN regexp_full_match(r ->> 'license_no', '\d{{1,18}}')
+            THEN (r ->> 'license_no')::BIGINT END AS license_no,
        r ->> 'business_name' AS business_name, r ->> 'employees' AS employees, r ->> 'fee' AS fee,
        CASE WHEN regexp_full_match(r ->> 'issue_date', '\d{{4}}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)?')
             THEN try_cast(r ->> 'issue_date' AS TIMESTAMP) END AS issue_date,
@@ -132,8 +133,8 @@ FROM fields GROUP BY 1, 2"""
 
 def _loop_load(spark: SparkSession, data_dir: str, language: str, query: str, columns: str) -> DataFrame:
     responses = _responses(spark, data_dir, language)
-    feed, loop_values = raw.new_feed(spark, "portal"), responses.select("resource")
-    staging = load_portal_query(RecordedPortal(responses), feed, "datasets", language, query=query, loop_values=loop_values)
+    portal, feed, loop_values = RecordedPortal(responses), raw.new_feed(spark, "portal"), responses.select("resource")
+    staging = load_portal_query(portal, feed, "datasets", language, query=query, loop_values=loop_values)
     return raw.rows_of(staging, f"loop_value string, {columns}")
 
 
@@ -166,7 +167,8 @@ FROM (SELECT resource, unnest(json_extract(body, '$[*]')) AS r FROM ({_pages_sql
 def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether a load would write, skip or fail each query result, with and without accepting empty ones."""
     sizes = [
-        result_sizes(_pages(spark, data_dir, api), api).select(F.lit(api).alias("api"), "*") for api in ("sparql", "sql")
+        result_sizes(_pages(spark, data_dir, api), api).select(F.lit(api).alias("api"), "*")
+        for api in ("sparql", "sql")
     ]
     rows = F.col("row_count")
     actions = {"lenient_action": empty_result_action(rows, True), "strict_action": empty_result_action(rows, False)}

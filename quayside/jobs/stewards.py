@@ -1,7 +1,6 @@
 """Jobs on the data catalog and on the flagged columns that its stewards have to look at."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.jobs import raw
 from quayside.operators import catalog_links as links
@@ -46,7 +45,8 @@ matched AS (
     SELECT table_title, collection_name, column_title, min(iri) AS iri,
            count(*) OVER (PARTITION BY table_title, collection_name) AS group_size
     FROM flagged_columns
-    JOIN records ON kind = 'columns' AND table_id = table_title AND collection = collection_name AND title = column_title
+    JOIN records ON kind = 'columns' AND table_id = table_title AND collection = collection_name
+                AND title = column_title
     GROUP BY 1, 2, 3)"""
 
 
@@ -121,7 +121,7 @@ FROM linked l"""
 def catalog_column_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the flagged columns of the tables that have fewer than five, and name each table's owner."""
     small = _linked_tables(spark, data_dir).join(_small_tables(spark, data_dir), TABLE_KEY)
-    return small.select(*TABLE_KEY, F.inline("columns"), F.size("columns").cast("bigint").alias("group_size"), "steward")
+    return small.selectExpr(*TABLE_KEY, "inline(columns)", "bigint(size(columns)) AS group_size", "steward")
 
 
 COLUMN_LINKS_SQL = f"""{_WITH_LINKS_SQL}

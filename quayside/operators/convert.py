@@ -1,5 +1,6 @@
 """Retyping whole columns. Each operator is one projection; a value that cannot be converted becomes null."""
 
+import re
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -49,14 +50,18 @@ def reencode_text(rows: DataFrame, encoding: str = WINDOWS_1252) -> DataFrame:
     return _convert(rows, columns_of_type(rows, T.BinaryType), lambda data: decode_text(data, encoding))
 
 
-def dashboard_types(rows: DataFrame, floats: Collection[str] = (), fix_dates: bool = True) -> DataFrame:
+def dashboard_types(
+    rows: DataFrame, floats: Collection[str] = (), *, fix_dates: bool = True, dates_by_name: bool = False
+) -> DataFrame:
     """Reduce a table to the types that dashboards treat alike.
 
-    Zoned times become UTC clock times and, with ``fix_dates``, dates become midnights. Integers of up to 32 bits and
-    the columns in ``floats`` become doubles.
+    Zoned times become UTC clock times. With ``fix_dates`` dates become midnights, and with ``dates_by_name`` text under
+    a name with 'date' or 'time' in it becomes a time. Integers of up to 32 bits and the ``floats`` become doubles.
     """
-    if fix_dates:
-        rows = _convert(rows, columns_of_type(rows, T.DateType), lambda date: date.cast("timestamp_ntz"))
+    times = columns_of_type(rows, T.DateType) if fix_dates else []
+    if dates_by_name:
+        times += [name for name in columns_of_type(rows, T.StringType) if re.search("date|time", name.lower())]
+    rows = _convert(rows, times, lambda value: value.try_cast("timestamp_ntz"))
     rows = _convert(rows, columns_of_type(rows, T.TimestampType), utc_clock_time)
     numbers = {*columns_of_type(rows, T.ByteType, T.ShortType, T.IntegerType), *floats}
     return _convert(rows, numbers, lambda number: number.try_cast("double"))

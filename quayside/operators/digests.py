@@ -41,13 +41,8 @@ def _fill(template: str, items: Column) -> Column:
     return F.concat(F.lit(before), items, F.lit(after))
 
 
-def steward_digests(tables: DataFrame, base_url: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:
-    """One row per steward: ``table_count``, ``small_count``, ``nested``, ``link_titles`` and ``html``.
-
-    A short list puts its small tables first, each with its columns as a sublist. Tables are sorted and rendered in
-    ranges, so a steward with very many is shared among tasks, and only the finished pieces of text are joined at the
-    end. A digest is a single value; where one could outgrow a message, use ``digest_pages``.
-    """
+def _pieces(tables: DataFrame, base_url: str) -> DataFrame:
+    """Per steward and range of tables, a ``piece`` of flat list, and the entries if they are ``few`` enough to nest."""
     titles = F.concat_ws("\n", "table_title", "columns.column_title")
     entries = tables.where("steward IS NOT NULL").select(
         "steward",
@@ -61,7 +56,7 @@ def steward_digests(tables: DataFrame, base_url: str, template: str = DEFAULT_TE
     )
     ranges = entries.repartitionByRange("steward", "entry.table_title", "entry.collection_name")
     in_range = ranges.withColumn("range_no", F.spark_partition_id()).groupBy("steward", "range_no")
-    pieces = in_range.agg(F.sort_array(F.collect_list("entry")).alias("entries")).selectExpr(
+    return in_range.agg(F.sort_array(F.collect_list("entry")).alias("entries")).selectExpr(
         "steward",
         "size(entries) AS table_count",
         "size(filter(entries, e -> NOT e.is_large)) AS small_count",
@@ -69,7 +64,16 @@ def steward_digests(tables: DataFrame, base_url: str, template: str = DEFAULT_TE
         r"struct(range_no, array_join(entries.flat_item, '') AS item,"
         r" array_join(entries.table_title, '\n') AS titles) AS piece",
     )
-    whole = pieces.groupBy("steward").agg(
+
+
+def steward_digests(tables: DataFrame, base_url: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:
+    """One row per steward: ``table_count``, ``small_count``, ``nested``, ``link_titles`` and ``html``.
+
+    A short list puts its small tables first, each with its columns as a sublist. Tables are sorted and rendered in
+    ranges, so a steward with very many is shared among tasks, and only the finished pieces of text are joined at the
+    end. A digest is a single value; where one could outgrow a message, use ``digest_pages``.
+    """
+    whole = _pieces(tables, base_url).groupBy("steward").agg(
         F.sum("table_count").alias("table_count"),
         F.sum("small_count").alias("small_count"),
         F.sort_array(F.flatten(F.collect_list("few"))).alias("few"),

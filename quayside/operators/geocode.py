@@ -123,8 +123,8 @@ def failures_with_sources(
     orphans = without_keys(packed["g"], source, [id_column])
     both = paired.unionByName(orphans, allowMissingColumns=True)
     if where:
-        owner = {name: side for side in ("t", "g") for name in by_side[side].columns if name != id_column}
-        both = both.withColumns({name: F.col(side)[name] for name, side in owner.items()}).where(where)
+        bare = {name: F.col(side)[name] for side in ("t", "g") for name in by_side[side].columns}
+        both = both.withColumns({name: value for name, value in bare.items() if name not in both.columns}).where(where)
     chosen = [("g", name) for name in geocode_columns] + [("t", name) for name in source_columns]
     return both.select(id_column, *[F.col(side)[name].alias(name) for side, name in chosen])
 

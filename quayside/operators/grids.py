@@ -1,7 +1,7 @@
 """From many small grids, each with a header of its own, to one table.
 
 A grid is a CSV file or a sheet: a row with a ``header`` array and a ``records`` array. Each record is a struct of its
-``row_no`` and its ``fields``, in which an empty field is null. Records of sheets also have ``kinds``, one letter a cell.
+``row_no`` and its ``fields``, in which an empty field is null. Sheets add ``kinds``, one letter per cell.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,10 @@ from quayside.functions.dates import ISO_8601_STYLE, spreadsheet_date, spreadshe
 from quayside.functions.names import clean_name, number_repeats, unique_names
 from quayside.functions.numbers import decimal_number
 from quayside.operators.columns import discovered_columns, with_computed
-from quayside.sources.xlsx import DATE_CELL, NUMBER_CELL
+
+NUMBER_CELL = "n"
+DATE_CELL = "d"
+TEXT_CELL = "s"
 
 # How a cell's text, and whether it is a number cell, give a value of each column type.
 CELL_TYPES = {
@@ -30,9 +33,18 @@ def fits_header(record: Column) -> Column:
     return F.size(record["fields"]) == F.size("header")
 
 
+def _ragged() -> Column:
+    return F.filter("records", lambda record: ~fits_header(record))
+
+
+def ragged_count() -> Column:
+    """How many of a grid's records have more or fewer fields than its header."""
+    return F.size(_ragged()).cast("bigint")
+
+
 def ragged_records(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record that has more or fewer fields than its header."""
-    return grids.select(*keep, F.inline(F.filter("records", lambda record: ~fits_header(record))))
+    return grids.select(*keep, F.inline(_ragged()))
 
 
 def without_ragged_records(grids: DataFrame) -> DataFrame:
@@ -106,7 +118,7 @@ def check_grids(grids: DataFrame, columns: Sequence[str], key: str) -> DataFrame
         missing_columns=F.array_join(missing, ","),
         extra_count=F.size("header") - (len(columns) - F.size(missing)),
         record_count=F.size("records").cast("bigint"),
-        ragged_count=F.size(F.filter("records", lambda record: ~fits_header(record))).cast("bigint"),
+        ragged_count=ragged_count(),
         null_id_count=F.size(keyless).cast("bigint"),
     )
     return checked.selectExpr("*", "missing_columns = '' AND extra_count + ragged_count + null_id_count = 0 AS passed")

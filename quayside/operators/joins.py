@@ -24,15 +24,11 @@ def _columns(names: Sequence[str]) -> list[Column]:
     return [column_named(name) for name in names]
 
 
-def _fingerprint(keys: Sequence[Column]) -> Column:
-    return F.xxhash64(*keys)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> dict[int, int]:
     """Estimate from a sample which keys are too frequent for one task: {hash of the key: tasks it needs}."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     per_task = rows_per_task * fraction
-    counts = rows.select(_fingerprint(_columns(keys)).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    counts = rows.select(F.xxhash64(*_columns(keys)).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     frequent = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
     most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return {key: min(most, math.ceil(count / per_task)) for key, count in frequent}
@@ -76,7 +72,7 @@ def lookup_join(
     salts = F.broadcast(small_frame(rows.sparkSession, list(hot.items()), "_hot_key bigint, _salts int"))
     salt_count = F.coalesce("_salts", F.lit(1))
     # Both sides hash the key in the type that it has in ``rows``.
-    key = _fingerprint([column_named(c.name).try_cast(c.dataType) for c in rows.select(*_columns(keys)).schema])
+    key = F.xxhash64(*[column_named(c.name).try_cast(c.dataType) for c in rows.select(*_columns(keys)).schema])
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(salts, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
@@ -98,9 +94,9 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*_columns(keys)).distinct()
 
 
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
-    """The rows whose key does not occur in ``known``."""
-    return lookup_join(rows, distinct_keys(known, keys), keys, "anti", nulls_match=nulls_match)
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], **options: object) -> DataFrame:
+    """The rows whose key does not occur in ``known``. The options are those of ``lookup_join``."""
+    return lookup_join(rows, distinct_keys(known, keys), keys, "anti", **options)
 
 
 def all_present(keys: Sequence[str]) -> Column:
@@ -113,12 +109,10 @@ def count_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     This is a full outer join with an indicator, done as one aggregation so that repeats collapse before the shuffle.
     """
-    tagged = [side.select(*_columns(keys), F.lit(tag).alias("_is_left")) for side, tag in ((left, True), (right, False))]
-    counts = (
-        tagged[0]
-        .union(tagged[1])
-        .groupBy(*_columns(keys))
-        .agg(F.count_if("_is_left").alias("left_rows"), F.count_if(~F.col("_is_left")).alias("right_rows"))
+    left, right = left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))
+    both = left.select(*_columns(keys), "_is_left").union(right.select(*_columns(keys), "_is_left"))
+    counts = both.groupBy(*_columns(keys)).agg(
+        F.count_if("_is_left").alias("left_rows"), F.count_if(~F.col("_is_left")).alias("right_rows")
     )
     side = F.when(F.col("right_rows") == 0, "left_only").when(F.col("left_rows") == 0, "right_only").otherwise("both")
     return counts.withColumn("side", side)

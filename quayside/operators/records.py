@@ -91,23 +91,26 @@ def epoch_fields(records: DataFrame, by: Sequence[str] = (), listed: Collection[
     )
 
 
-def _field_columns(
-    records: DataFrame, fields: Column, rule: Column, declared: Mapping[str, str]
-) -> list[tuple[str, Column]]:
+def _actions(records: DataFrame, fields: Column, rule: Column) -> dict[str, str]:
     profile = profile_fields(records.select(fields.alias("fields")))
     found = discovered_columns(profile.select("column_name", "position", rule.alias("action")))
-    columns = []
-    for name, action in {**{field.column_name: field.action for field in found}, **declared}.items():
-        value = fields[name]
-        if action == "object":
-            nested = _field_columns(records, json.as_record(value), rule, {})
-            columns += [(f"{name}_{inner}", column) for inner, column in nested]
-        elif action == "point":
-            for index, axis in enumerate(("longitude", "latitude")):
-                columns.append((axis, F.try_variant_get(value, f"$.coordinates[{index}]", "double")))
-        elif action != "drop":
-            columns.append((name, READERS[action](value)))
-    return columns
+    return {field.column_name: field.action for field in found}
+
+
+def _columns_of(records: DataFrame, name: str, value: Column, action: str, rule: Column) -> list[tuple[str, Column]]:
+    if action == "drop":
+        return []
+    if action == "point":
+        axes = enumerate(("longitude", "latitude"))
+        return [(axis, F.try_variant_get(value, f"$.coordinates[{index}]", "double")) for index, axis in axes]
+    if action == "object":
+        nested = json.as_record(value)
+        return [
+            column
+            for inner, inner_action in _actions(records, nested, rule).items()
+            for column in _columns_of(records, f"{name}_{inner}", nested[inner], inner_action, rule)
+        ]
+    return [(name or "x", READERS[action](value))]
 
 
 def records_to_table(
@@ -115,9 +118,16 @@ def records_to_table(
 ) -> DataFrame:
     """Replace ``fields`` by one typed column per field; a nested field ``a.b`` becomes ``a_b``.
 
-    ``declared`` fixes the action of some fields whatever the rule says, and gives them a column even if they are absent.
+    ``declared`` fixes the action of some fields whatever the rule says. They get a column even if they are absent, and
+    keep their name if another field's collides with it.
     """
+    fields, rule, declared = F.col("fields"), json_type_rule() if rule is None else rule, dict(declared or {})
+    actions = _actions(records, fields, rule) | declared
     kept = [name for name in records.columns if name != "fields"]
-    found = _field_columns(records, F.col("fields"), json_type_rule() if rule is None else rule, declared or {})
-    names = unique_names((name or "x" for name, _ in found), taken=kept)
-    return records.select(*map(column_named, kept), *[column.alias(name) for name, (_, column) in zip(names, found)])
+    taken, named = list(kept), {}
+    for field in declared | actions:
+        columns = _columns_of(records, field, fields[field], actions[field], rule)
+        names = unique_names((name for name, _ in columns), taken)
+        named[field] = [column.alias(name) for name, (_, column) in zip(names, columns)]
+        taken += names
+    return records.select(*map(column_named, kept), *[column for field in actions for column in named[field]])

@@ -101,7 +101,9 @@ class ShapeIndex:
     The index is broadcast if its measured size allows. Otherwise it is joined by shuffle, with crowded cells salted.
     """
 
-    def __init__(self, shapes: DataFrame, cell_size: float | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(
+        self, shapes: DataFrame, cell_size: float | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ):
         with cached(_outlines(shapes)) as outlines:
             self._cell_size = cell_size or _cell_size(outlines)
             self._cells = pinned(_grid_index(outlines, self._cell_size))
@@ -115,7 +117,8 @@ class ShapeIndex:
         """
         ordinates = {alias: column_named(name).try_cast("double") for alias, name in (("_x", x), ("_y", y))}
         placed = points.withColumns({alias: F.when(is_finite(value), value) for alias, value in ordinates.items()})
-        placed = placed.withColumns({cell: F.floor(F.col(axis) / self._cell_size) for cell, axis in zip(_CELL, ordinates)})
+        cell = {name: F.floor(F.col(axis) / self._cell_size) for name, axis in zip(_CELL, ordinates)}
+        placed = placed.withColumns(cell)
         if self._is_small:
             joined = placed.join(F.broadcast(self._cells), _CELL, "left")
         else:

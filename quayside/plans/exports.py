@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.files import child_path
-from quayside.functions.names import column_named
+from quayside.functions.names import column_named, unique_names
 from quayside.operators.boundaries import with_state_names
 from quayside.operators.columns import rename_columns, select_where
 from quayside.operators.ordering import with_row_numbers
@@ -37,7 +37,8 @@ def export_csv(
     if snake_case:
         rows = rename_columns(rows, "snake")
     if row_numbers:
-        rows = with_row_numbers(rows, [column_named(column).asc_nulls_last() for column in rows.columns])
+        order = [column_named(column).asc_nulls_last() for column in rows.columns]
+        rows = with_row_numbers(rows, order, *unique_names(["row_no"], taken=rows.columns))
     return write_csv(rows, child_path(folder, name or table.lower()), "" if blank_nulls else "NA")
 
 

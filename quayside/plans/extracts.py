@@ -2,8 +2,6 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
-
 from quayside.operators.columns import select_where
 from quayside.operators.convert import dashboard_types
 from quayside.operators.joins import without_keys
@@ -20,19 +18,15 @@ def publish_extract(
     columns: Sequence[str] = ("*",),
     floats: Collection[str] = (),
     fix_dates: bool = True,
+    dates_by_name: bool = False,
     mode: str = "overwrite",
 ) -> Table:
     """Publish columns of a table in dashboard types, in mode 'overwrite', 'append' or 'create'."""
-    extract = warehouse.table(EXTRACTS, name)
-    extract.write(dashboard_types(select_where(source.table(table), columns), floats, fix_dates), mode)
+    rows, extract = select_where(source.table(table), columns), warehouse.table(EXTRACTS, name)
+    extract.write(dashboard_types(rows, floats, fix_dates=fix_dates, dates_by_name=dates_by_name), mode)
     return extract
 
 
-def append_new_keys(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, null being equal to null. Stored rows never change."""
-    table.append(without_keys(rows, table.read(), keys, nulls_match=True) if table.exists() else rows)
-
-
 def extend_extract(
     source: Database,
     table: str,
@@ -44,8 +38,9 @@ def extend_extract(
     floats: Collection[str] = (),
     convert_types: bool = True,
 ) -> Table:
-    """Add to an extract all rows of the keys that it does not hold yet, creating it if it is missing."""
-    rows = select_where(source.table(table), columns)
-    extract = warehouse.table(EXTRACTS, name)
-    append_new_keys(dashboard_types(rows, floats) if convert_types else rows, extract, keys)
+    """Append all rows of the keys that an extract lacks, null being equal to null. A missing extract is created."""
+    rows, extract = select_where(source.table(table), columns), warehouse.table(EXTRACTS, name)
+    if convert_types:
+        rows = dashboard_types(rows, floats)
+    extract.append(without_keys(rows, extract.read(), keys, nulls_match=True) if extract.exists() else rows)
     return extract

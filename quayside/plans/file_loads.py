@@ -50,8 +50,10 @@ def load_csv(
         return stage(mark_columns(rows, wide_columns(rows), LONG_TEXT), feed, table)
 
 
-def load_large_csv(path: str, feed: Feed, table: str, *, encoding: str = WINDOWS_1252, line_breaks: bool = False) -> Table:
-    """As ``load_csv``, for files that are too large to be held whole, hundreds of megabytes and up, and share a header."""
+def load_large_csv(
+    path: str, feed: Feed, table: str, *, encoding: str = WINDOWS_1252, line_breaks: bool = False
+) -> Table:
+    """As ``load_csv``, for files that share a header and are too large to hold whole: hundreds of megabytes and up."""
     with cached(read_large_csv(feed.warehouse.spark, path, encoding, line_breaks)) as parsed:
         feed.quarantine(table).overwrite(parsed.select(F.col(RAGGED).alias("line")).dropna())
         rows = rename_columns(parsed.where(F.isnull(RAGGED)).drop(RAGGED), "snake")
@@ -68,8 +70,11 @@ def promote_valid_csv(
     """
     parsed = csv_grids(spread(files.where(has_extension("csv"))), encoding)
     reason = F.expr(
-        """concat_ws('; ', 'missing columns: ' || nullif(missing_columns, ''), nullif(extra_count, 0) || ' extra columns',
-                     nullif(ragged_count, 0) || ' ragged records', nullif(null_id_count, 0) || ' records without a key')"""
+        """concat_ws('; ',
+            'missing columns: ' || nullif(missing_columns, ''),
+            nullif(extra_count, 0) || ' extra columns',
+            nullif(ragged_count, 0) || ' ragged records',
+            nullif(null_id_count, 0) || ' records without a key')"""
     )
     master = feed.master(table)
     with cached(grids.check_grids(parsed, columns, key)) as checked:
@@ -140,7 +145,8 @@ def _with_snake_case_fields(features: DataFrame) -> DataFrame:
     """Of two properties that get the same name, the first is kept."""
     names = F.transform(F.map_keys("fields"), lambda name: snake_case_of(name, split_acronyms=False))
     renamed = "transform(array_distinct(_names), n -> (n, map_values(fields)[int(array_position(_names, n)) - 1]))"
-    return with_computed(features, _names=names).withColumn("fields", F.map_from_entries(F.expr(renamed))).drop("_names")
+    named = with_computed(features, _names=names)
+    return named.withColumn("fields", F.map_from_entries(F.expr(renamed))).drop("_names")
 
 
 def load_file(files: DataFrame, feed: Feed, name: str, table: str | None = None) -> Table:
@@ -156,36 +162,39 @@ def load_file(files: DataFrame, feed: Feed, name: str, table: str | None = None)
     return feed.staging(table or stem)
 
 
+def _first_grids(files: DataFrame, encoding: str) -> DataFrame:
+    """One grid of text per file, with its ``rejected_rows``, or a ``problem`` that says why the file has none."""
+    is_csv, is_workbook = has_extension("csv"), has_extension("xlsx")
+    texts = csv_grids(spread(files.where(is_csv).select("file_id", "name", "content")), encoding, snake_case=False)
+    texts = grids.without_ragged_records(texts.withColumn("rejected_rows", grids.ragged_count()))
+
+    sheets = grids.with_dates_as_text(sheet_grids(spread(files.where(is_workbook)), records_per_grid=SHEET_ROW_LIMIT))
+    # Cells to the right of the header get columns too.
+    width = F.expr("nvl(array_max(transform(records, r -> size(r.fields))), 0)")
+    header = F.zip_with("header", F.array_repeat(F.lit(""), width), F.nvl)
+    sheets = sheets.withColumns({"header": header, "rejected_rows": F.lit(0)}).drop("sheet_name")
+
+    read = texts.unionByName(sheets, allowMissingColumns=True)
+    read = read.withColumn("problem", F.coalesce("problem", F.when(F.size("header") == 0, "empty")))
+    return read.unionByName(_unsupported(files, is_csv | is_workbook), allowMissingColumns=True)
+
+
 def load_each_file(files: DataFrame, feed: Feed, folder: str, *, encoding: str = WINDOWS_1252) -> Table:
     """Give every CSV file and every workbook's first sheet a table of its own, with types guessed from all its values.
 
     The tables are Parquet datasets in ``folder``, named after the file and written in parallel. The staging table
     'delivered_tables', which is returned, lists their locations and columns.
     """
-    keep = ["file_id", "name", "header", "records"]
-    is_csv, is_workbook = has_extension("csv"), has_extension("xlsx")
-    texts = csv_grids(spread(files.where(is_csv)), encoding, snake_case=False)
-    texts = texts.withColumn("rejected_rows", F.size(F.filter("records", lambda record: ~grids.fits_header(record))))
-    sheets = grids.with_dates_as_text(sheet_grids(spread(files.where(is_workbook)), records_per_grid=SHEET_ROW_LIMIT))
-    # Cells to the right of the header get columns too.
-    width = F.expr("nvl(array_max(transform(records, r -> size(r.fields))), 0)")
-    sheets = sheets.withColumn("header", F.zip_with("header", F.array_repeat(F.lit(""), width), F.nvl))
-    both = grids.without_ragged_records(texts).select(*keep, "rejected_rows", F.lit(None).alias("problem"))
-    both = both.union(sheets.select(*keep, F.lit(0), "problem"))
-
-    with cached(both.withColumn("problem", F.expr("nvl(problem, if(size(header) = 0, 'empty', NULL))"))) as read:
-        unread = read.where("problem IS NOT NULL").select(*_PROBLEM)
-        feed.quarantine("delivered_tables").overwrite(unread.union(_unsupported(files, is_csv | is_workbook)))
-        # File names repeat, so a hash of the id keeps each delivery's table apart.
-        delivery = F.concat_ws("_", file_stem(), F.substring(F.sha2(F.col("file_id").cast("string"), 256), 1, 16))
-        table_name = F.concat(F.lit(feed.table_name("")), F.lower(F.regexp_replace(delivery, r"\W+", "_")))
-        tables = grids.with_guessed_columns(read.where("problem IS NULL")).withColumns(
-            {
-                "table_name": table_name,
-                "row_count": F.expr("bigint(size(values[0]))"),
-                "null_counts": F.expr("transform(values, v -> bigint(size(v) - size(array_compact(v))))"),
-            }
-        )
+    # File names repeat, so a hash of the id keeps each delivery's table apart.
+    delivery = F.concat_ws("_", file_stem(), F.substring(F.sha2(F.col("file_id").cast("string"), 256), 1, 16))
+    described = {
+        "table_name": F.concat(F.lit(feed.table_name("")), F.lower(F.regexp_replace(delivery, r"\W+", "_"))),
+        "row_count": F.expr("bigint(size(values[0]))"),
+        "null_counts": F.expr("transform(values, v -> bigint(size(v) - size(array_compact(v))))"),
+    }
+    with cached(_first_grids(files, encoding)) as read:
+        feed.quarantine("delivered_tables").overwrite(read.where("problem IS NOT NULL").select(*_PROBLEM))
+        tables = grids.with_guessed_columns(read.where("problem IS NULL")).withColumns(described)
         written = write_each_as_dataset(tables, folder)
     columns = written.select("*", F.posexplode(F.arrays_zip("column_names", "types", "null_counts"))).selectExpr(
         "file_id",
@@ -195,7 +204,7 @@ def load_each_file(files: DataFrame, feed: Feed, folder: str, *, encoding: str =
         "col.types AS data_type",
         "row_count",
         "col.null_counts AS null_count",
-        "bigint(rejected_rows) AS rejected_rows",
+        "rejected_rows",
         "location",
     )
     return stage(columns, feed, "delivered_tables")

@@ -21,10 +21,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Key:
-    """The columns that rows are matched on. With an SQL ``expression``, the one column is computed, never copied."""
+    """The columns that rows are matched on. With an SQL ``expression``, the one column is computed, never copied.
+
+    With ``ignore_case``, a replacement also matches keys that differ only in case or trailing spaces.
+    """
 
     columns: Sequence[str]
     expression: str | None = None
+    ignore_case: bool = False
 
     def __post_init__(self):
         if isinstance(self.columns, str) or not self.columns or (self.expression and len(self.columns) > 1):
@@ -67,7 +71,7 @@ def apply_staging(staging: Table, master: Table, key: Key | None, replace: bool)
     rows = key.computed_in(rows) if key else rows
     deleted = 0
     if replace:
-        deleted = upsert(master, rows, key.columns, change)
+        deleted = upsert(master, rows, key.columns, change, ignore_case=key.ignore_case)
     else:
         master.append(rows, change)
     return _reported(Promotion(str(master), deleted, rows.count()))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.dates import DEFAULT_STYLE
 from quayside.operators.contracts import Contract
+from quayside.operators.convert import parse_times
 from quayside.operators.incremental import Increment
-from quayside.plans.database_loads import load_tables
+from quayside.plans.database_loads import extract, stage
 from quayside.plans.promotion import Key, Promotion, apply_staging, is_applied
-from quayside.plans.validation import fix_dates, validate
+from quayside.plans.validation import validate
 from quayside.sources.databases import Database
 from quayside.warehouse import REPORTING, Feed
 
@@ -38,9 +39,8 @@ def refresh(source: Database, feed: Feed, settings: RefreshSettings) -> Promotio
     table = settings.table
     staging, master = feed.staging(table), feed.master(table)
     if not (staging.exists() and is_applied(staging, master)):
-        load_tables(source, feed, [table], increment=settings.increment, long_text=settings.long_text)
-        if settings.date_columns:
-            fix_dates(feed, table, settings.date_columns, settings.date_style)
+        rows = extract(source, feed, table, settings.increment)
+        stage(parse_times(rows, settings.date_columns, settings.date_style), feed, table, settings.long_text)
         validate(feed, table, settings.contract)
     promotion = apply_staging(staging, master, settings.key, replace=True)
     if settings.report:

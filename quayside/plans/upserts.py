@@ -13,28 +13,41 @@ from quayside.warehouse import SLICE, Change, Table
 
 
 def _delete_and_insert(
-    table: Table, doomed: DataFrame, rows: DataFrame, change: Change | None, nulls_match: bool = False
+    table: Table, stored: DataFrame, doomed: DataFrame, rows: DataFrame, change: Change | None, nulls_match: bool
 ) -> int:
-    """In one step, delete the rows whose key is among the distinct ``doomed`` and insert others. Returns deletions."""
+    """In one step, delete the stored rows whose key is among the distinct ``doomed``, and insert ``rows``."""
     keys = doomed.columns
-    stored = table.read_with_slices()
     options = {"nulls_match": nulls_match, "hot": hot_keys(stored, keys)}
     matched = lookup_join(stored.select(SLICE, *map(column_named, keys)), doomed, keys, "semi", **options)
     deletions = dict(matched.groupBy(SLICE).count().collect())
-    touched = stored.where(F.col(SLICE).isin(*deletions)).drop(SLICE)
-    survivors = lookup_join(touched, doomed, keys, "anti", **options)
-    table.append(survivors.union(table.fitted(rows)), change, replacing=list(deletions))
+    survivors = lookup_join(stored.where(F.col(SLICE).isin(*deletions)), doomed, keys, "anti", **options)
+    inserted = table.fitted(rows)
+    kept = survivors.select(*map(column_named, inserted.columns))
+    table.append(kept.union(inserted), change, replacing=list(deletions))
     return sum(deletions.values())
 
 
 def upsert(
-    table: Table, rows: DataFrame, keys: Sequence[str], change: Change | None = None, *, nulls_match: bool = False
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    change: Change | None = None,
+    *,
+    nulls_match: bool = False,
+    ignore_case: bool = False,
 ) -> int:
-    """Delete every stored row whose key occurs in ``rows``, and insert all ``rows``. Returns the number deleted."""
+    """Delete every stored row whose key occurs in ``rows``, and insert all ``rows``. Returns the number deleted.
+
+    ``ignore_case`` also ignores trailing spaces, as SQL Server's usual collation does.
+    """
     if not table.exists():
         table.append(rows, change)
         return 0
-    return _delete_and_insert(table, distinct_keys(rows, keys), rows, change, nulls_match)
+    stored, arrived = table.read_with_slices(), rows
+    if ignore_case:
+        folded = {f"_folded_{key}": F.lower(F.rtrim(column_named(key).cast("string"))) for key in keys}
+        stored, arrived, keys = stored.withColumns(folded), arrived.withColumns(folded), list(folded)
+    return _delete_and_insert(table, stored, distinct_keys(arrived, keys), rows, change, nulls_match)
 
 
 def upsert_newer(
@@ -60,5 +73,5 @@ def upsert_newer(
     stored = known.groupBy(*keys).agg(F.max("stored").alias("stored"))
     with cached(arrived.join(stored, list(keys))) as both:
         accepted = lookup_join(newest, both.where("arrived < stored").select(*keys), keys, "anti")
-        outdated = both.where("arrived >= stored" if whole_versions else "arrived > stored")
-        _delete_and_insert(table, outdated.select(*keys), accepted, change)
+        outdated = both.where("arrived >= stored" if whole_versions else "arrived > stored").select(*keys)
+        _delete_and_insert(table, table.read_with_slices(), outdated, accepted, change, nulls_match=False)

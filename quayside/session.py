@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Each task writes to one slice of a table, so the sort before a partitioned write would be wasted.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,7 +12,7 @@ from quayside.operators.boundaries import counties
 from quayside.operators.contracts import Contract
 from quayside.operators.geocode import Provider, RecordedProvider, RegisterProvider
 from quayside.plans.validation import read_contract
-from quayside.sources.catalog import CatalogService
+from quayside.sources.catalog import CatalogService, list_collections
 from quayside.sources.databases import Database, Destination, JdbcDatabase, ParquetFolder, WarehouseZone
 from quayside.sources.geocoders import ServiceProvider
 from quayside.sources.geojson import read_boundaries
@@ -86,6 +86,7 @@ class Arguments:
             "counties": lambda path: counties(read_boundaries(spark, path), self._frame(given["area_codes"])),
             "service": lambda service: self._build(PagedService, service).responses(spark),
             "catalog": lambda service: self._build(CatalogService, service).crawl(self._frame(given["organisations"])),
+            "collections": lambda responses: list_collections(self._frame(responses)),
         }
         setting, reader = _chosen(readers, given)
         return reader(given[setting])

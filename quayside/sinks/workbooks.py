@@ -26,12 +26,9 @@ from quayside.sources.workbooks import sheet_grids
 
 # A sheet's rows below the header.
 SHEET_ROW_LIMIT = 1_048_575
-# Full sheets that one task writes of a workbook that is too large for one.
-_SHEETS_PER_TASK = 4
 
 _ROW = f'<row r="{ROW_NUMBER}">%s</row>'
 _TEXT_CONTENT = 't="inlineStr"><is><t xml:space="preserve">%s</t></is>'
-_WRITTEN = "workbook string, part_no int, path string, row_count bigint"
 
 
 def _cell_layout(index: int, content: str) -> str:
@@ -68,6 +65,17 @@ def _refuse_existing(workbooks: DataFrame, folder: str) -> None:
         raise TableExists(f"{folder} already holds {clash.file_name}")
 
 
+def _in_shares(rows: DataFrame, sheet_rows: int) -> DataFrame:
+    """Bring each workbook's rows together. One that fills several sheets is dealt into as many ``_shares``."""
+    sizes = rows.groupBy("workbook").agg(F.floor(F.count("*") / sheet_rows).alias("_shares"))
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = dimension_join(rows, pinned(sizes.where("_shares > 1")), ["workbook"]).withColumns(
+        {"_share": F.pmod(row_hash(rows), shares), "_shares": shares}
+    )
+    together = dealt.repartition(shuffle_partitions(rows.sparkSession), "workbook", "_share")
+    return together.sortWithinPartitions("workbook", "_share")
+
+
 def write_workbooks(
     rows: DataFrame,
     folder: str,
@@ -89,31 +97,24 @@ def write_workbooks(
         _refuse_existing(rows, folder)
 
     columns = rows.drop("workbook").schema
-    header = _ROW % "".join(_cell_layout(index, _TEXT_CONTENT) % escape(name) for index, name in enumerate(columns.names))
-    per_task = sheet_rows * _SHEETS_PER_TASK
-    oversized = rows.groupBy("workbook").agg(F.ceil(F.count("*") / per_task).alias("_shares")).where("_shares > 1")
-    shares = F.coalesce("_shares", F.lit(1))
-    shared_out = dimension_join(rows, pinned(oversized), ["workbook"]).withColumns(
-        {"_share": F.pmod(row_hash(rows), shares), "_shares": shares}
-    )
+    titles = (_cell_layout(index, _TEXT_CONTENT) % escape(name) for index, name in enumerate(columns.names))
+    header = _ROW % "".join(titles)
     cells = F.concat_ws("", *[_cell(index, column) for index, column in enumerate(columns)])
-    tasks = shuffle_partitions(rows.sparkSession)
-    grouped = shared_out.repartition(tasks, "workbook", "_share").sortWithinPartitions("workbook", "_share")
-    rendered = grouped.select("workbook", "_share", "_shares", F.format_string(_ROW, cells))
+    rendered = _in_shares(rows, sheet_rows).select("workbook", "_share", "_shares", F.format_string(_ROW, cells))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
         for (workbook, share, share_count), group in groupby(records, key=itemgetter(0, 1, 2)):
             pending = map(itemgetter(3), group)
             for first, part_no in zip(pending, count(share + 1, share_count)):
-                suffix = "" if part_no == 1 else f" ({part_no})"
-                path = child_path(folder, f"{quote(workbook, safe='')}{suffix}.xlsx")
+                path = child_path(folder, quote(workbook, safe="") + (f" ({part_no}).xlsx" if part_no > 1 else ".xlsx"))
+                sheet = chain([header, first], islice(pending, sheet_rows - 1))
                 with new_file(path) as stream:
-                    written = write_workbook(stream, sheet_name, chain([header, first], islice(pending, sheet_rows - 1)))
-                listed = [workbook], pa.array([part_no], pa.int32()), [path], [written - 1]
-                yield pa.record_batch(list(listed), names=["workbook", "part_no", "path", "row_count"])
+                    row_count = write_workbook(stream, sheet_name, sheet) - 1
+                written = {"workbook": workbook, "part_no": part_no, "path": path, "row_count": row_count}
+                yield pa.RecordBatch.from_pylist([written])
 
-    return pinned(rendered.mapInArrow(write_files, _WRITTEN))
+    return pinned(rendered.mapInArrow(write_files, "workbook string, part_no bigint, path string, row_count bigint"))
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

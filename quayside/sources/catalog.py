@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_at, json_objects
 from quayside.operators.chains import START, chain_positions
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import hot_keys, lookup_join
 from quayside.session import pinned
 from quayside.sources.http import Client, with_parameters
-from quayside.sources.responses import PAGES_PER_TASK, latest_pages
+from quayside.sources.responses import latest_pages
 
 LISTING = ["kind", "parent"]
 
+_PAGE = [*LISTING, "node"]
 _RECORD = (
     "struct<id: string, title: string, encodedIri: string,"
     " collections: array<struct<collectionId: string>>, table: struct<tableId: string>>"
@@ -41,30 +42,31 @@ def records_by_collection(responses: DataFrame, kind: str) -> DataFrame:
     return records.selectExpr("parent", "id", "title", "encodedIri AS iri", "table.tableId AS table_id", collection)
 
 
-def reached_pages(responses: DataFrame, *kinds: str) -> DataFrame:
-    """The pages that following the cursors from each listing's first page reaches, with their ``page_no``."""
+def _follow_cursors(responses: DataFrame, *kinds: str) -> tuple[DataFrame, DataFrame]:
+    """The usable pages, and apart from their bodies, the ``position`` of each that its listing's cursors reach."""
 
     def node(token: Column) -> Column:
         return F.concat(F.lit("token "), token)
 
+    usable = _pages(responses, *kinds).where("response_id IS NOT NULL")
     pages = pinned(
-        _pages(responses, *kinds)
-        .where("response_id IS NOT NULL")
-        .select(
+        usable.select(
             *LISTING,
             F.coalesce(node(F.col("page_token")), F.lit(START)).alias("node"),
             node(json_at(F.col("body"), ["nextPageToken"], "string")).alias("next"),
             "body",
         )
     )
-    reached = pages.join(chain_positions(pages, LISTING), [*LISTING, "node"])
-    return reached.select(*LISTING, F.col("position").alias("page_no"), "body")
+    return pages, chain_positions(pages, LISTING)
 
 
 def list_collections(responses: DataFrame) -> DataFrame:
     """Every collection of every organisation, with its ``page_no`` and ``record_no``."""
-    records = reached_pages(responses, "collections").select("parent", "page_no", F.posexplode(_records()))
-    return records.selectExpr("parent", "page_no", "pos + 1 AS record_no", "col.id AS collection_id", "col.title")
+    pages, reached = _follow_cursors(responses, "collections")
+    records = pages.join(reached, _PAGE).select("parent", "position", F.posexplode(_records()))
+    return records.selectExpr(
+        "parent", "position AS page_no", "pos + 1 AS record_no", "col.id AS collection_id", "col.title"
+    )
 
 
 def _child_listings(pages: DataFrame) -> DataFrame:
@@ -80,14 +82,18 @@ def _child_listings(pages: DataFrame) -> DataFrame:
 
 def crawl_records(responses: DataFrame) -> DataFrame:
     """The tables of all listed sources and the columns of those tables, one row per collection or one without."""
-    pages = pinned(reached_pages(responses, "sources", "tables", "columns"))
-
-    def below(parents: DataFrame, kind: str) -> DataFrame:
-        of_kind = pages.where(F.col("kind") == kind)
-        return lookup_join(of_kind, _child_listings(parents), LISTING, "inner", rows_per_task=PAGES_PER_TASK)
-
-    tables = below(pages.where("kind = 'sources'"), "tables")
-    records = tables.union(below(tables, "columns")).select("kind", "source_id", F.inline(_records()))
+    pages, reached = _follow_cursors(responses, "sources", "tables", "columns")
+    reached = pinned(reached)
+    long_listings = hot_keys(reached, LISTING)
+
+    def pages_of(kind: str, parents: DataFrame | None = None) -> DataFrame:
+        wanted = reached.where(F.col("kind") == kind)
+        if parents is not None:
+            wanted = lookup_join(wanted, _child_listings(parents), LISTING, "inner", hot=long_listings)
+        return pages.where(F.col("kind") == kind).join(wanted, _PAGE)
+
+    tables = pages_of("tables", pages_of("sources"))
+    records = tables.union(pages_of("columns", tables)).select("kind", "source_id", F.inline(_records()))
     return records.selectExpr(
         "kind",
         "source_id",
@@ -111,10 +117,11 @@ class CatalogService:
         return self.client.call_for_each(listings.select(*LISTING), self._follow, added)
 
     def crawl(self, organisations: DataFrame) -> DataFrame:
-        """Responses for the sources of each organisation in ``parent``, for their tables, and for the columns of those."""
-        sources = self.listings(organisations.select(F.lit("sources").alias("kind"), "parent").distinct())
-        tables = self.listings(_child_listings(sources))
-        return sources.union(tables).union(self.listings(_child_listings(tables)))
+        """Responses for every kind of listing in ``urls``, starting from each organisation in ``parent``."""
+        top_kinds = F.lit([kind for kind in ("collections", "sources") if kind in self.urls])
+        top = self.listings(organisations.select(F.explode(top_kinds).alias("kind"), "parent").distinct())
+        tables = self.listings(_child_listings(top.where("kind = 'sources'")))
+        return top.union(tables).union(self.listings(_child_listings(tables)))
 
     def _follow(self, listing: dict) -> Iterator[dict]:
         url = self.urls[listing["kind"]].format(quote(listing["parent"]))

@@ -55,7 +55,9 @@ def csv_grids(files: DataFrame, encoding: str = WINDOWS_1252, snake_case: bool =
     return with_computed(split, header=header, records=records).drop("_lines")
 
 
-def read_large_csv(spark: SparkSession, path: str, encoding: str = WINDOWS_1252, line_breaks: bool = False) -> DataFrame:
+def read_large_csv(
+    spark: SparkSession, path: str, encoding: str = WINDOWS_1252, line_breaks: bool = False
+) -> DataFrame:
     """Text columns from files that share one header and may be of any size, by Spark's own reader.
 
     A ragged record keeps its line in ``RAGGED``. Files are split among tasks unless fields may hold ``line_breaks``.

@@ -108,7 +108,7 @@ class Client:
         return pinned(requests.repartition(self.max_concurrent).mapInArrow(run, schema))
 
     def fetch(self, requests: DataFrame, required: bool = False) -> DataFrame:
-        """Replace the column ``url`` by ``status``, ``body`` and ``attempts``. If ``required``, one failure fails all."""
+        """Replace ``url`` by ``status``, ``body`` and ``attempts``. If ``required``, one failure fails all."""
 
         def call(request: dict) -> Iterator[dict]:
             yield (self.require if required else self.get)(request["url"])._asdict()

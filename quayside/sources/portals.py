@@ -1,12 +1,14 @@
 """Records from the pages and query results of open-data portals."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import quote
+from urllib.parse import quote, urljoin, urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.errors import ServiceError
 from quayside.functions.json_values import json_at, json_length, json_objects
 from quayside.functions.text import percent_encode
 from quayside.operators.joins import lookup_join
@@ -105,10 +107,21 @@ class LivePortal:
         return self.client.require(f"{self.saved_queries_url}/{quote(query_id, safe='')}").document["body"]
 
     def run(self, queries: DataFrame) -> DataFrame:
-        """One response per query, asked in parallel."""
+        """Ask the queries in parallel, following each result's ``next`` links to its end."""
         url = F.concat(F.lit(with_parameters(self.query_url, {self.parameter: ""})), percent_encode(F.col("query")))
-        replies = self.client.fetch(queries.select("resource", url.alias("url")))
-        return replies.selectExpr("bigint(attempts) AS response_id", "resource", "0 AS page_offset", "status", "body")
+        added = "response_id bigint, page_offset int, status int, body string"
+        return self.client.call_for_each(queries.select("resource", url.alias("url")), self._follow, added).drop("url")
+
+    def _follow(self, query: dict) -> Iterator[dict]:
+        url, seen = query["url"], set()
+        while url not in seen:
+            if urlsplit(url)[:2] != urlsplit(self.query_url)[:2]:
+                raise ServiceError("A result continues on another host, which must not get the credentials")
+            reply = self.client.require(url) if seen else self.client.get(url)
+            yield {"response_id": len(seen), "page_offset": len(seen), "status": reply.status, "body": reply.body}
+            seen.add(url)
+            if isinstance(reply.document, dict) and reply.document.get("next"):
+                url = urljoin(url, reply.document["next"])
 
 
 @dataclass(frozen=True)
@@ -123,4 +136,5 @@ class RecordedPortal:
 
     def run(self, queries: DataFrame) -> DataFrame:
         """All recorded attempts for the queries' loop values."""
-        return lookup_join(self.responses, queries.select("resource"), ["resource"], "semi", rows_per_task=PAGES_PER_TASK)
+        asked = queries.select("resource")
+        return lookup_join(self.responses, asked, ["resource"], "semi", rows_per_task=PAGES_PER_TASK)

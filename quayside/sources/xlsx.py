@@ -9,9 +9,7 @@ from collections.abc import Iterator
 from functools import cache
 from xml.etree import ElementTree
 
-NUMBER_CELL = "n"
-DATE_CELL = "d"
-TEXT_CELL = "s"
+from quayside.operators.grids import DATE_CELL, NUMBER_CELL, TEXT_CELL
 
 # What reading a damaged or foreign file can raise.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)

@@ -56,7 +56,9 @@ def file_log(feed: Feed, table: str) -> Table:
     return feed.staging(table).beside("files")
 
 
-def csv_stream(files: DataFrame, feed: Feed, table: str, run: StreamRun, encoding: str = WINDOWS_1252) -> StreamingQuery:
+def csv_stream(
+    files: DataFrame, feed: Feed, table: str, run: StreamRun, encoding: str = WINDOWS_1252
+) -> StreamingQuery:
     """Append the records of arriving CSV files to staging by snake-case name; new names add columns."""
 
     def handle(batch: DataFrame, change: Change) -> None:
@@ -65,8 +67,8 @@ def csv_stream(files: DataFrame, feed: Feed, table: str, run: StreamRun, encodin
             feed.staging(table).add_columns(rows)
             feed.staging(table).append(rows, change)
             feed.quarantine(table).append(grids.ragged_records(parsed, ["file_id"]), change)
-            loaded = F.size(F.filter("records", grids.fits_header)).cast("bigint")
-            counts = loaded.alias("loaded_rows"), (F.size("records") - loaded).alias("rejected_rows")
+            rejected = grids.ragged_count()
+            counts = (F.size("records") - rejected).alias("loaded_rows"), rejected.alias("rejected_rows")
             file_log(feed, table).append(parsed.select("file_id", "name", *counts), change)
 
     return run.start(files.where(has_extension("csv")), handle)
@@ -83,11 +85,12 @@ def feature_stream(
     received = F.struct("pull_no", "response_id", "feature_no")
 
     def handle(batch: DataFrame, change: Change) -> None:
-        feed.quarantine(table).append(batch.where("NOT usable").drop("usable"), change)
-        features = collection_features(spread(batch.where("usable")), F.col("body"), ["layer", "pull_no", "response_id"])
+        feed.quarantine(table).append(batch.where(~is_usable()), change)
+        pages = spread(batch).where(is_usable())
+        features = collection_features(pages, F.col("body"), ["layer", "pull_no", "response_id"])
         with cached(feature_table(features, columns, rule=F.lit("text")).where(all_present(keys))) as rows:
             master = feed.master(table)
             master.add_columns(rows)
             upsert_newer(master, rows, keys, received, change, whole_versions=True)
 
-    return run.start(responses.withColumn("usable", is_usable()), handle)
+    return run.start(responses, handle)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.geocode import Provider, geocode_in_turn
-from quayside.operators.joins import all_present
-from quayside.plans.extracts import append_new_keys
+from quayside.operators.joins import all_present, without_keys
 from quayside.plans.notices import queue_notices
 from quayside.session import cached
 from quayside.streaming.batches import StreamRun
@@ -22,7 +21,14 @@ from quayside.warehouse import Change, Table
 
 def extract_stream(rows: DataFrame, extract: Table, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
     """Append one row for each key that the extract does not hold yet; null equals null."""
-    return run.start(rows, lambda batch, _: append_new_keys(batch.dropDuplicates(list(keys)), extract, keys))
+
+    def handle(batch: DataFrame, change: Change) -> None:
+        new = batch.dropDuplicates(list(keys))
+        if extract.exists():
+            new = without_keys(new, extract.read(), keys, nulls_match=True, hot={})
+        extract.append(new, change)
+
+    return run.start(rows, handle)
 
 
 def geocode_stream(

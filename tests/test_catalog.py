@@ -92,16 +92,19 @@ def test_digests_nest_only_short_lists_even_across_ranges(spark, frame):
 
 
 def test_digest_markup(frame):
-    tables = frame(TABLE, [("s", "<a>", "c", None, None), ("s", "P&L", "c", "t", [('"x"', 'k"')]), (None, "t", "c", "i", None)])
+    owned = [("s", "<a>", "c", None, None), ("s", "P&L", "c", "t", [('"x"', 'k"')])]
+    tables = frame(TABLE, [*owned, (None, "t", "c", "i", None)])
     html = (
-        '<ol class="{x}"><li><a href="u/t/columns">P&amp;L</a><ul><li><a href="u/k&quot;">&quot;x&quot;</a></li></ul></li>'
+        '<ol class="{x}"><li><a href="u/t/columns">P&amp;L</a>'
+        '<ul><li><a href="u/k&quot;">&quot;x&quot;</a></li></ul></li>'
         '<li><a href="u//columns">&lt;a&gt;</a></li></ol>'
     )
     assert_rows(steward_digests(tables, "u/", '<ol class="{x}">{}</ol>').select("html"), [(html,)])
 
 
 def test_digest_pages(frame):
-    tables = frame(TABLE, [(s, title, "c", "i", None) for s, titles in (("a", "ba"), ("b", "edcba")) for title in titles])
+    owned = {"a": "ba", "b": "edcba"}
+    tables = frame(TABLE, [(steward, title, "c", "i", None) for steward in owned for title in owned[steward]])
     pages = sorted((*page[:4], "".join(link_texts(page.html))) for page in digest_pages(tables, "u/", 2).collect())
     assert pages == [("a", 1, 1, 2, "ab"), ("b", 1, 3, 2, "ab"), ("b", 2, 3, 2, "cd"), ("b", 3, 3, 1, "e")]
 

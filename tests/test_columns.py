@@ -56,6 +56,17 @@ def test_dashboard_types(frame):
     assert_rows(converted, [(datetime(2024, 3, 10), datetime(2024, 3, 10, 7), 1.0, 2, 3.0, filled[5]), (None,) * 6])
 
 
+def test_dashboard_times_can_be_picked_by_name(frame):
+    rows = frame("StartTime string, note string", [("2024-02-03 04:05", "2024-02-03"), ("soon", None)])
+    expected = [(datetime(2024, 2, 3, 4, 5), "2024-02-03"), (None, None)]
+    assert_rows(convert.dashboard_types(rows, dates_by_name=True), expected)
+
+
+def test_a_declared_field_keeps_its_name(records_of):
+    table = records.records_to_table(records_of({"Status": 1, "status": 2}), declared={"status": "text", "id": "whole"})
+    assert table.dtypes == [("Status_2", "bigint"), ("status", "string"), ("id", "bigint")]
+
+
 def test_parsing_times_twice_changes_nothing(frame):
     once = convert.parse_times(frame("due string", [("02/03/2024",)]), ["due"], 101)
     assert_rows(convert.parse_times(once, ["due"], 101), [(datetime(2024, 2, 3),)])
@@ -84,7 +95,8 @@ def test_records_get_types_from_all_their_values(records_of):
 
 
 def test_open_dataset_rule(records_of):
-    first = {"no": "007", "fee": "1.5", "n": "-1", "due_date": "2024-02-03", "all_date": "20240203", ":@computed_x": "1"}
+    first = {"no": "007", "fee": "1.5", "n": "-1", "due_date": "2024-02-03", "all_date": "20240203"}
+    first[":@computed_region"] = "1"
     point = {"latitude_longitude": {"coordinates": [1, 2.5]}, "fee": "2", "n": "2", "due_date": "soon"}
     table = records.records_to_table(records_of(first, point), records.open_dataset_rule())
     assert_rows(

@@ -57,7 +57,8 @@ def test_the_mark_reaches_the_parquet_scan(spark, data_dir, feed):
 
 
 def test_only_the_placeholder_is_filled():
-    others = """MAX_VALUE, VALUES, t.VALUE, 'a''VALUE', "VALUE", [VALUE], `VALUE`, 1 AS VALUE, value /* VALUE */ -- VALUE"""
+    others = """MAX_VALUE, VALUES, t.VALUE, 'a''VALUE', "VALUE", [VALUE], `VALUE`, 1 AS VALUE, value"""
+    others += " /* VALUE */ -- VALUE"
     assert fill_placeholder(f"{others}\nWHERE a>VALUE OR b IN (VALUE)", "7") == f"{others}\nWHERE a>7 OR b IN (7)"
     with pytest.raises(ValueError, match="initial value"):
         fill_placeholder("a > VALUE", None)

@@ -47,7 +47,8 @@ def inspections(files):
 
 
 def passes(file):
-    return sorted(file["header"]) == sorted(INSPECTION_COLUMNS) and not file["ragged"] and all(r[1] for r in file["rows"])
+    has_ids = all(row[1] for row in file["rows"])
+    return sorted(file["header"]) == sorted(INSPECTION_COLUMNS) and not file["ragged"] and has_ids
 
 
 def test_csv_load(spark, data_dir, inspections):
@@ -90,7 +91,8 @@ def test_name_styles(spark, data_dir, inspections):
             clean = names.clean_name(raw)
             seen[clean] += 1
             styles = names.snake_case(raw), clean if seen[clean] == 1 else f"{clean}_{seen[clean]}"
-            expected.append((file["file_id"], position, raw, *styles, raw.replace(" ", "_"), raw.upper().replace(".", "")))
+            styles += raw.replace(" ", "_"), raw.upper().replace(".", "")
+            expected.append((file["file_id"], position, raw, *styles))
     assert_rows(deliveries.column_name_styles(spark, data_dir), expected)
 
 

@@ -1,4 +1,5 @@
 import csv
+import io
 import json
 import math
 from datetime import UTC, date, datetime
@@ -14,11 +15,13 @@ from quayside.sources.databases import NamedFrames
 from tests.support import assert_rows, rows_of
 from tests.workbook_samples import read_sheets
 
-AWKWARD = [None, "", "NA", " x ", '"', "\\", '\\"', "a\r\nb", "a\rb", "\n", "a,b", "#", "😀", "<&>", "\x01", "_x0041_", "%s"]
+AWKWARD = [None, "", "NA", " x ", '"', "\\", '\\"', "a\r\nb", "a\rb", "\n", "a,b", "#"]
+AWKWARD += ["😀", "<&>", "\x01", "_x0041_", "%s"]
 
 
 def lines_in(folder):
-    return [line for part in sorted(folder.glob("*.csv")) for line in csv.reader(part.open(newline="", encoding="utf-8"))]
+    texts = [part.read_bytes().decode() for part in sorted(folder.glob("*.csv"))]
+    return [line for text in texts for line in csv.reader(io.StringIO(text, newline=""))]
 
 
 def test_csv_values_come_back_unchanged(spark, frame, tmp_path):
@@ -27,7 +30,8 @@ def test_csv_values_come_back_unchanged(spark, frame, tmp_path):
     export_csv(source, "Notes", str(tmp_path), where="false")
     export = export_csv(source, "Notes", str(tmp_path), row_numbers=True)
     ordered = [*sorted(AWKWARD[1:]), "NA"]
-    assert_rows(export.read(spark), [(n, None if text == "NA" else text, at) for n, text in enumerate(ordered, start=1)])
+    expected = [(row_no, None if text == "NA" else text, at) for row_no, text in enumerate(ordered, start=1)]
+    assert_rows(export.read(spark), expected)
     assert [line[1] for line in lines_in(tmp_path / "notes")] == ["text", *ordered]
 
 

@@ -130,8 +130,9 @@ def test_a_long_sheet_comes_in_portions_and_a_damaged_one_not_at_all(delivered):
 
 
 def test_named_sheet_with_title_rows(delivered, feed):
-    budget = workbook({"Budget": {1: text_cell("A1", "Title"), 3: text_cell("B3", "Item"), 4: number_cell("B4", "1.50")}})
-    sheets = file_loads.load_sheets(delivered(("a.xlsx", budget), ("b.xlsx", INVOICES)), feed, "t", sheet="Budget", skip=2)
+    rows = {1: text_cell("A1", "Title"), 3: text_cell("B3", "Item"), 4: number_cell("B4", "1.50")}
+    files = delivered(("a.xlsx", workbook({"Budget": rows})), ("b.xlsx", INVOICES))
+    sheets = file_loads.load_sheets(files, feed, "t", sheet="Budget", skip=2)
     assert_rows(named_cells(sheets, ["file_id"]), [(1, 4, 2, "Item", "1.50")])
     assert_rows(feed.staging("t").read(), [(1, "Budget", 4, "1.50")])
     assert_rows(feed.quarantine("t").read(), [(2, "b.xlsx", "no sheet Budget")])

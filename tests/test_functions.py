@@ -41,8 +41,8 @@ def test_styled_time_accepts_only_real_times_in_the_layout(check):
     + [(104, "03.02.2024 "), (110, "02-03-2024 "), (111, "2024/02/03 "), (112, "20240203 "), (126, "2024-02-03T")],
 )
 def test_every_date_style(check, style, written):
-    cases = {written[:-1]: datetime(2024, 2, 3), f"{written}04:05:06": datetime(2024, 2, 3, 4, 5, 6), "03x02x2024": None}
-    check(lambda value: dates.styled_time(value, style), "string", cases)
+    cases = {written[:-1]: datetime(2024, 2, 3), f"{written}04:05:06": datetime(2024, 2, 3, 4, 5, 6)}
+    check(lambda value: dates.styled_time(value, style), "string", cases | {"03x02x2024": None})
 
 
 def test_unknown_date_style_is_refused(spark):
@@ -70,7 +70,8 @@ def test_utc_functions_ignore_the_session_zone(check):
 def test_iso_dates(check):
     cases = {"2021-05-30T01:02:03.123456789": datetime(2021, 5, 30, 1, 2, 3, 123_456), "2021-05-30 01:02:03": None}
     check(dates.iso_time, "string", cases)
-    check(dates.leading_iso_date, "string", {"2020-10-03 anything": date(2020, 10, 3), "2020-13-03": None, "2020": None})
+    cases = {"2020-10-03 anything": date(2020, 10, 3), "2020-13-03": None, "2020": None}
+    check(dates.leading_iso_date, "string", cases)
 
 
 def test_spreadsheet_days(check):
@@ -81,8 +82,10 @@ def test_spreadsheet_days(check):
 def test_loose_numbers(check):
     whole = {"3.7": 3, "-3.7": -3, "3e10": None, "2147483647.9": 2**31 - 1, "2147483648": None, "n/a": None, "": None}
     check(numbers.truncated_int, "string", whole)
-    check(numbers.decimal_number, "string", {".5": 0.5, "1.0E-5": 1e-5} | dict.fromkeys(["NaN", "Infinity", "1d", "1,5"]))
-    check(numbers.digits_number, "string", {"007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["1" * 19, "-1", "1\n", ""]))
+    decimals = {".5": 0.5, "1.0E-5": 1e-5} | dict.fromkeys(["NaN", "Infinity", "1d", "1,5"])
+    check(numbers.decimal_number, "string", decimals)
+    digits = {"007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["1" * 19, "-1", "1\n", ""])
+    check(numbers.digits_number, "string", digits)
 
 
 def test_every_windows_1252_byte_becomes_one_character(check):

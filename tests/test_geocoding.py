@@ -54,7 +54,8 @@ def test_only_new_ids_are_geocoded_and_each_address_once(run, register):
     first = [(1, "1 Elm"), (1, "1 Elm"), (2, "1 ELM"), (3, "nowhere"), (None, "no id")]
     run(first)
     side = run([*first, (3, "1 Elm"), (4, "new")])
-    assert_rows(side.read(), [(1, "1 Elm", 1, 2), (2, "1 ELM", 1, 2), (3, "nowhere", None, None), (4, "new", None, None)])
+    misses = [(3, "nowhere", None, None), (4, "new", None, None)]
+    assert_rows(side.read(), [(1, "1 Elm", 1, 2), (2, "1 ELM", 1, 2), *misses])
     assert register.asked == ["1 elm", "nowhere", "new"]
     stored = side.as_change()
     assert run(first).as_change() == stored
@@ -64,7 +65,8 @@ def test_only_new_ids_are_geocoded_and_each_address_once(run, register):
 
 def test_the_fallback_tries_each_miss_once(frame, feed, run):
     run([(1, "1 Elm"), (2, "Oak"), (3, "Ash"), (4, "Fir")])
-    replies = [(1, "oak", 200, reply({"x": 1, "y": 0.5})), (2, "ASH", 200, reply({"x": 1, "y": 1})), (3, "ash", 503, "")]
+    replies = [(1, "oak", 200, reply({"x": 1, "y": 0.5})), (2, "ASH", 200, reply({"x": 1, "y": 1}))]
+    replies.append((3, "ash", 503, ""))
     provider = Watched(geocode.RecordedProvider(frame(REPLY, replies)))
     triangle = {"type": "Polygon", "coordinates": "[[[0, 0], [4, 0], [0, 4], [0, 0]]]"}
     regions = frame(f"shape_id int, geometry {GEOMETRY}, county string", [(7, triangle, "Zol")])
@@ -108,9 +110,11 @@ def test_reply_outcomes(frame):
 
 def test_moved_records(frame):
     early, late = datetime(2024, 1, 1), datetime(2024, 6, 1)
-    history = [(1, 1, early, "Elm"), (1, 2, early, "Oak"), (1, 3, late, " ELM"), (2, 1, early, "Elm"), (2, 1, late, "Oak")]
-    history += [(3, 1, late, "Elm"), (3, 4, None, "Ash"), (3, 4, early, "Bay"), (3, 4, late, "oak"), (3, 4, late, "Yew")]
-    rows = frame("id int, load int, at timestamp_ntz, line string", [*history, (None, 1, None, "a"), (None, 2, None, "b")])
+    history = [(1, 1, early, "Elm"), (1, 2, early, "Oak"), (1, 3, late, " ELM")]
+    history += [(2, 1, early, "Elm"), (2, 1, late, "Oak")]
+    history += [(3, 1, late, "Elm"), (3, 4, None, "Ash"), (3, 4, early, "Bay")]
+    history += [(3, 4, late, "oak"), (3, 4, late, "Yew"), (None, 1, None, "a"), (None, 2, None, "b")]
+    rows = frame("id int, load int, at timestamp_ntz, line string", history)
     assert_rows(geocode.moved_records(rows, "id", F.col("line"), "load", "at"), [(3, 1, 4, "Yew")])
 
 

@@ -125,6 +125,21 @@ def test_an_empty_or_failed_result_leaves_staging_alone(frame, feed, portal):
     assert_rows(load_portal_query(portal, feed, "t", "sql", query="q").read(), [(9,)])
 
 
+def test_a_result_is_followed_over_its_pages_but_not_to_another_host(feed):
+    def binding(kind):
+        return {"results": {"bindings": [{"event_type": {"type": "literal", "value": kind}}]}}
+
+    pages = {"q?query=a": binding("") | {"next": "more"}, "more": binding("x") | {"next": "more"}}
+    pages["q?query=b"] = {"next": "https://elsewhere.example/more"}
+    client = Client(lambda url: (200, json.dumps(pages[url.rpartition("/")[2]])))
+    portal = LivePortal("https://portal.example/q", client=client)
+    staged = load_portal_query(portal, feed, "t", "sparql", query="a").read()
+    assert staged.columns == ["event_type_value"]
+    assert_rows(staged, [("",), ("x",)])
+    with pytest.raises(Exception, match="another host"):
+        load_portal_query(portal, feed, "t", "sparql", query="b")
+
+
 def test_a_live_layer_is_asked_for_its_filter_and_the_mark(feed):
     def feature(object_id, day, hour):
         edited = int(datetime(2024, 5, day, hour, tzinfo=UTC).timestamp() * 1000)

@@ -53,7 +53,7 @@ def test_upserts_keep_the_highest_version_however_it_arrives(play, feed):
         return loads.upsert_stream(rows, feed, "t", contract, ["k"], "load", run)
 
     play("k int, load int, v string", [first, second], start, stop_after=feed.master("t"))
-    assert_rows(feed.master("t").read(), [(1, 3, "new"), (2, 5, "kept"), (3, 2, "half"), (3, 2, "half"), (4, 1, "added")])
+    assert_rows(feed.master("t").read(), [(1, 3, "new"), (2, 5, "kept"), *[(3, 2, "half")] * 2, (4, 1, "added")])
     assert_rows(feed.quarantine("t").read(), [(None, 1, "no key", "k")] * 2)
 
 
@@ -76,7 +76,8 @@ def test_a_wrong_schema_stops_the_stream(play, feed):
 
 
 def test_csv_files_are_loaded_once_and_may_bring_new_columns(play, feed):
-    batches = [[(1, "a.csv", b"Id\n1\n1,2"), (2, "a.txt", b"Id\n9")], [(3, "a.csv", b"New Note,id\nx,3"), (4, "b.csv", None)]]
+    batches = [[(1, "a.csv", b"Id\n1\n1,2"), (2, "a.txt", b"Id\n9")]]
+    batches.append([(3, "a.csv", b"New Note,id\nx,3"), (4, "b.csv", None)])
 
     def start(files, run):
         return loads.csv_stream(files, feed, "t", run)
@@ -92,12 +93,14 @@ def test_features_keep_their_last_received_version(play, feed):
         return json.dumps({"features": [{"properties": {"OBJECTID": n, name: "x"}} for n, name in features]})
 
     first = [(5, "a", 2, 200, page((1, "old"), (2, "old"), (2, "kept"), (None, "old")))]
-    second = [(9, "a", 1, 200, page((2, "old"))), (6, "a", 2, 200, page((1, "new"))), (7, "a", 2, 503, page((1, "old")))]
+    second = [(9, "a", 1, 200, page((2, "old"))), (6, "a", 2, 200, page((1, "new")))]
+    second.append((7, "a", 2, 503, page((1, "old"))))
 
     def start(responses, run):
         return loads.feature_stream(responses, feed, "t", run)
 
-    play("response_id bigint, layer string, pull_no int, status int, body string", [first, second], start, feed.master("t"))
+    schema = "response_id bigint, layer string, pull_no int, status int, body string"
+    play(schema, [first, second], start, stop_after=feed.master("t"))
     assert_rows(feed.master("t").read().select("OBJECTID", "kept", "new"), [(1, None, "x"), (2, "x", None)])
     assert_rows(feed.quarantine("t").read().select("response_id"), [(7,)])
 

@@ -143,6 +143,14 @@ def test_a_computed_key_is_never_copied_from_staging(seeded):
     assert_rows(feed.master("t").read(), [(2, "bb"), (1, "x"), (None, None)])
 
 
+def test_keys_match_exactly_unless_case_is_to_be_ignored(seeded):
+    stored, staged = [(1, "REG "), (2, " reg"), (3, None)], [(4, "reg"), (5, None)]
+    for ignore_case, kept in ((False, stored), (True, stored[1:])):
+        feed = seeded(stored, staged)
+        promote_replace(feed, ["t"], Key(["v"], ignore_case=ignore_case))
+        assert_rows(feed.master("t").read(), kept + staged)
+
+
 REFRESH = RefreshSettings(
     table="t",
     increment=Increment("v", comparison=">="),

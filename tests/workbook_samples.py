@@ -19,7 +19,8 @@ def number_cell(address: str, number: object, style: int = 0) -> str:
 def workbook(sheets: dict[str, dict[int, str]], shared: str = "") -> bytes:
     """A workbook whose inner files are numbered against the tab order. Style 1 is a date."""
     parts, tabs = {}, ""
-    links = "".join(f'<Relationship Id="{n}" Type="{_ROLES}/{n}" Target="{n}.xml"/>' for n in ("sharedStrings", "styles"))
+    roles = "sharedStrings", "styles"
+    links = "".join(f'<Relationship Id="{role}" Type="{_ROLES}/{role}" Target="{role}.xml"/>' for role in roles)
     for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
         tabs += f'<sheet name="{name}" r:id="s{number}"/>'
         links += f'<Relationship Id="s{number}" Type="{_ROLES}/worksheet" Target="/xl/worksheets/sheet{number}.xml"/>'
@@ -51,7 +52,8 @@ def read_sheets(content: bytes | None) -> dict[str, dict[int, dict[int, tuple[st
         return "".join(node.data for found in element.getElementsByTagName(tag) for node in found.childNodes)
 
     shared = [text_in(entry, "t") for entry in elements("sharedStrings.xml", "si")]
-    targets = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("_rels/workbook.xml.rels", "Relationship")}
+    links = elements("_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     sheets = {}
     for tab in elements("workbook.xml", "sheet"):
         rows = sheets[tab.getAttribute("name")] = {}
