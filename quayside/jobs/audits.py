@@ -133,7 +133,7 @@ def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and high lengths of the service requests' text columns, to size a destination's columns."""
+    """Give typical and high lengths of the service requests' text columns, to size a destination's columns."""
     return text_width_percentiles(raw.read(spark, data_dir, "service_requests"))
 
 

@@ -8,10 +8,10 @@ from quayside.functions.names import column_named
 from quayside.functions.numbers import decimal_number
 from quayside.jobs import raw
 from quayside.operators.columns import header_name_styles, with_computed
-from quayside.operators.grids import check_grids, named_cells
+from quayside.operators.grids import check_files, named_cells
 from quayside.operators.ordering import newest_files
 from quayside.plans import file_loads
-from quayside.session import scratch_folder, spread
+from quayside.session import scratch_folder
 from quayside.sources.csv_files import csv_grids, csv_headers
 from quayside.sources.landing import has_extension, resent_files
 from quayside.sources.workbooks import ALL_SHEETS
@@ -50,10 +50,8 @@ def csv_validate_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each inspection file its drifting columns, broken records and missing ids."""
-    grids = csv_grids(spread(_files(spark, data_dir, "inspections").where(has_extension("csv"))))
-    return check_grids(grids, INSPECTION_COLUMNS, "inspection_id").select(
-        "file_id", "missing_columns", "extra_count", "record_count", "ragged_count", "null_id_count", "passed"
-    )
+    grids = csv_grids(_files(spark, data_dir, "inspections").where(has_extension("csv")))
+    return check_files(grids, ["file_id"], INSPECTION_COLUMNS, "inspection_id")
 
 
 def column_name_styles(spark: SparkSession, data_dir: str) -> DataFrame:

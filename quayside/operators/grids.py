@@ -1,7 +1,8 @@
 """From many small grids, each with a header of its own, to one table.
 
-A grid is a CSV file or a sheet: a row with a ``header`` array and a ``records`` array. Each record is a struct of its
-``row_no`` and its ``fields``, in which an empty field is null. Sheets add ``kinds``, one letter per cell.
+A grid is a CSV file or a sheet, or a portion of a long one: a row with a ``header`` array and a ``records`` array. Each
+record is a struct of its ``row_no`` and its ``fields``, in which an empty field is null. Sheets add ``kinds``, one
+letter per cell.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from quayside.functions.names import clean_name, number_repeats, unique_names
 from quayside.functions.numbers import decimal_number
 from quayside.operators.columns import discovered_columns, with_computed
 
+RECORDS_PER_GRID = 5_000
+
 NUMBER_CELL = "n"
 DATE_CELL = "d"
 TEXT_CELL = "s"
@@ -57,17 +60,22 @@ def without_unnamed_columns(grids: DataFrame) -> DataFrame:
     return grids.withColumn("header", F.transform("header", lambda name: F.when(~name.startswith("Unnamed"), name)))
 
 
-def stack_by_header(grids: DataFrame, keep: Sequence[str], expected: Sequence[str] = ()) -> DataFrame:
-    """One row per record and one text column per header name of any grid, the ``expected`` names first.
+def _header_names(named: DataFrame) -> list[str]:
+    seen = named.select(F.posexplode("_names").alias("position", "column_name")).where("column_name IS NOT NULL")
+    found = discovered_columns(seen.groupBy("column_name").agg(F.min("position").alias("position")))
+    return [column.column_name for column in found]
+
+
+def stack_by_header(
+    grids: DataFrame, keep: Sequence[str], expected: Sequence[str] = (), others: bool = True
+) -> DataFrame:
+    """One row per record, with a text column for each ``expected`` name and then for the ``others`` of any header.
 
     A name that repeats within a header gets a number, and a column without a name is left out.
     """
     numbered = F.zip_with("header", number_repeats(F.col("header")), lambda raw, name: F.when(raw != "", name))
     named = with_computed(grids, _names=numbered)
-    seen = named.select(F.posexplode("_names").alias("position", "column_name")).where("column_name IS NOT NULL")
-    found = discovered_columns(seen.groupBy("column_name").agg(F.min("position").alias("position")))
-    names = list(dict.fromkeys([*expected, *(column.column_name for column in found)]))
-
+    names = list(dict.fromkeys([*expected, *(_header_names(named) if others else [])]))
     places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("_names", name).cast("int"))
     records = named.withColumn("_places", places).select(*keep, "_places", F.inline("records"))
     aliases = unique_names(names, taken=[*keep, "row_no"])
@@ -104,22 +112,24 @@ def named_cells(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def check_grids(grids: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """Add how each grid departs from the expected columns, and whether it ``passed``.
+def check_files(grids: DataFrame, file: Sequence[str], columns: Sequence[str], key: str) -> DataFrame:
+    """One row per file, which the ``file`` columns identify: how it departs from the expected columns.
 
     The findings are ``missing_columns``, ``extra_count`` (unknown or repeated names), ``record_count``,
-    ``ragged_count`` and ``null_id_count`` (records that fit the header but have no key).
+    ``ragged_count``, ``null_id_count`` (records that fit the header but have no key) and ``passed``.
     """
     missing = F.array_except(F.lit(sorted(columns)), "header")
     key_place = F.array_position("header", key).cast("int") - 1
     keyless = F.filter("records", lambda record: fits_header(record) & F.get(record["fields"], key_place).isNull())
-    checked = with_computed(
-        grids,
-        missing_columns=F.array_join(missing, ","),
-        extra_count=F.size("header") - (len(columns) - F.size(missing)),
-        record_count=F.size("records").cast("bigint"),
-        ragged_count=ragged_count(),
-        null_id_count=F.size(keyless).cast("bigint"),
+    by_file = grids.groupBy(
+        *file,
+        F.array_join(missing, ",").alias("missing_columns"),
+        (F.size("header") - len(columns) + F.size(missing)).alias("extra_count"),
+    )
+    checked = by_file.agg(
+        F.sum(F.size("records")).alias("record_count"),
+        F.sum(ragged_count()).alias("ragged_count"),
+        F.sum(F.size(keyless)).alias("null_id_count"),
     )
     return checked.selectExpr("*", "missing_columns = '' AND extra_count + ragged_count + null_id_count = 0 AS passed")
 

@@ -70,6 +70,7 @@ class Increment:
 
     def mark(self, master: DataFrame) -> Mark | None:
         """The master's mark; None if it is empty or the column is all null."""
+        # Loads in a legacy encoding store the column with underscores for its spaces.
         stored_as = self.column if self.column in master.columns else underscored(self.column)
         return Mark.from_aggregate(master, F.call_function(self.aggregate, column_named(stored_as)))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -63,18 +63,19 @@ def wide_columns(rows: DataFrame) -> list[str]:
 
 
 def text_width_percentiles(rows: DataFrame) -> DataFrame:
-    """Each text column's exact ``value_count`` and ``over_255``, and estimated lengths ``p50``, ``p95``, ``p99``."""
-
-    def measures(text: Column) -> dict[str, Column]:
-        length = F.length(text)
-        return {
-            "value_count": F.count(text),
-            "over_255": F.count_if(length > NARROW_TEXT_LIMIT),
-            "lengths": F.percentile_approx(length, [0.5, 0.95, 0.99]),
-        }
-
-    return per_column(rows, columns_of_type(rows, StringType), measures).selectExpr(
-        "column_name", "value_count", "over_255", "lengths[0] AS p50", "lengths[1] AS p95", "lengths[2] AS p99"
+    """Each text column's ``value_count``, its count ``over_255``, and the lengths ``p50``, ``p95`` and ``p99``.
+
+    Lengths take few distinct values, so a histogram is smaller and faster than a quantile sketch, and exact.
+    """
+    lengths = rows.select(*[F.length(column_named(name)).alias(name) for name in columns_of_type(rows, StringType)])
+    counts = lengths.unpivot([], None, "column_name", "length").groupBy("column_name", "length")
+    of_column = Window.partitionBy("column_name")
+    share = F.try_divide(F.sum("n").over(of_column.orderBy("length")), F.sum("n").over(of_column))
+    histogram = counts.agg(F.count("length").alias("n")).withColumn("share", share)
+    return histogram.groupBy("column_name").agg(
+        F.sum("n").alias("value_count"),
+        F.expr(f"sum(if(length > {NARROW_TEXT_LIMIT}, n, 0)) AS over_255"),
+        *[F.expr(f"min(if(share >= {percent} / 100, length, NULL)) AS p{percent}") for percent in (50, 95, 99)],
     )
 
 

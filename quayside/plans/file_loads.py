@@ -11,6 +11,7 @@ from quayside.functions.names import snake_case_of
 from quayside.functions.text import UTF_8, WINDOWS_1252, decode_text
 from quayside.operators import grids
 from quayside.operators.columns import GEOGRAPHY, LONG_TEXT, mark_columns, rename_columns, with_computed
+from quayside.operators.joins import without_keys
 from quayside.operators.profiles import wide_columns
 from quayside.operators.records import records_to_table
 from quayside.plans.database_loads import stage
@@ -25,6 +26,7 @@ from quayside.sources.workbooks import sheet_grids
 from quayside.warehouse import Feed, Table
 
 _PROBLEM = ["file_id", "name", "problem"]
+_GRIDS_PER_TASK = 20
 
 
 def _unsupported(files: DataFrame, supported: Column) -> DataFrame:
@@ -44,7 +46,7 @@ def load_csv(
 
     A record with more or fewer fields than its header goes to quarantine.
     """
-    with cached(csv_grids(spread(files.where(has_extension("csv"))), encoding, snake_case)) as parsed:
+    with cached(csv_grids(files.where(has_extension("csv")), encoding, snake_case=snake_case)) as parsed:
         feed.quarantine(table).overwrite(grids.ragged_records(parsed, ["file_id"]))
         rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"], expected)
         return stage(mark_columns(rows, wide_columns(rows), LONG_TEXT), feed, table)
@@ -68,7 +70,6 @@ def promote_valid_csv(
     The outcome is that of promoting file after file: a key keeps its records from the last passing file that has it.
     Failing files go to quarantine with the reason.
     """
-    parsed = csv_grids(spread(files.where(has_extension("csv"))), encoding)
     reason = F.expr(
         """concat_ws('; ',
             'missing columns: ' || nullif(missing_columns, ''),
@@ -76,10 +77,12 @@ def promote_valid_csv(
             nullif(ragged_count, 0) || ' ragged records',
             nullif(null_id_count, 0) || ' records without a key')"""
     )
-    master = feed.master(table)
-    with cached(grids.check_grids(parsed, columns, key)) as checked:
-        feed.quarantine(table).overwrite(checked.where("NOT passed").select("file_id", "name", reason.alias("problem")))
-        rows = grids.stack_by_header(checked.where("passed"), ["file_id"], columns).drop("row_no")
+    master, quarantine = feed.master(table), feed.quarantine(table)
+    with cached(csv_grids(files.where(has_extension("csv")), encoding)) as parsed:
+        failed = grids.check_files(parsed, ["file_id", "name"], columns, key).where("NOT passed")
+        quarantine.overwrite(failed.select("file_id", "name", reason.alias("problem")))
+        passed = without_keys(parsed, quarantine.read(), ["file_id"], rows_per_task=_GRIDS_PER_TASK)
+        rows = grids.stack_by_header(passed, ["file_id"], columns, others=False).drop("row_no")
         upsert_newer(master, rows, [key], F.col("file_id"), whole_versions=True)
     return master
 
@@ -96,7 +99,7 @@ def load_typed_sheets(
 ) -> Table:
     """Stage one sheet of every file that ends in lower-case '.xlsx', with column types given by position."""
     is_workbook = has_extension("xlsx", any_case=False)
-    with cached(sheet_grids(spread(files.where(is_workbook)), sheet, skip)) as sheets:
+    with cached(sheet_grids(files.where(is_workbook), sheet, skip)) as sheets:
         unread = sheets.where("problem IS NOT NULL").select(*_PROBLEM)
         feed.quarantine(table).write(unread.union(_unsupported(files, is_workbook)), mode)
         return stage(grids.stack_by_position(sheets, ["file_id"], types), feed, table, mode=mode)
@@ -116,7 +119,7 @@ def load_sheets(
 
     Returns the sheets as they were read, so that a caller can trace each value to its cell.
     """
-    read = sheet_grids(spread(files.where(has_extension("xlsx"))), sheet, skip)
+    read = sheet_grids(files.where(has_extension("xlsx")), sheet, skip)
     sheets = pinned(grids.without_unnamed_columns(read) if drop_unnamed else read)
     feed.quarantine(table).overwrite(sheets.where("problem IS NOT NULL").select(*_PROBLEM))
     stage(grids.stack_by_header(sheets, ["file_id", "sheet_name"], expected), feed, table)
@@ -165,10 +168,11 @@ def load_file(files: DataFrame, feed: Feed, name: str, table: str | None = None)
 def _first_grids(files: DataFrame, encoding: str) -> DataFrame:
     """One grid of text per file, with its ``rejected_rows``, or a ``problem`` that says why the file has none."""
     is_csv, is_workbook = has_extension("csv"), has_extension("xlsx")
-    texts = csv_grids(spread(files.where(is_csv).select("file_id", "name", "content")), encoding, snake_case=False)
+    files = files.select("file_id", "name", "content")
+    texts = csv_grids(files.where(is_csv), encoding, snake_case=False, split_over=None)
     texts = grids.without_ragged_records(texts.withColumn("rejected_rows", grids.ragged_count()))
 
-    sheets = grids.with_dates_as_text(sheet_grids(spread(files.where(is_workbook)), records_per_grid=SHEET_ROW_LIMIT))
+    sheets = grids.with_dates_as_text(sheet_grids(files.where(is_workbook), records_per_grid=SHEET_ROW_LIMIT))
     # Cells to the right of the header get columns too.
     width = F.expr("nvl(array_max(transform(records, r -> size(r.fields))), 0)")
     header = F.zip_with("header", F.array_repeat(F.lit(""), width), F.nvl)

@@ -18,6 +18,7 @@ from quayside.sources.portals import (
     LOOP_PLACEHOLDER,
     PAGE_REQUEST,
     QueryPortal,
+    audit_ckan_pages,
     ckan_records,
     result_records,
     result_sizes,
@@ -38,10 +39,21 @@ def reported_pages(responses: DataFrame, request: Sequence[str], quarantine: Tab
 
 
 def load_ckan(
-    responses: DataFrame, feed: Feed, table: str, *, declared: Mapping[str, str] | None = None, query: str | None = None
+    responses: DataFrame,
+    feed: Feed,
+    table: str,
+    *,
+    declared: Mapping[str, str] | None = None,
+    query: str | None = None,
+    require_complete: bool = False,
 ) -> Table:
-    """Stage the records of CKAN resources, or the result of a Spark SQL ``query`` over them as ``records``."""
+    """Stage the records of CKAN resources, or the result of a Spark SQL ``query`` over them as ``records``.
+
+    With ``require_complete``, a resource that lost pages or doubled records fails the load, and staging stays.
+    """
     with reported_pages(responses, PAGE_REQUEST, feed.quarantine(table)) as pages:
+        if require_complete:
+            require_none(audit_ckan_pages(pages).where("NOT complete"), "Downloads are incomplete")
         rows = records_to_table(ckan_records(pages), declared=declared)
         return stage(NamedFrames({"records": rows}).query(query, "records") if query else rows, feed, table)
 

@@ -130,4 +130,4 @@ class CatalogService:
             seen.add(token)
             reply = self.client.require(with_parameters(url, {"next": token}))
             yield {"response_id": len(seen), "page_token": token, "status": reply.status, "body": reply.body}
-            token = reply.document.get("nextPageToken")
+            token = reply.member("nextPageToken")

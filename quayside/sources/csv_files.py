@@ -1,7 +1,7 @@
 """Delivered CSV files, each with a header of its own.
 
 Spark's CSV reader gives all files of a scan one column order. Deliveries drift, so they are split into fields with
-regular expressions inside the JVM instead, one file per row, and matched by name afterwards.
+regular expressions inside the JVM instead, and matched by name afterwards.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quayside.functions.names import column_named, snake_case_of
 from quayside.functions.text import LATIN_1, WINDOWS_1252, decode_text, latin_1_as_windows_1252
 from quayside.operators.columns import with_computed
+from quayside.operators.grids import RECORDS_PER_GRID
+from quayside.session import shuffle_partitions, spread
 
 RAGGED = "_ragged_line"
 
@@ -39,20 +41,37 @@ def csv_headers(files: DataFrame, encoding: str = WINDOWS_1252) -> DataFrame:
     return with_computed(files, header=_header(first_record)).drop("content")
 
 
-def csv_grids(files: DataFrame, encoding: str = WINDOWS_1252, snake_case: bool = True) -> DataFrame:
-    """Replace ``content`` by a grid's ``header`` and ``records``. Blank lines are skipped; the header is row 1."""
+def _in_portions(files: DataFrame, encoding: str, records_per_grid: int | None) -> DataFrame:
+    """Cut each file into records, and those into portions that each keep the header's line."""
+    lines = F.regexp_extract_all(decode_text(F.col("content"), encoding), F.lit(_RECORD), 0)
+    split = with_computed(files, _all=F.coalesce(lines, F.array())).drop("content")
+    size = records_per_grid or "size(_all) + 1"
+    portions = f"""inline(transform(sequence(2, greatest(2, size(_all)), {size}), start ->
+        named_struct('_header', get(_all, 0), '_start', start, '_lines', slice(_all, start, {size}))))"""
+    return split.selectExpr("*", portions).drop("_all")
+
+
+def csv_grids(
+    files: DataFrame, encoding: str = WINDOWS_1252, *, snake_case: bool = True, split_over: int | None = 4 << 20
+) -> DataFrame:
+    """Replace ``content`` by a grid's ``header`` and ``records``. Blank lines are skipped; the header is row 1.
+
+    A file of more than ``split_over`` bytes gives several grids, and only those are shuffled, to share the work.
+    """
 
     def record(line: Column, index: Column) -> Column:
         fields = F.transform(_fields(line), lambda field: F.when(field != "", field))
-        return F.struct((index + 2).alias("row_no"), fields.alias("fields"))
+        return F.struct((F.col("_start") + index).alias("row_no"), fields.alias("fields"))
 
-    lines = F.regexp_extract_all(decode_text(F.col("content"), encoding), F.lit(_RECORD), 0)
-    split = with_computed(files, _lines=F.coalesce(lines, F.array())).drop("content")
-    header = _header(F.get("_lines", 0))
+    is_large = F.coalesce(F.length("content") > F.lit(split_over), F.lit(False))
+    large = _in_portions(files.where(is_large), encoding, RECORDS_PER_GRID)
+    dealt = large.repartition(shuffle_partitions(files.sparkSession), "file_id", "_start")
+    portions = _in_portions(spread(files.where(~is_large)), encoding, None).union(dealt)
+    header = _header(F.col("_header"))
     if snake_case:
         header = F.transform(header, lambda name: snake_case_of(name, split_acronyms=False))
-    records = F.transform(F.slice("_lines", 2, F.size("_lines")), record)
-    return with_computed(split, header=header, records=records).drop("_lines")
+    parsed = with_computed(portions, header=header, records=F.transform("_lines", record))
+    return parsed.drop("_header", "_start", "_lines")
 
 
 def read_large_csv(

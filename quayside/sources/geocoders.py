@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import percent_encode
 from quayside.operators.geocode import RecordedProvider, top_candidates
 from quayside.operators.joins import without_keys
+from quayside.session import pinned
 from quayside.sources.http import Client
 from quayside.warehouse import Table
 
@@ -22,21 +23,26 @@ class ServiceProvider:
     """Asks a service and keeps every reply in the table ``replies``.
 
     An address with a stored answer, even 'no candidates', is never asked again. One whose request failed is asked
-    again the next time it comes up.
+    again the next time it comes up. Replies are saved about every ``requests_per_save``, so a long run against a slow
+    service keeps its progress if it is stopped.
     """
 
     endpoint: str
     replies: Table
     client: Client = Client()
+    requests_per_save: int = 250_000
 
     def locate(self, addresses: DataFrame) -> DataFrame:
         """Fetch and store the replies that are missing, then answer from the stored ones."""
-        pending = addresses.select(F.col("plain_address").alias("address"))
-        run_no = 1
+        pending, saves_so_far = addresses.select(F.col("plain_address").alias("address")), 0
         if self.replies.exists():
-            run_no += self.replies.as_change().number
+            saves_so_far = self.replies.as_change().number
             answered = top_candidates(self.replies.read()).where("outcome != 'error' AND error_code IS NULL")
-            pending = without_keys(pending, answered, ["address"])
-        fetched = self.client.fetch(pending.withColumn("url", request_url(self.endpoint, F.col("address"))))
-        self.replies.append(fetched.select(F.lit(run_no).cast("bigint").alias("reply_id"), "*"))
+            pending = without_keys(pending, answered, ["address"], hot={})
+        pending = pinned(pending)
+        saves = pending.count() // self.requests_per_save + 1
+        reply_id = saves_so_far + 1 + F.pmod(F.xxhash64("address"), F.lit(saves))
+        requests = pending.withColumns({"reply_id": reply_id, "url": request_url(self.endpoint, F.col("address"))})
+        for number in range(saves_so_far + 1, saves_so_far + 1 + saves):
+            self.replies.append(self.client.fetch(requests.where(F.col("reply_id") == number)))
         return RecordedProvider(self.replies.read()).locate(addresses)

@@ -36,6 +36,6 @@ def read_feature_lines(spark: SparkSession, path: str, properties: str) -> DataF
 
     This library and GDAL write that layout. Such files can be split, so they may be of any size.
     """
-    lines = spark.read.text(path).where(F.col("value").rlike(r'\A\s*\{\s*"type"\s*:\s*"Feature"'))
-    feature = F.from_json("value", f"id string, geometry {GEOMETRY}, properties struct<{properties}>")
-    return with_computed(lines, feature=feature).select("feature.id", "feature.geometry", "feature.properties")
+    schema = f"type string, id string, geometry {GEOMETRY}, properties struct<{properties}>"
+    # The reader takes each line's first value, so commas do no harm, and the lines that frame the list are no Feature.
+    return spark.read.json(path, schema, lineSep="\n").where("type = 'Feature'").drop("type")

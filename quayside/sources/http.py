@@ -5,9 +5,10 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from http.client import HTTPException
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 from urllib.parse import quote, urlencode
 
@@ -26,12 +27,25 @@ _REPLIES_PER_BATCH = 64
 
 
 class Reply(NamedTuple):
-    """The last answer to a request. ``document`` is its parsed JSON, or None unless it is usable."""
+    """The last answer to a request. It is usable if it has status 200 and JSON, which ``document`` then holds."""
 
     status: int | None
     body: str | None
     attempts: int
-    document: object
+    is_usable: bool = False
+    document: object = None
+
+    @classmethod
+    def of(cls, status: int | None, body: str | None, attempts: int) -> "Reply":
+        """Parse what a connection returned."""
+        if status == 200:
+            with suppress(ValueError):
+                return cls(status, body, attempts, True, json.loads(body or ""))
+        return cls(status, body, attempts)
+
+    def member(self, name: str) -> object:
+        """A top-level field of the document, or None."""
+        return self.document.get(name) if isinstance(self.document, dict) else None
 
 
 def with_parameters(url: str, parameters: Mapping[str, object]) -> str:
@@ -74,19 +88,17 @@ class Client:
 
     def get(self, url: str) -> Reply:
         """Ask until the answer is usable, is a refusal that repeating will not cure, or the attempts are used up."""
-        for attempt in range(1, self.attempts + 1):
-            status, body = self._paced(url)
-            document = _parsed(body) if status == 200 else None
-            worth_repeating = status in (None, 200, 408, 429) or status >= 500
-            if document is not None or not worth_repeating or attempt == self.attempts:
-                return Reply(status, body, attempt, document)
+        for attempt in count(1):
+            reply = Reply.of(*self._paced(url), attempt)
+            worth_repeating = reply.status in (None, 200, 408, 429) or reply.status >= 500
+            if reply.is_usable or not worth_repeating or attempt >= self.attempts:
+                return reply
             time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-        raise ValueError("A client needs at least one attempt")
 
     def require(self, url: str) -> Reply:
         """As ``get``, but fail without a usable answer. Services also report errors in a body under status 200."""
         reply = self.get(url)
-        if reply.document is None or (isinstance(reply.document, dict) and reply.document.get("error")):
+        if not reply.is_usable or reply.member("error"):
             address = url.partition("?")[0]
             raise ServiceError(f"No usable answer from {address} in {reply.attempts} attempts (status {reply.status})")
         return reply
@@ -121,10 +133,3 @@ class Client:
         if self.requests_per_second:
             time.sleep(max(0.0, self.max_concurrent / self.requests_per_second - (time.monotonic() - started)))
         return answer
-
-
-def _parsed(body: str | None) -> object:
-    try:
-        return json.loads(body or "")
-    except ValueError:
-        return None

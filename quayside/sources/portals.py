@@ -120,8 +120,7 @@ class LivePortal:
             reply = self.client.require(url) if seen else self.client.get(url)
             yield {"response_id": len(seen), "page_offset": len(seen), "status": reply.status, "body": reply.body}
             seen.add(url)
-            if isinstance(reply.document, dict) and reply.document.get("next"):
-                url = urljoin(url, reply.document["next"])
+            url = urljoin(url, reply.member("next"))
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.operators.grids import RECORDS_PER_GRID
+from quayside.session import spread
 from quayside.sources.xlsx import UNREADABLE, Workbook
 
 # No tab can have this name.
 ALL_SHEETS = "*"
-RECORDS_PER_GRID = 5_000
 
 _GRID = (
     "sheet_name string, header array<string>,"
@@ -64,4 +65,4 @@ def sheet_grids(
             for file in batch.to_pylist():
                 yield from unpack_file(file)
 
-    return files.mapInArrow(unpack, schema)
+    return spread(files).mapInArrow(unpack, schema)

@@ -62,14 +62,14 @@ def csv_stream(
     """Append the records of arriving CSV files to staging by snake-case name; new names add columns."""
 
     def handle(batch: DataFrame, change: Change) -> None:
-        with cached(csv_grids(spread(batch), encoding)) as parsed:
+        with cached(csv_grids(batch, encoding)) as parsed:
             rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"])
             feed.staging(table).add_columns(rows)
             feed.staging(table).append(rows, change)
             feed.quarantine(table).append(grids.ragged_records(parsed, ["file_id"]), change)
-            rejected = grids.ragged_count()
-            counts = (F.size("records") - rejected).alias("loaded_rows"), rejected.alias("rejected_rows")
-            file_log(feed, table).append(parsed.select("file_id", "name", *counts), change)
+            rejected = F.sum(grids.ragged_count())
+            counts = (F.sum(F.size("records")) - rejected).alias("loaded_rows"), rejected.alias("rejected_rows")
+            file_log(feed, table).append(parsed.groupBy("file_id", "name").agg(*counts), change)
 
     return run.start(files.where(has_extension("csv")), handle)
 

@@ -7,6 +7,7 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.operators.columns import is_long_text
 from quayside.operators.contracts import Contract
@@ -43,6 +44,17 @@ def test_splitting_agrees_with_the_standard_csv_module(delivered):
     assert_rows(parsed.select("file_id", "header", "records.fields"), expected)
 
 
+def test_a_long_csv_file_is_shared_among_tasks_and_judged_as_a_whole(delivered, feed):
+    ids = [str(n) for n in range(40_000)]
+    content = "".join(f"{n},{'x' * 120}\n" for n in ids).encode()
+    files = delivered(("whole.csv", b"id,v\n" + content), ("bad at its end.csv", b"id,v\n" + content + b"ragged"))
+    assert csv_grids(files.where("file_id = 1")).select(F.spark_partition_id()).distinct().count() > 2
+    staged = file_loads.load_csv(files, feed, "t").read()
+    assert_rows(staged.select("row_no", "id"), list(enumerate(ids, start=2)) * 2)
+    master = file_loads.promote_valid_csv(files, feed, "t", ["id", "v"], "id").read()
+    assert_rows(master.groupBy("file_id").count(), [(1, len(ids))])
+
+
 def test_csv_columns_are_matched_by_name(delivered, feed):
     files = delivered(
         ("a.csv", b'Site ID,Note,note\r\n1,"caf\xe9\r\n",second\r\n\r\n2,too few\r\n'),

@@ -19,7 +19,7 @@ from quayside.sources.geocoders import ServiceProvider
 from quayside.sources.http import Client, HttpConnection
 from quayside.sources.paged import DIALECTS, PagedService
 from quayside.sources.portals import LivePortal
-from tests.support import assert_rows
+from tests.support import Stopped, assert_rows, stopping
 
 RESPONSE = "response_id bigint, resource string, page_offset int, page_limit int, status int, body string"
 
@@ -92,6 +92,9 @@ def test_ckan_load_ends_at_the_first_short_page_and_reports_lost_ones(frame, fee
     responses = frame(RESPONSE, [(n, "r", offset, 2, *reply) for n, (offset, *reply) in enumerate(attempts)])
     assert_rows(load_ckan(responses, feed, "t").read(), [("r", 1), ("r", 1), ("r", 5)])
     assert_rows(feed.quarantine("t").read(), [("r", 2, 2)])
+    with pytest.raises(CheckFailed, match="incomplete"):
+        load_ckan(responses.where("page_offset < 4"), feed, "t", require_complete=True)
+    assert feed.staging("t").read().count() == 3
 
 
 @pytest.fixture
@@ -175,3 +178,16 @@ def test_a_geocoding_service_is_asked_again_only_after_a_failure(frame, feed):
         assert_rows(geocode(rows, provider).where(F.isnotnull("latitude")), [("1 Elm", 1, 2), ("1 ELM", 1, 2)])
     expected = [(1, "1 elm", 1), (1, "unknown", 1), (1, "down", 2), (2, "down", 2)]
     assert_rows(replies.read().select("reply_id", "address", "attempts"), expected)
+
+
+def test_a_stopped_geocoding_run_keeps_the_replies_it_saved(spark, feed):
+    def run(feed):
+        client = Client(lambda _: (200, '{"candidates": []}'))
+        provider = ServiceProvider("https://geocoder.example", feed.master("replies"), client, requests_per_save=20)
+        return geocode(spark.range(50).selectExpr("string(id) AS full_address"), provider)
+
+    with pytest.raises(Stopped):
+        run(stopping(feed, 3))
+    assert 0 < feed.master("replies").read().count() < 50
+    assert run(feed).count() == 50
+    assert_rows(feed.master("replies").read().select("address"), [(str(n),) for n in range(50)])
