@@ -38,7 +38,7 @@ def positions(geometry: Column) -> Column:
 
 
 def to_wkt(geometry: Column, decimals: int = 6) -> Column:
-    """Two-dimensional WKT with a fixed number of decimals, such as 'POINT (1.500000 2.000000)'."""
+    """Two-dimensional WKT with a fixed number of decimals, such as 'POINT (1.50 2.00)'. Empty members are left out."""
     is_multipoint = geometry["type"] == "MultiPoint"
 
     def position_text(position: Column) -> Column:
@@ -47,7 +47,10 @@ def to_wkt(geometry: Column, decimals: int = 6) -> Column:
         return F.when(is_multipoint, F.concat(F.lit("("), pair, F.lit(")"))).otherwise(pair)
 
     def listed(items: Column, depth: int) -> Column:
-        texts = F.transform(items, position_text if depth == 1 else lambda inner: listed(inner, depth - 1))
+        def member_text(member: Column) -> Column:
+            return F.when(F.size(member) > 0, listed(member, depth - 1))
+
+        texts = F.transform(items, position_text if depth == 1 else member_text)
         return F.concat(F.lit("("), F.array_join(texts, ", "), F.lit(")"))
 
     # Everything is written at the depth of a MultiPolygon, then given the outer parentheses of its own type.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import CheckFailed
 from quayside.operators.joins import all_present, count_by_side
+from quayside.operators.key_sets import KeySet
 from quayside.operators.profiles import per_column
 
 _FINDINGS_SHOWN = 100
@@ -32,7 +33,10 @@ def require_no_nulls(rows: DataFrame, required: Sequence[str], by: Sequence[str]
 
 def require_new_key(staged: DataFrame, master: DataFrame | None, keys: Sequence[str]) -> None:
     """Fail unless staging brings a key that the master lacks. Null is a key here; without a master all keys are new."""
-    new = staged if master is None else count_by_side(staged, master, keys).where("side = 'left_only'")
+    new = staged
+    if master is not None:
+        known = KeySet(staged, keys, nulls_match=True).candidates(master)
+        new = count_by_side(staged, known, keys).where("side = 'left_only'")
     if new.isEmpty():
         raise CheckFailed(f"Staging brings no new value of {', '.join(keys)}")
 

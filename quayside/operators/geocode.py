@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quayside.functions.json_values import as_number, is_well_formed
 from quayside.functions.text import plain_address
 from quayside.operators.columns import stack_by_name, with_computed
-from quayside.operators.joins import all_present, distinct_keys, lookup_join, without_keys
+from quayside.operators.joins import all_present, lookup_join, without_keys
+from quayside.operators.key_sets import KeySet
 from quayside.operators.spatial import ShapeIndex
 from quayside.session import pinned
 
@@ -21,7 +22,7 @@ class Provider(Protocol):
     """A source of coordinates."""
 
     def locate(self, addresses: DataFrame) -> DataFrame:
-        """Given distinct ``plain_address`` values, return at most one row per address with both coordinates."""
+        """Given distinct ``plain_address`` values, return at most one row for each, with both coordinates or none."""
 
 
 def registered_points(address_points: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ class RegisterProvider:
     address_points: DataFrame
 
     def locate(self, addresses: DataFrame) -> DataFrame:
-        """The whole register; the caller's join picks from it."""
+        """The whole register. Spark applies the caller's choice of addresses before the aggregation."""
         coordinates = [F.min_by(axis, "point_id").alias(axis) for axis in ("longitude", "latitude")]
         return registered_points(self.address_points).groupBy("plain_address").agg(*coordinates)
 
@@ -49,10 +50,10 @@ class RecordedProvider:
     replies: DataFrame
 
     def locate(self, addresses: DataFrame) -> DataFrame:
-        """Every address whose last reply has coordinates; the caller's join picks from them."""
+        """Every address with a reply. Spark applies the caller's choice of addresses before parsing any."""
         coordinates = [F.max_by(axis, "reply_id").alias(axis) for axis in ("longitude", "latitude")]
-        by_address = top_candidates(self.replies).groupBy(plain_address(F.col("address")).alias("plain_address"))
-        return by_address.agg(*coordinates).where("latitude IS NOT NULL")
+        replies = self.replies.withColumn("plain_address", plain_address(F.col("address")))
+        return top_candidates(replies).groupBy("plain_address").agg(*coordinates)
 
 
 def top_candidates(replies: DataFrame) -> DataFrame:
@@ -89,8 +90,8 @@ def address_pairs(rows: DataFrame, id_column: str, address: Column) -> DataFrame
 def geocode(rows: DataFrame, provider: Provider) -> DataFrame:
     """Add the ``longitude`` and ``latitude`` of ``full_address``, both null for a miss."""
     keyed = rows.withColumn("plain_address", plain_address(F.col("full_address")))
-    found = provider.locate(distinct_keys(keyed.where("plain_address IS NOT NULL"), ["plain_address"]))
-    return lookup_join(keyed, found, ["plain_address"]).drop("plain_address")
+    asked = KeySet(keyed, ["plain_address"])
+    return asked.look_up(keyed, provider.locate(asked.distinct)).drop("plain_address")
 
 
 def geocode_in_turn(rows: DataFrame, providers: Mapping[str, Provider]) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from quayside.functions.names import column_named
+from quayside.operators.broadcasts import fits_broadcast
 from quayside.session import shuffle_partitions, small_frame
 
 ROWS_PER_TASK = 50_000
 # Only the most frequent keys are salted. Each of the others then holds under a thousandth of the rows.
 MAX_SALTED_KEYS = 1_000
-MAX_BROADCAST_ROWS = 200_000
 
 _SAMPLED_ROWS_PER_TASK = 100
 _SALTS_PER_PARTITION = 4
@@ -40,7 +40,8 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *_columns(plain))
 
 
-def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+def equi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
+    """Join on columns of the same name, keeping those of ``rows`` in their places."""
     aliases = {key: f"_other_{position}" for position, key in enumerate(keys)}
     pairs = zip(_columns(keys), _columns(list(aliases.values())))
     matches = [left.eqNullSafe(right) if nulls_match else left == right for left, right in pairs]
@@ -67,7 +68,7 @@ def lookup_join(
         raise ValueError(f"A {how!r} join cannot be salted")
     hot = hot_keys(rows, keys, rows_per_task) if hot is None else hot
     if not hot:
-        return _join(rows, lookup, keys, how, nulls_match)
+        return equi_join(rows, lookup, keys, how, nulls_match)
 
     salts = F.broadcast(small_frame(rows.sparkSession, list(hot.items()), "_hot_key bigint, _salts int"))
     salt_count = F.coalesce("_salts", F.lit(1))
@@ -79,14 +80,16 @@ def lookup_join(
 
     left = salted(rows, F.pmod(row_hash(rows), salt_count).cast("int"))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return _join(left, right, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    return equi_join(left, right, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def dimension_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a narrow table that is usually small: broadcast if a count proves it so, else by ``lookup_join``."""
-    if dimension.count() <= MAX_BROADCAST_ROWS:
-        return _join(rows, F.broadcast(dimension), keys, how, nulls_match=False)
-    return lookup_join(rows, dimension, keys, how)
+def dimension_join(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Join a table that is usually small: broadcast if its measured size allows, else by ``lookup_join``."""
+    if fits_broadcast(dimension):
+        return equi_join(rows, F.broadcast(dimension), keys, how)
+    return lookup_join(rows, dimension, keys, how, rows_per_task=rows_per_task)
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

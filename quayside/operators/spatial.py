@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 from quayside.functions.geometry import polygons
 from quayside.functions.names import column_named
 from quayside.functions.numbers import is_finite
+from quayside.operators.broadcasts import fits_broadcast
 from quayside.operators.columns import with_computed
 from quayside.operators.joins import lookup_join
 from quayside.session import cached, pinned, shuffle_partitions
 
 CELLS_ACROSS_A_SHAPE = 6
-MAX_BROADCAST_BYTES = 64 << 20
 
 _CELL = ["_column", "_row"]
-_BYTES_PER_EDGE = 48
-_BYTES_PER_CANDIDATE = 96
 
 # Every ring's edges, closed if the ring is not, each running upward.
 _EDGES = """
@@ -89,25 +87,17 @@ def _grid_index(outlines: DataFrame, cell_size: float) -> DataFrame:
     return reached.groupBy(*_CELL).agg(F.collect_list(candidate).alias("_candidates"))
 
 
-def _size_in_bytes(index: DataFrame) -> int:
-    each = f"{_BYTES_PER_CANDIDATE} + octet_length(to_json(shape)) + {_BYTES_PER_EDGE} * nvl(array_size(edges), 0)"
-    ((total,),) = index.select(F.inline("_candidates")).selectExpr(f"sum({each})").collect()
-    return total or 0
-
-
 class ShapeIndex:
     """Shapes, each with a ``shape_id`` and a ``geometry``, indexed once for any number of lookups.
 
     The index is broadcast if its measured size allows. Otherwise it is joined by shuffle, with crowded cells salted.
     """
 
-    def __init__(
-        self, shapes: DataFrame, cell_size: float | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-    ):
+    def __init__(self, shapes: DataFrame, cell_size: float | None = None):
         with cached(_outlines(shapes)) as outlines:
             self._cell_size = cell_size or _cell_size(outlines)
             self._cells = pinned(_grid_index(outlines, self._cell_size))
-        self._is_small = _size_in_bytes(self._cells) <= max_broadcast_bytes
+        self._is_small = fits_broadcast(self._cells)
 
     def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Add to every row the columns of the shape with the lowest id that holds its point.

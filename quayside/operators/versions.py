@@ -8,18 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import all_present, count_by_side, lookup_join, without_keys
+from quayside.operators.joins import all_present, count_by_side, dimension_join
+from quayside.operators.key_sets import KeySet
+from quayside.session import pinned
 
 
 def replace_by_key(master: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The master without the rows whose key is staged, plus every staged row."""
-    return without_keys(master, staged, keys).unionByName(staged, allowMissingColumns=True)
+    return KeySet(staged, keys).others(master).unionByName(staged, allowMissingColumns=True)
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: Column) -> DataFrame:
-    """What replacing by key, version after version, leaves: each key's last version and all rows without a key."""
-    last = rows.where(all_present(keys)).groupBy(*keys).agg(F.max(version).alias("_last"))
-    return lookup_join(rows, last, keys).where(F.isnull("_last") | (version == F.col("_last"))).drop("_last")
+    """What replacing by key, version after version, leaves: each key's last version and all rows without a key.
+
+    Only the keys with several versions are joined back. While they are few, the rows themselves are not shuffled.
+    The version must not be null.
+    """
+    by_key = rows.where(all_present(keys)).groupBy(*keys)
+    revised = by_key.agg(F.min(version).alias("_first"), F.max(version).alias("_last")).where("_first < _last")
+    marked = dimension_join(rows, pinned(revised.drop("_first")), keys)
+    return marked.where(F.isnull("_last") | (version == F.col("_last"))).drop("_last")
 
 
 def replacement_counts(master: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 
 from quayside.operators.columns import select_where
 from quayside.operators.convert import dashboard_types
-from quayside.operators.joins import without_keys
+from quayside.operators.key_sets import unseen_rows
 from quayside.sources.databases import Database
 from quayside.warehouse import EXTRACTS, Table, Warehouse
 
@@ -42,5 +42,5 @@ def extend_extract(
     rows, extract = select_where(source.table(table), columns), warehouse.table(EXTRACTS, name)
     if convert_types:
         rows = dashboard_types(rows, floats)
-    extract.append(without_keys(rows, extract.read(), keys, nulls_match=True) if extract.exists() else rows)
+    extract.append(unseen_rows(rows, extract.read(), keys, nulls_match=True) if extract.exists() else rows)
     return extract

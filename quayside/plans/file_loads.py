@@ -11,7 +11,7 @@ from quayside.functions.names import snake_case_of
 from quayside.functions.text import UTF_8, WINDOWS_1252, decode_text
 from quayside.operators import grids
 from quayside.operators.columns import GEOGRAPHY, LONG_TEXT, mark_columns, rename_columns, with_computed
-from quayside.operators.joins import without_keys
+from quayside.operators.joins import dimension_join
 from quayside.operators.profiles import wide_columns
 from quayside.operators.records import records_to_table
 from quayside.plans.database_loads import stage
@@ -81,7 +81,8 @@ def promote_valid_csv(
     with cached(csv_grids(files.where(has_extension("csv")), encoding)) as parsed:
         failed = grids.check_files(parsed, ["file_id", "name"], columns, key).where("NOT passed")
         quarantine.overwrite(failed.select("file_id", "name", reason.alias("problem")))
-        passed = without_keys(parsed, quarantine.read(), ["file_id"], rows_per_task=_GRIDS_PER_TASK)
+        held_back = quarantine.read().select("file_id")
+        passed = dimension_join(parsed, held_back, ["file_id"], "anti", rows_per_task=_GRIDS_PER_TASK)
         rows = grids.stack_by_header(passed, ["file_id"], columns, others=False).drop("row_no")
         upsert_newer(master, rows, [key], F.col("file_id"), whole_versions=True)
     return master

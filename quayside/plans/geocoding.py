@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.files import child_path
 from quayside.operators.geocode import NO_PROVIDER, Provider, address_pairs, failures_with_sources, geocode
-from quayside.operators.joins import lookup_join, without_keys
+from quayside.operators.joins import lookup_join
+from quayside.operators.key_sets import unseen_rows
 from quayside.operators.spatial import locate_points
 from quayside.session import cached, pinned
 from quayside.sinks.csv_files import write_csv
@@ -29,7 +30,7 @@ def fallback_table(feed: Feed, table: str) -> Table:
 
 
 def _untried(pairs: DataFrame, side: Table, id_column: str) -> DataFrame:
-    return without_keys(pairs, side.read(), [id_column]) if side.exists() else pairs
+    return unseen_rows(pairs, side.read(), [id_column]) if side.exists() else pairs
 
 
 def geocode_addresses(

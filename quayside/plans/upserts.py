@@ -6,24 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column_named
-from quayside.operators.joins import distinct_keys, hot_keys, lookup_join
+from quayside.operators.key_sets import KeySet
 from quayside.operators.versions import latest_versions
-from quayside.session import cached
+from quayside.session import pinned
 from quayside.warehouse import SLICE, Change, Table
 
 
-def _delete_and_insert(
-    table: Table, stored: DataFrame, doomed: DataFrame, rows: DataFrame, change: Change | None, nulls_match: bool
-) -> int:
-    """In one step, delete the stored rows whose key is among the distinct ``doomed``, and insert ``rows``."""
-    keys = doomed.columns
-    options = {"nulls_match": nulls_match, "hot": hot_keys(stored, keys)}
-    matched = lookup_join(stored.select(SLICE, *map(column_named, keys)), doomed, keys, "semi", **options)
-    deletions = dict(matched.groupBy(SLICE).count().collect())
-    survivors = lookup_join(stored.where(F.col(SLICE).isin(*deletions)), doomed, keys, "anti", **options)
-    inserted = table.fitted(rows)
-    kept = survivors.select(*map(column_named, inserted.columns))
-    table.append(kept.union(inserted), change, replacing=list(deletions))
+def _delete_and_insert(table: Table, stored: DataFrame, doomed: KeySet, rows: DataFrame, change: Change | None) -> int:
+    """In one step, delete the stored rows whose key is ``doomed``, and insert ``rows``."""
+    deletions = dict(doomed.matching(stored).groupBy(SLICE).count().collect())
+    written = table.fitted(rows)
+    if deletions:
+        survivors = doomed.others(stored.where(F.col(SLICE).isin(*deletions)))
+        written = survivors.select(*map(column_named, written.columns)).union(written)
+    table.append(written, change, replacing=list(deletions))
     return sum(deletions.values())
 
 
@@ -47,7 +43,7 @@ def upsert(
     if ignore_case:
         folded = {f"_folded_{key}": F.lower(F.rtrim(column_named(key).cast("string"))) for key in keys}
         stored, arrived, keys = stored.withColumns(folded), arrived.withColumns(folded), list(folded)
-    return _delete_and_insert(table, stored, distinct_keys(arrived, keys), rows, change, nulls_match)
+    return _delete_and_insert(table, stored, KeySet(arrived, keys, nulls_match=nulls_match), rows, change)
 
 
 def upsert_newer(
@@ -69,9 +65,8 @@ def upsert_newer(
         table.append(newest, change)
         return
     arrived = rows.groupBy(*keys).agg(F.max(version).alias("arrived"))
-    known = lookup_join(table.read().select(*keys, version.alias("stored")), arrived.drop("arrived"), keys, "semi")
-    stored = known.groupBy(*keys).agg(F.max("stored").alias("stored"))
-    with cached(arrived.join(stored, list(keys))) as both:
-        accepted = lookup_join(newest, both.where("arrived < stored").select(*keys), keys, "anti")
-        outdated = both.where("arrived >= stored" if whole_versions else "arrived > stored").select(*keys)
-        _delete_and_insert(table, table.read_with_slices(), outdated, accepted, change, nulls_match=False)
+    known = KeySet(rows, keys).matching(table.read()).groupBy(*keys).agg(F.max(version).alias("stored"))
+    both = pinned(arrived.join(known, list(keys)))
+    accepted = KeySet(both.where("arrived < stored"), keys).others(newest)
+    outdated = KeySet(both.where("arrived >= stored" if whole_versions else "arrived > stored"), keys)
+    _delete_and_insert(table, table.read_with_slices(), outdated, accepted, change)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import percent_encode
 from quayside.operators.geocode import RecordedProvider, top_candidates
-from quayside.operators.joins import without_keys
+from quayside.operators.key_sets import unseen_rows
 from quayside.session import pinned
 from quayside.sources.http import Client
 from quayside.warehouse import Table
@@ -38,7 +38,7 @@ class ServiceProvider:
         if self.replies.exists():
             saves_so_far = self.replies.as_change().number
             answered = top_candidates(self.replies.read()).where("outcome != 'error' AND error_code IS NULL")
-            pending = without_keys(pending, answered, ["address"], hot={})
+            pending = unseen_rows(pending, answered, ["address"])
         pending = pinned(pending)
         saves = pending.count() // self.requests_per_save + 1
         reply_id = saves_so_far + 1 + F.pmod(F.xxhash64("address"), F.lit(saves))

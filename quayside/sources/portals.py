@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quayside.errors import ServiceError
 from quayside.functions.json_values import json_at, json_length, json_objects
 from quayside.functions.text import percent_encode
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import dimension_join, lookup_join
+from quayside.session import pinned
 from quayside.sources.http import Client, with_parameters
 from quayside.sources.paged import DIALECTS
 from quayside.sources.responses import PAGES_PER_TASK
@@ -28,8 +29,8 @@ def ckan_records(pages: DataFrame) -> DataFrame:
     """``resource`` and ``fields`` of every record up to each resource's first short page."""
     body = F.col("body")
     short = F.when(json_length(body, _CKAN_RECORDS) < F.col("page_limit"), F.col("page_offset"))
-    ends = pages.groupBy("resource").agg(F.min(short).alias("last_offset"))
-    bounded = lookup_join(pages, ends, ["resource"], rows_per_task=PAGES_PER_TASK)
+    ends = pinned(pages.groupBy("resource").agg(F.min(short).alias("last_offset")))
+    bounded = dimension_join(pages, ends, ["resource"], rows_per_task=PAGES_PER_TASK)
     within = bounded.where("last_offset IS NULL OR page_offset <= last_offset")
     return within.select("resource", F.explode(json_objects(body, _CKAN_RECORDS)).alias("fields"))
 

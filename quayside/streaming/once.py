@@ -1,8 +1,7 @@
 """Streams that act once per key, however late the key comes again.
 
-The stored table is the memory. Unlike streaming state it needs no watermark, can be seeded with earlier work, and is
-met by batches that were already reduced to one row per key before their shuffle. A replayed batch finds its keys
-stored and adds nothing.
+The stored table is the memory. Unlike streaming state it needs no watermark and can be seeded with earlier work. A batch
+of ordinary size only scans the table's keys. A replayed batch finds its keys stored and adds nothing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.geocode import Provider, geocode_in_turn
-from quayside.operators.joins import all_present, without_keys
+from quayside.operators.joins import all_present
+from quayside.operators.key_sets import unseen_rows
 from quayside.plans.notices import queue_notices
 from quayside.session import cached
 from quayside.streaming.batches import StreamRun
@@ -23,10 +23,8 @@ def extract_stream(rows: DataFrame, extract: Table, keys: Sequence[str], run: St
     """Append one row for each key that the extract does not hold yet; null equals null."""
 
     def handle(batch: DataFrame, change: Change) -> None:
-        new = batch.dropDuplicates(list(keys))
-        if extract.exists():
-            new = without_keys(new, extract.read(), keys, nulls_match=True, hot={})
-        extract.append(new, change)
+        new = unseen_rows(batch, extract.read(), keys, nulls_match=True) if extract.exists() else batch
+        extract.append(new.dropDuplicates(list(keys)), change)
 
     return run.start(rows, handle)
 
@@ -37,11 +35,9 @@ def geocode_stream(
     """Geocode each distinct address once, asking the providers in turn. Misses are stored and not asked again."""
 
     def handle(batch: DataFrame, change: Change) -> None:
-        new = batch.distinct()
-        if geocodes.exists():
-            new = new.join(geocodes.read(), "full_address", "anti")
-        with cached(new):
-            geocodes.append(geocode_in_turn(new, providers), change)
+        new = unseen_rows(batch, geocodes.read(), ["full_address"]) if geocodes.exists() else batch
+        with cached(new.distinct()) as backlog:
+            geocodes.append(geocode_in_turn(backlog, providers), change)
 
     return run.start(rows.select(address.alias("full_address")).dropna(), handle)
 

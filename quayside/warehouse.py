@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import CheckFailed, TableExists
-from quayside.session import scratch_folder
+from quayside.session import default_setting, scratch_folder
 
 STAGING = "staging"
 MASTER = "master"
@@ -148,9 +148,9 @@ class Table:
     def read_with_slices(self, after_version: int = 0) -> DataFrame:
         """As ``read``, with the slice that holds each row."""
         state = self._existing_state()
-        name = F.col(SLICE)
-        written = (name >= _slice_prefix(after_version + 1)) & (name < _slice_prefix(state.version + 1))
-        return self.spark.table(self._current).where(written & ~name.isin(state.retired))
+        first, beyond = _slice_prefix(after_version + 1), _slice_prefix(state.version + 1)
+        written = self.spark.table(self._current).where(f"{SLICE} >= '{first}' AND {SLICE} < '{beyond}'")
+        return written.where(~F.col(SLICE).isin(state.retired)) if state.retired else written
 
     def as_change(self) -> Change:
         """The table's present contents as a change to some other table."""
@@ -264,7 +264,9 @@ class Table:
         # The random part keeps the files of a stopped attempt out of the slices of the next one.
         prefix = f"{_slice_prefix(state.version + 1)}-{uuid.uuid4().hex[:8]}-"
         name = f"concat('{prefix}', spark_partition_id() div {TASKS_PER_SLICE})"
-        rows.withColumn(SLICE, F.expr(name)).write.insertInto(identifier)
+        # Each task writes to one slice, so the sort that Spark would put before a partitioned write is turned off.
+        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+            rows.withColumn(SLICE, F.expr(name)).write.insertInto(identifier)
         applied = {**state.applied, change.slot: [change.series, change.number]} if change else state.applied
         committed = _State(state.identity, state.version + 1, list(retired), applied)
         self.spark.sql(f"ALTER TABLE {identifier} SET {_properties(committed)}")

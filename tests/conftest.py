@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import Feed, Warehouse, build_session
+from quayside.operators.broadcasts import LIMIT_SETTING
 from quayside.session import small_frame
 from tests.support import data_folder
 
@@ -51,3 +52,18 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def broadcast_limit(spark: SparkSession) -> Iterator[Callable[[int], None]]:
+    """Set the size up to which the library broadcasts what it has measured."""
+    yield lambda size: spark.conf.set(LIMIT_SETTING, size)
+    spark.conf.unset(LIMIT_SETTING)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request: pytest.FixtureRequest, no_broadcast: None, broadcast_limit: Callable[[int], None]) -> str:
+    """Run a test once as for a small load and once as for a load too large to broadcast."""
+    if request.param == "shuffle":
+        broadcast_limit(-1)
+    return request.param

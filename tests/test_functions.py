@@ -150,6 +150,7 @@ def test_well_known_text(check):
         ("MultiLineString", [ring, ring], f"MULTILINESTRING ({written}, {written})"),
         ("Polygon", [ring], f"POLYGON ({written})"),
         ("MultiPolygon", [[ring, ring], [ring]], f"MULTIPOLYGON (({written}, {written}), ({written}))"),
+        ("MultiPolygon", [[], [ring, []]], f"MULTIPOLYGON (({written}))"),
         ("Point", [], "POINT EMPTY"),
         ("Polygon", [], "POLYGON EMPTY"),
     ]

@@ -40,10 +40,10 @@ def test_exact_copies_of_one_row_are_shared_among_tasks(spark, frame, no_broadca
     assert max(per_task.values()) <= 6400 / 3
 
 
-def test_a_dimension_is_broadcast_only_while_it_is_small(frame, no_broadcast, monkeypatch):
+def test_a_dimension_is_broadcast_only_while_it_is_small(frame, no_broadcast, broadcast_limit):
     rows, dimension = frame("key int", [(1,), (2,)]), frame("key int, label string", [(1, "a"), (3, "c")])
     assert "Broadcast" in plan_of(joins.dimension_join(rows, dimension, ["key"]))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    broadcast_limit(100)
     joined = joins.dimension_join(rows, dimension, ["key"])
     assert "Broadcast" not in plan_of(joined)
     assert_rows(joined, [(1, "a"), (2, None)])

@@ -58,8 +58,8 @@ def test_no_shapes_hold_no_points(locate):
     assert_rows(locate({}, [(1, 1)]), [(1, 1, None)])
 
 
-@pytest.mark.parametrize("options", [{}, {"cell_size": 0.5}, {"cell_size": 64}, {"max_broadcast_bytes": 0}])
-def test_the_grid_agrees_with_testing_every_edge(locate, no_broadcast, options):
+@pytest.mark.parametrize("options", [{}, {"cell_size": 0.5}, {"cell_size": 64}])
+def test_the_grid_agrees_with_testing_every_edge(locate, either_join, options):
     chance = random.Random(4)
 
     def ring(x, y):
@@ -74,7 +74,7 @@ def test_the_grid_agrees_with_testing_every_edge(locate, no_broadcast, options):
     ]
     located = locate(shapes, points, **options)
     plan = plan_of(located)
-    assert ("BroadcastHashJoin" in plan) == ("max_broadcast_bytes" not in options)
+    assert ("BroadcastHashJoin" in plan) == (either_join == "broadcast")
     assert "NestedLoop" not in plan and "Cartesian" not in plan and "Python" not in plan
     assert_rows(located, expected)
 

@@ -44,7 +44,7 @@ def play(spark, frame, tmp_path, monkeypatch):
     return deliver
 
 
-def test_upserts_keep_the_highest_version_however_it_arrives(play, feed):
+def test_upserts_keep_the_highest_version_however_it_arrives(play, feed, either_join):
     contract = Contract({"k": "int", "load": "int", "v": "varchar"})
     first = [(1, 1, "old"), (1, 1, "old"), (2, 5, "kept"), (3, 2, "half"), (None, 1, "no key")]
     second = [(1, 3, "new"), (1, 2, "skipped"), (2, 4, "late"), (3, 2, "half"), (4, 1, "added"), (None, 1, "no key")]
@@ -105,7 +105,7 @@ def test_features_keep_their_last_received_version(play, feed):
     assert_rows(feed.quarantine("t").read().select("response_id"), [(7,)])
 
 
-def test_an_extract_keeps_the_first_row_of_each_key(play, feed):
+def test_an_extract_keeps_the_first_row_of_each_key(play, feed, either_join):
     extract = feed.master("t")
     batches = [[(1, "first"), (1, "first"), (None, "first")], [(1, "later"), (None, "later"), (2, "new")]]
     play("k int, v string", batches, lambda rows, run: once.extract_stream(rows, extract, ["k"], run), extract)

@@ -126,7 +126,7 @@ def test_rows_staged_after_a_stop_are_added_without_the_earlier_ones(frame, seed
     assert_rows(feed.master("t").read(), [*OLD, *NEW, (9, "later")])
 
 
-def test_an_upsert_rewrites_only_the_slices_that_hold_a_staged_key(frame, seeded):
+def test_an_upsert_rewrites_only_the_slices_that_hold_a_staged_key(frame, seeded, either_join):
     feed = seeded(staging=[(1, "x")])
     master = feed.master("t")
     master.append(frame(ROW, [(7, "untouched")]))
