@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.sinks.folders import save_parts
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -37,6 +39,6 @@ def write_csv(
     """Write one file per partition. An earlier export is replaced or, without ``overwrite``, makes the write fail."""
     # With a single column a blank would be an empty line, which writers and readers skip.
     lone_blank = null_text == "" and len(rows.columns) == 1
-    writer = rows.write.mode("overwrite" if overwrite else "errorifexists").partitionBy(*split_by).options(**_DIALECT)
-    writer.csv(path, nullValue=null_text, quoteAll=lone_blank)
+    writer = rows.write.format("csv").options(**_DIALECT, nullValue=null_text, quoteAll=lone_blank)
+    save_parts(rows.sparkSession, writer.partitionBy(*split_by), path, "csv", overwrite)
     return CsvExport(path, rows.schema, null_text)

@@ -11,6 +11,7 @@ from quayside.functions.names import column_named
 from quayside.functions.numbers import is_finite
 from quayside.operators.columns import rename_columns
 from quayside.session import small_frame
+from quayside.sinks.folders import save_parts
 
 _OPENING = '{"type":"FeatureCollection","features":['
 _CLOSING = "]}"
@@ -66,6 +67,8 @@ def write_geojson(features: DataFrame, path: str, feature_id: str | None = None)
     """Write rows of ``fields`` and ``geometry`` without a shuffle, replacing an earlier export."""
     spark = features.sparkSession
     lines = features.select(F.concat(_feature_text(feature_id), F.lit(",")).alias("line"))
-    lines.mapInArrow(_as_collection, "line string").write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    framed = lines.mapInArrow(_as_collection, "line string")
+    save_parts(spark, framed.write.format("text").option("maxRecordsPerFile", 0), path, "txt")
     if spark.read.text(path).isEmpty():
-        small_frame(spark, [(_OPENING + _CLOSING,)], "line string").write.mode("overwrite").text(path)
+        empty_collection = small_frame(spark, [(_OPENING + _CLOSING,)], "line string")
+        save_parts(spark, empty_collection.write.format("text"), path, "txt")

@@ -15,6 +15,7 @@ from quayside.operators.columns import is_long_text
 from quayside.operators.convert import columns_of_type
 from quayside.operators.incremental import Mark
 from quayside.operators.profiles import NARROW_TEXT_LIMIT, per_column
+from quayside.sinks.folders import save_parts
 from quayside.warehouse import REPORTING, Warehouse
 
 # Several vendors measure VARCHAR in bytes, and a code point takes up to four.
@@ -111,7 +112,7 @@ class ParquetFolder(_SparkDatabase):
 
     def recreate(self, name: str, rows: DataFrame) -> None:
         """Replace a table, schema included."""
-        rows.write.mode("overwrite").parquet(child_path(self.folder, f"{name}.parquet"))
+        save_parts(self.spark, rows.write.format("parquet"), child_path(self.folder, f"{name}.parquet"), "parquet")
 
 
 @dataclass(frozen=True)

@@ -48,6 +48,22 @@ def test_an_export_cannot_leave_its_folder(frame, tmp_path, name):
         export_csv(NamedFrames({"t": frame("a int", [])}), "t", str(tmp_path), name=name)
 
 
+def test_an_export_replaces_only_an_earlier_export_of_its_kind(frame, tmp_path):
+    source = NamedFrames({"t": frame("longitude double, latitude double", [(1.0, 2.0)])})
+    minutes = tmp_path / "finance" / "2024" / "minutes.csv"
+    minutes.parent.mkdir(parents=True)
+    minutes.write_text("kept")
+    with pytest.raises(TableExists, match="minutes.csv"):
+        export_csv(source, "t", str(tmp_path), name="finance")
+    assert minutes.read_text() == "kept"
+
+    export_points(source, "t", str(tmp_path))
+    export_points(source, "t", str(tmp_path))
+    with pytest.raises(TableExists, match="not an earlier export"):
+        export_csv(source, "t", str(tmp_path))
+    assert len(list(tmp_path.glob("t/part-*"))) == 1
+
+
 def test_workbook_values_come_back_unchanged(spark, frame, tmp_path):
     schema = "`a <b> 100%` string, id bigint, pay decimal(12,2), day date, at timestamp_ntz, utc timestamp, ok boolean"
     at = datetime(2024, 3, 10, 2, 30, 0, 123_000)
