@@ -18,6 +18,7 @@ from quayside.plans import (
     file_loads,
     geocoding,
     layer_loads,
+    maintenance,
     notices,
     portal_loads,
     promotion,
@@ -58,6 +59,8 @@ TASKS = (
     promotion.promote_append,
     promotion.promote_replace,
     refresh.refresh,
+    maintenance.load_overdue,
+    maintenance.compact,
     transfers.transfer_tables,
     transfers.migrate_tables,
     transfers.export_to_database,
@@ -68,6 +71,7 @@ TASKS = (
     extracts.publish_extract,
     extracts.extend_extract,
     geocoding.geocode_addresses,
+    geocoding.geocode_changes,
     geocoding.geocode_misses,
     geocoding.report_failures,
     geocoding.report_coverage,

@@ -199,3 +199,15 @@ def stream_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ADDRESS_GEOCODES_SQL = f"""{WITH_ADDRESSES_SQL}
 SELECT DISTINCT full_address, provider, x AS longitude, y AS latitude FROM located"""
+
+JOBS = (
+    geocode_full_refresh,
+    geocode_fallback,
+    geocode_coverage_by_county,
+    geocode_stale_addresses,
+    geocode_near_matches,
+    geocode_pin_check,
+    geocode_request_urls,
+    geocoder_top_candidates,
+    stream_geocode,
+)

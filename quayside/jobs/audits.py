@@ -140,3 +140,16 @@ def approx_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_style_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the style with which to convert each date text of the requests, and how many values would become null."""
     return date_style_fit(raw.read(spark, data_dir, "service_requests"), ["opened_text", "closed_text", "due_text"])
+
+
+JOBS = (
+    promotion_audit,
+    staging_master_diff,
+    not_null_check,
+    require_new_keys,
+    schema_contract_generate,
+    wide_text_detect,
+    approx_key_profile,
+    approx_text_widths,
+    date_style_detect,
+)

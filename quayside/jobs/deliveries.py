@@ -145,3 +145,18 @@ def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 RESENT_FILES_SQL = """
 SELECT file_id, folder, name, min(file_id) OVER (PARTITION BY folder, content) AS first_file_id
 FROM landing_files WHERE octet_length(content) > 0 QUALIFY file_id > first_file_id"""
+
+JOBS = (
+    csv_delivery_load,
+    csv_validate_promote,
+    delivery_contract_report,
+    column_name_styles,
+    stream_csv_deliveries,
+    workbook_typed_load,
+    workbook_all_sheets_load,
+    workbook_named_sheet_load,
+    geojson_delivery_load,
+    delivery_guessed_types_load,
+    latest_matching_files,
+    resent_deliveries,
+)

@@ -68,3 +68,5 @@ def geojson_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
 PINNED_REQUESTS_SQL = """
 SELECT 'Point' AS geometry_type, longitude AS x, latitude AS y, request_id, load_no, dept, category, is_urgent, notes
 FROM service_requests WHERE isfinite(longitude) AND isfinite(latitude)"""
+
+JOBS = (csv_table_export, csv_query_export, workbook_export, geojson_point_export)

@@ -187,3 +187,13 @@ WITH points AS (
 SELECT pull_no, shape_id, permit_type, county, count(*) AS feature_count,
        count(*) FILTER (status = 'active') AS active_count
 FROM points LEFT JOIN ({county_of_point_sql("points")}) USING (x, y) GROUP BY ALL"""
+
+JOBS = (
+    feature_layer_load,
+    feature_layer_incremental_load,
+    feature_layer_sync,
+    feature_layer_deletions,
+    stream_feature_sync,
+    epoch_column_detect,
+    permits_by_county,
+)

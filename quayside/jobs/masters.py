@@ -25,6 +25,26 @@ from quayside.warehouse import EXTRACTS
 PAY_LINE_KEY = ["date_worked", "employee_id", "pay_type"]
 PAY_LINE_COLUMNS = [*PAY_LINE_KEY, "card_id", "load_no", "hours_worked", "amount"]
 
+# The column types that the two source systems have agreed to deliver.
+REQUEST_TYPES = {
+    **dict.fromkeys(["request_id", "parcel_id"], "bigint"),
+    **dict.fromkeys(["load_no", "priority"], "int"),
+    **dict.fromkeys(["dept", "category", "status", "notes", "opened_text", "closed_text", "due_text"], "varchar"),
+    **dict.fromkeys(["num", "street", "city", "state", "zip"], "varchar"),
+    **dict.fromkeys(["longitude", "latitude"], "float"),
+    "updated_at": "datetime",
+    "is_urgent": "bit",
+}
+TIMECARD_TYPES = {
+    **dict.fromkeys(["card_id", "employee_id"], "bigint"),
+    **dict.fromkeys(["line_no", "load_no", "cost_center", "posted_jul"], "int"),
+    **dict.fromkeys(["date_worked", "period_end"], "date"),
+    **dict.fromkeys(["hours_worked", "amount"], "decimal"),
+    "pay_type": "varchar",
+    "approved_at": "datetime",
+    "memo": "varbinary",
+}
+
 
 def requests_by_year(master: DataFrame) -> DataFrame:
     """Rows, distinct requests and the last change per department and year of opening."""
@@ -40,18 +60,7 @@ REQUEST_REFRESH = RefreshSettings(
     table="service_requests",
     increment=Increment("updated_at", comparison=">="),
     key=Key(["request_id"]),
-    contract=Contract(
-        {
-            **dict.fromkeys(["request_id", "parcel_id"], "bigint"),
-            **dict.fromkeys(["load_no", "priority"], "int"),
-            **dict.fromkeys(["updated_at", "opened_text"], "datetime"),
-            **dict.fromkeys(["dept", "category", "status", "notes", "closed_text", "due_text"], "varchar"),
-            **dict.fromkeys(["num", "street", "city", "state", "zip"], "varchar"),
-            **dict.fromkeys(["longitude", "latitude"], "float"),
-            "is_urgent": "bit",
-        },
-        required=("updated_at",),
-    ),
+    contract=Contract({**REQUEST_TYPES, "opened_text": "datetime"}, required=("updated_at",)),
     date_columns=["opened_text"],
     report=requests_by_year,
 )
@@ -150,7 +159,7 @@ GROUP BY ALL"""
 def stream_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the timecards by card as they stream in, and return the master."""
     cards, feed = raw.read_stream(spark, data_dir, "timecards"), raw.new_feed(spark, "payroll")
-    contract = Contract.of(cards.schema, required=["card_id"])
+    contract = Contract(TIMECARD_TYPES, required=("card_id",))
     upsert_stream(cards, feed, "timecards", contract, ["card_id"], "load_no", raw.new_run(spark)).awaitTermination()
     return feed.master("timecards").read().drop("memo")
 
@@ -164,7 +173,7 @@ def stream_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid requests to the master as they stream in, quarantine the others, and return both tables."""
     requests = raw.read_stream(spark, data_dir, "service_requests")
     dated, feed = requests.withColumn("opened_at", styled_time(F.col("opened_text"))), raw.new_feed(spark)
-    contract = Contract.of(dated.schema, required=["request_id", "updated_at", "opened_at"])
+    contract = Contract({**REQUEST_TYPES, "opened_at": "datetime"}, required=("request_id", "updated_at", "opened_at"))
     append_stream(dated, feed, "service_requests", contract, raw.new_run(spark)).awaitTermination()
     columns = ["request_id", "load_no", "updated_at", "dept", "opened_at"]
     master, quarantine = feed.master("service_requests").read(), feed.quarantine("service_requests").read()
@@ -200,3 +209,15 @@ DAILY_LOAD_FIGURES_SQL = """
 SELECT dept, updated_at::DATE AS update_day, count(*) AS row_count, count(*) - count(request_id) AS null_key_count,
        max(updated_at) AS high_mark, min(load_no) AS first_load, max(load_no) AS last_load
 FROM service_requests GROUP BY ALL"""
+
+JOBS = (
+    database_full_load,
+    staging_datetime_fix,
+    watermark_replay,
+    watermark_missed_rows,
+    payroll_dashboard_refresh,
+    stream_replace_load,
+    stream_append_load,
+    stream_extract_append,
+    stream_load_monitor,
+)

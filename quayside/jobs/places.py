@@ -88,3 +88,5 @@ SELECT shape_id, state_code, county_code, county AS county_name, area_name AS st
        len(polygons)::INT AS polygon_count, len(flatten(polygons))::INT AS ring_count,
        len(flatten(flatten(polygons)))::INT AS vertex_count
 FROM ({_SHAPES_SQL}) LEFT JOIN ({STATE_ROWS_SQL}) USING (state_code)"""
+
+JOBS = (point_in_county, county_boundary_build)

@@ -184,3 +184,14 @@ SELECT api, resource, n::BIGINT AS row_count,
        CASE WHEN n > 0 THEN 'write' ELSE 'fail' END AS strict_action
 FROM (SELECT DISTINCT api, resource FROM portal_pages WHERE api IN ('sparql', 'sql'))
 LEFT JOIN sizes USING (api, resource)"""
+
+JOBS = (
+    ckan_resource_load,
+    ckan_sales_by_year,
+    page_gap_audit,
+    socrata_dataset_load,
+    socrata_type_inference,
+    sparql_loop_load,
+    portal_sql_loop_load,
+    require_rows,
+)

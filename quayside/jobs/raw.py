@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators.columns import conform, stack_by_name
 from quayside.session import scratch_folder, small_frame
 from quayside.sources.databases import NamedFrames
+from quayside.sources.file_streams import file_stream
 from quayside.streaming.batches import StreamRun
 from quayside.warehouse import Feed, Table, Warehouse
 
@@ -47,7 +48,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table as a stream. The braces make the path a pattern, which may match a file as well as a folder."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
+    return file_stream(spark).schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
 def database(spark: SparkSession, data_dir: str, *tables: str) -> NamedFrames:

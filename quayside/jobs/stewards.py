@@ -217,3 +217,19 @@ def flagged_table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the flagged columns to one randomly picked row per table."""
     titled = _flagged(spark, data_dir).where("table_title IS NOT NULL")
     return random_row_per_group(titled, TABLE_KEY, ["steward", "steward_email"])
+
+
+JOBS = (
+    catalog_collections_list,
+    catalog_crawl,
+    catalog_table_links,
+    catalog_column_links,
+    catalog_flag_reconcile,
+    steward_digest_html,
+    steward_digest_pages,
+    steward_digest_outbox,
+    stream_steward_ledger,
+    steward_recipients,
+    join_cardinality_check,
+    flagged_table_sample,
+)

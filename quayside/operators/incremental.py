@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quayside.functions.dates import utc_clock_time
 from quayside.functions.names import column_named, underscored
-from quayside.operators.joins import dimension_join
+from quayside.operators.joins import all_present, dimension_join
 from quayside.operators.versions import latest_versions
 from quayside.session import pinned
 
@@ -100,6 +100,21 @@ def missed_rows(history: DataFrame, load: str, updated: str) -> DataFrame:
     return missed.withColumns({"reason": reason, "days_late": F.datediff(mark.cast("date"), time.cast("date"))})
 
 
+def overdue_rows(source: DataFrame, master: DataFrame, keys: Sequence[str], updated: str) -> DataFrame:
+    """The source's newest rows of every key that the master lacks or holds only in an older version.
+
+    An undated row is older than any dated one. Rows without a key are left out, since nothing tells whether the master
+    has them. Only keys and times are shuffled to find the keys that are behind.
+    """
+    offered = source.select(*keys, F.col(updated).alias("_offered"), F.lit(False).alias("_is_stored"))
+    stored = master.select(*keys, F.col(updated).alias("_stored"), F.lit(True).alias("_is_stored"))
+    both = offered.unionByName(stored, allowMissingColumns=True).where(all_present(keys))
+    newest = both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in ("_offered", "_stored", "_is_stored")])
+    behind = newest.where("NOT _is_stored OR coalesce(_offered > _stored, _offered IS NOT NULL)")
+    marked = dimension_join(source, pinned(behind.select(*keys, "_offered")), keys, "inner")
+    return marked.where(F.col(updated).eqNullSafe(F.col("_offered"))).drop("_offered")
+
+
 def replay_loads(history: DataFrame, keys: Sequence[str], load: str, updated: str) -> DataFrame:
     """The master that one incremental load and upsert per load would leave, with the ``run_no`` that added each row.
 

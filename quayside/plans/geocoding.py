@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from quayside.files import child_path
 from quayside.operators.geocode import NO_PROVIDER, Provider, address_pairs, failures_with_sources, geocode
 from quayside.operators.joins import lookup_join
-from quayside.operators.key_sets import unseen_rows
+from quayside.operators.key_sets import KeySet, unseen_rows
 from quayside.operators.spatial import locate_points
+from quayside.plans.upserts import upsert
 from quayside.session import cached, pinned
 from quayside.sinks.csv_files import write_csv
 from quayside.sources.databases import Database
@@ -55,6 +56,24 @@ def geocode_addresses(
     return side
 
 
+def geocode_changes(
+    source: Database, feed: Feed, table: str, id_column: str, address: Column, provider: Provider
+) -> Table:
+    """As ``geocode_addresses``, but also replace the geocodes of the ids whose address has changed since.
+
+    An id has changed if it has an address that is not stored for it. Nothing is written if there is no such id.
+    """
+    side = geocode_table(feed, table)
+    if not side.exists():
+        return geocode_addresses(source, feed, table, id_column, address, provider)
+    with cached(address_pairs(source.table(table), id_column, address)) as pairs:
+        changed = pinned(unseen_rows(pairs, side.read(), pairs.columns))
+        if not changed.isEmpty():
+            backlog = KeySet(changed, [id_column]).matching(pairs)
+            upsert(side, pinned(geocode(backlog, provider)), [id_column])
+    return side
+
+
 def geocode_misses(
     feed: Feed, table: str, id_column: str, provider: Provider, regions: DataFrame, *, where: str | None = None
 ) -> Table:

@@ -14,6 +14,7 @@ from quayside.operators.geocode import Provider, RecordedProvider, RegisterProvi
 from quayside.plans.validation import read_contract
 from quayside.sources.catalog import CatalogService, list_collections
 from quayside.sources.databases import Database, Destination, JdbcDatabase, ParquetFolder, WarehouseZone
+from quayside.sources.file_streams import file_stream
 from quayside.sources.geocoders import ServiceProvider
 from quayside.sources.geojson import read_boundaries
 from quayside.sources.http import Connection, HttpConnection
@@ -81,7 +82,7 @@ class Arguments:
             "sql": spark.sql,
             "landing": lambda path: scan_folder(spark, path),
             "landing_stream": lambda path: scan_folder(spark, path, streaming=True),
-            "parquet_stream": lambda path: spark.readStream.schema(given["schema"]).parquet(path),
+            "parquet_stream": lambda path: file_stream(spark).schema(given["schema"]).parquet(path),
             "boundaries": lambda path: read_boundaries(spark, path),
             "counties": lambda path: counties(read_boundaries(spark, path), self._frame(given["area_codes"])),
             "service": lambda service: self._build(PagedService, service).responses(spark),

@@ -12,6 +12,9 @@ from quayside.session import pinned
 from quayside.sources.http import Client
 from quayside.warehouse import Table
 
+# Every save scans the whole backlog for its share, so a huge backlog gets larger saves instead of more.
+_MOST_SAVES = 64
+
 
 def request_url(endpoint: str, address: Column) -> Column:
     """The findAddressCandidates request for a one-line address, asking for longitude and latitude."""
@@ -40,7 +43,7 @@ class ServiceProvider:
             answered = top_candidates(self.replies.read()).where("outcome != 'error' AND error_code IS NULL")
             pending = unseen_rows(pending, answered, ["address"])
         pending = pinned(pending)
-        saves = pending.count() // self.requests_per_save + 1
+        saves = min(pending.count() // self.requests_per_save + 1, _MOST_SAVES)
         reply_id = saves_so_far + 1 + F.pmod(F.xxhash64("address"), F.lit(saves))
         requests = pending.withColumns({"reply_id": reply_id, "url": request_url(self.endpoint, F.col("address"))})
         for number in range(saves_so_far + 1, saves_so_far + 1 + saves):

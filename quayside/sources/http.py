@@ -106,7 +106,8 @@ class Client:
     def call_for_each(self, requests: DataFrame, call: Callable[[dict], Iterable[dict]], added: str) -> DataFrame:
         """Run ``call`` on each request row, in at most ``max_concurrent`` tasks, adding the DDL columns it yields.
 
-        The answers are stored at once, so that later steps and lost executors do not repeat the calls.
+        Each task asks in the order of the rows' values, which a service's caches and indexes favour. The answers are
+        stored at once, so that later steps and lost executors do not repeat the calls.
         """
         schema = StructType([*requests.schema, *StructType.fromDDL(added)])
         arrow_schema = to_arrow_schema(schema)
@@ -117,7 +118,8 @@ class Client:
             for some in batched(answers, _REPLIES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-        return pinned(requests.repartition(self.max_concurrent).mapInArrow(run, schema))
+        in_order = requests.repartition(self.max_concurrent).sortWithinPartitions(*requests.columns)
+        return pinned(in_order.mapInArrow(run, schema))
 
     def fetch(self, requests: DataFrame, required: bool = False) -> DataFrame:
         """Replace ``url`` by ``status``, ``body`` and ``attempts``. If ``required``, one failure fails all."""

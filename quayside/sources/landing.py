@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import utc_clock_time
 from quayside.operators.joins import lookup_join
 from quayside.session import pinned
+from quayside.sources.file_streams import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def scan_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The files under a landing folder, or a stream of those that arrive. Contents are read only if they are used."""
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(path)
     return files.select(
         F.format_string("%013d %s", F.unix_millis("modificationTime"), "path").alias("file_id"),

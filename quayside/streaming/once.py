@@ -1,7 +1,7 @@
 """Streams that act once per key, however late the key comes again.
 
-The stored table is the memory. Unlike streaming state it needs no watermark and can be seeded with earlier work. A batch
-of ordinary size only scans the table's keys. A replayed batch finds its keys stored and adds nothing.
+The stored table is the memory. Unlike streaming state it needs no watermark and can be seeded with earlier work. A
+batch of ordinary size only scans the table's keys. A replayed batch finds its keys stored and adds nothing.
 """
 
 from collections.abc import Mapping, Sequence

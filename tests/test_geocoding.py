@@ -11,7 +11,7 @@ from quayside.functions.geometry import GEOMETRY
 from quayside.jobs import addresses
 from quayside.operators import geocode
 from quayside.operators.near_matches import suggest_addresses
-from quayside.plans.geocoding import geocode_addresses, geocode_misses, report_failures
+from quayside.plans.geocoding import geocode_addresses, geocode_changes, geocode_misses, report_failures
 from quayside.sources.databases import NamedFrames
 from tests.support import assert_rows, raw_rows, rows_of
 
@@ -63,6 +63,17 @@ def test_only_new_ids_are_geocoded_and_each_address_once(run, register):
     assert_rows(run([(3, "1 Elm")], refresh=True).read(), [(3, "1 Elm", 1, 2)])
 
 
+def test_changed_addresses_replace_their_geocodes_and_no_others_are_asked(frame, feed, register, either_join):
+    first = [(1, "typo"), (2, "stays"), (3, "purged"), (4, "one of two")]
+    second = [(1, "1 Elm"), (2, "stays"), (4, "one of two"), (4, "other"), (5, "new"), (None, "no id")]
+    for rows in (first, second, second):
+        source = NamedFrames({"t": frame("id int, line string", rows)})
+        side = geocode_changes(source, feed, "t", "id", F.col("line"), register)
+    assert_rows(side.read(), [(1, "1 Elm", 1, 2), *[(*pair, None, None) for pair in [(3, "purged"), *second[1:5]]]])
+    assert register.asked[len(first) :] == ["1 elm", "new", "one of two", "other"]
+    assert side.as_change().number == 2
+
+
 def test_the_fallback_tries_each_miss_once(frame, feed, run):
     run([(1, "1 Elm"), (2, "Oak"), (3, "Ash"), (4, "Fir")])
     replies = [(1, "oak", 200, reply({"x": 1, "y": 0.5})), (2, "ASH", 200, reply({"x": 1, "y": 1}))]

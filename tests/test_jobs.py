@@ -2,10 +2,13 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.jobs import addresses, audits, deliveries, exports, layers, masters, places, portals, stewards
+from quayside.sources.file_streams import LIMIT_SETTING
 from tests.support import assert_matches_sql, assert_rows, raw_rows, rows_of, run_sql
 from tests.test_catalog import link_texts
 
@@ -69,6 +72,30 @@ def test_job_equals_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, SPECIFIED[job])
 
 
+STREAMED_TABLES = {
+    addresses.stream_geocode: "service_requests",
+    layers.stream_feature_sync: "feature_pages",
+    masters.stream_load_monitor: "service_requests",
+    masters.stream_replace_load: "timecards",
+}
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES)
+def test_stream_in_several_batches_equals_its_sql(spark, data_dir, tmp_path, job):
+    for table in Path(data_dir).iterdir():
+        if table.stem == STREAMED_TABLES[job]:
+            rows = pq.read_table(table)
+            for half in (1, 0):
+                pq.write_to_dataset(rows[half::2], tmp_path / table.name)
+        else:
+            (tmp_path / table.name).symlink_to(table)
+    spark.conf.set(LIMIT_SETTING, 1)
+    try:
+        assert_matches_sql(job(spark, str(tmp_path)), data_dir, SPECIFIED[job])
+    finally:
+        spark.conf.unset(LIMIT_SETTING)
+
+
 def test_digests_link_what_they_list(spark, data_dir):
     digests = stewards.steward_digest_html(spark, data_dir)
     assert_matches_sql(digests.drop("html"), data_dir, stewards.DIGESTS_WITHOUT_MARKUP_SQL)
