@@ -5,7 +5,7 @@ import logging
 import os
 import re
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.files import read_text
 from quayside.plans import (
     database_loads,
+    delivered_tables,
     exports,
     extracts,
     file_loads,
@@ -27,7 +28,7 @@ from quayside.plans import (
     validation,
 )
 from quayside.session import build_session
-from quayside.settings import Arguments
+from quayside.settings import Arguments, check_settings
 from quayside.streaming import loads, monitor, once
 
 log = logging.getLogger(__name__)
@@ -50,8 +51,8 @@ TASKS = (
     file_loads.load_sheets,
     file_loads.load_typed_sheets,
     file_loads.load_geojson,
-    file_loads.load_each_file,
     file_loads.promote_valid_csv,
+    delivered_tables.load_each_file,
     validation.fix_dates,
     validation.write_contract,
     validation.validate,
@@ -96,17 +97,22 @@ def with_environment(value: object) -> object:
     return re.sub(r"\$\{(\w+)\}", lambda found: os.environ[found[1]], value) if isinstance(value, str) else value
 
 
-def run_steps(spark: SparkSession, settings: Mapping, names: Sequence[str] = ()) -> None:
-    """Run the named steps, or all in the file's order. A task takes what its step lacks from the top of the file."""
-    tasks, steps = {task.__name__: task for task in TASKS}, settings["steps"]
-    chosen = names or list(steps)
-    for name in chosen:
-        if steps.get(name, {}).get("task") not in tasks:
+def checked_steps(settings: Mapping, names: Sequence[str] = ()) -> list[tuple[str, Callable, dict]]:
+    """The name, task and own settings of the named steps, or of all in the file's order. Fails on any mistake."""
+    tasks, checked = {task.__name__: task for task in TASKS}, []
+    for name in names or settings["steps"]:
+        own = dict(settings["steps"].get(name, {}))
+        if (task := tasks.get(own.pop("task", None))) is None:
             raise ValueError(f"There is no step {name!r} with one of the tasks {sorted(tasks)}")
+        check_settings(task, own, settings)
+        checked.append((name, task, own))
+    return checked
+
+
+def run_steps(spark: SparkSession, settings: Mapping, names: Sequence[str] = ()) -> None:
+    """Run steps after checking them all. A task takes what its step lacks from the top of the file."""
     arguments = Arguments(spark, settings)
-    for name in chosen:
-        own = dict(steps[name])
-        task = tasks[own.pop("task")]
+    for name, task, own in checked_steps(settings, names):
         log.info("Step %s: %s", name, task.__name__)
         outcome = task(**arguments.for_call(task, own))
         if isinstance(outcome, StreamingQuery):
@@ -121,8 +127,12 @@ def main(command_line: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("settings", help="path of the TOML file")
     parser.add_argument("steps", nargs="*", help="steps to run; all by default")
+    parser.add_argument("--check", action="store_true", help="only check the names of the settings; start nothing")
     options = parser.parse_args(command_line)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
     settings = with_environment(tomllib.loads(read_text(options.settings)))
-    run_steps(build_session(settings=settings.get("spark")), settings, options.steps)
+    if options.check:
+        log.info("%d steps are in order", len(checked_steps(settings, options.steps)))
+    else:
+        run_steps(build_session(settings=settings.get("spark")), settings, options.steps)

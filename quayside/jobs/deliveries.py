@@ -11,6 +11,7 @@ from quayside.operators.columns import header_name_styles, with_computed
 from quayside.operators.grids import check_files, named_cells
 from quayside.operators.ordering import newest_files
 from quayside.plans import file_loads
+from quayside.plans.delivered_tables import load_each_file
 from quayside.session import scratch_folder
 from quayside.sources.csv_files import csv_grids, csv_headers
 from quayside.sources.landing import has_extension, resent_files
@@ -119,7 +120,7 @@ def geojson_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_guessed_types_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every delivered CSV file and workbook a table of its own, and list the columns with their guessed types."""
     files, feed = raw.read(spark, data_dir, "landing_files"), raw.new_feed(spark, "files")
-    return file_loads.load_each_file(files, feed, scratch_folder(spark)).read().drop("location")
+    return load_each_file(files, feed, scratch_folder(spark)).read().drop("location")
 
 
 def latest_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:

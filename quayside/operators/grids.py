@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import ISO_8601_STYLE, spreadsheet_date, spreadsheet_time, styled_time
-from quayside.functions.names import clean_name, number_repeats, unique_names
+from quayside.functions.dates import spreadsheet_date, spreadsheet_time
+from quayside.functions.names import clean_name, number_repeats, snake_case_of, unique_names
 from quayside.functions.numbers import decimal_number
 from quayside.operators.columns import discovered_columns, with_computed
 
 RECORDS_PER_GRID = 5_000
+# A grid is a heavy row, so few of them make a file too frequent for one task of a join.
+GRIDS_PER_TASK = 20
 
 NUMBER_CELL = "n"
 DATE_CELL = "d"
@@ -60,6 +62,11 @@ def without_unnamed_columns(grids: DataFrame) -> DataFrame:
     return grids.withColumn("header", F.transform("header", lambda name: F.when(~name.startswith("Unnamed"), name)))
 
 
+def in_snake_case(header: Column) -> Column:
+    """A header in which 'Facility Name' and 'facilityName' name the same column."""
+    return F.transform(header, lambda name: snake_case_of(name, split_acronyms=False))
+
+
 def _header_names(named: DataFrame) -> list[str]:
     seen = named.select(F.posexplode("_names").alias("position", "column_name")).where("column_name IS NOT NULL")
     found = discovered_columns(seen.groupBy("column_name").agg(F.min("position").alias("position")))
@@ -146,30 +153,3 @@ def with_dates_as_text(sheets: DataFrame) -> DataFrame:
         return F.struct(record["row_no"].alias("row_no"), fields.alias("fields"))
 
     return sheets.withColumn("records", F.transform("records", plain))
-
-
-def _guessed_type(values: Column) -> Column:
-    """The narrowest type that holds all the texts without loss. Leading zeros mark a code, which stays text."""
-
-    def is_time(text: Column) -> Column:
-        return (text == F.trim(text)) & styled_time(text, ISO_8601_STYLE).isNotNull()
-
-    tests = {
-        "bigint": lambda text: text.rlike(r"\A(?:0|-?[1-9][0-9]{0,17})\z"),
-        "double": lambda text: text.rlike(r"\A-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]+)?(?:[eE][+-][0-9]{1,2})?\z"),
-        "boolean": lambda text: text.rlike(r"(?i)\A(?:true|false)\z"),
-        "date": lambda text: (F.length(text) == len("yyyy-MM-dd")) & is_time(text),
-        "timestamp_ntz": is_time,
-    }
-    filled = F.array_compact(values)
-    guess = F.when(F.size(filled) == 0, "string")
-    for name, test in tests.items():
-        guess = guess.when(F.forall(filled, test), name)
-    return guess.otherwise("string")
-
-
-def with_guessed_columns(grids: DataFrame) -> DataFrame:
-    """Turn each grid's ``records`` into ``values``, one array per column, and add the guessed ``types``."""
-    by_column = F.transform("header", lambda _, index: F.transform("records", lambda r: F.get(r["fields"], index)))
-    turned = with_computed(grids, values=by_column).drop("records")
-    return with_computed(turned, types=F.transform("values", _guessed_type))

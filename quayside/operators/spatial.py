@@ -49,9 +49,10 @@ def _outlines(shapes: DataFrame) -> DataFrame:
     """One row per polygon: its ``edges``, and its shape's other columns as ``shape``, ``shape_id`` first."""
     attributes = [column_named(name) for name in shapes.columns if name not in ("shape_id", "geometry")]
     rings = F.explode(polygons(F.col("geometry"))).alias("rings")
+    # Of several copies of a geometry only the lowest can win, so copies never crowd a cell.
+    distinct = shapes.groupBy("geometry").agg(F.min(F.struct("shape_id", *attributes)).alias("shape"))
     # Shapes are few rows of much work each, so they are dealt out evenly before they are parsed.
-    dealt = shapes.repartition(shuffle_partitions(shapes.sparkSession))
-    parts = dealt.select(F.struct("shape_id", *attributes).alias("shape"), rings)
+    parts = distinct.repartition(shuffle_partitions(shapes.sparkSession)).select("shape", rings)
     return with_computed(parts, edges=F.expr(_EDGES)).drop("rings")
 
 

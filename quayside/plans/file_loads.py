@@ -1,36 +1,49 @@
 """Loads of delivered files. Whatever cannot be loaded is listed in the table's quarantine, never dropped silently."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.geometry import to_wkt
 from quayside.functions.json_values import is_well_formed
-from quayside.functions.names import snake_case_of
 from quayside.functions.text import UTF_8, WINDOWS_1252, decode_text
 from quayside.operators import grids
 from quayside.operators.columns import GEOGRAPHY, LONG_TEXT, mark_columns, rename_columns, with_computed
+from quayside.operators.guessing import with_guessed_types
 from quayside.operators.joins import dimension_join
 from quayside.operators.profiles import wide_columns
 from quayside.operators.records import records_to_table
 from quayside.plans.database_loads import stage
 from quayside.plans.upserts import upsert_newer
 from quayside.session import cached, pinned, spread
-from quayside.sinks.datasets import write_each_as_dataset
-from quayside.sinks.workbooks import SHEET_ROW_LIMIT
 from quayside.sources.csv_files import RAGGED, csv_grids, read_large_csv
 from quayside.sources.geojson import collection_features
-from quayside.sources.landing import file_stem, has_extension
+from quayside.sources.landing import PROBLEM_COLUMNS, has_extension, unsupported_files
 from quayside.sources.workbooks import sheet_grids
 from quayside.warehouse import Feed, Table
 
-_PROBLEM = ["file_id", "name", "problem"]
-_GRIDS_PER_TASK = 20
 
+@dataclass(frozen=True)
+class TextLayout:
+    """How the text of CSV files and sheets is staged.
 
-def _unsupported(files: DataFrame, supported: Column) -> DataFrame:
-    return files.where(~supported).select("file_id", "name", F.lit("unsupported extension").alias("problem"))
+    With ``guess_types`` each column gets the narrowest type that holds all its values. The ``long_text`` columns go
+    last; by default, columns stay in place and those with a value over 255 characters are marked as long text.
+    """
+
+    guess_types: bool = False
+    long_text: Sequence[str] | None = None
+
+    def stage(self, rows: DataFrame, feed: Feed, table: str, origin: Sequence[str] = ()) -> Table:
+        """Replace the staging table. The ``origin`` columns say where a row came from, and keep their types."""
+        if self.guess_types:
+            rows = with_guessed_types(rows, [name for name in rows.columns if name not in origin])
+        if self.long_text is None:
+            return stage(mark_columns(rows, wide_columns(rows), LONG_TEXT), feed, table)
+        return stage(rows, feed, table, self.long_text)
 
 
 def load_csv(
@@ -41,25 +54,31 @@ def load_csv(
     expected: Sequence[str] = (),
     encoding: str = WINDOWS_1252,
     snake_case: bool = True,
+    layout: TextLayout = TextLayout(),
 ) -> Table:
-    """Stage the records of all CSV files as text, matching columns by name. Long values mark their column long text.
+    """Stage the records of all CSV files, matching columns by name.
 
     A record with more or fewer fields than its header goes to quarantine.
     """
     with cached(csv_grids(files.where(has_extension("csv")), encoding, snake_case=snake_case)) as parsed:
         feed.quarantine(table).overwrite(grids.ragged_records(parsed, ["file_id"]))
         rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"], expected)
-        return stage(mark_columns(rows, wide_columns(rows), LONG_TEXT), feed, table)
+        return layout.stage(rows, feed, table, origin=["file_id", "row_no"])
 
 
 def load_large_csv(
-    path: str, feed: Feed, table: str, *, encoding: str = WINDOWS_1252, line_breaks: bool = False
+    path: str,
+    feed: Feed,
+    table: str,
+    *,
+    encoding: str = WINDOWS_1252,
+    line_breaks: bool = False,
+    layout: TextLayout = TextLayout(),
 ) -> Table:
     """As ``load_csv``, for files that share a header and are too large to hold whole: hundreds of megabytes and up."""
     with cached(read_large_csv(feed.warehouse.spark, path, encoding, line_breaks)) as parsed:
         feed.quarantine(table).overwrite(parsed.select(F.col(RAGGED).alias("line")).dropna())
-        rows = rename_columns(parsed.where(F.isnull(RAGGED)).drop(RAGGED), "snake")
-        return stage(mark_columns(rows, wide_columns(rows), LONG_TEXT), feed, table)
+        return layout.stage(rename_columns(parsed.where(F.isnull(RAGGED)).drop(RAGGED), "snake"), feed, table)
 
 
 def promote_valid_csv(
@@ -82,7 +101,7 @@ def promote_valid_csv(
         failed = grids.check_files(parsed, ["file_id", "name"], columns, key).where("NOT passed")
         quarantine.overwrite(failed.select("file_id", "name", reason.alias("problem")))
         held_back = quarantine.read().select("file_id")
-        passed = dimension_join(parsed, held_back, ["file_id"], "anti", rows_per_task=_GRIDS_PER_TASK)
+        passed = dimension_join(parsed, held_back, ["file_id"], "anti", rows_per_task=grids.GRIDS_PER_TASK)
         rows = grids.stack_by_header(passed, ["file_id"], columns, others=False).drop("row_no")
         upsert_newer(master, rows, [key], F.col("file_id"), whole_versions=True)
     return master
@@ -101,8 +120,8 @@ def load_typed_sheets(
     """Stage one sheet of every file that ends in lower-case '.xlsx', with column types given by position."""
     is_workbook = has_extension("xlsx", any_case=False)
     with cached(sheet_grids(files.where(is_workbook), sheet, skip)) as sheets:
-        unread = sheets.where("problem IS NOT NULL").select(*_PROBLEM)
-        feed.quarantine(table).write(unread.union(_unsupported(files, is_workbook)), mode)
+        unread = sheets.where("problem IS NOT NULL").select(*PROBLEM_COLUMNS)
+        feed.quarantine(table).write(unread.union(unsupported_files(files, is_workbook)), mode)
         return stage(grids.stack_by_position(sheets, ["file_id"], types), feed, table, mode=mode)
 
 
@@ -115,15 +134,20 @@ def load_sheets(
     skip: int = 0,
     drop_unnamed: bool = False,
     expected: Sequence[str] = (),
+    snake_case: bool = False,
+    layout: TextLayout = TextLayout(long_text=()),
 ) -> DataFrame:
-    """Stage one sheet, or ``ALL_SHEETS``, of every workbook as text, with a column for every header.
+    """Stage one sheet, or ``ALL_SHEETS``, of every workbook, with a column for every header.
 
     Returns the sheets as they were read, so that a caller can trace each value to its cell.
     """
     read = sheet_grids(files.where(has_extension("xlsx")), sheet, skip)
     sheets = pinned(grids.without_unnamed_columns(read) if drop_unnamed else read)
-    feed.quarantine(table).overwrite(sheets.where("problem IS NOT NULL").select(*_PROBLEM))
-    stage(grids.stack_by_header(sheets, ["file_id", "sheet_name"], expected), feed, table)
+    feed.quarantine(table).overwrite(sheets.where("problem IS NOT NULL").select(*PROBLEM_COLUMNS))
+    named = sheets.withColumn("header", grids.in_snake_case(F.col("header"))) if snake_case else sheets
+    cells = grids.with_dates_as_text(named) if layout.guess_types else named
+    rows = grids.stack_by_header(cells, ["file_id", "sheet_name"], expected)
+    layout.stage(rows, feed, table, origin=["file_id", "sheet_name", "row_no"])
     return sheets
 
 
@@ -147,69 +171,33 @@ def load_geojson(
 
 def _with_snake_case_fields(features: DataFrame) -> DataFrame:
     """Of two properties that get the same name, the first is kept."""
-    names = F.transform(F.map_keys("fields"), lambda name: snake_case_of(name, split_acronyms=False))
+    names = grids.in_snake_case(F.map_keys("fields"))
     renamed = "transform(array_distinct(_names), n -> (n, map_values(fields)[int(array_position(_names, n)) - 1]))"
     named = with_computed(features, _names=names)
     return named.withColumn("fields", F.map_from_entries(F.expr(renamed))).drop("_names")
 
 
-def load_file(files: DataFrame, feed: Feed, name: str, table: str | None = None) -> Table:
+def load_file(
+    files: DataFrame,
+    feed: Feed,
+    name: str,
+    table: str | None = None,
+    *,
+    sheet: int | str = 1,
+    snake_case: bool = True,
+    layout: TextLayout = TextLayout(),
+) -> Table:
     """Stage the deliveries of one file name, read by its extension. The table is named after the file by default."""
     stem, _, extension = name.rpartition(".")
-    loaders = {"csv": load_csv, "xlsx": load_sheets, "geojson": load_geojson}
+    loaders = {
+        "csv": partial(load_csv, layout=layout),
+        "xlsx": partial(load_sheets, layout=layout, sheet=sheet),
+        "geojson": load_geojson,
+    }
     if extension.lower() not in loaders:
         raise ValueError(f"Cannot read {name!r}: the extension is not one of {sorted(loaders)}")
     deliveries = files.where(F.col("name") == name)
     if deliveries.isEmpty():
         raise FileNotFoundError(f"{name!r} has not been delivered")
-    loaders[extension.lower()](deliveries, feed, table or stem)
+    loaders[extension.lower()](deliveries, feed, table or stem, snake_case=snake_case)
     return feed.staging(table or stem)
-
-
-def _first_grids(files: DataFrame, encoding: str) -> DataFrame:
-    """One grid of text per file, with its ``rejected_rows``, or a ``problem`` that says why the file has none."""
-    is_csv, is_workbook = has_extension("csv"), has_extension("xlsx")
-    files = files.select("file_id", "name", "content")
-    texts = csv_grids(files.where(is_csv), encoding, snake_case=False, split_over=None)
-    texts = grids.without_ragged_records(texts.withColumn("rejected_rows", grids.ragged_count()))
-
-    sheets = grids.with_dates_as_text(sheet_grids(files.where(is_workbook), records_per_grid=SHEET_ROW_LIMIT))
-    # Cells to the right of the header get columns too.
-    width = F.expr("nvl(array_max(transform(records, r -> size(r.fields))), 0)")
-    header = F.zip_with("header", F.array_repeat(F.lit(""), width), F.nvl)
-    sheets = sheets.withColumns({"header": header, "rejected_rows": F.lit(0)}).drop("sheet_name")
-
-    read = texts.unionByName(sheets, allowMissingColumns=True)
-    read = read.withColumn("problem", F.coalesce("problem", F.when(F.size("header") == 0, "empty")))
-    return read.unionByName(_unsupported(files, is_csv | is_workbook), allowMissingColumns=True)
-
-
-def load_each_file(files: DataFrame, feed: Feed, folder: str, *, encoding: str = WINDOWS_1252) -> Table:
-    """Give every CSV file and every workbook's first sheet a table of its own, with types guessed from all its values.
-
-    The tables are Parquet datasets in ``folder``, named after the file and written in parallel. The staging table
-    'delivered_tables', which is returned, lists their locations and columns.
-    """
-    # File names repeat, so a hash of the id keeps each delivery's table apart.
-    delivery = F.concat_ws("_", file_stem(), F.substring(F.sha2(F.col("file_id").cast("string"), 256), 1, 16))
-    described = {
-        "table_name": F.concat(F.lit(feed.table_name("")), F.lower(F.regexp_replace(delivery, r"\W+", "_"))),
-        "row_count": F.expr("bigint(size(values[0]))"),
-        "null_counts": F.expr("transform(values, v -> bigint(size(v) - size(array_compact(v))))"),
-    }
-    with cached(_first_grids(files, encoding)) as read:
-        feed.quarantine("delivered_tables").overwrite(read.where("problem IS NOT NULL").select(*_PROBLEM))
-        tables = grids.with_guessed_columns(read.where("problem IS NULL")).withColumns(described)
-        written = write_each_as_dataset(tables, folder)
-    columns = written.select("*", F.posexplode(F.arrays_zip("column_names", "types", "null_counts"))).selectExpr(
-        "file_id",
-        "table_name",
-        "pos + 1 AS position",
-        "col.column_names AS column_name",
-        "col.types AS data_type",
-        "row_count",
-        "col.null_counts AS null_count",
-        "rejected_rows",
-        "location",
-    )
-    return stage(columns, feed, "delivered_tables")

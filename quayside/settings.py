@@ -1,6 +1,7 @@
 """From the plain values of a settings file to the arguments of a task, going by the task's type hints."""
 
-from collections.abc import Callable, Mapping
+import inspect
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import is_dataclass
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
@@ -42,6 +43,39 @@ def _chosen(choices: Mapping[str, Callable], given: Mapping) -> tuple[str, Calla
     raise ValueError(f"Expected one of the settings {list(choices)}, but found {list(given)}")
 
 
+def _hints(target: Callable) -> dict[str, object]:
+    hints = get_type_hints(target.__init__ if isinstance(target, type) else target)
+    return {name: hint for name, hint in hints.items() if name != "return"}
+
+
+def _concrete(hint: object, value: object) -> object:
+    """The type to build for a value: without 'or None', and for an interface the class that the value describes."""
+    if isinstance(hint, UnionType) and len(options := set(get_args(hint)) - {NoneType}) == 1:
+        (hint,) = options
+    return _chosen(_IMPLEMENTATIONS[hint], value)[1] if hint in _IMPLEMENTATIONS else hint
+
+
+def _has_own_settings(hint: object) -> bool:
+    return hint is Warehouse or (is_dataclass(hint) and hint is not Contract)
+
+
+def check_settings(target: Callable, given: Mapping, settings: Mapping) -> None:
+    """Fail on unknown and missing settings of a function or class, and of the classes that it takes. Reads no data."""
+    hints = _hints(target)
+    values = {name: settings[name] for name in _SHARED if name in settings} | {"spark": None, **given}
+    if unknown := set(given) - set(hints):
+        raise ValueError(f"{target.__name__} has no settings {sorted(unknown)}")
+    required = {name for name, found in inspect.signature(target).parameters.items() if found.default is found.empty}
+    if missing := required - set(values):
+        raise ValueError(f"{target.__name__} needs the settings {sorted(missing)}")
+    for name in hints.keys() & values.keys():
+        hint = _concrete(hints[name], values[name])
+        if get_origin(hint) in (Sequence, Collection) and isinstance(values[name], str):
+            raise ValueError(f"The setting {name!r} of {target.__name__} must be a list")
+        if _has_own_settings(hint):
+            check_settings(hint, values[name], settings)
+
+
 class Arguments:
     """Builds arguments in one session from one file."""
 
@@ -51,21 +85,16 @@ class Arguments:
 
     def for_call(self, target: Callable, given: Mapping) -> dict:
         """The keyword arguments of a function or class."""
-        hints = get_type_hints(target.__init__ if isinstance(target, type) else target)
-        if unknown := set(given) - set(hints):
-            raise ValueError(f"{target.__name__} has no settings {sorted(unknown)}")
+        check_settings(target, given, self._shared)
         values = {**self._shared, **given}
-        return {name: self._build(hint, values[name]) for name, hint in hints.items() if name in values}
+        return {name: self._build(hint, values[name]) for name, hint in _hints(target).items() if name in values}
 
     def _build(self, hint: object, value: object) -> object:
-        if isinstance(hint, UnionType) and len(options := set(get_args(hint)) - {NoneType}) == 1:
-            (hint,) = options
-        if hint in _IMPLEMENTATIONS:
-            _, hint = _chosen(_IMPLEMENTATIONS[hint], value)
+        hint = _concrete(hint, value)
         special = {Column: F.expr, Contract: read_contract, DataFrame: self._frame, Table: self._table}
         if hint in special:
             return special[hint](value)
-        if hint is Warehouse or is_dataclass(hint):
+        if _has_own_settings(hint):
             return hint(**self.for_call(hint, value))
         if get_origin(hint) is Mapping:
             return {name: self._build(get_args(hint)[1], inner) for name, inner in value.items()}

@@ -1,10 +1,12 @@
 """Many small tables, each with a schema of its own, written by one job."""
 
 from collections.abc import Iterator
+from itertools import chain, repeat, zip_longest
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.files import child_path, new_file, reachable_folder
@@ -21,28 +23,35 @@ _ARROW_TYPES = {
 }
 
 
-def write_each_as_dataset(tables: DataFrame, folder: str) -> DataFrame:
-    """Write each row of ``table_name``, ``header``, ``types`` and ``values`` as the Parquet dataset of that name.
+def _typed_table(part: dict, values: pa.ListScalar) -> pa.Table:
+    """A part may be narrower than its table; the columns that it lacks are null."""
+    names = unique_names(clean_name(name or "") for name, _ in zip_longest(part["header"], part["types"]))
+    texts = chain((column.values for column in values), repeat(pa.nulls(part["row_count"])))
+    return pa.table([text.cast(_ARROW_TYPES[kind]) for text, kind in zip(texts, part["types"])], names=names)
 
-    A Spark write has one schema, so it would take a job per table. Returns the rows without ``values``, and with the
-    cleaned ``column_names`` and the dataset's ``location``.
+
+def write_each_as_part(parts: DataFrame, folder: str) -> DataFrame:
+    """Write each row as file ``part_no`` of the Parquet dataset ``table_name``.
+
+    A Spark write has one schema, so it would take a job per table. A row has its table's ``header`` and ``types``, and
+    its own ``row_count`` and ``values``. Returns the rows without ``values``, and with the cleaned ``column_names``,
+    their ``null_counts`` and the dataset's ``location``.
     """
-    folder = reachable_folder(tables.sparkSession, folder)
+    folder = reachable_folder(parts.sparkSession, folder)
+    added = StructType.fromDDL("column_names array<string>, null_counts array<bigint>, location string")
+    schema = StructType([*parts.drop("values").schema, *added])
+    arrow_schema = to_arrow_schema(schema)
+
+    def write_part(part: dict, values: pa.ListScalar) -> dict:
+        table, location = _typed_table(part, values), child_path(folder, part["table_name"])
+        with new_file(f"{location}/part-{part['part_no']:09d}.parquet") as stream:
+            pq.write_table(table, stream)
+        null_counts = [column.null_count for column in table.columns]
+        return part | {"column_names": table.column_names, "null_counts": null_counts, "location": location}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            described = batch.drop_columns("values")
-            all_names, locations = [], []
-            for table, values in zip(described.to_pylist(), batch["values"]):
-                names = unique_names(clean_name(name or "") for name in table["header"])
-                columns = [texts.values.cast(_ARROW_TYPES[kind]) for texts, kind in zip(values, table["types"])]
-                location = child_path(folder, table["table_name"])
-                with new_file(f"{location}/part-00000.parquet") as stream:
-                    pq.write_table(pa.table(columns, names=names), stream)
-                all_names.append(names)
-                locations.append(location)
-            described = described.append_column("column_names", pa.array(all_names, pa.list_(pa.string())))
-            yield described.append_column("location", pa.array(locations, pa.string()))
-
-    added = StructType.fromDDL("column_names array<string>, location string")
-    return pinned(tables.mapInArrow(write, StructType([*tables.drop("values").schema, *added])))
+            written = map(write_part, batch.drop_columns("values").to_pylist(), batch["values"])
+            yield pa.RecordBatch.from_pylist(list(written), arrow_schema)
+
+    return pinned(parts.mapInArrow(write, schema))

@@ -7,10 +7,10 @@ regular expressions inside the JVM instead, and matched by name afterwards.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.names import column_named, snake_case_of
+from quayside.functions.names import column_named
 from quayside.functions.text import LATIN_1, WINDOWS_1252, decode_text, latin_1_as_windows_1252
 from quayside.operators.columns import with_computed
-from quayside.operators.grids import RECORDS_PER_GRID
+from quayside.operators.grids import RECORDS_PER_GRID, in_snake_case
 from quayside.session import shuffle_partitions, spread
 
 RAGGED = "_ragged_line"
@@ -52,7 +52,7 @@ def _in_portions(files: DataFrame, encoding: str, records_per_grid: int | None)
 
 
 def csv_grids(
-    files: DataFrame, encoding: str = WINDOWS_1252, *, snake_case: bool = True, split_over: int | None = 4 << 20
+    files: DataFrame, encoding: str = WINDOWS_1252, *, snake_case: bool = True, split_over: int = 4 << 20
 ) -> DataFrame:
     """Replace ``content`` by a grid's ``header`` and ``records``. Blank lines are skipped; the header is row 1.
 
@@ -63,13 +63,13 @@ def csv_grids(
         fields = F.transform(_fields(line), lambda field: F.when(field != "", field))
         return F.struct((F.col("_start") + index).alias("row_no"), fields.alias("fields"))
 
-    is_large = F.coalesce(F.length("content") > F.lit(split_over), F.lit(False))
+    is_large = F.coalesce(F.length("content") > split_over, F.lit(False))
     large = _in_portions(files.where(is_large), encoding, RECORDS_PER_GRID)
     dealt = large.repartition(shuffle_partitions(files.sparkSession), "file_id", "_start")
     portions = _in_portions(spread(files.where(~is_large)), encoding, None).union(dealt)
     header = _header(F.col("_header"))
     if snake_case:
-        header = F.transform(header, lambda name: snake_case_of(name, split_acronyms=False))
+        header = in_snake_case(header)
     parsed = with_computed(portions, header=header, records=F.transform("_lines", record))
     return parsed.drop("_header", "_start", "_lines")
 

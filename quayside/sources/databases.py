@@ -119,8 +119,9 @@ class ParquetFolder(_SparkDatabase):
 class JdbcDatabase:
     """SQL Server, PostgreSQL, Oracle, Db2 or any other database whose JDBC jar is on the class path.
 
-    ``split_by`` names a numeric or date column for each large table, as the database's SQL writes it. Such a table is
-    read over ``connections`` parallel ranges of that column. ``options`` are Spark's JDBC options, such as the user.
+    A table is read over ``connections`` parallel ranges of its first column if that is a whole number, as ids are.
+    ``split_by`` names another numeric or date column for a table or its query, as the database's SQL writes it, or ''
+    for one connection. Rows must not change that column during a read. ``options`` are Spark's JDBC options.
     """
 
     spark: SparkSession
@@ -133,7 +134,9 @@ class JdbcDatabase:
 
     def table(self, name: str) -> DataFrame:
         """A whole table. Spark sends filters and column choices to the database."""
-        return self._read_in_ranges(self._qualified(name), self.split_by.get(name))
+        relation = self._qualified(name)
+        column = self.split_by[name] if name in self.split_by else self._leading_id(relation)
+        return self._read_in_ranges(relation, column)
 
     def query(self, sql: str, table: str) -> DataFrame:
         """The result of a query that the database runs, split like the table that it loads."""
@@ -166,8 +169,14 @@ class JdbcDatabase:
         settings = {"fetchsize": self.batch_rows, "preferTimestampNTZ": True, **self.options, **options}
         return self.spark.read.format("jdbc").load(url=self.url, dbtable=relation, **settings)
 
+    def _leading_id(self, relation: str) -> str | None:
+        first = self._read(relation).schema[0]
+        is_whole = isinstance(first.dataType, T.IntegralType) or getattr(first.dataType, "scale", None) == 0
+        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return f"{quote}{first.name}{quote}" if is_whole and quote not in first.name else None
+
     def _read_in_ranges(self, relation: str, column: str | None) -> DataFrame:
-        if column is None:
+        if not column:
             return self._read(relation)
         bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation}) b"
         ((lowest, highest),) = self._read(bounds).collect()

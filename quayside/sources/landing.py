@@ -8,6 +8,9 @@ from quayside.operators.joins import lookup_join
 from quayside.session import pinned
 from quayside.sources.file_streams import file_stream
 
+# How a quarantine lists a file that could not be loaded.
+PROBLEM_COLUMNS = ["file_id", "name", "problem"]
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -29,6 +32,11 @@ def has_extension(extension: str, any_case: bool = True) -> Column:
     return (F.lower("name") if any_case else F.col("name")).endswith(f".{extension}")
 
 
+def unsupported_files(files: DataFrame, supported: Column) -> DataFrame:
+    """The files that fail a test of their extension, as problems."""
+    return files.where(~supported).withColumn("problem", F.lit("unsupported extension")).select(*PROBLEM_COLUMNS)
+
+
 def file_stem() -> Column:
     """A file's name without its extension."""
     return F.regexp_replace("name", r"\.[^.]*\z", "")

@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -99,6 +100,19 @@ def test_jdbc_tables_are_read_in_ranges_with_the_mark_pushed_down(frame, feed, j
     staged.append(frame("WORD string", [("longer than the source's column",)]))
 
 
+@pytest.mark.parametrize(
+    ("schema", "split_by", "tasks"),
+    [("`Visit no` int", {}, 4), ("n decimal(9, 0)", {}, 4), ("n int", {"T": ""}, 1), ("n double", {}, 1)],
+)
+def test_a_leading_id_splits_the_read_by_default(frame, jdbc, schema, split_by, tasks):
+    ids = list(zip([None, *range(20)]))
+    layout = frame(schema, []).schema
+    jdbc.recreate("T", frame("n int", ids).toDF(*layout.names).to(layout))
+    read = replace(jdbc, split_by=split_by, connections=4).table("T")
+    assert read.rdd.getNumPartitions() == tasks
+    assert_rows(read, ids)
+
+
 def test_export_recreates_a_table_under_upper_case_names(frame, feed, jdbc):
     table = feed.warehouse.table(REPORTING, "pay")
     for rows in ([("old", "old")], [("é😀" * 127, "x" * 20_000), (None, "")]):

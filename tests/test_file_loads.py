@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.columns import is_long_text
 from quayside.operators.contracts import Contract
-from quayside.operators.grids import named_cells
+from quayside.operators.grids import RECORDS_PER_GRID, named_cells
 from quayside.plans import file_loads
+from quayside.plans.delivered_tables import load_each_file
 from quayside.sources.csv_files import csv_grids
 from quayside.sources.landing import scan_folder
 from quayside.sources.workbooks import ALL_SHEETS, sheet_grids
@@ -169,7 +170,7 @@ def test_each_file_gets_a_table_with_guessed_types(spark, delivered, feed, tmp_p
         "ragged",
     ]
     files = delivered(("a.csv", "\n".join(lines).encode()), ("a.xlsx", INVOICES), ("a.csv", b""), ("a.txt", b"x"))
-    listed = file_loads.load_each_file(files, feed, str(tmp_path)).read()
+    listed = load_each_file(files, feed, str(tmp_path)).read()
     assert_rows(listed.select("file_id", "row_count", "rejected_rows").distinct(), [(1, 2, 1), (2, 2, 0)])
     assert_rows(feed.quarantine("delivered_tables").read().select("file_id"), [(3,), (4,)])
 
@@ -180,3 +181,28 @@ def test_each_file_gets_a_table_with_guessed_types(spark, delivered, feed, tmp_p
     second = (-2, "15213", 2.5, False, None, datetime(2024, 3, 10, 2, 30, 0, 500_000), "2024-02-30", None)
     assert_rows(tables[1], [first, second])
     assert_rows(tables[2].select("paid_dia"), [("2024-08-16 12:00:00",), ("45520",)])
+
+
+def test_the_last_row_of_a_long_file_decides_the_types_of_all_its_parts(spark, delivered, feed, tmp_path, either_join):
+    last = RECORDS_PER_GRID + 2
+    rows = {1: text_cell("A1", "n")} | {n: number_cell(f"A{n}", n) for n in range(2, last)}
+    rows[last] = number_cell(f"A{last}", 0.5) + text_cell(f"B{last}", "true")
+    listed = load_each_file(delivered(("a.xlsx", workbook({"S": rows}))), feed, str(tmp_path)).read()
+    described = listed.select("column_name", "data_type", "row_count", "null_count")
+    assert_rows(described, [("n", "double", last - 1, 0), ("x", "boolean", last - 1, last - 2)])
+    assert len(list(tmp_path.glob("*/part-*"))) == 2
+    assert_rows(spark.read.parquet(listed.first().location), [*((n, None) for n in range(2, last)), (0.5, True)])
+
+
+def test_one_table_from_several_files_can_have_its_types_guessed(delivered, feed):
+    header = "Note,Zip,Fee,Count,Day,Huge,None\n"
+    lines = ["a,15213,1,2,2024-02-29,0.5,", "b,01234,2.5,,,1234567890123456,"]
+    files = delivered(*[("a.csv", (header + line).encode()) for line in lines])
+    staged = file_loads.load_file(files, feed, "a.csv", layout=file_loads.TextLayout(True, ["note"])).read()
+    assert [kind for _, kind in staged.dtypes[2:]] == ["string", "double", "bigint", "date", *["string"] * 3]
+    first = (1, 2, "15213", 1.0, 2, date(2024, 2, 29), "0.5", None, "a")
+    assert_rows(staged, [first, (2, 2, "01234", 2.5, None, None, "1234567890123456", None, "b")])
+
+    layout = file_loads.TextLayout(guess_types=True)
+    staged = file_loads.load_file(delivered(("b.xlsx", INVOICES)), feed, "b.xlsx", sheet="Second", layout=layout)
+    assert_rows(staged.read().select("sum", "unnamed_1", "approver"), [(7, True, " A & B")])
