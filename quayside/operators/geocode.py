@@ -83,8 +83,8 @@ def top_candidates(replies: DataFrame) -> DataFrame:
 
 
 def address_pairs(rows: DataFrame, id_column: str, address: Column) -> DataFrame:
-    """The distinct pairs of id and ``full_address``. Rows without an id are skipped."""
-    return rows.where(F.isnotnull(id_column)).select(id_column, address.alias("full_address")).distinct()
+    """Each row's id and ``full_address``. Rows without an id are skipped."""
+    return rows.where(F.isnotnull(id_column)).select(id_column, address.alias("full_address"))
 
 
 def geocode(rows: DataFrame, provider: Provider) -> DataFrame:

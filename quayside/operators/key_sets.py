@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from quayside.functions.names import column_named
 from quayside.operators.broadcasts import broadcast_limit, total_bytes
-from quayside.operators.joins import all_present, distinct_keys, equi_join, lookup_join
+from quayside.operators.joins import all_present, count_by_side, distinct_keys, equi_join, lookup_join
+from quayside.session import pinned
 
 # Types whose values come back from text exactly, in any time zone.
 _RANGE_TYPES = (T.IntegralType, T.DateType, T.TimestampNTZType)
@@ -48,8 +49,16 @@ class KeySet:
         return self._join(stored, self.distinct, "anti")
 
     def unseen(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Those of the set's own rows whose key the stored table lacks."""
-        return self._join(rows, distinct_keys(self.candidates(stored), self._keys), "anti")
+        """Those of the set's own rows whose key the stored table lacks.
+
+        A large set, such as a whole source table, usually has few such keys. They are found by shuffling keys alone.
+        """
+        known, keys = self.candidates(stored), self._keys
+        if self.is_small:
+            return self._join(rows, distinct_keys(known, keys), "anti")
+        sides = count_by_side(rows, known if self._nulls_match else known.where(all_present(keys)), keys)
+        new_keys = pinned(sides.where("side = 'left_only'").select(*map(column_named, keys)))
+        return KeySet(new_keys, keys, nulls_match=True).matching(rows)
 
     def look_up(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Add to the set's own rows the columns of a stored table that has one row of a few numbers per key."""

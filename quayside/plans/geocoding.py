@@ -31,7 +31,7 @@ def fallback_table(feed: Feed, table: str) -> Table:
 
 
 def _untried(pairs: DataFrame, side: Table, id_column: str) -> DataFrame:
-    return unseen_rows(pairs, side.read(), [id_column]) if side.exists() else pairs
+    return (unseen_rows(pairs, side.read(), [id_column]) if side.exists() else pairs).distinct()
 
 
 def geocode_addresses(
@@ -50,7 +50,7 @@ def geocode_addresses(
     """
     side = geocode_table(feed, table)
     pairs = address_pairs(source.table(table), id_column, address)
-    with cached(pairs if refresh else _untried(pairs, side, id_column)) as backlog:
+    with cached(pairs.distinct() if refresh else _untried(pairs, side, id_column)) as backlog:
         if not backlog.isEmpty():
             side.write(geocode(backlog, provider), "overwrite" if refresh else "append")
     return side
@@ -66,7 +66,7 @@ def geocode_changes(
     side = geocode_table(feed, table)
     if not side.exists():
         return geocode_addresses(source, feed, table, id_column, address, provider)
-    with cached(address_pairs(source.table(table), id_column, address)) as pairs:
+    with cached(address_pairs(source.table(table), id_column, address).distinct()) as pairs:
         changed = pinned(unseen_rows(pairs, side.read(), pairs.columns))
         if not changed.isEmpty():
             backlog = KeySet(changed, [id_column]).matching(pairs)
@@ -82,7 +82,7 @@ def geocode_misses(
     if not first.exists():
         return side
     misses = first.read().where("latitude IS NULL").where(where or "true")
-    with cached(_untried(misses.select(id_column, "full_address").distinct(), side, id_column)) as backlog:
+    with cached(_untried(misses.select(id_column, "full_address"), side, id_column)) as backlog:
         if not backlog.isEmpty():
             side.append(locate_points(geocode(backlog, provider), regions))
     return side

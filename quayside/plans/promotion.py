@@ -83,6 +83,8 @@ def promote_overwrite(
     """Make each staging table the master, schema included. This is a rename; no row is copied."""
     if key and key.expression:
         raise ValueError("An overwrite takes staging as it is, so it cannot compute a key")
+    for table in tables:
+        feed.table(zone, table).finish_move()
     done = []
     for staging, master in _pending(feed, tables, key, required, zone):
         counts = Promotion(str(master), master.read().count() if master.exists() else 0, staging.read().count())

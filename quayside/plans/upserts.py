@@ -64,8 +64,8 @@ def upsert_newer(
     if not table.exists():
         table.append(newest, change)
         return
-    arrived = rows.groupBy(*keys).agg(F.max(version).alias("arrived"))
-    known = KeySet(rows, keys).matching(table.read()).groupBy(*keys).agg(F.max(version).alias("stored"))
+    arrived = pinned(rows.groupBy(*keys).agg(F.max(version).alias("arrived")))
+    known = KeySet(arrived, keys).matching(table.read()).groupBy(*keys).agg(F.max(version).alias("stored"))
     both = pinned(arrived.join(known, list(keys)))
     accepted = KeySet(both.where("arrived < stored"), keys).others(newest)
     outdated = KeySet(both.where("arrived >= stored" if whole_versions else "arrived > stored"), keys)

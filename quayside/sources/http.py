@@ -132,6 +132,7 @@ class Client:
     def _paced(self, url: str) -> tuple[int | None, str | None]:
         started = time.monotonic()
         answer = self.connection(url)
-        if self.requests_per_second:
-            time.sleep(max(0.0, self.max_concurrent / self.requests_per_second - (time.monotonic() - started)))
+        interval = self.max_concurrent / self.requests_per_second if self.requests_per_second else 0
+        if (pause := started + interval - time.monotonic()) > 0:
+            time.sleep(pause)
         return answer

@@ -6,7 +6,9 @@ staging table become the master without copying it. ``staging.x`` is the catalog
 Parquet tables have no transactions, so every table is partitioned by a hidden column, the slice. A write only ever adds
 slices. One change of a table property then shows them and hides the slices they replace. That makes a change all or
 nothing, lets an upsert rewrite only the slices it touches, and lets a restarted task see what it has already done.
-Each table may have one writer at a time.
+
+A whole new table is written under a second name, and takes over when the old one is dropped. Each table may have one
+writer at a time, and any number of readers.
 """
 
 import hashlib
@@ -16,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -216,14 +219,21 @@ class Table:
         """Make this table the target, in the same warehouse, without copying a row."""
         if target.warehouse.database != self.warehouse.database:
             raise ValueError("Tables can be moved only within a warehouse")
-        target._state()
+        # A replacement that only lacks its new name is the target's sole copy, and must not be dropped as a leftover.
+        target._adopt_incoming()
         self.spark.sql(f"DROP TABLE IF EXISTS {target._incoming}")
         self.spark.sql(f"ALTER TABLE {self._current} RENAME TO {target._incoming}")
         target._swap_in()
 
+    def finish_move(self) -> None:
+        """Complete a move to this table that was stopped after the moved table had left its old place."""
+        if self._stored_state(self._incoming):
+            self._swap_in()
+
     def drop(self) -> None:
         """Take the table out of the catalog."""
         if self.exists():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._incoming}")
             self.spark.sql(f"DROP TABLE {self._current}")
 
     def _stored_state(self, identifier: str) -> _State | None:
@@ -234,10 +244,10 @@ class Table:
         return state if state.version else None
 
     def _state(self) -> _State | None:
-        """The committed state, after finishing a swap that a stopped task left half done."""
-        if self._stored_state(self._incoming):
-            self._swap_in()
-        return self._stored_state(self._current)
+        state = self._stored_state(self._current)
+        if state is None and self._adopt_incoming():
+            return self._stored_state(self._current)
+        return state
 
     def _existing_state(self) -> _State:
         state = self._state()
@@ -246,8 +256,24 @@ class Table:
         return state
 
     def _swap_in(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._current}")
-        self.spark.sql(f"ALTER TABLE {self._incoming} RENAME TO {self._current}")
+        """Dropping the old table is what makes a replacement count. Only a writer may do it."""
+        if self.spark.catalog.tableExists(self._current) and self.spark.catalog.tableExists(self._incoming):
+            self.spark.sql(f"DROP TABLE {self._current}")
+        self._adopt_incoming()
+
+    def _adopt_incoming(self) -> bool:
+        """Give a complete replacement the table's name if that is free, and tell whether the name is then in use.
+
+        This destroys nothing, so readers do it too, and it does not matter who comes first.
+        """
+        in_catalog = self.spark.catalog.tableExists
+        try:
+            if not in_catalog(self._current) and self._stored_state(self._incoming):
+                self.spark.sql(f"ALTER TABLE {self._incoming} RENAME TO {self._current}")
+        except AnalysisException:
+            if not in_catalog(self._current):
+                raise
+        return in_catalog(self._current)
 
     def _create(self, identifier: str, rows: DataFrame, change: Change | None = None) -> None:
         state = _State()

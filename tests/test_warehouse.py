@@ -97,6 +97,25 @@ def test_a_missing_master_is_created_and_a_missing_staging_table_skipped(seeded,
     assert_rows(feed.table(REPORTING, "t").read(), NEW)
 
 
+@pytest.mark.parametrize(("changes", "visible"), [(2, OLD), (3, NEW)])
+def test_a_reader_in_the_middle_of_a_move_drops_nothing(spark, seeded, monkeypatch, changes, visible):
+    feed, statements, run_statement = seeded(), [], spark.sql
+    with pytest.raises(Stopped):
+        promote_overwrite(stopping(feed, changes), ["t"])
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run_statement(statement))
+    assert_rows(feed.master("t").read(), visible)
+    assert not [statement for statement in statements if "DROP" in statement]
+
+
+def test_a_dropped_table_does_not_come_back_from_a_stopped_overwrite(frame, seeded):
+    feed = seeded(staging=None)
+    with pytest.raises(Stopped, match="DROP TABLE `"):
+        stopping(feed, 3).master("t").overwrite(frame(ROW, NEW))
+    assert_rows(feed.master("t").read(), OLD)
+    feed.master("t").drop()
+    assert not feed.master("t").exists() and catalog_tables(feed) == []
+
+
 def test_a_required_table_without_a_new_key_is_refused(seeded):
     changed = [(1, "changed"), (None, "changed")]
     feed = seeded(staging=changed)
