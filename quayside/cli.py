@@ -24,6 +24,7 @@ from quayside.plans import (
     portal_loads,
     promotion,
     refresh,
+    reports,
     transfers,
     validation,
 )
@@ -56,6 +57,8 @@ TASKS = (
     validation.fix_dates,
     validation.write_contract,
     validation.validate,
+    reports.report_columns,
+    reports.report_changes,
     promotion.promote_overwrite,
     promotion.promote_append,
     promotion.promote_replace,
@@ -75,7 +78,9 @@ TASKS = (
     geocoding.geocode_changes,
     geocoding.geocode_misses,
     geocoding.report_failures,
+    geocoding.report_suggestions,
     geocoding.report_coverage,
+    geocoding.report_regions,
     notices.queue_digests,
     loads.append_stream,
     loads.upsert_stream,

@@ -21,7 +21,10 @@ _RANGE_TYPES = (T.IntegralType, T.DateType, T.TimestampNTZType)
 
 
 class KeySet:
-    """The keys of some rows, measured in one scan. A key with a null part matches nothing unless ``nulls_match``."""
+    """The keys of some rows, measured in one scan. The rows are read again later, and must not change meanwhile.
+
+    A key with a null part matches nothing unless ``nulls_match`` is set.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
         values = (rows if nulls_match else rows.where(all_present(keys))).select(*map(column_named, keys))

@@ -12,6 +12,7 @@ from quayside.files import child_path
 from quayside.operators.geocode import NO_PROVIDER, Provider, address_pairs, failures_with_sources, geocode
 from quayside.operators.joins import lookup_join
 from quayside.operators.key_sets import KeySet, unseen_rows
+from quayside.operators.near_matches import suggest_addresses
 from quayside.operators.spatial import locate_points
 from quayside.plans.upserts import upsert
 from quayside.session import cached, pinned
@@ -107,6 +108,28 @@ def report_failures(
     return report
 
 
+def report_suggestions(feed: Feed, table: str, address_points: DataFrame, *, max_edits: int = 2) -> Table:
+    """Report as '{table}_suggestions' the closest registered address for each of the first provider's misses."""
+    misses = geocode_table(feed, table).read().where("latitude IS NULL")
+    report = feed.table(REPORTING, f"{table}_suggestions")
+    report.overwrite(suggest_addresses(misses, address_points, max_edits))
+    return report
+
+
+def report_regions(
+    source: Database,
+    feed: Feed,
+    table: str,
+    regions: DataFrame,
+    *,
+    coordinates: Sequence[str] = ("longitude", "latitude"),
+) -> Table:
+    """Report as '{table}_regions' every row of a table with the columns of the region in which its point lies."""
+    report = feed.table(REPORTING, f"{table}_regions")
+    report.overwrite(locate_points(source.table(table), regions, *coordinates))
+    return report
+
+
 def report_coverage(
     rows: DataFrame, feed: Feed, table: str, id_column: str, first: Provider, fallback: Provider, regions: DataFrame
 ) -> Table:

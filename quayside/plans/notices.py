@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.operators.catalog_links import TABLE_KEY, linked_tables, small_table_columns
 from quayside.operators.checks import require_unique
 from quayside.operators.digests import DEFAULT_TEMPLATE, steward_digests
+from quayside.operators.key_sets import KeySet
 from quayside.session import cached
 from quayside.sources.catalog import records_by_collection
 from quayside.warehouse import Table
@@ -37,8 +38,10 @@ def queue_digests(
 ) -> None:
     """Queue for every steward with an address, unless already notified, one message that links their flagged tables."""
     columns = small_table_columns(flagged, records_by_collection(catalog_responses, "columns"))
-    with cached(linked_tables(flagged, records_by_collection(catalog_responses, "tables"))) as tables:
-        require_unique(tables, TABLE_KEY)
+    linked = linked_tables(flagged, records_by_collection(catalog_responses, "tables"))
+    with cached(linked):
+        require_unique(linked, TABLE_KEY)
+        tables = KeySet(ledger.read(), ["steward"]).others(linked) if ledger.exists() else linked
         emails = tables.groupBy("steward").agg(F.min("steward_email").alias("email")).where("email IS NOT NULL")
         digests = steward_digests(tables.join(columns, TABLE_KEY, "left"), base_url, template)
         messages = digests.join(emails, "steward").select(

@@ -1,5 +1,6 @@
 """Spreadsheet exports. Spark renders and groups the rows; each task zips its own workbooks."""
 
+import logging
 import re
 from collections.abc import Iterator
 from itertools import chain, count, groupby, islice
@@ -24,9 +25,13 @@ from quayside.sinks.xlsx import DATE_STYLE, ROW_NUMBER, TIME_STYLE, column_lette
 from quayside.sources.landing import has_extension, scan_folder
 from quayside.sources.workbooks import sheet_grids
 
+log = logging.getLogger(__name__)
+
 # A sheet's rows below the header.
 SHEET_ROW_LIMIT = 1_048_575
 
+_FILES_NAMED = 20
+_FILE_NAME = r"([^/ ]*)(?: \(([0-9]+)\))?\.xlsx\z"
 _ROW = f'<row r="{ROW_NUMBER}">%s</row>'
 _TEXT_CONTENT = 't="inlineStr"><is><t xml:space="preserve">%s</t></is>'
 
@@ -54,15 +59,25 @@ def _cell(index: int, column: T.StructField) -> Column:
     return F.concat(F.lit(before), value.cast("string"), F.lit(after))
 
 
-def _refuse_existing(workbooks: DataFrame, folder: str) -> None:
-    if not file_exists(folder):
-        return
-    present = workbooks.sparkSession.read.format("binaryFile").load(folder, pathGlobFilter="*.xlsx")
-    names = present.select(F.expr("split_part(path, '/', -1) AS file_name"))
-    first_files = workbooks.select(F.concat(percent_encode(F.col("workbook")), F.lit(".xlsx")).alias("file_name"))
-    clash = names.join(first_files.distinct(), "file_name", "semi").first()
-    if clash:
-        raise TableExists(f"{folder} already holds {clash.file_name}")
+def _file_name(workbook: str, part_no: int) -> str:
+    return quote(workbook, safe="") + (f" ({part_no}).xlsx" if part_no > 1 else ".xlsx")
+
+
+def _existing_files(workbooks: DataFrame, folder: str) -> DataFrame:
+    """``workbook`` and ``part_no`` of the files that a folder holds for the workbooks."""
+    listing = workbooks.sparkSession.read.format("binaryFile").load(folder, pathGlobFilter="*.xlsx")
+    stem, number = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2))
+    present = listing.select(stem.alias("stem"), F.coalesce(number.try_cast("bigint"), F.lit(1)).alias("part_no"))
+    stems = workbooks.select("workbook").distinct().withColumn("stem", percent_encode(F.col("workbook")))
+    return present.join(stems, "stem").select("workbook", "part_no")
+
+
+def _warn_of_outdated_files(written: DataFrame, folder: str) -> None:
+    """Such files are not removed, because a person's own copy of a workbook is named in the same way."""
+    outdated = _existing_files(written, folder).join(written, ["workbook", "part_no"], "anti").take(_FILES_NAMED)
+    if outdated:
+        names = [_file_name(*file) for file in outdated]
+        log.warning("%s still holds continuation files that this export did not write, such as %s", folder, names)
 
 
 def _in_shares(rows: DataFrame, sheet_rows: int) -> DataFrame:
@@ -88,13 +103,14 @@ def write_workbooks(
 
     A workbook with more than ``sheet_rows`` rows continues in 'name (2).xlsx' and so on, and one with several times as
     many is shared among tasks. Files of the same name are replaced, or without ``overwrite`` refused before anything is
-    written. Other files in the folder are left alone.
+    written. Other files are left alone, with a warning for those that continue a workbook which is now shorter.
     """
     if not re.fullmatch(r"[^\[\]:*?/\\]{1,31}", sheet_name):
         raise ValueError(f"{sheet_name!r} is not a valid sheet name")
     folder = reachable_folder(rows.sparkSession, folder)
-    if not overwrite:
-        _refuse_existing(rows, folder)
+    folder_existed = file_exists(folder)
+    if folder_existed and not overwrite and (clash := _existing_files(rows, folder).first()):
+        raise TableExists(f"{folder} already holds {_file_name(*clash)}")
 
     columns = rows.drop("workbook").schema
     titles = (_cell_layout(index, _TEXT_CONTENT) % escape(name) for index, name in enumerate(columns.names))
@@ -107,14 +123,17 @@ def write_workbooks(
         for (workbook, share, share_count), group in groupby(records, key=itemgetter(0, 1, 2)):
             pending = map(itemgetter(3), group)
             for first, part_no in zip(pending, count(share + 1, share_count)):
-                path = child_path(folder, quote(workbook, safe="") + (f" ({part_no}).xlsx" if part_no > 1 else ".xlsx"))
+                path = child_path(folder, _file_name(workbook, part_no))
                 sheet = chain([header, first], islice(pending, sheet_rows - 1))
                 with new_file(path) as stream:
                     row_count = write_workbook(stream, sheet_name, sheet) - 1
                 written = {"workbook": workbook, "part_no": part_no, "path": path, "row_count": row_count}
                 yield pa.RecordBatch.from_pylist([written])
 
-    return pinned(rendered.mapInArrow(write_files, "workbook string, part_no bigint, path string, row_count bigint"))
+    files = pinned(rendered.mapInArrow(write_files, "workbook string, part_no bigint, path string, row_count bigint"))
+    if folder_existed:
+        _warn_of_outdated_files(files, folder)
+    return files
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """Databases to load from and export to: a JDBC connection, or tables that Spark stores itself."""
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -61,14 +62,25 @@ def fill_placeholder(sql: str, literal: str | None) -> str:
     return _PLACEHOLDER_OR_OTHER_TEXT.sub(fill, sql)
 
 
-class _SparkDatabase:
+class _SparkDatabase(ABC):
     """Runs queries in Spark SQL without registering views that other jobs of the session would see."""
 
+    @abstractmethod
+    def table(self, name: str) -> DataFrame:
+        """The table of that name."""
+
+    def table_names(self) -> list[str]:
+        """The tables that a query may join to the one that it loads."""
+        return []
+
     def query(self, sql: str, table: str) -> DataFrame:
-        """The result of a query over the table, and over any catalog tables that it names."""
-        rows = self.table(table)
+        """The result of a query over the source's tables, and over any catalog tables that it names."""
+        words = set(re.findall(r"\w+", sql.lower()))
+        names = [name for name in self.table_names() if name.lower() in words] or [table]
+        frames = {f"table_{number}": self.table(name) for number, name in enumerate(names)}
+        views = ", ".join(f"{quoted(name)} AS (FROM {{{slot}}})" for name, slot in zip(names, frames))
         text = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-        return rows.sparkSession.sql(f"WITH {quoted(table)} AS (FROM {{rows}}) SELECT * FROM ({text}\n)", rows=rows)
+        return frames["table_0"].sparkSession.sql(f"WITH {views} SELECT * FROM ({text}\n)", **frames)
 
     def literal(self, mark: Mark) -> str:
         """A value as a constant in Spark SQL."""
@@ -85,6 +97,10 @@ class NamedFrames(_SparkDatabase):
         """The frame of that name."""
         return self.frames[name]
 
+    def table_names(self) -> list[str]:
+        """The names of all frames."""
+        return list(self.frames)
+
 
 @dataclass(frozen=True)
 class WarehouseZone(_SparkDatabase):
@@ -98,6 +114,11 @@ class WarehouseZone(_SparkDatabase):
         """The table of that name."""
         return self.warehouse.table(self.zone, self.prefix + name).read()
 
+    def table_names(self) -> list[str]:
+        """The names of the zone's tables that have the prefix, without it."""
+        names, prefix = self.warehouse.table_names(self.zone), self.prefix.lower()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
 
 @dataclass(frozen=True)
 class ParquetFolder(_SparkDatabase):

@@ -88,6 +88,13 @@ class Warehouse:
         """A handle on a table, whether or not it exists."""
         return Table(self, zone, name)
 
+    def table_names(self, zone: str) -> list[str]:
+        """The names of a zone's tables, including any whose first write is still under way."""
+        prefix = f"{zone.lower()}__"
+        listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
+        names = [row.tableName for row in listed if not row.isTemporary]
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -11,7 +11,7 @@ from quayside import TableExists
 from quayside.plans.exports import export_csv, export_points, export_to_folder
 from quayside.plans.extracts import extend_extract, publish_extract
 from quayside.sinks.workbooks import read_workbooks, write_workbooks
-from quayside.sources.databases import NamedFrames
+from quayside.sources.databases import NamedFrames, WarehouseZone
 from tests.support import assert_rows, rows_of
 from tests.workbook_samples import read_sheets
 
@@ -42,6 +42,15 @@ def test_blank_nulls_in_a_single_column_keep_their_rows(spark, frame, tmp_path):
     assert_rows(export.read(spark), [(None,), (None,), ("NA",), (" ",)])
 
 
+def test_a_query_can_join_the_tables_of_a_zone(spark, frame, feed, tmp_path):
+    feed.master("sites").overwrite(frame("id int, name string", [(1, "Oak"), (2, "Ash")]))
+    feed.master("sites_g").overwrite(frame("id int, latitude double", [(1, 2.5)]))
+    feed.staging("sites_g").overwrite(frame("id int, latitude double", [(2, 0.0)]))
+    source = WarehouseZone(feed.warehouse, "master", prefix="works_ops_")
+    export = export_csv(source, "located", str(tmp_path), query="SELECT * FROM Sites JOIN sites_g USING (id)")
+    assert_rows(export.read(spark), [(1, "Oak", 2.5)])
+
+
 @pytest.mark.parametrize("name", ["..", ".", "a/b"])
 def test_an_export_cannot_leave_its_folder(frame, tmp_path, name):
     with pytest.raises(ValueError, match="plain file name"):
@@ -78,7 +87,7 @@ def test_workbook_values_come_back_unchanged(spark, frame, tmp_path):
     assert (sheet[1][1], sheet[2][4]) == (("a <b> 100%", False), ("45351", True))
 
 
-def test_a_large_workbook_continues_in_further_files(spark, tmp_path):
+def test_a_large_workbook_continues_in_further_files(spark, tmp_path, caplog):
     rows = spark.range(0, 121, 1, 4).selectExpr("if(id < 10, 'full', if(id < 21, 'over', 'huge')) AS workbook", "id")
     written = rows_of(write_workbooks(rows, str(tmp_path), sheet_rows=10).select("workbook", "part_no", "row_count"))
     assert sorted(file for file in written if file[0] != "huge") == [("full", 1, 10), ("over", 1, 10), ("over", 2, 1)]
@@ -86,6 +95,10 @@ def test_a_large_workbook_continues_in_further_files(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == len(written)
     assert_rows(read_workbooks(spark, str(tmp_path), rows.select("id").schema), rows_of(rows))
 
+    write_workbooks(rows.where("id < 20"), str(tmp_path), sheet_rows=10)
+    assert "['over (2).xlsx']" in caplog.text
+    assert len(list(tmp_path.iterdir())) == len(written)
+
 
 def test_existing_files_are_replaced_or_refused(spark, frame, tmp_path):
     def export(rows, **options):

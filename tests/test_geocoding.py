@@ -11,7 +11,14 @@ from quayside.functions.geometry import GEOMETRY
 from quayside.jobs import addresses
 from quayside.operators import geocode
 from quayside.operators.near_matches import suggest_addresses
-from quayside.plans.geocoding import geocode_addresses, geocode_changes, geocode_misses, report_failures
+from quayside.plans.geocoding import (
+    geocode_addresses,
+    geocode_changes,
+    geocode_misses,
+    report_failures,
+    report_regions,
+    report_suggestions,
+)
 from quayside.sources.databases import NamedFrames
 from tests.support import assert_rows, raw_rows, rows_of
 
@@ -98,6 +105,20 @@ def test_failure_report(frame, feed, run, tmp_path):
     assert lines == {"id,full_address,status", "2,Oak,open", "4,Yew,NA"}
 
 
+def test_suggestions_are_reported_for_stored_misses(frame, feed, run):
+    run([(1, "1 Elm"), (2, "2 Oka St"), (3, "2 OKA St"), (4, "nowhere")])
+    report = report_suggestions(feed, "t", frame(POINT, [(8, "2 OAK ST", 0.0, 0.0)]))
+    assert_rows(report.read(), [("2 oka st", 2, 8, "2 OAK ST", 2), ("nowhere", 1, None, None, None)])
+
+
+def test_rows_get_the_lowest_of_several_copies_of_a_region(frame, feed):
+    triangle = {"type": "Polygon", "coordinates": "[[[0, 0], [4, 0], [0, 4], [0, 0]]]"}
+    regions = frame(f"shape_id int, geometry {GEOMETRY}, county string", [(9, triangle, "Ben"), (7, triangle, "Zol")])
+    source = NamedFrames({"t": frame("x int, y int", [(1, 1), (9, 9), (1, None)])})
+    report = report_regions(source, feed, "t", regions, coordinates=["x", "y"])
+    assert_rows(report.read(), [(1, 1, 7, "Zol"), (9, 9, None, None), (1, None, None, None)])
+
+
 def test_reply_outcomes(frame):
     found, error = reply({"x": 1, "y": 2.5}, {"x": 0, "y": 0}), '{"error": {"code": 498}}'
     cases = [

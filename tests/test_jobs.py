@@ -1,5 +1,6 @@
 """The ready-made jobs on the raw tables."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 
 from quayside.jobs import addresses, audits, deliveries, exports, layers, masters, places, portals, stewards
 from quayside.sources.file_streams import LIMIT_SETTING
-from tests.support import assert_matches_sql, assert_rows, raw_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, plan_of, raw_rows, rows_of, run_sql
 from tests.test_catalog import link_texts
 
 SPECIFIED = {
@@ -69,7 +70,9 @@ SPECIFIED = {
 
 @pytest.mark.parametrize("job", SPECIFIED)
 def test_job_equals_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, SPECIFIED[job])
+    result = job(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, data_dir, SPECIFIED[job])
 
 
 STREAMED_TABLES = {

@@ -1,3 +1,4 @@
+import random
 from itertools import count
 
 import pytest
@@ -156,6 +157,19 @@ def test_an_upsert_rewrites_only_the_slices_that_hold_a_staged_key(frame, seeded
     assert_rows(master.read(), [(1, "x"), (2, "c"), (None, "d"), (7, "untouched")])
 
 
+def test_random_upserts_over_many_slices_equal_a_list_in_python(frame, seeded, monkeypatch):
+    monkeypatch.setattr("quayside.warehouse.TASKS_PER_SLICE", 1)
+    chance, feed, expected = random.Random(3), seeded(None, None), []
+    for load in range(4):
+        staged = [(chance.choice([None, 0, 0, *range(20)]), f"load {load}") for _ in range(12)]
+        feed.staging("t").overwrite(frame(ROW, staged))
+        (promotion,) = promote_replace(feed, ["t"], KEY)
+        kept = [(key, value) for key, value in expected if key is None or key not in dict(staged)]
+        assert (promotion.deleted, promotion.inserted) == (len(expected) - len(kept), len(staged))
+        expected = kept + staged
+    assert_rows(feed.master("t").read(), expected)
+
+
 def test_a_computed_key_is_never_copied_from_staging(seeded):
     feed = seeded(master=[(1, "a"), (2, "bb")], staging=[(2, "x"), (2, None)])
     promote_replace(feed, ["t"], Key(["k"], "length(v)"))
