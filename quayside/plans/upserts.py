@@ -39,7 +39,7 @@ def upsert(
     if not table.exists():
         table.append(rows, change)
         return 0
-    stored, arrived = table.read_with_slices(), rows
+    stored, arrived = table.read_with_slices(), table.fitted(rows.select(*map(column_named, keys)))
     if ignore_case:
         folded = {f"_folded_{key}": F.lower(F.rtrim(column_named(key).cast("string"))) for key in keys}
         stored, arrived, keys = stored.withColumns(folded), arrived.withColumns(folded), list(folded)

@@ -21,9 +21,10 @@ from dataclasses import asdict, dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from quayside.errors import CheckFailed, TableExists
+from quayside.functions.casts import exact_cast
 from quayside.session import default_setting, scratch_folder
 
 STAGING = "staging"
@@ -213,10 +214,19 @@ class Table:
             rows.sparkSession.catalog.refreshTable(self._current)
 
     def fitted(self, rows: DataFrame) -> DataFrame:
-        """The rows in this table's columns and types, matched by name. A column that the table lacks is refused."""
+        """The rows in this table's columns and types, matched by name. A column that the table lacks is refused.
+
+        Guessed types differ from load to load, so a column of another type is accepted as long as its values fit.
+        """
         if unknown := self._unknown_columns(rows):
             raise CheckFailed(f"{self} lacks the columns {unknown.names}")
-        return rows.to(self.spark.table(self._current).drop(SLICE).schema.toNullable())
+        schema = self.spark.table(self._current).drop(SLICE).schema.toNullable()
+        types = {column.name.lower(): column.dataType for column in schema}
+        for column in rows.schema:
+            stored_as = types.get(column.name.lower(), column.dataType)
+            if isinstance(column.dataType, AtomicType) and column.dataType != stored_as:
+                rows = rows.withColumn(column.name, exact_cast(column, stored_as))
+        return rows.to(schema)
 
     def tidy(self) -> None:
         """Drop the slices that a stopped write left hidden in the table. Every append starts by doing the same."""

@@ -1,9 +1,12 @@
 """Web sources. The services are plain functions that are made up for the tests; nothing uses the network."""
 
+import io
 import json
 import time
 from datetime import UTC, datetime
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 from pyspark import TaskContext
@@ -71,6 +74,21 @@ def test_retries_are_bounded_and_only_for_passing_faults():
         HttpConnection()("file:///anything")
 
 
+def test_a_connection_reports_statuses_and_timeouts_and_keeps_headers_from_redirects(monkeypatch):
+    def open_url(request, timeout):
+        assert (request.unredirected_hdrs, timeout) == ({"X-key": "made up for the test"}, 5)
+        if request.selector == "/slow":
+            raise TimeoutError
+        if request.selector == "/busy":
+            raise HTTPError(request.full_url, 429, "", {}, io.BytesIO(b"later"))
+        return addinfourl(io.BytesIO('"é"'.encode()), {}, request.full_url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", open_url)
+    connection = HttpConnection({"X-Key": "made up for the test"}, timeout_seconds=5)
+    answers = [connection(f"https://data.example/{path}") for path in ("fine", "busy", "slow")]
+    assert answers == [(200, '"é"'), (429, "later"), (None, None)]
+
+
 def test_tasks_and_request_rates_are_limited(spark):
     def connection(_):
         return 200, json.dumps([TaskContext.get().partitionId(), time.time()])

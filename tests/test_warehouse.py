@@ -137,6 +137,18 @@ def test_a_column_that_the_master_lacks_is_refused(frame, seeded):
     assert feed.staging("t").exists()
 
 
+def test_a_column_of_another_type_is_promoted_only_if_its_values_fit(frame, seeded):
+    feed = seeded(master=[], staging=None)
+    for schema, rows in {"k string": [(None,), ("7",)], "k double": [(8.0,)], "v int": [(9,)]}.items():
+        feed.master("t").append(frame(schema, rows))
+    for schema, value in {"k double": 1.5, "k string": "wide", "k bigint": 2**40}.items():
+        feed.staging("t").overwrite(frame(schema, [(value,)]))
+        with pytest.raises(Exception, match="column k has a value that does not fit the type int"):
+            promote_append(feed, ["t"])
+    assert_rows(feed.master("t").read(), [(None, None), (7, None), (8, None), (None, "9")])
+    assert feed.staging("t").exists()
+
+
 def test_rows_staged_after_a_stop_are_added_without_the_earlier_ones(frame, seeded):
     feed = seeded()
     with pytest.raises(Stopped, match="DROP TABLE"):
