@@ -93,13 +93,19 @@ TASKS = (
 )
 
 
+def _environment_value(placeholder: re.Match) -> str:
+    if placeholder[1] not in os.environ:
+        raise ValueError(f"The settings use the environment variable {placeholder[1]}, which is not set")
+    return os.environ[placeholder[1]]
+
+
 def with_environment(value: object) -> object:
     """Replace ${NAME} in every text of the settings by that environment variable, so that files hold no secrets."""
     if isinstance(value, dict):
         return {name: with_environment(inner) for name, inner in value.items()}
     if isinstance(value, list):
         return list(map(with_environment, value))
-    return re.sub(r"\$\{(\w+)\}", lambda found: os.environ[found[1]], value) if isinstance(value, str) else value
+    return re.sub(r"\$\{(\w+)\}", _environment_value, value) if isinstance(value, str) else value
 
 
 def checked_steps(settings: Mapping, names: Sequence[str] = ()) -> list[tuple[str, Callable, dict]]:
