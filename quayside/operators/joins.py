@@ -97,9 +97,9 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*_columns(keys)).distinct()
 
 
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], **options: object) -> DataFrame:
-    """The rows whose key does not occur in ``known``. The options are those of ``lookup_join``."""
-    return lookup_join(rows, distinct_keys(known, keys), keys, "anti", **options)
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``known``, for two tables of similar size."""
+    return lookup_join(rows, distinct_keys(known, keys), keys, "anti")
 
 
 def all_present(keys: Sequence[str]) -> Column:

@@ -19,6 +19,8 @@ def load_overdue(source: Database, feed: Feed, table: str, key: Key, updated: st
     A row that shows in the source late, ties with the mark or has no time never passes the mark. Promoting this
     staging table by key brings such rows in, and never replaces a newer version with an older one.
     """
+    if key.ignore_case:
+        raise ValueError("Overdue rows are found only for keys that are compared exactly")
     rows = source.table(table)
     overdue = overdue_rows(key.computed_in(rows), feed.master(table).read(), key.columns, updated)
     return stage(overdue.to(rows.schema), feed, table)

@@ -4,6 +4,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from quayside.warehouse import REPORTING, Warehouse
 
 # Several vendors measure VARCHAR in bytes, and a code point takes up to four.
 _NARROW_TEXT_BYTES = 4 * NARROW_TEXT_LIMIT
+_LARGEST_BOUND = 2**61
 
 PLACEHOLDER = "VALUE"
 # Strings, quoted names, comments and aliases come first, so that a placeholder is found only outside them.
@@ -136,6 +138,11 @@ class ParquetFolder(_SparkDatabase):
         save_parts(self.spark, rows.write.format("parquet"), child_path(self.folder, f"{name}.parquet"), "parquet")
 
 
+def _range_bound(value: object) -> date | int:
+    """A bound as Spark takes it. Bounds only set the strides: the outer ranges are open, and one has the nulls."""
+    return value if isinstance(value, date) else max(-_LARGEST_BOUND, min(int(value), _LARGEST_BOUND))
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
     """SQL Server, PostgreSQL, Oracle, Db2 or any other database whose JDBC jar is on the class path.
@@ -203,8 +210,7 @@ class JdbcDatabase:
         ((lowest, highest),) = self._read(bounds).collect()
         if lowest is None:
             return self._read(relation)
-        # The bounds only set the strides: the outer ranges are open, and the first also takes the nulls.
-        lower, upper = (bound if hasattr(bound, "isoformat") else int(bound) for bound in (lowest, highest))
+        lower, upper = _range_bound(lowest), _range_bound(highest)
         return self._read(
             relation, partitionColumn=column, lowerBound=lower, upperBound=upper, numPartitions=self.connections
         )

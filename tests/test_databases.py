@@ -4,6 +4,7 @@ import random
 import uuid
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -113,6 +114,12 @@ def test_a_leading_id_splits_the_read_by_default(frame, jdbc, schema, split_by,
     assert_rows(read, ids)
 
 
+def test_ids_beyond_64_bits_are_all_read(frame, jdbc):
+    ids = [(Decimal(n),) for n in (-(10**30), 0, 10**30)]
+    jdbc.recreate("T", frame("n decimal(31, 0)", ids))
+    assert_rows(jdbc.table("T"), ids)
+
+
 def test_export_recreates_a_table_under_upper_case_names(frame, feed, jdbc):
     table = feed.warehouse.table(REPORTING, "pay")
     for rows in ([("old", "old")], [("é😀" * 127, "x" * 20_000), (None, "")]):

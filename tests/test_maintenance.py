@@ -20,6 +20,8 @@ def test_overdue_rows_are_staged_and_never_replace_newer_ones(frame, feed, eithe
     promote_replace(feed, ["t"], key)
     assert_rows(feed.master("t").read(), current + overdue)
     assert_rows(load_overdue(source, feed, "t", key, "at").read(), [])
+    with pytest.raises(ValueError, match="compared exactly"):
+        load_overdue(source, feed, "t", Key(["k"], ignore_case=True), "at")
 
 
 def test_compaction_merges_only_small_files_and_keeps_rows_and_progress(spark, frame, feed):
