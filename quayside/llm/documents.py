@@ -16,6 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import default_setting, pinned
+
 LAST_ID = (1 << 63) - 1
 ROW_KEY = ("doc", "version")
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -51,6 +53,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def pinned_alone(rows: DataFrame) -> DataFrame:
+    """As ``pinned``, and have Spark free the shuffle files behind the rows at once instead of at some later time."""
+    with default_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        # A frame reads the setting when it is made.
+        return pinned(rows.select("*"))
+
+
 def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
     """The ``ROW_KEY``, by which ``with_results`` finds a row again, and the given columns."""
     return docs.select(ordered_id().alias("doc"), F.xxhash64(whole_text()).alias("version"), *columns)

@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import offsets_of, owners, ranges, runs, whole_groups
-from quayside.llm.documents import ROW_KEY, joined_bytes, keyed, let, whole_text, with_results
+from quayside.llm.documents import ROW_KEY, joined_bytes, keyed, let, pinned_alone, whole_text, with_results
 from quayside.llm.shared_passages import PIECE_SCHEMA, Sharding
 from quayside.llm.suffix_arrays import lyndon_suffix_arrays
 from quayside.llm.texts import Texts
-from quayside.session import default_setting, pinned
 
 _WINDOWS_PER_PIECE = 60_000
 _BYTES_AT_ONCE = 3 << 19
@@ -97,9 +96,7 @@ def _repeated_ranges(docs: DataFrame, sharding: Sharding) -> DataFrame:
     schema = f"{PIECE_SCHEMA}, end int, repeated boolean, bytes binary"
     while True:
         shards = sharding.passages(pieces).repartition("shard").sortWithinPartitions("shard")
-        # A pass shuffles about as much as the corpus holds, which is freed as soon as its verdicts are stored.
-        with default_setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            verdicts = pinned(shards.mapInArrow(partial(_judge_shards, window), schema))
+        verdicts = pinned_alone(shards.mapInArrow(partial(_judge_shards, window), schema))
         found.append(verdicts.where("repeated").select(*ROW_KEY, "start", "end"))
         pieces, sharding = verdicts.where("NOT repeated").select(*ROW_KEY, "start", "bytes"), later
         if pieces.isEmpty():
