@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import find_benchmark_matches
 from quayside.llm.documents import whole_text
+from quayside.llm.language_id import fit_languages, identify_languages
 from quayside.llm.line_dedup import drop_repeated_lines
 from quayside.llm.packing import pack_pieces, token_pieces
 from quayside.llm.simhash import group_near_copies
@@ -16,11 +17,14 @@ from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.llm.token_counts import count_tokens
 from quayside.llm.tokenizer import tokenizer_path
 from quayside.llm.top_k import quantised, top_k_search
+from quayside.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from quayside.operators.joins import dimension_join
 from quayside.session import spread
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 TOKEN_LIMIT = 512
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +44,10 @@ def _n_bytes() -> Column:
     return F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised(F.col("embedding")).alias("vector"))
@@ -120,6 +128,35 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth of the documents that is ``held_out``."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, 5)
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        _size("language_spans").alias("n_spans"),
+    )
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the corpus's labelled documents, except the third that ``document_toxicity`` holds out."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, 3)).select("doc_id", "toxic")
+    texts = _documents(spark, data_dir).select("doc_id", "text")
+    return fit_toxicity(dimension_join(texts, labels, ["doc_id"], "inner"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the documents that are ``held_out``."""
+    return score_toxicity(_documents(spark, data_dir), corpus_toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _in_fold(1, 3).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when shared lines stay only in the first document that has them."""
     cleaned = drop_repeated_lines(_documents(spark, data_dir), min_documents=2, min_chars=10)
