@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from posixpath import dirname
@@ -32,7 +32,13 @@ def reachable_folder(spark: SparkSession, folder: str) -> str:
     return str(Path(folder).resolve())
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """Paths for Spark's readers, which would take brackets, braces and stars in them for patterns."""
+    return [re.sub(r"[][{}*?]", r"\\\g<0>", path) for path in paths]
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path, and the path within it."""
     scheme = _SCHEME.match(path)
     if scheme is None or scheme[1] == "file":
         return fs.LocalFileSystem(), str(Path(path.removeprefix("file:")).resolve())
@@ -41,13 +47,20 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 def file_exists(path: str) -> bool:
     """Whether anything is stored at the path."""
-    system, location = _locate(path)
+    system, location = locate(path)
     return system.get_file_info(location).type != fs.FileType.NotFound
 
 
+def files_in(folder: str, extension: str) -> list[str]:
+    """The paths of the files with that extension directly inside a folder."""
+    system, location = locate(folder)
+    entries = system.get_file_info(fs.FileSelector(location))
+    return [child_path(folder, entry.base_name) for entry in entries if entry.is_file and entry.extension == extension]
+
+
 def read_text(path: str) -> str:
     """The whole of a small UTF-8 file."""
-    system, location = _locate(path)
+    system, location = locate(path)
     with system.open_input_stream(location) as stream:
         return stream.read().decode()
 
@@ -55,7 +68,7 @@ def read_text(path: str) -> str:
 @contextmanager
 def new_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears only when it is complete, so that a task that is run twice does no harm."""
-    system, location = _locate(path)
+    system, location = locate(path)
     system.create_dir(dirname(location))
     draft = f"{dirname(location)}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as stream:

@@ -1,5 +1,8 @@
 """Conversions that must not lose anything."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,11 +10,21 @@ from pyspark.sql import types as T
 from quayside.functions.names import column_named
 
 
+def _says_as_much(converted: Column, text: Column, target: T.DataType) -> Column:
+    """Whether a converted value equals its text as the widest type of its kind reads it."""
+    if isinstance(target, T.NumericType):
+        widest = ["double"] if isinstance(target, (T.FloatType, T.DoubleType)) else ["double", "decimal(38, 18)"]
+    else:
+        widest = ["timestamp_ntz"] if isinstance(target, T.DateType) else []
+    agree = [converted.cast("string").try_cast(wide).eqNullSafe(text.try_cast(wide)) for wide in widest]
+    return reduce(and_, agree, converted.isNotNull())
+
+
 def exact_cast(column: T.StructField, target: T.DataType) -> Column:
     """A column in another type. A value that the type cannot hold, such as 1.5 for an integer, fails the job."""
     value = column_named(column.name)
     converted = value.try_cast(target)
     is_text = isinstance(column.dataType, T.StringType)
-    is_exact = converted.isNotNull() if is_text else converted.try_cast(column.dataType) == value
+    is_exact = _says_as_much(converted, value, target) if is_text else converted.try_cast(column.dataType) == value
     problem = F.lit(f"The column {column.name} has a value that does not fit the type {target.simpleString()}")
     return F.when(value.isNull() | is_exact, converted).otherwise(F.raise_error(problem))

@@ -1,16 +1,18 @@
 """GeoJSON geometries as nested arrays and as well-known text (WKT).
 
 A geometry is a struct of its ``type`` and its ``coordinates`` as JSON text, because their depth depends on the type.
+A GeometryCollection has its ``geometries`` as JSON text instead.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GEOMETRY = "struct<type: string, coordinates: string>"
+GEOMETRY = "struct<type: string, coordinates: string, geometries: string>"
 
 # How many arrays enclose a position in each GeoJSON geometry type.
 NESTING = {"Point": 0, "MultiPoint": 1, "LineString": 1, "MultiLineString": 2, "Polygon": 2, "MultiPolygon": 3}
 _DEEPEST = max(NESTING.values())
+_COLLECTION = "GeometryCollection"
 
 
 def _nesting(geometry: Column) -> Column:
@@ -31,14 +33,34 @@ def polygons(geometry: Column) -> Column:
     return F.coalesce(F.when(geometry["type"].isin("Polygon", "MultiPolygon"), found), F.array())
 
 
-def positions(geometry: Column) -> Column:
-    """All positions in their given order; none for a null or empty geometry."""
+def _members(collection: Column) -> Column:
+    """The plain geometries in a collection at any depth. They are the JSON objects that hold no other."""
+    objects = F.regexp_extract_all(collection["geometries"], F.lit(r'\{[^{}]*"coordinates"[^{}]*\}'), 0)
+    return F.coalesce(F.transform(objects, lambda member: F.from_json(member, GEOMETRY)), F.array())
+
+
+def _plain_positions(geometry: Column) -> Column:
     found = F.filter(F.flatten(F.flatten(parts(geometry))), lambda position: F.size(position) >= 2)
     return F.coalesce(found, F.array())
 
 
+def positions(geometry: Column) -> Column:
+    """All positions in their given order; none for a null or empty geometry."""
+    of_members = F.flatten(F.transform(_members(geometry), _plain_positions))
+    return F.when(geometry["type"] == _COLLECTION, of_members).otherwise(_plain_positions(geometry))
+
+
 def to_wkt(geometry: Column, decimals: int = 6) -> Column:
-    """Two-dimensional WKT with a fixed number of decimals, such as 'POINT (1.50 2.00)'. Empty members are left out."""
+    """Two-dimensional WKT with a fixed number of decimals, such as 'POINT (1.50 2.00)'.
+
+    Empty rings and parts are left out, and nested collections become one.
+    """
+    members = F.array_join(F.transform(_members(geometry), lambda member: _plain_wkt(member, decimals)), ", ")
+    collection = F.replace(F.format_string("GEOMETRYCOLLECTION (%s)", members), F.lit(" ()"), F.lit(" EMPTY"))
+    return F.when(geometry["type"] == _COLLECTION, collection).otherwise(_plain_wkt(geometry, decimals))
+
+
+def _plain_wkt(geometry: Column, decimals: int) -> Column:
     is_multipoint = geometry["type"] == "MultiPoint"
 
     def position_text(position: Column) -> Column:

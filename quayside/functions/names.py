@@ -88,3 +88,15 @@ def number_repeats(names: Column) -> Column:
         return F.concat_ws("_", name, F.nullif(occurrence, F.lit(1)))
 
     return F.transform(names, numbered)
+
+
+def distinct_names(names: Column) -> Column:
+    """As ``number_repeats``, but passing over numbers that would give a name which the array has already."""
+
+    def numbered(name: Column, index: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(names, 1, index), lambda other: other == name))
+        candidates = F.transform(F.sequence(F.lit(2), F.size(names) + 1), lambda number: F.concat_ws("_", name, number))
+        is_repeat = F.array_position(names, name) <= index
+        return F.when(is_repeat, F.get(F.array_except(candidates, names), earlier - 1)).otherwise(name)
+
+    return F.transform(names, numbered)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, NumericType, StructField, StructType
 
-from quayside.errors import CheckFailed
 from quayside.functions.names import (
     NAME_STYLES,
     clean_name_of,
@@ -23,7 +22,8 @@ from quayside.functions.names import (
 LONG_TEXT = "long text"
 GEOGRAPHY = "geography"
 
-MAX_COLUMNS = 4096
+# The map from name to text in which a load keeps the fields that it was not told to expect.
+OTHER_FIELDS = "other_fields"
 
 
 def select_where(rows: DataFrame, columns: Sequence[str] = ("*",), where: str | Column | None = None) -> DataFrame:
@@ -48,11 +48,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def discovered_columns(candidates: DataFrame) -> list[Row]:
-    """Collect one row per ``column_name`` by ``position``, failing if there are more than a table can have."""
-    found = candidates.orderBy("position", "column_name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise CheckFailed(f"The input names more than {MAX_COLUMNS} different columns")
-    return found
+    """Collect one row per ``column_name`` by ``position``. They are as many as the table to be made has columns."""
+    return sorted(candidates.collect(), key=lambda column: (column.position, column.column_name))
 
 
 def rename_columns(rows: DataFrame, style: str) -> DataFrame:
@@ -94,7 +91,7 @@ def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. Absent columns are null, and clashing types become text."""
     types = defaultdict(set)
     for frame in frames:
-        for column in frame.schema:
+        for column in frame.schema.toNullable():
             types[column.name.lower()] |= {column.dataType} - {NullType()}
 
     def clashes(name: str) -> bool:

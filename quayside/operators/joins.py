@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import AtomicType, DataType, StructType, VariantType
 
 from quayside.functions.names import column_named
 from quayside.operators.broadcasts import fits_broadcast
@@ -34,10 +34,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER
     return {key: min(most, math.ceil(count / per_task)) for key, count in frequent}
 
 
+def _plain_values(value: Column, data_type: DataType) -> list[Column]:
+    if isinstance(data_type, StructType):
+        return [inner for field in data_type for inner in _plain_values(value[field.name], field.dataType)]
+    return [value] if isinstance(data_type, AtomicType) and data_type != VariantType() else []
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A number that scatters rows, exact copies in different splits too, and is the same when a task is retried."""
-    plain = [c.name for c in rows.schema if isinstance(c.dataType, AtomicType) and c.dataType != VariantType()]
-    return F.xxhash64(F.spark_partition_id(), *_columns(plain))
+    plain = [value for column in rows.schema for value in _plain_values(column_named(column.name), column.dataType)]
+    return F.xxhash64(F.spark_partition_id(), *plain)
 
 
 def equi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:

@@ -5,13 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.files import literal_paths
 from quayside.functions.geometry import GEOMETRY
-from quayside.functions.json_values import RECORD, is_well_formed, json_objects
+from quayside.functions.json_values import RECORD, is_well_formed, json_at, json_objects
+from quayside.functions.text import UTF_8, decode_text
 from quayside.operators.columns import with_computed
+from quayside.session import spread
 
 _FEATURE = f"struct<properties: {RECORD}, geometry: {GEOMETRY}>"
 
 
+def feature_texts(text: Column) -> Column:
+    """The elements of a collection's ``features`` as JSON texts; null without such an array."""
+    return json_at(text, ["features"], "array<string>")
+
+
+def geojson_texts(files: DataFrame) -> DataFrame:
+    """Each delivered file's ``file_id``, ``name`` and ``text``, and the ``problem`` of one that is no collection."""
+    text = F.col("text")
+    problem = F.when(~is_well_formed(text), "not well-formed JSON").when(F.isnull(feature_texts(text)), "no features")
+    decoded = spread(files).withColumn("text", decode_text(F.col("content"), UTF_8))
+    return decoded.select("file_id", "name", "text", problem.alias("problem"))
+
+
 def collection_features(documents: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
     """One row per feature of well-formed FeatureCollections, with its ``feature_no`` from 1."""
     found = documents.select(*keep, F.posexplode(json_objects(text, ["features"], _FEATURE)))
@@ -31,11 +47,11 @@ def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     return features.select(F.format_string("%s #%09d", "file", "feature_no").alias("shape_id"), "fields", "geometry")
 
 
-def read_feature_lines(spark: SparkSession, path: str, properties: str) -> DataFrame:
+def read_feature_lines(spark: SparkSession, paths: Sequence[str], properties: str) -> DataFrame:
     """``id``, ``geometry`` and the DDL ``properties`` from collections that have one feature on each line.
 
     This library and GDAL write that layout. Such files can be split, so they may be of any size.
     """
     schema = f"type string, id string, geometry {GEOMETRY}, properties struct<{properties}>"
     # The reader takes each line's first value, so commas do no harm, and the lines that frame the list are no Feature.
-    return spark.read.json(path, schema, lineSep="\n").where("type = 'Feature'").drop("type")
+    return spark.read.json(literal_paths(paths), schema, lineSep="\n").where("type = 'Feature'").drop("type")
