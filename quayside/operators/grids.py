@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import spreadsheet_date, spreadsheet_time
-from quayside.functions.names import clean_name, number_repeats, snake_case_of, unique_names
+from quayside.functions.names import clean_name, distinct_names, quoted, snake_case_of, unique_names
 from quayside.functions.numbers import decimal_number
-from quayside.operators.columns import discovered_columns, with_computed
+from quayside.operators.columns import OTHER_FIELDS, discovered_columns, with_computed
 
 RECORDS_PER_GRID = 5_000
 # A grid is a heavy row, so few of them make a file too frequent for one task of a join.
@@ -38,18 +38,19 @@ def fits_header(record: Column) -> Column:
     return F.size(record["fields"]) == F.size("header")
 
 
-def _ragged() -> Column:
+def ragged() -> Column:
+    """A grid's records that have more or fewer fields than its header."""
     return F.filter("records", lambda record: ~fits_header(record))
 
 
 def ragged_count() -> Column:
     """How many of a grid's records have more or fewer fields than its header."""
-    return F.size(_ragged()).cast("bigint")
+    return F.size(ragged()).cast("bigint")
 
 
 def ragged_records(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record that has more or fewer fields than its header."""
-    return grids.select(*keep, F.inline(_ragged()))
+    return grids.select(*keep, F.inline(ragged()))
 
 
 def without_ragged_records(grids: DataFrame) -> DataFrame:
@@ -74,20 +75,26 @@ def _header_names(named: DataFrame) -> list[str]:
 
 
 def stack_by_header(
-    grids: DataFrame, keep: Sequence[str], expected: Sequence[str] = (), others: bool = True
+    grids: DataFrame, keep: Sequence[str], expected: Sequence[str] = (), others_as_columns: bool = False
 ) -> DataFrame:
-    """One row per record, with a text column for each ``expected`` name and then for the ``others`` of any header.
+    """One row per record, with a text column for each ``expected`` name and its other values in ``OTHER_FIELDS``.
 
-    A name that repeats within a header gets a number, and a column without a name is left out.
+    With ``others_as_columns``, or if nothing is expected, every name of any header gets a column instead. A name that
+    repeats within a header gets a number, and a column without a name is left out.
     """
-    numbered = F.zip_with("header", number_repeats(F.col("header")), lambda raw, name: F.when(raw != "", name))
-    named = with_computed(grids, _names=numbered)
-    names = list(dict.fromkeys([*expected, *(_header_names(named) if others else [])]))
+    filled = with_computed(grids, _raw=F.transform("header", lambda name: F.when(name != "", name)))
+    named = with_computed(filled, _names=distinct_names(F.col("_raw")))
+    in_map = bool(expected) and not others_as_columns
+    names = list(dict.fromkeys([*expected, *([] if in_map else _header_names(named))]))
     places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("_names", name).cast("int"))
-    records = named.withColumn("_places", places).select(*keep, "_places", F.inline("records"))
-    aliases = unique_names(names, taken=[*keep, "row_no"])
-    columns = [F.expr(f"get(fields, _places[{index}] - 1)").alias(alias) for index, alias in enumerate(aliases)]
-    return records.select(*keep, "row_no", *columns)
+    records = named.withColumn("_places", places).select(*keep, "_names", "_places", F.inline("records"))
+    values = [f"get(fields, _places[{index}] - 1)" for index in range(len(names))]
+    if in_map:
+        is_other = "f._names IS NOT NULL AND f.fields IS NOT NULL AND NOT array_contains(_places, place + 1)"
+        names.append(OTHER_FIELDS)
+        values.append(f"map_from_entries(filter(arrays_zip(_names, fields), (f, place) -> {is_other}))")
+    aliases = map(quoted, unique_names(names, taken=[*keep, "row_no"]))
+    return records.selectExpr(*keep, "row_no", *[f"{value} AS {alias}" for value, alias in zip(values, aliases)])
 
 
 def stack_by_position(sheets: DataFrame, keep: Sequence[str], types: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from quayside.functions import json_values as json
 from quayside.functions.dates import from_epoch_millis, iso_time, leading_iso_date
 from quayside.functions.names import column_named, unique_names
 from quayside.functions.numbers import digits_number
-from quayside.operators.columns import discovered_columns
+from quayside.operators.columns import OTHER_FIELDS, discovered_columns
 
 # The actions that make one column of a field. 'drop' makes none, 'point' two and 'object' one per nested field.
 READERS = {
@@ -27,6 +27,8 @@ READERS = {
     "date": lambda value: leading_iso_date(json.as_text(value)),
     "timestamp": lambda value: iso_time(json.as_text(value)),
 }
+# Marks the fields that Socrata adds to a dataset by itself.
+COMPUTED_FIELD = ":@computed"
 
 
 def profile_fields(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -42,6 +44,7 @@ def profile_fields(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "count_if(kind = 'boolean') AS boolean_count",
         "count_if(kind = 'object') AS object_count",
         r"count_if(kind = 'text' AND try_cast(value AS string) RLIKE r'\A[0-9]+\z') AS digits_count",
+        r"bool_or(kind = 'text' AND try_cast(value AS string) RLIKE r'\A0*+[0-9]{39}') AS has_huge_digits",
         f"min({number}) AS least",
         f"max({number}) AS greatest",
     ]
@@ -60,7 +63,7 @@ def open_dataset_rule() -> Column:
     """For Socrata datasets, which send every value as text: decide by the field's name and its digits."""
     name = F.col("column_name")
     return (
-        F.when(name.contains(":@computed"), "drop")
+        F.when(name.contains(COMPUTED_FIELD), "drop")
         .when(F.col("digits_count") == F.col("value_count"), "number")
         .when(name.contains("date"), "timestamp")
         .when(name.contains("latitude") & name.contains("longitude"), "point")
@@ -93,7 +96,9 @@ def epoch_fields(records: DataFrame, by: Sequence[str] = (), listed: Collection[
 
 def _actions(records: DataFrame, fields: Column, rule: Column) -> dict[str, str]:
     profile = profile_fields(records.select(fields.alias("fields")))
-    found = discovered_columns(profile.select("column_name", "position", rule.alias("action")))
+    # No number type holds more than 38 digits, so a field that has such a value stays text.
+    action = F.when((rule == "number") & F.col("has_huge_digits"), "text").otherwise(rule)
+    found = discovered_columns(profile.select("column_name", "position", action.alias("action")))
     return {field.column_name: field.action for field in found}
 
 
@@ -114,15 +119,20 @@ def _columns_of(records: DataFrame, name: str, value: Column, action: str, rule:
 
 
 def records_to_table(
-    records: DataFrame, rule: Column | None = None, declared: Mapping[str, str] | None = None
+    records: DataFrame,
+    rule: Column | None = None,
+    declared: Mapping[str, str] | None = None,
+    others_as_columns: bool = True,
 ) -> DataFrame:
     """Replace ``fields`` by one typed column per field; a nested field ``a.b`` becomes ``a_b``.
 
     ``declared`` fixes the action of some fields whatever the rule says. They get a column even if they are absent, and
-    keep their name if another field's collides with it.
+    keep their name if another field's collides with it. Without ``others_as_columns``, only they get columns, provided
+    that there are any, and the other fields go as text into ``OTHER_FIELDS``. That takes no pass to profile the values.
     """
     fields, rule, declared = F.col("fields"), json_type_rule() if rule is None else rule, dict(declared or {})
-    actions = _actions(records, fields, rule) | declared
+    in_map = bool(declared) and not others_as_columns
+    actions = declared if in_map else _actions(records, fields, rule) | declared
     kept = [name for name in records.columns if name != "fields"]
     taken, named = list(kept), {}
     for field in declared | actions:
@@ -130,4 +140,10 @@ def records_to_table(
         names = unique_names((name for name, _ in columns), taken)
         named[field] = [column.alias(name) for name, (_, column) in zip(names, columns)]
         taken += names
-    return records.select(*map(column_named, kept), *[column for field in actions for column in named[field]])
+    columns = [column for field in actions for column in named[field]]
+    if in_map:
+        # JSON may repeat a name, which Spark's functions on maps refuse.
+        others = F.array_except(F.map_keys(fields), F.lit(list(declared)))
+        texts = F.map_from_arrays(others, F.transform(others, lambda name: json.as_text(fields[name])))
+        columns.append(texts.alias(*unique_names([OTHER_FIELDS], taken)))
+    return records.select(*map(column_named, kept), *columns)

@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.geometry import to_wkt
-from quayside.functions.json_values import is_well_formed
-from quayside.functions.text import UTF_8, WINDOWS_1252, decode_text
+from quayside.functions.text import WINDOWS_1252
 from quayside.operators import grids
-from quayside.operators.columns import GEOGRAPHY, LONG_TEXT, mark_columns, rename_columns, with_computed
+from quayside.operators.columns import GEOGRAPHY, LONG_TEXT, OTHER_FIELDS, mark_columns, rename_columns, with_computed
 from quayside.operators.guessing import with_guessed_types
 from quayside.operators.joins import dimension_join
 from quayside.operators.profiles import wide_columns
 from quayside.operators.records import records_to_table
 from quayside.plans.database_loads import stage
 from quayside.plans.upserts import upsert_newer
-from quayside.session import cached, pinned, spread
+from quayside.session import cached, pinned
 from quayside.sources.csv_files import RAGGED, csv_grids, read_large_csv
-from quayside.sources.geojson import collection_features
+from quayside.sources.geojson import collection_features, geojson_texts
 from quayside.sources.landing import PROBLEM_COLUMNS, has_extension, unsupported_files
 from quayside.sources.workbooks import sheet_grids
 from quayside.warehouse import Feed, Table
@@ -52,17 +51,19 @@ def load_csv(
     table: str,
     *,
     expected: Sequence[str] = (),
+    others_as_columns: bool = False,
     encoding: str = WINDOWS_1252,
     snake_case: bool = True,
     layout: TextLayout = TextLayout(),
 ) -> Table:
     """Stage the records of all CSV files, matching columns by name.
 
-    A record with more or fewer fields than its header goes to quarantine.
+    If columns are ``expected``, all others share the map column 'other_fields' unless ``others_as_columns`` is set, so
+    that stray files cannot widen the table. A record with more or fewer fields than its header goes to quarantine.
     """
     with cached(csv_grids(files.where(has_extension("csv")), encoding, snake_case=snake_case)) as parsed:
         feed.quarantine(table).overwrite(grids.ragged_records(parsed, ["file_id"]))
-        rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"], expected)
+        rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"], expected, others_as_columns)
         return layout.stage(rows, feed, table, origin=["file_id", "row_no"])
 
 
@@ -102,7 +103,7 @@ def promote_valid_csv(
         quarantine.overwrite(failed.select("file_id", "name", reason.alias("problem")))
         held_back = quarantine.read().select("file_id")
         passed = dimension_join(parsed, held_back, ["file_id"], "anti", rows_per_task=grids.GRIDS_PER_TASK)
-        rows = grids.stack_by_header(passed, ["file_id"], columns, others=False).drop("row_no")
+        rows = grids.stack_by_header(passed, ["file_id"], columns).drop("row_no", OTHER_FIELDS)
         upsert_newer(master, rows, [key], F.col("file_id"), whole_versions=True)
     return master
 
@@ -146,25 +147,31 @@ def load_sheets(
     feed.quarantine(table).overwrite(sheets.where("problem IS NOT NULL").select(*PROBLEM_COLUMNS))
     named = sheets.withColumn("header", grids.in_snake_case(F.col("header"))) if snake_case else sheets
     cells = grids.with_dates_as_text(named) if layout.guess_types else named
-    rows = grids.stack_by_header(cells, ["file_id", "sheet_name"], expected)
+    rows = grids.stack_by_header(cells, ["file_id", "sheet_name"], expected, others_as_columns=True)
     layout.stage(rows, feed, table, origin=["file_id", "sheet_name", "row_no"])
     return sheets
 
 
 def load_geojson(
-    files: DataFrame, feed: Feed, table: str, *, expected: Sequence[str] = (), snake_case: bool = True
+    files: DataFrame,
+    feed: Feed,
+    table: str,
+    *,
+    expected: Sequence[str] = (),
+    others_as_columns: bool = False,
+    snake_case: bool = True,
 ) -> Table:
-    """Stage the features of all GeoJSON files: a column per property, the whole ``geometry``, and ``geometry_wkt``.
+    """Stage the features of all GeoJSON files: their properties, the whole ``geometry``, and ``geometry_wkt``.
 
-    The ``expected`` properties are text and always present; the others are typed by their values.
+    The ``expected`` properties are text columns, and the others share the map column 'other_fields'. If none are
+    expected, or with ``others_as_columns``, each gets a column that is typed by its values. A file that is no
+    FeatureCollection goes to quarantine.
     """
-    documents = spread(files.where(has_extension("geojson"))).withColumn("text", decode_text(F.col("content"), UTF_8))
-    with cached(documents.select("file_id", "name", "text", is_well_formed(F.col("text")).alias("readable"))) as read:
-        unread = read.where("NOT readable").select("file_id", "name", F.lit("not well-formed JSON").alias("problem"))
-        feed.quarantine(table).overwrite(unread)
-        features = collection_features(read.where("readable"), F.col("text"), ["file_id"])
+    with cached(geojson_texts(files.where(has_extension("geojson")))) as read:
+        feed.quarantine(table).overwrite(read.where("problem IS NOT NULL").select(*PROBLEM_COLUMNS))
+        features = collection_features(read.where("problem IS NULL"), F.col("text"), ["file_id"])
         features = _with_snake_case_fields(features) if snake_case else features
-        rows = records_to_table(features, declared=dict.fromkeys(expected, "text"))
+        rows = records_to_table(features, None, dict.fromkeys(expected, "text"), others_as_columns)
         rows = mark_columns(rows.withColumn("geometry_wkt", to_wkt(F.col("geometry"))), ["geometry_wkt"], GEOGRAPHY)
         return stage(rows, feed, table)
 

@@ -57,13 +57,16 @@ def file_log(feed: Feed, table: str) -> Table:
 
 
 def csv_stream(
-    files: DataFrame, feed: Feed, table: str, run: StreamRun, encoding: str = WINDOWS_1252
+    files: DataFrame, feed: Feed, table: str, run: StreamRun, encoding: str = WINDOWS_1252, expected: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append the records of arriving CSV files to staging by snake-case name; new names add columns."""
+    """Append the records of arriving CSV files to staging by snake-case name.
+
+    If columns are ``expected``, all others share the map column 'other_fields'. If not, new names add columns.
+    """
 
     def handle(batch: DataFrame, change: Change) -> None:
         with cached(csv_grids(batch, encoding)) as parsed:
-            rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"])
+            rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"], expected)
             feed.staging(table).add_columns(rows)
             feed.staging(table).append(rows, change)
             feed.quarantine(table).append(grids.ragged_records(parsed, ["file_id"]), change)
