@@ -57,8 +57,8 @@ def geojson_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the requests that have a map pin as GeoJSON points."""
     source, folder = raw.database(spark, data_dir, "service_requests"), scratch_folder(spark)
     properties = ["request_id", "load_no", "dept", "category", "is_urgent", "notes"]
-    path = export_points(source, "service_requests", folder, columns=[*properties, "longitude", "latitude"])
-    features = read_feature_lines(spark, path, source.table("service_requests").select(*properties).schema.toDDL())
+    paths = export_points(source, "service_requests", folder, columns=[*properties, "longitude", "latitude"])
+    features = read_feature_lines(spark, paths, source.table("service_requests").select(*properties).schema.toDDL())
     position = F.from_json("geometry.coordinates", "array<double>")
     return features.select(
         F.col("geometry.type").alias("geometry_type"), position[0].alias("x"), position[1].alias("y"), "properties.*"

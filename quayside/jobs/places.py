@@ -68,9 +68,9 @@ LEFT JOIN ({county_of_point_sql("(SELECT longitude AS x, latitude AS y FROM serv
 def county_boundary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the boundaries with their state names as GeoJSON, and describe each feature as the files hold it."""
     area_codes = raw.read(spark, data_dir, "area_codes")
-    path = export_boundaries(county_features(spark, data_dir), area_codes, scratch_folder(spark))
+    paths = export_boundaries(county_features(spark, data_dir), area_codes, scratch_folder(spark))
     geometry = F.col("geometry")
-    return read_feature_lines(spark, path, "STATE string, COUNTY string, NAME string, STATE_NAME string").select(
+    return read_feature_lines(spark, paths, "STATE string, COUNTY string, NAME string, STATE_NAME string").select(
         F.col("id").cast("bigint").alias("shape_id"),
         F.col("properties.STATE").alias("state_code"),
         F.col("properties.COUNTY").alias("county_code"),

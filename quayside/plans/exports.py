@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.files import child_path
 from quayside.functions.names import column_named, unique_names
 from quayside.operators.boundaries import with_state_names
 from quayside.operators.columns import rename_columns, select_where
@@ -39,7 +38,7 @@ def export_csv(
     if row_numbers:
         order = [column_named(column).asc_nulls_last() for column in rows.columns]
         rows = with_row_numbers(rows, order, *unique_names(["row_no"], taken=rows.columns))
-    return write_csv(rows, child_path(folder, name or table.lower()), "" if blank_nulls else "NA")
+    return write_csv(rows, folder, name or table.lower(), "" if blank_nulls else "NA")
 
 
 def export_to_folder(
@@ -57,7 +56,7 @@ def export_to_folder(
     """Put a table in a shared folder as 'excel' workbooks or as 'csv' files.
 
     With ``split_by`` every value of that column gets a workbook '{name}_{value}', and null gets '{name}_none'. CSV
-    files are split into subfolders in the same way.
+    files are split and named in the same way.
     """
     if file_format not in ("excel", "csv"):
         raise ValueError(f"The format must be 'excel' or 'csv', not {file_format!r}")
@@ -65,11 +64,11 @@ def export_to_folder(
     suffix = [F.coalesce(column_named(split_by).cast("string"), F.lit("none"))] if split_by else []
     rows = source.table(table).select(*map(F.expr, columns), F.concat_ws("_", F.lit(name), *suffix).alias("workbook"))
     if file_format == "excel":
-        write_workbooks(rows, folder, sheet_name=sheet_name, overwrite=overwrite)
+        write_workbooks(rows, folder, export=name, sheet_name=sheet_name, overwrite=overwrite)
     elif split_by:
-        write_csv(rows, child_path(folder, name), overwrite=overwrite, split_by=["workbook"])
+        write_csv(rows, folder, name, overwrite=overwrite, named_by="workbook")
     else:
-        write_csv(rows.drop("workbook"), child_path(folder, name), overwrite=overwrite)
+        write_csv(rows.drop("workbook"), folder, name, overwrite=overwrite)
 
 
 def export_points(
@@ -81,15 +80,12 @@ def export_points(
     coordinates: Sequence[str] = ("longitude", "latitude"),
     columns: Sequence[str] = ("*",),
     snake_case: bool = False,
-) -> str:
-    """Export the located rows as GeoJSON points, with the other columns as properties. Returns the export's path."""
-    path = child_path(folder, name or table.lower())
-    write_geojson(point_features(select_where(source.table(table), columns), *coordinates, snake_case), path)
-    return path
+) -> list[str]:
+    """Export the located rows as GeoJSON points, with the other columns as properties. Returns the files' paths."""
+    features = point_features(select_where(source.table(table), columns), *coordinates, snake_case)
+    return write_geojson(features, folder, name or table.lower())
 
 
-def export_boundaries(features: DataFrame, area_codes: DataFrame, folder: str, name: str = "counties") -> str:
-    """Write county boundaries as GeoJSON with STATE_NAME added and ``shape_id`` as id. Returns the export's path."""
-    path = child_path(folder, name)
-    write_geojson(with_state_names(features, area_codes), path, feature_id="shape_id")
-    return path
+def export_boundaries(features: DataFrame, area_codes: DataFrame, folder: str, name: str = "counties") -> list[str]:
+    """Write county boundaries as GeoJSON with STATE_NAME added and ``shape_id`` as id. Returns the files' paths."""
+    return write_geojson(with_state_names(features, area_codes), folder, name, feature_id="shape_id")

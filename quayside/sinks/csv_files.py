@@ -1,12 +1,15 @@
 """CSV exports: UTF-8, a header in every file, RFC 4180 quoting, and values exactly as they are."""
 
+import csv
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.sinks.folders import save_parts
+from quayside.files import literal_paths
+from quayside.sinks.deliveries import delivery
 
 _DIALECT = {
     "header": True,
@@ -21,24 +24,30 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class CsvExport:
-    """A written folder of CSV files."""
+    """The files that hold an export's rows, in order."""
 
-    path: str
+    paths: Sequence[str]
     schema: StructType
     null_text: str
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as a recipient gets them: text that equals ``null_text`` has become null."""
         reader = spark.read.schema(self.schema).options(**_DIALECT)
-        return reader.csv(self.path, nullValue=self.null_text, multiLine=True)
+        return reader.csv(literal_paths(self.paths), nullValue=self.null_text, multiLine=True)
 
 
 def write_csv(
-    rows: DataFrame, path: str, null_text: str = "NA", *, overwrite: bool = True, split_by: Sequence[str] = ()
+    rows: DataFrame, folder: str, name: str, null_text: str = "NA", *, overwrite: bool = True, named_by: str = ""
 ) -> CsvExport:
-    """Write one file per partition. An earlier export is replaced or, without ``overwrite``, makes the write fail."""
+    """Deliver one file per partition as '{name}.csv', '{name}-2.csv' and so on, or named by the values of a column.
+
+    The export's earlier delivery is replaced or, without ``overwrite``, makes the write fail.
+    """
+    split_by = [named_by] if named_by else []
+    schema, header = rows.drop(*split_by).schema, io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(schema.names)
     # With a single column a blank would be an empty line, which writers and readers skip.
-    lone_blank = null_text == "" and len(rows.columns) == 1
-    writer = rows.write.format("csv").options(**_DIALECT, nullValue=null_text, quoteAll=lone_blank)
-    save_parts(rows.sparkSession, writer.partitionBy(*split_by), path, "csv", overwrite)
-    return CsvExport(path, rows.schema, null_text)
+    writer = rows.write.options(**_DIALECT, nullValue=null_text, quoteAll=null_text == "" and len(schema) == 1)
+    with delivery(rows.sparkSession, folder, name, "csv", overwrite) as files:
+        writer.partitionBy(*split_by).csv(files.drafts, mode="append")
+        return CsvExport(files.publish_parts(header.getvalue().encode()), schema, null_text)

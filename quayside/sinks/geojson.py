@@ -7,11 +7,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.geometry import GEOMETRY
 from quayside.functions.names import column_named
 from quayside.functions.numbers import is_finite
 from quayside.operators.columns import rename_columns
-from quayside.session import small_frame
-from quayside.sinks.folders import save_parts
+from quayside.sinks.deliveries import delivery
 
 _OPENING = '{"type":"FeatureCollection","features":['
 _CLOSING = "]}"
@@ -28,13 +28,14 @@ def point_features(rows: DataFrame, x: str, y: str, snake_case: bool = False) ->
     names = (rename_columns(others, "snake") if snake_case else others).columns
     properties = F.struct(*[column_named(old).alias(new) for old, new in zip(others.columns, names)])
     position = [column_named(name).try_cast("double") for name in (x, y)]
-    geometry = F.struct(F.lit("Point").alias("type"), F.to_json(F.array(*position)).alias("coordinates"))
+    geometry = F.struct(F.lit("Point"), F.to_json(F.array(*position)), F.lit(None)).cast(GEOMETRY)
     located = rows.where(is_finite(position[0]) & is_finite(position[1]))
     return located.select(properties.alias("fields"), geometry.alias("geometry"))
 
 
 def _feature_text(feature_id: str | None) -> Column:
-    geometry = F.expr("""'{"type":"' || geometry.type || '","coordinates":' || geometry.coordinates || '}'""")
+    content = """nvl('"coordinates":' || geometry.coordinates, '"geometries":' || geometry.geometries)"""
+    geometry = F.concat(F.lit('{"type":"'), "geometry.type", F.lit('",'), F.expr(content), F.lit("}"))
     identity = [F.lit('"id":'), F.btrim(F.to_json(F.array(feature_id)), F.lit("[]")), F.lit(",")] if feature_id else []
     return F.concat(
         F.lit('{"type":"Feature",'),
@@ -63,12 +64,13 @@ def _as_collection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield batch_of([_CLOSING])
 
 
-def write_geojson(features: DataFrame, path: str, feature_id: str | None = None) -> None:
-    """Write rows of ``fields`` and ``geometry`` without a shuffle, replacing an earlier export."""
-    spark = features.sparkSession
+def write_geojson(features: DataFrame, folder: str, name: str, feature_id: str | None = None) -> list[str]:
+    """Deliver rows of ``fields`` and ``geometry`` as '{name}.geojson', '{name}-2.geojson' and so on, without a shuffle.
+
+    The export's earlier delivery is replaced. Returns the paths.
+    """
     lines = features.select(F.concat(_feature_text(feature_id), F.lit(",")).alias("line"))
-    framed = lines.mapInArrow(_as_collection, "line string")
-    save_parts(spark, framed.write.format("text").option("maxRecordsPerFile", 0), path, "txt")
-    if spark.read.text(path).isEmpty():
-        empty_collection = small_frame(spark, [(_OPENING + _CLOSING,)], "line string")
-        save_parts(spark, empty_collection.write.format("text"), path, "txt")
+    writer = lines.mapInArrow(_as_collection, "line string").write.option("maxRecordsPerFile", 0)
+    with delivery(features.sparkSession, folder, name, "geojson") as files:
+        writer.mode("append").text(files.drafts)
+        return files.publish_parts(f"{_OPENING}{_CLOSING}\n".encode())

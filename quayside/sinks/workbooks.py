@@ -1,37 +1,38 @@
 """Spreadsheet exports. Spark renders and groups the rows; each task zips its own workbooks."""
 
-import logging
+import io
 import re
 from collections.abc import Iterator
-from itertools import chain, count, groupby, islice
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.errors import TableExists
-from quayside.files import child_path, file_exists, new_file, reachable_folder
+from quayside.files import child_path, file_exists, new_file
 from quayside.functions.dates import spreadsheet_serial, spreadsheet_time, utc_clock_time
 from quayside.functions.names import column_named
 from quayside.functions.numbers import is_finite
-from quayside.functions.text import escape_markup, percent_encode
-from quayside.operators.joins import dimension_join, row_hash
+from quayside.functions.text import escape_markup
+from quayside.operators.joins import dimension_join
+from quayside.operators.key_sets import KeySet
+from quayside.operators.ordering import with_row_numbers
 from quayside.session import pinned, shuffle_partitions, small_frame
+from quayside.sinks.deliveries import delivery
 from quayside.sinks.xlsx import DATE_STYLE, ROW_NUMBER, TIME_STYLE, column_letters, write_workbook
 from quayside.sources.landing import has_extension, scan_folder
 from quayside.sources.workbooks import sheet_grids
 
-log = logging.getLogger(__name__)
-
 # A sheet's rows below the header.
 SHEET_ROW_LIMIT = 1_048_575
 
-_FILES_NAMED = 20
-_FILE_NAME = r"([^/ ]*)(?: \(([0-9]+)\))?\.xlsx\z"
+# Escapes can make a sheet seven times as long, and a plain zip entry holds 2 GiB.
+_PLAIN_ZIP_BYTES = 1 << 28
 _ROW = f'<row r="{ROW_NUMBER}">%s</row>'
 _TEXT_CONTENT = 't="inlineStr"><is><t xml:space="preserve">%s</t></is>'
 
@@ -63,77 +64,62 @@ def _file_name(workbook: str, part_no: int) -> str:
     return quote(workbook, safe="") + (f" ({part_no}).xlsx" if part_no > 1 else ".xlsx")
 
 
-def _existing_files(workbooks: DataFrame, folder: str) -> DataFrame:
-    """``workbook`` and ``part_no`` of the files that a folder holds for the workbooks."""
-    listing = workbooks.sparkSession.read.format("binaryFile").load(folder, pathGlobFilter="*.xlsx")
-    stem, number = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2))
-    present = listing.select(stem.alias("stem"), F.coalesce(number.try_cast("bigint"), F.lit(1)).alias("part_no"))
-    stems = workbooks.select("workbook").distinct().withColumn("stem", percent_encode(F.col("workbook")))
-    return present.join(stems, "stem").select("workbook", "part_no")
-
-
-def _warn_of_outdated_files(written: DataFrame, folder: str) -> None:
-    """Such files are not removed, because a person's own copy of a workbook is named in the same way."""
-    outdated = _existing_files(written, folder).join(written, ["workbook", "part_no"], "anti").take(_FILES_NAMED)
-    if outdated:
-        names = [_file_name(*file) for file in outdated]
-        log.warning("%s still holds continuation files that this export did not write, such as %s", folder, names)
-
-
-def _in_shares(rows: DataFrame, sheet_rows: int) -> DataFrame:
-    """Bring each workbook's rows together. One that fills several sheets is dealt into as many ``_shares``."""
-    sizes = rows.groupBy("workbook").agg(F.floor(F.count("*") / sheet_rows).alias("_shares"))
-    shares = F.coalesce("_shares", F.lit(1))
-    dealt = dimension_join(rows, pinned(sizes.where("_shares > 1")), ["workbook"]).withColumns(
-        {"_share": F.pmod(row_hash(rows), shares), "_shares": shares}
-    )
-    together = dealt.repartition(shuffle_partitions(rows.sparkSession), "workbook", "_share")
-    return together.sortWithinPartitions("workbook", "_share")
+def _with_part_numbers(rows: DataFrame, sheet_rows: int) -> DataFrame:
+    """Give each row its workbook's ``part_no``. Only workbooks that outgrow a sheet have their rows numbered."""
+    large = pinned(rows.groupBy("workbook").count().where(F.col("count") > sheet_rows).select("workbook"))
+    first_part = F.lit(1).cast("bigint").alias("part_no")
+    if large.isEmpty():
+        return rows.select("*", first_part)
+    keys = KeySet(large, ["workbook"])
+    numbered = with_row_numbers(keys.matching(rows), [F.col("workbook")])
+    firsts = pinned(numbered.groupBy("workbook").agg(F.min("row_no").alias("first_no")))
+    part_no = F.expr(f"(row_no - first_no) div {sheet_rows} + 1")
+    cut = dimension_join(numbered, firsts, ["workbook"]).select(*rows.columns, part_no)
+    return keys.others(rows).select("*", first_part).union(cut)
 
 
 def write_workbooks(
     rows: DataFrame,
     folder: str,
     *,
+    export: str = "workbooks",
     sheet_name: str = "Sheet 1",
     overwrite: bool = True,
     sheet_rows: int = SHEET_ROW_LIMIT,
 ) -> DataFrame:
     """Write each row to the file that its column ``workbook`` names, and list the files written.
 
-    A workbook with more than ``sheet_rows`` rows continues in 'name (2).xlsx' and so on, and one with several times as
-    many is shared among tasks. Files of the same name are replaced, or without ``overwrite`` refused before anything is
-    written. Other files are left alone, with a warning for those that continue a workbook which is now shorter.
+    A workbook with more than ``sheet_rows`` rows continues in 'name (2).xlsx' and so on, and all its files but the last
+    are full. Files of the same name are replaced, and the other files of the same ``export`` lose their rows. Without
+    ``overwrite``, either is refused and nothing changes. All other files are left alone.
     """
     if not re.fullmatch(r"[^\[\]:*?/\\]{1,31}", sheet_name):
         raise ValueError(f"{sheet_name!r} is not a valid sheet name")
-    folder = reachable_folder(rows.sparkSession, folder)
-    folder_existed = file_exists(folder)
-    if folder_existed and not overwrite and (clash := _existing_files(rows, folder).first()):
-        raise TableExists(f"{folder} already holds {_file_name(*clash)}")
-
     columns = rows.drop("workbook").schema
     titles = (_cell_layout(index, _TEXT_CONTENT) % escape(name) for index, name in enumerate(columns.names))
     header = _ROW % "".join(titles)
     cells = F.concat_ws("", *[_cell(index, column) for index, column in enumerate(columns)])
-    rendered = _in_shares(rows, sheet_rows).select("workbook", "_share", "_shares", F.format_string(_ROW, cells))
+    rendered = _with_part_numbers(rows.select("workbook", F.format_string(_ROW, cells).alias("xml")), sheet_rows)
+    by_file = rendered.repartition(shuffle_partitions(rows.sparkSession), "workbook", "part_no")
+    is_huge = F.sum(F.octet_length("xml")).over(Window.partitionBy("workbook", "part_no")) > _PLAIN_ZIP_BYTES
+    without_rows = io.BytesIO()
+    write_workbook(without_rows, sheet_name, [header])
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_files(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-        for (workbook, share, share_count), group in groupby(records, key=itemgetter(0, 1, 2)):
-            pending = map(itemgetter(3), group)
-            for first, part_no in zip(pending, count(share + 1, share_count)):
-                path = child_path(folder, _file_name(workbook, part_no))
-                sheet = chain([header, first], islice(pending, sheet_rows - 1))
-                with new_file(path) as stream:
-                    row_count = write_workbook(stream, sheet_name, sheet) - 1
-                written = {"workbook": workbook, "part_no": part_no, "path": path, "row_count": row_count}
-                yield pa.RecordBatch.from_pylist([written])
-
-    files = pinned(rendered.mapInArrow(write_files, "workbook string, part_no bigint, path string, row_count bigint"))
-    if folder_existed:
-        _warn_of_outdated_files(files, folder)
-    return files
+        for (workbook, part_no, zip64), group in groupby(records, key=itemgetter(0, 1, 2)):
+            name = _file_name(workbook, part_no)
+            with new_file(child_path(drafts, name)) as stream:
+                row_count = write_workbook(stream, sheet_name, chain([header], map(itemgetter(3), group)), zip64) - 1
+            written = {"workbook": workbook, "part_no": part_no, "name": name, "row_count": row_count}
+            yield pa.RecordBatch.from_pylist([written])
+
+    in_order = by_file.select("workbook", "part_no", is_huge, "xml").sortWithinPartitions("workbook", "part_no")
+    listing = "workbook string, part_no bigint, name string, row_count bigint"
+    with delivery(rows.sparkSession, folder, export, "xlsx", overwrite) as files:
+        written = pinned(in_order.mapInArrow(partial(write_files, files.drafts), listing))
+        files.publish_as_named(without_rows.getvalue())
+    return written
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable
 from itertools import batched
 from typing import BinaryIO
 from xml.sax.saxutils import quoteattr
@@ -44,8 +44,6 @@ _FIXED_PARTS = {
 # Characters that XML cannot hold, and the carriage return, which it would turn into a line feed.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]")
 _ROWS_PER_WRITE = 1_000
-# Beyond 2 GiB an entry needs Zip64, which some spreadsheet programs cannot open.
-_SHEET_BYTE_LIMIT = 1_500_000_000
 
 
 def column_letters(index: int) -> str:
@@ -54,24 +52,22 @@ def column_letters(index: int) -> str:
     return (column_letters(more - 1) if more else "") + chr(ord("A") + last)
 
 
-def write_workbook(stream: BinaryIO, sheet_name: str, rows: Iterator[str]) -> int:
+def write_workbook(stream: BinaryIO, sheet_name: str, rows: Iterable[str], zip64: bool = False) -> int:
     """Stream rows, the header among them, into a workbook of one sheet, and return their number.
 
-    Rows that would make the sheet too large are left in the iterator, for the next file.
+    A sheet of over 2 GiB needs ``zip64``, which some older spreadsheet programs cannot open.
     """
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_PARTS.items():
             archive.writestr(name, xml)
         tabs = f'<sheets><sheet name={quoteattr(sheet_name)} sheetId="1" r:id="rId1"/></sheets>'
         archive.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_ROLES}">{tabs}</workbook>')
-        written = size = 0
-        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        written = 0
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=zip64) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             for some in batched(rows, _ROWS_PER_WRITE):
                 xml = "".join(row.replace(ROW_NUMBER, str(number)) for number, row in enumerate(some, written + 1))
-                size += sheet.write(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).encode())
+                sheet.write(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).encode())
                 written += len(some)
-                if size > _SHEET_BYTE_LIMIT:
-                    break
             sheet.write(b"</sheetData></worksheet>")
     return written

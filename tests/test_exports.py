@@ -10,8 +10,10 @@ import pytest
 from quayside import TableExists
 from quayside.plans.exports import export_csv, export_points, export_to_folder
 from quayside.plans.extracts import extend_extract, publish_extract
+from quayside.plans.file_loads import load_geojson
 from quayside.sinks.workbooks import read_workbooks, write_workbooks
 from quayside.sources.databases import NamedFrames, WarehouseZone
+from quayside.sources.landing import scan_folder
 from tests.support import assert_rows, rows_of
 from tests.workbook_samples import read_sheets
 
@@ -19,8 +21,8 @@ AWKWARD = [None, "", "NA", " x ", '"', "\\", '\\"', "a\r\nb", "a\rb", "\n", "a,b
 AWKWARD += ["😀", "<&>", "\x01", "_x0041_", "%s"]
 
 
-def lines_in(folder):
-    texts = [part.read_bytes().decode() for part in sorted(folder.glob("*.csv"))]
+def lines_in(folder, pattern):
+    texts = [part.read_bytes().decode() for part in sorted(folder.glob(pattern))]
     return [line for text in texts for line in csv.reader(io.StringIO(text, newline=""))]
 
 
@@ -32,7 +34,7 @@ def test_csv_values_come_back_unchanged(spark, frame, tmp_path):
     ordered = [*sorted(AWKWARD[1:]), "NA"]
     expected = [(row_no, None if text == "NA" else text, at) for row_no, text in enumerate(ordered, start=1)]
     assert_rows(export.read(spark), expected)
-    assert [line[1] for line in lines_in(tmp_path / "notes")] == ["text", *ordered]
+    assert [line[1] for line in lines_in(tmp_path, "notes.csv")] == ["text", *ordered]
 
 
 def test_blank_nulls_in_a_single_column_keep_their_rows(spark, frame, tmp_path):
@@ -57,20 +59,34 @@ def test_an_export_cannot_leave_its_folder(frame, tmp_path, name):
         export_csv(NamedFrames({"t": frame("a int", [])}), "t", str(tmp_path), name=name)
 
 
-def test_an_export_replaces_only_an_earlier_export_of_its_kind(frame, tmp_path):
-    source = NamedFrames({"t": frame("longitude double, latitude double", [(1.0, 2.0)])})
-    minutes = tmp_path / "finance" / "2024" / "minutes.csv"
-    minutes.parent.mkdir(parents=True)
-    minutes.write_text("kept")
-    with pytest.raises(TableExists, match="minutes.csv"):
-        export_csv(source, "t", str(tmp_path), name="finance")
-    assert minutes.read_text() == "kept"
-
-    export_points(source, "t", str(tmp_path))
-    export_points(source, "t", str(tmp_path))
-    with pytest.raises(TableExists, match="not an earlier export"):
-        export_csv(source, "t", str(tmp_path))
-    assert len(list(tmp_path.glob("t/part-*"))) == 1
+def test_a_shorter_export_replaces_all_its_files_and_no_others(spark, feed, tmp_path):
+    def export(rows, tasks):
+        pins = spark.range(0, rows, 1, tasks).selectExpr("id", "1.5 AS longitude", "2.5 AS latitude")
+        export_points(NamedFrames({"t": pins}), "t", str(tmp_path))
+        export_csv(NamedFrames({"t": pins}), "t", str(tmp_path), columns=["id"])
+
+    foreign = [tmp_path / name for name in ("t-2.csv", "t_old.csv", "t-9.geojson", "t/part-0-a.csv")]
+    (tmp_path / "t").mkdir()
+    for file in foreign:
+        file.write_text("kept")
+    for rows, tasks in ((6, 3), (2, 1), (0, 1), (3, 2)):
+        export(rows, tasks)
+        lines = [line for (line,) in lines_in(tmp_path, "*.csv")]
+        assert sorted(lines) == [*map(str, range(rows)), *["id"] * 3, *["kept"] * 2]
+        reloaded = load_geojson(scan_folder(spark, str(tmp_path)), feed, "t", expected=["id"]).read()
+        assert_rows(reloaded.select("id", "geometry_wkt"), [(str(n), "POINT (1.500000 2.500000)") for n in range(rows)])
+        assert_rows(feed.quarantine("t").read().select("name"), [("t-9.geojson",)])
+    assert {file.read_text() for file in foreign} == {"kept"}
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    source = NamedFrames({"t[1]": spark.range(0, 4, 1, 2)})
+    export = export_csv(source, "t[1]", str(tmp_path))
+    before = sorted(tmp_path.iterdir())
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export_csv(source, "t[1]", str(tmp_path), columns=["1 / (id - 3) AS id"])
+    assert_rows(export.read(spark), zip(range(4)))
+    assert sorted(tmp_path.glob("[!.]*")) == before[1:]
 
 
 def test_workbook_values_come_back_unchanged(spark, frame, tmp_path):
@@ -82,22 +98,24 @@ def test_workbook_values_come_back_unchanged(spark, frame, tmp_path):
     write_workbooks(table, str(tmp_path), sheet_name="R&D")
     expected = [("a/b (2)", text or None, *others) for text, *others in rows]
     assert_rows(read_workbooks(spark, str(tmp_path), table.drop("workbook").schema), expected)
-    (file,) = tmp_path.iterdir()
+    (file,) = tmp_path.glob("*.xlsx")
     sheet = read_sheets(file.read_bytes())["R&D"]
     assert (sheet[1][1], sheet[2][4]) == (("a <b> 100%", False), ("45351", True))
 
 
-def test_a_large_workbook_continues_in_further_files(spark, tmp_path, caplog):
-    rows = spark.range(0, 121, 1, 4).selectExpr("if(id < 10, 'full', if(id < 21, 'over', 'huge')) AS workbook", "id")
-    written = rows_of(write_workbooks(rows, str(tmp_path), sheet_rows=10).select("workbook", "part_no", "row_count"))
-    assert sorted(file for file in written if file[0] != "huge") == [("full", 1, 10), ("over", 1, 10), ("over", 2, 1)]
-    assert max(row_count for _, _, row_count in written) == 10
-    assert len(list(tmp_path.iterdir())) == len(written)
+def test_a_large_workbook_continues_in_full_files_that_a_shorter_one_empties(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 124, 1, 4).selectExpr("if(id < 10, 'full', if(id < 21, 'over', 'huge')) AS workbook", "id")
+    written = write_workbooks(rows, str(tmp_path), sheet_rows=10).select("workbook", "part_no", "row_count")
+    huge = [("huge", part_no, 10 if part_no < 11 else 3) for part_no in range(1, 12)]
+    assert_rows(written, [("full", 1, 10), ("over", 1, 10), ("over", 2, 1), *huge])
+    assert len(list(tmp_path.glob("*.xlsx"))) == written.count()
     assert_rows(read_workbooks(spark, str(tmp_path), rows.select("id").schema), rows_of(rows))
 
+    (tmp_path / "full (2).xlsx").write_bytes((tmp_path / "full.xlsx").read_bytes())
+    monkeypatch.setattr("quayside.sinks.workbooks._PLAIN_ZIP_BYTES", 0)
     write_workbooks(rows.where("id < 20"), str(tmp_path), sheet_rows=10)
-    assert "['over (2).xlsx']" in caplog.text
-    assert len(list(tmp_path.iterdir())) == len(written)
+    with_the_copy = rows.where("id < 20").union(rows.where("id < 10"))
+    assert_rows(read_workbooks(spark, str(tmp_path), rows.select("id").schema), rows_of(with_the_copy))
 
 
 def test_existing_files_are_replaced_or_refused(spark, frame, tmp_path):
@@ -113,7 +131,7 @@ def test_existing_files_are_replaced_or_refused(spark, frame, tmp_path):
         export([], file_format="pdf")
     assert_rows(read_workbooks(spark, str(tmp_path), frame("v string", []).schema), [("t_1", "new"), ("t_none", "new")])
     export([(1, "text")], file_format="csv")
-    assert lines_in(tmp_path / "t" / "workbook=t_1") == [["v"], ["text"]]
+    assert lines_in(tmp_path, "t_1.csv") == [["v"], ["text"]]
 
 
 @pytest.mark.parametrize("located", [0, 1, 25_000])
@@ -122,7 +140,7 @@ def test_every_geojson_file_is_a_feature_collection(frame, tmp_path, located):
     table = frame("`Request ID` int, notes string, Lon double, Lat double", rows)
     source = NamedFrames({"Pins": table.coalesce(2) if located else table})
     export_points(source, "Pins", str(tmp_path), coordinates=["Lon", "Lat"], snake_case=True)
-    collections = [json.loads(part.read_text()) for part in tmp_path.glob("pins/part-*")]
+    collections = [json.loads(part.read_text()) for part in tmp_path.glob("pins*.geojson")]
     assert {collection["type"] for collection in collections} == {"FeatureCollection"}
     features = [feature for collection in collections for feature in collection["features"]]
     assert sorted(features, key=lambda feature: feature["properties"]["request_id"]) == [

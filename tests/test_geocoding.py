@@ -101,7 +101,7 @@ def test_failure_report(frame, feed, run, tmp_path):
     where = "t.status IS DISTINCT FROM 'closed' AND full_address != 'Ash'"
     report = report_failures(source, feed, "t", "id", str(tmp_path), source_columns=["status"], where=where)
     assert_rows(report, [(2, "Oak", "open"), (2, "Oak", "open"), (4, "Yew", None)])
-    lines = {line for part in tmp_path.glob("*/*.csv") for line in part.read_text().splitlines()}
+    lines = {line for part in tmp_path.glob("*.csv") for line in part.read_text().splitlines()}
     assert lines == {"id,full_address,status", "2,Oak,open", "4,Yew,NA"}
 
 

@@ -92,7 +92,7 @@ def test_boundaries_keep_their_geometry_and_gain_state_names(frame, tmp_path):
         [("01", "000", "00000", "00000", "Zol"), ("01", "003", "00000", "00000", "Ben County")],
     )
     export_boundaries(single_features(texts, F.col("feature"), ["shape_id"]), codes, str(tmp_path))
-    written = [f for part in tmp_path.glob("counties/part-*") for f in json.loads(part.read_text())["features"]]
+    written = [f for part in tmp_path.glob("counties*.geojson") for f in json.loads(part.read_text())["features"]]
     assert sorted(written, key=lambda feature: feature["id"]) == [
         feature | {"id": n, "properties": (feature["properties"] or {}) | {"STATE_NAME": name}}
         for n, (feature, name) in enumerate(zip(features, ["Zol", None, None]))
