@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayside.files import files_in
 from quayside.functions.text import full_address
 from quayside.jobs import raw
 from quayside.jobs.places import counties_with_states, county_features, county_of_point_sql
@@ -17,9 +19,11 @@ from quayside.operators.geocode import (
 )
 from quayside.operators.near_matches import suggest_addresses
 from quayside.operators.spatial import ShapeIndex
-from quayside.plans.geocoding import geocode_addresses, geocode_misses, report_coverage
-from quayside.session import pinned
+from quayside.plans.geocoding import deliver_map, geocode_addresses, geocode_misses, report_coverage
+from quayside.session import pinned, scratch_folder
+from quayside.sinks.csv_files import CsvExport
 from quayside.sources.geocoders import request_url
+from quayside.sources.geojson import read_feature_lines
 from quayside.streaming.once import geocode_stream
 from quayside.warehouse import Feed, Table
 
@@ -200,6 +204,34 @@ def stream_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 ADDRESS_GEOCODES_SQL = f"""{WITH_ADDRESSES_SQL}
 SELECT DISTINCT full_address, provider, x AS longitude, y AS latitude FROM located"""
 
+
+def geocoded_map_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver all requests as a map, deliver again without the closed ones, and return what the folder then holds."""
+    source, feed, folder = raw.database(spark, data_dir, "service_requests"), raw.new_feed(spark), scratch_folder(spark)
+    register = RegisterProvider(raw.read(spark, data_dir, "address_points"))
+    task = (source, feed, "service_requests", "request_id", request_address(), register, folder)
+    for where in (None, "status IS DISTINCT FROM 'closed'"):
+        deliver_map(*task, name="requests", columns=["load_no"], where=where)
+
+    described, file_name = "request_id bigint, load_no int, full_address string", "_metadata.file_name"
+    points = read_feature_lines(spark, files_in(folder, "geojson"), described).selectExpr(
+        "'requests' AS export_name",
+        file_name,
+        "properties.*",
+        "from_json(geometry.coordinates, 'array<double>')[0] AS longitude",
+        "from_json(geometry.coordinates, 'array<double>')[1] AS latitude",
+    )
+    unlocated = CsvExport(files_in(folder, "csv"), StructType.fromDDL(described), null_text="").read(spark)
+    return points.union(unlocated.selectExpr("'requests_unlocated'", file_name, "*", "NULL", "NULL"))
+
+
+OPEN_REQUESTS_MAP_SQL = f"""{WITH_ADDRESSES_SQL}
+SELECT if(placed, 'requests', 'requests_unlocated') AS export_name, request_id, load_no, full_address,
+       if(placed, x, NULL) AS longitude, if(placed, y, NULL) AS latitude
+FROM (SELECT *, request_id IS NOT NULL AND isfinite(x) AND isfinite(y) AS placed
+      FROM requests LEFT JOIN register USING (plain))
+WHERE status IS DISTINCT FROM 'closed'"""
+
 JOBS = (
     geocode_full_refresh,
     geocode_fallback,
@@ -209,5 +241,6 @@ JOBS = (
     geocode_pin_check,
     geocode_request_urls,
     geocoder_top_candidates,
+    geocoded_map_delivery,
     stream_geocode,
 )

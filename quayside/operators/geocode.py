@@ -1,5 +1,6 @@
 """Coordinates for addresses. A provider is asked once per distinct address, however many rows share it."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -15,14 +16,20 @@ from quayside.operators.key_sets import KeySet
 from quayside.operators.spatial import ShapeIndex
 from quayside.session import pinned
 
+log = logging.getLogger(__name__)
+
 NO_PROVIDER = "none"
+ANSWERED = "answered"
 
 
 class Provider(Protocol):
     """A source of coordinates."""
 
     def locate(self, addresses: DataFrame) -> DataFrame:
-        """Given distinct ``plain_address`` values, return at most one row for each, with both coordinates or none."""
+        """Given distinct ``plain_address`` values, return at most one row for each, with both coordinates or none.
+
+        A provider that can fail to answer marks its rows as ``ANSWERED``. An address without a row is then no miss.
+        """
 
 
 def registered_points(address_points: DataFrame) -> DataFrame:
@@ -87,18 +94,34 @@ def address_pairs(rows: DataFrame, id_column: str, address: Column) -> DataFrame
     return rows.where(F.isnotnull(id_column)).select(id_column, address.alias("full_address"))
 
 
-def geocode(rows: DataFrame, provider: Provider) -> DataFrame:
-    """Add the ``longitude`` and ``latitude`` of ``full_address``, both null for a miss."""
+def _looked_up(rows: DataFrame, provider: Provider) -> DataFrame:
     keyed = rows.withColumn("plain_address", plain_address(F.col("full_address")))
     asked = KeySet(keyed, ["plain_address"])
     return asked.look_up(keyed, provider.locate(asked.distinct)).drop("plain_address")
 
 
+def geocode(rows: DataFrame, provider: Provider) -> DataFrame:
+    """Add the ``longitude`` and ``latitude`` of ``full_address``, both null for a miss and without an answer."""
+    return _looked_up(rows, provider).drop(ANSWERED)
+
+
+def settled_geocodes(rows: DataFrame, provider: Provider, key: str) -> DataFrame:
+    """As ``geocode``, for storing: a key is left out if one of its addresses got no answer, to be asked for again."""
+    found = _looked_up(rows, provider)
+    if ANSWERED not in found.columns:
+        return found
+    found = pinned(found)
+    unanswered = found.where(F.isnotnull("full_address") & F.isnull(ANSWERED))
+    if waiting := unanswered.count():
+        log.warning("The provider gave no answer for %d addresses, which stay in the backlog", waiting)
+    return KeySet(unanswered, [key]).others(found).drop(ANSWERED)
+
+
 def geocode_in_turn(rows: DataFrame, providers: Mapping[str, Provider]) -> DataFrame:
     """Ask each provider only for the misses of those before it, and name the one that answered as ``provider``."""
     done = []
     for name, provider in providers.items():
-        tried = pinned(geocode(rows, provider))
+        tried = pinned(settled_geocodes(rows, provider, "full_address"))
         done.append(tried.where("latitude IS NOT NULL").withColumn("provider", F.lit(name)))
         rows = tried.where("latitude IS NULL").drop("longitude", "latitude")
     return stack_by_name([*done, rows.withColumn("provider", F.lit(NO_PROVIDER))])

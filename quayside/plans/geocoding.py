@@ -1,6 +1,6 @@
 """Geocode side tables: ``{table}_g`` from the first provider and ``{table}_fallback_g`` for its misses.
 
-Misses are stored too, so that they are not asked for again.
+Misses are stored too, so that they are not asked for again. An id that got no answer is not, so the next run asks.
 """
 
 from collections.abc import Sequence
@@ -8,15 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.files import child_path
-from quayside.operators.geocode import NO_PROVIDER, Provider, address_pairs, failures_with_sources, geocode
+from quayside.functions.numbers import is_finite
+from quayside.operators.columns import select_where
+from quayside.operators.geocode import (
+    NO_PROVIDER,
+    Provider,
+    address_pairs,
+    failures_with_sources,
+    geocode,
+    settled_geocodes,
+)
 from quayside.operators.joins import lookup_join
 from quayside.operators.key_sets import KeySet, unseen_rows
 from quayside.operators.near_matches import suggest_addresses
 from quayside.operators.spatial import locate_points
 from quayside.plans.upserts import upsert
 from quayside.session import cached, pinned
-from quayside.sinks.csv_files import write_csv
+from quayside.sinks.csv_files import CsvExport, write_csv
+from quayside.sinks.geojson import point_features, write_geojson
 from quayside.sources.databases import Database
 from quayside.warehouse import REPORTING, Feed, Table
 
@@ -53,7 +62,7 @@ def geocode_addresses(
     pairs = address_pairs(source.table(table), id_column, address)
     with cached(pairs.distinct() if refresh else _untried(pairs, side, id_column)) as backlog:
         if not backlog.isEmpty():
-            side.write(geocode(backlog, provider), "overwrite" if refresh else "append")
+            side.write(settled_geocodes(backlog, provider, id_column), "overwrite" if refresh else "append")
     return side
 
 
@@ -71,7 +80,7 @@ def geocode_changes(
         changed = pinned(unseen_rows(pairs, side.read(), pairs.columns))
         if not changed.isEmpty():
             backlog = KeySet(changed, [id_column]).matching(pairs)
-            upsert(side, pinned(geocode(backlog, provider)), [id_column])
+            upsert(side, pinned(settled_geocodes(backlog, provider, id_column)), [id_column])
     return side
 
 
@@ -85,10 +94,42 @@ def geocode_misses(
     misses = first.read().where("latitude IS NULL").where(where or "true")
     with cached(_untried(misses.select(id_column, "full_address"), side, id_column)) as backlog:
         if not backlog.isEmpty():
-            side.append(locate_points(geocode(backlog, provider), regions))
+            side.append(locate_points(settled_geocodes(backlog, provider, id_column), regions))
     return side
 
 
+def deliver_map(
+    source: Database,
+    feed: Feed,
+    table: str,
+    id_column: str,
+    address: Column,
+    provider: Provider,
+    folder: str,
+    *,
+    name: str | None = None,
+    columns: Sequence[str] = (),
+    where: str | None = None,
+) -> tuple[list[str], CsvExport]:
+    """Bring the side table up to date, and deliver the rows that pass ``where`` as GeoJSON points or else as CSV.
+
+    Both have the id, the further ``columns`` and ``full_address``. Rows without an id or a finite point make the export
+    '{name}_unlocated'. Each export replaces its earlier delivery. Returns the GeoJSON files and the CSV export.
+    """
+    name, side = name or table.lower(), geocode_changes(source, feed, table, id_column, address, provider)
+    addressed = source.table(table).withColumn("full_address", address)
+    rows = select_where(addressed, [id_column, *columns, "full_address"], where)
+    keys, axes = [id_column, "full_address"], {"longitude": "_longitude", "latitude": "_latitude"}
+    if side.exists():
+        placed = lookup_join(rows, side.read().withColumnsRenamed(axes), keys)
+    else:
+        placed = rows.withColumns(dict.fromkeys(axes.values(), F.lit(None).cast("double")))
+    with cached(placed):
+        is_located = (is_finite(F.col("_longitude")) & is_finite(F.col("_latitude"))).eqNullSafe(True)
+        located = write_geojson(point_features(placed, *axes.values()), folder, name)
+        return located, write_csv(placed.where(~is_located).drop(*axes.values()), folder, f"{name}_unlocated", "")
+
+
 def report_failures(
     source: Database,
     feed: Feed,
@@ -104,7 +145,7 @@ def report_failures(
     geocodes = geocode_table(feed, table).read()
     rows = source.table(table)
     report = pinned(failures_with_sources(geocodes, rows, id_column, geocode_columns, source_columns, where))
-    write_csv(report, child_path(folder, f"{table.lower()}_geocode_failures"))
+    write_csv(report, folder, f"{table.lower()}_geocode_failures")
     return report
 
 

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json_values import json_at
 from quayside.functions.text import percent_encode
-from quayside.operators.geocode import RecordedProvider, top_candidates
+from quayside.operators.geocode import ANSWERED, RecordedProvider
 from quayside.operators.key_sets import unseen_rows
 from quayside.session import pinned
 from quayside.sources.http import Client
+from quayside.sources.responses import is_usable
 from quayside.warehouse import Table
 
 # Every save scans the whole backlog for its share, so a huge backlog gets larger saves instead of more.
@@ -40,12 +42,14 @@ class ServiceProvider:
         pending, saves_so_far = addresses.select(F.col("plain_address").alias("address")), 0
         if self.replies.exists():
             saves_so_far = self.replies.as_change().number
-            answered = top_candidates(self.replies.read()).where("outcome != 'error' AND error_code IS NULL")
-            pending = unseen_rows(pending, answered, ["address"])
+            pending = unseen_rows(pending, self._answers(), ["address"])
         pending = pinned(pending)
         saves = min(pending.count() // self.requests_per_save + 1, _MOST_SAVES)
         reply_id = saves_so_far + 1 + F.pmod(F.xxhash64("address"), F.lit(saves))
         requests = pending.withColumns({"reply_id": reply_id, "url": request_url(self.endpoint, F.col("address"))})
         for number in range(saves_so_far + 1, saves_so_far + 1 + saves):
             self.replies.append(self.client.fetch(requests.where(F.col("reply_id") == number)))
-        return RecordedProvider(self.replies.read()).locate(addresses)
+        return RecordedProvider(self._answers()).locate(addresses).withColumn(ANSWERED, F.lit(True))
+
+    def _answers(self) -> DataFrame:
+        return self.replies.read().where(is_usable() & json_at(F.col("body"), ["error"], "string").isNull())
