@@ -12,6 +12,7 @@ from quayside.operators.grids import check_files, named_cells
 from quayside.operators.ordering import newest_files
 from quayside.plans import file_loads
 from quayside.plans.delivered_tables import load_each_file
+from quayside.plans.reconciled_loads import load_reconciled
 from quayside.session import scratch_folder
 from quayside.sources.csv_files import csv_grids, csv_headers
 from quayside.sources.landing import has_extension, resent_files
@@ -65,7 +66,7 @@ def stream_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each inspection file once as it arrives, and return the log of files."""
     files = raw.read_stream(spark, data_dir, "landing_files").where("folder = 'inspections'")
     feed = raw.new_feed(spark, "files")
-    csv_stream(files, feed, "inspections", raw.new_run(spark)).awaitTermination()
+    csv_stream(files, feed, "inspections", raw.new_run(spark), expected=INSPECTION_COLUMNS).awaitTermination()
     return file_log(feed, "inspections").read()
 
 
@@ -118,11 +119,17 @@ def geojson_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_guessed_types_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every delivered CSV file and workbook a table of its own, and list the columns with their guessed types."""
+    """Give every delivered CSV file and sheet a table of its own, and list the columns with their guessed types."""
     files, feed = raw.read(spark, data_dir, "landing_files"), raw.new_feed(spark, "files")
     return load_each_file(files, feed, scratch_folder(spark)).read().drop("location")
 
 
+def delivery_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files, and show per file and sheet that each row is a header, staged or quarantined."""
+    files, feed = raw.read(spark, data_dir, "landing_files"), raw.new_feed(spark, "files")
+    return load_reconciled(files, feed, "deliveries").read().drop("header_rows")
+
+
 def latest_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 50 newest inspection files and the 10 newest files of any name."""
     listing = raw.read(spark, data_dir, "landing_files")
@@ -158,6 +165,7 @@ JOBS = (
     workbook_named_sheet_load,
     geojson_delivery_load,
     delivery_guessed_types_load,
+    delivery_row_reconcile,
     latest_matching_files,
     resent_deliveries,
 )

@@ -64,16 +64,17 @@ def as_tested_columns(grids: DataFrame) -> DataFrame:
     return with_computed(turned, _fit=F.transform("values", tested))
 
 
-def with_types_of_file(tested: DataFrame) -> DataFrame:
-    """Give the grids from ``as_tested_columns`` the ``types`` that hold the whole of their ``file_id``.
+def with_types_of_table(tested: DataFrame) -> DataFrame:
+    """Give the grids from ``as_tested_columns`` the ``types`` that hold the whole of their ``table_name``.
 
-    Only the findings are shuffled, and only those of files with several grids are joined back.
+    Only the findings are shuffled, and only those of tables with several grids are joined back.
     """
-    findings = tested.select("file_id", F.posexplode("_fit").alias("position", "bits"))
-    columns = findings.groupBy("file_id", "position").agg(F.bit_and("bits").alias("bits"), F.count("*").alias("grids"))
+    findings = tested.select("table_name", F.posexplode("_fit").alias("position", "bits"))
+    by_column = findings.groupBy("table_name", "position")
+    columns = by_column.agg(F.bit_and("bits").alias("bits"), F.count("*").alias("grids"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "bits")))["bits"]
-    files = columns.groupBy("file_id").agg(in_order.alias("_file_fit"), F.max("grids").alias("grids"))
-    long_files = pinned(files.where("grids > 1").drop("grids"))
-    joined = dimension_join(tested, long_files, ["file_id"], rows_per_task=GRIDS_PER_TASK)
-    types = F.transform(F.coalesce("_file_fit", "_fit"), _narrowest)
-    return joined.withColumn("types", types).drop("_fit", "_file_fit")
+    tables = columns.groupBy("table_name").agg(in_order.alias("_table_fit"), F.max("grids").alias("grids"))
+    long_tables = pinned(tables.where("grids > 1").drop("grids"))
+    joined = dimension_join(tested, long_tables, ["table_name"], rows_per_task=GRIDS_PER_TASK)
+    types = F.transform(F.coalesce("_table_fit", "_fit"), _narrowest)
+    return joined.withColumn("types", types).drop("_fit", "_table_fit")

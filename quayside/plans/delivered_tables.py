@@ -1,50 +1,32 @@
-"""A table of its own for every delivered file, for deliveries that nobody has described yet."""
+"""A table of its own for every delivered file and sheet, for deliveries that nobody has described yet."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import WINDOWS_1252
-from quayside.operators import grids
-from quayside.operators.guessing import as_tested_columns, with_types_of_file
+from quayside.operators.guessing import as_tested_columns, with_types_of_table
 from quayside.plans.database_loads import stage
-from quayside.session import cached
+from quayside.session import cached, side_by_side
 from quayside.sinks.datasets import write_each_as_part
-from quayside.sources.csv_files import csv_grids
-from quayside.sources.landing import PROBLEM_COLUMNS, file_stem, has_extension, unsupported_files
-from quayside.sources.workbooks import sheet_grids
+from quayside.sources.delivered import SHEET, delivered_grids, rejects
+from quayside.sources.landing import file_stem
 from quayside.warehouse import Feed, Table
 
 LISTING = "delivered_tables"
 
 
-def _text_grids(files: DataFrame, encoding: str) -> DataFrame:
-    """Grids of text with their ``rejected_rows``, or for a file that has none, a row with its ``problem``."""
-    is_csv, is_workbook = has_extension("csv"), has_extension("xlsx")
-    files = files.select("file_id", "name", "content")
-    texts = csv_grids(files.where(is_csv), encoding, snake_case=False)
-    texts = grids.without_ragged_records(texts.withColumn("rejected_rows", grids.ragged_count()))
-
-    sheets = grids.with_dates_as_text(sheet_grids(files.where(is_workbook)))
-    # Cells to the right of the header get columns too.
-    width = F.expr("nvl(array_max(transform(records, r -> size(r.fields))), 0)")
-    header = F.zip_with("header", F.array_repeat(F.lit(""), width), F.nvl)
-    sheets = sheets.withColumns({"header": header, "rejected_rows": F.lit(0)}).drop("sheet_name")
-
-    read = texts.unionByName(sheets, allowMissingColumns=True)
-    read = read.withColumn("problem", F.coalesce("problem", F.when(F.size("header") == 0, "empty")))
-    return read.unionByName(unsupported_files(files, is_csv | is_workbook), allowMissingColumns=True)
-
-
-def _table_name(feed: Feed) -> Column:
-    """File names repeat, so a hash of the id keeps each delivery's table apart."""
-    delivery = F.concat_ws("_", file_stem(), F.substring(F.sha2(F.col("file_id").cast("string"), 256), 1, 16))
-    return F.concat(F.lit(feed.table_name("")), F.lower(F.regexp_replace(delivery, r"\W+", "_")))
+def _table_name() -> Column:
+    """Names of files and sheets repeat, so a hash of their ids keeps each table apart."""
+    unique = F.substring(F.sha2(F.concat_ws(" ", *SHEET), 256), 1, 16)
+    return F.lower(F.regexp_replace(F.concat_ws("_", file_stem(), "sheet_name", unique), r"\W+", "_"))
 
 
 def _column_listing(parts: DataFrame) -> DataFrame:
     columns = parts.select("*", F.posexplode(F.arrays_zip("column_names", "types", "null_counts")))
     by_column = columns.groupBy(
-        "file_id",
+        *SHEET,
         "table_name",
         (F.col("pos") + 1).alias("position"),
         F.col("col.column_names").alias("column_name"),
@@ -59,17 +41,29 @@ def _column_listing(parts: DataFrame) -> DataFrame:
 
 
 def load_each_file(files: DataFrame, feed: Feed, folder: str, *, encoding: str = WINDOWS_1252) -> Table:
-    """Give every CSV file and every workbook's first sheet a table of its own, with types guessed from all its values.
+    """Give every CSV file and every sheet of every workbook a table of its own, with types guessed from all its values.
 
-    The tables are Parquet datasets in ``folder``, named after the file and written in parallel, a long file in several
-    parts. The staging table 'delivered_tables', which is returned, lists their locations and columns.
+    The tables are Parquet datasets in ``folder``, written in parallel, a long one in several parts. The staging table
+    'delivered_tables', which is returned, lists their names and columns, and ``stage_delivered`` puts those that are
+    wanted into the catalog. Ragged records, unread files and empty sheets are listed in its quarantine.
     """
     described = {
-        "table_name": _table_name(feed),
+        "table_name": _table_name(),
         "part_no": F.expr("nvl(get(records, 0).row_no, 0)"),
         "row_count": F.size("records"),
+        "rejected_rows": F.size("rejected"),
+        "problem": F.coalesce("problem", F.when(F.size("header") == 0, "empty")),
     }
-    with cached(as_tested_columns(_text_grids(files, encoding).withColumns(described))) as read:
-        feed.quarantine(LISTING).overwrite(read.where("problem IS NOT NULL").select(*PROBLEM_COLUMNS))
-        parts = write_each_as_part(with_types_of_file(read.where("problem IS NULL")), folder)
+    with cached(as_tested_columns(delivered_grids(files, encoding).withColumns(described))) as read:
+        feed.quarantine(LISTING).overwrite(rejects(read))
+        parts = write_each_as_part(with_types_of_table(read.where("problem IS NULL").drop("rejected")), folder)
     return stage(_column_listing(parts), feed, LISTING)
+
+
+def stage_delivered(feed: Feed, tables: Sequence[str]) -> list[Table]:
+    """Make staging tables of some tables that ``load_each_file`` has listed, to be validated and promoted."""
+    spark, listed = feed.warehouse.spark, feed.staging(LISTING).read().where(F.col("table_name").isin(*tables))
+    locations = dict(listed.select("table_name", "location").distinct().collect())
+    if unknown := set(tables) - set(locations):
+        raise LookupError(f"{sorted(unknown)} are not among the delivered tables")
+    return side_by_side(spark, lambda table: stage(spark.read.parquet(locations[table]), feed, table), tables)

@@ -1,9 +1,10 @@
 """Tasks between a load and its promotion: fixing types, and writing and enforcing contracts."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from quayside.files import child_path, new_file, read_text
 from quayside.functions.dates import DEFAULT_STYLE
+from quayside.operators.checks import require_no_nulls
 from quayside.operators.contracts import Contract
 from quayside.operators.convert import parse_times
 from quayside.sources.databases import Database
@@ -33,3 +34,8 @@ def read_contract(path: str) -> Contract:
 def validate(feed: Feed, table: str, contract: Contract) -> None:
     """Fail, so that nothing is promoted, unless the staging table meets the contract."""
     contract.require(feed.staging(table).read())
+
+
+def require_values(feed: Feed, table: str, columns: Sequence[str], *, by: Sequence[str] = ()) -> None:
+    """Without a contract, fail if staged columns hold nulls, naming the loads or files in ``by`` that brought them."""
+    require_no_nulls(feed.staging(table).read(), columns, by)

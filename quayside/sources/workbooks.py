@@ -16,33 +16,36 @@ from quayside.sources.xlsx import UNREADABLE, Workbook
 ALL_SHEETS = "*"
 
 _GRID = (
-    "sheet_name string, header array<string>,"
+    "sheet_no int, sheet_name string, header array<string>,"
     " records array<struct<row_no: int, fields: array<string>, kinds: string>>, problem string"
 )
 
 
-def _grids(book: Workbook, name: str, skip: int, keep_blank_rows: bool, records_per_grid: int) -> Iterator[dict]:
-    rows = (row for row in book.rows(name) if row["row_no"] > skip and (row["fields"] or keep_blank_rows))
+def _grids(book: Workbook, tab: int, skip: int | None, keep_blank_rows: bool, records_per_grid: int) -> Iterator[dict]:
+    name = book.sheet_names[tab - 1]
+    rows = (row for row in book.rows(name) if row["row_no"] > (skip or 0) and (row["fields"] or keep_blank_rows))
     leading = list(islice(rows, 1))
-    header = leading.pop()["fields"] if leading and leading[0]["row_no"] == skip + 1 else []
+    has_header = leading and (skip is None or leading[0]["row_no"] == skip + 1)
+    sheet = {"sheet_no": tab, "sheet_name": name, "header": leading.pop()["fields"] if has_header else []}
     records = chain(leading, rows)
-    yield {"sheet_name": name, "header": header, "records": list(islice(records, records_per_grid))}
+    yield sheet | {"records": list(islice(records, records_per_grid))}
     while more := list(islice(records, records_per_grid)):
-        yield {"sheet_name": name, "header": header, "records": more}
+        yield sheet | {"records": more}
 
 
 def sheet_grids(
     files: DataFrame,
     sheet: int | str = 1,
-    skip: int = 0,
+    skip: int | None = 0,
     *,
     keep_blank_rows: bool = False,
     records_per_grid: int = RECORDS_PER_GRID,
 ) -> DataFrame:
-    """The chosen sheets as grids with ``file_id``, ``name`` and ``sheet_name``. A long sheet gives several grids.
+    """The chosen sheets as grids with ``file_id``, ``name``, ``sheet_no`` and ``sheet_name``; several for a long one.
 
     ``sheet`` is a tab's number from 1, its name, or ``ALL_SHEETS``. The header is the row after the first ``skip``
-    rows. A workbook that is damaged in a chosen sheet, or lacks it, gives one row that holds only a ``problem``.
+    rows or, if that is None, the first filled row. A workbook that is damaged in a chosen sheet, or lacks it, gives one
+    row that holds only a ``problem``.
     """
     files = files.select("file_id", "name", "content")
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_GRID)])
@@ -54,8 +57,8 @@ def sheet_grids(
 
         try:
             book = Workbook(file["content"] or b"")
-            chosen = [name for tab, name in enumerate(book.sheet_names, start=1) if sheet in (ALL_SHEETS, tab, name)]
-            grids = (grid for name in chosen for grid in _grids(book, name, skip, keep_blank_rows, records_per_grid))
+            chosen = [tab for tab, name in enumerate(book.sheet_names, start=1) if sheet in (ALL_SHEETS, tab, name)]
+            grids = (grid for tab in chosen for grid in _grids(book, tab, skip, keep_blank_rows, records_per_grid))
             return list(map(as_batch, grids)) or [as_batch({"problem": f"no sheet {sheet}"})]
         except UNREADABLE as error:
             return [as_batch({"problem": f"unreadable: {error}"})]

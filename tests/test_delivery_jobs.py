@@ -163,3 +163,35 @@ def test_guessed_types_account_for_every_csv_record(spark, data_dir, inspections
     tables = of_inspections.groupBy("file_id").max("position", "row_count", "rejected_rows")
     assert_rows(tables, [(file_id, *numbers) for file_id, numbers in counts.items() if numbers[0]])
     assert {"bigint", "double", "date", "string"} <= {row.data_type for row in listed.collect()}
+
+
+def counted_rows(file):
+    """Per sheet: its number and name, the outcome, and the rows that are found, staged and quarantined."""
+    ending, content = file["name"].lower().rpartition(".")[2], file["content"]
+    if ending not in ("csv", "xlsx", "geojson") or not content:
+        return [(0, None, "no_content" if ending in ("csv", "xlsx", "geojson") else "unsupported", 0, 0, 0)]
+    if ending == "csv":
+        lines = [line for line in csv.reader(io.StringIO(content.decode("latin-1"), newline="")) if line]
+        ragged = sum(len(line) != len(lines[0]) for line in lines)
+        return [(0, None, "read", len(lines), len(lines[1:]) - ragged, ragged)]
+    if ending == "xlsx" and (sheets := read_sheets(content)):
+        sizes = enumerate(((name, len(rows)) for name, rows in sheets.items()), start=1)
+        return [(sheet_no, name, "read", size, max(size - 1, 0), 0) for sheet_no, (name, size) in sizes]
+    try:
+        size = len(json.loads(content)["features"])
+    except ValueError:
+        return [(0, None, "unreadable", 0, 0, 0)]
+    return [(0, None, "read", size, size, 0)]
+
+
+def test_every_delivered_row_is_accounted_for(spark, data_dir):
+    sheets = [(file["file_id"], *sheet) for file in raw_rows(data_dir, "landing_files") for sheet in counted_rows(file)]
+    assert_rows(deliveries.delivery_row_reconcile(spark, data_dir), sheets)
+
+
+def test_guessed_types_account_for_every_row_of_every_sheet(spark, data_dir):
+    sheets = [(file["file_id"], *sheet) for file in raw_rows(data_dir, "landing_files") for sheet in counted_rows(file)]
+    expected = [(file_id, tab, staged) for file_id, tab, _, _, found, staged, _ in sheets if tab and found]
+    listed = deliveries.delivery_guessed_types_load(spark, data_dir).where("sheet_no > 0 AND position = 1")
+    assert any(sheet_no > 1 for _, sheet_no, _ in expected)
+    assert_rows(listed.select("file_id", "sheet_no", "row_count"), expected)

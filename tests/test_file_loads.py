@@ -13,10 +13,14 @@ from quayside.operators.columns import is_long_text
 from quayside.operators.contracts import Contract
 from quayside.operators.grids import RECORDS_PER_GRID, named_cells
 from quayside.plans import file_loads
-from quayside.plans.delivered_tables import load_each_file
+from quayside.plans.delivered_tables import load_each_file, stage_delivered
+from quayside.plans.promotion import promote_overwrite
+from quayside.plans.validation import require_values
 from quayside.sources.csv_files import csv_grids
 from quayside.sources.landing import scan_folder
 from quayside.sources.workbooks import ALL_SHEETS, sheet_grids
+from quayside.streaming.batches import StreamRun
+from quayside.streaming.loads import csv_stream
 from tests.support import assert_rows, plan_of
 from tests.workbook_samples import number_cell, text_cell, workbook
 
@@ -63,13 +67,31 @@ def test_csv_columns_are_matched_by_name(delivered, feed):
         ("c.csv", None),
         ("d.txt", b"siteId\n9"),
     )
-    staged = file_loads.load_csv(files, feed, "t", expected=["absent"]).read()
+    staged = file_loads.load_csv(files, feed, "t", expected=["absent"], others_as_columns=True).read()
     assert staged.columns == ["file_id", "row_no", "absent", "note", "site_id", "file_id_2", "note_2"]
     assert_rows(staged, [(1, 2, None, "café\r\n", "1", None, "second"), (2, 2, None, None, "NA", "x" * 256, None)])
     assert [column.name for column in staged.schema if is_long_text(column)] == ["file_id_2"]
     assert_rows(feed.quarantine("t").read(), [(1, 3, ["2", "too few"])])
 
 
+def test_a_numbered_repeat_does_not_hide_a_column_of_that_name(delivered, feed):
+    staged = file_loads.load_csv(delivered(("a.csv", b"Phone,Phone,Phone 2,,phone\nA,B,C,D,E")), feed, "t").read()
+    assert staged.first().asDict() == dict(file_id=1, row_no=2, phone="A", phone_3="B", phone_2="C", phone_4="E")
+
+
+def test_thousands_of_stray_names_load_in_batch_and_as_a_stream(spark, delivered, feed, tmp_path):
+    strays = [{f"h{file}x{column}": str(column) for column in range(5)} for file in range(1000)]
+    contents = ["id,note\n7,", *(",".join(stray) + "\n0,1,2,3,4" for stray in strays)]
+    files = delivered(*[("f.csv", content.encode()) for content in contents])
+    expected = [("7", []), *((None, list(stray.items())) for stray in strays)]
+    assert_rows(file_loads.load_csv(files, feed, "t", expected=["id"]).read().drop("file_id", "row_no"), expected)
+
+    files.write.parquet(str(tmp_path / "in"))
+    arriving = spark.readStream.schema(files.schema).parquet(str(tmp_path / "in"))
+    csv_stream(arriving, feed, "s", StreamRun(str(tmp_path / "progress")), expected=["id"]).awaitTermination()
+    assert_rows(feed.staging("s").read().select("id", "other_fields"), expected)
+
+
 def test_a_file_in_a_landing_folder_is_read_by_its_extension(spark, feed, tmp_path):
     (tmp_path / "Site List.csv").write_bytes(b"id\n1\n")
     files = scan_folder(spark, str(tmp_path))
@@ -162,7 +184,20 @@ def test_geojson_properties_get_snake_case_names(delivered, feed):
     assert_rows(feed.quarantine("t").read().select("file_id"), [(2,)])
 
 
-def test_each_file_gets_a_table_with_guessed_types(spark, delivered, feed, tmp_path):
+def test_a_geometry_collection_is_kept_and_other_json_is_reported(delivered, feed):
+    point, line = {"coordinates": [1, 2], "type": "Point"}, {"type": "LineString", "coordinates": []}
+    members = [[point, {"type": "GeometryCollection", "geometries": [line]}], []]
+    features = [{"geometry": {"type": "GeometryCollection", "geometries": some}} for some in members]
+    documents = [{"features": features}, {"features": []}, {"type": "Feature"}, {"features": 1}, [{"features": []}]]
+    files = delivered(*[("a.geojson", json.dumps(document).encode()) for document in documents])
+    staged = sorted(file_loads.load_geojson(files, feed, "t").read().collect())
+    assert [json.loads(row.geometry.geometries) for row in staged] == members
+    texts = ["GEOMETRYCOLLECTION (POINT (1.000000 2.000000), LINESTRING EMPTY)", "GEOMETRYCOLLECTION EMPTY"]
+    assert [row.geometry_wkt for row in staged] == texts
+    assert_rows(feed.quarantine("t").read().select("file_id", "problem"), [(n, "no features") for n in (3, 4, 5)])
+
+
+def test_each_file_and_sheet_gets_a_table_with_guessed_types(delivered, feed, tmp_path):
     lines = [
         "N,Zip,Fee,Ok,Day,At,Almost,None",
         "1,007,1,TRUE,2024-02-29,2024-02-29,2024-02-29,",
@@ -171,16 +206,23 @@ def test_each_file_gets_a_table_with_guessed_types(spark, delivered, feed, tmp_p
     ]
     files = delivered(("a.csv", "\n".join(lines).encode()), ("a.xlsx", INVOICES), ("a.csv", b""), ("a.txt", b"x"))
     listed = load_each_file(files, feed, str(tmp_path)).read()
-    assert_rows(listed.select("file_id", "row_count", "rejected_rows").distinct(), [(1, 2, 1), (2, 2, 0)])
-    assert_rows(feed.quarantine("delivered_tables").read().select("file_id"), [(3,), (4,)])
-
-    tables = {n: spark.read.parquet(path) for n, path in listed.select("file_id", "location").distinct().collect()}
-    described = [(file_id, *column) for file_id, table in tables.items() for column in table.dtypes]
-    assert_rows(listed.select("file_id", "column_name", "data_type"), described)
+    counts = listed.select("file_id", "sheet_no", "row_count", "rejected_rows").distinct()
+    assert_rows(counts, [(1, 0, 2, 1), (2, 1, 2, 0), (2, 2, 1, 0)])
+    quarantined = feed.quarantine("delivered_tables").read().select("file_id", "row_no", "fields")
+    assert_rows(quarantined, [(1, 4, ["ragged"]), (3, None, None), (4, None, None)])
+
+    names = [name for _, name in sorted(listed.select("sheet_no", "table_name").distinct().collect())]
+    stage_delivered(feed, names)
+    require_values(feed, names[0], ["n"])
+    promote_overwrite(feed, names)
+    tables = [feed.master(name).read() for name in names]
+    described = [(sheet_no, *column) for sheet_no, table in enumerate(tables) for column in table.dtypes]
+    assert_rows(listed.select("sheet_no", "column_name", "data_type"), described)
     first = (1, "007", 1.0, True, date(2024, 2, 29), datetime(2024, 2, 29), "2024-02-29", None)
     second = (-2, "15213", 2.5, False, None, datetime(2024, 3, 10, 2, 30, 0, 500_000), "2024-02-30", None)
-    assert_rows(tables[1], [first, second])
-    assert_rows(tables[2].select("paid_dia"), [("2024-08-16 12:00:00",), ("45520",)])
+    assert_rows(tables[0], [first, second])
+    assert_rows(tables[1].select("paid_dia"), [("2024-08-16 12:00:00",), ("45520",)])
+    assert_rows(tables[2], [(7, True, "x", " A & B")])
 
 
 def test_the_last_row_of_a_long_file_decides_the_types_of_all_its_parts(spark, delivered, feed, tmp_path, either_join):
