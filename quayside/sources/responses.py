@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import is_well_formed
+from quayside.operators.joins import dimension_join
+from quayside.session import pinned, spread
 
 # A page is a heavy row, so far fewer of them make a key too frequent for one task.
 PAGES_PER_TASK = 1_000
@@ -20,11 +22,25 @@ def is_usable() -> Column:
 
 
 def latest_pages(responses: DataFrame, request: Sequence[str]) -> DataFrame:
-    """One row per request, with its ``attempts`` and its last usable response; ``body`` is null if it has none."""
-    payload = [name for name in responses.columns if name not in (*request, "response_id", "status")]
-    usable = F.when(is_usable(), F.struct("response_id", *payload))
-    pages = responses.groupBy(*request).agg(F.count("*").alias("attempts"), F.max(usable).alias("page"))
-    return pages.select(*request, "attempts", "page.*")
+    """One row per request, with its ``attempts`` and its last usable response; ``body`` is null if it has none.
+
+    No two attempts of a request may have the same ``response_id``. The choice is made on ids alone, and only requests
+    that were repeated or lost are joined back. While those are few, no body is shuffled.
+    """
+    payload = [name for name in responses.columns if name not in (*request, "status")]
+    # As one struct, requests with a null part match too.
+    keyed = spread(responses).withColumn("_request", F.struct(*request))
+    choices = keyed.groupBy("_request").agg(
+        F.count("*").alias("_attempts"),
+        F.max(F.when(is_usable(), F.col("response_id"))).alias("_usable"),
+        F.max("response_id").alias("_last"),
+    )
+    unusual = pinned(choices.where("_attempts > 1 OR _usable IS NULL"))
+    marked = dimension_join(keyed, unusual, ["_request"], rows_per_task=PAGES_PER_TASK)
+    chosen = marked.where("response_id = coalesce(_usable, _last, response_id)")
+    is_lost = F.isnotnull("_last") & F.isnull("_usable")
+    attempts = F.coalesce("_attempts", F.lit(1)).alias("attempts")
+    return chosen.select(*request, attempts, *[F.when(~is_lost, F.col(name)).alias(name) for name in payload])
 
 
 def lost_pages(pages: DataFrame, request: Sequence[str]) -> DataFrame:

@@ -4,8 +4,8 @@ import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import replace
 from pathlib import Path
 
@@ -14,7 +14,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import Feed, Warehouse
-from quayside.jobs.raw import SCHEMAS
 
 
 def data_folder(name: str) -> str:
@@ -47,8 +46,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the raw tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -65,6 +64,22 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fills a list with the plan of everything that Spark ran during a block, writes and checkpoints included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id() -> int:
+        spark.range(0).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_id() + 1
+    yield plans
+    executions = map(store.execution, range(first, last_id()))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
 def catalog_tables(feed: Feed) -> list[str]:
     listed = feed.warehouse.spark.sql(f"SHOW TABLES IN {feed.warehouse.database}").where("NOT isTemporary")
     return sorted(row.tableName for row in listed.collect())
