@@ -7,12 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import as_text
+from quayside.functions.json_values import as_text, json_objects
 from quayside.operators.checks import empty_result_action, require_none
 from quayside.operators.columns import stack_by_name
-from quayside.operators.records import open_dataset_rule, records_to_table
+from quayside.operators.records import COMPUTED_FIELD, open_dataset_rule, records_to_table
 from quayside.plans.database_loads import stage
-from quayside.session import cached, small_frame
+from quayside.session import cached, pinned, small_frame
+from quayside.sources.cursors import broken_cursors, follow_cursors
 from quayside.sources.databases import NamedFrames
 from quayside.sources.portals import (
     LOOP_PLACEHOLDER,
@@ -44,17 +45,19 @@ def load_ckan(
     table: str,
     *,
     declared: Mapping[str, str] | None = None,
+    others_as_columns: bool = False,
     query: str | None = None,
     require_complete: bool = False,
 ) -> Table:
     """Stage the records of CKAN resources, or the result of a Spark SQL ``query`` over them as ``records``.
 
+    If fields are ``declared``, all others share the map column 'other_fields' unless ``others_as_columns`` is set.
     With ``require_complete``, a resource that lost pages or doubled records fails the load, and staging stays.
     """
     with reported_pages(responses, PAGE_REQUEST, feed.quarantine(table)) as pages:
         if require_complete:
             require_none(audit_ckan_pages(pages).where("NOT complete"), "Downloads are incomplete")
-        rows = records_to_table(ckan_records(pages), declared=declared)
+        rows = records_to_table(ckan_records(pages), None, declared, others_as_columns)
         return stage(NamedFrames({"records": rows}).query(query, "records") if query else rows, feed, table)
 
 
@@ -66,10 +69,12 @@ def load_socrata(
     dataset: str | None = None,
     equal_to: Mapping[str, str] | None = None,
     declared: Mapping[str, str] | None = None,
+    others_as_columns: bool = False,
 ) -> Table:
     """Stage the records of one Socrata dataset, or of all, whose fields have the ``equal_to`` values.
 
     Digits become numbers, dates become times, points become longitude and latitude, and computed fields are dropped.
+    If fields are ``declared``, all others share the map column 'other_fields' unless ``others_as_columns`` is set.
     """
     if dataset is not None:
         responses = responses.where(F.col("resource") == dataset)
@@ -77,7 +82,11 @@ def load_socrata(
         records = socrata_records(pages)
         for name, value in (equal_to or {}).items():
             records = records.where(as_text(F.col("fields")[name]) == value)
-        return stage(records_to_table(records, open_dataset_rule(), declared), feed, table)
+        rows = records_to_table(records, open_dataset_rule(), declared, others_as_columns)
+        if declared and not others_as_columns:
+            others = rows.columns[-1]
+            rows = rows.withColumn(others, F.map_filter(others, lambda name, _: ~name.contains(COMPUTED_FIELD)))
+        return stage(rows, feed, table)
 
 
 def load_portal_query(
@@ -96,7 +105,7 @@ def load_portal_query(
     With ``loop_values``, a frame of one column, the query runs once per value in place of %LOOP_LOOP%, all in one job,
     and the results are added to staging by column name. Without them, the one result replaces staging.
 
-    An empty result changes nothing, and fails the run unless ``accept_empty`` is set. A query that got no answer fails
+    An empty result changes nothing, and fails the run unless ``accept_empty`` is set. A page that got no answer fails
     the run too, except in a loop that accepts empty results, where it is only listed in quarantine.
     """
     if (query is None) == (saved_query is None):
@@ -113,6 +122,7 @@ def load_portal_query(
             sizes = queries.join(result_sizes(pages, language), "resource", "left")
             failing = sizes.where(empty_result_action(F.col("row_count"), accept_empty) == "fail")
             require_none(failing, "The query returned no rows")
+            require_none(feed.quarantine(table).read(), "The result breaks off")
         records = result_records(pages, language)
         if records.isEmpty():
             log.warning("The query returned no rows; %s stays as it is", staging)
@@ -123,6 +133,39 @@ def load_portal_query(
     return staging
 
 
+def load_continued_results(
+    portal: QueryPortal,
+    queries: DataFrame,
+    feed: Feed,
+    table: str,
+    *,
+    records_path: Sequence[str] = ("records",),
+    declared: Mapping[str, str] | None = None,
+) -> Table:
+    """Stage results that run over many pages, finding each page only by the token in the one before.
+
+    ``queries`` has a ``resource``, the loop value, which may be null, and its ``query``. Records are stacked by field
+    name with their ``loop_value``, their ``page_no`` and the field that their page was ``reached_by``. A dead or
+    looping token ends only its own result, which is listed in the table's quarantine.
+    """
+    # As one struct, a null loop value is a listing like any other.
+    result, listing, page = F.struct("resource"), ["result"], ["result", "node"]
+    pages, reached = follow_cursors(portal.run(queries).withColumn("result", result), listing)
+    reached = pinned(reached)
+    broken = broken_cursors(queries.withColumn("result", result), pages, reached, listing)
+    feed.quarantine(table).overwrite(broken.selectExpr("result.resource AS loop_value", "pages", "problem"))
+
+    walked = pages.join(reached, page)
+    leads = walked.selectExpr("result", "position + 1 AS position", "next_field AS reached_by")
+    records = walked.join(leads, ["result", "position"], "left").select(
+        F.col("result.resource").alias("loop_value"),
+        F.col("position").alias("page_no"),
+        "reached_by",
+        F.explode(json_objects(F.col("body"), records_path)).alias("fields"),
+    )
+    return stage(records_to_table(records, None, declared, others_as_columns=False), feed, table)
+
+
 def _accumulate(staging: Table, rows: DataFrame) -> None:
     """Append by name. Only if a column has changed its type is the table rewritten, with a type that holds both."""
     stored = dict(staging.read().dtypes) if staging.exists() else {}

@@ -4,6 +4,7 @@ A listing is named by its ``kind`` and ``parent``. Its first page has a null ``p
 token of the next.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -11,13 +12,15 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import json_at, json_objects
-from quayside.operators.chains import START, chain_positions
+from quayside.functions.json_values import json_objects
 from quayside.operators.joins import hot_keys, lookup_join
 from quayside.session import pinned
-from quayside.sources.http import Client, with_parameters
+from quayside.sources.cursors import PAGE_COLUMNS, broken_cursors, fetch_pages, follow_cursors
+from quayside.sources.http import Client
 from quayside.sources.responses import latest_pages
 
+log = logging.getLogger(__name__)
+
 LISTING = ["kind", "parent"]
 
 _PAGE = [*LISTING, "node"]
@@ -43,21 +46,12 @@ def records_by_collection(responses: DataFrame, kind: str) -> DataFrame:
 
 
 def _follow_cursors(responses: DataFrame, *kinds: str) -> tuple[DataFrame, DataFrame]:
-    """The usable pages, and apart from their bodies, the ``position`` of each that its listing's cursors reach."""
-
-    def node(token: Column) -> Column:
-        return F.concat(F.lit("token "), token)
-
-    usable = _pages(responses, *kinds).where("response_id IS NOT NULL")
-    pages = pinned(
-        usable.select(
-            *LISTING,
-            F.coalesce(node(F.col("page_token")), F.lit(START)).alias("node"),
-            node(json_at(F.col("body"), ["nextPageToken"], "string")).alias("next"),
-            "body",
-        )
-    )
-    return pages, chain_positions(pages, LISTING)
+    return follow_cursors(responses.where(F.col("kind").isin(*kinds)), LISTING)
+
+
+def broken_listings(responses: DataFrame) -> DataFrame:
+    """The listings that lack their first page or end at a dead or looping token, with ``pages`` and ``problem``."""
+    return broken_cursors(responses, *follow_cursors(responses, LISTING), LISTING)
 
 
 def list_collections(responses: DataFrame) -> DataFrame:
@@ -112,9 +106,14 @@ class CatalogService:
     client: Client = Client()
 
     def listings(self, listings: DataFrame) -> DataFrame:
-        """Responses for rows of ``kind`` and ``parent``. Listings run in parallel; a cursor is serial by nature."""
-        added = "response_id bigint, page_token string, status int, body string"
-        return self.client.call_for_each(listings.select(*LISTING), self._follow, added)
+        """Responses for rows of ``kind`` and ``parent``. Listings run in parallel; a cursor is serial by nature.
+
+        A page that cannot be had ends only its own listing. ``broken_listings`` names those.
+        """
+        responses = self.client.call_for_each(listings.select(*LISTING), self._follow, PAGE_COLUMNS)
+        if broken := responses.where("body IS NULL").count():
+            log.warning("%d catalog listings ended at a missing page or a looping token", broken)
+        return responses
 
     def crawl(self, organisations: DataFrame) -> DataFrame:
         """Responses for every kind of listing in ``urls``, starting from each organisation in ``parent``."""
@@ -124,10 +123,4 @@ class CatalogService:
         return top.union(tables).union(self.listings(_child_listings(tables)))
 
     def _follow(self, listing: dict) -> Iterator[dict]:
-        url = self.urls[listing["kind"]].format(quote(listing["parent"]))
-        token, seen = None, set()
-        while token not in seen:
-            seen.add(token)
-            reply = self.client.require(with_parameters(url, {"next": token}))
-            yield {"response_id": len(seen), "page_token": token, "status": reply.status, "body": reply.body}
-            token = reply.member("nextPageToken")
+        return fetch_pages(self.client, self.urls[listing["kind"]].format(quote(listing["parent"])))

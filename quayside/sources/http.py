@@ -27,7 +27,7 @@ _REPLIES_PER_BATCH = 64
 
 
 class Reply(NamedTuple):
-    """The last answer to a request. It is usable if it has status 200 and JSON, which ``document`` then holds."""
+    """The last answer to a request. It is usable if it has status 200 and a JSON ``document`` that is no error."""
 
     status: int | None
     body: str | None
@@ -37,16 +37,14 @@ class Reply(NamedTuple):
 
     @classmethod
     def of(cls, status: int | None, body: str | None, attempts: int) -> "Reply":
-        """Parse what a connection returned."""
+        """Parse what a connection returned. Services also report errors in a body under status 200."""
         if status == 200:
             with suppress(ValueError):
-                return cls(status, body, attempts, True, json.loads(body or ""))
+                document = json.loads(body or "")
+                if not (isinstance(document, dict) and document.get("error")):
+                    return cls(status, body, attempts, True, document)
         return cls(status, body, attempts)
 
-    def member(self, name: str) -> object:
-        """A top-level field of the document, or None."""
-        return self.document.get(name) if isinstance(self.document, dict) else None
-
 
 def with_parameters(url: str, parameters: Mapping[str, object]) -> str:
     """The URL with more query parameters; those that are None are left out."""
@@ -96,9 +94,9 @@ class Client:
             time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
 
     def require(self, url: str) -> Reply:
-        """As ``get``, but fail without a usable answer. Services also report errors in a body under status 200."""
+        """As ``get``, but fail without a usable answer."""
         reply = self.get(url)
-        if not reply.is_usable or reply.member("error"):
+        if not reply.is_usable:
             address = url.partition("?")[0]
             raise ServiceError(f"No usable answer from {address} in {reply.attempts} attempts (status {reply.status})")
         return reply

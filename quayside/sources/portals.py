@@ -3,16 +3,16 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import quote, urljoin, urlsplit
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import ServiceError
 from quayside.functions.json_values import json_at, json_length, json_objects
 from quayside.functions.text import percent_encode
 from quayside.operators.joins import dimension_join, lookup_join
 from quayside.session import pinned
+from quayside.sources.cursors import PAGE_COLUMNS, fetch_pages
 from quayside.sources.http import Client, with_parameters
 from quayside.sources.paged import DIALECTS
 from quayside.sources.responses import PAGES_PER_TASK
@@ -108,20 +108,13 @@ class LivePortal:
         return self.client.require(f"{self.saved_queries_url}/{quote(query_id, safe='')}").document["body"]
 
     def run(self, queries: DataFrame) -> DataFrame:
-        """Ask the queries in parallel, following each result's ``next`` links to its end."""
+        """Ask the queries in parallel, following each result's continuations to its end."""
         url = F.concat(F.lit(with_parameters(self.query_url, {self.parameter: ""})), percent_encode(F.col("query")))
-        added = "response_id bigint, page_offset int, status int, body string"
-        return self.client.call_for_each(queries.select("resource", url.alias("url")), self._follow, added).drop("url")
+        requests = queries.select("resource", url.alias("url"))
+        return self.client.call_for_each(requests, self._follow, PAGE_COLUMNS).drop("url")
 
     def _follow(self, query: dict) -> Iterator[dict]:
-        url, seen = query["url"], set()
-        while url not in seen:
-            if urlsplit(url)[:2] != urlsplit(self.query_url)[:2]:
-                raise ServiceError("A result continues on another host, which must not get the credentials")
-            reply = self.client.require(url) if seen else self.client.get(url)
-            yield {"response_id": len(seen), "page_offset": len(seen), "status": reply.status, "body": reply.body}
-            seen.add(url)
-            url = urljoin(url, reply.member("next"))
+        return fetch_pages(self.client, query["url"])
 
 
 @dataclass(frozen=True)
@@ -137,4 +130,4 @@ class RecordedPortal:
     def run(self, queries: DataFrame) -> DataFrame:
         """All recorded attempts for the queries' loop values."""
         asked = queries.select("resource")
-        return lookup_join(self.responses, asked, ["resource"], "semi", rows_per_task=PAGES_PER_TASK)
+        return lookup_join(self.responses, asked, ["resource"], "semi", nulls_match=True, rows_per_task=PAGES_PER_TASK)

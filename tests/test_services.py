@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 import time
 from datetime import UTC, datetime
 from urllib.error import HTTPError
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 from quayside import CheckFailed, ServiceError
 from quayside.operators.columns import is_long_text
 from quayside.operators.geocode import geocode
+from quayside.plans.geocoding import geocode_addresses
 from quayside.plans.layer_loads import load_live_layer
-from quayside.plans.portal_loads import load_ckan, load_portal_query
+from quayside.plans.portal_loads import load_ckan, load_continued_results, load_portal_query
 from quayside.plans.promotion import Key, promote_replace
+from quayside.sources.databases import NamedFrames
 from quayside.sources.geocoders import ServiceProvider
 from quayside.sources.http import Client, HttpConnection
 from quayside.sources.paged import DIALECTS, PagedService
 from quayside.sources.portals import LivePortal
-from tests.support import Stopped, assert_rows, stopping
+from quayside.sources.responses import latest_pages
+from tests.support import Stopped, assert_rows, executed_plans, stopping
 
 RESPONSE = "response_id bigint, resource string, page_offset int, page_limit int, status int, body string"
 
@@ -68,8 +72,10 @@ def test_retries_are_bounded_and_only_for_passing_faults():
     assert attempts((404, "{}")).get("u").attempts == 1
     with pytest.raises(ServiceError, match="https://data.example/x in 4 attempts"):
         attempts(*[(503, "")] * 4).require("https://data.example/x?hidden=1")
-    with pytest.raises(ServiceError):
-        attempts((200, '{"error": {"code": 498}}')).require("u")
+    error = 200, '{"error": {"code": 498}}'
+    assert attempts(error, (200, "[2]")).require("u").document == [2]
+    with pytest.raises(ServiceError, match="in 4 attempts"):
+        attempts(*[error] * 4).require("u")
     with pytest.raises(ValueError, match="http"):
         HttpConnection()("file:///anything")
 
@@ -118,6 +124,7 @@ def test_ckan_load_ends_at_the_first_short_page_and_reports_lost_ones(frame, fee
 @pytest.fixture
 def portal():
     results = {"q a&b": [{"n": 1}], "q c": [{"owner": {"name": "x"}, "n": 2.5}], "q none": [], "q": [{"n": 9}]}
+    results["q busy"] = {"error": "try later"}
 
     def connection(url):
         if url == "https://portal.example/saved/7":
@@ -125,15 +132,15 @@ def portal():
         query = dict(parse_qsl(urlsplit(url).query))["query"]
         return (200, json.dumps(results[query])) if query in results else (400, "")
 
-    return LivePortal("https://portal.example/sql", "https://portal.example/saved", Client(connection))
+    return LivePortal("https://portal.example/sql", "https://portal.example/saved", Client(connection, 2, 0))
 
 
 def test_loop_results_accumulate_by_name(frame, feed, portal):
-    for values in (["a&b", "none", "a&b"], ["c", "broken"]):
+    for values in (["a&b", "none", "a&b"], ["c", "broken", "busy"]):
         loop_values = frame("v string", list(zip(values)))
         staging = load_portal_query(portal, feed, "t", "sql", saved_query="7", loop_values=loop_values)
     assert_rows(staging.read().select("loop_value", "n", "owner_name"), [("a&b", 1.0, None), ("c", 2.5, "x")])
-    assert_rows(feed.quarantine("t").read().select("resource"), [("broken",)])
+    assert_rows(feed.quarantine("t").read().select("resource"), [("broken",), ("busy",)])
 
 
 def test_an_empty_or_failed_result_leaves_staging_alone(frame, feed, portal):
@@ -150,7 +157,7 @@ def test_a_result_is_followed_over_its_pages_but_not_to_another_host(feed):
     def binding(kind):
         return {"results": {"bindings": [{"event_type": {"type": "literal", "value": kind}}]}}
 
-    pages = {"q?query=a": binding("") | {"next": "more"}, "more": binding("x") | {"next": "more"}}
+    pages = {"q?query=a": binding("") | {"next": "./more"}, "more": binding("x")}
     pages["q?query=b"] = {"next": "https://elsewhere.example/more"}
     client = Client(lambda url: (200, json.dumps(pages[url.rpartition("/")[2]])))
     portal = LivePortal("https://portal.example/q", client=client)
@@ -161,6 +168,38 @@ def test_a_result_is_followed_over_its_pages_but_not_to_another_host(feed):
         load_portal_query(portal, feed, "t", "sparql", query="b")
 
 
+def test_any_continuation_is_followed_and_a_bad_token_ends_only_its_result(frame, feed):
+    onward = {
+        "long": [{"next": "1"}, {"nextUrl": None, "nextExists": True, "NEXT_OFFSET": 2}, {"nextPageToken": ""}],
+        "dead": [{"NextLink": "7"}],
+        "loop": [{"next": "1"}, {"next": "1"}],
+        "down": [],
+    }
+
+    def connection(url):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        pages, page = onward[asked["query"]], int(asked.get("next", 0))
+        return (200, json.dumps({"records": [{"n": page}]} | pages[page])) if page < len(pages) else (404, "")
+
+    portal = LivePortal("https://portal.example/q", client=Client(connection))
+    queries = frame("resource string, query string", [(None if name == "long" else name, name) for name in onward])
+    expected = [(None, 1, None, 0), (None, 2, "next", 1), (None, 3, "NEXT_OFFSET", 2)]
+    expected += [("dead", 1, None, 0), ("loop", 1, None, 0), ("loop", 2, "next", 1)]
+    assert_rows(load_continued_results(portal, queries, feed, "t").read(), expected)
+    problems = [("dead", 1, "dead token"), ("loop", 2, "looping token"), ("down", 0, "no first page")]
+    assert_rows(feed.quarantine("t").read(), problems)
+    with pytest.raises(CheckFailed, match="breaks off"):
+        load_portal_query(portal, feed, "t", "sql", query="dead")
+
+
+def test_choosing_among_attempts_neither_sorts_nor_shuffles_bodies(spark):
+    columns = ["id AS response_id", "nullif(id % 90, 0) AS page", "200 AS status", "format_string('[%d]', id) AS body"]
+    with executed_plans(spark) as plans:
+        pages = latest_pages(spark.range(100).selectExpr(*columns), ["page"])
+        assert_rows(pages.select("page", "body"), [(n % 90 or None, f"[{n}]") for n in range(10, 100)])
+    assert not re.search(r"\) (Exchange|Sort\w*)[^\n]*\nInput[^\n]*body", "".join(plans))
+
+
 def test_a_live_layer_is_asked_for_its_filter_and_the_mark(feed):
     def feature(object_id, day, hour):
         edited = int(datetime(2024, 5, day, hour, tzinfo=UTC).timestamp() * 1000)
@@ -198,6 +237,20 @@ def test_a_geocoding_service_is_asked_again_only_after_a_failure(frame, feed):
     assert_rows(replies.read().select("reply_id", "address", "attempts"), expected)
 
 
+def test_a_healthy_run_fills_in_what_an_outage_left_out(frame, feed):
+    def run(down):
+        def connection(url):
+            found = {"candidates": [] if "nowhere" in url else [{"location": {"x": 1, "y": 2}}]}
+            return (503, "") if down in url else (200, json.dumps(found))
+
+        provider = ServiceProvider("https://geocoder.example", feed.master("replies"), Client(connection, 1))
+        source = NamedFrames({"t": frame("id int, line string", [(1, "elm"), (1, "oak"), (2, "oak"), (3, "nowhere")])})
+        return geocode_addresses(source, feed, "t", "id", F.col("line"), provider).read()
+
+    assert_rows(run(down="oak"), [(3, "nowhere", None, None)])
+    assert_rows(run(down="none"), [(1, "elm", 1, 2), (1, "oak", 1, 2), (2, "oak", 1, 2), (3, "nowhere", None, None)])
+
+
 def test_a_stopped_geocoding_run_keeps_the_replies_it_saved(spark, feed):
     def run(feed):
         client = Client(lambda _: (200, '{"candidates": []}'))
