@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.catalog_links import TABLE_KEY, linked_tables, small_table_columns
 from quayside.operators.checks import require_unique
-from quayside.operators.digests import DEFAULT_TEMPLATE, steward_digests
+from quayside.operators.digests import DEFAULT_TEMPLATE, digest_pages, steward_digests
 from quayside.operators.key_sets import KeySet
 from quayside.session import cached
 from quayside.sources.catalog import records_by_collection
@@ -17,13 +17,13 @@ def _not_in(notices: DataFrame, table: Table) -> DataFrame:
 
 
 def queue_notices(notices: DataFrame, outbox: Table, ledger: Table) -> None:
-    """Queue notices, one row per ``steward`` with an ``email``, for those who are in neither ledger nor outbox.
+    """Queue notices, rows with a ``steward`` and their ``email``, for those who are in neither ledger nor outbox.
 
     The ledger is then filled from the outbox. A stop between the two writes therefore heals on the next run: nobody
     gets two notices, and nobody is recorded without one.
     """
     outbox.append(_not_in(_not_in(notices, ledger), outbox))
-    ledger.append(_not_in(outbox.read(), ledger).select("steward", F.col("email").alias("steward_email")))
+    ledger.append(_not_in(outbox.read(), ledger).selectExpr("steward", "email AS steward_email").distinct())
 
 
 def queue_digests(
@@ -35,16 +35,27 @@ def queue_digests(
     base_url: str,
     subject: str,
     template: str = DEFAULT_TEMPLATE,
+    page_size: int | None = None,
 ) -> None:
-    """Queue for every steward with an address, unless already notified, one message that links their flagged tables."""
+    """Queue for every steward with an address, unless already notified, one message that links their flagged tables.
+
+    With a ``page_size``, a steward gets as many messages as it takes to link at most that many tables in each. They are
+    queued together, and their subjects end in '(1/3)' and so on. Use this where one steward may own very many tables.
+    """
     columns = small_table_columns(flagged, records_by_collection(catalog_responses, "columns"))
     linked = linked_tables(flagged, records_by_collection(catalog_responses, "tables"))
     with cached(linked):
+        # Linking gives each table one owner row by construction. The check only guards against a change there.
         require_unique(linked, TABLE_KEY)
         tables = KeySet(ledger.read(), ["steward"]).others(linked) if ledger.exists() else linked
         emails = tables.groupBy("steward").agg(F.min("steward_email").alias("email")).where("email IS NOT NULL")
-        digests = steward_digests(tables.join(columns, TABLE_KEY, "left"), base_url, template)
+        if page_size is None:
+            digests = steward_digests(tables.join(columns, TABLE_KEY, "left"), base_url, template)
+            title = F.lit(subject)
+        else:
+            digests = digest_pages(tables, base_url, page_size, template)
+            title = F.format_string("%s (%d/%d)", F.lit(subject), "page_no", "page_count")
         messages = digests.join(emails, "steward").select(
-            "steward", "email", F.lit(subject).alias("subject"), "table_count", F.col("html").alias("message")
+            "steward", "email", title.alias("subject"), "table_count", F.col("html").alias("message")
         )
         queue_notices(messages, outbox, ledger)

@@ -6,11 +6,12 @@ from xml.etree import ElementTree
 
 import pytest
 
+from quayside.jobs.raw import SCHEMAS
 from quayside.operators import catalog_links
 from quayside.operators.chains import START, chain_positions
 from quayside.operators.digests import digest_pages, steward_digests
-from quayside.plans.notices import queue_notices
-from quayside.sources.catalog import CatalogService, crawl_records
+from quayside.plans.notices import queue_digests, queue_notices
+from quayside.sources.catalog import CatalogService, broken_listings, crawl_records
 from quayside.sources.http import Client
 from tests.support import Stopped, assert_rows, plan_of, stopping
 
@@ -42,19 +43,21 @@ def test_chains_are_followed_to_their_end_or_first_repeat(frame, short_chain):
     assert_rows(chain_positions(links, ["c"], short_chain).join(links, ["c", "node"], "semi"), expected)
 
 
-def test_a_live_crawl_follows_cursors_and_survives_a_loop(frame):
+def test_a_live_crawl_follows_cursors_and_survives_a_loop_and_a_dead_end(frame):
     column = {"title": "c", "table": {"tableId": "t 1"}, "collections": [{"collectionId": "x"}, {"collectionId": "y"}]}
     pages = {
         "sources/org": {"records": [{"id": "db"}, {"id": "db"}, {}]},
         "tables/db": {"records": [], "nextPageToken": "a&b"},
         "tables/db?next=a%26b": {"records": [{"id": "t 1", "title": "T"}], "nextPageToken": "a&b"},
-        "columns/db/t%201": {"records": [column]},
+        "columns/db/t%201": {"records": [column], "NextCursor": "gone"},
     }
     urls = {kind: kind + "/{}" for kind in ("sources", "tables", "columns")}
-    service = CatalogService(urls, Client(lambda url: (200, json.dumps(pages[url]))))
-    found = crawl_records(service.crawl(frame("parent string", [("org",)])))
+    service = CatalogService(urls, Client(lambda url: (200, json.dumps(pages[url])) if url in pages else (404, "")))
+    responses = service.crawl(frame("parent string", [("org",)]))
     columns = [("columns", "db", "t 1", "c", None, collection) for collection in "xy"]
-    assert_rows(found, [("tables", "db", "t 1", "T", None, None), *columns])
+    assert_rows(crawl_records(responses), [("tables", "db", "t 1", "T", None, None), *columns])
+    broken = [("tables", "db", 2, "looping token"), ("columns", "db/t 1", 1, "dead token")]
+    assert_rows(broken_listings(responses), broken)
 
 
 def test_a_table_is_small_up_to_four_known_columns(frame):
@@ -121,3 +124,21 @@ def test_nobody_is_notified_twice_after_a_stop(frame, feed, changes):
         queue_notices(notices, feed.master("outbox"), feed.master("ledger"))
     assert_rows(feed.master("outbox").read(), [("new", "new@x.example")])
     assert_rows(feed.master("ledger").read(), [*before, ("new", "new@x.example")])
+
+
+def test_a_steward_of_many_tables_gets_bounded_messages_once(frame, feed):
+    titles = [f"t{number}" for number in range(7)]
+    flagged = frame(SCHEMAS["flagged_columns"], [(t, "c", None, None, "x", "desk", "d@x.example") for t in titles])
+    body = json.dumps({"records": [{"id": title, "collections": [{"collectionId": "x"}]} for title in titles]})
+    responses = frame(SCHEMAS["catalog_pages"], [(1, "tables", "db", None, 200, body)])
+
+    def queue(feed):
+        outbox, ledger = feed.master("outbox"), feed.master("ledger")
+        queue_digests(flagged, responses, outbox, ledger, base_url="u/", subject="Flags", page_size=3)
+
+    with pytest.raises(Stopped):
+        queue(stopping(feed, 3))
+    queue(feed)
+    sent = sorted((row.subject, link_texts(row.message)) for row in feed.master("outbox").read().collect())
+    assert sent == [("Flags (1/3)", titles[:3]), ("Flags (2/3)", titles[3:6]), ("Flags (3/3)", titles[6:])]
+    assert_rows(feed.master("ledger").read(), [("desk", "d@x.example")])
