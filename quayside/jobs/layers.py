@@ -9,6 +9,7 @@ from quayside.jobs import raw
 from quayside.jobs.places import county_features, county_of_point_sql
 from quayside.operators.boundaries import counties
 from quayside.operators.columns import with_computed
+from quayside.operators.drift import field_drift
 from quayside.operators.joins import dimension_join
 from quayside.operators.records import epoch_fields
 from quayside.operators.spatial import locate_points
@@ -135,6 +136,39 @@ FROM ({_features_sql()}) f JOIN last_pulls USING (layer) WHERE objectid IS NOT N
 GROUP BY layer, objectid, is_certain, last_pulls.pull_no HAVING last_seen < last_pulls.pull_no"""
 
 
+def feature_layer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which properties of each layer appear or change type between its pulls or pages, and the type they need."""
+    pages = latest_pages(raw.read(spark, data_dir, "feature_pages").where("pull_no IN (1, 2)"), LAYER_REQUEST)
+    features = collection_features(pages, F.col("body"), LAYER_REQUEST)
+    return field_drift(features, ["layer"], F.col("pull_no") == 2, "page_offset")
+
+
+def _type_sql(where: str) -> str:
+    kinds = f"list(DISTINCT kind) FILTER ({where})"
+    return f"""CASE WHEN {kinds} IS NULL THEN 'absent' WHEN list_has_all(['null'], {kinds}) THEN 'null'
+        WHEN list_has_all(['null', 'boolean'], {kinds}) THEN 'boolean'
+        WHEN list_has_all(['null', 'integer'], {kinds}) THEN 'integer'
+        WHEN list_has_all(['null', 'integer', 'float'], {kinds}) THEN 'float' ELSE 'text' END"""
+
+
+PROPERTY_DRIFT_SQL = f"""
+WITH features AS (SELECT *, unnest(json_extract(body, '$.features[*].properties')) AS p FROM ({_PAGES_SQL})),
+kinds AS (
+    SELECT layer, pull_no, page_offset, column_name, p -> column_name AS v,
+           CASE WHEN coalesce(json_type(v), 'NULL') = 'NULL' THEN 'null' WHEN json_type(v) = 'BOOLEAN' THEN 'boolean'
+                WHEN json_type(v) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'text'
+                WHEN v::DOUBLE = floor(v::DOUBLE) AND abs(v::DOUBLE) < 2 ** 63 THEN 'integer' ELSE 'float' END AS kind
+    FROM (SELECT layer, pull_no, page_offset, p, unnest(json_keys(p)) AS column_name FROM features)),
+pages AS (SELECT layer, pull_no, column_name, {_type_sql("true")} AS kind FROM kinds GROUP BY 1, 2, 3, page_offset)
+SELECT layer, column_name, {_type_sql("pull_no = 1")} AS master_type, {_type_sql("pull_no = 2")} AS staged_type,
+       {_type_sql("true")} AS merged_type,
+       CASE WHEN master_type = 'absent' THEN 'added' WHEN merged_type <> master_type THEN 'widened' ELSE 'none' END
+           AS change,
+       greatest(count(DISTINCT kind) FILTER (pull_no = 1 AND kind <> 'null'),
+                count(DISTINCT kind) FILTER (pull_no = 2 AND kind <> 'null')) > 1 AS pages_disagree
+FROM pages GROUP BY 1, 2"""
+
+
 def stream_feature_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last received version of every feature as the pages stream in."""
     responses, feed = raw.read_stream(spark, data_dir, "feature_pages"), raw.new_feed(spark, "maps")
@@ -193,6 +227,7 @@ JOBS = (
     feature_layer_incremental_load,
     feature_layer_sync,
     feature_layer_deletions,
+    feature_layer_drift,
     stream_feature_sync,
     epoch_column_detect,
     permits_by_county,

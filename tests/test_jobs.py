@@ -10,7 +10,7 @@ import pytest
 
 from quayside.jobs import addresses, audits, deliveries, exports, layers, masters, places, portals, stewards
 from quayside.sources.file_streams import LIMIT_SETTING
-from tests.support import assert_matches_sql, assert_rows, plan_of, raw_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, executed_plans, raw_rows, rows_of, run_sql
 from tests.test_catalog import link_texts
 
 SPECIFIED = {
@@ -36,6 +36,7 @@ SPECIFIED = {
     exports.workbook_export: exports.WORKBOOK_ROWS_SQL,
     layers.epoch_column_detect: layers.EPOCH_PROPERTIES_SQL,
     layers.feature_layer_deletions: layers.DELETED_FEATURES_SQL,
+    layers.feature_layer_drift: layers.PROPERTY_DRIFT_SQL,
     layers.feature_layer_incremental_load: layers.EDITED_FEATURES_SQL,
     layers.feature_layer_load: layers.STAGED_FEATURES_SQL,
     layers.feature_layer_sync: layers.SYNCED_FEATURES_SQL,
@@ -70,9 +71,16 @@ SPECIFIED = {
 
 @pytest.mark.parametrize("job", SPECIFIED)
 def test_job_equals_its_sql(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, data_dir, SPECIFIED[job])
+    with executed_plans(spark) as plans:
+        assert_matches_sql(job(spark, data_dir), data_dir, SPECIFIED[job])
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
+def test_the_second_map_delivery_is_all_that_remains(spark, data_dir):
+    delivered = addresses.geocoded_map_delivery(spark, data_dir)
+    assert_matches_sql(delivered.drop("file_name"), data_dir, addresses.OPEN_REQUESTS_MAP_SQL)
+    for export, file in delivered.select("export_name", "file_name").distinct().collect():
+        assert re.fullmatch(export + r"(-\d+)?\." + ("geojson" if export == "requests" else "csv"), file)
 
 
 STREAMED_TABLES = {
