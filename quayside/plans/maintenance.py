@@ -1,12 +1,15 @@
 """Occasional tasks that repair what routine loads leave behind."""
 
 import math
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.incremental import overdue_rows
 from quayside.plans.database_loads import stage
 from quayside.plans.promotion import Key
+from quayside.plans.upserts import in_key_ranges
 from quayside.sources.databases import Database
 from quayside.warehouse import SLICE, STAGING, Feed, Table
 
@@ -26,15 +29,29 @@ def load_overdue(source: Database, feed: Feed, table: str, key: Key, updated: st
     return stage(overdue.to(rows.schema), feed, table)
 
 
+def _to_rewrite(table: Table) -> DataFrame:
+    if table.zone == STAGING:
+        raise ValueError("A promotion would take the rewritten rows of a staging table for new ones")
+    return table.read_with_slices()
+
+
+def sort_by_key(table: Table, keys: Sequence[str]) -> None:
+    """Rewrite a table in one step so that each slice is a range of keys, and upserts touch fewer of them.
+
+    This pays after a first load that came in no useful order. It must not overlap with a stream that feeds the table.
+    """
+    stored = _to_rewrite(table)
+    names = [name for (name,) in stored.select(SLICE).distinct().collect()]
+    table.append(in_key_ranges(stored.drop(SLICE), keys), replacing=names)
+
+
 def compact(table: Table, file_bytes: int = FILE_BYTES) -> int:
     """Merge the small files that frequent appends leave, in one step. Returns how many files were replaced.
 
     Slices whose files are already of a good size are not rewritten. Like any write, this must not overlap with a
     stream that feeds the table.
     """
-    if table.zone == STAGING:
-        raise ValueError("A promotion would take the rewritten rows of a staging table for new ones")
-    stored = table.read_with_slices()
+    stored = _to_rewrite(table)
     files = stored.select(SLICE, "_metadata.file_name", "_metadata.file_size").distinct()
     slices = files.groupBy(SLICE).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
     small = slices.where(F.col("bytes") / F.col("files") < file_bytes / 4).collect()

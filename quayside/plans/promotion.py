@@ -1,8 +1,9 @@
 """Promotion of staging tables to masters: by overwriting, by appending, or by replacing keys.
 
-Every mode changes a master in one step, creates it if it is missing, and then drops the staging table. The master
-remembers which staging table it took last, so a task that was stopped at any point can simply be run again. A table
-that is listed as ``required`` must bring a new key, or the task fails with both tables unchanged.
+Every mode changes a master in one step and then drops the staging table. A missing master is made by renaming the
+staging table, unless a key has to be computed. The master remembers which staging table it took last, so a task that
+was stopped at any point can simply be run again. A table that is listed as ``required`` must bring a new key, or the
+task fails with both tables unchanged.
 """
 
 import logging
@@ -123,6 +124,10 @@ def _pending(
 
 
 def _consume(staging: Table, master: Table, key: Key | None, replace: bool) -> Promotion:
+    if not (master.exists() or key and key.expression):
+        promotion = Promotion(str(master), deleted=0, inserted=staging.read().count())
+        staging.move_to(master)
+        return _reported(promotion)
     promotion = apply_staging(staging, master, key, replace)
     staging.drop()
     return promotion

@@ -1,24 +1,43 @@
-"""Changing stored tables by key. Only the slices that hold an affected key are rewritten."""
+"""Changing stored tables by key. Only the slices that hold an affected key are rewritten.
 
+Inserted rows are sorted into slices of their own, each a range of keys, and a rewritten slice keeps its range. So
+corrections to recent or neighbouring keys touch few slices, however large the table is.
+"""
+
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column_named
+from quayside.operators.joins import row_hash
 from quayside.operators.key_sets import KeySet
 from quayside.operators.versions import latest_versions
 from quayside.session import pinned
-from quayside.warehouse import SLICE, Change, Table
+from quayside.warehouse import SLICE, Change, Table, sliced_by_task
+
+log = logging.getLogger(__name__)
+
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort rows for a write so that each file and each slice is a range of keys. A frequent key spans several."""
+    order = [column_named(key) for key in keys]
+    ranges = rows.withColumn("_scatter", row_hash(rows)).repartitionByRange(*order, "_scatter").drop("_scatter")
+    return sliced_by_task(ranges.sortWithinPartitions(*order))
 
-def _delete_and_insert(table: Table, stored: DataFrame, doomed: KeySet, rows: DataFrame, change: Change | None) -> int:
-    """In one step, delete the stored rows whose key is ``doomed``, and insert ``rows``."""
+
+def _delete_and_insert(
+    table: Table, stored: DataFrame, doomed: KeySet, inserted: DataFrame, change: Change | None
+) -> int:
+    """In one step, delete the stored rows whose key is ``doomed``, and add the ``inserted`` ones."""
     deletions = dict(doomed.matching(stored).groupBy(SLICE).count().collect())
-    written = table.fitted(rows)
+    written = table.fitted(inserted)
     if deletions:
+        log.info("%s: rewriting %d slices to delete %d rows", table, len(deletions), sum(deletions.values()))
         survivors = doomed.others(stored.where(F.col(SLICE).isin(*deletions)))
-        written = survivors.select(*map(column_named, written.columns)).union(written)
+        relabelled = survivors.withColumn(SLICE, F.concat(F.lit("kept-"), F.xxhash64(SLICE)))
+        written = relabelled.select(*map(column_named, written.columns)).union(written)
     table.append(written, change, replacing=list(deletions))
     return sum(deletions.values())
 
@@ -36,14 +55,15 @@ def upsert(
 
     ``ignore_case`` also ignores trailing spaces, as SQL Server's usual collation does.
     """
+    inserted = in_key_ranges(rows, keys)
     if not table.exists():
-        table.append(rows, change)
+        table.append(inserted, change)
         return 0
     stored, arrived = table.read_with_slices(), table.fitted(rows.select(*map(column_named, keys)))
     if ignore_case:
         folded = {f"_folded_{key}": F.lower(F.rtrim(column_named(key).cast("string"))) for key in keys}
         stored, arrived, keys = stored.withColumns(folded), arrived.withColumns(folded), list(folded)
-    return _delete_and_insert(table, stored, KeySet(arrived, keys, nulls_match=nulls_match), rows, change)
+    return _delete_and_insert(table, stored, KeySet(arrived, keys, nulls_match=nulls_match), inserted, change)
 
 
 def upsert_newer(
@@ -62,11 +82,11 @@ def upsert_newer(
     """
     newest = latest_versions(rows, keys, version)
     if not table.exists():
-        table.append(newest, change)
+        table.append(in_key_ranges(newest, keys), change)
         return
     arrived = pinned(rows.groupBy(*keys).agg(F.max(version).alias("arrived")))
     known = KeySet(arrived, keys).matching(table.read()).groupBy(*keys).agg(F.max(version).alias("stored"))
     both = pinned(arrived.join(known, list(keys)))
     accepted = KeySet(both.where("arrived < stored"), keys).others(newest)
     outdated = KeySet(both.where("arrived >= stored" if whole_versions else "arrived > stored"), keys)
-    _delete_and_insert(table, table.read_with_slices(), outdated, accepted, change)
+    _delete_and_insert(table, table.read_with_slices(), outdated, in_key_ranges(accepted, keys), change)

@@ -34,8 +34,9 @@ QUARANTINE = "quarantine"
 EXTRACTS = "extracts"
 
 SLICE = "quayside_slice"
-# About 8 GB a slice at Spark's default split size: few enough partitions for a metastore, small enough to rewrite.
-TASKS_PER_SLICE = 64
+# One or two GB a slice at Spark's default sizes: few enough partitions for a metastore, small enough to rewrite.
+TASKS_PER_SLICE = 16
+TASKS_PER_SLICE_SETTING = "spark.quayside.tasksPerSlice"
 _STATE_PROPERTY = "quayside.state"
 
 
@@ -69,6 +70,12 @@ def _slice_prefix(version: int) -> str:
     return f"v{version:09d}"
 
 
+def sliced_by_task(rows: DataFrame) -> DataFrame:
+    """Label the rows so that the output of consecutive tasks shares a slice."""
+    tasks = int(rows.sparkSession.conf.get(TASKS_PER_SLICE_SETTING, str(TASKS_PER_SLICE)))
+    return rows.withColumn(SLICE, F.expr(f"string(spark_partition_id() div {tasks})"))
+
+
 class Warehouse:
     """A catalog database whose tables are grouped into zones."""
 
@@ -196,6 +203,7 @@ class Table:
 
         Columns that the rows lack become null, and columns that the table lacks are refused.
         The slices in ``replacing`` leave the table in the same step. A ``change`` that is already in is skipped.
+        If the rows have a column ``SLICE``, those with one value there make one new slice.
         """
         state = self._state()
         if state is None:
@@ -220,7 +228,7 @@ class Table:
         """
         if unknown := self._unknown_columns(rows):
             raise CheckFailed(f"{self} lacks the columns {unknown.names}")
-        schema = self.spark.table(self._current).drop(SLICE).schema.toNullable()
+        schema = self.spark.table(self._current).drop(*{SLICE} - set(rows.columns)).schema.toNullable()
         types = {column.name.lower(): column.dataType for column in schema}
         for column in rows.schema:
             stored_as = types.get(column.name.lower(), column.dataType)
@@ -296,8 +304,8 @@ class Table:
         state = _State()
         self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
         self.spark.sql(
-            f"CREATE TABLE {identifier} ({rows.schema.toNullable().toDDL()}, {SLICE} STRING) USING parquet "
-            f"PARTITIONED BY ({SLICE}) {_properties(state)}"
+            f"CREATE TABLE {identifier} ({rows.drop(SLICE).schema.toNullable().toDDL()}, {SLICE} STRING) "
+            f"USING parquet PARTITIONED BY ({SLICE}) {_properties(state)}"
         )
         self._commit(identifier, state, rows, change, ())
 
@@ -306,10 +314,10 @@ class Table:
     ) -> None:
         # The random part keeps the files of a stopped attempt out of the slices of the next one.
         prefix = f"{_slice_prefix(state.version + 1)}-{uuid.uuid4().hex[:8]}-"
-        name = f"concat('{prefix}', spark_partition_id() div {TASKS_PER_SLICE})"
-        # Each task writes to one slice, so the sort that Spark would put before a partitioned write is turned off.
-        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
-            rows.withColumn(SLICE, F.expr(name)).write.insertInto(identifier)
+        labelled = rows if SLICE in rows.columns else sliced_by_task(rows)
+        # A task writes to one slice or a few, so the sort that Spark puts before a partitioned write is turned off.
+        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "8"):
+            labelled.withColumn(SLICE, F.concat(F.lit(prefix), SLICE)).write.insertInto(identifier)
         applied = {**state.applied, change.slot: [change.series, change.number]} if change else state.applied
         committed = _State(state.identity, state.version + 1, list(retired), applied)
         self.spark.sql(f"ALTER TABLE {identifier} SET {_properties(committed)}")

@@ -6,11 +6,13 @@ import pytest
 from quayside import CheckFailed, Feed, TableExists, Warehouse
 from quayside.operators.contracts import Contract
 from quayside.operators.incremental import Increment
+from quayside.plans.maintenance import sort_by_key
 from quayside.plans.promotion import Key, Promotion, promote_append, promote_overwrite, promote_replace
 from quayside.plans.refresh import RefreshSettings, refresh
 from quayside.plans.transfers import MigrationRefused, migrate_tables, transfer_tables
+from quayside.plans.upserts import upsert
 from quayside.sources.databases import NamedFrames
-from quayside.warehouse import MASTER, REPORTING, SLICE, Change
+from quayside.warehouse import MASTER, REPORTING, SLICE, TASKS_PER_SLICE_SETTING, Change
 from tests.support import Stopped, assert_rows, catalog_tables, rows_of, stopping
 
 ROW = "k int, v string"
@@ -149,6 +151,50 @@ def test_a_column_of_another_type_is_promoted_only_if_its_values_fit(frame, seed
     assert feed.staging("t").exists()
 
 
+def test_text_is_promoted_only_if_nothing_of_it_is_lost(frame, feed):
+    master = feed.master("t")
+    master.overwrite(frame("pay decimal(6,2), day date, share float", []))
+    master.append(frame("pay string, day string, share string", [(" 1.230", "2024-03-04 00:00:00", "0.1")]))
+    for column, text in {"pay": "1.239", "day": "2024-03-04 10:11:12", "share": "0.123456789012"}.items():
+        with pytest.raises(Exception, match=f"column {column} has a value that does not fit"):
+            master.append(frame(f"{column} string", [(text,)]))
+    assert_rows(master.read().selectExpr("concat_ws(' ', *)"), [("1.23 2024-03-04 0.1",)])
+
+
+@pytest.mark.parametrize("promote", [promote_append, promote_replace])
+def test_a_first_promotion_copies_nothing(seeded, promote):
+    feed = seeded(master=None)
+    staged = rows_of(feed.staging("t").read().select("*", "_metadata.file_name"))
+    promote(feed, ["t"], KEY)
+    assert_rows(feed.master("t").read().select("*", "_metadata.file_name"), staged)
+
+
+@pytest.fixture
+def small_slices(spark):
+    settings = {TASKS_PER_SLICE_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("sorted_later", [False, True])
+def test_corrections_to_one_key_range_leave_the_other_files_alone(spark, frame, feed, small_slices, sorted_later):
+    master, scattered = feed.master("t"), spark.range(800).selectExpr("int(id * 37 % 800) AS k", "'old' AS v")
+    if sorted_later:
+        master.overwrite(scattered)
+        sort_by_key(master, ["k"])
+    else:
+        upsert(master, scattered, ["k"])
+    for corrected in (range(0, 150, 2), range(1, 20, 2)):
+        before = set(rows_of(master.read().select("k", "_metadata.file_name")))
+        upsert(master, frame(ROW, [(k, "new") for k in corrected]), ["k"])
+        rewritten = before - set(rows_of(master.read().select("k", "_metadata.file_name")))
+        assert max(k for k, _ in rewritten) < corrected[-1] + 120
+    assert_rows(master.read(), [(k, "new" if k < 20 or k in range(0, 150, 2) else "old") for k in range(800)])
+
+
 def test_rows_staged_after_a_stop_are_added_without_the_earlier_ones(frame, seeded):
     feed = seeded()
     with pytest.raises(Stopped, match="DROP TABLE"):
