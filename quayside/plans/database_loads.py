@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from quayside.functions.text import WINDOWS_1252
-from quayside.operators.columns import long_text_last, rename_columns
+from quayside.operators.columns import drop_columns_matching, long_text_last, rename_columns
 from quayside.operators.convert import add_calendar_date, reencode_text
 from quayside.operators.incremental import Increment, Mark
 from quayside.session import side_by_side
@@ -28,7 +28,7 @@ def extract(
     master = feed.master(table)
     mark = increment.mark(master.read()) if increment and master.exists() else None
     if query is None:
-        return increment.rows_past(source.table(table), mark) if increment else source.table(table)
+        return source.increment(table, increment, mark) if mark else source.table(table)
     if mark is None and initial_value is not None:
         mark = Mark.from_value(initial_value)
     return source.query(fill_placeholder(query, source.literal(mark) if mark else None), table)
@@ -48,13 +48,18 @@ def load_tables(
     *,
     increment: Increment | None = None,
     long_text: Collection[str] = (),
+    drop_matching: str | None = None,
 ) -> list[Table]:
-    """Stage tables in full or, given an increment, past each master's mark."""
+    """Stage tables in full or, given an increment, past each master's mark.
+
+    Columns in whose name the regular expression ``drop_matching`` is found are not read.
+    """
     if len(set(map(feed.table_name, tables))) < len(tables):
         raise ValueError(f"Two of {list(tables)} would be staged under the same name")
 
     def load(table: str) -> Table:
-        return stage(extract(source, feed, table, increment), feed, table, long_text)
+        rows = extract(source, feed, table, increment)
+        return stage(drop_columns_matching(rows, drop_matching) if drop_matching else rows, feed, table, long_text)
 
     return side_by_side(feed.warehouse.spark, load, tables)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.errors import TableExists
 from quayside.operators.columns import long_text_last, rename_columns, stack_by_name
 from quayside.session import side_by_side
-from quayside.sources.databases import Destination
+from quayside.sources.databases import Database, Destination, WarehouseZone
 from quayside.warehouse import MASTER, REPORTING, Warehouse
 
 
@@ -20,6 +20,28 @@ class MigrationRefused(TableExists):
         self.outcomes = outcomes
 
 
+def copy_tables(
+    source: Database,
+    destination: Destination,
+    tables: Sequence[str],
+    *,
+    mode: str = "overwrite",
+    long_text: Collection[str] = (),
+) -> dict[str, str]:
+    """Copy tables in order between any two databases, in mode 'overwrite', 'append' or 'create'.
+
+    'create' is a migration: it raises ``MigrationRefused`` at the first table that the destination already has.
+    """
+    outcomes = dict.fromkeys(tables, "not_reached")
+    for table in outcomes:
+        try:
+            destination.write(table, long_text_last(source.table(table), long_text), mode)
+        except TableExists as refusal:
+            raise MigrationRefused(outcomes | {table: "exists"}) from refusal
+        outcomes[table] = "copied"
+    return outcomes
+
+
 def transfer_tables(
     warehouse: Warehouse,
     destination: Warehouse,
@@ -31,10 +53,10 @@ def transfer_tables(
     long_text: Collection[str] = (),
 ) -> None:
     """Copy tables in mode 'overwrite', 'append' or 'create', by default into the zone that they come from."""
+    source, target = WarehouseZone(warehouse, zone), WarehouseZone(destination, destination_zone or zone)
 
     def copy(table: str) -> None:
-        rows = long_text_last(warehouse.table(zone, table).read(), long_text)
-        destination.table(destination_zone or zone, table).write(rows, mode)
+        copy_tables(source, target, [table], mode=mode, long_text=long_text)
 
     side_by_side(warehouse.spark, copy, _each_once(tables))
 
@@ -43,14 +65,7 @@ def migrate_tables(
     warehouse: Warehouse, destination: Warehouse, tables: Sequence[str], *, zone: str = MASTER
 ) -> dict[str, str]:
     """Copy tables in order, and raise ``MigrationRefused`` at the first that the destination already has."""
-    outcomes = dict.fromkeys(tables, "not_reached")
-    for table in tables:
-        try:
-            transfer_tables(warehouse, destination, [table], zone=zone, mode="create")
-        except TableExists as refusal:
-            raise MigrationRefused(outcomes | {table: "exists"}) from refusal
-        outcomes[table] = "copied"
-    return outcomes
+    return copy_tables(WarehouseZone(warehouse, zone), WarehouseZone(destination, zone), tables, mode="create")
 
 
 def migration_report(
@@ -79,7 +94,7 @@ def export_to_database(
     """Drop and recreate tables under upper-case names without dots. Returns the new table names."""
 
     def export(table: str) -> str:
-        database.recreate(table.upper(), rename_columns(warehouse.table(zone, table).read(), "upper"))
+        database.write(table.upper(), rename_columns(warehouse.table(zone, table).read(), "upper"))
         return table.upper()
 
     return side_by_side(warehouse.spark, export, _each_once(tables))

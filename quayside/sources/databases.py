@@ -2,20 +2,22 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.errors import TableExists
 from quayside.files import child_path
 from quayside.functions.names import quoted
 from quayside.operators.columns import is_long_text
 from quayside.operators.convert import columns_of_type
-from quayside.operators.incremental import Mark
+from quayside.operators.incremental import Increment, Mark
 from quayside.operators.profiles import NARROW_TEXT_LIMIT, per_column
 from quayside.sinks.folders import save_parts
 from quayside.warehouse import REPORTING, Warehouse
@@ -39,6 +41,9 @@ class Database(Protocol):
     def table(self, name: str) -> DataFrame:
         """A whole table. Filters on the result are applied by the source."""
 
+    def increment(self, name: str, increment: Increment, mark: Mark) -> DataFrame:
+        """The rows of a table that are past a mark."""
+
     def query(self, sql: str, table: str) -> DataFrame:
         """The result of a query, in the source's own SQL, that loads the table."""
 
@@ -49,8 +54,14 @@ class Database(Protocol):
 class Destination(Protocol):
     """Where an export puts its tables."""
 
-    def recreate(self, name: str, rows: DataFrame) -> None:
-        """Replace a table, schema included."""
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Replace a table and its schema, 'append' to it, or 'create' it and raise ``TableExists`` if it is there."""
+
+
+def _spark_mode(mode: str) -> str:
+    if mode not in ("overwrite", "append", "create"):
+        raise ValueError(f"Unknown write mode {mode!r}")
+    return "errorifexists" if mode == "create" else mode
 
 
 def fill_placeholder(sql: str, literal: str | None) -> str:
@@ -71,6 +82,10 @@ class _SparkDatabase(ABC):
     def table(self, name: str) -> DataFrame:
         """The table of that name."""
 
+    def increment(self, name: str, increment: Increment, mark: Mark) -> DataFrame:
+        """The rows of a table that are past a mark."""
+        return increment.rows_past(self.table(name), mark)
+
     def table_names(self) -> list[str]:
         """The tables that a query may join to the one that it loads."""
         return []
@@ -121,6 +136,10 @@ class WarehouseZone(_SparkDatabase):
         names, prefix = self.warehouse.table_names(self.zone), self.prefix.lower()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Write a table in mode 'overwrite', 'append' or 'create'."""
+        self.warehouse.table(self.zone, self.prefix + name).write(rows, mode)
+
 
 @dataclass(frozen=True)
 class ParquetFolder(_SparkDatabase):
@@ -133,9 +152,13 @@ class ParquetFolder(_SparkDatabase):
         """The table of that name."""
         return self.spark.read.parquet(child_path(self.folder, f"{name}.parquet"))
 
-    def recreate(self, name: str, rows: DataFrame) -> None:
-        """Replace a table, schema included."""
-        save_parts(self.spark, rows.write.format("parquet"), child_path(self.folder, f"{name}.parquet"), "parquet")
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Write a table in mode 'overwrite', 'append' or 'create'."""
+        path, writer = child_path(self.folder, f"{name}.parquet"), rows.write.format("parquet")
+        if _spark_mode(mode) == "append":
+            writer.save(path, mode=mode)
+        else:
+            save_parts(self.spark, writer, path, "parquet", overwrite=mode == "overwrite")
 
 
 def _range_bound(value: object) -> date | int:
@@ -147,28 +170,34 @@ def _range_bound(value: object) -> date | int:
 class JdbcDatabase:
     """SQL Server, PostgreSQL, Oracle, Db2 or any other database whose JDBC jar is on the class path.
 
-    A table is read over ``connections`` parallel ranges of its first column if that is a whole number, as ids are.
-    ``split_by`` names another numeric or date column for a table or its query, as the database's SQL writes it, or ''
-    for one connection. Rows must not change that column during a read. ``options`` are Spark's JDBC options.
+    A table or query is read over ``connections`` parallel ranges of its first column if that is a whole number, as ids
+    are. For a table and its query, ``split_by`` gives instead another numeric or date column as the database's SQL
+    writes it, or '' for one connection, or a list of conditions of which every row meets exactly one. Rows must not
+    move between ranges during a read. ``options`` are Spark's JDBC options.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: str | None = None
-    split_by: Mapping[str, str] = field(default_factory=dict)
+    split_by: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
     connections: int = 16
     batch_rows: int = 20_000
 
     def table(self, name: str) -> DataFrame:
         """A whole table. Spark sends filters and column choices to the database."""
+        return self._read_in_ranges(self._qualified(name), name)
+
+    def increment(self, name: str, increment: Increment, mark: Mark) -> DataFrame:
+        """The rows past a mark, over ranges that divide just those rows and not the whole table."""
         relation = self._qualified(name)
-        column = self.split_by[name] if name in self.split_by else self._leading_id(relation)
-        return self._read_in_ranges(relation, column)
+        (column,) = (known for known in self._read(relation).columns if known.lower() == increment.column.lower())
+        past = f"{self._quoted(column)} {increment.comparison} {self.literal(mark)}"
+        return increment.rows_past(self._read_in_ranges(relation, name, past), mark)
 
     def query(self, sql: str, table: str) -> DataFrame:
-        """The result of a query that the database runs, split like the table that it loads."""
-        return self._read_in_ranges(f"({sql.strip().removesuffix(';')}\n) q", self.split_by.get(table))
+        """The result of a query that the database runs, once for each range. It must give the same rows each time."""
+        return self._read_in_ranges(f"({sql.strip().removesuffix(';')}\n) q", table)
 
     def literal(self, mark: Mark) -> str:
         """A value as a constant. Dates and times use JDBC escapes, which every vendor translates."""
@@ -179,34 +208,46 @@ class JdbcDatabase:
             return f"{{ts {text}}}"
         return f"{{d {text}}}" if isinstance(mark.data_type, T.DateType) else text
 
-    def recreate(self, name: str, rows: DataFrame) -> None:
-        """Drop and recreate a table. Text that is marked or measured as long gets the vendor's unlimited type."""
-        writer = rows.write.format("jdbc").options(**self.options).mode("overwrite")
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Write a table in mode 'overwrite', 'append' or 'create'. Each task commits by itself.
+
+        In a new table, text that is marked or measured as long gets the vendor's unlimited type.
+        """
+        writer = rows.write.format("jdbc").options(**self.options).mode(_spark_mode(mode))
         narrow = self._narrow_text_columns(rows)
         if narrow:
             types = ", ".join(f"{quoted(column)} VARCHAR({_NARROW_TEXT_BYTES})" for column in narrow)
             writer = writer.option("createTableColumnTypes", types)
-        writer.save(
-            url=self.url, dbtable=self._qualified(name), batchsize=self.batch_rows, numPartitions=self.connections
-        )
+        writer = writer.options(batchsize=self.batch_rows, numPartitions=self.connections)
+        try:
+            writer.save(url=self.url, dbtable=self._qualified(name))
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+            raise TableExists(f"{self._qualified(name)} already exists") from error
+
+    def _quoted(self, column: str) -> str:
+        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return quote + column.replace(quote, 2 * quote) + quote
 
     def _qualified(self, name: str) -> str:
         return f"{self.schema}.{name}" if self.schema else name
 
-    def _read(self, relation: str, **options: object) -> DataFrame:
+    def _read(self, relation: str, conditions: Sequence[str] | None = None, **options: object) -> DataFrame:
         settings = {"fetchsize": self.batch_rows, "preferTimestampNTZ": True, **self.options, **options}
-        return self.spark.read.format("jdbc").load(url=self.url, dbtable=relation, **settings)
+        return self.spark.read.options(**settings).jdbc(self.url, relation, predicates=conditions)
 
-    def _leading_id(self, relation: str) -> str | None:
+    def _leading_id(self, relation: str) -> str:
         first = self._read(relation).schema[0]
         is_whole = isinstance(first.dataType, T.IntegralType) or getattr(first.dataType, "scale", None) == 0
-        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
-        return f"{quote}{first.name}{quote}" if is_whole and quote not in first.name else None
-
-    def _read_in_ranges(self, relation: str, column: str | None) -> DataFrame:
-        if not column:
-            return self._read(relation)
-        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation}) b"
+        return self._quoted(first.name) if is_whole and not re.search('["`]', first.name) else ""
+
+    def _read_in_ranges(self, relation: str, table: str, wanted: str = "1 = 1") -> DataFrame:
+        """All rows, in ranges that share out those that meet the condition ``wanted``."""
+        column = self.split_by[table] if table in self.split_by else self._leading_id(relation)
+        if not (column and isinstance(column, str)):
+            return self._read(relation, list(column) or None)
+        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation} WHERE {wanted}) b"
         ((lowest, highest),) = self._read(bounds).collect()
         if lowest is None:
             return self._read(relation)

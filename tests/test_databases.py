@@ -7,13 +7,14 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.jobs import masters
 from quayside.operators.columns import is_long_text
 from quayside.operators.incremental import Increment, replay_loads
 from quayside.plans.database_loads import extract, load_query, load_reencoded, load_tables, load_with_day_numbers
 from quayside.plans.promotion import promote_overwrite
-from quayside.plans.transfers import export_to_database
+from quayside.plans.transfers import MigrationRefused, copy_tables, export_to_database
 from quayside.sources.databases import JdbcDatabase, NamedFrames, ParquetFolder, fill_placeholder
 from quayside.warehouse import REPORTING
 from tests.support import assert_rows, plan_of, raw_rows
@@ -85,7 +86,7 @@ def test_legacy_encodings_and_day_numbers(frame, feed):
 
 
 def test_jdbc_tables_are_read_in_ranges_with_the_mark_pushed_down(frame, feed, jdbc):
-    jdbc.recreate("VISITS", frame(VISIT, VISITS))
+    jdbc.write("VISITS", frame(VISIT, VISITS))
     assert jdbc.table("VISITS").rdd.getNumPartitions() == jdbc.connections
     (staging,) = load_tables(jdbc, feed, ["VISITS"], long_text=["NOTE"])
     assert_rows(staging.read(), VISITS)
@@ -108,7 +109,7 @@ def test_jdbc_tables_are_read_in_ranges_with_the_mark_pushed_down(frame, feed, j
 def test_a_leading_id_splits_the_read_by_default(frame, jdbc, schema, split_by, tasks):
     ids = list(zip([None, *range(20)]))
     layout = frame(schema, []).schema
-    jdbc.recreate("T", frame("n int", ids).toDF(*layout.names).to(layout))
+    jdbc.write("T", frame("n int", ids).toDF(*layout.names).to(layout))
     read = replace(jdbc, split_by=split_by, connections=4).table("T")
     assert read.rdd.getNumPartitions() == tasks
     assert_rows(read, ids)
@@ -116,7 +117,7 @@ def test_a_leading_id_splits_the_read_by_default(frame, jdbc, schema, split_by,
 
 def test_ids_beyond_64_bits_are_all_read(frame, jdbc):
     ids = [(Decimal(n),) for n in (-(10**30), 0, 10**30)]
-    jdbc.recreate("T", frame("n decimal(31, 0)", ids))
+    jdbc.write("T", frame("n decimal(31, 0)", ids))
     assert_rows(jdbc.table("T"), ids)
 
 
@@ -129,6 +130,35 @@ def test_export_recreates_a_table_under_upper_case_names(frame, feed, jdbc):
     assert_rows(jdbc.table("PAY"), rows)
 
 
+def test_an_increment_and_a_query_are_shared_among_the_connections(frame, feed, jdbc):
+    jdbc.write("T", frame("N int", list(zip(range(1000)))))
+    feed.master("T").overwrite(frame("n int", [(959,)]))
+    source = replace(jdbc, connections=4)
+    for query in (None, "SELECT N FROM T WHERE N > VALUE"):
+        shares = extract(source, feed, "T", Increment("n"), query).groupBy(F.spark_partition_id()).count().collect()
+        assert len(shares) == 4 and sum(size for _, size in shares) == 40 and max(size for _, size in shares) <= 13
+
+
+def test_a_text_key_is_split_by_the_callers_conditions(frame, feed, jdbc):
+    rows = [("a", 1), ("m", 2), ("z", 3)]
+    jdbc.write("T", frame("CODE string, SECRET_NO int", rows))
+    source = replace(jdbc, split_by={"T": ["CODE < 'm'", "CODE >= 'm' OR CODE IS NULL"]})
+    assert source.table("T").rdd.getNumPartitions() == 2
+    assert_rows(load_tables(source, feed, ["T"], drop_matching="^SECRET")[0].read(), zip("amz"))
+
+
+def test_tables_are_copied_appended_or_refused_between_databases(frame, jdbc):
+    other = replace(jdbc, url=f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    for name in "AB":
+        jdbc.write(name, frame("N int", [(1,), (2,)]))
+    for mode, copies in (("create", 1), ("append", 2), ("overwrite", 1)):
+        copy_tables(jdbc, other, ["A"], mode=mode)
+        assert_rows(other.table("A"), [(1,), (2,)] * copies)
+    with pytest.raises(MigrationRefused) as refusal:
+        copy_tables(jdbc, other, ["A", "B"], mode="create")
+    assert refusal.value.outcomes == {"A": "exists", "B": "not_reached"}
+
+
 def acted_out(history: list[tuple]) -> list[tuple]:
     """Run every incremental load and upsert in turn on rows that start with id, load and time."""
     master = []
