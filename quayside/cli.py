@@ -23,6 +23,7 @@ from quayside.plans import (
     notices,
     portal_loads,
     promotion,
+    reconciled_loads,
     refresh,
     reports,
     transfers,
@@ -43,6 +44,7 @@ TASKS = (
     portal_loads.load_ckan,
     portal_loads.load_socrata,
     portal_loads.load_portal_query,
+    portal_loads.load_continued_results,
     layer_loads.load_layers,
     layer_loads.load_live_layer,
     layer_loads.sync_layers,
@@ -54,17 +56,23 @@ TASKS = (
     file_loads.load_geojson,
     file_loads.promote_valid_csv,
     delivered_tables.load_each_file,
+    delivered_tables.stage_delivered,
+    reconciled_loads.load_reconciled,
     validation.fix_dates,
     validation.write_contract,
     validation.validate,
+    validation.require_values,
     reports.report_columns,
     reports.report_changes,
+    reports.report_preview,
     promotion.promote_overwrite,
     promotion.promote_append,
     promotion.promote_replace,
     refresh.refresh,
     maintenance.load_overdue,
     maintenance.compact,
+    maintenance.sort_by_key,
+    transfers.copy_tables,
     transfers.transfer_tables,
     transfers.migrate_tables,
     transfers.export_to_database,
@@ -77,6 +85,7 @@ TASKS = (
     geocoding.geocode_addresses,
     geocoding.geocode_changes,
     geocoding.geocode_misses,
+    geocoding.deliver_map,
     geocoding.report_failures,
     geocoding.report_suggestions,
     geocoding.report_coverage,

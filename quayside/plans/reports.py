@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from quayside.operators.key_sets import KeySet
 from quayside.operators.profiles import describe_columns
-from quayside.operators.versions import compare_by_key
+from quayside.operators.versions import compare_by_key, replace_by_key
 from quayside.plans.promotion import Key
-from quayside.sources.databases import Database
+from quayside.sources.databases import Database, NamedFrames
 from quayside.warehouse import REPORTING, Feed, Table
 
 
@@ -30,3 +30,13 @@ def report_changes(feed: Feed, table: str, key: Key, *, ignored: Sequence[str] =
     report = feed.table(REPORTING, f"{table}_changes")
     report.overwrite(compare_by_key(stored, staged, key.columns, content).where("staged_rows > 0"))
     return report
+
+
+def report_preview(feed: Feed, table: str, key: Key, query: str) -> Table:
+    """Store as '{table}_preview' what a query on the table would give after a promotion that replaces by key."""
+    if key.ignore_case:
+        raise ValueError("A preview needs keys that are compared exactly")
+    promoted = replace_by_key(feed.master(table).read(), key.computed_in(feed.staging(table).read()), key.columns)
+    report = feed.table(REPORTING, f"{table}_preview")
+    report.overwrite(NamedFrames({table: promoted}).query(query, table))
+    return report

@@ -13,7 +13,7 @@ from quayside.operators.boundaries import counties
 from quayside.operators.contracts import Contract
 from quayside.operators.geocode import Provider, RecordedProvider, RegisterProvider
 from quayside.plans.validation import read_contract
-from quayside.sources.catalog import CatalogService, list_collections
+from quayside.sources.catalog import CatalogService, broken_listings, list_collections
 from quayside.sources.databases import Database, Destination, JdbcDatabase, ParquetFolder, WarehouseZone
 from quayside.sources.file_streams import file_stream
 from quayside.sources.geocoders import ServiceProvider
@@ -27,7 +27,7 @@ from quayside.warehouse import Table, Warehouse
 # The classes behind each interface, by the setting that tells them apart.
 _IMPLEMENTATIONS = {
     Database: {"url": JdbcDatabase, "folder": ParquetFolder, "zone": WarehouseZone},
-    Destination: {"url": JdbcDatabase, "folder": ParquetFolder},
+    Destination: {"url": JdbcDatabase, "folder": ParquetFolder, "zone": WarehouseZone},
     Provider: {"endpoint": ServiceProvider, "address_points": RegisterProvider, "replies": RecordedProvider},
     QueryPortal: {"query_url": LivePortal, "responses": RecordedPortal},
     Connection: {"headers": HttpConnection, "timeout_seconds": HttpConnection},
@@ -116,6 +116,7 @@ class Arguments:
             "counties": lambda path: counties(read_boundaries(spark, path), self._frame(given["area_codes"])),
             "service": lambda service: self._build(PagedService, service).responses(spark),
             "catalog": lambda service: self._build(CatalogService, service).crawl(self._frame(given["organisations"])),
+            "broken_listings": lambda responses: broken_listings(self._frame(responses)),
             "collections": lambda responses: list_collections(self._frame(responses)),
         }
         setting, reader = _chosen(readers, given)

@@ -1,5 +1,5 @@
 from quayside.plans.promotion import Key
-from quayside.plans.reports import report_changes, report_columns
+from quayside.plans.reports import report_changes, report_columns, report_preview
 from quayside.sources.databases import NamedFrames
 from tests.support import assert_rows
 
@@ -19,3 +19,5 @@ def test_changes_are_previewed_without_promoting(frame, feed, either_join):
     report = report_changes(feed, "t", Key(["k"]), ignored=["load"])
     assert_rows(report.read(), [(1, 1, 1, "same"), (2, 1, 2, "changed"), (4, 0, 1, "new")])
     assert_rows(feed.master("t").read(), stored)
+    preview = report_preview(feed, "t", Key(["k"]), "SELECT load, count(*) AS n FROM t GROUP BY load")
+    assert_rows(preview.read(), [(1, 1), (2, 5)])
