@@ -170,7 +170,8 @@ def find_benchmark_matches(
 
     Null and empty texts have no words and match nothing, on either side. A null ``item_id`` is an id like any other,
     and a repeated item is reported once. Null ids, repeated rows, other columns and empty tables are treated as
-    ``documents`` describes. Tasks receive the benchmark in blocks of ``block_bytes``; each takes one scan of the corpus.
+    ``documents`` describes. Tasks receive the benchmark in blocks of ``block_bytes``; each takes one scan of the
+    corpus.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

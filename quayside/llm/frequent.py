@@ -9,7 +9,8 @@ _LEVELS_PER_DOUBLING = 8
 def most_frequent(counts: DataFrame, column: str, most: int) -> DataFrame:
     """At most ``most`` rows with the highest positive counts. Rows with about the same count are all in or all out.
 
-    The cut comes from a histogram of a few hundred levels, so unlike a sort with a limit it gathers nothing in one task.
+    The cut comes from a histogram of a few hundred levels, so unlike a sort with a limit it gathers nothing in one
+    task.
     """
     level = F.floor(F.log2(column) * _LEVELS_PER_DOUBLING)
     taken = 0

@@ -171,10 +171,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     """Add ``language``, ``language_score`` and ``language_spans`` (``start`` and ``end`` in bytes, and ``language``).
 
     The language is the one whose spans hold most of the text's words by size; a tie goes to the commoner language. The
-    score is that share, weighted by how sure each span is, from 0 to 1. ``switch_penalty`` is in nats. A word in a script
-    that no language uses fits all alike. A text without a letter, such as a null or empty one, is 'und' with score 0
-    and no spans. Null ids, repeated rows, other columns and empty tables are treated as ``documents`` describes. Only
-    the text is read, and there is no shuffle.
+    score is that share, weighted by how sure each span is, from 0 to 1. ``switch_penalty`` is in nats. A word in a
+    script that no language uses fits all alike. A text without a letter, such as a null or empty one, is 'und' with
+    score 0 and no spans. Null ids, repeated rows, other columns and empty tables are treated as ``documents``
+    describes. Only the text is read, and there is no shuffle.
     """
     penalty = round(switch_penalty * _UNITS)
     spans = "array<struct<start bigint, end bigint, language string>>"

@@ -100,8 +100,8 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
 
     No row is dropped. A pair that is of no use for training has a ``problem``: 'no difference', 'no common prompt', or
     'no answer' if a completion lacks an assistant's turn. A null conversation has no turns, a null text is empty and a
-    null role is 'unknown'. Repeated rows get the same result, and other columns are kept unless a result has their name.
-    Each row is formatted by itself, so there is no shuffle and a common prompt causes no skew.
+    null role is 'unknown'. Repeated rows get the same result, and other columns are kept unless a result has their
+    name. Each row is formatted by itself, so there is no shuffle and a common prompt causes no skew.
     """
     both = F.struct(*[_filled(F.col(side)).alias(side) for side in ("chosen", "rejected")])
 

@@ -1,7 +1,8 @@
 """Grouping near copies of documents by their SimHash fingerprints.
 
 A fingerprint has the bits that are set in more than half of the XXH64 hashes of a text's shingles, repeats included.
-Words lie between ASCII white space and have A to Z in lower case. A text with fewer words than a shingle is one shingle.
+Words lie between ASCII white space and have A to Z in lower case. A text with fewer words than a shingle is one
+shingle.
 """
 
 from collections.abc import Iterator

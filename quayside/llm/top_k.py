@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, selecting with histograms instead of sorting scores.
 
 Queries and candidates are packed into blocks, and a task scores one block of each at a time as a matrix product. No
-score leaves its task until each query's k-th value is known. A pass adds up, over all tasks, a histogram of each query's
-scores, and narrows its range to the bin that holds the k-th. When the bins are one score wide, a last pass keeps what
-lies above that value and as many of its ties as are needed.
+score leaves its task until each query's k-th value is known. A pass adds up, over all tasks, a histogram of each
+query's scores, and narrows its range to the bin that holds the k-th. When the bins are one score wide, a last pass
+keeps what lies above that value and as many of its ties as are needed.
 """
 
 from collections.abc import Iterator

@@ -100,7 +100,7 @@ def _learn_vocabulary(examples: DataFrame, max_words: int) -> _Vocabulary:
 
 
 def _count_bigrams(examples: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Rows of ``kind``, ``key`` and a count per model and class. Model ``n`` leaves fold ``n`` out; the last has all."""
+    """Rows of ``kind``, ``key`` and a count per model and class. Model ``n`` lacks fold ``n``; the last has all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +112,7 @@ def _count_bigrams(examples: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 
     parts = 2 * _FOLDS
     bigram = F.expr(f"key div {parts}")
-    # The tasks have added up their own counts already, and most bigrams are too rare for Spark to gain by doing it again.
+    # The tasks have added up their counts already, and most bigrams are too rare for Spark to gain by doing it again.
     counted = examples.mapInArrow(count, "key bigint, texts bigint").repartition(bigram)
     by_part = [F.expr(f"sum(if(key % {parts} = {part}, texts, 0)) AS part_{part}") for part in range(parts)]
     table = counted.groupBy(bigram.alias("bigram")).agg(*by_part)
@@ -184,9 +184,10 @@ def _calibrate(examples: DataFrame, vocabulary: _Vocabulary, without_fold: list[
 def fit_toxicity(labelled: DataFrame, max_words: int = MAX_WORDS, max_bigrams: int = MAX_BIGRAMS) -> ToxicityModel:
     """Learn from all rows of ``text`` and ``toxic``, which is 0 or 1. Rows with any other label, or null, are ignored.
 
-    Nothing is sampled. The model has up to ``max_words`` words and as many stems, and lists up to ``max_bigrams``; rarer
-    ones still add to the counts that they back off to. Repeated rows count each time, and a null text is empty. Without
-    examples of both classes every text gets about the share of toxic examples, and 0.5 if there are none at all.
+    Nothing is sampled. The model has up to ``max_words`` words and as many stems, and lists up to ``max_bigrams``;
+    rarer ones still add to the counts that they back off to. Repeated rows count each time, and a null text is empty.
+    Without examples of both classes every text gets about the share of toxic examples, and 0.5 if there are none at
+    all.
     """
     if _FIRST_WORD + 2 * max_words > 1 << _ID_BITS:
         raise ValueError(f"max_words must be below {1 << _ID_BITS - 1}")

@@ -2,16 +2,14 @@
 
 import random
 
-import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
-
 DOCS = "doc_id bigint, text string"
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING = """doc version _doc _version _found _record original row place places line line_hash keeper spans start end
-    bytes pieces hashes root first match pre_token tokens rows salt rank count col pos label word a.b odd`name""".split()
+    bytes pieces hashes root first match pre_token tokens rows salt rank count col pos label word
+    a.b odd`name""".split()
 
 
 def rank_of(doc_id: int | None) -> float:
@@ -50,12 +48,3 @@ def assert_keeps_other_columns(result: DataFrame, replaced: tuple[str, ...] = ()
     kept = [name for name in CLASHING if name not in replaced]
     assert len(set(result.columns)) == len(result.columns)
     assert {tuple(row[name] for name in kept) for row in result.drop("text").collect()} == {tuple(kept)}
-
-
-def assert_matches_corpus_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "benchmark", "labels", "conversations"):
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())

@@ -9,7 +9,7 @@ from quayside.llm import queries
 from quayside.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_benchmark_matches, longest_matches
 from tests.llm import support
 from tests.llm.support import DOCS
-from tests.support import assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -78,4 +78,4 @@ def test_empty_tables(frame):
 
 def test_the_report_equals_its_sql(spark, data_dir):
     report = queries.benchmark_overlap(spark, data_dir)
-    support.assert_matches_corpus_sql(report, data_dir, queries.BENCHMARK_OVERLAP_SQL)
+    assert_matches_sql(report, data_dir, queries.BENCHMARK_OVERLAP_SQL)

@@ -8,7 +8,7 @@ from quayside.llm import queries
 from quayside.llm.line_dedup import drop_repeated_lines
 from tests.llm import support
 from tests.llm.support import DOCS, rank_of
-from tests.support import assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 RESULT = ["doc_id", "kept_text", "n_lines", "dropped_lines"]
 
@@ -26,7 +26,8 @@ def plain_line_dedup(rows, min_documents, min_chars):
         dropped = [
             place
             for place, found in enumerate(map(key, lines))
-            if len(found) >= min_chars and len(holders[found]) >= min_documents and rank_of(doc_id) > min(holders[found])
+            if len(found) >= min_chars and len(holders[found]) >= min_documents
+            if rank_of(doc_id) > min(holders[found])
         ]
         yield doc_id, "\n".join(line for place, line in enumerate(lines) if place not in dropped), len(lines), dropped
 
@@ -41,7 +42,8 @@ def test_equals_plain_python(frame, no_broadcast, min_documents, min_chars):
 
 
 def test_only_ascii_case_and_space_are_ignored_and_length_is_in_characters(frame):
-    rows = [(1, "ten chars!\nÉcole primaire\néééééééé"), (2, "\x0bTEN chars!\r\nécole primaire\néééééééé\n\xa0ten chars!")]
+    first = "ten chars!\nÉcole primaire\néééééééé"
+    rows = [(1, first), (2, "\x0bTEN chars!\r\nécole primaire\néééééééé\n\xa0ten chars!")]
     assert_rows(drop_repeated_lines(frame(DOCS, rows)).select("doc_id", "dropped_lines"), [(1, []), (2, [0])])
 
 
@@ -50,4 +52,4 @@ def test_an_empty_table(frame):
 
 
 def test_the_report_equals_its_sql(spark, data_dir):
-    support.assert_matches_corpus_sql(queries.repeated_lines(spark, data_dir), data_dir, queries.REPEATED_LINES_SQL)
+    assert_matches_sql(queries.repeated_lines(spark, data_dir), data_dir, queries.REPEATED_LINES_SQL)

@@ -23,7 +23,8 @@ def rendered(turns):
 
 
 def plain_format(pair):
-    sides = [[(role or "unknown", text or "") for role, text in (t or (None, None) for t in side or [])] for side in pair]
+    present = [[turn or (None, None) for turn in side or []] for side in pair]
+    sides = [[(role or "unknown", text or "") for role, text in side] for side in present]
     common = len(list(takewhile(lambda turns: turns[0] == turns[1], zip(*sides))))
     texts, spans = zip(*(rendered(side[common:]) for side in sides))
     problems = {"no difference": sides[0] == sides[1], "no common prompt": not common, "no answer": not all(spans)}

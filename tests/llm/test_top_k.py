@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.llm import queries
 from quayside.llm.top_k import quantised, top_k_search
 from tests.llm import support
-from tests.support import assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -61,4 +61,4 @@ def test_quantising_rounds_down_and_rejects_what_is_not_finite(frame):
 
 
 def test_the_report_equals_its_sql(spark, data_dir):
-    support.assert_matches_corpus_sql(queries.nearest_vectors(spark, data_dir), data_dir, queries.NEAREST_VECTORS_SQL)
+    assert_matches_sql(queries.nearest_vectors(spark, data_dir), data_dir, queries.NEAREST_VECTORS_SQL)

@@ -35,7 +35,8 @@ def test_both_models_are_distributions(least_listed):
     counts[:, :, 7], counts[:, 9, :] = [[0], [30]], 0
     every = (np.arange(40)[:, None] << 32 | np.arange(40)).ravel()
     listed = counts.sum(axis=0).ravel() >= least_listed
-    models = ClassModels.of(counts.sum(axis=2), (counts > 0).sum(axis=1), every[listed], counts.reshape(2, -1)[:, listed])
+    contexts, continuations = counts.sum(axis=2), (counts > 0).sum(axis=1)
+    models = ClassModels.of(contexts, continuations, every[listed], counts.reshape(2, -1)[:, listed])
     ordinary, marked = (each.reshape(40, 40) for each in models.probabilities(every))
     assert np.allclose(ordinary.sum(axis=1), 1, atol=1e-5) and np.allclose(marked.sum(axis=1), 1, atol=1e-5)
     assert ordinary.min() > 0 and (marked[:, 7] > 2 * ordinary[:, 7]).all()
