@@ -5,13 +5,13 @@ neighbouring windows mostly share theirs, so a corpus has far fewer anchors than
 document only are in no other. All others go to the shard of the place where their anchor first occurs, which keeps a
 copied passage in one piece.
 
-An anchor that too many documents share is dealt over several shards. Those are *partial*, and have odd numbers: a window
-that is not repeated there may still be repeated elsewhere.
+An anchor that too many documents share is dealt over several shards. Those are *partial*, and have odd numbers: a
+window that is not repeated there may still be repeated elsewhere.
 
 Text comes as *pieces*: rows of ``doc``, ``version``, ``start`` and at most 65,535 windows in ``bytes``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import lists_of, offsets_of, owners, ranges, runs
+from quayside.llm.arrays import lists_of, offsets_of, owners, runs
 from quayside.llm.frequent import most_frequent
 from quayside.llm.texts import Texts, text_portions
 from quayside.session import pinned, shuffle_partitions
@@ -27,7 +27,7 @@ from quayside.session import pinned, shuffle_partitions
 PIECE_KEY = ("doc", "version", "start")
 PIECE_SCHEMA = "doc bigint, version bigint, start int"
 
-_ROUTE = np.dtype([("offset", "<u2"), ("windows", "<u2"), ("shard", "<i8")])
+_STRETCHES = "doc array<bigint>, version array<bigint>, start array<int>, offset array<short>, windows array<short>"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PORTION_BYTES = 1 << 20
 _ANCHORS_PER_BUCKET = 1_250_000
@@ -46,6 +46,40 @@ def _mixed(*keys: np.ndarray) -> np.ndarray:
     return value
 
 
+def _dealt(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Entries as one row of arrays per ``bucket``. They take a third of the bytes of a row each, and far less time."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts, sizes = runs(bucket[order])
+    lists = {name: lists_of(offsets_of(sizes), values[order]) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **lists})
+
+
+def _per_bucket(dealt: DataFrame, buckets: int, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Call a function with the columns of all entries that were dealt to a bucket, in one task per bucket."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            names = held[0].schema.names
+            columns = {name: np.concatenate([batch[name].flatten().to_numpy() for batch in held]) for name in names}
+            held.clear()
+            yield function(**columns)
+
+    return dealt.repartitionById(buckets, "bucket").drop("bucket").mapInArrow(gather, schema)
+
+
+def _joined(shard: np.ndarray, offset: np.ndarray, windows: np.ndarray, **piece: np.ndarray) -> pa.RecordBatch:
+    """Join each piece's neighbouring stretches that have the same shard. Those of a repeated row count once."""
+    offset = offset.view(np.uint16)
+    order = np.lexsort((offset, *piece.values()))
+    order = order[runs(offset[order], *(key[order] for key in piece.values()))[0]]
+    before = offsets_of(windows.view(np.uint16)[order])
+    firsts, sizes = runs(shard[order], offset[order] - before[:-1], *(key[order] for key in piece.values()))
+    columns = {**piece, "shard": shard, "offset": offset.astype(np.int32)}
+    total = (before[firsts + sizes] - before[firsts]).astype(np.int32)
+    return pa.record_batch({name: values[order[firsts]] for name, values in columns.items()} | {"windows": total})
+
+
 @dataclass(frozen=True)
 class Sharding:
     """How windows of ``window`` bytes are dealt, by anchors of ``anchor`` bytes.
@@ -99,34 +133,24 @@ class Sharding:
         anchors, salts = table["anchor"].to_numpy().view(np.uint64), -(-table["count"].to_numpy() // per_salt)
         return np.sort(anchors), salts[np.argsort(anchors)].astype(np.uint64)
 
-    def _bucketed(self, pieces: DataFrame, piece_count: int, buckets: int) -> DataFrame:
-        """The stretches in one partition per bucket of anchors. They travel as arrays, at about ten bytes each."""
+    def _stretches(self, pieces: DataFrame, piece_count: int, buckets: int) -> DataFrame:
+        """All stretches, dealt by their anchor."""
         salted, salts = self._salted_anchors(pieces, piece_count)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows, texts in text_portions(batch["bytes"], _PORTION_BYTES):
                     piece, offset, windows, anchor = self._anchors(texts)
+                    keys = {name: batch[name][rows].to_numpy()[piece] for name in PIECE_KEY}
                     # A short hash is enough, since anchors that are confused only bring more text to a shard.
                     bucket, short = anchor >> np.uint64(32), anchor.astype(np.int32) & ~1
                     hot = np.flatnonzero(np.searchsorted(salted, anchor, "right") > np.searchsorted(salted, anchor))
-                    doc = batch["doc"][rows].to_numpy()[piece[hot]]
-                    bucket[hot] += _mixed(doc) % salts[np.searchsorted(salted, anchor[hot])]
+                    bucket[hot] += _mixed(keys["doc"][hot]) % salts[np.searchsorted(salted, anchor[hot])]
                     short[hot] |= 1
-                    bucket = (bucket % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-                    order = np.argsort(bucket, kind="stable")
-                    starts, sizes = runs(bucket[order])
-                    columns = {name: batch[name][rows].take(piece[order]) for name in PIECE_KEY} | {
-                        "anchor": short[order],
-                        "offset": offset[order].astype(np.int16),
-                        "windows": windows[order].astype(np.int16),
-                    }
-                    lists = {name: lists_of(offsets_of(sizes), values) for name, values in columns.items()}
-                    yield pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **lists})
-
-        schema = """bucket int, doc array<bigint>, version array<bigint>, start array<int>,
-            anchor array<int>, offset array<smallint>, windows array<smallint>"""
-        return pieces.mapInArrow(deal, schema).repartitionById(buckets, "bucket").drop("bucket")
+                    offset, windows = offset.astype(np.int16), windows.astype(np.int16)
+                    yield _dealt(bucket, buckets, **keys, offset=offset, windows=windows, anchor=short)
+
+        return pieces.mapInArrow(deal, f"bucket int, {_STRETCHES}, anchor array<int>")
 
     def _shards(self, anchor: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stretches whose anchor is in several documents, in their order, and the shard of each."""
@@ -147,52 +171,20 @@ class Sharding:
         shared = shared[np.argsort(chosen[shared])]
         return chosen[shared], shard[shared]
 
-    def _route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From one bucket of stretches, the routes of each piece."""
-        held = list(batches)
-        if not held:
-            return
-        doc, version, start, anchor, offset, windows = (
-            np.concatenate([batch[name].flatten().to_numpy() for batch in held]) for name in held[0].schema.names
-        )
-        held.clear()
-        chosen, shard = self._shards(anchor, doc, start + offset.view(np.uint16))
-        routes = np.rec.fromarrays([offset[chosen], windows[chosen], shard], dtype=_ROUTE)
-        firsts, sizes = runs(doc[chosen], version[chosen], start[chosen])
-        packed = Texts(np.frombuffer(routes.tobytes(), np.uint8), offsets_of(sizes) * _ROUTE.itemsize)
-        keys = {name: values[chosen[firsts]] for name, values in zip(PIECE_KEY, (doc, version, start))}
-        yield pa.record_batch({**keys, "routes": packed.to_arrow().cast(pa.binary())})
-
-    def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Join each piece's neighbouring stretches that have the same shard into passages."""
-        for batch in batches:
-            for rows, texts in text_portions(batch["bytes"], _PORTION_BYTES):
-                lists = batch["routes"][rows]
-                packed = Texts.of(lists.flatten())
-                routes = np.frombuffer(packed.data, _ROUTE)
-                piece = owners(packed.offsets[offsets_of(lists.value_lengths().to_numpy())] // _ROUTE.itemsize)
-                place, once = np.unique(texts.offsets[piece] + routes["offset"], return_index=True)
-                piece, shard, before = piece[once], routes["shard"][once], offsets_of(routes["windows"][once])
-                firsts, sizes = runs(piece, shard, place - before[:-1])
-                piece, place, windows = piece[firsts], place[firsts], before[firsts + sizes] - before[firsts]
-                start = batch["start"][rows].to_numpy()[piece] + place - texts.offsets[piece]
-                yield pa.record_batch(
-                    {
-                        "shard": shard[firsts],
-                        "doc": batch["doc"][rows].take(piece),
-                        "version": batch["version"][rows].take(piece),
-                        "start": start.astype(np.int32),
-                        "bytes": texts.copy_out(place, windows + self.window - 1),
-                    }
-                )
-
     def passages(self, pieces: DataFrame) -> DataFrame:
         """The parts of the pieces that another document may share, as pieces with a ``shard``."""
         ((piece_count, windows),) = pieces.agg(F.count("*"), F.sum(F.length("bytes") - self.window + 1)).collect()
         stretches = piece_count + 2 * (windows or 0) // (self.window - self.anchor + 2)
         buckets = max(shuffle_partitions(pieces.sparkSession), -(-stretches // _ANCHORS_PER_BUCKET))
-        routes = self._bucketed(pieces, piece_count, buckets).mapInArrow(self._route, f"{PIECE_SCHEMA}, routes binary")
-        # Lists do not shrink by partial aggregation, so they are shuffled first.
-        per_piece = routes.repartition(*PIECE_KEY).groupBy(*PIECE_KEY).agg(F.collect_set("routes").alias("routes"))
-        routed = pieces.join(per_piece, list(PIECE_KEY))
-        return routed.mapInArrow(self._cut, f"shard bigint, {PIECE_SCHEMA}, bytes binary")
+
+        def route(anchor: np.ndarray, **stretches: np.ndarray) -> pa.RecordBatch:
+            place = stretches["start"] + stretches["offset"].view(np.uint16)
+            chosen, shard = self._shards(anchor, stretches["doc"], place)
+            shared = {name: values[chosen] for name, values in stretches.items()}
+            return _dealt(_mixed(*(shared[name] for name in PIECE_KEY)), buckets, **shared, shard=shard)
+
+        by_anchor = self._stretches(pieces, piece_count, buckets)
+        by_piece = _per_bucket(by_anchor, buckets, route, f"bucket int, {_STRETCHES}, shard array<bigint>")
+        cuts = _per_bucket(by_piece, buckets, _joined, f"{PIECE_SCHEMA}, shard bigint, offset int, windows int")
+        text = f"substring(bytes, offset + 1, windows + {self.window - 1}) AS bytes"
+        return pieces.join(cuts, list(PIECE_KEY)).selectExpr("shard", "doc", "version", "start + offset AS start", text)
