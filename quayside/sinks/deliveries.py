@@ -37,9 +37,10 @@ class Delivery:
         self._present = {entry.base_name for entry in self._system.get_file_info(fs.FileSelector(self._location))}
 
     def publish_parts(self, without_rows: bytes) -> list[str]:
-        """Publish Spark's part files in order as 'name', 'name-2' and so on, passing over names that are not free.
+        """Publish Spark's part files in order as 'name', 'name-2' and so on, passing over numbers that are not free.
 
-        The parts in a subfolder 'column=value' are named after the value. Returns the paths.
+        If 'name' itself is some other file, nothing is published. The parts in a subfolder 'column=value' are named
+        after the value. Returns the paths.
         """
         parts = self._written()
         if not parts:
@@ -51,6 +52,8 @@ class Delivery:
             by_stem[basename(dirname(part)).partition("=")[2] or self._name].append(part)
         names = {}
         for stem, own_parts in by_stem.items():
+            if f"{stem}.{self._extension}".lower() in foreign:
+                raise TableExists(f"{stem}.{self._extension} in {self._folder} is not from this export, so it stays")
             candidates = (f"{stem}{f'-{number}' * (number > 1)}.{self._extension}" for number in count(1))
             free = (name for name in candidates if name.lower() not in foreign and name not in names)
             names |= dict(zip(free, own_parts))
@@ -67,7 +70,7 @@ class Delivery:
 
     def _publish(self, drafts: Mapping[str, str], without_rows: bytes) -> list[str]:
         surplus = (self._own & self._present) - set(drafts)
-        in_the_way = surplus | self._present & {*drafts, f"{self._name}.{self._extension}"}
+        in_the_way = surplus | (self._present & set(drafts))
         if in_the_way and not self._overwrite:
             raise TableExists(f"{self._folder} already holds {min(in_the_way)}")
         # The list comes first, so that the next run knows every file that a stopped one may have published.

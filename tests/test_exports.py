@@ -76,6 +76,8 @@ def test_a_shorter_export_replaces_all_its_files_and_no_others(spark, feed, tmp_
         reloaded = load_geojson(scan_folder(spark, str(tmp_path)), feed, "t", expected=["id"]).read()
         assert_rows(reloaded.select("id", "geometry_wkt"), [(str(n), "POINT (1.500000 2.500000)") for n in range(rows)])
         assert_rows(feed.quarantine("t").read().select("name"), [("t-9.geojson",)])
+    with pytest.raises(TableExists, match="t_old.csv"):
+        export_csv(NamedFrames({"t": spark.range(1)}), "t", str(tmp_path), name="t_old")
     assert {file.read_text() for file in foreign} == {"kept"}
 
 
