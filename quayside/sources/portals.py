@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_at, json_length, json_objects
 from quayside.functions.text import percent_encode
-from quayside.operators.joins import dimension_join, lookup_join
+from quayside.operators.joins import dimension_join
 from quayside.session import pinned
 from quayside.sources.cursors import PAGE_COLUMNS, fetch_pages
 from quayside.sources.http import Client, with_parameters
@@ -129,5 +129,7 @@ class RecordedPortal:
 
     def run(self, queries: DataFrame) -> DataFrame:
         """All recorded attempts for the queries' loop values."""
-        asked = queries.select("resource")
-        return lookup_join(self.responses, asked, ["resource"], "semi", nulls_match=True, rows_per_task=PAGES_PER_TASK)
+        # As one struct, a null loop value matches too.
+        value = F.struct("resource").alias("_value")
+        responses, asked = self.responses.select("*", value), pinned(queries.select(value))
+        return dimension_join(responses, asked, ["_value"], "semi", rows_per_task=PAGES_PER_TASK).drop("_value")
