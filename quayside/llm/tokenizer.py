@@ -10,6 +10,7 @@ import os
 import re
 from array import array
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+# Small Latin-1 letters, which those steps leave alone, and the characters that stand for their unprintable bytes.
+_PLAIN_WORD = re.compile(rb"(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++")
+_STAND_INS = {"\x9f": "Ł", "\xa0": "ł", "\xad": "Ń"}
 _BYTES_PER_CALL = 1 << 16
 
 
@@ -114,7 +118,8 @@ class _WordTokenizer(PartTokenizer):
         data = np.append(texts.data, np.uint8(0))
         kinds = ((texts.data != ord(" ")) & (texts.data != ord("\n"))).view(np.uint8)
         stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-        after_letter = data[stops - 1] - np.uint8(ord("a")) < 26
+        after_accent = (data[stops - 2] == 0xC3) & (data[stops - 1] >= 0x9F) & (data[stops - 1] != 0xB7)
+        after_letter = after_accent | (data[stops - 1] - np.uint8(ord("a")) < 26)
         kinds[stops[after_letter & np.isin(data[stops + 1], list(b" \n"))]] = 2
         words = texts.words(kinds)
         # A capital before a combining mark must stay, because it may compose otherwise than its small letter.
@@ -123,14 +128,15 @@ class _WordTokenizer(PartTokenizer):
         return Texts(data, texts.offsets).cut(words), words.offsets
 
     def encode(self, parts: list[bytes]) -> list[bytes]:
-        # Words of small ASCII letters pass all earlier steps unchanged, so they go straight to the model.
-        plain = [part.isalpha() and part.islower() for part in parts]
+        # Most parts are plain words, which can go straight to the model.
+        plain = [bool(_PLAIN_WORD.fullmatch(part)) for part in parts]
         others = iter(super().encode([part for part, is_plain in zip(parts, plain) if not is_plain]))
+        words = b"|".join(compress(parts, plain)).decode("latin-1")
+        for byte, stand_in in _STAND_INS.items():
+            words = words.replace(byte, stand_in)
         tokenize = self._library.model.tokenize
-        return [
-            array("I", [token.id for token in tokenize(part.decode())]).tobytes() if is_plain else next(others)
-            for part, is_plain in zip(parts, plain)
-        ]
+        ids = (array("I", [token.id for token in tokenize(word)]).tobytes() for word in words.split("|"))
+        return [next(ids if is_plain else others) for is_plain in plain]
 
 
 def load_tokenizer(definition: str) -> PartTokenizer:

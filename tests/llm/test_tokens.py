@@ -20,7 +20,7 @@ from tests.support import assert_rows, raw_rows
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
-    *"aZstJ19.,!'<|   \n\n\t\r\x0b\x1c\x00\x85\xa0 　éİΣ日😀²́̌\U00011f04",
+    *"aZstJ19.,!'<|   \n\n\t\r\x0b\x1c\x00\x85\xa0 　éßàíÿ×÷ÞİΣ日😀²́̌\U00011f04",
     *["'s", "'re", "'ll", "'S", "The", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "endoftext|>"],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
