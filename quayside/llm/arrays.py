@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -61,16 +62,19 @@ def lists_of(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, budget: int) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by a key into batches of about ``budget`` bytes that never part a key's rows."""
-    held, size = [], 0
-    for batch in batches:
-        last_key_start = int(runs(batch[key].to_numpy())[0].max(initial=0))
-        size += batch.nbytes
-        if size >= budget and last_key_start:
-            yield pa.concat_batches([*held, batch[:last_key_start]])
-            batch = batch[last_key_start:]
-            held, size = [], batch.nbytes
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, budget: int, sized_by: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by a key into ``portions`` that never part a key's rows.
+
+    The budget is in rows, or in bytes of the column ``sized_by``.
+    """
+    rest = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*rest, batch])
+        bounds = offsets_of(runs(rows[key].to_numpy())[1])
+        sizes = list_sums(pc.binary_length(rows[sized_by]).to_numpy(), bounds) if sized_by else np.diff(bounds)
+        parts = [rows[bounds[groups.start] : bounds[groups.stop]] for groups in portions(sizes, budget)]
+        yield from parts[:-1]
+        rest = parts[-1:]
+    yield from rest

@@ -32,7 +32,7 @@ _LOW_BITS = 0x5555555555555555
 _SAME_COUNT = 0.375
 _ROW_COST = 300
 _PAIRS_AT_ONCE = 1 << 18
-_BYTES_AT_ONCE = 1 << 20
+_POINTS_AT_ONCE = 1 << 15
 
 
 def segment_counts(fingerprint: Column) -> Column:
@@ -62,7 +62,7 @@ def grid_masks(points: int, max_distance: int) -> list[int]:
 
 def _link_blocks(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare within each block: side 0 with itself, side 1 with side 2. Only a spanning forest leaves the task."""
-    for batch in whole_groups(batches, "block", _BYTES_AT_ONCE):
+    for batch in whole_groups(batches, "block", _POINTS_AT_ONCE):
         block, side = batch["block"].to_numpy(), batch["side"].to_numpy()
         bits, point = (batch[name].to_numpy().view(np.uint64) for name in ("fingerprint", "point"))
         block_end, side_end = ((starts + sizes).repeat(sizes) for starts, sizes in (runs(block), runs(block, side)))

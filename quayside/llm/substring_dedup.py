@@ -24,7 +24,7 @@ from quayside.llm.suffix_arrays import lyndon_suffix_arrays
 from quayside.llm.texts import Texts
 
 _WINDOWS_PER_PIECE = 60_000
-_BYTES_AT_ONCE = 3 << 19
+_BYTES_AT_ONCE = 5 << 19
 # Later passes see exact repeats only, which collapse before they are sorted, so their shards can take more documents.
 _LATER_CROWD_FACTOR = 16
 
@@ -49,7 +49,7 @@ def _first_holders(texts: Texts, texts_per_shard: np.ndarray, holder: np.ndarray
 
 def _judge_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From passages sorted by shard: the repeated ranges, and with their ``bytes`` the ranges that are still open."""
-    for batch in whole_groups(batches, "shard", _BYTES_AT_ONCE):
+    for batch in whole_groups(batches, "shard", _BYTES_AT_ONCE, sized_by="bytes"):
         shard, doc = batch["shard"].to_numpy(), batch["doc"].to_numpy()
         # Copies of a passage enter their shard's suffix array once, for the first document that has one.
         content = batch["bytes"].dictionary_encode().indices.to_numpy()
