@@ -124,8 +124,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in byte-level tokens, and whether it exceeds a short context."""
-    counted = count_tokens(_documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"))
-    return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    # Measured first, so that the text need not come along when the counts are joined to the documents.
+    docs = _documents(spark, data_dir).withColumn("n_bytes", _n_bytes())
+    counted = count_tokens(docs, tokenizer_path("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

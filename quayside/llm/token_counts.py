@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.files import read_text
 from quayside.llm.arrays import list_sums, lists_of, owners, struct_of
-from quayside.llm.documents import ROW_KEY, keyed, valid_text, with_results
+from quayside.llm.documents import ROW_KEY, keyed, pinned_alone, valid_text, with_results
 from quayside.llm.frequent import most_frequent
 from quayside.llm.texts import text_portions
 from quayside.llm.tokenizer import load_tokenizer
@@ -88,7 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common_pre_tokens: int =
     ones of up to 64 bytes are broadcast and joined where the text is read, and all others are joined by shuffle. The
     number changes the plan only, never a count.
     """
-    vocabulary = pinned(pre_token_pieces(docs, tokenizer_file))
+    vocabulary = pinned_alone(pre_token_pieces(docs, tokenizer_file))
     short = vocabulary.where(F.length("pre_token") <= _LONGEST_COMMON_BYTES)
     common = most_frequent(short, "occurrences", common_pre_tokens).toArrow()
     frequencies = pinned(_frequencies(docs, read_text(tokenizer_file), common))
