@@ -9,7 +9,7 @@ import json
 import os
 import re
 from array import array
-from functools import cache
+from functools import cache, partial
 from itertools import compress
 
 import numpy as np
@@ -63,6 +63,14 @@ class PartTokenizer:
         return encoded
 
 
+def _kind_of_run(library: Tokenizer, character: str) -> int:
+    """The kind of run that the library continues with the character. Its Unicode version may not be Python's."""
+    for kind, sample in ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!")):
+        if len(library.pre_tokenizer.pre_tokenize_str(sample + character)) == 1:
+            return kind
+    return _SPACE
+
+
 class _ByteLevelTokenizer(PartTokenizer):
     """Parts are the pre-tokens of byte-level BPE: contractions, and runs of one kind with the space before them."""
 
@@ -70,14 +78,7 @@ class _ByteLevelTokenizer(PartTokenizer):
         super().__init__(library)
         specials = sorted((token.content for token in library.get_added_tokens_decoder().values()), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))).encode()) if specials else None
-        self._kind = cache(self._ask_kind)
-
-    def _ask_kind(self, character: str) -> int:
-        """The kind of run that the library continues with the character. Its Unicode version may not be Python's."""
-        for kind, sample in ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!")):
-            if len(self._library.pre_tokenizer.pre_tokenize_str(sample + character)) == 1:
-                return kind
-        return _SPACE
+        self._kind = cache(partial(_kind_of_run, library))
 
     def _special_spans(self, texts: Texts) -> list[tuple[int, int]]:
         if self._special is None or not self._special.search(texts.data):
