@@ -26,6 +26,7 @@ PERMIT_COLUMNS = LayerColumns(
     floats=["width_ft"],
     dates=["issue_date", "last_edited_date", "CloseDate", "expires"],
     texts=["permit_type", "status", "update_note"],
+    others_as_columns=False,
 )
 
 _PAGES_SQL = raw.last_usable_sql("feature_pages", "layer, pull_no, page_offset")

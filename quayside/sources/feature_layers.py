@@ -23,6 +23,7 @@ class LayerColumns:
     """Properties whose type is fixed, because sparse ones would otherwise change type from load to load.
 
     ``ids`` are 64-bit and ``integers`` 32-bit whole numbers; ``dates`` hold epoch milliseconds whatever their name.
+    Without ``others_as_columns``, all other properties share the map column 'other_fields', and pages are parsed once.
     """
 
     ids: Sequence[str] = ("OBJECTID",)
@@ -31,6 +32,7 @@ class LayerColumns:
     dates: Sequence[str] = ()
     texts: Sequence[str] = ()
     wkt_decimals: int = 6
+    others_as_columns: bool = True
 
     def with_date(self, name: str | None) -> "LayerColumns":
         """The same columns with one more date."""
@@ -45,7 +47,7 @@ def feature_table(features: DataFrame, columns: LayerColumns = LayerColumns(), r
         **dict.fromkeys(columns.dates, "epoch"),
     }
     with_wkt = features.withColumn("geometry_wkt", to_wkt(F.col("geometry"), columns.wkt_decimals)).drop("geometry")
-    table = records_to_table(with_wkt, map_layer_rule() if rule is None else rule, declared)
+    table = records_to_table(with_wkt, map_layer_rule() if rule is None else rule, declared, columns.others_as_columns)
     return long_text_last(force_numeric(table, columns.integers, columns.floats), ["geometry_wkt"])
 
 

@@ -29,14 +29,14 @@ def latest_pages(responses: DataFrame, request: Sequence[str]) -> DataFrame:
     """
     payload = [name for name in responses.columns if name not in (*request, "status")]
     # As one struct, requests with a null part match too.
-    keyed = spread(responses).withColumn("_request", F.struct(*request))
+    keyed = responses.withColumn("_request", F.struct(*request))
     choices = keyed.groupBy("_request").agg(
         F.count("*").alias("_attempts"),
         F.max(F.when(is_usable(), F.col("response_id"))).alias("_usable"),
         F.max("response_id").alias("_last"),
     )
     unusual = pinned(choices.where("_attempts > 1 OR _usable IS NULL"))
-    marked = dimension_join(keyed, unusual, ["_request"], rows_per_task=PAGES_PER_TASK)
+    marked = dimension_join(spread(keyed), unusual, ["_request"], rows_per_task=PAGES_PER_TASK)
     chosen = marked.where("response_id = coalesce(_usable, _last, response_id)")
     is_lost = F.isnotnull("_last") & F.isnull("_usable")
     attempts = F.coalesce("_attempts", F.lit(1)).alias("attempts")
