@@ -5,7 +5,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import CheckFailed
 from quayside.functions.json_values import RECORD
 from quayside.operators import columns, convert, records
 from tests.support import assert_rows
@@ -114,6 +113,8 @@ def test_epoch_fields(records_of):
     assert_rows(found.select("column_name", "latest"), expected)
 
 
-def test_endless_field_names_are_refused(records_of):
-    with pytest.raises(CheckFailed, match="different columns"):
-        records.records_to_table(records_of(*({f"field{n}": n} for n in range(columns.MAX_COLUMNS + 1))))
+def test_endless_field_names_share_one_column(records_of):
+    many = records_of(*({f"field{n}": n} for n in range(5000)))
+    table = records.records_to_table(many, declared={"field0": "whole"}, others_as_columns=False)
+    expected = [(0, []), *((None, [(f"field{n}", str(n))]) for n in range(1, 5000))]
+    assert_rows(table.select("field0", columns.OTHER_FIELDS), expected)

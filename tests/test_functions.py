@@ -154,5 +154,5 @@ def test_well_known_text(check):
         ("Point", [], "POINT EMPTY"),
         ("Polygon", [], "POLYGON EMPTY"),
     ]
-    cases = [({"type": kind, "coordinates": json.dumps(coordinates)}, wkt) for kind, coordinates, wkt in shapes]
+    cases = [((kind, json.dumps(coordinates), None), wkt) for kind, coordinates, wkt in shapes]
     check(lambda shape: geometry.to_wkt(shape, decimals=1), geometry.GEOMETRY, [*cases, (None, None)])

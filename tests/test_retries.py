@@ -41,6 +41,6 @@ def test_row_numbers_stay_gapless(unsteady):
 
 
 def test_an_export_holds_only_complete_files(unsteady, tmp_path):
-    write_geojson(point_features(unsteady, "x", "y"), f"{tmp_path}/points")
-    collections = [json.loads(part.read_text()) for part in tmp_path.glob("points/part-*")]
+    write_geojson(point_features(unsteady, "x", "y"), str(tmp_path), "points")
+    collections = [json.loads(part.read_text()) for part in tmp_path.glob("*.geojson")]
     assert sum(len(collection["features"]) for collection in collections) == ROW_COUNT
