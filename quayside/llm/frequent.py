@@ -1,13 +1,13 @@
-"""Choosing the frequent end of a large table of counts, for a model or lookup table of bounded size."""
+"""Choosing the frequent end of a large table of counts, for the part of it that tasks receive whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LEVELS_PER_DOUBLING = 8
 
 
-def most_frequent(counts: DataFrame, column: str, most: int) -> DataFrame:
-    """At most ``most`` rows with the highest positive counts. Rows with about the same count are all in or all out.
+def is_frequent(counts: DataFrame, column: str, most: int) -> Column:
+    """True for at most ``most`` rows with the highest positive counts, and alike for rows with about the same count.
 
     The cut comes from a histogram of a few hundred levels, so unlike a sort with a limit it gathers nothing in one
     task.
@@ -17,5 +17,10 @@ def most_frequent(counts: DataFrame, column: str, most: int) -> DataFrame:
     for number, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
         taken += rows
         if taken > most:
-            return counts.where(level > number)
-    return counts
+            return level > number
+    return F.lit(True)
+
+
+def most_frequent(counts: DataFrame, column: str, most: int) -> DataFrame:
+    """The rows that ``is_frequent`` chooses."""
+    return counts.where(is_frequent(counts, column, most))

@@ -11,14 +11,22 @@ The marked class's discount on an expression is as much as ordinary use could ex
 ordinary counts as the shared counts; ordinary text has none of its own, since any of it may stand in a marked text too.
 Rare expressions, and those that merely follow the mix of languages and topics, thus get about the same probability from
 both models. With one fixed discount they differ at random and drown the few words that matter.
+
+The models are Spark tables that grow with the text they are estimated on. Several *variants*, such as those of a
+cross-validation, are estimated side by side, each as one column.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quayside.llm.documents import pinned_alone
 
+# A bigram's key is ``context << WORD_BITS | word``.
+WORD_BITS = 30
 DISCOUNT = 0.75
 # The marked class owns what exceeds so many times the ordinary rate, by more than so many standard deviations.
 RATE_FACTOR = 3
@@ -27,51 +35,113 @@ DEVIATIONS = 2
 OWN_BIGRAM_WEIGHT = 0.1
 
 
-def _own(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    ordinary, marked = counts
-    explained = RATE_FACTOR * (ordinary + 1) * totals[1] / totals[0]
-    return np.maximum(marked - explained - DEVIATIONS * np.sqrt(explained) - DISCOUNT, 0)
-
-
-@dataclass(frozen=True)
-class ClassModels:
-    """Both models. A bigram is ``context << 32 | word``; the tables by bigram end with a 0 for those not listed."""
-
-    bigrams: np.ndarray
-    own_bigram: np.ndarray
-    own_freed: np.ndarray
-    own_word: np.ndarray
-    shared_bigram: np.ndarray
-    shared_freed: np.ndarray
-    shared_word: np.ndarray
-
-    @classmethod
-    def of(
-        cls, contexts: np.ndarray, continuations: np.ndarray, bigrams: np.ndarray, counts: np.ndarray
-    ) -> "ClassModels":
-        """From counts of all words and of some bigrams, ordinary in row 0 and marked in row 1."""
-        context, size = bigrams >> 32, contexts.shape[1]
-        tokens, types = (np.maximum(table.sum(axis=1), 1.0) for table in (contexts, continuations))
-        own_counts, own_continuations = _own(counts, tokens), _own(continuations, types)
-        own_bigram = OWN_BIGRAM_WEIGHT * own_counts / np.maximum(contexts[1], 1)[context]
-
-        shared_contexts = np.maximum(contexts.sum(axis=0) - np.bincount(context, own_counts, size), 1)
-        shared_bigram = np.maximum(counts.sum(axis=0) - own_counts - DISCOUNT, 0) / shared_contexts[context]
-        shared_continuations = continuations.sum(axis=0) - own_continuations + 1
-        tables = (
-            np.append(own_bigram, 0),
-            1 - np.bincount(context, own_bigram, size),
-            own_continuations / types[1],
-            np.append(shared_bigram, 0),
-            1 - np.bincount(context, shared_bigram, size),
-            shared_continuations / shared_continuations.sum(),
-        )
-        return cls(bigrams, *(table.astype(np.float32) for table in tables))
-
-    def probabilities(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each bigram's word after its context, in ordinary and in marked text."""
-        context, word = bigrams >> 32, bigrams & 0xFFFFFFFF
-        entry = pc.index_in(pa.array(bigrams), pa.array(self.bigrams)).fill_null(-1).to_numpy()
-        shared = self.shared_bigram[entry] + self.shared_freed[context] * self.shared_word[word]
-        lower = self.own_word[word] + (1 - self.own_word.sum()) * shared
-        return shared, self.own_bigram[entry] + self.own_freed[context] * lower
+def _count_columns(variants: Sequence[str]) -> list[str]:
+    return [f"{variant}_{label}" for variant in variants for label in ("ordinary", "marked")]
+
+
+def _levels(counts: DataFrame, variants: Sequence[str], least_listed: int) -> DataFrame:
+    """The counts by ``kind`` and ``key``: of each word as 'context' and 'continuation', and of each listed 'bigram'."""
+    names = [*_count_columns(variants), "uses"]
+    values = [F.col(name) for name in names]
+    entries = F.stack(
+        F.lit(3),
+        *(F.lit("context"), F.shiftright("key", WORD_BITS), *values),
+        *(F.lit("continuation"), F.col("key") % (1 << WORD_BITS), *[F.least(value, F.lit(1)) for value in values]),
+        *(F.when(F.col("uses") >= least_listed, "bigram"), F.col("key"), *values),
+    )
+    stacked = counts.select(entries.alias("kind", "key", *names)).where("kind IS NOT NULL")
+    return stacked.groupBy("kind", "key").agg(*[F.sum(name).alias(name) for name in names])
+
+
+def _sum_of(kind: str, value: Column) -> Column:
+    return F.sum(F.when(F.col("kind") == kind, value))
+
+
+def _floats(**values: Column) -> Column:
+    return F.struct(*[value.cast("float").alias(name) for name, value in values.items()])
+
+
+class _Variant:
+    """The formulas of one variant, over the rows of ``_levels`` and given each count's totals by kind."""
+
+    def __init__(self, name: str, totals: dict[str, dict[str, int]]):
+        names = _count_columns([name])
+        self.name, (self._ordinary, self._marked) = name, map(F.col, names)
+        by_kind = (totals.get(kind, {}) for kind in ("context", "continuation"))
+        tokens, types = ([sums.get(column) or 1 for column in names] for sums in by_kind)
+        self._both, self._marked_types = self._ordinary + self._marked, types[1]
+        self._own_bigrams, own_continuations = self._own(*tokens), self._own(*types)
+        self._shared_bigrams = F.greatest(self._both - self._own_bigrams - DISCOUNT, F.lit(0))
+        self._own_continuations = F.zeroifnull(_sum_of("continuation", own_continuations))
+        self._shared_continuations = F.zeroifnull(_sum_of("continuation", self._both)) - self._own_continuations
+
+    def _own(self, all_ordinary: int, all_marked: int) -> Column:
+        explained = (self._ordinary + 1) * (RATE_FACTOR * all_marked / all_ordinary)
+        return F.greatest(self._marked - explained - DEVIATIONS * F.sqrt(explained) - DISCOUNT, F.lit(0))
+
+    def bigram(self) -> Column:
+        """The discounted counts of a listed bigram."""
+        return _floats(own=self._own_bigrams, shared=self._shared_bigrams).alias(self.name)
+
+    def continuations(self) -> Column:
+        """An aggregate: the own and the shared continuations."""
+        return F.array(self._own_continuations, self._shared_continuations)
+
+    def word(self, all_own: float, all_shared: float, words: int) -> Column:
+        """An aggregate over the rows of a word and of the bigrams that it begins: its weights."""
+        own, shared = (F.zeroifnull(_sum_of("bigram", part)) for part in (self._own_bigrams, self._shared_bigrams))
+        per_own = OWN_BIGRAM_WEIGHT / F.greatest(_sum_of("context", self._marked), F.lit(1))
+        per_shared = 1 / F.greatest(_sum_of("context", self._both) - own, F.lit(1))
+        return _floats(
+            per_own=per_own,
+            own_freed=1 - own * per_own,
+            own_word=self._own_continuations / self._marked_types,
+            own_word_freed=F.lit(1 - all_own / self._marked_types),
+            per_shared=per_shared,
+            shared_freed=1 - shared * per_shared,
+            shared_word=(self._shared_continuations + 1) / (all_shared + words),
+        ).alias(self.name)
+
+
+def estimate_models(
+    counts: DataFrame, vocabulary: DataFrame, variants: Sequence[str], least_listed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary, and the ``key`` and ``uses`` of the listed bigrams, both with a column per variant.
+
+    The vocabulary has an ``id`` per word. The counts have a row per bigram, with its ``key``, its ``uses`` and its
+    counts ``{variant}_ordinary`` and ``{variant}_marked``. A bigram with fewer uses than ``least_listed`` is not
+    listed: its whole count is handed to the level that it backs off to.
+    """
+    levels = pinned_alone(_levels(counts, variants, least_listed))
+    sums = [F.sum(name).alias(name) for name in _count_columns(variants)]
+    totals = {row.kind: row.asDict() for row in levels.groupBy("kind").agg(*sums).collect()}
+    formulas = [_Variant(name, totals) for name in variants]
+    continuations, size = levels.agg(*[each.continuations() for each in formulas]).first(), vocabulary.count()
+
+    is_bigram = F.col("kind") == "bigram"
+    word = F.when(is_bigram, F.shiftright("key", WORD_BITS)).otherwise(F.col("key")).alias("id")
+    # A row without counts gives every word its weights, even one that is in no bigram.
+    padded = levels.unionByName(vocabulary.select(F.col("id").alias("key")), allowMissingColumns=True)
+    weights = padded.groupBy(word).agg(*[each.word(*sums, size) for each, sums in zip(formulas, continuations)])
+    bigrams = levels.where(is_bigram).select("key", "uses", *[each.bigram() for each in formulas])
+    return pinned_alone(vocabulary.join(weights, "id")), bigrams
+
+
+def _fields(records: pa.ChunkedArray) -> dict[str, np.ndarray]:
+    return {field.name: values.to_numpy() for field, values in zip(records.type, records.flatten())}
+
+
+def probabilities(
+    words: pa.ChunkedArray, bigrams: pa.ChunkedArray, context: np.ndarray, word: np.ndarray, bigram: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each word after its context, in ordinary and in marked text.
+
+    ``words`` and ``bigrams`` are one variant's columns, and the other arguments are places in them. A bigram that is
+    not listed has the place -1.
+    """
+    weights = _fields(words)
+    counts = {name: np.append(values, np.float32(0))[bigram] for name, values in _fields(bigrams).items()}
+    shared = counts["shared"] * weights["per_shared"][context]
+    shared += weights["shared_freed"][context] * weights["shared_word"][word]
+    lower = weights["own_word"][word] + weights["own_word_freed"][word] * shared
+    return shared, counts["own"] * weights["per_own"][context] + weights["own_freed"][context] * lower

@@ -5,35 +5,45 @@ text's margin is the difference of its two log-likelihoods, divided by its lengt
 probability; it is fitted on margins from models that have not seen the text in question.
 
 A bigram counts once per text, in learning and in scoring, so that repeating a phrase proves nothing.
+
+The models have no fixed size. Tasks receive their most used entries, and ``lookups`` joins the others to the texts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import list_sums, owners, runs
-from quayside.llm.documents import pinned_alone, valid_text
-from quayside.llm.frequent import most_frequent
-from quayside.llm.kneser_ney import ClassModels
+from quayside.llm.documents import free_name, pinned_alone, valid_text
+from quayside.llm.kneser_ney import WORD_BITS, estimate_models, probabilities
+from quayside.llm.lookups import KeyLists, Lookup, known_entries
 from quayside.llm.scripts import Words
-from quayside.llm.texts import Texts, per_text, text_portions
+from quayside.llm.texts import Texts, text_portions
+from quayside.session import small_frame
 
-MAX_WORDS = 1 << 18
-MAX_BIGRAMS = 1 << 19
+COMMON_WORDS = 1 << 19
+COMMON_BIGRAMS = 1 << 20
 
 _FOLDS = 4
+# Variant ``n`` lacks fold ``n``, and the last has all.
+_VARIANTS = (*(f"without_{fold}" for fold in range(_FOLDS)), "whole")
 # A rarer or longer word stands for all words with its first letters, which pools the forms of one insult.
 _WORD_COUNT = 20
 _WORD_LETTERS = 40
 _STEM_LETTERS = 5
 _BIGRAM_COUNT = 10
-_UNKNOWN, _EDGE, _FIRST_WORD = range(3)
-_ID_BITS = 21
+# A stem ends in a mark that no word has. The empty stem is any unknown word, and the empty word a text's edge.
+_STEM_MARK = " "
+_UNKNOWN, _EDGE = _STEM_MARK, ""
+_ALWAYS_COMMON = 1 << 62
+_NUMBERING_BUCKETS = 1024
 # Added to every text's length, so that one odd word does not condemn a very short text.
 _PRIOR_LENGTH = 20
 _MARGIN_STEP = 0.001
@@ -41,130 +51,139 @@ _SLOPE_PENALTY = 1e-4
 
 
 @dataclass(frozen=True)
-class _Vocabulary:
-    words: pa.Array
-    stems: pa.Array
+class ToxicityModel:
+    """What ``fit_toxicity`` has learned. Its rare entries are tables of the session that fitted it."""
+
+    words: Lookup
+    bigrams: Lookup
+    intercept: float
+    slope: float
+
+
+def _stems(words: pa.LargeStringArray) -> pa.LargeStringArray:
+    mark, nothing = pa.array([_STEM_MARK, ""], words.type)
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), mark, nothing)
 
-    def __len__(self) -> int:
-        return _FIRST_WORD + len(self.words) + len(self.stems)
 
-    def bigrams(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct bigrams, from its start to its end, and where those of each text begin."""
+class _Bigrams(NamedTuple):
+    """Each text's distinct bigrams from edge to edge, as places in a vocabulary and as keys."""
+
+    context: np.ndarray
+    word: np.ndarray
+    keys: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, vocabulary: pa.Table) -> "_Bigrams":
         words = Words.of(texts)
-        whole = pc.add(pc.index_in(words.distinct, self.words), _FIRST_WORD)
-        stem = pc.index_in(pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS), self.stems)
-        ids = pc.coalesce(whole, pc.add(stem, _FIRST_WORD + len(self.words)), _UNKNOWN).to_numpy()[words.number]
+        asked = [words.distinct, _stems(words.distinct), pa.array([_UNKNOWN, _EDGE], words.distinct.type)]
+        found = pc.index_in(pa.concat_arrays(asked), vocabulary["key"].cast(words.distinct.type))
+        found = found.fill_null(-1).to_numpy()
+        (whole, stem), (unknown, edge) = np.split(found[:-2], 2), found[-2:]
+        places = np.where(whole >= 0, whole, np.where(stem >= 0, stem, unknown))[words.number]
+
         offsets, numbers = words.spans.offsets, np.arange(len(texts) + 1)
-        text = owners(offsets + numbers).astype(np.int64)
-        context, word = np.insert(ids, offsets[:-1], _EDGE), np.insert(ids, offsets[1:], _EDGE)
-        keys = np.sort(text << 2 * _ID_BITS | context << _ID_BITS | word)
-        keys, mask = keys[runs(keys)[0]], (1 << _ID_BITS) - 1
-        return (keys >> _ID_BITS & mask) << 32 | keys & mask, np.searchsorted(keys, numbers << 2 * _ID_BITS)
+        context, word = np.insert(places, offsets[:-1], edge), np.insert(places, offsets[1:], edge)
+        shape = (len(texts), len(vocabulary), len(vocabulary))
+        triples = np.sort(np.ravel_multi_index((owners(offsets + numbers), context, word), shape))
+        text, context, word = np.unravel_index(triples[runs(triples)[0]], shape)
+        ids = vocabulary["id"].to_numpy()
+        return cls(context, word, ids[context] << WORD_BITS | ids[word], np.searchsorted(text, numbers))
 
-    def margins(self, models: ClassModels, texts: Texts) -> np.ndarray:
-        """Each text's toxic minus its ordinary log-likelihood, per bigram and held between -1 and 1."""
-        bigrams, offsets = self.bigrams(texts)
-        ordinary, toxic = (list_sums(np.log(each), offsets, np.float64) for each in models.probabilities(bigrams))
-        return np.clip((toxic - ordinary) / (np.diff(offsets) + _PRIOR_LENGTH), -1, 1)
 
+def _word_keys(texts: Texts) -> list[KeyLists]:
+    words = Words.of(texts)
+    return [(keys, words.number, words.spans.offsets) for keys in (words.distinct, _stems(words.distinct))]
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """What ``fit_toxicity`` has learned. With the default limits it takes 35 MB at most."""
 
-    vocabulary: _Vocabulary
-    models: ClassModels
-    intercept: float
-    slope: float
+def _bigram_keys(common_words: pa.Table, texts: Texts, rare_words: pa.ListArray) -> list[KeyLists]:
+    found = _Bigrams.of(texts, known_entries(common_words, rare_words))
+    return [(pa.array(found.keys), np.arange(len(found.keys)), found.offsets)]
 
 
-def _logistic(value: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(value / 2)) / 2
+def _margins(texts: Texts, words: pa.Table, bigrams: pa.Table, variants: np.ndarray) -> np.ndarray:
+    """Each text's toxic minus its ordinary log-likelihood in its variant, per bigram and held between -1 and 1."""
+    found = _Bigrams.of(texts, words)
+    listed = pc.index_in(pa.array(found.keys), bigrams["key"]).fill_null(-1).to_numpy()
+    lengths, evidence = np.diff(found.offsets), np.empty(len(listed))
+    for variant in np.unique(variants):
+        name, chosen = _VARIANTS[variant], (variants == variant).repeat(lengths)
+        places = (each[chosen] for each in (found.context, found.word, listed))
+        ordinary, toxic = probabilities(words[name], bigrams[name], *places)
+        evidence[chosen] = np.log(toxic / ordinary)
+    return np.clip(list_sums(evidence, found.offsets, np.float64) / (lengths + _PRIOR_LENGTH), -1, 1)
 
 
-def _learn_vocabulary(examples: DataFrame, max_words: int) -> _Vocabulary:
+def _with_margin(docs: DataFrame, name: str, words: Lookup, bigrams: Lookup, variant: Column) -> DataFrame:
+    common = words.common, bigrams.common
+
+    def on_batch(values: pa.Array, variants: pa.Array, *fetched: pa.Array) -> pa.Array:
+        margins = [
+            _margins(texts, *map(known_entries, common, (rare[rows] for rare in fetched)), variants[rows].to_numpy())
+            for rows, texts in text_portions(values)
+        ]
+        return pa.array(np.concatenate(margins))
+
+    rare_words, rare_bigrams = free_name(docs, "rare_words"), free_name(docs, "rare_bigrams")
+    docs = words.fetch(docs, rare_words, _word_keys)
+    docs = bigrams.fetch(docs, rare_bigrams, partial(_bigram_keys, words.common), rare_words)
+    # Declared non-deterministic only to keep Spark from running it a second time for a filter on its result.
+    margin = F.arrow_udf(on_batch, "double").asNondeterministic()
+    return docs.withColumn(name, margin(valid_text(), variant, rare_words, rare_bigrams)).drop(rare_words, rare_bigrams)
+
+
+def _learn_vocabulary(examples: DataFrame) -> DataFrame:
+    """The ``key``, ``uses`` and ``id`` of every stem, and of every word that stands for itself."""
+
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_portions(batch["text"]):
                 words = Words.of(texts)
-                yield pa.record_batch({"word": words.distinct.cast(pa.string()), "uses": np.bincount(words.number)})
-
-    def frequent(counts: DataFrame) -> pa.Array:
-        return most_frequent(counts, "uses", max_words).toArrow()[0].combine_chunks().cast(pa.large_string()).sort()
+                yield pa.record_batch({"key": words.distinct.cast(pa.string()), "uses": np.bincount(words.number)})
 
     uses = F.sum("uses").alias("uses")
-    words = pinned_alone(examples.mapInArrow(count_words, "word string, uses bigint").groupBy("word").agg(uses))
-    stems = pinned_alone(words.groupBy(F.left("word", F.lit(_STEM_LETTERS))).agg(uses))
-    whole = words.where((F.col("uses") >= _WORD_COUNT) & (F.length("word") <= _WORD_LETTERS))
-    return _Vocabulary(frequent(whole), frequent(stems))
+    words = examples.mapInArrow(count_words, "key string, uses bigint").groupBy("key").agg(uses)
+    whole = F.when((F.col("uses") >= _WORD_COUNT) & (F.length("key") <= _WORD_LETTERS), F.col("key"))
+    stem = F.concat(F.left("key", F.lit(_STEM_LETTERS)), F.lit(_STEM_MARK))
+    keys = words.select(F.explode(F.array_compact(F.array(whole, stem))).alias("key"), "uses").groupBy("key").agg(uses)
+    special = [(_UNKNOWN, _ALWAYS_COMMON), (_EDGE, _ALWAYS_COMMON)]
+    keys = keys.union(small_frame(examples.sparkSession, special, "key string, uses bigint"))
+
+    bucket = F.pmod(F.xxhash64("key"), F.lit(_NUMBERING_BUCKETS))
+    number = F.row_number().over(Window.partitionBy(bucket).orderBy("key")).cast("bigint") * _NUMBERING_BUCKETS + bucket
+    checked = F.when(F.col("id") < 1 << WORD_BITS, F.col("id")).otherwise(F.raise_error("Too many distinct words"))
+    return pinned_alone(keys.withColumn("id", number).withColumn("id", checked))
 
 
-def _count_bigrams(examples: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Rows of ``kind``, ``key`` and a count per model and class. Model ``n`` lacks fold ``n``; the last has all."""
+def _count_bigrams(examples: DataFrame, vocabulary: Lookup) -> DataFrame:
+    """In how many texts of each variant and class each bigram occurs, as ``estimate_models`` takes it."""
+    common, parts = vocabulary.common, 2 * _FOLDS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_portions(batch["text"]):
-                bigrams, offsets = vocabulary.bigrams(texts)
-                part = batch["part"][rows].to_numpy()[owners(offsets)]
-                keys, counts = np.unique(bigrams * 2 * _FOLDS + part, return_counts=True)
-                yield pa.record_batch({"key": keys, "texts": counts})
-
-    parts = 2 * _FOLDS
-    bigram = F.expr(f"key div {parts}")
+                found = _Bigrams.of(texts, known_entries(common, batch["rare_words"][rows]))
+                part = batch["part"][rows].to_numpy()[owners(found.offsets)]
+                cells, counts = np.unique(found.keys * parts + part, return_counts=True)
+                yield pa.record_batch({"cell": cells, "texts": counts})
+
+    key = F.expr(f"cell div {parts}")
+    counted = vocabulary.fetch(examples, "rare_words", _word_keys).mapInArrow(count, "cell bigint, texts bigint")
+    by_part = [F.expr(f"sum(if(cell % {parts} = {part}, texts, 0)) AS part_{part}") for part in range(parts)]
     # The tasks have added up their counts already, and most bigrams are too rare for Spark to gain by doing it again.
-    counted = examples.mapInArrow(count, "key bigint, texts bigint").repartition(bigram)
-    by_part = [F.expr(f"sum(if(key % {parts} = {part}, texts, 0)) AS part_{part}") for part in range(parts)]
-    table = counted.groupBy(bigram.alias("bigram")).agg(*by_part)
-
-    counts = [
-        sum(F.col(f"part_{2 * fold + label}") for fold in range(_FOLDS) if fold != left_out)
-        for left_out in range(_FOLDS + 1)
-        for label in (0, 1)
-    ]
-    names = [f"count_{number}" for number in range(len(counts))]
-    entries = F.stack(
-        F.lit(3),
-        *(F.lit("context"), F.shiftright("bigram", 32), *counts),
-        *(F.lit("continuation"), F.col("bigram").bitwiseAND(0xFFFFFFFF), *[F.least(n, F.lit(1)) for n in counts]),
-        *(F.when(counts[-2] + counts[-1] >= _BIGRAM_COUNT, "bigram"), F.col("bigram"), *counts),
-    )
-    stacked = table.select(entries.alias("kind", "key", *names)).where("kind IS NOT NULL")
-    return stacked.groupBy("kind", "key").agg(*[F.sum(name).alias(name) for name in names])
-
-
-def _learn_models(examples: DataFrame, vocabulary: _Vocabulary, max_bigrams: int) -> list[ClassModels]:
-    table = pinned_alone(_count_bigrams(examples, vocabulary))
-    names = table.columns[2:]
-
-    def collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        keys, *counts = (column.to_numpy() for column in rows.select("key", *names).toArrow().sort_by("key").columns)
-        return keys, np.stack(counts).reshape(_FOLDS + 1, 2, len(keys))
-
-    def by_word(kind: str) -> np.ndarray:
-        words, counts = collected(table.where(F.col("kind") == kind))
-        dense = np.zeros((_FOLDS + 1, 2, len(vocabulary)), np.int64)
-        dense[:, :, words] = counts
-        return dense
-
-    listed = table.where("kind = 'bigram'").withColumn("texts", F.col(names[-2]) + F.col(names[-1]))
-    bigrams, counts = collected(most_frequent(listed, "texts", max_bigrams))
-    per_model = zip(by_word("context"), by_word("continuation"), counts)
-    return [ClassModels.of(contexts, continuations, bigrams, seen) for contexts, continuations, seen in per_model]
-
-
-def _calibrate(examples: DataFrame, vocabulary: _Vocabulary, without_fold: list[ClassModels]) -> np.ndarray:
-    """The intercept and slope of the logistic curve, by Newton's method on a histogram of unseen texts' margins."""
+    table = counted.repartition(key).groupBy(key.alias("key")).agg(*by_part)
+    counts = {
+        f"{variant}_{name}": sum(F.col(f"part_{2 * fold + label}") for fold in range(_FOLDS) if fold != left_out)
+        for left_out, variant in enumerate(_VARIANTS)
+        for label, name in enumerate(("ordinary", "marked"))
+    }
+    return table.withColumns(counts).select("key", F.expr("whole_ordinary + whole_marked AS uses"), *counts)
 
-    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fold, models in enumerate(without_fold):
-                unseen = batch.filter(batch["part"].to_numpy() // 2 == fold)
-                for rows, texts in text_portions(unseen["text"]):
-                    steps = np.round(vocabulary.margins(models, texts) / _MARGIN_STEP)
-                    yield pa.record_batch({"steps": steps, "label": unseen["part"][rows].to_numpy() % 2})
 
-    histogram = examples.mapInArrow(margins, "steps double, label bigint").groupBy("steps", "label").count().collect()
+def _calibrate(examples: DataFrame, words: Lookup, bigrams: Lookup) -> list[float]:
+    """The intercept and slope of the logistic curve, by Newton's method on a histogram of unseen texts' margins."""
+    unseen = _with_margin(examples, "margin", words, bigrams, F.expr("part div 2"))
+    histogram = unseen.groupBy(F.rint(F.col("margin") / _MARGIN_STEP), F.col("part") % 2).count().collect()
     # Half a text of each class at margin 0 keeps the fit finite when a class is missing.
     steps, label, texts = np.array([*sorted(histogram), (0, 0, 0.5), (0, 1, 0.5)]).T
     inputs, penalty = np.stack([np.ones_like(steps), steps * _MARGIN_STEP]), np.diag([0, _SLOPE_PENALTY])
@@ -174,41 +193,45 @@ def _calibrate(examples: DataFrame, vocabulary: _Vocabulary, without_fold: list[
 
     curve = np.zeros(2)
     for _ in range(50):
-        fitted = _logistic(curve @ inputs)
+        fitted = (1 + np.tanh(curve @ inputs / 2)) / 2
         curvature = inputs * (texts * fitted * (1 - fitted)) @ inputs.T + penalty
         step = np.linalg.solve(curvature, inputs @ (texts * (label - fitted)) - penalty @ curve)
         curve = min((curve + step / 2**halvings for halvings in range(10)), key=loss)
-    return curve
+    return curve.tolist()
 
 
-def fit_toxicity(labelled: DataFrame, max_words: int = MAX_WORDS, max_bigrams: int = MAX_BIGRAMS) -> ToxicityModel:
+def fit_toxicity(
+    labelled: DataFrame, common_words: int = COMMON_WORDS, common_bigrams: int = COMMON_BIGRAMS
+) -> ToxicityModel:
     """Learn from all rows of ``text`` and ``toxic``, which is 0 or 1. Rows with any other label, or null, are ignored.
 
-    Nothing is sampled. The model has up to ``max_words`` words and as many stems, and lists up to ``max_bigrams``;
-    rarer ones still add to the counts that they back off to. Repeated rows count each time, and a null text is empty.
-    Without examples of both classes every text gets about the share of toxic examples, and 0.5 if there are none at
-    all.
+    Nothing is sampled, and the model grows with the examples. At most ``common_words`` of its words and stems and
+    ``common_bigrams`` of its bigrams pass through the driver to the tasks; these numbers change the plan only, never a
+    score. Repeated rows count each time, and a null text is empty. Without examples of both classes every text gets
+    about the share of toxic examples, and 0.5 if there are none at all.
     """
-    if _FIRST_WORD + 2 * max_words > 1 << _ID_BITS:
-        raise ValueError(f"max_words must be below {1 << _ID_BITS - 1}")
+    if common_words < 2:
+        raise ValueError("common_words must be at least 2")
     # Copies share a fold, so that a model has not seen a text by way of its copy.
     part = 2 * F.pmod(F.xxhash64(valid_text()), F.lit(_FOLDS)) + F.col("toxic").cast("int")
-    usable = labelled.where(F.col("toxic").cast("int").isin(0, 1))
-    examples = pinned_alone(usable.select(valid_text().alias("text"), part.alias("part")))
-    vocabulary = _learn_vocabulary(examples, max_words)
-    *without_fold, models = _learn_models(examples, vocabulary, max_bigrams)
-    return ToxicityModel(vocabulary, models, *_calibrate(examples, vocabulary, without_fold))
+    columns = F.monotonically_increasing_id().alias("doc_id"), valid_text().alias("text"), part.alias("part")
+    examples = pinned_alone(labelled.where(F.col("toxic").cast("int").isin(0, 1)).select(*columns))
+
+    vocabulary = _learn_vocabulary(examples)
+    counts = _count_bigrams(examples, Lookup.of(vocabulary, common_words))
+    word_table, bigram_table = estimate_models(counts, vocabulary, _VARIANTS, _BIGRAM_COUNT)
+    words, bigrams = Lookup.of(word_table, common_words), Lookup.of(bigram_table, common_bigrams)
+    *without_fold, whole = _VARIANTS
+    curve = _calibrate(examples, words.drop(whole), bigrams.drop(whole))
+    return ToxicityModel(words.drop(*without_fold), bigrams.drop(*without_fold), *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, which depends on the whole text and on nothing else. There is no shuffle.
+    """Add ``toxicity``, from 0 to 1, which depends on the whole text and on nothing else.
 
     A text without a word, such as a null or empty one, gets 0. Null ids, repeated rows, other columns and empty tables
-    are treated as ``documents`` describes.
+    are treated as ``documents`` describes. There is no shuffle unless the model has rare entries to join.
     """
-
-    def score(texts: Texts) -> pa.Array:
-        return pa.array(_logistic(model.intercept + model.slope * model.vocabulary.margins(model.models, texts)))
-
-    has_word = valid_text().rlike(r"\p{L}")
-    return docs.withColumn("toxicity", F.when(has_word, per_text(score, "double")(valid_text())).otherwise(0.0))
+    scored = _with_margin(docs, "toxicity", model.words, model.bigrams, F.lit(_FOLDS))
+    probability = (1 + F.tanh((model.intercept + model.slope * F.col("toxicity")) / 2)) / 2
+    return scored.withColumn("toxicity", F.when(valid_text().rlike(r"\p{L}"), probability).otherwise(0.0))

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from quayside.llm import queries
-from quayside.llm.kneser_ney import DISCOUNT, ClassModels
+from quayside.llm.kneser_ney import DISCOUNT, WORD_BITS, estimate_models, probabilities
 from quayside.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm import support
 from tests.llm.support import DOCS
@@ -22,33 +23,45 @@ def insulting(chance, words):
 
 
 @pytest.fixture(scope="module")
-def model(frame):
+def labelled(frame):
     chance = random.Random(0)
     rows = [(support.prose(chance, 60), 0) for _ in range(300)] + [(insulting(chance, 60), 1) for _ in range(40)]
     rows += [rows[0], (None, 0), ("", 1), ("ka lo " * 5000, 1), ("grubwort " * 50, None), ("grubwort", 7)]
-    return fit_toxicity(support.with_clashing_columns(frame(LABELLED, rows)))
+    return support.with_clashing_columns(frame(LABELLED, rows))
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return fit_toxicity(labelled)
+
+
+def probability_tables(frame, counts, least_listed):
+    """From counts by class, context and word: the probabilities, in the same shape."""
+    size = counts.shape[1]
+    context, word = np.divmod(np.arange(size * size), size)
+    keys = context << WORD_BITS | word
+    rows = np.stack([keys, counts.sum(axis=0).ravel(), *counts.reshape(2, -1)], axis=1).tolist()
+    table = frame("key bigint, uses bigint, only_ordinary bigint, only_marked bigint", rows)
+    vocabulary = frame("id bigint", [(number,) for number in range(size)])
+    words, bigrams = (each.toArrow() for each in estimate_models(table, vocabulary, ["only"], least_listed))
+    listed = pc.index_in(keys, bigrams["key"]).fill_null(-1).to_numpy()
+    return np.reshape(probabilities(words.sort_by("id")["only"], bigrams["only"], context, word, listed), counts.shape)
 
 
 @pytest.mark.parametrize("least_listed", [1, 4])
-def test_both_models_are_distributions(least_listed):
+def test_both_models_are_distributions(frame, least_listed):
     counts = np.random.default_rng(0).poisson([[[2.0]], [[0.2]]], (2, 40, 40))
     counts[:, :, 7], counts[:, 9, :] = [[0], [30]], 0
-    every = (np.arange(40)[:, None] << 32 | np.arange(40)).ravel()
-    listed = counts.sum(axis=0).ravel() >= least_listed
-    contexts, continuations = counts.sum(axis=2), (counts > 0).sum(axis=1)
-    models = ClassModels.of(contexts, continuations, every[listed], counts.reshape(2, -1)[:, listed])
-    ordinary, marked = (each.reshape(40, 40) for each in models.probabilities(every))
+    ordinary, marked = probability_tables(frame, counts, least_listed)
     assert np.allclose(ordinary.sum(axis=1), 1, atol=1e-5) and np.allclose(marked.sum(axis=1), 1, atol=1e-5)
     assert ordinary.min() > 0 and (marked[:, 7] > 2 * ordinary[:, 7]).all()
 
 
-def test_the_shared_model_is_interpolated_kneser_ney():
+def test_the_shared_model_is_interpolated_kneser_ney(frame):
     counts = np.array([[[5, 0, 1], [2, 0, 0], [1, 3, 0]], np.zeros((3, 3), int)])
-    every = (np.arange(3)[:, None] << 32 | np.arange(3)).ravel()
-    models = ClassModels.of(counts.sum(axis=2), (counts > 0).sum(axis=1), every, counts.reshape(2, -1))
     freed, continuations = 2 * DISCOUNT / 6, np.array([3 + 1, 1 + 1, 1 + 1]) / 8
     expected = np.array([5 - DISCOUNT, 0, 1 - DISCOUNT]) / 6 + freed * continuations
-    assert np.allclose(models.probabilities(every[:3]), expected)
+    assert np.allclose(probability_tables(frame, counts, 0)[:, 0], expected)
 
 
 def test_unseen_texts_are_told_apart_to_their_end(frame, model):
@@ -69,6 +82,24 @@ def test_awkward_rows_keep_their_place(frame, model):
     support.assert_keeps_other_columns(scored)
 
 
+@pytest.mark.parametrize(("common_words", "common_bigrams"), [(2, 0), (100, 50)])
+def test_a_model_too_large_for_the_tasks_gives_the_same_scores(
+    frame, labelled, model, no_broadcast, common_words, common_bigrams
+):
+    split = fit_toxicity(labelled, common_words, common_bigrams)
+    for part, whole, most in ((split.words, model.words, common_words), (split.bigrams, model.bigrams, common_bigrams)):
+        assert len(part.common) <= most < len(part.common) + part.rare.count() == len(whole.common)
+    assert (split.intercept, split.slope) == pytest.approx((model.intercept, model.slope))
+
+    chance = random.Random(2)
+    rows = support.awkward_corpus() + [(100 + words, insulting(chance, words)) for words in range(30, 600, 30)]
+    docs = support.with_clashing_columns(frame(DOCS, rows))
+    expected, found = (score_toxicity(docs, each).orderBy("doc_id", "text").collect() for each in (model, split))
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row.toxicity for row in found] == pytest.approx([row.toxicity for row in expected], rel=1e-9)
+    assert_rows(score_toxicity(frame(DOCS, []), split), [])
+
+
 def test_empty_tables(frame, model):
     assert_rows(score_toxicity(frame(DOCS, []), model), [])
     assert_rows(score_toxicity(frame(DOCS, [(1, "word")]), fit_toxicity(frame(LABELLED, []))), [(1, "word", 0.5)])
