@@ -11,7 +11,7 @@ from quayside.plans.database_loads import stage
 from quayside.plans.promotion import Key
 from quayside.plans.upserts import in_key_ranges
 from quayside.sources.databases import Database
-from quayside.warehouse import SLICE, STAGING, Feed, Table
+from quayside.warehouse import SLICE, STAGING, Feed, Table, slice_sizes
 
 FILE_BYTES = 128 << 20
 
@@ -52,9 +52,7 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> int:
     stream that feeds the table.
     """
     stored = _to_rewrite(table)
-    files = stored.select(SLICE, "_metadata.file_name", "_metadata.file_size").distinct()
-    slices = files.groupBy(SLICE).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-    small = slices.where(F.col("bytes") / F.col("files") < file_bytes / 4).collect()
+    small = slice_sizes(stored).where(F.col("bytes") / F.col("files") < file_bytes / 4).collect()
     files_before = sum(entry.files for entry in small)
     files_after = math.ceil(sum(entry.bytes for entry in small) / file_bytes)
     if files_after >= files_before:

@@ -15,7 +15,7 @@ from quayside.operators.joins import row_hash
 from quayside.operators.key_sets import KeySet
 from quayside.operators.versions import latest_versions
 from quayside.session import pinned
-from quayside.warehouse import SLICE, Change, Table, sliced_by_task
+from quayside.warehouse import SLICE, Change, Table, slice_sizes, sliced_by_task
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,13 @@ def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sliced_by_task(ranges.sortWithinPartitions(*order))
 
 
+def _report_rewrite(table: Table, touched: DataFrame, deleted: int) -> None:
+    """Many bytes for few rows mean that the keys are scattered, which ``sort_by_key`` may mend."""
+    if log.isEnabledFor(logging.INFO):
+        ((slices, size),) = slice_sizes(touched).agg(F.count("*"), F.sum("bytes")).collect()
+        log.info("%s: rewriting %d bytes in %d slices to delete %d rows", table, size, slices, deleted)
+
+
 def _delete_and_insert(
     table: Table, stored: DataFrame, doomed: KeySet, inserted: DataFrame, change: Change | None
 ) -> int:
@@ -34,8 +41,9 @@ def _delete_and_insert(
     deletions = dict(doomed.matching(stored).groupBy(SLICE).count().collect())
     written = table.fitted(inserted)
     if deletions:
-        log.info("%s: rewriting %d slices to delete %d rows", table, len(deletions), sum(deletions.values()))
-        survivors = doomed.others(stored.where(F.col(SLICE).isin(*deletions)))
+        touched = stored.where(F.col(SLICE).isin(*deletions))
+        _report_rewrite(table, touched, sum(deletions.values()))
+        survivors = doomed.others(touched)
         relabelled = survivors.withColumn(SLICE, F.concat(F.lit("kept-"), F.xxhash64(SLICE)))
         written = relabelled.select(*map(column_named, written.columns)).union(written)
     table.append(written, change, replacing=list(deletions))

@@ -76,6 +76,12 @@ def sliced_by_task(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SLICE, F.expr(f"string(spark_partition_id() div {tasks})"))
 
 
+def slice_sizes(stored: DataFrame) -> DataFrame:
+    """The ``files`` and ``bytes`` of each slice behind rows from ``read_with_slices``. No stored column is read."""
+    files = stored.select(SLICE, "_metadata.file_name", "_metadata.file_size").distinct()
+    return files.groupBy(SLICE).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+
 class Warehouse:
     """A catalog database whose tables are grouped into zones."""
 

@@ -4,6 +4,7 @@ from itertools import count
 import pytest
 
 from quayside import CheckFailed, Feed, TableExists, Warehouse
+from quayside.files import locate
 from quayside.operators.contracts import Contract
 from quayside.operators.incremental import Increment
 from quayside.plans.maintenance import sort_by_key
@@ -215,6 +216,17 @@ def test_an_upsert_rewrites_only_the_slices_that_hold_a_staged_key(frame, seeded
     assert_rows(master.read(), [(1, "x"), (2, "c"), (None, "d"), (7, "untouched")])
 
 
+@pytest.mark.parametrize("ignore_case", [False, True])
+def test_an_upsert_reports_the_bytes_that_it_rewrites(frame, feed, caplog, ignore_case):
+    master = feed.master("t")
+    master.append(frame(ROW, [(1, "a"), (2, "b")]))
+    size = sum(system.get_file_info(path).size for system, path in map(locate, master.read().inputFiles()))
+    master.append(frame(ROW, [(7, "untouched")]))
+    with caplog.at_level("INFO", "quayside.plans.upserts"):
+        upsert(master, frame(ROW, [(1, "x")]), ["k"], ignore_case=ignore_case)
+    assert f"rewriting {size} bytes in 1 slices to delete 1 rows" in caplog.text
+
+
 def test_random_upserts_over_many_slices_equal_a_list_in_python(frame, seeded, monkeypatch):
     monkeypatch.setattr("quayside.warehouse.TASKS_PER_SLICE", 1)
     chance, feed, expected = random.Random(3), seeded(None, None), []
