@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import pinned_alone
+from quayside.operators.joins import dimension_join
 
 # A bigram's key is ``context << WORD_BITS | word``.
 WORD_BITS = 30
@@ -127,6 +128,21 @@ def estimate_models(
     return pinned_alone(vocabulary.join(weights, "id")), bigrams
 
 
+def telling_bigrams(words: DataFrame, bigrams: DataFrame, variants: Sequence[str]) -> DataFrame:
+    """The listed bigrams on which the ratio of the two models' probabilities depends, in any variant.
+
+    If the marked class owns neither a bigram nor its second word, both probabilities are multiples of the shared one,
+    and the bigram's count cancels. That holds for nearly all of them, so a comparison of the models needs only these.
+    """
+
+    def is_owned(count: str) -> Column:
+        return F.greatest(F.lit(0), *[F.col(variant)[count] for variant in variants]) > 0
+
+    owned_words = words.where(is_owned("own_word")).select("id", F.lit(True).alias("ends_in_owned_word"))
+    marked = dimension_join(bigrams.withColumn("id", F.col("key") % (1 << WORD_BITS)), owned_words, ["id"])
+    return pinned_alone(marked.where(is_owned("own") | F.col("ends_in_owned_word")).select(*bigrams.columns))
+
+
 def _fields(records: pa.ChunkedArray) -> dict[str, np.ndarray]:
     return {field.name: values.to_numpy() for field, values in zip(records.type, records.flatten())}
 

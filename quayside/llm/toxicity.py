@@ -6,7 +6,8 @@ probability; it is fitted on margins from models that have not seen the text in
 
 A bigram counts once per text, in learning and in scoring, so that repeating a phrase proves nothing.
 
-The models have no fixed size. Tasks receive their most used entries, and ``lookups`` joins the others to the texts.
+The models have no fixed size. Scoring needs their words and the few bigrams that do not cancel in the margin. Tasks
+receive the most used of these, and ``lookups`` joins the others to the texts.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import list_sums, owners, runs
 from quayside.llm.documents import free_name, pinned_alone, valid_text
-from quayside.llm.kneser_ney import WORD_BITS, estimate_models, probabilities
+from quayside.llm.kneser_ney import WORD_BITS, estimate_models, probabilities, telling_bigrams
 from quayside.llm.lookups import KeyLists, Lookup, known_entries
 from quayside.llm.scripts import Words
 from quayside.llm.texts import Texts, text_portions
@@ -220,7 +221,8 @@ def fit_toxicity(
     vocabulary = _learn_vocabulary(examples)
     counts = _count_bigrams(examples, Lookup.of(vocabulary, common_words))
     word_table, bigram_table = estimate_models(counts, vocabulary, _VARIANTS, _BIGRAM_COUNT)
-    words, bigrams = Lookup.of(word_table, common_words), Lookup.of(bigram_table, common_bigrams)
+    telling = telling_bigrams(word_table, bigram_table, _VARIANTS)
+    words, bigrams = Lookup.of(word_table, common_words), Lookup.of(telling, common_bigrams)
     *without_fold, whole = _VARIANTS
     curve = _calibrate(examples, words.drop(whole), bigrams.drop(whole))
     return ToxicityModel(words.drop(*without_fold), bigrams.drop(*without_fold), *curve)

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pytest
 
 from quayside.llm import queries
-from quayside.llm.kneser_ney import DISCOUNT, WORD_BITS, estimate_models, probabilities
+from quayside.llm.kneser_ney import DISCOUNT, WORD_BITS, estimate_models, probabilities, telling_bigrams
 from quayside.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm import support
 from tests.llm.support import DOCS
@@ -27,6 +27,9 @@ def labelled(frame):
     chance = random.Random(0)
     rows = [(support.prose(chance, 60), 0) for _ in range(300)] + [(insulting(chance, 60), 1) for _ in range(40)]
     rows += [rows[0], (None, 0), ("", 1), ("ka lo " * 5000, 1), ("grubwort " * 50, None), ("grubwort", 7)]
+    # A made-up rant that toxic texts quote at varying length, which gives the toxic class bigrams of its own.
+    rant = [f"q{first}{second}" for first in "abcdefghij" for second in "abcdefgh"]
+    rows += [(" ".join([*rant[: 80 - 2 * cut], insulting(chance, 6)]), 1) for cut in range(20)]
     return support.with_clashing_columns(frame(LABELLED, rows))
 
 
@@ -35,24 +38,28 @@ def model(labelled):
     return fit_toxicity(labelled)
 
 
-def probability_tables(frame, counts, least_listed):
-    """From counts by class, context and word: the probabilities, in the same shape."""
+def models_of(frame, counts, least_listed):
+    """From counts by class, context and word: the tables of words and of bigrams."""
     size = counts.shape[1]
     context, word = np.divmod(np.arange(size * size), size)
-    keys = context << WORD_BITS | word
-    rows = np.stack([keys, counts.sum(axis=0).ravel(), *counts.reshape(2, -1)], axis=1).tolist()
+    rows = np.stack([context << WORD_BITS | word, counts.sum(axis=0).ravel(), *counts.reshape(2, -1)], axis=1).tolist()
     table = frame("key bigint, uses bigint, only_ordinary bigint, only_marked bigint", rows)
-    vocabulary = frame("id bigint", [(number,) for number in range(size)])
-    words, bigrams = (each.toArrow() for each in estimate_models(table, vocabulary, ["only"], least_listed))
-    listed = pc.index_in(keys, bigrams["key"]).fill_null(-1).to_numpy()
-    return np.reshape(probabilities(words.sort_by("id")["only"], bigrams["only"], context, word, listed), counts.shape)
+    return estimate_models(table, frame("id bigint", [(number,) for number in range(size)]), ["only"], least_listed)
+
+
+def probability_tables(words, bigrams):
+    """The probabilities by class, context and word."""
+    words, bigrams = words.toArrow().sort_by("id"), bigrams.toArrow()
+    context, word = np.divmod(np.arange(len(words) ** 2), len(words))
+    listed = pc.index_in(context << WORD_BITS | word, bigrams["key"]).fill_null(-1).to_numpy()
+    return np.reshape(probabilities(words["only"], bigrams["only"], context, word, listed), (2, len(words), -1))
 
 
 @pytest.mark.parametrize("least_listed", [1, 4])
 def test_both_models_are_distributions(frame, least_listed):
     counts = np.random.default_rng(0).poisson([[[2.0]], [[0.2]]], (2, 40, 40))
     counts[:, :, 7], counts[:, 9, :] = [[0], [30]], 0
-    ordinary, marked = probability_tables(frame, counts, least_listed)
+    ordinary, marked = probability_tables(*models_of(frame, counts, least_listed))
     assert np.allclose(ordinary.sum(axis=1), 1, atol=1e-5) and np.allclose(marked.sum(axis=1), 1, atol=1e-5)
     assert ordinary.min() > 0 and (marked[:, 7] > 2 * ordinary[:, 7]).all()
 
@@ -61,7 +68,17 @@ def test_the_shared_model_is_interpolated_kneser_ney(frame):
     counts = np.array([[[5, 0, 1], [2, 0, 0], [1, 3, 0]], np.zeros((3, 3), int)])
     freed, continuations = 2 * DISCOUNT / 6, np.array([3 + 1, 1 + 1, 1 + 1]) / 8
     expected = np.array([5 - DISCOUNT, 0, 1 - DISCOUNT]) / 6 + freed * continuations
-    assert np.allclose(probability_tables(frame, counts, 0)[:, 0], expected)
+    assert np.allclose(probability_tables(*models_of(frame, counts, 0))[:, 0], expected)
+
+
+def test_few_bigrams_give_the_same_ratios_as_all(frame, either_join):
+    counts = np.random.default_rng(0).poisson([[[2.0]], [[0.2]]], (2, 40, 40))
+    counts[1, :, 7], counts[0, :30, 7], counts[1, 3, 5] = 30, 0, 200
+    words, bigrams = models_of(frame, counts, 1)
+    telling = telling_bigrams(words, bigrams, ["only"])
+    assert_rows(telling.select("key"), [(3 << WORD_BITS | 5,), *[(context << WORD_BITS | 7,) for context in range(40)]])
+    whole, few = (np.divide(*probability_tables(words, listed)) for listed in (bigrams, telling))
+    assert bigrams.count() > 1000 and np.allclose(few, whole, rtol=1e-6)
 
 
 def test_unseen_texts_are_told_apart_to_their_end(frame, model):
