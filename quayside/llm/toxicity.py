@@ -12,13 +12,13 @@ receive the most used of these, and ``lookups`` joins the others to the texts.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import list_sums, owners, runs
@@ -35,6 +35,7 @@ COMMON_BIGRAMS = 1 << 20
 _FOLDS = 4
 # Variant ``n`` lacks fold ``n``, and the last has all.
 _VARIANTS = (*(f"without_{fold}" for fold in range(_FOLDS)), "whole")
+_WHOLE = _VARIANTS[-1]
 # A rarer or longer word stands for all words with its first letters, which pools the forms of one insult.
 _WORD_COUNT = 20
 _WORD_LETTERS = 40
@@ -102,25 +103,25 @@ def _bigram_keys(common_words: pa.Table, texts: Texts, rare_words: pa.ListArray)
     return [(pa.array(found.keys), np.arange(len(found.keys)), found.offsets)]
 
 
-def _margins(texts: Texts, words: pa.Table, bigrams: pa.Table, variants: np.ndarray) -> np.ndarray:
-    """Each text's toxic minus its ordinary log-likelihood in its variant, per bigram and held between -1 and 1."""
+def _only(variant: str, *tables: Lookup) -> list[Lookup]:
+    return [table.drop(*set(_VARIANTS) - {variant}) for table in tables]
+
+
+def _margins(texts: Texts, variant: str, words: pa.Table, bigrams: pa.Table) -> np.ndarray:
+    """Each text's toxic minus its ordinary log-likelihood, per bigram and held between -1 and 1."""
     found = _Bigrams.of(texts, words)
     listed = pc.index_in(pa.array(found.keys), bigrams["key"]).fill_null(-1).to_numpy()
-    lengths, evidence = np.diff(found.offsets), np.empty(len(listed))
-    for variant in np.unique(variants):
-        name, chosen = _VARIANTS[variant], (variants == variant).repeat(lengths)
-        places = (each[chosen] for each in (found.context, found.word, listed))
-        ordinary, toxic = probabilities(words[name], bigrams[name], *places)
-        evidence[chosen] = np.log(toxic / ordinary)
-    return np.clip(list_sums(evidence, found.offsets, np.float64) / (lengths + _PRIOR_LENGTH), -1, 1)
+    ordinary, toxic = probabilities(words[variant], bigrams[variant], found.context, found.word, listed)
+    evidence = list_sums(np.log(toxic / ordinary), found.offsets, np.float64)
+    return np.clip(evidence / (np.diff(found.offsets) + _PRIOR_LENGTH), -1, 1)
 
 
-def _with_margin(docs: DataFrame, name: str, words: Lookup, bigrams: Lookup, variant: Column) -> DataFrame:
+def _with_margin(docs: DataFrame, name: str, variant: str, words: Lookup, bigrams: Lookup) -> DataFrame:
     common = words.common, bigrams.common
 
-    def on_batch(values: pa.Array, variants: pa.Array, *fetched: pa.Array) -> pa.Array:
+    def on_batch(values: pa.Array, *fetched: pa.Array) -> pa.Array:
         margins = [
-            _margins(texts, *map(known_entries, common, (rare[rows] for rare in fetched)), variants[rows].to_numpy())
+            _margins(texts, variant, *map(known_entries, common, (rare[rows] for rare in fetched)))
             for rows, texts in text_portions(values)
         ]
         return pa.array(np.concatenate(margins))
@@ -130,7 +131,7 @@ def _with_margin(docs: DataFrame, name: str, words: Lookup, bigrams: Lookup, var
     docs = bigrams.fetch(docs, rare_bigrams, partial(_bigram_keys, words.common), rare_words)
     # Declared non-deterministic only to keep Spark from running it a second time for a filter on its result.
     margin = F.arrow_udf(on_batch, "double").asNondeterministic()
-    return docs.withColumn(name, margin(valid_text(), variant, rare_words, rare_bigrams)).drop(rare_words, rare_bigrams)
+    return docs.withColumn(name, margin(valid_text(), rare_words, rare_bigrams)).drop(rare_words, rare_bigrams)
 
 
 def _learn_vocabulary(examples: DataFrame) -> DataFrame:
@@ -183,7 +184,11 @@ def _count_bigrams(examples: DataFrame, vocabulary: Lookup) -> DataFrame:
 
 def _calibrate(examples: DataFrame, words: Lookup, bigrams: Lookup) -> list[float]:
     """The intercept and slope of the logistic curve, by Newton's method on a histogram of unseen texts' margins."""
-    unseen = _with_margin(examples, "margin", words, bigrams, F.expr("part div 2"))
+    folds = [
+        _with_margin(examples.where(f"part div 2 = {fold}"), "margin", variant, *_only(variant, words, bigrams))
+        for fold, variant in enumerate(_VARIANTS[:_FOLDS])
+    ]
+    unseen = reduce(DataFrame.union, folds)
     histogram = unseen.groupBy(F.rint(F.col("margin") / _MARGIN_STEP), F.col("part") % 2).count().collect()
     # Half a text of each class at margin 0 keeps the fit finite when a class is missing.
     steps, label, texts = np.array([*sorted(histogram), (0, 0, 0.5), (0, 1, 0.5)]).T
@@ -223,9 +228,7 @@ def fit_toxicity(
     word_table, bigram_table = estimate_models(counts, vocabulary, _VARIANTS, _BIGRAM_COUNT)
     telling = telling_bigrams(word_table, bigram_table, _VARIANTS)
     words, bigrams = Lookup.of(word_table, common_words), Lookup.of(telling, common_bigrams)
-    *without_fold, whole = _VARIANTS
-    curve = _calibrate(examples, words.drop(whole), bigrams.drop(whole))
-    return ToxicityModel(words.drop(*without_fold), bigrams.drop(*without_fold), *curve)
+    return ToxicityModel(*_only(_WHOLE, words, bigrams), *_calibrate(examples, words, bigrams))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -234,6 +237,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without a word, such as a null or empty one, gets 0. Null ids, repeated rows, other columns and empty tables
     are treated as ``documents`` describes. There is no shuffle unless the model has rare entries to join.
     """
-    scored = _with_margin(docs, "toxicity", model.words, model.bigrams, F.lit(_FOLDS))
+    scored = _with_margin(docs, "toxicity", _WHOLE, model.words, model.bigrams)
     probability = (1 + F.tanh((model.intercept + model.slope * F.col("toxicity")) / 2)) / 2
     return scored.withColumn("toxicity", F.when(valid_text().rlike(r"\p{L}"), probability).otherwise(0.0))
