@@ -23,13 +23,34 @@ def child_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def _require_mounted(spark: SparkSession, folder: str) -> None:
+    """Fail unless a task on every core sees what this process puts into the folder."""
+    probe = child_path(folder, f".probe-{uuid.uuid4().hex}")
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"seen": [file_exists(probe)]})
+
+    cores, (system, location) = spark.sparkContext.defaultParallelism, locate(probe)
+    system.create_dir(location)
+    try:
+        blind = spark.range(0, cores, 1, cores).mapInArrow(look, "seen boolean").where("NOT seen").count()
+    finally:
+        system.delete_dir(location)
+    if blind:
+        raise ValueError(f"{folder!r} is not shared with the executors, so their files would stay on their own disks.")
+
+
 def reachable_folder(spark: SparkSession, folder: str) -> str:
-    """The folder in a form that means the same place on every executor."""
-    if _SCHEME.match(folder):
-        return folder
-    if not is_local(spark):
+    """The folder in a form that means the same place on every executor. On a cluster, 'file:' needs a shared mount."""
+    scheme = _SCHEME.match(folder)
+    if is_local(spark):
+        return folder if scheme else str(Path(folder).resolve())
+    if scheme is None:
         raise ValueError(f"On a cluster, name the file system of {folder!r}, as in hdfs:// or s3://.")
-    return str(Path(folder).resolve())
+    if scheme[1] == "file":
+        _require_mounted(spark, folder)
+    return folder
 
 
 def literal_paths(paths: Iterable[str]) -> list[str]:

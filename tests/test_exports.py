@@ -2,12 +2,14 @@ import csv
 import io
 import json
 import math
+import os
+import sys
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
 
-from quayside import TableExists
+from quayside import TableExists, files
 from quayside.plans.exports import export_csv, export_points, export_to_folder
 from quayside.plans.extracts import extend_extract, publish_extract
 from quayside.plans.file_loads import load_geojson
@@ -53,6 +55,26 @@ def test_a_query_can_join_the_tables_of_a_zone(spark, frame, feed, tmp_path):
     assert_rows(export.read(spark), [(1, "Oak", 2.5)])
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="needs a path that differs from process to process")
+def test_on_a_cluster_a_folder_that_tasks_cannot_see_keeps_its_earlier_delivery(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "is_local", lambda spark: False)
+    source = NamedFrames({"t": frame("a int", [(1,)])})
+    export_csv(source, "t", f"file:{tmp_path}")
+    delivered = {path.name: path.read_bytes() for path in tmp_path.iterdir()}
+    assert lines_in(tmp_path, "t*.csv") == [["a"], ["1"]]
+
+    # Through a descriptor, the same folder has a path that leads to it only in this process.
+    descriptor = os.open(tmp_path, os.O_RDONLY)
+    try:
+        with pytest.raises(ValueError, match="not shared with the executors"):
+            export_csv(source, "t", f"file:/proc/self/fd/{descriptor}")
+    finally:
+        os.close(descriptor)
+    with pytest.raises(ValueError, match="name the file system"):
+        export_csv(source, "t", str(tmp_path))
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == delivered
+
+
 @pytest.mark.parametrize("name", ["..", ".", "a/b"])
 def test_an_export_cannot_leave_its_folder(frame, tmp_path, name):
     with pytest.raises(ValueError, match="plain file name"):
