@@ -1,6 +1,6 @@
 """Delivered workbooks as grids. Python only unpacks the cells; naming, typing and stacking happen in Spark."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -33,6 +33,15 @@ def _grids(book: Workbook, tab: int, skip: int | None, keep_blank_rows: bool, re
         yield sheet | {"records": more}
 
 
+def held_back(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterable[pa.RecordBatch]:
+    """Make all batches before giving out the first. They wait compressed, as their cells did in the workbook."""
+    held, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(held, schema, options=options) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+    return pa.ipc.open_stream(held.getvalue(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def sheet_grids(
     files: DataFrame,
     sheet: int | str = 1,
@@ -51,15 +60,17 @@ def sheet_grids(
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_GRID)])
     arrow_schema = to_arrow_schema(schema)
 
-    def unpack_file(file: dict) -> list[pa.RecordBatch]:
+    def unpack_file(file: dict) -> Iterable[pa.RecordBatch]:
         def as_batch(grid: dict) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([file | grid], arrow_schema)
 
         try:
             book = Workbook(file["content"] or b"")
             chosen = [tab for tab, name in enumerate(book.sheet_names, start=1) if sheet in (ALL_SHEETS, tab, name)]
+            if not chosen:
+                return [as_batch({"problem": f"no sheet {sheet}"})]
             grids = (grid for tab in chosen for grid in _grids(book, tab, skip, keep_blank_rows, records_per_grid))
-            return list(map(as_batch, grids)) or [as_batch({"problem": f"no sheet {sheet}"})]
+            return held_back(map(as_batch, grids), arrow_schema)
         except UNREADABLE as error:
             return [as_batch({"problem": f"unreadable: {error}"})]
 

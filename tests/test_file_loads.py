@@ -6,6 +6,7 @@ import json
 import random
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from quayside.plans.promotion import promote_overwrite
 from quayside.plans.validation import require_values
 from quayside.sources.csv_files import csv_grids
 from quayside.sources.landing import scan_folder
-from quayside.sources.workbooks import ALL_SHEETS, sheet_grids
+from quayside.sources.workbooks import ALL_SHEETS, held_back, sheet_grids
 from quayside.streaming.batches import StreamRun
 from quayside.streaming.loads import csv_stream
 from tests.support import assert_rows, plan_of
@@ -248,3 +249,13 @@ def test_one_table_from_several_files_can_have_its_types_guessed(delivered, feed
     layout = file_loads.TextLayout(guess_types=True)
     staged = file_loads.load_file(delivered(("b.xlsx", INVOICES)), feed, "b.xlsx", sheet="Second", layout=layout)
     assert_rows(staged.read().select("sum", "unnamed_1", "approver"), [(7, True, " A & B")])
+
+
+def test_unpacked_sheets_wait_in_a_fraction_of_their_size():
+    def batches():
+        return (pa.record_batch({"cell": [f"note {number} " * 100] * 1000}) for number in range(50))
+
+    before = pa.total_allocated_bytes()
+    held = held_back(batches(), pa.schema({"cell": pa.string()}))
+    assert pa.total_allocated_bytes() - before < sum(batch.nbytes for batch in batches()) / 20
+    assert list(held) == list(batches())
