@@ -21,6 +21,7 @@ from quayside.session import default_setting, pinned
 LAST_ID = (1 << 63) - 1
 ROW_KEY = ("doc", "version")
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text() -> Column:

@@ -3,6 +3,7 @@
 import numpy as np
 
 from quayside.llm.arrays import offsets_of, owners, ranges, runs
+from quayside.llm.lyndon import descending_groups, suffix_nodes
 from quayside.llm.texts import Texts
 
 
@@ -27,90 +28,20 @@ def doubling_suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-class _Groups:
-    """Suffixes grouped by the part of their Lyndon prefix that is known so far.
-
-    A group owns consecutive slots of the suffix array and is named after the first. Its members are listed once, in
-    text order; one that has moved on stays in the list and is recognised by ``of``.
-    """
-
-    def __init__(self, nodes: np.ndarray, first_symbols: np.ndarray, node_count: int):
-        size = len(nodes)
-        self.of = np.full(node_count, -1, np.int32)
-        self.ending_at, self._end, self._list_start, self._list_size = np.empty((4, size + 1), np.int32)
-        self._lists, self._listed = np.empty(2 * size, np.int32), 0
-        ordered = np.sort(first_symbols << 31 | nodes)
-        self._create(ordered & 0x7FFFFFFF, ordered >> 31, np.arange(size, dtype=np.int32))
-
-    def _create(self, nodes: np.ndarray, keys: np.ndarray, slots: np.ndarray) -> None:
-        starts, sizes = runs(keys)
-        groups = slots[starts]
-        self.of[nodes] = groups.repeat(sizes)
-        self._end[groups] = ends = groups + sizes
-        self.ending_at[ends] = groups
-        self._list_start[groups], self._list_size[groups] = self._listed + starts, sizes
-        self._lists[self._listed : self._listed + len(nodes)] = nodes
-        self._listed += len(nodes)
-
-    def members(self, groups: np.ndarray) -> np.ndarray:
-        """The members of these groups, group after group."""
-        sizes = self._list_size[groups]
-        listed = self._lists[ranges(self._list_start[groups], sizes)]
-        return listed[self.of[listed] == groups.repeat(sizes)]
-
-    def extend(self, nodes: np.ndarray, repeats: np.ndarray) -> None:
-        """Move suffixes whose prefix has grown by ``repeats`` copies of a word to new groups just above their old."""
-        keys = self.of[nodes].astype(np.int64) << 31 | repeats
-        order = keys.argsort(kind="stable")[np.count_nonzero(keys < 0) :]
-        nodes, keys = nodes[order], keys[order]
-        starts, leaving = runs(keys >> 31)
-        old = keys[starts] >> 31
-        self._end[old] = ends = self._end[old] - leaving
-        remains = ends > old
-        self.ending_at[ends[remains]] = old[remains]
-        self._create(nodes, keys, ranges(ends, leaving))
-
-
 def lyndon_suffix_arrays(texts: Texts, texts_per_shard: np.ndarray) -> np.ndarray:
     """The suffix arrays of consecutive shards of texts, laid end to end, as places in ``texts.data``.
 
     A suffix ends with its text, and equal suffixes keep the order of their texts. This is the grouping construction of
     Baier, "Linear-time suffix sorting" (CPM 2016), which neither recurses nor renames:
 
-    1. Suffixes start out grouped by their first byte, and groups are taken in descending order. When a group's turn
-       comes, its members share their whole Lyndon prefix. Each hands it on to its previous smaller suffix, whose own
-       prefix grows by it and which moves to a new group.
+    1. ``descending_groups`` groups the suffixes by their Lyndon prefix, following previous-smaller pointers.
     2. Groups are emitted in ascending order. Members differ only in what follows their Lyndon prefix, which is a
        smaller suffix and so has its rank already.
-
-    Every suffix is taken once and causes one move at most. Shards do not depend on each other, so each step takes the
-    highest remaining group of all of them, and NumPy gets long arrays although most groups are tiny.
     """
-    # The nodes of a linked list: every byte, and a terminator before and after each text.
-    text_of = owners(texts.offsets)
-    nodes = np.arange(1, len(text_of) + 1, dtype=np.int32) + text_of
-    node_count = len(nodes) + len(texts) + 1
-    shard_offsets = offsets_of(texts_per_shard)
-    groups = _Groups(nodes, owners(shard_offsets).astype(np.int64)[text_of] << 8 | texts.data, node_count)
-    previous, following = np.arange(-1, node_count - 1, dtype=np.int32), np.arange(1, node_count + 1, dtype=np.int32)
-
-    steps = []
-    bottom, top = texts.offsets[shard_offsets[:-1]], texts.offsets[shard_offsets[1:]].astype(np.int32)
-    while (unfinished := top > bottom).any():
-        bottom, top = bottom[unfinished], top[unfinished]
-        highest = groups.ending_at[top]
-        members = groups.members(highest)
-        # Greater suffixes have left the list, so the node before a stretch of members is their previous smaller one.
-        before = previous[members]
-        (bounds,) = np.concatenate(([True], before[1:] != members[:-1], [True])).nonzero()
-        repeats = bounds[1:] - bounds[:-1]
-        smaller, after = before[bounds[:-1]], following[members[bounds[1:] - 1]]
-        following[smaller], previous[after] = after, smaller
-        groups.extend(smaller, repeats)
-        steps.append((highest, top - highest, members, repeats.astype(np.int32), after))
-        top = highest
-    del groups, previous, following
+    shard_of = owners(offsets_of(texts_per_shard)).astype(np.int64)
+    steps = list(descending_groups(shard_of[owners(texts.offsets)] << 8 | texts.data, texts.offsets, texts_per_shard))
 
+    nodes, node_count = suffix_nodes(texts.offsets)
     rank = np.arange(-node_count, 0, dtype=np.int32)
     while steps:
         first_slots, sizes, members, repeats, after = steps.pop()

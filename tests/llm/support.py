@@ -1,6 +1,7 @@
 """Small corpora for tests. All texts are made up."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ def rank_of(doc_id: int | None) -> float:
     return float("inf") if doc_id is None else doc_id
 
 
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^ \t-\r]+", text or "")
+
+
 def prose(chance: random.Random, words: int) -> str:
     syllables = ["ka", "lo", "mi", "né", "ru", "sha", "to", "vü", "el", "an", "or", "ix"]
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
