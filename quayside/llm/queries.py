@@ -12,6 +12,7 @@ from quayside.llm.documents import whole_text
 from quayside.llm.language_id import fit_languages, identify_languages
 from quayside.llm.line_dedup import drop_repeated_lines
 from quayside.llm.packing import pack_pieces, token_pieces
+from quayside.llm.quality import fit_quality_rules, judge_quality, measure_quality
 from quayside.llm.simhash import group_near_copies
 from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.llm.token_counts import count_tokens
@@ -19,7 +20,7 @@ from quayside.llm.tokenizer import tokenizer_path
 from quayside.llm.top_k import quantised, top_k_search
 from quayside.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from quayside.operators.joins import dimension_join
-from quayside.session import spread
+from quayside.session import pinned, spread
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
@@ -189,3 +190,36 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes when the corpus is packed into training sequences."""
     return pack_pieces(training_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict, by rules that reject at most 5 % of any language's good documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    measured = pinned(measure_quality(docs).drop("text"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    rules = fit_quality_rules(measured.join(labels, "doc_id"), strata=["lang"], risk=0.05, confidence=0.95)
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judge_quality(measured, rules).select(
+        "doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")
+    )
+
+
+QUALITY_COUNTS_SQL = r"""
+    WITH docs AS (
+        SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[^ \x09-\x0D]+') AS words,
+            list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^ \x09-\x0D]')) AS lines
+        FROM documents
+    ), windows AS (
+        SELECT row_no, unnest(range(len(words) - 2)) AS place,
+            unnest(list_transform(range(len(words) - 2), lambda i: words[i + 1:i + 3])) AS phrase
+        FROM docs
+    ), repeats AS (
+        SELECT row_no, count(DISTINCT place + step) AS covered
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1), range(3) steps(step)
+        GROUP BY row_no
+    )
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[ \x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines) AS n_dup_lines,
+        coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM docs LEFT JOIN repeats USING (row_no)"""
