@@ -2,7 +2,8 @@
 
 The usual load is small, and then the stored table is only scanned, never shuffled. The scan is bounded by the range of
 the load's keys, so a table that grew in key order has most of its row groups skipped. A load whose keys are too many
-to broadcast is joined by shuffle, with frequent keys salted.
+to broadcast sends a Bloom filter of them instead. Only the stored rows that pass it are joined by shuffle, with
+frequent keys salted, so the shuffle follows the size of the load and not that of the table.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.names import column_named
+from quayside.operators.bloom import BloomFilter
 from quayside.operators.broadcasts import broadcast_limit, total_bytes
 from quayside.operators.joins import all_present, count_by_side, distinct_keys, equi_join, lookup_join
 from quayside.session import pinned
@@ -29,9 +31,11 @@ class KeySet:
     def __init__(self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
         values = (rows if nulls_match else rows.where(all_present(keys))).select(*map(column_named, keys))
         ranged = [column for column in values.schema if isinstance(column.dataType, _RANGE_TYPES)]
-        ((size, *ranges),) = values.agg(total_bytes(values), *[_range_of(column.name) for column in ranged]).collect()
+        measures = F.count("*"), total_bytes(values), *[_range_of(column.name) for column in ranged]
+        ((count, size, *ranges),) = values.agg(*measures).collect()
         self.distinct = values.distinct()
         self.is_small = size <= broadcast_limit(rows.sparkSession)
+        self._filter = None if self.is_small else BloomFilter.of(values, count)
         self._keys, self._nulls_match, self._ranges = keys, nulls_match, list(zip(ranged, ranges))
 
     def candidates(self, stored: DataFrame) -> DataFrame:
@@ -40,6 +44,8 @@ class KeySet:
             key = column_named(column.name)
             within = key.between(*[F.lit(end).cast(column.dataType) for end in ends])
             stored = stored.where(within | key.isNull() if self._nulls_match else within)
+        if self._can_filter(stored):
+            return self._filter.passing(stored)
         return self._join(stored, self.distinct, "semi") if self.is_small else stored
 
     def matching(self, stored: DataFrame) -> DataFrame:
@@ -49,6 +55,8 @@ class KeySet:
 
     def others(self, stored: DataFrame) -> DataFrame:
         """The stored rows whose key is not in the set."""
+        if self._can_filter(stored):
+            return self._filter.failing(stored).union(self._join(self._filter.passing(stored), self.distinct, "anti"))
         return self._join(stored, self.distinct, "anti")
 
     def unseen(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -67,6 +75,9 @@ class KeySet:
         """Add to the set's own rows the columns of a stored table that has one row of a few numbers per key."""
         return self._join(rows, self.candidates(stored), "left")
 
+    def _can_filter(self, stored: DataFrame) -> bool:
+        return self._filter is not None and self._filter.applies_to(stored)
+
     def _join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
         """For a small set, ``per_key`` has at most one row for each of its keys, which bounds the broadcast."""
         if self.is_small:

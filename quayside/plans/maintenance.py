@@ -11,7 +11,7 @@ from quayside.plans.database_loads import stage
 from quayside.plans.promotion import Key
 from quayside.plans.upserts import in_key_ranges
 from quayside.sources.databases import Database
-from quayside.warehouse import SLICE, STAGING, Feed, Table, slice_sizes
+from quayside.warehouse import KEPT, SLICE, STAGING, Feed, Table, slice_sizes
 
 FILE_BYTES = 128 << 20
 
@@ -32,13 +32,14 @@ def load_overdue(source: Database, feed: Feed, table: str, key: Key, updated: st
 def _to_rewrite(table: Table) -> DataFrame:
     if table.zone == STAGING:
         raise ValueError("A promotion would take the rewritten rows of a staging table for new ones")
-    return table.read_with_slices()
+    return table.read_with_slices().withColumn(KEPT, F.lit(True))
 
 
 def sort_by_key(table: Table, keys: Sequence[str]) -> None:
     """Rewrite a table in one step so that each slice is a range of keys, and upserts touch fewer of them.
 
-    This pays after a first load that came in no useful order. It must not overlap with a stream that feeds the table.
+    Upserts sort the slices that they touch by themselves. This does it ahead of time, and also merges the overlapping
+    ranges that many loads leave. It must not overlap with a stream that feeds the table.
     """
     stored = _to_rewrite(table)
     names = [name for (name,) in stored.select(SLICE).distinct().collect()]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.checks import require_new_key
 from quayside.plans.upserts import upsert
-from quayside.warehouse import MASTER, Feed, Table
+from quayside.warehouse import MASTER, Change, Feed, Table
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +70,20 @@ def apply_staging(staging: Table, master: Table, key: Key | None, replace: bool)
         return Promotion(str(master), deleted=0, inserted=0)
     rows = staging.read(after_version=max(taken, 0))
     rows = key.computed_in(rows) if key else rows
-    deleted = 0
     if replace:
-        deleted = upsert(master, rows, key.columns, change, ignore_case=key.ignore_case)
+        upsert(master, rows, key.columns, change, ignore_case=key.ignore_case)
     else:
         master.append(rows, change)
-    return _reported(Promotion(str(master), deleted, rows.count()))
+    return _reported(Promotion(str(master), *master.last_write()))
+
+
+def promote_change(staging: Table, master: Table, key: Key, change: Change, *, overwrite: bool = False) -> Promotion:
+    """Upsert a staging table that was written as this change, with its key in place. The master records the change."""
+    if overwrite or not master.exists():
+        return _moved(staging, master)
+    upsert(master, staging.read(), key.columns, change, ignore_case=key.ignore_case)
+    staging.drop()
+    return _reported(Promotion(str(master), *master.last_write()))
 
 
 def promote_overwrite(
@@ -86,12 +94,7 @@ def promote_overwrite(
         raise ValueError("An overwrite takes staging as it is, so it cannot compute a key")
     for table in tables:
         feed.table(zone, table).finish_move()
-    done = []
-    for staging, master in _pending(feed, tables, key, required, zone):
-        counts = Promotion(str(master), master.read().count() if master.exists() else 0, staging.read().count())
-        staging.move_to(master)
-        done.append(_reported(counts))
-    return done
+    return [_moved(staging, master) for staging, master in _pending(feed, tables, key, required, zone)]
 
 
 def promote_append(
@@ -123,11 +126,15 @@ def _pending(
         yield staging, master
 
 
+def _moved(staging: Table, master: Table) -> Promotion:
+    promotion = Promotion(str(master), deleted=master.row_count(), inserted=staging.row_count())
+    staging.move_to(master)
+    return _reported(promotion)
+
+
 def _consume(staging: Table, master: Table, key: Key | None, replace: bool) -> Promotion:
     if not (master.exists() or key and key.expression):
-        promotion = Promotion(str(master), deleted=0, inserted=staging.read().count())
-        staging.move_to(master)
-        return _reported(promotion)
+        return _moved(staging, master)
     promotion = apply_staging(staging, master, key, replace)
     staging.drop()
     return promotion

@@ -9,9 +9,9 @@ from quayside.functions.dates import DEFAULT_STYLE
 from quayside.operators.contracts import Contract
 from quayside.operators.convert import parse_times
 from quayside.operators.incremental import Increment
-from quayside.plans.database_loads import extract, stage
+from quayside.plans.database_loads import extract
 from quayside.plans.promotion import Key, Promotion, apply_staging, is_applied
-from quayside.plans.validation import validate
+from quayside.plans.validation import stage_validated
 from quayside.sources.databases import Database
 from quayside.warehouse import REPORTING, Feed
 
@@ -39,9 +39,8 @@ def refresh(source: Database, feed: Feed, settings: RefreshSettings) -> Promotio
     table = settings.table
     staging, master = feed.staging(table), feed.master(table)
     if not (staging.exists() and is_applied(staging, master)):
-        rows = extract(source, feed, table, settings.increment)
-        stage(parse_times(rows, settings.date_columns, settings.date_style), feed, table, settings.long_text)
-        validate(feed, table, settings.contract)
+        rows = parse_times(extract(source, feed, table, settings.increment), settings.date_columns, settings.date_style)
+        stage_validated(rows, feed, table, settings.contract, settings.long_text)
     promotion = apply_staging(staging, master, settings.key, replace=True)
     if settings.report:
         feed.table(REPORTING, table).overwrite(settings.report(master.read()))

@@ -1,10 +1,12 @@
 """Changing stored tables by key. Only the slices that hold an affected key are rewritten.
 
-Inserted rows are sorted into slices of their own, each a range of keys, and a rewritten slice keeps its range. So
-corrections to recent or neighbouring keys touch few slices, however large the table is.
+Inserted rows are sorted into slices of their own, each a range of keys, and a rewritten slice keeps its range. A slice
+that came unsorted, as a first load does, is sorted the first time that it is rewritten. From then on, corrections to
+recent or neighbouring keys touch few slices, however large the table is.
 """
 
 import logging
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +17,22 @@ from quayside.operators.joins import row_hash
 from quayside.operators.key_sets import KeySet
 from quayside.operators.versions import latest_versions
 from quayside.session import pinned
-from quayside.warehouse import SLICE, Change, Table, slice_sizes, sliced_by_task
+from quayside.warehouse import KEPT, SLICE, Change, Table, slice_sizes, sliced_by_task
 
 log = logging.getLogger(__name__)
 
 
+def _order_label(keys: Sequence[str]) -> str:
+    """How the name of a slice ends if it is a range of these keys."""
+    return f"-by{zlib.crc32(repr(list(keys)).lower().encode()):08x}"
+
+
 def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort rows for a write so that each file and each slice is a range of keys. A frequent key spans several."""
     order = [column_named(key) for key in keys]
     ranges = rows.withColumn("_scatter", row_hash(rows)).repartitionByRange(*order, "_scatter").drop("_scatter")
-    return sliced_by_task(ranges.sortWithinPartitions(*order))
+    sliced = sliced_by_task(ranges.sortWithinPartitions(*order))
+    return sliced.withColumn(SLICE, F.concat(SLICE, F.lit(_order_label(keys))))
 
 
 def _report_rewrite(table: Table, touched: DataFrame, deleted: int) -> None:
@@ -35,19 +43,27 @@ def _report_rewrite(table: Table, touched: DataFrame, deleted: int) -> None:
 
 
 def _delete_and_insert(
-    table: Table, stored: DataFrame, doomed: KeySet, inserted: DataFrame, change: Change | None
+    table: Table, stored: DataFrame, doomed: KeySet, inserted: DataFrame, keys: Sequence[str], change: Change | None
 ) -> int:
-    """In one step, delete the stored rows whose key is ``doomed``, and add the ``inserted`` ones."""
+    """In one step, delete the stored rows whose key is ``doomed``, and add the ``inserted`` ones in order of keys."""
     deletions = dict(doomed.matching(stored).groupBy(SLICE).count().collect())
-    written = table.fitted(inserted)
+    deleted, to_sort = sum(deletions.values()), table.fitted(inserted).withColumn(KEPT, F.lit(False))
+    columns = list(map(column_named, to_sort.columns))
+
+    def survivors(slices: list[str]) -> DataFrame:
+        return doomed.others(stored.where(F.col(SLICE).isin(slices))).withColumn(KEPT, F.lit(True))
+
     if deletions:
-        touched = stored.where(F.col(SLICE).isin(*deletions))
-        _report_rewrite(table, touched, sum(deletions.values()))
-        survivors = doomed.others(touched)
-        relabelled = survivors.withColumn(SLICE, F.concat(F.lit("kept-"), F.xxhash64(SLICE)))
-        written = relabelled.select(*map(column_named, written.columns)).union(written)
-    table.append(written, change, replacing=list(deletions))
-    return sum(deletions.values())
+        _report_rewrite(table, stored.where(F.col(SLICE).isin(*deletions)), deleted)
+    label = _order_label(keys)
+    if unsorted := [name for name in deletions if not name.endswith(label)]:
+        to_sort = to_sort.union(survivors(unsorted).select(*columns))
+    written = in_key_ranges(to_sort, keys)
+    if in_order := [name for name in deletions if name.endswith(label)]:
+        new_name = F.concat(F.lit("kept-"), F.xxhash64(SLICE), F.lit(label)).alias(SLICE)
+        written = survivors(in_order).select(*columns, new_name).union(written)
+    table.append(written, change, replacing=list(deletions), deleted=deleted)
+    return deleted
 
 
 def upsert(
@@ -63,15 +79,14 @@ def upsert(
 
     ``ignore_case`` also ignores trailing spaces, as SQL Server's usual collation does.
     """
-    inserted = in_key_ranges(rows, keys)
     if not table.exists():
-        table.append(inserted, change)
+        table.append(in_key_ranges(rows, keys), change)
         return 0
-    stored, arrived = table.read_with_slices(), table.fitted(rows.select(*map(column_named, keys)))
+    stored, arrived, compared = table.read_with_slices(), table.fitted(rows.select(*map(column_named, keys))), keys
     if ignore_case:
         folded = {f"_folded_{key}": F.lower(F.rtrim(column_named(key).cast("string"))) for key in keys}
-        stored, arrived, keys = stored.withColumns(folded), arrived.withColumns(folded), list(folded)
-    return _delete_and_insert(table, stored, KeySet(arrived, keys, nulls_match=nulls_match), inserted, change)
+        stored, arrived, compared = stored.withColumns(folded), arrived.withColumns(folded), list(folded)
+    return _delete_and_insert(table, stored, KeySet(arrived, compared, nulls_match=nulls_match), rows, keys, change)
 
 
 def upsert_newer(
@@ -97,4 +112,4 @@ def upsert_newer(
     both = pinned(arrived.join(known, list(keys)))
     accepted = KeySet(both.where("arrived < stored"), keys).others(newest)
     outdated = KeySet(both.where("arrived >= stored" if whole_versions else "arrived > stored"), keys)
-    _delete_and_insert(table, table.read_with_slices(), outdated, in_key_ranges(accepted, keys), change)
+    _delete_and_insert(table, table.read_with_slices(), outdated, accepted, keys, change)

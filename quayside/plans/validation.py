@@ -2,13 +2,19 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from quayside.errors import CheckFailed
 from quayside.files import child_path, new_file, read_text
 from quayside.functions.dates import DEFAULT_STYLE
+from quayside.functions.names import column_named
 from quayside.operators.checks import require_no_nulls
+from quayside.operators.columns import long_text_last
 from quayside.operators.contracts import Contract
 from quayside.operators.convert import parse_times
 from quayside.sources.databases import Database
-from quayside.warehouse import Feed
+from quayside.warehouse import Change, Feed, Table
 
 
 def fix_dates(feed: Feed, table: str, columns: Collection[str] | Mapping[str, int], style: int = DEFAULT_STYLE) -> None:
@@ -39,3 +45,32 @@ def validate(feed: Feed, table: str, contract: Contract) -> None:
 def require_values(feed: Feed, table: str, columns: Sequence[str], *, by: Sequence[str] = ()) -> None:
     """Without a contract, fail if staged columns hold nulls, naming the loads or files in ``by`` that brought them."""
     require_no_nulls(feed.staging(table).read(), columns, by)
+
+
+def stage_counting_nulls(
+    rows: DataFrame, staging: Table, columns: Sequence[str], change: Change | None = None
+) -> dict[str, int]:
+    """Replace a staging table, and return the nulls in each of the columns, counted during that write."""
+    written = Observation()
+    nulls = [F.count_if(column_named(name).isNull()).alias(f"nulls_{place}") for place, name in enumerate(columns)]
+    staging.overwrite(rows.observe(written, *nulls) if nulls else rows, change)
+    return {name: written.get[f"nulls_{place}"] for place, name in enumerate(columns)}
+
+
+def stage_complete(
+    rows: DataFrame, feed: Feed, table: str, required: Sequence[str], change: Change | None = None
+) -> Table:
+    """Stage rows. If a required column holds a null, they all go to quarantine instead and the task fails."""
+    staging = feed.staging(table)
+    if nulls := {name: count for name, count in stage_counting_nulls(rows, staging, required, change).items() if count}:
+        staging.move_to(feed.quarantine(table))
+        raise CheckFailed(f"The table breaks its contract: has_nulls in {nulls}")
+    return staging
+
+
+def stage_validated(
+    rows: DataFrame, feed: Feed, table: str, contract: Contract, long_text: Collection[str] = ()
+) -> Table:
+    """Stage and validate in one pass. Rows that break the contract fail the task and are not left to be promoted."""
+    contract.require_schema(rows.schema)
+    return stage_complete(long_text_last(rows, long_text), feed, table, contract.required)

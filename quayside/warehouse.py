@@ -9,6 +9,9 @@ nothing, lets an upsert rewrite only the slices it touches, and lets a restarted
 
 A whole new table is written under a second name, and takes over when the old one is dropped. Each table may have one
 writer at a time, and any number of readers.
+
+Rows are counted while they are written. That happens in a job's last stage, where Spark takes each task's figure once
+however often the task is run.
 """
 
 import hashlib
@@ -19,7 +22,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
@@ -34,6 +37,8 @@ QUARANTINE = "quarantine"
 EXTRACTS = "extracts"
 
 SLICE = "quayside_slice"
+# Marks the rows of a write that only move from a replaced slice to a new one. It is not stored.
+KEPT = "quayside_kept"
 # One or two GB a slice at Spark's default sizes: few enough partitions for a metastore, small enough to rewrite.
 TASKS_PER_SLICE = 16
 TASKS_PER_SLICE_SETTING = "spark.quayside.tasksPerSlice"
@@ -60,6 +65,9 @@ class _State:
     version: int = 0
     retired: list[str] = field(default_factory=list)
     applied: dict[str, list] = field(default_factory=dict)
+    rows: int | None = None
+    deleted: int = 0
+    inserted: int = 0
 
     def applied_through(self, change: Change) -> int:
         series, number = self.applied.get(change.slot, (None, -1))
@@ -185,39 +193,57 @@ class Table:
         """The last step of the change's series that this table has taken, or -1."""
         return (self._state() or _State()).applied_through(change)
 
-    def write(self, rows: DataFrame, mode: str) -> None:
+    def last_change(self, writer: str) -> Change | None:
+        """The last change that this table has taken from a writer."""
+        applied = (self._state() or _State()).applied.get(Change(writer, "", 0).slot)
+        return applied and Change(writer, *applied)
+
+    def row_count(self) -> int:
+        """The number of rows, as the writes have counted them. A missing table has none."""
+        state = self._state() or _State(rows=0)
+        return self.read().count() if state.rows is None else state.rows
+
+    def last_write(self) -> tuple[int, int]:
+        """How many rows the last write deleted by key, and how many it inserted."""
+        state = self._existing_state()
+        return state.deleted, state.inserted
+
+    def write(self, rows: DataFrame, mode: str, change: Change | None = None) -> None:
         """Write in mode 'overwrite', 'append' or 'create', which fails if the table exists."""
         if mode not in ("overwrite", "append", "create"):
             raise ValueError(f"Unknown write mode {mode!r}")
         if mode == "create" and self.exists():
             raise TableExists(f"{self} already exists")
         if mode == "append":
-            self.append(rows)
+            self.append(rows, change)
         else:
-            self.overwrite(rows)
+            self.overwrite(rows, change)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the rows and the schema. The new rows may be computed from the old ones."""
-        if self.exists():
-            self._create(self._incoming, rows)
+    def overwrite(self, rows: DataFrame, change: Change | None = None) -> None:
+        """Replace the rows and the schema, and record the ``change``. The new rows may be computed from the old."""
+        if state := self._state():
+            self._create(self._incoming, rows, change, state.applied)
             self._swap_in()
         else:
-            self._create(self._current, rows)
+            self._create(self._current, rows, change, {})
 
-    def append(self, rows: DataFrame, change: Change | None = None, *, replacing: Sequence[str] = ()) -> None:
+    def append(
+        self, rows: DataFrame, change: Change | None = None, *, replacing: Sequence[str] = (), deleted: int = 0
+    ) -> None:
         """Add rows by column name, creating the table if it is missing.
 
-        Columns that the rows lack become null, and columns that the table lacks are refused.
-        The slices in ``replacing`` leave the table in the same step. A ``change`` that is already in is skipped.
-        If the rows have a column ``SLICE``, those with one value there make one new slice.
+        Columns that the rows lack become null, and columns that the table lacks are refused. A ``change`` that is
+        already in is skipped. If the rows have a column ``SLICE``, those with one value there make one new slice.
+        The slices in ``replacing`` leave in the same step: all their rows but so many ``deleted`` ones must come
+        again, marked as ``KEPT``.
         """
         state = self._state()
         if state is None:
-            self._create(self._current, rows, change)
+            self._create(self._current, rows, change, {})
             return
         self._drop_slices(self._hidden_slices(state))
         if change is None or state.applied_through(change) < change.number:
-            self._commit(self._current, state, self.fitted(rows), change, replacing)
+            self._commit(self._current, state, self.fitted(rows), change, replacing, deleted)
             self._drop_slices(replacing)
 
     def add_columns(self, rows: DataFrame) -> None:
@@ -240,7 +266,7 @@ class Table:
             stored_as = types.get(column.name.lower(), column.dataType)
             if isinstance(column.dataType, AtomicType) and column.dataType != stored_as:
                 rows = rows.withColumn(column.name, exact_cast(column, stored_as))
-        return rows.to(schema)
+        return rows.to(schema.add(KEPT, "boolean") if KEPT in rows.columns else schema)
 
     def tidy(self) -> None:
         """Drop the slices that a stopped write left hidden in the table. Every append starts by doing the same."""
@@ -306,30 +332,40 @@ class Table:
                 raise
         return in_catalog(self._current)
 
-    def _create(self, identifier: str, rows: DataFrame, change: Change | None = None) -> None:
-        state = _State()
+    def _create(self, identifier: str, rows: DataFrame, change: Change | None, applied: dict[str, list]) -> None:
+        state = _State(applied=applied, rows=0)
         self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
         self.spark.sql(
             f"CREATE TABLE {identifier} ({rows.drop(SLICE).schema.toNullable().toDDL()}, {SLICE} STRING) "
             f"USING parquet PARTITIONED BY ({SLICE}) {_properties(state)}"
         )
-        self._commit(identifier, state, rows, change, ())
+        self._commit(identifier, state, rows, change, (), 0)
 
     def _commit(
-        self, identifier: str, state: _State, rows: DataFrame, change: Change | None, retired: Sequence[str]
+        self,
+        identifier: str,
+        state: _State,
+        rows: DataFrame,
+        change: Change | None,
+        retired: Sequence[str],
+        deleted: int,
     ) -> None:
         # The random part keeps the files of a stopped attempt out of the slices of the next one.
         prefix = f"{_slice_prefix(state.version + 1)}-{uuid.uuid4().hex[:8]}-"
         labelled = rows if SLICE in rows.columns else sliced_by_task(rows)
+        written, is_new = Observation(), ~F.col(KEPT) if KEPT in rows.columns else F.lit(True)
+        counted = labelled.observe(written, F.count_if(is_new).alias("inserted")).drop(KEPT)
         # A task writes to one slice or a few, so the sort that Spark puts before a partitioned write is turned off.
         with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "8"):
-            labelled.withColumn(SLICE, F.concat(F.lit(prefix), SLICE)).write.insertInto(identifier)
+            counted.withColumn(SLICE, F.concat(F.lit(prefix), SLICE)).write.insertInto(identifier)
+        inserted = written.get["inserted"]
+        total = None if state.rows is None else state.rows - deleted + inserted
         applied = {**state.applied, change.slot: [change.series, change.number]} if change else state.applied
-        committed = _State(state.identity, state.version + 1, list(retired), applied)
+        committed = _State(state.identity, state.version + 1, list(retired), applied, total, deleted, inserted)
         self.spark.sql(f"ALTER TABLE {identifier} SET {_properties(committed)}")
 
     def _unknown_columns(self, rows: DataFrame) -> StructType:
-        known = {name.lower() for name in self.spark.table(self._current).columns}
+        known = {name.lower() for name in self.spark.table(self._current).columns} | {KEPT}
         return StructType([column for column in rows.schema.toNullable() if column.name.lower() not in known])
 
     def _hidden_slices(self, state: _State) -> list[str]:

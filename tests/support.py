@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -11,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import Feed, Warehouse
@@ -80,6 +82,35 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Fills a list with the rows that each stage of a block wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    written += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that deliver half of their share and then fail, on every first attempt."""
+
+    def fail_once(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made up for the test")
+            yield batch.slice(len(batch) // 2)
+
+    packed = rows.selectExpr("struct(*) AS row")
+    return packed.mapInArrow(fail_once, packed.schema).select("row.*")
+
+
 def catalog_tables(feed: Feed) -> list[str]:
     listed = feed.warehouse.spark.sql(f"SHOW TABLES IN {feed.warehouse.database}").where("NOT isTemporary")
     return sorted(row.tableName for row in listed.collect())

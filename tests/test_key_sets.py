@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.bloom import BloomFilter
 from quayside.operators.broadcasts import fits_broadcast
 from quayside.operators.key_sets import KeySet, unseen_rows
 from quayside.operators.versions import latest_versions
@@ -58,6 +59,34 @@ def test_a_large_load_is_not_broadcast(spark, no_broadcast, broadcast_limit):
     assert_rows(others, [(199, "199")])
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_probes_through_a_bloom_filter_equal_a_nested_loop(frame, no_broadcast, broadcast_limit, nulls_match):
+    broadcast_limit(4096)
+    # So many keys crowd the one block that is allowed, and other keys pass it too.
+    arrived = LOADS["mixed"] + [(n, MAY, "a") for n in range(10, 20_000, 2)]
+    known = STORED + [(n, MAY, "a") for n in range(10, 500)]
+    rows, stored = frame(ROW, arrived), frame(ROW.replace("int", "bigint"), known)
+    keys, shared = KeySet(rows, KEYS, nulls_match=nulls_match), set(arrived) & set(known)
+    matched = {row for row in shared if nulls_match or None not in row}
+    assert len(matched) + 10 < keys.candidates(stored).count() < len(known) - 100
+    assert_rows(keys.matching(stored), [row for row in known if row in matched])
+    assert_rows(keys.others(stored), [row for row in known if row not in matched])
+    assert_rows(keys.unseen(rows, stored), [row for row in arrived if row not in matched])
+
+
+def test_a_bloom_filter_passes_its_keys_and_few_others(spark, broadcast_limit):
+    def texts(first, beyond):
+        return spark.range(first, beyond).selectExpr("string(id) AS key")
+
+    bloom = BloomFilter.of(texts(0, 50_000), 50_000)
+    assert bloom.failing(texts(0, 50_000)).isEmpty()
+    assert bloom.passing(texts(50_000, 150_000)).count() < 600
+    assert not bloom.applies_to(spark.range(1).toDF("key"))
+    assert BloomFilter.of(texts(0, 9).selectExpr("key COLLATE UTF8_LCASE AS key"), 9) is None
+    broadcast_limit(8192)
+    assert BloomFilter.of(texts(0, 50_000), 50_000) is None
+
+
 @pytest.mark.parametrize("holder", ["text", "binary(text)", "array(struct(text))", "map(1, text)", "text::variant"])
 def test_one_long_value_rules_out_a_broadcast(frame, broadcast_limit, holder):
     broadcast_limit(1000)

@@ -3,30 +3,19 @@
 import json
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quayside.operators.ordering import with_row_numbers
 from quayside.plans.upserts import upsert
 from quayside.sinks.geojson import point_features, write_geojson
-from tests.support import assert_rows
+from tests.support import assert_rows, failing_once
 
 ROW_COUNT = 100
 
 
 @pytest.fixture
 def unsteady(spark):
-    """Rows whose tasks deliver half of their share and then fail, on every first attempt."""
-
-    def fail_once(batches):
-        for batch in batches:
-            yield batch.slice(0, len(batch) // 2)
-            if TaskContext.get().attemptNumber() == 0:
-                raise RuntimeError("made up for the test")
-            yield batch.slice(len(batch) // 2)
-
-    rows = spark.range(0, ROW_COUNT, 1, 2).selectExpr("id", "double(id) AS x", "0d AS y")
-    return rows.mapInArrow(fail_once, rows.schema)
+    return failing_once(spark.range(0, ROW_COUNT, 1, 2).selectExpr("id", "double(id) AS x", "0d AS y"))
 
 
 def test_table_writes_neither_lose_nor_double_rows(feed, unsteady):
@@ -34,6 +23,7 @@ def test_table_writes_neither_lose_nor_double_rows(feed, unsteady):
     master.append(unsteady)
     assert upsert(master, unsteady, ["id"]) == ROW_COUNT
     assert_rows(master.read().select("id"), zip(range(ROW_COUNT)))
+    assert (master.row_count(), *master.last_write()) == (ROW_COUNT,) * 3
 
 
 def test_row_numbers_stay_gapless(unsteady):

@@ -14,7 +14,7 @@ from quayside.plans.transfers import MigrationRefused, migrate_tables, transfer_
 from quayside.plans.upserts import upsert
 from quayside.sources.databases import NamedFrames
 from quayside.warehouse import MASTER, REPORTING, SLICE, TASKS_PER_SLICE_SETTING, Change
-from tests.support import Stopped, assert_rows, catalog_tables, rows_of, stopping
+from tests.support import Stopped, assert_rows, catalog_tables, rows_of, shuffled_rows, stopping
 
 ROW = "k int, v string"
 OLD = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
@@ -87,6 +87,7 @@ def test_a_promotion_stopped_at_any_step_ends_like_an_undisturbed_one(seeded, pr
         assert catalog_tables(feed) == ["master__works_ops_t"]
         stored = feed.warehouse.spark.table(f"{feed.warehouse.database}.master__works_ops_t")
         assert_rows(stored.drop(SLICE), OUTCOMES[promote])
+        assert feed.master("t").row_count() == len(OUTCOMES[promote])
         if not stopped:
             break
     assert changes >= 2
@@ -196,6 +197,28 @@ def test_corrections_to_one_key_range_leave_the_other_files_alone(spark, frame,
     assert_rows(master.read(), [(k, "new" if k < 20 or k in range(0, 150, 2) else "old") for k in range(800)])
 
 
+def test_the_first_correction_sorts_an_unsorted_master(spark, frame, feed, small_slices):
+    master, slices = feed.master("t"), []
+    scattered = spark.range(0, 800, 1, 8).selectExpr("int(id * 37 % 800) AS k", "'old' AS v")
+    for rows in (scattered, *[frame(ROW, [(k, "new") for k in range(first, first + 50)]) for first in (100, 500)]):
+        feed.staging("t").overwrite(rows)
+        promote_replace(feed, ["t"], KEY)
+        slices.append(set(rows_of(master.read_with_slices().select(SLICE))))
+    assert len(slices[0] - slices[1]) == len(slices[1]) == 8 and len(slices[1] - slices[2]) <= 2
+    assert_rows(master.read(), [(k, "new" if k // 50 in (2, 10) else "old") for k in range(800)])
+    assert master.row_count() == 800
+
+
+def test_the_shuffle_of_a_large_upsert_follows_the_load(spark, feed, no_broadcast, broadcast_limit):
+    master, load = feed.master("t"), spark.range(0, 200_000, 100).selectExpr("id", "'new' AS v")
+    upsert(master, spark.range(200_000).selectExpr("id", "'old' AS v"), ["id"])
+    broadcast_limit(8192)
+    with shuffled_rows(spark) as written:
+        assert upsert(master, load, ["id"]) == 2000
+    assert 2000 < sum(written) < 25_000
+    assert_rows(master.read().groupBy("v").count(), [("old", 198_000), ("new", 2000)])
+
+
 def test_rows_staged_after_a_stop_are_added_without_the_earlier_ones(frame, seeded):
     feed = seeded()
     with pytest.raises(Stopped, match="DROP TABLE"):
