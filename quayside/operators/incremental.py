@@ -32,12 +32,16 @@ class Mark:
     text: str
     data_type: T.DataType
 
+    @staticmethod
+    def text_of(value: Column, data_type: T.DataType) -> Column:
+        """The ``text`` of a value of that type."""
+        return (utc_clock_time(value) if data_type == T.TimestampType() else value).cast("string")
+
     @classmethod
     def from_aggregate(cls, rows: DataFrame, aggregate: Column) -> "Mark | None":
         """Evaluate an aggregate over the rows; None if it is null."""
         data_type = rows.agg(aggregate).schema[0].dataType
-        plain = utc_clock_time(aggregate) if data_type == T.TimestampType() else aggregate
-        ((text,),) = rows.agg(plain.cast("string")).collect()
+        ((text,),) = rows.agg(cls.text_of(aggregate, data_type)).collect()
         return None if text is None else cls(text, data_type)
 
     @classmethod
@@ -48,11 +52,15 @@ class Mark:
         types = {int: T.LongType(), float: T.DoubleType(), date: T.DateType(), datetime: T.TimestampNTZType()}
         return cls(str(value), types.get(type(value), T.StringType()))
 
+    @property
+    def zoned_text(self) -> str:
+        """The text, with the zone if it is an instant."""
+        return self.text + "Z" if self.data_type == T.TimestampType() else self.text
+
     @property
     def spark_sql(self) -> str:
         """The value as a constant in Spark SQL."""
-        text = self.text + "Z" if self.data_type == T.TimestampType() else self.text
-        escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+        escaped = self.zoned_text.replace("\\", "\\\\").replace("'", "\\'")
         return f"CAST('{escaped}' AS {self.data_type.simpleString()})"
 
 

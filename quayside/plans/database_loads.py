@@ -3,14 +3,17 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayside.functions.names import column_named
 from quayside.functions.text import WINDOWS_1252
 from quayside.operators.columns import drop_columns_matching, long_text_last, rename_columns
 from quayside.operators.convert import add_calendar_date, reencode_text
 from quayside.operators.incremental import Increment, Mark
+from quayside.operators.key_ranges import RANGE_NO
 from quayside.session import side_by_side
 from quayside.sources.databases import Database, fill_placeholder
-from quayside.warehouse import Feed, Table
+from quayside.warehouse import SLICE, Feed, Table, sliced_by_task
 
 
 def extract(
@@ -64,6 +67,25 @@ def load_tables(
     return side_by_side(feed.warehouse.spark, load, tables)
 
 
+def load_in_ranges(
+    source: Database, feed: Feed, table: str, key: str, *, ranges: int = 16, long_text: Collection[str] = ()
+) -> Table:
+    """Stage a table with sparse, skewed or text keys, reading it in key ranges of about equal row count.
+
+    The source finds the boundaries. No range with several keys has over twice the mean number of rows, and null keys
+    get a read of their own. Each read fills its own slices, so a master made from this table is divided by key too.
+    """
+    sliced = sliced_by_task(source.in_ranges(table, key, ranges))
+    return stage(sliced.withColumn(SLICE, F.concat_ws("-", SLICE, RANGE_NO)).drop(RANGE_NO), feed, table, long_text)
+
+
+def keys_by_range(staging: Table, key: str) -> DataFrame:
+    """After ``load_in_ranges``: each ``key_text``, its ``row_count`` and the ``range_no`` whose read brought it."""
+    number = F.substring_index(SLICE, "-", -1).cast("int").alias("range_no")
+    counts = staging.read_with_slices().groupBy(column_named(key).cast("string").alias("key_text"), number).count()
+    return counts.selectExpr("key_text", "count AS row_count", "range_no")
+
+
 def load_query(
     source: Database,
     feed: Feed,

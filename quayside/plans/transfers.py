@@ -27,18 +27,21 @@ def copy_tables(
     *,
     mode: str = "overwrite",
     long_text: Collection[str] = (),
+    run: str | None = None,
 ) -> dict[str, str]:
     """Copy tables in order between any two databases, in mode 'overwrite', 'append' or 'create'.
 
-    'create' is a migration: it raises ``MigrationRefused`` at the first table that the destination already has.
+    In a warehouse or a JDBC database, a stop at any point leaves each table wholly old or wholly new. Give the ``run``
+    a name, such as the day that it is for, and it can be repeated: tables that it has copied are 'copied_before' and
+    stay as they are. 'create' is a migration: it raises ``MigrationRefused`` at the first table that is already there.
     """
     outcomes = dict.fromkeys(tables, "not_reached")
     for table in outcomes:
         try:
-            destination.write(table, long_text_last(source.table(table), long_text), mode)
+            written = destination.write(table, long_text_last(source.table(table), long_text), mode, run)
         except TableExists as refusal:
             raise MigrationRefused(outcomes | {table: "exists"}) from refusal
-        outcomes[table] = "copied"
+        outcomes[table] = "copied" if written else "copied_before"
     return outcomes
 
 
@@ -51,12 +54,13 @@ def transfer_tables(
     destination_zone: str | None = None,
     mode: str = "overwrite",
     long_text: Collection[str] = (),
+    run: str | None = None,
 ) -> None:
     """Copy tables in mode 'overwrite', 'append' or 'create', by default into the zone that they come from."""
     source, target = WarehouseZone(warehouse, zone), WarehouseZone(destination, destination_zone or zone)
 
     def copy(table: str) -> None:
-        copy_tables(source, target, [table], mode=mode, long_text=long_text)
+        copy_tables(source, target, [table], mode=mode, long_text=long_text, run=run)
 
     side_by_side(warehouse.spark, copy, _each_once(tables))
 

@@ -1,30 +1,35 @@
 """Databases to load from and export to: a JDBC connection, or tables that Spark stores itself."""
 
+import hashlib
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from functools import reduce
 from typing import Protocol
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.errors import TableExists
+from quayside.errors import CheckFailed, TableExists
 from quayside.files import child_path
 from quayside.functions.names import quoted
 from quayside.operators.columns import is_long_text
 from quayside.operators.convert import columns_of_type
 from quayside.operators.incremental import Increment, Mark
+from quayside.operators.key_ranges import RANGE_NO, even_ranges, even_ranks, ranges_at, require_ordered
 from quayside.operators.profiles import NARROW_TEXT_LIMIT, per_column
+from quayside.session import small_frame
 from quayside.sinks.folders import save_parts
-from quayside.warehouse import REPORTING, Warehouse
+from quayside.sinks.transactions import Transactions, connected, load_table_name
+from quayside.warehouse import REPORTING, Change, Warehouse
 
 # Several vendors measure VARCHAR in bytes, and a code point takes up to four.
 _NARROW_TEXT_BYTES = 4 * NARROW_TEXT_LIMIT
-_LARGEST_BOUND = 2**61
+_SEND_ATTEMPTS = 3
+# The zone that lists, for each table of a warehouse, the named copies before its last.
+_RUNS = "runs"
 
 PLACEHOLDER = "VALUE"
 # Strings, quoted names, comments and aliases come first, so that a placeholder is found only outside them.
@@ -44,6 +49,9 @@ class Database(Protocol):
     def increment(self, name: str, increment: Increment, mark: Mark) -> DataFrame:
         """The rows of a table that are past a mark."""
 
+    def in_ranges(self, name: str, key: str, ranges: int) -> DataFrame:
+        """A table as at most so many reads of even key ranges, numbered in ``RANGE_NO``, and read 0 for null keys."""
+
     def query(self, sql: str, table: str) -> DataFrame:
         """The result of a query, in the source's own SQL, that loads the table."""
 
@@ -54,8 +62,11 @@ class Database(Protocol):
 class Destination(Protocol):
     """Where an export puts its tables."""
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Replace a table and its schema, 'append' to it, or 'create' it and raise ``TableExists`` if it is there."""
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite", run: str | None = None) -> bool:
+        """Replace a table and its schema, 'append' to it, or 'create' it and raise ``TableExists`` if it is there.
+
+        A table takes the write of a named ``run`` only once. The result is False if it had taken it before.
+        """
 
 
 def _spark_mode(mode: str) -> str:
@@ -86,6 +97,13 @@ class _SparkDatabase(ABC):
         """The rows of a table that are past a mark."""
         return increment.rows_past(self.table(name), mark)
 
+    def in_ranges(self, name: str, key: str, ranges: int) -> DataFrame:
+        """One scan per range. That is cheap only if the files are in order of the key, so that each scan skips most."""
+        rows, column = self.table(name), F.col(quoted(key))
+        conditions = [column.isNull(), *[each.holds(column) for each in even_ranges(rows, key, ranges)]]
+        reads = [rows.where(wanted).withColumn(RANGE_NO, F.lit(number)) for number, wanted in enumerate(conditions)]
+        return reduce(DataFrame.union, reads)
+
     def table_names(self) -> list[str]:
         """The tables that a query may join to the one that it loads."""
         return []
@@ -136,9 +154,21 @@ class WarehouseZone(_SparkDatabase):
         names, prefix = self.warehouse.table_names(self.zone), self.prefix.lower()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Write a table in mode 'overwrite', 'append' or 'create'."""
-        self.warehouse.table(self.zone, self.prefix + name).write(rows, mode)
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite", run: str | None = None) -> bool:
+        """Write a table in one step, in mode 'overwrite', 'append' or 'create', unless it has taken that run before.
+
+        The table records its last run in that same step, and the run moves to a list before another takes its place.
+        """
+        table = self.warehouse.table(self.zone, self.prefix + name)
+        change = None if run is None else Change(_RUNS, hashlib.sha256(run.encode()).hexdigest(), 0)
+        if change:
+            last, earlier = table.last_change(_RUNS), self.warehouse.table(_RUNS, f"{table.zone}_{table.name}")
+            if last == change or earlier.exists() and earlier.read().where(F.col("run") == change.series).first():
+                return False
+            if last:
+                earlier.append(small_frame(rows.sparkSession, [(last.series,)], "run string"), last)
+        table.write(rows, mode, change)
+        return True
 
 
 @dataclass(frozen=True)
@@ -152,18 +182,16 @@ class ParquetFolder(_SparkDatabase):
         """The table of that name."""
         return self.spark.read.parquet(child_path(self.folder, f"{name}.parquet"))
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Write a table in mode 'overwrite', 'append' or 'create'."""
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite", run: str | None = None) -> bool:
+        """Write a table in mode 'overwrite', 'append' or 'create'. Files appear one by one, so runs are refused."""
+        if run is not None:
+            raise ValueError("A folder cannot take a copy in one step; copy to a warehouse or a JDBC database instead")
         path, writer = child_path(self.folder, f"{name}.parquet"), rows.write.format("parquet")
         if _spark_mode(mode) == "append":
             writer.save(path, mode=mode)
         else:
             save_parts(self.spark, writer, path, "parquet", overwrite=mode == "overwrite")
-
-
-def _range_bound(value: object) -> date | int:
-    """A bound as Spark takes it. Bounds only set the strides: the outer ranges are open, and one has the nulls."""
-    return value if isinstance(value, date) else max(-_LARGEST_BOUND, min(int(value), _LARGEST_BOUND))
+        return True
 
 
 @dataclass(frozen=True)
@@ -171,7 +199,8 @@ class JdbcDatabase:
     """SQL Server, PostgreSQL, Oracle, Db2 or any other database whose JDBC jar is on the class path.
 
     A table or query is read over ``connections`` parallel ranges of its first column if that is a whole number, as ids
-    are. For a table and its query, ``split_by`` gives instead another numeric or date column as the database's SQL
+    are. The database counts the keys first, so the ranges hold about as many rows each however the keys are spread. For
+    a table and its query, ``split_by`` gives instead another column of numbers, times or text as the database's SQL
     writes it, or '' for one connection, or a list of conditions of which every row meets exactly one. Rows must not
     move between ranges during a read. ``options`` are Spark's JDBC options.
     """
@@ -191,10 +220,16 @@ class JdbcDatabase:
     def increment(self, name: str, increment: Increment, mark: Mark) -> DataFrame:
         """The rows past a mark, over ranges that divide just those rows and not the whole table."""
         relation = self._qualified(name)
-        (column,) = (known for known in self._read(relation).columns if known.lower() == increment.column.lower())
-        past = f"{self._quoted(column)} {increment.comparison} {self.literal(mark)}"
+        past = f"{self._column(relation, increment.column)} {increment.comparison} {self.literal(mark)}"
         return increment.rows_past(self._read_in_ranges(relation, name, past), mark)
 
+    def in_ranges(self, name: str, key: str, ranges: int) -> DataFrame:
+        """One task per range. Text keys are ordered and compared as the database does it."""
+        relation = self._qualified(name)
+        column = self._column(relation, key)
+        conditions = self._even_conditions(relation, column, self._key_counts(relation, column)[0], ranges)
+        return self._read(relation, [f"{column} IS NULL", *conditions]).withColumn(RANGE_NO, F.spark_partition_id())
+
     def query(self, sql: str, table: str) -> DataFrame:
         """The result of a query that the database runs, once for each range. It must give the same rows each time."""
         return self._read_in_ranges(f"({sql.strip().removesuffix(';')}\n) q", table)
@@ -206,25 +241,46 @@ class JdbcDatabase:
         text = "'" + mark.text.replace("'", "''") + "'"
         if isinstance(mark.data_type, (T.TimestampType, T.TimestampNTZType)):
             return f"{{ts {text}}}"
-        return f"{{d {text}}}" if isinstance(mark.data_type, T.DateType) else text
+        if isinstance(mark.data_type, T.DateType):
+            return f"{{d {text}}}"
+        if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+            return text.replace("\\", "\\\\")
+        return f"N{text}" if self.url.startswith("jdbc:sqlserver:") and not text.isascii() else text
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Write a table in mode 'overwrite', 'append' or 'create'. Each task commits by itself.
+    def write(self, name: str, rows: DataFrame, mode: str = "overwrite", run: str | None = None) -> bool:
+        """Write a table in mode 'overwrite', 'append' or 'create', unless it has taken that run before.
 
+        Tasks fill a load table, and one transaction then moves it into place, as ``sinks.transactions`` describes.
         In a new table, text that is marked or measured as long gets the vendor's unlimited type.
         """
-        writer = rows.write.format("jdbc").options(**self.options).mode(_spark_mode(mode))
-        narrow = self._narrow_text_columns(rows)
-        if narrow:
+        is_new = _spark_mode(mode) == "errorifexists"
+        with connected(self.spark, self.url, self.options, self.schema) as database:
+            if run is not None and database.has_taken(name, run):
+                database.drop_load_table(name)
+                return False
+            if is_new and database.exists(name):
+                raise TableExists(f"{self._qualified(name)} already exists")
+            self._send(rows, database, load_table_name(name))
+            database.move_in(name, list(map(self._quoted, rows.columns)), replace=mode == "overwrite", run=run)
+        return True
+
+    def _send(self, rows: DataFrame, database: Transactions, load: str) -> None:
+        """Fill a load table. A task that is lost just after its commit sends its rows twice, which the count shows."""
+        settings = {**self.options, "batchsize": self.batch_rows}
+        if narrow := self._narrow_text_columns(rows):
             types = ", ".join(f"{quoted(column)} VARCHAR({_NARROW_TEXT_BYTES})" for column in narrow)
-            writer = writer.option("createTableColumnTypes", types)
-        writer = writer.options(batchsize=self.batch_rows, numPartitions=self.connections)
-        try:
-            writer.save(url=self.url, dbtable=self._qualified(name))
-        except AnalysisException as error:
-            if "already exists" not in str(error):
-                raise
-            raise TableExists(f"{self._qualified(name)} already exists") from error
+            settings["createTableColumnTypes"] = types
+        for _ in range(_SEND_ATTEMPTS):
+            sent = Observation()
+            counted = rows.coalesce(self.connections).observe(sent, F.count("*").alias("rows"))
+            counted.write.options(**settings).jdbc(self.url, self._qualified(load), "overwrite")
+            if database.row_count(load) == sent.get["rows"]:
+                return
+        raise CheckFailed(f"{self._qualified(load)} did not hold exactly the rows sent in {_SEND_ATTEMPTS} attempts")
+
+    def _column(self, relation: str, name: str) -> str:
+        (column,) = (known for known in self._read(relation).columns if known.lower() == name.lower())
+        return self._quoted(column)
 
     def _quoted(self, column: str) -> str:
         quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
@@ -247,14 +303,34 @@ class JdbcDatabase:
         column = self.split_by[table] if table in self.split_by else self._leading_id(relation)
         if not (column and isinstance(column, str)):
             return self._read(relation, list(column) or None)
-        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation} WHERE {wanted}) b"
-        ((lowest, highest),) = self._read(bounds).collect()
-        if lowest is None:
+        keyed, keyless = self._key_counts(relation, column, wanted)
+        if not keyed or self.connections == 1:
             return self._read(relation)
-        lower, upper = _range_bound(lowest), _range_bound(highest)
-        return self._read(
-            relation, partitionColumn=column, lowerBound=lower, upperBound=upper, numPartitions=self.connections
-        )
+        # The last range has room for as many rows again. More null keys than that get a connection of their own.
+        nulls, apart = f"{column} IS NULL", keyless * self.connections > keyed
+        *others, last = self._even_conditions(relation, column, keyed, self.connections - apart, wanted)
+        return self._read(relation, [*others, last, nulls] if apart else [*others, f"{last} OR {nulls}"])
+
+    def _key_counts(self, relation: str, column: str, wanted: str = "1 = 1") -> tuple[int, int]:
+        """How many rows have a key, and how many have none."""
+        count = "COUNT_BIG" if self.url.startswith("jdbc:sqlserver:") else "COUNT"
+        counts = f"(SELECT {count}({column}) AS keyed, {count}(*) AS total FROM {relation} WHERE {wanted}) c"
+        ((keyed, total),) = self._read(counts).collect()
+        return int(keyed), int(total - keyed)
+
+    def _even_conditions(self, relation: str, column: str, keyed: int, ranges: int, wanted: str = "1 = 1") -> list[str]:
+        """The database numbers its keys and sends back only those at the ends of the ranges."""
+        keys = f"FROM {relation} WHERE {column} IS NOT NULL AND {wanted}"
+        numbered = f"SELECT {column} AS k, ROW_NUMBER() OVER (ORDER BY {column}) AS n {keys}"
+        if self.url.startswith("jdbc:derby:"):
+            numbered = f"SELECT k, ROW_NUMBER() OVER () AS n FROM (SELECT {column} AS k {keys} ORDER BY 1) s"
+        ranks = ", ".join(map(str, even_ranks(keyed, ranges)))
+        chosen = f"SELECT k, COUNT(*) AS held, MIN(n) AS place FROM ({numbered}) r WHERE n IN ({ranks}) GROUP BY k"
+        found = self._read(f"({chosen}) b").toDF("key", "held", "place")
+        data_type = require_ordered(found.schema["key"].dataType)
+        ends = sorted(found.select("place", Mark.text_of(F.col("key"), data_type), "held").collect())
+        key_ranges = ranges_at([(Mark(text, data_type), held) for _, text, held in ends])
+        return [each.sql(column, self.literal) for each in key_ranges]
 
     def _narrow_text_columns(self, rows: DataFrame) -> list[str]:
         unmarked = [name for name in columns_of_type(rows, T.StringType) if not is_long_text(rows.schema[name])]
