@@ -11,11 +11,13 @@ from quayside.operators.convert import add_calendar_date
 from quayside.operators.incremental import Increment, missed_rows, replay_loads
 from quayside.operators.profiles import describe_columns
 from quayside.operators.versions import latest_versions
-from quayside.plans.database_loads import load_tables
+from quayside.plans.database_loads import keys_by_range, load_in_ranges, load_tables
 from quayside.plans.extracts import publish_extract
 from quayside.plans.promotion import Key
 from quayside.plans.refresh import RefreshSettings
+from quayside.plans.run_log import promote_loads
 from quayside.plans.validation import fix_dates
+from quayside.session import side_by_side
 from quayside.sources.databases import NamedFrames
 from quayside.streaming.loads import append_stream, upsert_stream
 from quayside.streaming.monitor import monitor_stream
@@ -210,8 +212,49 @@ SELECT dept, updated_at::DATE AS update_day, count(*) AS row_count, count(*) - c
        max(updated_at) AS high_mark, min(load_no) AS first_load, max(load_no) AS last_load
 FROM service_requests GROUP BY ALL"""
 
+
+def database_even_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the requests by parcel and the address points by address, and show which even range brought each key."""
+    keys = {"service_requests": "parcel_id", "address_points": "address"}
+    source, feed = raw.database(spark, data_dir, *keys), raw.new_feed(spark)
+    side_by_side(spark, lambda table: load_in_ranges(source, feed, table, keys[table], ranges=16), list(keys))
+    return raw.for_each_table(list(keys), lambda table: keys_by_range(feed.staging(table), keys[table]))
+
+
+ROWS_BY_KEY_SQL = """
+SELECT 'service_requests' AS table_name, parcel_id::VARCHAR AS key_text, count(*) AS row_count
+FROM service_requests GROUP BY parcel_id
+UNION ALL SELECT 'address_points', address, count(*) FROM address_points GROUP BY address"""
+
+
+def promotion_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the timecards load after load, refusing loads that lack a line number or day, and return the log."""
+    cards, feed = raw.read(spark, data_dir, "timecards"), raw.new_feed(spark, "payroll")
+    return promote_loads(cards, feed, "timecards", Key(["card_id"]), ["line_no", "date_worked"]).read()
+
+
+PROMOTION_RUNS_SQL = """
+WITH loads AS (
+    SELECT load_no, count(*) AS staged_rows, count(*) - count(line_no) AS null_line_no,
+           count(*) - count(date_worked) AS null_date_worked,
+           if(null_line_no + null_date_worked > 0, 'refused', 'promoted') AS outcome
+    FROM timecards GROUP BY load_no),
+versions AS (
+    SELECT count(*) AS lines, lead(load_no) OVER (PARTITION BY card_id ORDER BY load_no) AS replaced_by
+    FROM timecards JOIN loads USING (load_no) WHERE outcome = 'promoted' AND card_id IS NOT NULL
+    GROUP BY card_id, load_no),
+runs AS (
+    SELECT *, (SELECT coalesce(sum(lines), 0) FROM versions WHERE replaced_by = load_no)::BIGINT AS deleted,
+           if(outcome = 'promoted', staged_rows, 0) AS inserted
+    FROM loads)
+SELECT *, greatest(deleted - inserted, 0) AS net_loss,
+       sum(inserted - deleted) OVER (ORDER BY load_no)::BIGINT AS master_rows
+FROM runs"""
+
 JOBS = (
     database_full_load,
+    database_even_scan,
+    promotion_run_log,
     staging_datetime_fix,
     watermark_replay,
     watermark_missed_rows,

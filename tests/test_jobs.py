@@ -44,6 +44,7 @@ SPECIFIED = {
     layers.stream_feature_sync: layers.LAST_RECEIVED_FEATURES_SQL,
     masters.database_full_load: masters.STAGED_COLUMNS_SQL,
     masters.payroll_dashboard_refresh: masters.MONTHLY_PAYROLL_SQL,
+    masters.promotion_run_log: masters.PROMOTION_RUNS_SQL,
     masters.staging_datetime_fix: masters.REQUEST_TIMES_SQL,
     masters.stream_append_load: masters.REQUEST_DESTINATIONS_SQL,
     masters.stream_load_monitor: masters.DAILY_LOAD_FIGURES_SQL,
