@@ -68,6 +68,19 @@ def in_snake_case(header: Column) -> Column:
     return F.transform(header, lambda name: snake_case_of(name, split_acronyms=False))
 
 
+def named_by_position(header: Column) -> Column:
+    """A header in which a column without a name, or whose name was only punctuation, is 'column_3' or the like."""
+    return F.transform(header, lambda name, i: F.when(name != "", name).otherwise(F.concat(F.lit("column_"), i + 1)))
+
+
+def stack_whole_records(
+    grids: DataFrame, keep: Sequence[str], expected: Sequence[str] = (), others_as_columns: bool = False
+) -> DataFrame:
+    """As ``stack_by_header``, for the records that fit their header and with every one of their fields."""
+    whole = without_ragged_records(grids).withColumn("header", named_by_position(F.col("header")))
+    return stack_by_header(whole, keep, expected, others_as_columns)
+
+
 def _header_names(named: DataFrame) -> list[str]:
     seen = named.select(F.posexplode("_names").alias("position", "column_name")).where("column_name IS NOT NULL")
     found = discovered_columns(seen.groupBy("column_name").agg(F.min("position").alias("position")))

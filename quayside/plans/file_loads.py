@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.geometry import to_wkt
+from quayside.functions.names import distinct_names, unique_names
 from quayside.functions.text import WINDOWS_1252
 from quayside.operators import grids
 from quayside.operators.columns import GEOGRAPHY, LONG_TEXT, OTHER_FIELDS, mark_columns, rename_columns, with_computed
@@ -17,10 +18,13 @@ from quayside.operators.profiles import wide_columns
 from quayside.operators.records import records_to_table
 from quayside.plans.database_loads import stage
 from quayside.plans.upserts import upsert_newer
-from quayside.session import cached, pinned
+from quayside.session import cached, pinned, small_frame
 from quayside.sources.csv_files import RAGGED, csv_grids, read_large_csv
-from quayside.sources.geojson import collection_features, geojson_texts
+from quayside.sources.geojson import MALFORMED, collection_features, geojson_texts
 from quayside.sources.landing import PROBLEM_COLUMNS, has_extension, unsupported_files
+from quayside.sources.large_csv import split_csv
+from quayside.sources.large_geojson import NoCollection, split_geojson
+from quayside.sources.pieces import PIECE_BYTES
 from quayside.sources.workbooks import sheet_grids
 from quayside.warehouse import Feed, Table
 
@@ -63,7 +67,7 @@ def load_csv(
     """
     with cached(csv_grids(files.where(has_extension("csv")), encoding, snake_case=snake_case)) as parsed:
         feed.quarantine(table).overwrite(grids.ragged_records(parsed, ["file_id"]))
-        rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"], expected, others_as_columns)
+        rows = grids.stack_whole_records(parsed, ["file_id"], expected, others_as_columns)
         return layout.stage(rows, feed, table, origin=["file_id", "row_no"])
 
 
@@ -76,12 +80,39 @@ def load_large_csv(
     line_breaks: bool = False,
     layout: TextLayout = TextLayout(),
 ) -> Table:
-    """As ``load_csv``, for files that share a header and are too large to hold whole: hundreds of megabytes and up."""
+    """As ``load_csv``, for a folder of files that share a header and are too large to hold whole.
+
+    With ``line_breaks`` in fields, each file is read by one task. ``load_split_csv`` shares out even such a file.
+    """
     with cached(read_large_csv(feed.warehouse.spark, path, encoding, line_breaks)) as parsed:
         feed.quarantine(table).overwrite(parsed.select(F.col(RAGGED).alias("line")).dropna())
         return layout.stage(rename_columns(parsed.where(F.isnull(RAGGED)).drop(RAGGED), "snake"), feed, table)
 
 
+def load_split_csv(
+    path: str,
+    feed: Feed,
+    table: str,
+    *,
+    encoding: str = WINDOWS_1252,
+    piece_bytes: int = PIECE_BYTES,
+    layout: TextLayout = TextLayout(),
+) -> Table:
+    """Stage one CSV file of any size, read in pieces by many tasks, with quoted line breaks intact.
+
+    Columns are named after the header in snake case. ``record_no`` is a record's place after the header, from 1. A
+    record with more or fewer fields than the header goes to quarantine under its number.
+    """
+    header, records = split_csv(feed.warehouse.spark, path, encoding, piece_bytes)
+    named = header.select(distinct_names(grids.named_by_position(grids.in_snake_case(F.col("fields"))))).collect()
+    names = unique_names(named[0][0] if named else [], taken=["record_no"])
+    fits = F.size("fields") == len(names)
+    with cached(records):
+        feed.quarantine(table).overwrite(records.where(~fits))
+        columns = [F.col("fields")[place].alias(name) for place, name in enumerate(names)]
+        return layout.stage(records.where(fits).select("record_no", *columns), feed, table, origin=["record_no"])
+
+
 def promote_valid_csv(
     files: DataFrame, feed: Feed, table: str, columns: Sequence[str], key: str, *, encoding: str = WINDOWS_1252
 ) -> Table:
@@ -170,10 +201,44 @@ def load_geojson(
     with cached(geojson_texts(files.where(has_extension("geojson")))) as read:
         feed.quarantine(table).overwrite(read.where("problem IS NOT NULL").select(*PROBLEM_COLUMNS))
         features = collection_features(read.where("problem IS NULL"), F.col("text"), ["file_id"])
-        features = _with_snake_case_fields(features) if snake_case else features
-        rows = records_to_table(features, None, dict.fromkeys(expected, "text"), others_as_columns)
-        rows = mark_columns(rows.withColumn("geometry_wkt", to_wkt(F.col("geometry"))), ["geometry_wkt"], GEOGRAPHY)
-        return stage(rows, feed, table)
+        return _stage_features(features, feed, table, expected, others_as_columns, snake_case)
+
+
+def load_split_geojson(
+    path: str,
+    feed: Feed,
+    table: str,
+    *,
+    piece_bytes: int = PIECE_BYTES,
+    expected: Sequence[str] = (),
+    others_as_columns: bool = False,
+    snake_case: bool = True,
+) -> Table:
+    """As ``load_geojson``, for one file of any size and line layout, which many tasks read in pieces.
+
+    A file that is cut off, malformed anywhere or without features is listed in quarantine and fails the task, with
+    nothing staged.
+    """
+    spark, problems = feed.warehouse.spark, "name string, problem string"
+    try:
+        with cached(split_geojson(spark, path, piece_bytes)) as features:
+            if features.where("is_malformed").count():
+                raise NoCollection(MALFORMED)
+            feed.quarantine(table).overwrite(small_frame(spark, [], problems))
+            return _stage_features(features.drop("is_malformed"), feed, table, expected, others_as_columns, snake_case)
+    except NoCollection as problem:
+        feed.quarantine(table).overwrite(small_frame(spark, [(path, str(problem))], problems))
+        problem.add_note(f"Nothing of {path} was staged")
+        raise
+
+
+def _stage_features(
+    features: DataFrame, feed: Feed, table: str, expected: Sequence[str], others_as_columns: bool, snake_case: bool
+) -> Table:
+    features = _with_snake_case_fields(features) if snake_case else features
+    rows = records_to_table(features, None, dict.fromkeys(expected, "text"), others_as_columns)
+    rows = mark_columns(rows.withColumn("geometry_wkt", to_wkt(F.col("geometry"))), ["geometry_wkt"], GEOGRAPHY)
+    return stage(rows, feed, table)
 
 
 def _with_snake_case_fields(features: DataFrame) -> DataFrame:

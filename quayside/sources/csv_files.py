@@ -27,8 +27,18 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
+def fields_after_comma(text: Column) -> Column:
+    """The fields of a record that has a comma in front, and perhaps line breaks behind."""
+    return F.transform(F.regexp_extract_all(text, F.lit(f",({_FIELD})")), _unquoted)
+
+
 def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), _unquoted)
+    return fields_after_comma(F.concat(F.lit(","), record))
+
+
+def record_count(content: Column, encoding: str = WINDOWS_1252) -> Column:
+    """How many records a file has, with its header."""
+    return F.regexp_count(decode_text(content, encoding), F.lit(_RECORD))
 
 
 def _header(first_record: Column) -> Column:

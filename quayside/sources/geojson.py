@@ -12,6 +12,10 @@ from quayside.functions.text import UTF_8, decode_text
 from quayside.operators.columns import with_computed
 from quayside.session import spread
 
+# Why a file is no FeatureCollection, as a quarantine lists it.
+MALFORMED = "not well-formed JSON"
+NO_FEATURES = "no features"
+
 _FEATURE = f"struct<properties: {RECORD}, geometry: {GEOMETRY}>"
 
 
@@ -23,7 +27,7 @@ def feature_texts(text: Column) -> Column:
 def geojson_texts(files: DataFrame) -> DataFrame:
     """Each delivered file's ``file_id``, ``name`` and ``text``, and the ``problem`` of one that is no collection."""
     text = F.col("text")
-    problem = F.when(~is_well_formed(text), "not well-formed JSON").when(F.isnull(feature_texts(text)), "no features")
+    problem = F.when(~is_well_formed(text), MALFORMED).when(F.isnull(feature_texts(text)), NO_FEATURES)
     decoded = spread(files).withColumn("text", decode_text(F.col("content"), UTF_8))
     return decoded.select("file_id", "name", "text", problem.alias("problem"))
 
@@ -34,10 +38,15 @@ def collection_features(documents: DataFrame, text: Column, keep: Sequence[str])
     return found.selectExpr(*keep, "pos + 1 AS feature_no", "col.properties AS fields", "col.geometry")
 
 
+def parsed_features(documents: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
+    """One row per text. One that is no Feature has neither fields nor geometry."""
+    parsed = with_computed(documents, _feature=F.from_json(text, _FEATURE))
+    return parsed.selectExpr(*keep, "_feature.properties AS fields", "_feature.geometry")
+
+
 def single_features(documents: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
     """One row per text that is a well-formed Feature."""
-    parsed = with_computed(documents.where(is_well_formed(text)), _feature=F.from_json(text, _FEATURE))
-    return parsed.selectExpr(*keep, "_feature.properties AS fields", "_feature.geometry")
+    return parsed_features(documents.where(is_well_formed(text)), text, keep)
 
 
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
