@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A double holds every whole number that is smaller than this.
+EXACT_IN_DOUBLE = 1 << 53
+
 # Narrower than Spark's cast, which would also take 'NaN', 'Infinity', '1d' and hexadecimal.
 DECIMAL_TEXT = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 

@@ -1,12 +1,15 @@
 """How the fields of JSON records appear and change type between loads, and columns that hold both loads."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.functions.casts import exact_cast
 from quayside.functions.json_values import kind_of
+from quayside.functions.names import column_named
+from quayside.functions.numbers import EXACT_IN_DOUBLE
 from quayside.operators.profiles import per_column
 
 # One bit for each kind of value, so that findings combine by ``bit_or``. A null sets none.
@@ -54,19 +57,37 @@ def field_drift(records: DataFrame, by: Sequence[str], is_staged: Column, page:
 def common_types(master: DataFrame, staged: DataFrame) -> dict[str, T.DataType]:
     """For each column that the two have in different types, by its lower-case name: a type that holds all its values.
 
-    A side that has only nulls there does not count. Two kinds of numbers give a double, and anything else text.
+    A side that has only nulls there does not count. Two kinds of numbers give a double if that holds each of their
+    whole numbers exactly, and anything else gives text.
     """
     types = [{column.name.lower(): column.dataType for column in side.schema} for side in (master, staged)]
     differing = [name for name, data_type in types[0].items() if types[1].get(name, data_type) != data_type]
     if not differing:
         return {}
-    in_master, in_staged = (
-        dict(per_column(side, differing, lambda c: {"values": F.count(c)}).collect()) for side in (master, staged)
-    )
 
-    def common(name: str) -> T.DataType:
-        if not (in_master[name] and in_staged[name]):
-            return types[bool(in_staged[name])][name]
-        return T.DoubleType() if all(isinstance(side[name], T.NumericType) for side in types) else T.StringType()
+    def measures(column: Column) -> dict[str, Column]:
+        text = column.cast("string")
+        is_huge = text.rlike(r"\A-?[0-9]+\z") & (F.abs(text.try_cast("double")) >= EXACT_IN_DOUBLE)
+        return {"values": F.count(column), "huge": F.count_if(is_huge)}
+
+    sides = [per_column(side, differing, measures).collect() for side in (master, staged)]
+
+    def common(name: str, in_master: Row, in_staged: Row) -> T.DataType:
+        if not (in_master["values"] and in_staged["values"]):
+            return types[bool(in_staged["values"])][name]
+        are_numbers = all(isinstance(side[name], T.NumericType) for side in types)
+        return T.DoubleType() if are_numbers and not (in_master.huge or in_staged.huge) else T.StringType()
+
+    return dict(zip(differing, map(common, differing, *sides)))
+
 
-    return {name: common(name) for name in differing}
+def widened(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
+    """The rows in their ``common_types``, or the same frame if it has them. Times become their epoch milliseconds."""
+    for column in rows.schema:
+        if (wider := types.get(column.name.lower(), column.dataType)) != column.dataType:
+            value = column_named(column.name)
+            text = (F.unix_millis(value) if column.dataType == T.TimestampType() else value).cast("string")
+            converted = exact_cast(T.StructField(column.name, T.StringType()), wider)
+            rows = rows.withColumn(column.name, text)
+            rows = rows.withColumn(column.name, converted.alias(column.name, metadata=column.metadata))
+    return rows

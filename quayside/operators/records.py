@@ -2,18 +2,23 @@
 
 Records arrive as a map column ``fields``. One aggregation profiles every field, a rule turns each profile into an
 action, and one projection applies the actions. Types are thus decided from all values and agree across pages.
+
+Column names ignore case and flatten nesting, so two fields can claim the same one. A column that is not named exactly
+as its field has the field's path as its comment, by which later loads into the same table find it again.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from quayside.functions import json_values as json
 from quayside.functions.dates import from_epoch_millis, iso_time, leading_iso_date
 from quayside.functions.names import column_named, unique_names
-from quayside.functions.numbers import digits_number
-from quayside.operators.columns import OTHER_FIELDS, discovered_columns
+from quayside.functions.numbers import EXACT_IN_DOUBLE, digits_number
+from quayside.operators.columns import OTHER_FIELDS, discovered_columns, mark_of
 
 # The actions that make one column of a field. 'drop' makes none, 'point' two and 'object' one per nested field.
 READERS = {
@@ -30,6 +35,8 @@ READERS = {
 # Marks the fields that Socrata adds to a dataset by itself.
 COMPUTED_FIELD = ":@computed"
 
+_ORIGIN = "field "
+
 
 def profile_fields(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and ``column_name`` that any record has, with counts of its values by kind."""
@@ -45,6 +52,8 @@ def profile_fields(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "count_if(kind = 'object') AS object_count",
         r"count_if(kind = 'text' AND try_cast(value AS string) RLIKE r'\A[0-9]+\z') AS digits_count",
         r"bool_or(kind = 'text' AND try_cast(value AS string) RLIKE r'\A0*+[0-9]{39}') AS has_huge_digits",
+        rf"bool_or(abs({number}) >= {EXACT_IN_DOUBLE} AND try_cast(value AS string) RLIKE r'\A-?[0-9]+\z')"
+        " AS has_huge_whole",
         f"min({number}) AS least",
         f"max({number}) AS greatest",
     ]
@@ -96,26 +105,36 @@ def epoch_fields(records: DataFrame, by: Sequence[str] = (), listed: Collection[
 
 def _actions(records: DataFrame, fields: Column, rule: Column) -> dict[str, str]:
     profile = profile_fields(records.select(fields.alias("fields")))
-    # No number type holds more than 38 digits, so a field that has such a value stays text.
-    action = F.when((rule == "number") & F.col("has_huge_digits"), "text").otherwise(rule)
+    # A field stays text if its number type would lose digits of a whole number.
+    too_large = ((rule == "number") & F.col("has_huge_digits")) | ((rule == "double") & F.col("has_huge_whole"))
+    action = F.when(too_large, "text").otherwise(rule)
     found = discovered_columns(profile.select("column_name", "position", action.alias("action")))
     return {field.column_name: field.action for field in found}
 
 
-def _columns_of(records: DataFrame, name: str, value: Column, action: str, rule: Column) -> list[tuple[str, Column]]:
+def _origin(path: Sequence[str]) -> str:
+    return _ORIGIN + "/".join(quote(name, safe="") for name in path)
+
+
+def _columns_of(
+    records: DataFrame, path: Sequence[str], value: Column, action: str, rule: Column
+) -> list[tuple[str, str, Column]]:
+    """The preferred name, the origin and the value of each column that a field gives."""
     if action == "drop":
         return []
     if action == "point":
-        axes = enumerate(("longitude", "latitude"))
-        return [(axis, F.try_variant_get(value, f"$.coordinates[{index}]", "double")) for index, axis in axes]
+        return [
+            (axis, _origin([*path, axis]), F.try_variant_get(value, f"$.coordinates[{index}]", "double"))
+            for index, axis in enumerate(("longitude", "latitude"))
+        ]
     if action == "object":
         nested = json.as_record(value)
         return [
             column
             for inner, inner_action in _actions(records, nested, rule).items()
-            for column in _columns_of(records, f"{name}_{inner}", nested[inner], inner_action, rule)
+            for column in _columns_of(records, [*path, inner], nested[inner], inner_action, rule)
         ]
-    return [(name or "x", READERS[action](value))]
+    return [("_".join(path) or "x", _origin(path), READERS[action](value))]
 
 
 def records_to_table(
@@ -123,23 +142,33 @@ def records_to_table(
     rule: Column | None = None,
     declared: Mapping[str, str] | None = None,
     others_as_columns: bool = True,
+    stored: Iterable[StructField] = (),
 ) -> DataFrame:
     """Replace ``fields`` by one typed column per field; a nested field ``a.b`` becomes ``a_b``.
 
     ``declared`` fixes the action of some fields whatever the rule says. They get a column even if they are absent, and
     keep their name if another field's collides with it. Without ``others_as_columns``, only they get columns, provided
     that there are any, and the other fields go as text into ``OTHER_FIELDS``. That takes no pass to profile the values.
+
+    If the rows are to join a table, pass its columns as ``stored``. Each field then gets the column that it has there,
+    and a new field never gets that of another.
     """
     fields, rule, declared = F.col("fields"), json_type_rule() if rule is None else rule, dict(declared or {})
     in_map = bool(declared) and not others_as_columns
     actions = declared if in_map else _actions(records, fields, rule) | declared
     kept = [name for name in records.columns if name != "fields"]
-    taken, named = list(kept), {}
+    taken, known, named = list(kept), {}, {}
+    for column in stored:
+        if column.name not in (*kept, *[OTHER_FIELDS] * in_map):
+            taken.append(column.name)
+            known[mark_of(column) if str(mark_of(column)).startswith(_ORIGIN) else _origin([column.name])] = column.name
+
+    def placed(preferred: str, origin: str, value: Column) -> Column:
+        taken.append(name := known.get(origin) or unique_names([preferred], taken)[0])
+        return value.alias(name, metadata=None if origin == _origin([name]) else {"comment": origin})
+
     for field in declared | actions:
-        columns = _columns_of(records, field, fields[field], actions[field], rule)
-        names = unique_names((name for name, _ in columns), taken)
-        named[field] = [column.alias(name) for name, (_, column) in zip(names, columns)]
-        taken += names
+        named[field] = [placed(*each) for each in _columns_of(records, [field], fields[field], actions[field], rule)]
     columns = [column for field in actions for column in named[field]]
     if in_map:
         # JSON may repeat a name, which Spark's functions on maps refuse.

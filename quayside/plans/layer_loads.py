@@ -4,17 +4,13 @@ Services filter by day, so an incremental load reads again from the start of the
 meant to be followed by a promotion that replaces by id.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
 
-from quayside.functions.casts import exact_cast
 from quayside.functions.dates import utc_clock_time, utc_midnight
 from quayside.functions.json_values import as_instant
 from quayside.functions.names import column_named
-from quayside.operators.drift import common_types
+from quayside.operators.drift import common_types, widened
 from quayside.operators.incremental import Mark
 from quayside.operators.joins import dimension_join
 from quayside.plans.database_loads import stage
@@ -67,7 +63,7 @@ def load_layers(
             features = features.where(F.isnull("mark") | (edited > F.col("mark"))).drop("mark")
         else:
             features = collection_features(pages, F.col("body"), ["layer", "pull_no"])
-        rows = feature_table(features.drop("feature_no"), columns.with_date(update_column))
+        rows = feature_table(features.drop("feature_no"), columns.with_date(update_column), stored=master.schema())
         return stage(rows.where(where) if where else rows, feed, table)
 
 
@@ -84,18 +80,6 @@ def load_live_layer(
     return load_layers(responses, feed, table, columns=columns, update_column=update_column)
 
 
-def _retype(table: Table, types: Mapping[str, DataType]) -> None:
-    """Rewrite a table if some of its columns need another type. Times become the milliseconds that they came as."""
-    rows = table.read()
-    changing = [column for column in rows.schema if types.get(column.name.lower(), column.dataType) != column.dataType]
-    if changing:
-        times = [column.name for column in changing if column.dataType == TimestampType()]
-        rows = rows.withColumns({name: F.unix_millis(column_named(name)) for name in times})
-        rows = rows.withColumns({column.name: column_named(column.name).cast("string") for column in changing})
-        casts = {column.name: exact_cast(rows.schema[column.name], types[column.name.lower()]) for column in changing}
-        table.overwrite(rows.withColumns(casts))
-
-
 def sync_layers(
     responses: DataFrame, feed: Feed, table: str, update_column: str, *, columns: LayerColumns = LayerColumns()
 ) -> Promotion:
@@ -106,8 +90,9 @@ def sync_layers(
     staging = load_layers(responses, feed, table, columns=columns, update_column=update_column)
     if (master := feed.master(table)).exists():
         types = common_types(master.read(), staging.read())
-        _retype(staging, types)
-        _retype(master, types)
+        for side in (staging, master):
+            if (wider := widened(rows := side.read(), types)) is not rows:
+                side.overwrite(wider)
         master.add_columns(staging.read())
     (promotion,) = promote_replace(feed, [table], Key(["layer", *columns.ids]))
     return promotion

@@ -1,10 +1,11 @@
 """Features of paged map layers as flat rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from quayside.functions.geometry import to_wkt
 from quayside.functions.json_values import as_whole
@@ -39,15 +40,24 @@ class LayerColumns:
         return replace(self, dates=(*self.dates, name)) if name else self
 
 
-def feature_table(features: DataFrame, columns: LayerColumns = LayerColumns(), rule: Column | None = None) -> DataFrame:
-    """Replace ``fields`` by a typed column per property and ``geometry`` by the long text ``geometry_wkt``."""
+def feature_table(
+    features: DataFrame,
+    columns: LayerColumns = LayerColumns(),
+    rule: Column | None = None,
+    stored: Iterable[StructField] = (),
+) -> DataFrame:
+    """Replace ``fields`` by a typed column per property and ``geometry`` by the long text ``geometry_wkt``.
+
+    Properties keep the names that they have among the ``stored`` columns of a master.
+    """
     declared = {
         **dict.fromkeys(columns.ids, "whole"),
         **dict.fromkeys([*columns.texts, *columns.integers, *columns.floats], "text"),
         **dict.fromkeys(columns.dates, "epoch"),
     }
     with_wkt = features.withColumn("geometry_wkt", to_wkt(F.col("geometry"), columns.wkt_decimals)).drop("geometry")
-    table = records_to_table(with_wkt, map_layer_rule() if rule is None else rule, declared, columns.others_as_columns)
+    rule = map_layer_rule() if rule is None else rule
+    table = records_to_table(with_wkt, rule, declared, columns.others_as_columns, stored)
     return long_text_last(force_numeric(table, columns.integers, columns.floats), ["geometry_wkt"])
 
 

@@ -184,6 +184,10 @@ class Table:
         written = self.spark.table(self._current).where(f"{SLICE} >= '{first}' AND {SLICE} < '{beyond}'")
         return written.where(~F.col(SLICE).isin(state.retired)) if state.retired else written
 
+    def schema(self) -> StructType:
+        """The table's columns. A missing table has none."""
+        return self.read().schema if self.exists() else StructType()
+
     def as_change(self) -> Change:
         """The table's present contents as a change to some other table."""
         state = self._existing_state()
