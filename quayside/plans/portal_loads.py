@@ -4,17 +4,19 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import as_text, json_objects
 from quayside.operators.checks import empty_result_action, require_none
-from quayside.operators.columns import stack_by_name
+from quayside.operators.columns import select_where
+from quayside.operators.drift import common_types, widened
 from quayside.operators.records import COMPUTED_FIELD, open_dataset_rule, records_to_table
 from quayside.plans.database_loads import stage
 from quayside.session import cached, pinned, small_frame
 from quayside.sources.cursors import broken_cursors, follow_cursors
 from quayside.sources.databases import NamedFrames
+from quayside.sources.paged import PagedService
 from quayside.sources.portals import (
     LOOP_PLACEHOLDER,
     PAGE_REQUEST,
@@ -26,6 +28,7 @@ from quayside.sources.portals import (
     socrata_records,
 )
 from quayside.sources.responses import latest_pages, lost_pages
+from quayside.sources.service_tables import service_table
 from quayside.warehouse import Feed, Table
 
 log = logging.getLogger(__name__)
@@ -89,6 +92,11 @@ def load_socrata(
         return stage(rows, feed, table)
 
 
+def load_service(service: PagedService, feed: Feed, table: str, schema: str, *, where: Column | None = None) -> Table:
+    """Stage the records of a paged service that pass a filter, of which the service gets what its dialect can state."""
+    return stage(select_where(service_table(feed.warehouse.spark, service, schema), where=where), feed, table)
+
+
 def load_portal_query(
     portal: QueryPortal,
     feed: Feed,
@@ -127,7 +135,7 @@ def load_portal_query(
         if records.isEmpty():
             log.warning("The query returned no rows; %s stays as it is", staging)
         elif looping:
-            _accumulate(staging, records_to_table(records))
+            _accumulate(staging, records_to_table(records, stored=staging.schema()))
         else:
             staging.overwrite(records_to_table(records.drop("loop_value")))
     return staging
@@ -168,9 +176,10 @@ def load_continued_results(
 
 def _accumulate(staging: Table, rows: DataFrame) -> None:
     """Append by name. Only if a column has changed its type is the table rewritten, with a type that holds both."""
-    stored = dict(staging.read().dtypes) if staging.exists() else {}
-    if all(stored.get(name, data_type) == data_type for name, data_type in rows.dtypes):
+    if staging.exists():
+        types = common_types(stored := staging.read(), rows)
+        rows = widened(rows, types)
+        if (wider := widened(stored, types)) is not stored:
+            staging.overwrite(wider)
         staging.add_columns(rows)
-        staging.append(rows)
-    else:
-        staging.overwrite(stack_by_name([staging.read(), rows]))
+    staging.append(rows)

@@ -89,6 +89,18 @@ class PagedService:
     where: str | None = None
     resource: str = ""
 
+    @property
+    def rows_per_page(self) -> int:
+        """The page size that is asked for."""
+        return self.page_size or DIALECTS[self.dialect].page_size
+
+    @property
+    def page_url(self) -> str:
+        """The address of a page, which lacks only the offset at its end."""
+        dialect = DIALECTS[self.dialect]
+        paging = {dialect.order: self.order_by, dialect.limit: self.rows_per_page, dialect.offset: ""}
+        return self._filtered_url({**dialect.page_parameters, **paging})
+
     def narrowed(self, condition: str) -> "PagedService":
         """The same resource under both its own filter and another."""
         return replace(self, where=f"({self.where}) AND ({condition})" if self.where else condition)
@@ -101,17 +113,13 @@ class PagedService:
 
     def responses(self, spark: SparkSession) -> DataFrame:
         """Fetch all pages as responses with ``page_offset`` and ``page_limit``. Fails unless they hold every record."""
-        dialect = DIALECTS[self.dialect]
-        size = self.page_size or dialect.page_size
-        paging = {dialect.order: self.order_by, dialect.limit: size, dialect.offset: ""}
-        up_to_offset = self._filtered_url({**dialect.page_parameters, **paging})
-        expected = self.count()
+        dialect, size, expected = DIALECTS[self.dialect], self.rows_per_page, self.count()
         requests = spark.range(0, expected, size).select(
             F.col("id").alias("response_id"),
             F.lit(self.resource).alias("resource"),
             F.col("id").alias("page_offset"),
             F.lit(size).alias("page_limit"),
-            F.concat(F.lit(up_to_offset), "id").alias("url"),
+            F.concat(F.lit(self.page_url), "id").alias("url"),
         )
         responses = self.client.fetch(requests, required=True).drop("attempts")
         ((received,),) = responses.agg(F.zeroifnull(F.sum(json_length(F.col("body"), dialect.records_path)))).collect()
