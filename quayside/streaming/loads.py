@@ -1,20 +1,25 @@
 """Streams that keep masters and staging tables current. Arrival order, batch sizes and restarts do not matter."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.names import column_named
 from quayside.functions.text import WINDOWS_1252
 from quayside.operators import grids
 from quayside.operators.contracts import Contract
+from quayside.operators.incremental import Increment
 from quayside.operators.joins import all_present
+from quayside.plans.promotion import Key, promote_change
 from quayside.plans.upserts import upsert_newer
+from quayside.plans.validation import stage_complete
 from quayside.session import cached, spread
 from quayside.sources.csv_files import csv_grids
 from quayside.sources.feature_layers import LayerColumns, feature_table
 from quayside.sources.geojson import collection_features
+from quayside.sources.growing_tables import GrowingTable, follow_table
 from quayside.sources.landing import has_extension
 from quayside.sources.responses import is_usable
 from quayside.streaming.batches import StreamRun
@@ -51,6 +56,40 @@ def upsert_stream(
     return run.start(rows, handle)
 
 
+def table_stream(
+    growing: GrowingTable,
+    feed: Feed,
+    table: str,
+    mark: str,
+    key: Key,
+    contract: Contract,
+    run: StreamRun,
+    *,
+    stamps: Mapping[str, Column] | None = None,
+) -> StreamingQuery:
+    """Follow a source table by the high-water mark of a column, and upsert what is new into the master.
+
+    The master is that of an incremental load, validation and promotion for each batch, and the stream can take over
+    from such loads. While the master has no mark, it becomes exactly the source's rows. A batch that breaks the
+    contract stops the stream with the master unchanged, and is read afresh on a restart. ``stamps`` are columns to add
+    to the new rows, such as the time of the load.
+    """
+    staging, master = feed.staging(table), feed.master(table)
+
+    def handle(batch: DataFrame, change: Change) -> None:
+        if master.applied_through(change) >= change.number:
+            master.tidy()
+            staging.drop()
+            return
+        contract.require_schema(batch.schema)
+        stage_complete(key.computed_in(batch).withColumns(dict(stamps or {})), feed, table, contract.required, change)
+        has_mark = master.exists() and not master.read().where(column_named(mark).isNotNull()).isEmpty()
+        promote_change(staging, master, key, change, overwrite=not has_mark)
+
+    loaded_through = Increment(mark).mark(master.read()) if master.exists() else None
+    return run.start(follow_table(feed.warehouse.spark, growing, mark, loaded_through), handle)
+
+
 def file_log(feed: Feed, table: str) -> Table:
     """The table in which ``csv_stream`` records each file's ``loaded_rows`` and ``rejected_rows``."""
     return feed.staging(table).beside("files")
@@ -66,7 +105,7 @@ def csv_stream(
 
     def handle(batch: DataFrame, change: Change) -> None:
         with cached(csv_grids(batch, encoding)) as parsed:
-            rows = grids.stack_by_header(grids.without_ragged_records(parsed), ["file_id"], expected)
+            rows = grids.stack_whole_records(parsed, ["file_id"], expected)
             feed.staging(table).add_columns(rows)
             feed.staging(table).append(rows, change)
             feed.quarantine(table).append(grids.ragged_records(parsed, ["file_id"]), change)
@@ -91,8 +130,8 @@ def feature_stream(
         feed.quarantine(table).append(batch.where(~is_usable()), change)
         pages = spread(batch).where(is_usable())
         features = collection_features(pages, F.col("body"), ["layer", "pull_no", "response_id"])
-        with cached(feature_table(features, columns, rule=F.lit("text")).where(all_present(keys))) as rows:
-            master = feed.master(table)
+        master = feed.master(table)
+        with cached(feature_table(features, columns, F.lit("text"), master.schema()).where(all_present(keys))) as rows:
             master.add_columns(rows)
             upsert_newer(master, rows, keys, received, change, whole_versions=True)
 

@@ -2,13 +2,18 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import RECORD
 from quayside.jobs.raw import SCHEMAS
 from quayside.operators.drift import field_drift
+from quayside.operators.records import records_to_table
 from quayside.plans.layer_loads import sync_layers
-from quayside.plans.portal_loads import load_socrata
+from quayside.plans.portal_loads import load_portal_query, load_socrata
+from quayside.sources.portals import RecordedPortal
+from quayside.streaming.batches import StreamRun
+from quayside.streaming.loads import feature_stream
 from tests.support import assert_rows
 
 
@@ -53,3 +58,48 @@ def test_no_undeclared_value_is_lost(frame, feed):
     assert_rows(load_socrata(responses, feed, "t").read(), [("r", 7, "9" * 39)])
     staging = load_socrata(responses, feed, "t", declared={"id": "digits"})
     assert_rows(staging.read(), [("r", 7, [("serial", "9" * 39)])])
+
+
+def pull(frame, pull_no, properties):
+    body = json.dumps({"features": [{"properties": {"OBJECTID": pull_no, "edited": pull_no * 1000} | properties}]})
+    return frame(SCHEMAS["feature_pages"], [(pull_no, "roads", pull_no, 0, 10, 200, body)])
+
+
+@pytest.fixture(params=["loop", "sync", "stream"])
+def load_in_turn(request, spark, frame, feed, tmp_path):
+    """Load each record by itself into one table, in one of the three ways that add to a table by field name."""
+
+    def load(records):
+        for number, record in enumerate(records, start=1):
+            if request.param == "loop":
+                pages = frame(SCHEMAS["portal_pages"], [(1, "sql", "r", 0, None, 200, json.dumps([record]))])
+                values = pages.select("resource")
+                load_portal_query(RecordedPortal(pages), feed, "t", "sql", query="q", loop_values=values)
+            elif request.param == "sync":
+                sync_layers(pull(frame, number, record), feed, "t", "edited")
+            else:
+                pull(frame, number, record).write.mode("append").parquet(str(tmp_path / "in"))
+                pages = spark.readStream.schema(SCHEMAS["feature_pages"]).parquet(str(tmp_path / "in"))
+                feature_stream(pages, feed, "t", StreamRun(str(tmp_path / "progress"))).awaitTermination()
+        return (feed.staging if request.param == "loop" else feed.master)("t").read()
+
+    return load
+
+
+def test_a_field_keeps_its_column_and_a_number_its_digits(load_in_turn):
+    huge = 2**53 + 1
+    records = [{"Name": "N1", "name": 1, "n": huge}, {"name": "n2", "n": 1.5}]
+    records.append({"NAME": "M3", "name_2": "m3", "name": "n3"})
+    loaded = load_in_turn(records).select("Name", "name_2", "NAME_3", "name_2_2", "n")
+    expected = [("N1", "1", None, None, str(huge)), (None, "n2", None, None, "1.5"), (None, "n3", "M3", "m3", None)]
+    assert_rows(loaded, expected)
+
+
+def test_nested_and_flat_fields_of_one_name_stay_apart(frame, feed):
+    table, huge = feed.staging("t"), 2**53 + 1
+    for records in ([{"it's": {"b\\": 1}, "n": huge}, {"n": 0.5}], [{"it's_b\\": 2}], [{"it's": {"b\\": 3}}]):
+        texts = frame("text string", [(json.dumps(record),) for record in records])
+        rows = records_to_table(texts.select(F.from_json("text", RECORD).alias("fields")), stored=table.schema())
+        table.add_columns(rows)
+        table.append(rows)
+    assert_rows(table.read(), [(1, str(huge), None), (None, "0.5", None), (None, None, 2), (3, None, None)])
