@@ -6,24 +6,23 @@ from pyspark.sql import functions as F
 from quayside.functions.text import WINDOWS_1252
 from quayside.operators.checks import require_none
 from quayside.operators.columns import stack_by_name
-from quayside.plans.database_loads import stage
 from quayside.session import cached
-from quayside.sources.delivered import SHEET, delivered_grids, rejects
+from quayside.sources.delivered import SHEET, delivered_grids, found_rows, rejects
 from quayside.warehouse import REPORTING, Feed, Table
 
 
-def reconcile(grids: DataFrame, staged: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Per file or sheet: the rows found in it, and the ``header_rows``, ``staged_rows`` and ``quarantined_rows``."""
-    found = F.expr("nvl(size(records) + size(rejected), 0) AS records")
+def reconcile(found: DataFrame, grids: DataFrame, staged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per file or sheet: its ``found_rows``, and the ``header_rows``, ``staged_rows`` and ``quarantined_rows``."""
     counted = [
-        grids.select(*SHEET, "sheet_name", "outcome", F.expr("int(size(header) > 0) AS header"), found),
+        found,
+        grids.select(*SHEET, "sheet_name", "outcome", F.expr("int(size(header) > 0) AS header")),
         staged.select(*SHEET, F.lit(True).alias("staged")),
         quarantined.where("row_no IS NOT NULL").select(*SHEET, F.lit(True).alias("quarantined")),
     ]
     measures = [
         "max(sheet_name) AS sheet_name",
         "max(outcome) AS outcome",
-        "nvl(sum(records), 0) + nvl(max(header), 0) AS found_rows",
+        "nvl(sum(found_rows), 0) AS found_rows",
         "nvl(max(header), 0) AS header_rows",
         "count(staged) AS staged_rows",
         "count(quarantined) AS quarantined_rows",
@@ -36,13 +35,17 @@ def load_reconciled(files: DataFrame, feed: Feed, table: str, *, encoding: str =
 
     A staged row has its ``file_id``, ``sheet_no``, ``row_no``, ``header`` and ``fields``; a feature is one field of
     JSON. Ragged records and unread files go to quarantine with the reason. Returns the report '{table}_reconciled',
-    which compares what the files hold with what was stored, and is written even if the task fails.
+    which compares a count of the files' contents with what was stored. Until they agree, the rows wait in the
+    quarantine '{table}_unchecked', where no promotion finds them. The report is written even if the task fails.
     """
     quarantine, report = feed.quarantine(table), feed.table(REPORTING, f"{table}_reconciled")
+    unchecked = quarantine.beside("unchecked")
     with cached(delivered_grids(files, encoding, with_geojson=True)) as grids:
         quarantine.overwrite(rejects(grids))
-        rows = grids.select(*SHEET, "header", F.inline("records")).select(*SHEET, "row_no", "header", "fields")
-        report.overwrite(reconcile(grids, stage(rows, feed, table).read(), quarantine.read()))
+        rows = grids.select(*SHEET, "header", F.inline("records"))
+        unchecked.overwrite(rows.select(*SHEET, "row_no", "header", "fields"))
+        report.overwrite(reconcile(found_rows(files, encoding), grids, unchecked.read(), quarantine.read()))
     unbalanced = report.read().where("found_rows != header_rows + staged_rows + quarantined_rows")
     require_none(unbalanced, "Delivered rows are not accounted for")
+    unchecked.move_to(feed.staging(table))
     return report

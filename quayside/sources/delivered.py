@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json_values import json_length
 from quayside.operators import grids
 from quayside.operators.columns import stack_by_name, with_computed
-from quayside.sources.csv_files import csv_grids
+from quayside.sources.csv_files import csv_grids, record_count
 from quayside.sources.geojson import feature_texts, geojson_texts
 from quayside.sources.landing import has_extension
-from quayside.sources.workbooks import ALL_SHEETS, sheet_grids
+from quayside.sources.workbooks import ALL_SHEETS, filled_row_counts, sheet_grids
 
 # What identifies a sheet. Any other file is its own sheet 0.
 SHEET = ["file_id", "sheet_no"]
@@ -58,6 +59,14 @@ def delivered_grids(files: DataFrame, encoding: str, *, with_geojson: bool = Fal
     return stack_by_name([*read, unread]).withColumns({name: F.expr(value) for name, value in defaults.items()})
 
 
+def found_rows(files: DataFrame, encoding: str) -> DataFrame:
+    """Each readable file's or sheet's ``found_rows``, header included, counted in a pass that makes no grids."""
+    collections = geojson_texts(files.where(has_extension("geojson"))).where("problem IS NULL")
+    features = collections.select("file_id", F.lit(0), json_length(F.col("text"), ["features"]))
+    records = files.where(has_extension("csv")).select("file_id", F.lit(0), record_count(F.col("content"), encoding))
+    return filled_row_counts(files.where(has_extension("xlsx"))).union(records).union(features)
+
+
 def rejects(delivered: DataFrame) -> DataFrame:
     """For a quarantine: each rejected record with its ``row_no`` and ``fields``, and each unread file without them."""
     origin = [*SHEET, "name"]

@@ -1,6 +1,7 @@
 """Delivered workbooks as grids. Python only unpacks the cells; naming, typing and stacking happen in Spark."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -80,3 +81,23 @@ def sheet_grids(
                 yield from unpack_file(file)
 
     return spread(files).mapInArrow(unpack, schema)
+
+
+def filled_row_counts(files: DataFrame) -> DataFrame:
+    """The ``file_id``, ``sheet_no`` and ``found_rows``, those with any value, of every sheet of a readable workbook."""
+
+    def counts_of(content: bytes | None) -> list[int] | None:
+        with suppress(*UNREADABLE):
+            book = Workbook(content or b"")
+            return [sum(1 for row in book.rows(name) if row["fields"]) for name in book.sheet_names]
+        return None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.array([counts_of(content.as_py()) for content in batch["content"]], pa.list_(pa.int64()))
+            yield batch.select(["file_id"]).append_column("counts", counts)
+
+    schema = f"{files.select('file_id').schema.toDDL()}, counts array<bigint>"
+    counted = spread(files.select("file_id", "content")).mapInArrow(count, schema)
+    sheets = counted.selectExpr("file_id", "posexplode(counts)")
+    return sheets.selectExpr("file_id", "pos + 1 AS sheet_no", "col AS found_rows")

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import CheckFailed
 from quayside.operators.columns import is_long_text
 from quayside.operators.contracts import Contract
 from quayside.operators.grids import RECORDS_PER_GRID, named_cells
-from quayside.plans import file_loads
+from quayside.plans import file_loads, reconciled_loads
 from quayside.plans.delivered_tables import load_each_file, stage_delivered
 from quayside.plans.promotion import promote_overwrite
 from quayside.plans.validation import require_values
@@ -259,3 +260,29 @@ def test_unpacked_sheets_wait_in_a_fraction_of_their_size():
     held = held_back(batches(), pa.schema({"cell": pa.string()}))
     assert pa.total_allocated_bytes() - before < sum(batch.nbytes for batch in batches()) / 20
     assert list(held) == list(batches())
+
+
+def test_csv_columns_without_a_name_are_named_by_position(spark, feed, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_bytes(b"id,#,,%,column_2\n1,A,B,C,D\n")
+    files, names = scan_folder(spark, str(tmp_path / "landing")), ["column_2", "column_3", "column_4", "column_2_2"]
+    assert_rows(file_loads.load_csv(files, feed, "t").read().select(*names), [tuple("ABCD")])
+    in_map = file_loads.load_csv(files, feed, "t", expected=["id"]).read()
+    assert_rows(in_map.select("other_fields"), [(list(zip(names, "ABCD")),)])
+    arriving = scan_folder(spark, str(tmp_path / "landing"), streaming=True)
+    csv_stream(arriving, feed, "s", StreamRun(str(tmp_path / "progress"))).awaitTermination()
+    assert_rows(feed.staging("s").read().select(*names), [tuple("ABCD")])
+
+
+@pytest.mark.parametrize("file_id", [1, 2, 3])
+def test_a_row_lost_in_parsing_leaves_nothing_to_promote(delivered, feed, monkeypatch, file_id):
+    def without_a_row(*arguments, parse=reconciled_loads.delivered_grids, **options):
+        fewer = f"if(file_id = {file_id}, slice(records, 2, size(records)), records)"
+        return parse(*arguments, **options).withColumn("records", F.expr(fewer))
+
+    monkeypatch.setattr(reconciled_loads, "delivered_grids", without_a_row)
+    files = delivered(("a.csv", b"id\n1\n2\n3,4"), ("b.xlsx", INVOICES), ("c.geojson", b'{"features": [{}, 1]}'))
+    with pytest.raises(CheckFailed, match="not accounted for") as failure:
+        reconciled_loads.load_reconciled(files, feed, "t")
+    assert [f"'file_id': {number}" in str(failure.value) for number in (1, 2, 3)] == [n == file_id for n in (1, 2, 3)]
+    assert promote_overwrite(feed, ["t"]) == [] and not feed.master("t").exists()
