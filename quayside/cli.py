@@ -26,6 +26,7 @@ from quayside.plans import (
     reconciled_loads,
     refresh,
     reports,
+    run_log,
     transfers,
     validation,
 )
@@ -38,11 +39,13 @@ log = logging.getLogger(__name__)
 TASKS = (
     database_loads.stage,
     database_loads.load_tables,
+    database_loads.load_in_ranges,
     database_loads.load_query,
     database_loads.load_reencoded,
     database_loads.load_with_day_numbers,
     portal_loads.load_ckan,
     portal_loads.load_socrata,
+    portal_loads.load_service,
     portal_loads.load_portal_query,
     portal_loads.load_continued_results,
     layer_loads.load_layers,
@@ -51,9 +54,11 @@ TASKS = (
     file_loads.load_file,
     file_loads.load_csv,
     file_loads.load_large_csv,
+    file_loads.load_split_csv,
     file_loads.load_sheets,
     file_loads.load_typed_sheets,
     file_loads.load_geojson,
+    file_loads.load_split_geojson,
     file_loads.promote_valid_csv,
     delivered_tables.load_each_file,
     delivered_tables.stage_delivered,
@@ -61,6 +66,7 @@ TASKS = (
     validation.fix_dates,
     validation.write_contract,
     validation.validate,
+    validation.stage_validated,
     validation.require_values,
     reports.report_columns,
     reports.report_changes,
@@ -68,6 +74,7 @@ TASKS = (
     promotion.promote_overwrite,
     promotion.promote_append,
     promotion.promote_replace,
+    run_log.promote_loads,
     refresh.refresh,
     maintenance.load_overdue,
     maintenance.compact,
@@ -93,6 +100,7 @@ TASKS = (
     notices.queue_digests,
     loads.append_stream,
     loads.upsert_stream,
+    loads.table_stream,
     loads.csv_stream,
     loads.feature_stream,
     once.extract_stream,

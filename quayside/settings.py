@@ -18,6 +18,7 @@ from quayside.sources.databases import Database, Destination, JdbcDatabase, Parq
 from quayside.sources.file_streams import file_stream
 from quayside.sources.geocoders import ServiceProvider
 from quayside.sources.geojson import read_boundaries
+from quayside.sources.growing_tables import GrowingParquet, GrowingSqlTable, GrowingTable
 from quayside.sources.http import Connection, HttpConnection
 from quayside.sources.landing import scan_folder
 from quayside.sources.paged import PagedService
@@ -28,6 +29,7 @@ from quayside.warehouse import Table, Warehouse
 _IMPLEMENTATIONS = {
     Database: {"url": JdbcDatabase, "folder": ParquetFolder, "zone": WarehouseZone},
     Destination: {"url": JdbcDatabase, "folder": ParquetFolder, "zone": WarehouseZone},
+    GrowingTable: {"path": GrowingParquet, "module": GrowingSqlTable},
     Provider: {"endpoint": ServiceProvider, "address_points": RegisterProvider, "replies": RecordedProvider},
     QueryPortal: {"query_url": LivePortal, "responses": RecordedPortal},
     Connection: {"headers": HttpConnection, "timeout_seconds": HttpConnection},
