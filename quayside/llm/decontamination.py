@@ -3,24 +3,32 @@
 Each task turns its documents into shards of a few megabytes, builds a suffix array over each shard's words, and looks
 up every suffix of every benchmark item in it by binary search. The corpus is never shuffled, so copies and common
 passages cause no skew.
+
+Items often share a passage, such as an instruction. Suffixes that arrive at the same range of the array have matched
+the same words, so ``find_benchmark_passages`` reports them once, and names the items by group.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+import pickle
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import starmap
 from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from quayside.llm.arrays import lists_of, owners, ranges, runs, struct_of
-from quayside.llm.documents import ROW_KEY, keyed, let, passing, whole_text, with_fields, with_results
+from quayside.files import locate, new_file
+from quayside.llm.arrays import lists_of, offsets_of, owners, ranges, runs, struct_of
+from quayside.llm.documents import let, passing, whole_text, with_fields
 from quayside.llm.suffix_arrays import doubling_suffix_array
 from quayside.llm.texts import Spans, Texts, per_text
-from quayside.session import pinned
+from quayside.session import pinned, scratch_folder
 
 BLOCK_BYTES = 8 << 20
 
@@ -52,6 +60,21 @@ class _Items:
         usable = word + needed <= size
         self.place, self.item, self.word, self.needed = places[usable], item[usable], word[usable], needed[usable]
 
+        name = np.zeros(len(self.place), np.int64)
+        for depth in range(self.needed.max(initial=0)):
+            symbol = np.where(depth < self.needed, self.symbols.take(self.place + depth, mode="clip"), 0)
+            name = np.unique_inverse(name << 31 | symbol)[1]
+        # One suffix for each distinct window, and the group of that window: a number for the set of items that have it.
+        self.windows, pairs = np.unique(name, return_index=True)[1], np.unique(name << 32 | self.item)
+        item_lists = Texts(pairs.astype(np.int32).view(np.uint8), 4 * offsets_of(runs(pairs >> 32)[1]))
+        groups = item_lists.to_arrow().dictionary_encode()
+        self.group, self._members = groups.indices.to_numpy(), Texts.of(groups.dictionary)
+
+    def members(self) -> pa.Table:
+        """The ``item_id`` of every member of every ``item_group``."""
+        group, item = owners(self._members.offsets // 4), self._members.data.view(np.int32)
+        return pa.table({"item_group": group.astype(np.int64), "item_id": self.ids.take(item)})
+
 
 class _Shard:
     """The suffix array of some documents' word numbers."""
@@ -74,6 +97,10 @@ class _Shard:
             open_ = open_[low[open_] < high[open_]]
         return low
 
+    def _narrowed(self, low: np.ndarray, high: np.ndarray, depth: int, symbol: np.ndarray) -> list[np.ndarray]:
+        low = self._bisect(low, high, depth, symbol)
+        return [low, self._bisect(low, high, depth, symbol + 1)]
+
     def _not_after(self, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes in each range that do not follow its symbol: the number of the range, and their place."""
         filled = np.flatnonzero(low < high)
@@ -85,56 +112,95 @@ class _Shard:
         sizes = np.where(self._before[starts] == symbol[which], 0, ends - starts)
         return which.repeat(sizes), self._suffixes[ranges(starts, sizes)]
 
-    def maximal_matches(self, items: _Items) -> np.ndarray:
-        """Rows of item suffix, place in the shard and length, for matches that cannot grow in either direction."""
+    def _match_ends(self, items: _Items, symbols: np.ndarray) -> Iterator[tuple]:
+        """Search all item suffixes word by word. At each depth: those of which some match ends, and their ranges."""
         suffix, depth = np.arange(len(items.place)), 0
         low, high = np.zeros_like(suffix), np.full_like(suffix, len(self._suffixes))
-        found = [np.empty((3, 0), np.int64)]
         while len(suffix):
-            before, wanted = items.symbols[items.place[suffix] - 1], items.symbols[items.place[suffix] + depth]
-            next_low = self._bisect(low, high, depth, wanted)
-            next_high = self._bisect(next_low, high, depth, wanted + 1)
-            report = (depth >= items.needed[suffix]) & (next_high - next_low < high - low)
-            for start, end in ((low, next_low), (next_high, high)) if report.any() else ():
-                which, places = self._not_after(start[report], end[report], before[report])
-                found.append(np.stack([suffix[report][which], places, np.full_like(places, depth)]))
+            next_low, next_high = self._narrowed(low, high, depth, symbols[items.place[suffix] + depth])
+            if (ends := (depth >= items.needed[suffix]) & (next_high - next_low < high - low)).any():
+                yield depth, *(values[ends] for values in (suffix, low, next_low, next_high, high))
             going = np.flatnonzero(next_low < next_high)
-            first, last = next_low[going], next_high[going] - 1
-            going = going[(self._stretch[first] != self._stretch[last]) | (self._before[first] != before[going])]
+            first, last, before = next_low[going], next_high[going] - 1, symbols[items.place[suffix[going]] - 1]
+            going = going[(self._stretch[first] != self._stretch[last]) | (self._before[first] != before)]
             suffix, low, high, depth = suffix[going], next_low[going], next_high[going], depth + 1
-        return np.concatenate(found, axis=1)
 
+    def maximal_matches(self, items: _Items, symbols: np.ndarray) -> np.ndarray:
+        """Rows of item suffix, place in the shard and length, for matches that cannot grow in either direction."""
+        found = [np.empty((3, 0), np.int64)]
+        for depth, suffix, low, next_low, next_high, high in self._match_ends(items, symbols):
+            for start, end in ((low, next_low), (next_high, high)):
+                which, places = self._not_after(start, end, symbols[items.place[suffix] - 1])
+                found.append(np.stack([suffix[which], places, np.full_like(places, depth)]))
+        return np.concatenate(found, axis=1)
 
-def _search(items: _Items) -> Column:
-    def search_shard(texts: Texts) -> pa.Array:
-        spans, words, places = _words(texts)
-        symbols = np.zeros(len(places) + len(texts) + 1, np.int32)
-        symbols[places] = pc.index_in(words, items.vocabulary).fill_null(-1).to_numpy() + 1
-        found = _Shard(symbols).maximal_matches(items)
-        suffix, place, length = found[:, np.lexsort(found[[0, 2, 1]])]
-        word = np.searchsorted(places, place)
-        text = place - word - 1
-        matches = struct_of(
-            word=word - spans.offsets[text],
-            length=length,
-            item_id=items.ids.take(items.item[suffix]),
-            item_word=items.word[suffix],
-            start=spans.starts[word] - texts.offsets[text],
-            end=spans.ends[word + length - 1] - texts.offsets[text],
-        )
-        offsets = np.searchsorted(text, np.arange(len(texts) + 1))
-        return struct_of(n_words=np.diff(spans.offsets), matches=lists_of(offsets, matches))
-
-    id_type = from_arrow_type(items.ids.type).simpleString()
-    match = f"word bigint, length bigint, item_id {id_type}, item_word bigint, start bigint, end bigint"
-    return per_text(search_shard, f"n_words bigint, matches array<struct<{match}>>")(whole_text())
+    def longest_matches(self, items: _Items, symbols: np.ndarray) -> np.ndarray:
+        """Such rows for at most one match at each place. Every match lies within one of them."""
+        witness, length = np.zeros((2, len(self._suffixes)), np.int64)
+        for depth, suffix, low, _, _, high in self._match_ends(items, symbols):
+            low, first = np.unique(low, return_index=True)
+            slots = ranges(low, high[first] - low)
+            witness[slots], length[slots] = suffix[first].repeat(high[first] - low), depth
+        return np.stack([witness, self._suffixes, length])[:, length > 0]
+
+    def group_hits(self, items: _Items, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The group and the place of every occurrence of a distinct window."""
+        place, needed = items.place[items.windows], items.needed[items.windows]
+        low, high = np.zeros_like(place), np.full_like(place, len(self._suffixes))
+        for depth in range(needed.max(initial=0)):
+            going = np.flatnonzero((low < high) & (depth < needed))
+            low[going], high[going] = self._narrowed(low[going], high[going], depth, symbols[place[going] + depth])
+        return items.group.repeat(high - low), self._suffixes[ranges(low, high - low)]
+
+
+def _search_shard(blocks: Iterable[_Items], per_item: bool, texts: Texts) -> pa.Array:
+    spans, words, places = _words(texts)
+    numbered = words.dictionary_encode()
+    in_benchmark = reduce(pc.or_, (pc.is_in(numbered.dictionary, items.vocabulary) for items in blocks))
+    known, is_known = numbered.dictionary.filter(in_benchmark), in_benchmark.to_numpy(zero_copy_only=False)
+    symbols = np.zeros(len(places) + len(texts) + 1, np.int32)
+    symbols[places] = (is_known.cumsum() * is_known)[numbered.indices.to_numpy()]
+    shard, first_places = _Shard(symbols), spans.offsets + np.arange(1, len(texts) + 2)
+
+    found, ids, hits = [], [], []
+    for block, items in enumerate(blocks):
+        # The block's words by the shard's numbers. One that the shard lacks matches nothing, like the end of an item.
+        numbers = pc.add(pc.index_in(items.vocabulary, known), 1).fill_null(_ITEM_END).to_numpy()
+        wanted = np.concatenate([[_ITEM_END], numbers, [_ITEM_END]])[items.symbols]
+        suffix, place, length = (shard.maximal_matches if per_item else shard.longest_matches)(items, wanted)
+        found.append([place, length, items.word[suffix]])
+        ids.append(items.ids.take(items.item[suffix]))
+        group, place = shard.group_hits(items, wanted)
+        hits.append([np.searchsorted(first_places, place, "right") - 1, group.astype(np.int64) + (block << 32)])
+
+    place, length, item_word = np.concatenate(found, axis=1)
+    order = np.lexsort((-length, place))
+    if not per_item:
+        order = order[np.diff(np.maximum.accumulate((place + length)[order]), prepend=0) > 0]
+    word, length = np.searchsorted(places, place[order]), length[order]
+    text, numbers = place[order] - word - 1, np.arange(len(texts) + 1)
+    matches = struct_of(
+        word=word - spans.offsets[text],
+        length=length,
+        item_id=pa.concat_arrays(ids).take(order),
+        item_word=item_word[order],
+        start=spans.starts[word] - texts.offsets[text],
+        end=spans.ends[word + length - 1] - texts.offsets[text],
+    )
+    hit_text, group = np.unique(np.concatenate(hits, axis=1), axis=1).copy()
+    return struct_of(
+        n_words=np.diff(spans.offsets),
+        matches=lists_of(np.searchsorted(text, numbers), matches),
+        item_groups=lists_of(np.searchsorted(hit_text, numbers), group),
+    )
 
 
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Items]:
     """The items in blocks of at most ``block_bytes``, or of one longer item. There is always a block."""
     id_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     ids, texts, size = [], [], 0
-    for item_id, text in benchmark.select("item_id", whole_text().cast("binary")).toLocalIterator():
+    in_order = benchmark.select("item_id", whole_text().cast("binary").alias("text")).orderBy("item_id", "text")
+    for item_id, text in in_order.toLocalIterator():
         if ids and size + len(text) > block_bytes:
             yield _Items(pa.array(ids, id_type), pa.array(texts, pa.binary()), window)
             ids, texts, size = [], [], 0
@@ -144,6 +210,39 @@ def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_It
     yield _Items(pa.array(ids, id_type), pa.array(texts, pa.binary()), window)
 
 
+@dataclass(frozen=True)
+class _Benchmark:
+    """All blocks of items. The first travels with the tasks, which read any others from the shared folder in turn."""
+
+    first: _Items
+    paths: list[str]
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, window: int, block_bytes: int) -> "_Benchmark":
+        if window < 1:
+            raise ValueError("A window needs at least one word")
+        blocks = _blocks(benchmark, window, block_bytes)
+        whole = cls(next(blocks), [])
+        for items in blocks:
+            whole.paths.append(f"{scratch_folder(benchmark.sparkSession)}/items")
+            with new_file(whole.paths[-1]) as stream:
+                stream.write(cloudpickle.dumps(items))
+        return whole
+
+    def __iter__(self) -> Iterator[_Items]:
+        yield self.first
+        for system, location in map(locate, self.paths):
+            with system.open_input_stream(location) as stream:
+                yield pickle.loads(stream.read())
+
+    def search(self, per_item: bool) -> Column:
+        """A struct of a document's ``n_words``, ``matches`` and ``item_groups``."""
+        id_type = from_arrow_type(self.first.ids.type).simpleString()
+        match = f"word bigint, length bigint, item_id {id_type}, item_word bigint, start bigint, end bigint"
+        result = f"n_words bigint, matches array<struct<{match}>>, item_groups array<bigint>"
+        return per_text(partial(_search_shard, self, per_item), result)(whole_text())
+
+
 def _sorted_once(matches: Column) -> Column:
     """Sorted and without repeats. ``array_distinct`` would compare all pairs of structs."""
     return let(F.sort_array(matches), lambda all_: F.filter(all_, lambda one, i: ~one.eqNullSafe(F.get(all_, i - 1))))
@@ -170,27 +269,39 @@ def find_benchmark_matches(
 
     Null and empty texts have no words and match nothing, on either side. A null ``item_id`` is an id like any other,
     and a repeated item is reported once. Null ids, repeated rows, other columns and empty tables are treated as
-    ``documents`` describes. Tasks receive the benchmark in blocks of ``block_bytes``; each takes one scan of the
-    corpus.
+    ``documents`` describes. A task holds ``block_bytes`` of the benchmark at a time, and the corpus is read once.
+
+    A passage that many items share gives a match for each of them. ``find_benchmark_passages`` does not.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word")
-    blocks = _blocks(benchmark, window, block_bytes)
-    searched = with_fields(docs, _search(next(blocks)))
-    further = [pinned(keyed(docs, F.explode(_search(block)["matches"]).alias("match"))) for block in blocks]
-    if further:
-        more = reduce(DataFrame.union, further).groupBy(*ROW_KEY).agg(F.collect_set("match").alias("matches"))
-
-        def merged(found: Column) -> Column:
-            return F.struct(F.coalesce(F.concat("matches", found["matches"]), "matches").alias("matches"))
-
-        searched = with_results(searched, more, merged)
-    ordered = searched.withColumn("matches", _sorted_once(F.col("matches")))
+    search = _Benchmark.of(benchmark, window, block_bytes).search(per_item=True)
+    ordered = with_fields(docs, search, ["n_words", "matches"]).withColumn("matches", _sorted_once(F.col("matches")))
     return ordered.withColumn("n_hit", _covered_words(F.col("matches")))
 
 
+def find_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """As ``find_benchmark_matches``, but in rows that grow with documents plus items rather than with their product.
+
+    ``matches`` has only those that lie within no other, each for the smallest item that has it. ``item_groups`` stands
+    for all items that match. The second table gives the ``item_id`` of each member of each ``item_group``.
+    """
+    blocks = _Benchmark.of(benchmark, window, block_bytes)
+
+    def members(block: int, items: _Items) -> DataFrame:
+        rows = docs.sparkSession.createDataFrame(items.members())
+        return (pinned(rows) if block else rows).withColumn("item_group", F.col("item_group") + (block << 32))
+
+    searched = with_fields(docs, blocks.search(per_item=False)).withColumn("n_hit", _covered_words(F.col("matches")))
+    return searched, reduce(DataFrame.union, starmap(members, enumerate(blocks)))
+
+
 def longest_matches(matched: DataFrame) -> DataFrame:
-    """Per benchmark item that was found: how many ``documents`` hold it, and its longest match with its location."""
+    """Per benchmark item that was found: how many ``documents`` hold it, and its longest match with its location.
+
+    This takes the result of ``find_benchmark_matches``. Of equally long matches, the one with the smallest ``doc_id``
+    wins, null before all, and then the one that starts first. Without documents or matches there are no rows.
+    """
     matches = matched.select("doc_id", F.inline("matches"))
     best = F.min(F.struct((-F.col("length")).alias("shortness"), "doc_id", "start", "end", "item_word", "length"))
     per_item = matches.groupBy("item_id").agg(F.count_distinct("doc_id").alias("documents"), best.alias("best"))
@@ -198,5 +309,6 @@ def longest_matches(matched: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows in which ``find_benchmark_matches`` finds nothing, unchanged."""
-    return passing(docs, lambda rows: find_benchmark_matches(rows, benchmark, window).where("n_hit = 0"))
+    """The rows in which ``find_benchmark_matches`` would find nothing, unchanged."""
+    search = _Benchmark.of(benchmark, window, BLOCK_BYTES).search(per_item=False)
+    return passing(docs, lambda rows: with_fields(rows, search).where("size(matches) = 0"))

@@ -10,19 +10,21 @@ A table of documents has a whole-number ``doc_id`` and a string ``text``. Unless
 - An empty table gives an empty result with the same columns.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import default_setting, pinned
+from quayside.session import default_setting, pinned, scratch_folder
 
 LAST_ID = (1 << 63) - 1
 ROW_KEY = ("doc", "version")
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text() -> Column:
     """The text, empty for null."""
@@ -56,11 +58,19 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def pinned_alone(rows: DataFrame) -> DataFrame:
     """As ``pinned``, and have Spark free the shuffle files behind the rows at once instead of at some later time."""
-    with default_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with default_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         # A frame reads the setting when it is made.
         return pinned(rows.select("*"))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """As ``pinned_alone``, but as Parquet, which takes a tenth of the space for columns of small numbers."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+    with default_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        rows.select("*").write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
     """The ``ROW_KEY``, by which ``with_results`` finds a row again, and the given columns."""
     return docs.select(ordered_id().alias("doc"), F.xxhash64(whole_text()).alias("version"), *columns)
@@ -74,11 +84,12 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct as a column, evaluating the struct once."""
+def with_fields(rows: DataFrame, record: Column, fields: Sequence[str] = ()) -> DataFrame:
+    """Add these fields of a struct, or all, as columns, evaluating the struct once."""
     name = free_name(rows, "record")
     holding = rows.withColumn(name, record)
-    return holding.withColumns({field: F.col(name)[field] for field in holding.schema[name].dataType.names}).drop(name)
+    fields = fields or holding.schema[name].dataType.names
+    return holding.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def with_results(docs: DataFrame, results: DataFrame, record: Callable[[Column], Column]) -> DataFrame:

@@ -7,7 +7,7 @@ reported as checksums, so that two runs can be compared without moving the corpu
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.decontamination import find_benchmark_matches
+from quayside.llm.decontamination import find_benchmark_passages
 from quayside.llm.documents import whole_text
 from quayside.llm.language_id import fit_languages, identify_languages
 from quayside.llm.line_dedup import drop_repeated_lines
@@ -69,14 +69,20 @@ NEAREST_VECTORS_SQL = """
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
-    matched = find_benchmark_matches(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window=10)
-    items = F.sort_array(F.array_distinct(F.col("matches.item_id").cast("array<string>")))
-    return matched.select(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    searched, members = find_benchmark_passages(_documents(spark, data_dir), benchmark, window=10)
+    found = pinned(searched.select("doc_id", "n_words", "n_hit", "item_groups"))
+    # Documents with the same groups have the same items, which are therefore listed only once.
+    groups = found.select("item_groups").distinct().withColumn("item_group", F.explode("item_groups"))
+    items = F.sort_array(F.collect_set(F.struct(F.col("item_id").cast("string").alias("id"))))["id"]
+    listed = dimension_join(groups, members, ["item_group"], "inner").groupBy("item_groups")
+    checksums = listed.agg(_size(items).alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("checksum"))
+    return dimension_join(found, pinned(checksums), ["item_groups"]).select(
         "doc_id",
         "n_words",
         "n_hit",
-        _size(items).alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        F.zeroifnull("n_items").alias("n_items"),
+        F.coalesce("checksum", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
 

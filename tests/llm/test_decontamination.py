@@ -6,10 +6,16 @@ from collections import defaultdict
 import pytest
 
 from quayside.llm import queries
-from quayside.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_benchmark_matches, longest_matches
+from quayside.llm.decontamination import (
+    BLOCK_BYTES,
+    drop_contaminated,
+    find_benchmark_matches,
+    find_benchmark_passages,
+    longest_matches,
+)
 from tests.llm import support
 from tests.llm.support import DOCS
-from tests.support import assert_matches_sql, assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -36,6 +42,14 @@ def plain_matches(text, items, window):
     return len(words), sorted(matches), len(hit)
 
 
+def outermost(matches):
+    reached = 0
+    for match in sorted(matches, key=lambda match: (match[0], -match[1])):
+        if match[0] + match[1] > reached:
+            reached = match[0] + match[1]
+            yield match
+
+
 @pytest.mark.parametrize(("window", "block_bytes"), [(10, BLOCK_BYTES), (3, 2000)])
 def test_equals_plain_python(frame, window, block_bytes):
     rows = support.awkward_corpus()
@@ -50,6 +64,23 @@ def test_equals_plain_python(frame, window, block_bytes):
     assert_rows(result.select("doc_id", "n_words", "matches", "n_hit"), expected)
     support.assert_keeps_other_columns(result)
 
+    searched, members = find_benchmark_passages(docs, frame(ITEMS, items), window, block_bytes)
+    condensed = [(doc_id, words, list(outermost(matches)), hit) for doc_id, words, matches, hit in expected]
+    assert_rows(searched.select("doc_id", "n_words", "matches", "n_hit"), condensed)
+    membership = rows_of(members)
+    for text, groups in rows_of(searched.select("text", "item_groups")):
+        matched = {match[2] for match in plain_matches(text, items, window)[1]}
+        assert {item for group, item in membership if group in groups} == matched
+
+
+def test_an_instruction_that_all_items_share_is_reported_once(frame):
+    instruction = "read the question below and answer it in one short sentence please"
+    docs, items = (frame(ddl, [(n, f"{instruction} {ddl[0]}{n}") for n in range(1000)]) for ddl in (DOCS, ITEMS))
+    searched, members = find_benchmark_passages(docs, items)
+    sizes = searched.selectExpr("matches.length", "size(item_groups)", "n_hit")
+    assert_rows(sizes, [([12], 1, 12)] * 1000)
+    assert members.count() == 2000 and drop_contaminated(docs, items).isEmpty()
+
 
 def test_a_match_never_crosses_documents_or_items(frame):
     docs = frame(DOCS, [(1, "x a b"), (2, "c d x"), (3, "c d e f")]).coalesce(1)
@@ -74,6 +105,10 @@ def test_clean_rows_stay_as_they_are_without_a_shuffle(frame):
 def test_empty_tables(frame):
     assert_rows(drop_contaminated(frame(DOCS, [(1, "a")]), frame(ITEMS, [])), [(1, "a")])
     assert_rows(drop_contaminated(frame(DOCS, []), frame(ITEMS, [(1, "a")])), [])
+    assert_rows(longest_matches(find_benchmark_matches(frame(DOCS, []), frame(ITEMS, [(1, "a")]))), [])
+    searched, members = find_benchmark_passages(frame(DOCS, [(1, None)]), frame(ITEMS, []))
+    assert_rows(searched, [(1, None, 0, [], [], 0)])
+    assert_rows(members, [])
 
 
 def test_the_report_equals_its_sql(spark, data_dir):
