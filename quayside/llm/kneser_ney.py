@@ -36,100 +36,99 @@ DEVIATIONS = 2
 OWN_BIGRAM_WEIGHT = 0.1
 
 
-def _count_columns(variants: Sequence[str]) -> list[str]:
+def count_columns(variants: Sequence[str]) -> list[str]:
+    """The names under which a table has its counts."""
     return [f"{variant}_{label}" for variant in variants for label in ("ordinary", "marked")]
 
 
-def _levels(counts: DataFrame, variants: Sequence[str], least_listed: int) -> DataFrame:
-    """The counts by ``kind`` and ``key``: of each word as 'context' and 'continuation', and of each listed 'bigram'."""
-    names = [*_count_columns(variants), "uses"]
-    values = [F.col(name) for name in names]
-    entries = F.stack(
-        F.lit(3),
-        *(F.lit("context"), F.shiftright("key", WORD_BITS), *values),
-        *(F.lit("continuation"), F.col("key") % (1 << WORD_BITS), *[F.least(value, F.lit(1)) for value in values]),
-        *(F.when(F.col("uses") >= least_listed, "bigram"), F.col("key"), *values),
-    )
-    stacked = counts.select(entries.alias("kind", "key", *names)).where("kind IS NOT NULL")
-    return stacked.groupBy("kind", "key").agg(*[F.sum(name).alias(name) for name in names])
-
-
-def _sum_of(kind: str, value: Column) -> Column:
-    return F.sum(F.when(F.col("kind") == kind, value))
+def _own(ordinary: Column, marked: Column, all_ordinary: int | None, all_marked: int | None) -> Column:
+    explained = (ordinary + 1) * (RATE_FACTOR * (all_marked or 1) / (all_ordinary or 1))
+    return F.greatest(marked - explained - DEVIATIONS * F.sqrt(explained) - DISCOUNT, F.lit(0))
 
 
 def _floats(**values: Column) -> Column:
     return F.struct(*[value.cast("float").alias(name) for name, value in values.items()])
 
 
-class _Variant:
-    """The formulas of one variant, over the rows of ``_levels`` and given each count's totals by kind."""
-
-    def __init__(self, name: str, totals: dict[str, dict[str, int]]):
-        names = _count_columns([name])
-        self.name, (self._ordinary, self._marked) = name, map(F.col, names)
-        by_kind = (totals.get(kind, {}) for kind in ("context", "continuation"))
-        tokens, types = ([sums.get(column) or 1 for column in names] for sums in by_kind)
-        self._both, self._marked_types = self._ordinary + self._marked, types[1]
-        self._own_bigrams, own_continuations = self._own(*tokens), self._own(*types)
-        self._shared_bigrams = F.greatest(self._both - self._own_bigrams - DISCOUNT, F.lit(0))
-        self._own_continuations = F.zeroifnull(_sum_of("continuation", own_continuations))
-        self._shared_continuations = F.zeroifnull(_sum_of("continuation", self._both)) - self._own_continuations
-
-    def _own(self, all_ordinary: int, all_marked: int) -> Column:
-        explained = (self._ordinary + 1) * (RATE_FACTOR * all_marked / all_ordinary)
-        return F.greatest(self._marked - explained - DEVIATIONS * F.sqrt(explained) - DISCOUNT, F.lit(0))
-
-    def bigram(self) -> Column:
-        """The discounted counts of a listed bigram."""
-        return _floats(own=self._own_bigrams, shared=self._shared_bigrams).alias(self.name)
-
-    def continuations(self) -> Column:
-        """An aggregate: the own and the shared continuations."""
-        return F.array(self._own_continuations, self._shared_continuations)
-
-    def word(self, all_own: float, all_shared: float, words: int) -> Column:
-        """An aggregate over the rows of a word and of the bigrams that it begins: its weights."""
-        own, shared = (F.zeroifnull(_sum_of("bigram", part)) for part in (self._own_bigrams, self._shared_bigrams))
-        per_own = OWN_BIGRAM_WEIGHT / F.greatest(_sum_of("context", self._marked), F.lit(1))
-        per_shared = 1 / F.greatest(_sum_of("context", self._both) - own, F.lit(1))
+def _sums(**values: Column) -> Column:
+    return F.struct(*[F.sum(value).alias(name) for name, value in values.items()])
+
+
+class Counts:
+    """One variant's counts in a table of n-grams, with their ``own`` and their discounted ``shared`` part."""
+
+    def __init__(self, name: str, totals: Sequence[int | None]):
+        self.name, self.totals, (self.ordinary, self.marked) = name, totals, map(F.col, count_columns([name]))
+        self.both, self.own = self.ordinary + self.marked, _own(self.ordinary, self.marked, *totals)
+        self.shared = F.greatest(self.both - self.own - DISCOUNT, F.lit(0))
+
+    @classmethod
+    def of(cls, table: DataFrame, variants: Sequence[str]) -> list["Counts"]:
+        """Those of all variants, after one scan for their totals."""
+        totals = table.agg(*[F.array(*map(F.sum, count_columns([name]))) for name in variants]).first()
+        return list(map(cls, variants, totals))
+
+    def by_context(self) -> Column:
+        """An aggregate over the n-grams of one context, named after the variant."""
+        return _sums(marked=self.marked, both=self.both, own=self.own, shared=self.shared).alias(self.name)
+
+
+class _WordLevel:
+    """The formulas of one variant, over a row per word that has its sums as a context and as a second word."""
+
+    def __init__(self, counts: Counts):
+        self._counts, self._name = counts, f"{counts.name}_second"
+        self.types = [F.zeroifnull(F.col(self._name)[f"{label}_types"]) for label in ("ordinary", "marked")]
+
+    def by_second_word(self) -> Column:
+        tokens = {"ordinary": self._counts.ordinary, "marked": self._counts.marked}
+        types = {f"{label}_types": F.least(count, F.lit(1)) for label, count in tokens.items()}
+        return _sums(**tokens, **types).alias(self._name)
+
+    def own_continuations(self, all_types: Sequence[int]) -> Column:
+        # A very common word follows nearly every other in both classes, which alone would look like an excess.
+        by_tokens = _own(F.col(self._name)["ordinary"], F.col(self._name)["marked"], *self._counts.totals)
+        return F.least(_own(*self.types, *all_types), by_tokens)
+
+    def weights(self, all_types: Sequence[int], all_own: float, words: int) -> Column:
+        context = F.col(self._counts.name)
+        own, shared = F.zeroifnull(context["own"]), F.zeroifnull(context["shared"])
+        per_own = OWN_BIGRAM_WEIGHT / F.greatest(context["marked"], F.lit(1))
+        per_shared = 1 / F.greatest(context["both"] - own, F.lit(1))
+        continuations, marked_types = self.own_continuations(all_types), all_types[1] or 1
         return _floats(
             per_own=per_own,
             own_freed=1 - own * per_own,
-            own_word=self._own_continuations / self._marked_types,
-            own_word_freed=F.lit(1 - all_own / self._marked_types),
+            own_word=continuations / marked_types,
+            own_word_freed=F.lit(1 - all_own / marked_types),
             per_shared=per_shared,
             shared_freed=1 - shared * per_shared,
-            shared_word=(self._shared_continuations + 1) / (all_shared + words),
-        ).alias(self.name)
+            shared_word=(sum(self.types) - continuations + 1) / (sum(all_types) - all_own + words),
+        ).alias(self._counts.name)
 
 
-def estimate_models(
-    counts: DataFrame, vocabulary: DataFrame, variants: Sequence[str], least_listed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The vocabulary, and the ``key`` and ``uses`` of the listed bigrams, both with a column per variant.
+def estimate_models(counts: DataFrame, vocabulary: DataFrame, variants: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary, and the ``key`` and ``uses`` of every bigram, both with a column per variant.
 
-    The vocabulary has an ``id`` per word. The counts have a row per bigram, with its ``key``, its ``uses`` and its
-    counts ``{variant}_ordinary`` and ``{variant}_marked``. A bigram with fewer uses than ``least_listed`` is not
-    listed: its whole count is handed to the level that it backs off to.
+    The vocabulary has an ``id`` per word. The counts, which are read several times, have a row per bigram with its
+    ``key``, its ``uses`` and the ``count_columns``. No count is left out, however small.
     """
-    levels = pinned_alone(_levels(counts, variants, least_listed))
-    sums = [F.sum(name).alias(name) for name in _count_columns(variants)]
-    totals = {row.kind: row.asDict() for row in levels.groupBy("kind").agg(*sums).collect()}
-    formulas = [_Variant(name, totals) for name in variants]
-    continuations, size = levels.agg(*[each.continuations() for each in formulas]).first(), vocabulary.count()
+    models = Counts.of(counts, variants)
+    levels = list(map(_WordLevel, models))
+    firsts = counts.groupBy(F.shiftright("key", WORD_BITS).alias("id")).agg(*[each.by_context() for each in models])
+    second = (F.col("key") % (1 << WORD_BITS)).alias("id")
+    seconds = counts.groupBy(second).agg(*[level.by_second_word() for level in levels])
+    words = pinned_alone(vocabulary.join(firsts, "id", "left").join(seconds, "id", "left"))
 
-    is_bigram = F.col("kind") == "bigram"
-    word = F.when(is_bigram, F.shiftright("key", WORD_BITS)).otherwise(F.col("key")).alias("id")
-    # A row without counts gives every word its weights, even one that is in no bigram.
-    padded = levels.unionByName(vocabulary.select(F.col("id").alias("key")), allowMissingColumns=True)
-    weights = padded.groupBy(word).agg(*[each.word(*sums, size) for each, sums in zip(formulas, continuations)])
-    bigrams = levels.where(is_bigram).select("key", "uses", *[each.bigram() for each in formulas])
-    return pinned_alone(vocabulary.join(weights, "id")), bigrams
+    size, *all_types = words.agg(F.count("*"), *[F.array(*map(F.sum, level.types)) for level in levels]).first()
+    all_own = words.agg(*[F.sum(level.own_continuations(types)) for level, types in zip(levels, all_types)]).first()
+    weights = [level.weights(types, own, size) for level, types, own in zip(levels, all_types, all_own)]
+    discounted = [_floats(own=each.own, shared=each.shared).alias(each.name) for each in models]
+    return words.select(*vocabulary.columns, *weights), counts.select("key", "uses", *discounted)
 
 
 def telling_bigrams(words: DataFrame, bigrams: DataFrame, variants: Sequence[str]) -> DataFrame:
-    """The listed bigrams on which the ratio of the two models' probabilities depends, in any variant.
+    """The bigrams on which the ratio of the two models' probabilities depends, in any variant.
 
     If the marked class owns neither a bigram nor its second word, both probabilities are multiples of the shared one,
     and the bigram's count cancels. That holds for nearly all of them, so a comparison of the models needs only these.

@@ -1,16 +1,18 @@
 """Scoring toxicity by how much likelier a text is under a model of toxic text than under one of ordinary text.
 
-Spark counts the words and bigrams of all labelled texts, and ``kneser_ney`` turns the counts into the two models. A
-text's margin is the difference of its two log-likelihoods, divided by its length. A logistic curve makes the margin a
+Spark counts the words and bigrams of all labelled texts. ``kneser_ney`` turns the counts into each class's model of
+which word follows which, and ``spelling`` into its model of the letters within words. A text's margin is the difference
+between the classes in the sum of both log-likelihoods, divided by its length. A logistic curve makes the margin a
 probability; it is fitted on margins from models that have not seen the text in question.
 
-A bigram counts once per text, in learning and in scoring, so that repeating a phrase proves nothing.
+In learning, an expression counts once per text, so that one ranting text teaches little. In scoring, every occurrence
+counts.
 
-The models have no fixed size. Scoring needs their words and the few bigrams that do not cancel in the margin. Tasks
-receive the most used of these, and ``lookups`` joins the others to the texts.
+The models have no fixed size. Scoring needs their words, and the few bigrams and spellings that do not cancel in the
+margin. Tasks receive the most used of these, and ``lookups`` joins the others to the texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -18,17 +20,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import list_sums, owners, runs
-from quayside.llm.documents import free_name, pinned_alone, valid_text
+from quayside.llm.arrays import list_sums, offsets_of, owners, ranges, runs
+from quayside.llm.documents import free_name, pinned_alone, stored, valid_text
 from quayside.llm.kneser_ney import WORD_BITS, estimate_models, probabilities, telling_bigrams
 from quayside.llm.lookups import KeyLists, Lookup, known_entries
 from quayside.llm.scripts import Words
+from quayside.llm.spelling import estimate_spelling, spelling_evidence, spelling_keys
 from quayside.llm.texts import Texts, text_portions
 from quayside.session import small_frame
 
+# A word in fewer labelled texts, or with more letters, is told from others by its spelling alone.
+WORD_TEXTS = 5
+WORD_LETTERS = 40
 COMMON_WORDS = 1 << 19
 COMMON_BIGRAMS = 1 << 20
 
@@ -36,14 +42,11 @@ _FOLDS = 4
 # Variant ``n`` lacks fold ``n``, and the last has all.
 _VARIANTS = (*(f"without_{fold}" for fold in range(_FOLDS)), "whole")
 _WHOLE = _VARIANTS[-1]
-# A rarer or longer word stands for all words with its first letters, which pools the forms of one insult.
-_WORD_COUNT = 20
-_WORD_LETTERS = 40
-_STEM_LETTERS = 5
-_BIGRAM_COUNT = 10
-# A stem ends in a mark that no word has. The empty stem is any unknown word, and the empty word a text's edge.
-_STEM_MARK = " "
-_UNKNOWN, _EDGE = _STEM_MARK, ""
+# An example's part is twice its fold plus its label.
+_PARTS = 2 * _FOLDS
+# No word is a space or empty, so these can stand for any word outside the vocabulary and for a text's edge.
+_UNKNOWN, _EDGE = " ", ""
+_CELLS_AT_ONCE = 1 << 21
 _ALWAYS_COMMON = 1 << 62
 _NUMBERING_BUCKETS = 1024
 # Added to every text's length, so that one odd word does not condemn a very short text.
@@ -58,66 +61,69 @@ class ToxicityModel:
 
     words: Lookup
     bigrams: Lookup
+    spellings: Lookup
     intercept: float
     slope: float
 
 
-def _stems(words: pa.LargeStringArray) -> pa.LargeStringArray:
-    mark, nothing = pa.array([_STEM_MARK, ""], words.type)
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), mark, nothing)
-
-
-class _Bigrams(NamedTuple):
-    """Each text's distinct bigrams from edge to edge, as places in a vocabulary and as keys."""
+class _Parsed(NamedTuple):
+    """Each text's bigrams from edge to edge, as places in a vocabulary and as keys, and its words."""
 
     context: np.ndarray
     word: np.ndarray
     keys: np.ndarray
     offsets: np.ndarray
+    words: Words
 
     @classmethod
-    def of(cls, texts: Texts, vocabulary: pa.Table) -> "_Bigrams":
+    def of(cls, texts: Texts, vocabulary: pa.Table) -> "_Parsed":
         words = Words.of(texts)
-        asked = [words.distinct, _stems(words.distinct), pa.array([_UNKNOWN, _EDGE], words.distinct.type)]
-        found = pc.index_in(pa.concat_arrays(asked), vocabulary["key"].cast(words.distinct.type))
-        found = found.fill_null(-1).to_numpy()
-        (whole, stem), (unknown, edge) = np.split(found[:-2], 2), found[-2:]
-        places = np.where(whole >= 0, whole, np.where(stem >= 0, stem, unknown))[words.number]
-
-        offsets, numbers = words.spans.offsets, np.arange(len(texts) + 1)
+        asked = pa.concat_arrays([words.distinct, pa.array([_UNKNOWN, _EDGE], words.distinct.type)])
+        found = pc.index_in(asked, vocabulary["key"].cast(asked.type)).fill_null(-1).to_numpy()
+        known, (unknown, edge) = found[:-2], found[-2:]
+        places, offsets = np.where(known < 0, unknown, known)[words.number], words.spans.offsets
         context, word = np.insert(places, offsets[:-1], edge), np.insert(places, offsets[1:], edge)
-        shape = (len(texts), len(vocabulary), len(vocabulary))
-        triples = np.sort(np.ravel_multi_index((owners(offsets + numbers), context, word), shape))
-        text, context, word = np.unravel_index(triples[runs(triples)[0]], shape)
         ids = vocabulary["id"].to_numpy()
-        return cls(context, word, ids[context] << WORD_BITS | ids[word], np.searchsorted(text, numbers))
+        keys = ids[context] << WORD_BITS | ids[word]
+        return cls(context, word, keys, offsets + np.arange(len(offsets)), words)
 
 
 def _word_keys(texts: Texts) -> list[KeyLists]:
     words = Words.of(texts)
-    return [(keys, words.number, words.spans.offsets) for keys in (words.distinct, _stems(words.distinct))]
+    return [(words.distinct, words.number, words.spans.offsets)]
 
 
 def _bigram_keys(common_words: pa.Table, texts: Texts, rare_words: pa.ListArray) -> list[KeyLists]:
-    found = _Bigrams.of(texts, known_entries(common_words, rare_words))
+    found = _Parsed.of(texts, known_entries(common_words, rare_words))
     return [(pa.array(found.keys), np.arange(len(found.keys)), found.offsets)]
 
 
-def _only(variant: str, *tables: Lookup) -> list[Lookup]:
+def _spelling_keys(texts: Texts) -> list[KeyLists]:
+    words = Words.of(texts)
+    keys, offsets = spelling_keys(words.distinct)
+    sizes = np.diff(offsets)[words.number]
+    return [(pa.array(keys), ranges(offsets[words.number], sizes), offsets_of(sizes)[words.spans.offsets])]
+
+
+def _only(variant: str, tables: Iterable[Lookup]) -> list[Lookup]:
     return [table.drop(*set(_VARIANTS) - {variant}) for table in tables]
 
 
-def _margins(texts: Texts, variant: str, words: pa.Table, bigrams: pa.Table) -> np.ndarray:
+def _margins(texts: Texts, variant: str, words: pa.Table, bigrams: pa.Table, spellings: pa.Table) -> np.ndarray:
     """Each text's toxic minus its ordinary log-likelihood, per bigram and held between -1 and 1."""
-    found = _Bigrams.of(texts, words)
+    found = _Parsed.of(texts, words)
     listed = pc.index_in(pa.array(found.keys), bigrams["key"]).fill_null(-1).to_numpy()
     ordinary, toxic = probabilities(words[variant], bigrams[variant], found.context, found.word, listed)
     evidence = list_sums(np.log(toxic / ordinary), found.offsets, np.float64)
+    spelled = spelling_evidence(found.words.distinct, spellings, variant)
+    evidence += list_sums(spelled[found.words.number], found.words.spans.offsets, np.float64)
     return np.clip(evidence / (np.diff(found.offsets) + _PRIOR_LENGTH), -1, 1)
 
 
-def _with_margin(docs: DataFrame, name: str, variant: str, words: Lookup, bigrams: Lookup) -> DataFrame:
-    common = words.common, bigrams.common
+def _with_margin(
+    docs: DataFrame, name: str, variant: str, words: Lookup, bigrams: Lookup, spellings: Lookup
+) -> DataFrame:
+    common = words.common, bigrams.common, spellings.common
 
     def on_batch(values: pa.Array, *fetched: pa.Array) -> pa.Array:
         margins = [
@@ -126,31 +132,51 @@ def _with_margin(docs: DataFrame, name: str, variant: str, words: Lookup, bigram
         ]
         return pa.array(np.concatenate(margins))
 
-    rare_words, rare_bigrams = free_name(docs, "rare_words"), free_name(docs, "rare_bigrams")
-    docs = words.fetch(docs, rare_words, _word_keys)
-    docs = bigrams.fetch(docs, rare_bigrams, partial(_bigram_keys, words.common), rare_words)
+    rare = [free_name(docs, f"rare_{kind}") for kind in ("words", "bigrams", "spellings")]
+    docs = words.fetch(docs, rare[0], _word_keys)
+    docs = bigrams.fetch(docs, rare[1], partial(_bigram_keys, words.common), rare[0])
+    docs = spellings.fetch(docs, rare[2], _spelling_keys)
     # Declared non-deterministic only to keep Spark from running it a second time for a filter on its result.
     margin = F.arrow_udf(on_batch, "double").asNondeterministic()
-    return docs.withColumn(name, margin(valid_text(), rare_words, rare_bigrams)).drop(rare_words, rare_bigrams)
+    return docs.withColumn(name, margin(valid_text(), *rare)).drop(*rare)
 
 
-def _learn_vocabulary(examples: DataFrame) -> DataFrame:
-    """The ``key``, ``uses`` and ``id`` of every stem, and of every word that stands for itself."""
+def _cells(items: np.ndarray, offsets: np.ndarray, parts: pa.Array) -> np.ndarray:
+    """``item * _PARTS + part``, once for each text that has the item."""
+    pairs = np.sort(items.astype(np.int64) * len(parts) + owners(offsets))
+    item, text = np.divmod(pairs[runs(pairs)[0]], len(parts))
+    return item * _PARTS + parts.to_numpy()[text]
+
+
+def _counts(part: Column) -> list[Column]:
+    """Aggregates of ``texts``: the ``uses`` in all, and the count columns of each variant."""
+    by_part = [F.sum(F.when(part == number, F.col("texts")).otherwise(0)) for number in range(_PARTS)]
+    return [sum(by_part).alias("uses")] + [
+        sum(by_part[2 * fold + label] for fold in range(_FOLDS) if fold != left_out).alias(f"{variant}_{name}")
+        for left_out, variant in enumerate(_VARIANTS)
+        for label, name in enumerate(("ordinary", "marked"))
+    ]
+
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(examples: DataFrame) -> DataFrame:
+    """In how many texts of each variant and class each word, as ``key``, occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_portions(batch["text"]):
+            for rows, texts in text_portions(batch["text"]):
                 words = Words.of(texts)
-                yield pa.record_batch({"key": words.distinct.cast(pa.string()), "uses": np.bincount(words.number)})
+                cells, counts = np.unique_counts(_cells(words.number, words.spans.offsets, batch["part"][rows]))
+                key = words.distinct.take(cells // _PARTS).cast(pa.string())
+                yield pa.record_batch({"key": key, "part": cells % _PARTS, "texts": counts})
+
+    counted = examples.mapInArrow(count, "key string, part bigint, texts bigint")
+    return stored(counted.groupBy("key").agg(*_counts(F.col("part"))))
 
-    uses = F.sum("uses").alias("uses")
-    words = examples.mapInArrow(count_words, "key string, uses bigint").groupBy("key").agg(uses)
-    whole = F.when((F.col("uses") >= _WORD_COUNT) & (F.length("key") <= _WORD_LETTERS), F.col("key"))
-    stem = F.concat(F.left("key", F.lit(_STEM_LETTERS)), F.lit(_STEM_MARK))
-    keys = words.select(F.explode(F.array_compact(F.array(whole, stem))).alias("key"), "uses").groupBy("key").agg(uses)
-    special = [(_UNKNOWN, _ALWAYS_COMMON), (_EDGE, _ALWAYS_COMMON)]
-    keys = keys.union(small_frame(examples.sparkSession, special, "key string, uses bigint"))
 
+def _numbered(words: DataFrame) -> DataFrame:
+    """The ``key``, ``uses`` and ``id`` of the words, of the unknown word and of the edge."""
+    special = [(_UNKNOWN, _ALWAYS_COMMON), (_EDGE, _ALWAYS_COMMON)]
+    keys = words.select("key", "uses").union(small_frame(words.sparkSession, special, "key string, uses bigint"))
     bucket = F.pmod(F.xxhash64("key"), F.lit(_NUMBERING_BUCKETS))
     number = F.row_number().over(Window.partitionBy(bucket).orderBy("key")).cast("bigint") * _NUMBERING_BUCKETS + bucket
     checked = F.when(F.col("id") < 1 << WORD_BITS, F.col("id")).otherwise(F.raise_error("Too many distinct words"))
@@ -159,33 +185,35 @@ def _learn_vocabulary(examples: DataFrame) -> DataFrame:
 
 def _count_bigrams(examples: DataFrame, vocabulary: Lookup) -> DataFrame:
     """In how many texts of each variant and class each bigram occurs, as ``estimate_models`` takes it."""
-    common, parts = vocabulary.common, 2 * _FOLDS
+    common = vocabulary.common
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held = [np.empty(0, np.int64)]
         for batch in batches:
             for rows, texts in text_portions(batch["text"]):
-                found = _Bigrams.of(texts, known_entries(common, batch["rare_words"][rows]))
-                part = batch["part"][rows].to_numpy()[owners(found.offsets)]
-                cells, counts = np.unique(found.keys * parts + part, return_counts=True)
-                yield pa.record_batch({"cell": cells, "texts": counts})
+                found = _Parsed.of(texts, known_entries(common, batch["rare_words"][rows]))
+                numbered = pa.array(found.keys).dictionary_encode()
+                cells = _cells(numbered.indices.to_numpy(), found.offsets, batch["part"][rows])
+                held.append(numbered.dictionary.to_numpy()[cells // _PARTS] * _PARTS + cells % _PARTS)
+                if sum(map(len, held)) >= _CELLS_AT_ONCE:
+                    yield np.concatenate(held)
+                    del held[1:]
+        yield np.concatenate(held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in list_cells(batches):
+            yield pa.record_batch(list(np.unique_counts(cells)), ["cell", "texts"])
 
-    key = F.expr(f"cell div {parts}")
+    key = F.expr(f"cell div {_PARTS}")
     counted = vocabulary.fetch(examples, "rare_words", _word_keys).mapInArrow(count, "cell bigint, texts bigint")
-    by_part = [F.expr(f"sum(if(cell % {parts} = {part}, texts, 0)) AS part_{part}") for part in range(parts)]
     # The tasks have added up their counts already, and most bigrams are too rare for Spark to gain by doing it again.
-    table = counted.repartition(key).groupBy(key.alias("key")).agg(*by_part)
-    counts = {
-        f"{variant}_{name}": sum(F.col(f"part_{2 * fold + label}") for fold in range(_FOLDS) if fold != left_out)
-        for left_out, variant in enumerate(_VARIANTS)
-        for label, name in enumerate(("ordinary", "marked"))
-    }
-    return table.withColumns(counts).select("key", F.expr("whole_ordinary + whole_marked AS uses"), *counts)
+    return stored(counted.repartition(key).groupBy(key.alias("key")).agg(*_counts(F.col("cell") % _PARTS)))
 
 
-def _calibrate(examples: DataFrame, words: Lookup, bigrams: Lookup) -> list[float]:
+def _calibrate(examples: DataFrame, tables: list[Lookup]) -> list[float]:
     """The intercept and slope of the logistic curve, by Newton's method on a histogram of unseen texts' margins."""
     folds = [
-        _with_margin(examples.where(f"part div 2 = {fold}"), "margin", variant, *_only(variant, words, bigrams))
+        _with_margin(examples.where(f"part div 2 = {fold}"), "margin", variant, *_only(variant, tables))
         for fold, variant in enumerate(_VARIANTS[:_FOLDS])
     ]
     unseen = reduce(DataFrame.union, folds)
@@ -207,14 +235,18 @@ def _calibrate(examples: DataFrame, words: Lookup, bigrams: Lookup) -> list[floa
 
 
 def fit_toxicity(
-    labelled: DataFrame, common_words: int = COMMON_WORDS, common_bigrams: int = COMMON_BIGRAMS
+    labelled: DataFrame,
+    common_words: int = COMMON_WORDS,
+    common_bigrams: int = COMMON_BIGRAMS,
+    word_texts: int = WORD_TEXTS,
 ) -> ToxicityModel:
     """Learn from all rows of ``text`` and ``toxic``, which is 0 or 1. Rows with any other label, or null, are ignored.
 
-    Nothing is sampled, and the model grows with the examples. At most ``common_words`` of its words and stems and
-    ``common_bigrams`` of its bigrams pass through the driver to the tasks; these numbers change the plan only, never a
-    score. Repeated rows count each time, and a null text is empty. Without examples of both classes every text gets
-    about the share of toxic examples, and 0.5 if there are none at all.
+    Nothing is sampled or left out, and the model grows with the examples. Every word is modelled by all its letters. In
+    bigrams, those with over 40 letters or in fewer than ``word_texts`` texts are one unknown word. At most
+    ``common_words`` words and ``common_bigrams`` each of bigrams and spellings pass through the driver to the tasks;
+    these two numbers change the plan only, never a score. Repeated rows count each time, and a null text is empty.
+    Without examples of both classes every text gets about the share of toxic examples, and 0.5 if there are none.
     """
     if common_words < 2:
         raise ValueError("common_words must be at least 2")
@@ -223,12 +255,14 @@ def fit_toxicity(
     columns = F.monotonically_increasing_id().alias("doc_id"), valid_text().alias("text"), part.alias("part")
     examples = pinned_alone(labelled.where(F.col("toxic").cast("int").isin(0, 1)).select(*columns))
 
-    vocabulary = _learn_vocabulary(examples)
+    counted = _count_words(examples)
+    vocabulary = _numbered(counted.where((F.col("uses") >= word_texts) & (F.length("key") <= WORD_LETTERS)))
+    spellings = estimate_spelling(counted, _VARIANTS, word_texts)
     counts = _count_bigrams(examples, Lookup.of(vocabulary, common_words))
-    word_table, bigram_table = estimate_models(counts, vocabulary, _VARIANTS, _BIGRAM_COUNT)
-    telling = telling_bigrams(word_table, bigram_table, _VARIANTS)
-    words, bigrams = Lookup.of(word_table, common_words), Lookup.of(telling, common_bigrams)
-    return ToxicityModel(*_only(_WHOLE, words, bigrams), *_calibrate(examples, words, bigrams))
+    words, bigrams = estimate_models(counts, vocabulary, _VARIANTS)
+    telling = telling_bigrams(words, bigrams, _VARIANTS)
+    tables = [Lookup.of(words, common_words), Lookup.of(telling, common_bigrams), Lookup.of(spellings, common_bigrams)]
+    return ToxicityModel(*_only(_WHOLE, tables), *_calibrate(examples, tables))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -237,6 +271,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without a word, such as a null or empty one, gets 0. Null ids, repeated rows, other columns and empty tables
     are treated as ``documents`` describes. There is no shuffle unless the model has rare entries to join.
     """
-    scored = _with_margin(docs, "toxicity", _WHOLE, model.words, model.bigrams)
+    scored = _with_margin(docs, "toxicity", _WHOLE, model.words, model.bigrams, model.spellings)
     probability = (1 + F.tanh((model.intercept + model.slope * F.col("toxicity")) / 2)) / 2
     return scored.withColumn("toxicity", F.when(valid_text().rlike(r"\p{L}"), probability).otherwise(0.0))

@@ -1,10 +1,16 @@
 """The class models as probability distributions, and toxicity scores on texts that the models have not seen."""
 
+import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+import xxhash
 
 from quayside.llm import queries
 from quayside.llm.kneser_ney import DISCOUNT, WORD_BITS, estimate_models, probabilities, telling_bigrams
@@ -38,13 +44,13 @@ def model(labelled):
     return fit_toxicity(labelled)
 
 
-def models_of(frame, counts, least_listed):
+def models_of(frame, counts):
     """From counts by class, context and word: the tables of words and of bigrams."""
     size = counts.shape[1]
     context, word = np.divmod(np.arange(size * size), size)
     rows = np.stack([context << WORD_BITS | word, counts.sum(axis=0).ravel(), *counts.reshape(2, -1)], axis=1).tolist()
     table = frame("key bigint, uses bigint, only_ordinary bigint, only_marked bigint", rows)
-    return estimate_models(table, frame("id bigint", [(number,) for number in range(size)]), ["only"], least_listed)
+    return estimate_models(table, frame("id bigint", [(number,) for number in range(size)]), ["only"])
 
 
 def probability_tables(words, bigrams):
@@ -55,11 +61,10 @@ def probability_tables(words, bigrams):
     return np.reshape(probabilities(words["only"], bigrams["only"], context, word, listed), (2, len(words), -1))
 
 
-@pytest.mark.parametrize("least_listed", [1, 4])
-def test_both_models_are_distributions(frame, least_listed):
+def test_both_models_are_distributions(frame):
     counts = np.random.default_rng(0).poisson([[[2.0]], [[0.2]]], (2, 40, 40))
     counts[:, :, 7], counts[:, 9, :] = [[0], [30]], 0
-    ordinary, marked = probability_tables(*models_of(frame, counts, least_listed))
+    ordinary, marked = probability_tables(*models_of(frame, counts))
     assert np.allclose(ordinary.sum(axis=1), 1, atol=1e-5) and np.allclose(marked.sum(axis=1), 1, atol=1e-5)
     assert ordinary.min() > 0 and (marked[:, 7] > 2 * ordinary[:, 7]).all()
 
@@ -68,19 +73,117 @@ def test_the_shared_model_is_interpolated_kneser_ney(frame):
     counts = np.array([[[5, 0, 1], [2, 0, 0], [1, 3, 0]], np.zeros((3, 3), int)])
     freed, continuations = 2 * DISCOUNT / 6, np.array([3 + 1, 1 + 1, 1 + 1]) / 8
     expected = np.array([5 - DISCOUNT, 0, 1 - DISCOUNT]) / 6 + freed * continuations
-    assert np.allclose(probability_tables(*models_of(frame, counts, 0))[:, 0], expected)
+    assert np.allclose(probability_tables(*models_of(frame, counts))[:, 0], expected)
 
 
 def test_few_bigrams_give_the_same_ratios_as_all(frame, either_join):
     counts = np.random.default_rng(0).poisson([[[2.0]], [[0.2]]], (2, 40, 40))
     counts[1, :, 7], counts[0, :30, 7], counts[1, 3, 5] = 30, 0, 200
-    words, bigrams = models_of(frame, counts, 1)
+    words, bigrams = models_of(frame, counts)
     telling = telling_bigrams(words, bigrams, ["only"])
     assert_rows(telling.select("key"), [(3 << WORD_BITS | 5,), *[(context << WORD_BITS | 7,) for context in range(40)]])
     whole, few = (np.divide(*probability_tables(words, listed)) for listed in (bigrams, telling))
     assert bigrams.count() > 1000 and np.allclose(few, whole, rtol=1e-6)
 
 
+def plain_owned(counts):
+    rate = 3 * counts[1].total() / counts[0].total()
+    explained = {key: (counts[0][key] + 1) * rate for key in counts[1]}
+    return +Counter({key: counts[1][key] - usual - 2 * usual**0.5 - 0.75 for key, usual in explained.items()})
+
+
+def summed(counts, side):
+    sums = Counter()
+    for pair, count in counts.items():
+        sums[pair[side]] += count
+    return sums
+
+
+def plain_log_ratio(counts, symbols, of_words):
+    """The toxic model's lead as a function of (context, symbol), from the ordinary and toxic counts of such pairs."""
+    types, own = [Counter(symbol for _, symbol in seen) for seen in counts], plain_owned(counts)
+    shared = counts[0] + counts[1] - own if of_words else counts[0]
+    discounted = Counter({pair: max(count - 0.75, 0) for pair, count in shared.items()})
+    own_symbols = plain_owned(types) & plain_owned([summed(seen, 1) for seen in counts]) if of_words else Counter()
+    continuations = types[0] + types[1] - own_symbols
+    by_context = [summed(each, 0) for each in (counts[1], own, shared, discounted)]
+    all_continuations, all_toxic, all_own = continuations.total() + symbols, types[1].total(), own_symbols.total()
+
+    def log_ratio(pair):
+        toxic, owned, total, kept = (sums[pair[0]] for sums in by_context)
+        total, per_own = max(total, 1), (0.1 if of_words else 0.25) / max(toxic, 1)
+        ordinary = (discounted[pair] + (total - kept) * (continuations[pair[1]] + 1) / all_continuations) / total
+        lower = (own_symbols[pair[1]] + (all_toxic - all_own) * ordinary) / all_toxic
+        return math.log((own[pair] * per_own + (1 - owned * per_own) * lower) / ordinary)
+
+    return log_ratio
+
+
+def words_of(text):
+    return re.findall(r"[^\W\d_]+", text.lower())
+
+
+def plain_margins(examples, uses, texts):
+    def bigrams(text):
+        return list(pairwise(["", *[word if uses[word] >= 5 else "?" for word in words_of(text)], ""]))
+
+    def letters(word):
+        spelled = f"      {word} ".encode()
+        return [(spelled[end - 6 : end], spelled[end]) for end in range(6, len(spelled))]
+
+    of_words, of_letters = [Counter(), Counter()], [Counter(), Counter()]
+    for text, label in examples:
+        of_words[label].update(set(bigrams(text)))
+        for word in set(words_of(text)):
+            for pair in letters(word):
+                of_letters[label][pair] += min(1, 5 / uses[word])
+    by_word = plain_log_ratio(of_words, sum(texts >= 5 for texts in uses.values()) + 2, of_words=True)
+    by_letter = plain_log_ratio(of_letters, 256, of_words=False)
+    for text in texts:
+        spelled = [pair for word in words_of(text) for pair in letters(word)]
+        evidence = sum(map(by_word, bigrams(text))) + sum(map(by_letter, spelled))
+        yield np.clip(evidence / (len(words_of(text)) + 21), -1, 1)
+
+
+def test_fitting_and_scoring_equal_plain_python(frame, labelled, model):
+    examples = [(text or "", label) for text, label in rows_of(labelled.select("text", "toxic")) if label in (0, 1)]
+    uses = Counter(word for text, _ in examples for word in set(words_of(text)))
+    chance = random.Random(3)
+    texts = [insulting(chance, words) for words in range(30, 900, 30)] + ["qaa qab qac", "ka qjh", "lo " * 9 + "x" * 99]
+    margins = np.array(list(plain_margins(examples, uses, texts)))
+    scores = score_toxicity(frame(DOCS, list(enumerate(texts))), replace(model, intercept=0, slope=1)).toArrow()
+    assert scores["toxicity"].to_numpy() == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-6)
+
+    gradient = np.array([0, -1e-4 * model.slope]) + [0.5 - 1 / (1 + math.exp(-model.intercept)), 0]
+    for fold in range(4):
+        unseen = [example for example in examples if xxhash.xxh64_intdigest(example[0].encode(), 42) % 4 == fold]
+        others = [example for example in examples if example not in unseen]
+        for (_, label), margin in zip(unseen, plain_margins(others, uses, [text for text, _ in unseen])):
+            inputs = np.array([1, round(margin, 3)])
+            gradient += (label - 1 / (1 + math.exp(-inputs @ [model.intercept, model.slope]))) * inputs
+    assert gradient == pytest.approx([0, 0], abs=1e-5)
+
+
+def test_every_occurrence_counts(frame, model):
+    clean = support.prose(random.Random(4), 450)
+    docs = frame(DOCS, [(times, clean + " grubwort" * times) for times in (2, 5, 5000)])
+    few, some, many = score_toxicity(docs, model).toArrow()["toxicity"].to_pylist()
+    assert few < some < many and few < 0.7 < many
+
+
+def test_a_rare_word_is_read_to_its_end(frame):
+    chance = random.Random(5)
+
+    def text(root):
+        return " ".join([support.prose(chance, 30), *[support.prose(chance, 2).replace(" ", root) for _ in range(3)]])
+
+    model = fit_toxicity(frame(LABELLED, [(text("snarfle" * (n % 8 == 0)), int(n % 8 == 0)) for n in range(320)]))
+    words = ["quixotically", "quixoticallysnarfle", "x" * 60 + "snarfle", "snarfquixotically"]
+    scores = score_toxicity(frame(DOCS, [(0, f"ka {word} lo") for word in words]), model).toArrow()["toxicity"]
+    plain, at_the_end, after_many_letters, same_beginning = scores.to_pylist()
+    assert min(at_the_end, after_many_letters) > 5 * plain and same_beginning == pytest.approx(plain)
+
+
 def test_unseen_texts_are_told_apart_to_their_end(frame, model):
     chance = random.Random(1)
     toxic = [insulting(chance, 60).upper(), insulting(chance, 60).replace("snarfle", "snarflings")]
@@ -110,6 +213,7 @@ def test_a_model_too_large_for_the_tasks_gives_the_same_scores(
 
     chance = random.Random(2)
     rows = support.awkward_corpus() + [(100 + words, insulting(chance, words)) for words in range(30, 600, 30)]
+    rows.append((99, "ka qjh qib qha"))
     docs = support.with_clashing_columns(frame(DOCS, rows))
     expected, found = (score_toxicity(docs, each).orderBy("doc_id", "text").collect() for each in (model, split))
     assert [row[:-1] for row in found] == [row[:-1] for row in expected]
