@@ -25,7 +25,8 @@ _QUERIES_AT_ONCE = 128
 _INTEGER_TYPES = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
 # Doubles, for which matrix products are fast, hold whole numbers exactly up to here.
 _EXACT_IN_DOUBLE = 1 << 53
-_LARGEST_SCORE = 1 << 61
+# A score beyond 64 bits is held at one of these, which keeps its place in the order.
+_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
 def quantised(vector: Column, scale: float = 64) -> Column:
@@ -34,28 +35,49 @@ def quantised(vector: Column, scale: float = 64) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pa.ListArray, width: int, dtype: type) -> np.ndarray:
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), width), dtype)
+    matrix = np.zeros((len(sizes), width), np.int64)
     matrix.ravel()[ranges(np.arange(len(sizes)) * width, sizes)] = vectors.flatten().to_numpy()
     return matrix
 
 
+class _Candidates:
+    """A block of candidates. Products are taken in doubles, and again exactly for the few that may not fit those."""
+
+    def __init__(self, matrix: np.ndarray):
+        self._whole, self._doubles = matrix, matrix.astype(np.float64)
+        self._norms = np.linalg.norm(self._doubles, axis=1)
+
+    def scores(self, queries: np.ndarray) -> np.ndarray:
+        products, norms = queries.astype(np.float64) @ self._doubles.T, np.linalg.norm(queries, axis=1) * (1 + 1e-9)
+        large = np.flatnonzero(norms * self._norms.max() >= _EXACT_IN_DOUBLE)
+        products[large] = products[large].clip(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE)
+        scores = products.astype(np.int64)
+        for row in large:
+            inexact, huge = (norms[row] * self._norms >= limit for limit in (_EXACT_IN_DOUBLE, _HIGHEST))
+            scores[row, inexact] = self._whole[inexact] @ queries[row]
+            scores[row, huge] = (self._whole[huge].astype(object) @ queries[row].astype(object)).clip(_LOWEST, _HIGHEST)
+        return scores
+
+
 def _scored(
-    batches: Iterator[pa.RecordBatch], width: int, dtype: type, skip_own_id: bool
-) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
-    """Some queries, some candidate ids in order, and how far each score lies above the low end of its query's range."""
+    batches: Iterator[pa.RecordBatch], bin_bits: int, bins: int, width: int, skip_own_id: bool
+) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some queries, some candidate ids in order, the scores, and their bins: -1 below the range and ``bins`` above."""
     for batch in batches:
         for query_block, candidate_block in zip(batch["queries"], batch["candidates"]):
             ids = candidate_block.values.field("id").to_numpy()
-            candidates = _matrix(candidate_block.values.field("vector"), width, dtype)
+            candidates = _Candidates(_matrix(candidate_block.values.field("vector"), width))
             for start in range(0, len(query_block), _QUERIES_AT_ONCE):
                 queries = query_block.values[start : start + _QUERIES_AT_ONCE]
-                heights = (_matrix(queries.field("vector"), width, dtype) @ candidates.T).astype(np.int64)
-                heights -= queries.field("low").to_numpy()[:, None]
+                scores = candidates.scores(_matrix(queries.field("vector"), width))
+                first = queries.field("low").to_numpy()[:, None] >> bin_bits
+                below, above = np.maximum(first, _LOWEST + 1) - 1, np.minimum(first, _HIGHEST - bins) + bins
+                heights = (scores >> bin_bits).clip(below, above) - first
                 if skip_own_id:
                     heights[queries.field("id").to_numpy()[:, None] == ids] = -1
-                yield queries, ids, heights
+                yield queries, ids, scores, heights
 
 
 def _for_queries(queries: pa.StructArray, rows: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -64,9 +86,9 @@ def _for_queries(queries: pa.StructArray, rows: np.ndarray, **columns: np.ndarra
 
 def _histograms(score, range_bits: int, bin_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bins = 1 << range_bits - bin_bits
-    for queries, _, heights in score(batches):
+    for queries, _, _, heights in score(batches, bin_bits, bins):
         # Two more bins take what lies below and above the range.
-        slots = np.clip(heights >> bin_bits, -1, bins) + (np.arange(len(queries)) * (bins + 2) + 1)[:, None]
+        slots = heights + (np.arange(len(queries)) * (bins + 2) + 1)[:, None]
         counts = np.bincount(slots.ravel(), minlength=len(queries) * (bins + 2)).reshape(-1, bins + 2)[:, 1:-1]
         above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         # A bin with enough scores above it in this block alone cannot hold the k-th value.
@@ -75,12 +97,11 @@ def _histograms(score, range_bits: int, bin_bits: int, batches: Iterator[pa.Reco
 
 
 def _winners(score, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for queries, ids, heights in score(batches):
+    for queries, ids, scores, heights in score(batches, bin_bits=0, bins=1):
         ties = heights == 0
         first_ties = ties & (ties.cumsum(axis=1, dtype=np.int32) <= queries.field("wanted").to_numpy()[:, None])
         rows, columns = np.nonzero((heights > 0) | first_ties)
-        scores = heights[rows, columns] + queries.field("low").to_numpy()[rows]
-        yield _for_queries(queries, rows, vec_id=ids[columns], score=scores)
+        yield _for_queries(queries, rows, vec_id=ids[columns], score=scores[rows, columns])
 
 
 def _narrowed(queries: DataFrame, histograms: DataFrame, bin_bits: int) -> DataFrame:
@@ -89,7 +110,8 @@ def _narrowed(queries: DataFrame, histograms: DataFrame, bin_bits: int) -> DataF
     above = F.sum("scores").over(Window.partitionBy("id", "version").orderBy(F.desc("bin"))) - F.col("scores")
     bins = totals.withColumn("above", above).groupBy("id", "version").agg(F.collect_list(F.struct("bin", "above")))
     chosen = F.array_min(F.filter("bins", lambda one: one["above"] < F.col("wanted")))
-    moved = {"low": F.col("low") + F.shiftleft(chosen["bin"], bin_bits), "wanted": F.col("wanted") - chosen["above"]}
+    low = F.shiftleft(F.shiftright("low", bin_bits) + chosen["bin"], bin_bits)
+    moved = {"low": low, "wanted": F.col("wanted") - chosen["above"]}
     return queries.join(bins.toDF("id", "version", "bins"), ["id", "version"]).withColumns(moved).drop("bins")
 
 
@@ -121,17 +143,15 @@ def top_k_search(
     go to the smaller id, and a query with fewer than ``k`` candidates gets them all. With ``skip_own_id``, a query does
     not find rows that have its id. Rows with a null id, vector or component take no part. A shorter vector is filled up
     with zeros, so an empty one scores 0. A repeated query is answered once, and a repeated candidate counts each time.
-    If either table is empty, so is the result. Scores that could exceed 61 bits are an error.
+    If either table is empty, so is the result. Vectors may be of any size; it is an error only if a score that is to be
+    returned does not lie strictly within 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, query_count, query_width, query_norm = _measured(_usable(queries))
     candidates, candidate_count, candidate_width, candidate_norm = _measured(_usable(candidates))
     bound = ceil(query_norm * candidate_norm * (1 + 1e-9)) + 1
-    if bound >= _LARGEST_SCORE:
-        raise ValueError("The vectors are too large for exact scores; quantise them with a smaller scale")
-    dtype = np.float64 if bound < _EXACT_IN_DOUBLE else np.int64
-    score = partial(_scored, width=max(query_width, candidate_width), dtype=dtype, skip_own_id=skip_own_id)
+    score = partial(_scored, width=max(query_width, candidate_width), skip_own_id=skip_own_id)
 
     rows, columns = (max(1, ceil(count / block_vectors)) for count in (query_count, candidate_count))
     candidate_blocks = pinned(_in_blocks(candidates, columns))
@@ -145,8 +165,9 @@ def top_k_search(
         right = candidate_blocks.select(F.explode(down).alias("tile"), F.col("vectors").alias("candidates"))
         return left.repartition(tasks, "tile").join(right.repartition(tasks, "tile").hint("merge"), "tile")
 
-    start = {"version": F.xxhash64("vector"), "low": F.lit(-bound).cast("bigint"), "wanted": F.lit(k).cast("bigint")}
-    asking, range_bits = queries.distinct().withColumns(start), (2 * bound).bit_length()
+    range_bits = min(64, bound.bit_length() + 1)
+    low, wanted = (F.lit(value).cast("bigint") for value in (-1 << range_bits - 1, k))
+    asking = queries.distinct().withColumns({"version": F.xxhash64("vector"), "low": low, "wanted": wanted})
     while range_bits:
         bin_bits = max(0, range_bits - _BITS_PER_PASS)
         count = partial(_histograms, score, range_bits, bin_bits)
@@ -155,4 +176,7 @@ def top_k_search(
 
     found = tiles(asking).mapInArrow(partial(_winners, score), "id bigint, version bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("id", "version").orderBy(F.desc("score"), "vec_id"))
-    return found.select(F.col("id").alias("query_id"), rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select(F.col("id").alias("query_id"), rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    if bound >= _HIGHEST and (best := pinned(best)).where(F.col("score").isin(_LOWEST, _HIGHEST)).first():
+        raise ValueError("The vectors are too large for exact scores; quantise them with a smaller scale")
+    return best

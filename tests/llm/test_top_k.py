@@ -48,6 +48,13 @@ def test_nothing_to_find(frame, asking, candidates):
     assert_rows(top_k_search(frame(VECTORS, asking), frame(VECTORS, candidates), 3), [])
 
 
+@pytest.mark.parametrize("outliers", [[[64 * 30_000_000, 0]], [[2**55, 2**55], [2**55, -(2**55)], [1 - 2**56, 3]]])
+def test_large_vectors_are_answered_exactly(frame, outliers):
+    chance = random.Random(0)
+    rows = list(enumerate(outliers + [[chance.randint(-64, 64), chance.randint(-64, 64)] for _ in range(60)]))
+    assert_rows(top_k_search(frame(VECTORS, rows[:5]), frame(VECTORS, rows), 40), plain_top_k(rows[:5], rows, 40))
+
+
 def test_scores_that_could_overflow_are_refused(frame):
     huge = frame(VECTORS, [(1, [1 << 40]), (2, [1 << 40])])
     with pytest.raises(ValueError, match="too large"):
