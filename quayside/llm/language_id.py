@@ -20,10 +20,9 @@ from quayside.llm.scripts import SCRIPTS, Words
 from quayside.llm.texts import PORTION_BYTES, Texts, per_text, text_portions
 
 UNDETERMINED = "und"
+BUCKET_BITS = 18
 
 _ORDERS = 4
-_MOST_BUCKET_BITS = 18
-_MODEL_CELLS = 1 << 23
 _SMOOTHING = 0.01
 _LEAST_SCRIPT_SHARE = 0.01
 # Scores are whole numbers of sixteenths of a nat, and one word counts against a language by six nats at most.
@@ -91,7 +90,7 @@ def viterbi_spans(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> tupl
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What ``fit_languages`` has learned, with a row per language, the commonest first. It takes 32 MB at most."""
+    """What ``fit_languages`` has learned, with a row per language, the commonest first."""
 
     languages: list[str]
     uses_script: np.ndarray
@@ -120,7 +119,8 @@ class LanguageModel:
         size, cell = list_sums(ends - starts, bounds), owners(span_offsets) * count + language
         sizes, sure = (np.bincount(cell, by, len(texts) * count).reshape(-1, count) for by in (size, size * confidence))
         main, names = sizes.argmax(axis=1), pa.array([*self.languages, UNDETERMINED])
-        spans = struct_of(start=starts[first], end=ends[bounds[1:] - 1], language=names.take(language))
+        base = texts.offsets[owners(span_offsets)]
+        spans = struct_of(start=starts[first] - base, end=ends[bounds[1:] - 1] - base, language=names.take(language))
         return struct_of(
             language=names.take(np.where(sizes.any(axis=1), main, count)),
             language_score=sure[np.arange(len(texts)), main] / np.maximum(sizes.sum(axis=1), 1),
@@ -133,16 +133,16 @@ def _portion_bytes(languages: int) -> int:
     return PORTION_BYTES * 2 // max(languages, 4)
 
 
-def fit_languages(labelled: DataFrame) -> LanguageModel:
+def fit_languages(labelled: DataFrame, bits: int = BUCKET_BITS) -> LanguageModel:
     """Learn from all rows of ``text`` and ``lang``, except those with a null ``lang``. Repeated rows count each time.
 
-    N-grams are hashed into a table of fixed size, so each task sends one table however much it has read. A model
-    without examples calls everything 'und'.
+    Each language's n-grams are hashed into ``2 ** bits`` buckets, however many languages there are, so adding one
+    leaves the others' rows as they are. That is 1 MiB a language by default, and each task sends one such table however
+    much it has read. A model without examples calls everything 'und'.
     """
     examples = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text().alias("text"))
     sizes = examples.groupBy("lang").count().collect()
     languages = [name for name, _ in sorted(sizes, key=lambda size: (-size[1], size[0]))] or [UNDETERMINED]
-    bits = min(_MOST_BUCKET_BITS, (_MODEL_CELLS // len(languages)).bit_length() - 1)
     # A language's row counts its n-grams by bucket, and then its words by script.
     shape = (len(languages), (1 << bits) + len(SCRIPTS))
 

@@ -1,5 +1,11 @@
 """The Viterbi search against the textbook recurrence, and language models on texts that they have not seen."""
 
+import math
+import random
+import re
+from collections import Counter
+from itertools import chain, groupby, product
+
 import numpy as np
 import pytest
 
@@ -38,6 +44,57 @@ def test_no_labelling_has_a_better_total(spread, penalty):
         assert scores[path, np.arange(start, end)].sum() - penalty * np.count_nonzero(np.diff(path)) == best.max()
 
 
+def buckets(word):
+    for order in range(1, 5):
+        for start in range(len(word) + 3 - order):
+            value = 0
+            for letter in f" {word} "[start : start + order]:
+                value = (value + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64
+            yield value >> 46
+
+
+def plain_languages(samples, text, penalty):
+    """The language, score and spans of each best labelling, by trying all. The scripts are Latin and Cyrillic."""
+    counts = {name: Counter(chain(*map(buckets, words.split()))) for name, words in samples.items()}
+    words, scores = list(re.finditer(rb"\S+", text.encode())), []
+    for word in (found[0].decode().lower() for found in words):
+        logs = {
+            name: sum(math.log(seen[bucket] / seen.total() + 0.01 / 2**18) for bucket in buckets(word))
+            for name, seen in counts.items()
+            if (name == "ru") == (word >= "а")
+        }
+        behind = {name: round(max(4 * (log - max(logs.values())), -96)) for name, log in logs.items()}
+        scores.append(dict.fromkeys(samples, -32 * penalty - 1) | behind)
+    totals = {
+        path: sum(map(dict.get, scores, path)) - 16 * penalty * len(list(groupby(path)))
+        for path in product(samples, repeat=len(words))
+    }
+    for path in (path for path, total in totals.items() if total == max(totals.values())):
+        sizes, sure, spans = dict.fromkeys(sorted(samples), 0), Counter(), []
+        for name, places in ((name, list(places)) for name, places in groupby(range(len(path)), path.__getitem__)):
+            odds = {other: math.exp(sum(scores[place][other] for place in places) / 16) for other in samples}
+            sizes[name] += (size := sum(len(words[place][0]) for place in places))
+            sure[name] += size * odds[name] / sum(odds.values())
+            spans.append((words[places[0]].start(), words[places[-1]].end(), name))
+        main = max(sizes, key=sizes.get)
+        yield main, pytest.approx(sure[main] / sum(sizes.values())), spans
+
+
+def test_equals_trying_every_labelling(frame):
+    samples, chance = {name: SAMPLES[name] for name in ("en", "de", "ru")}, random.Random(0)
+    words = [*" ".join(samples.values()).split(), "Winter", "kindergarten", "Сады"]
+    texts = [" ".join(chance.choices(words, k=chance.randint(1, 6))) for _ in range(60)]
+    found = identify_languages(frame(DOCS, list(enumerate(texts))), fit_languages(frame(LABELLED, samples.items())), 3)
+    for row in found.collect():
+        assert (row.language, row.language_score, row.language_spans) in plain_languages(samples, row.text, 3)
+
+
+def test_more_languages_leave_the_others_as_they_are(frame, model):
+    larger = fit_languages(frame(LABELLED, [("de", SAMPLES["de"]), *[(f"made up {n}", "word") for n in range(40)]]))
+    rows = [each.log_probabilities[each.languages.index("de")] for each in (model, larger)]
+    assert np.array_equal(*rows)
+
+
 def test_spans_of_a_mixed_text(frame, model):
     parts = [("en", SAMPLES["en"].replace("garden", "Garten")), ("de", SAMPLES["de"] * 2), ("ru", "Да"), ("en", "the")]
     text = ". ".join(part for _, part in parts)
