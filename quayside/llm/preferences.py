@@ -52,7 +52,8 @@ class ChatTemplate:
 def gather_turns(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     """From rows of ``turn``, ``role`` and ``text``: one row per key with its ``turns`` in order.
 
-    A repeated row counts once. Turns with the same number go by role and text, and those without one come last.
+    A repeated row counts once. Turns with the same number go by role and text, and those without one come last. A null
+    key is a key like any other, further columns are ignored, and an empty table gives no rows.
     """
     numbered = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
     ordered = F.transform(F.sort_array(F.collect_set(numbered)), lambda turn: turn.dropFields("unnumbered", "turn"))

@@ -4,15 +4,17 @@ import zlib
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from quayside.llm import queries
+from quayside.llm.toxicity import score_toxicity
 from quayside.session import pinned
 from tests.llm import support
 from tests.llm.test_decontamination import plain_matches
 from tests.llm.test_line_dedup import plain_line_dedup
 from tests.llm.test_packing import gapless_fills, plain_pieces
-from tests.llm.test_simhash import plain_near_copies
+from tests.llm.test_simhash import plain_fingerprint, plain_groups, plain_near_copies, signed
 from tests.support import assert_rows, data_folder, raw_rows, rows_of
 
 PIECE = ["doc_id", "piece", "start", "length", "ids"]
@@ -33,13 +35,30 @@ def test_the_whole_run_equals_plain_python(spark):
     assert max(gapless_fills(rows_of(packed.select("sequence_id", "offset", "length")))) <= 4096
 
 
+def kept_by(stage, docs, data_dir):
+    rows = rows_of(docs)
+    if stage == "toxicity":
+        scored = score_toxicity(docs, queries.corpus_toxicity_model(docs.sparkSession, data_dir))
+        return [(doc_id, text) for doc_id, text, score in rows_of(scored) if score < 0.7]
+    if stage == "line_dedup":
+        with_text = [row for row in rows if row[1] is not None]
+        return [row[:2] for row in plain_line_dedup(with_text, 2, 10)] + [row for row in rows if row[1] is None]
+    if stage == "simhash_near_dedup":
+        groups = plain_groups(plain_fingerprint(text) for _, text in rows)
+        rows.sort(key=lambda row: (support.rank_of(row[0]), signed(xxh64_intdigest((row[1] or "").encode(), 42))))
+        return {groups[plain_fingerprint(row[1])]: row for row in reversed(rows)}.values()
+    items = [(row["item_id"], row["text"]) for row in raw_rows(data_dir, "benchmark")]
+    return [(doc_id, text) for doc_id, text in rows if not plain_matches(text, items, 10)[1]]
+
+
 @pytest.mark.parametrize("rows", [support.awkward_corpus(), []], ids=["awkward", "empty"])
 def test_stages_keep_the_columns_of_any_table(spark, frame, rows):
     extra = {name: F.lit(name) for name in ("toxicity", "kept_text", "others", "fingerprint", "matches", "n_hit")}
     docs = support.with_clashing_columns(frame(support.DOCS, rows)).withColumns({"n_chars": F.length("text"), **extra})
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for _, stage in filters:
+    for name, stage in filters:
         kept = pinned(stage(spark, docs, data_folder("sf0.001")))
+        assert_rows(kept.select("doc_id", "text"), kept_by(name, docs.select("doc_id", "text"), data_folder("sf0.001")))
         assert kept.dtypes == docs.dtypes
         assert kept.where("NOT n_chars <=> length(text)").isEmpty()
         assert_rows(kept.select(*extra).distinct(), [tuple(extra)] if rows else [])

@@ -63,3 +63,4 @@ def test_turns_are_gathered_once_and_in_order(frame):
 
 def test_an_empty_table(frame):
     assert_rows(format_preferences(frame(PAIRS, [])).select(*RESULT), [])
+    assert_rows(gather_turns(frame("conv_id bigint, turn bigint, role string, text string", [])), [])
