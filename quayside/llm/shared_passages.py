@@ -31,7 +31,6 @@ _STRETCHES = "doc array<bigint>, version array<bigint>, start array<int>, offset
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PORTION_BYTES = 1 << 20
 _ANCHORS_PER_BUCKET = 1_250_000
-_OWNER_BYTES = 1024
 _SAMPLED_PER_SALT = 100
 _MOST_SALTED_ANCHORS = 1 << 20
 
@@ -85,12 +84,14 @@ class Sharding:
     """How windows of ``window`` bytes are dealt, by anchors of ``anchor`` bytes.
 
     A shard takes an anchor from about ``crowd`` documents at most, and a task sees it in ``bucket_crowd`` at most.
+    Anchors that first occur within ``reach`` bytes of one text share a shard, so it has ``crowd * reach`` windows.
     """
 
     window: int
     anchor: int
     crowd: int
     bucket_crowd: int = 100_000
+    reach: int = 1024
 
     def _anchors(self, texts: Texts) -> tuple[np.ndarray, ...]:
         """Each stretch of windows with one anchor: its piece, offset, number of windows and anchor."""
@@ -164,7 +165,7 @@ class Sharding:
         # Powers of two let neighbouring anchors agree on the salts although their counts differ a little.
         salts = np.exp2(np.ceil(np.log2(np.maximum(holders / self.crowd, 1)))).astype(np.uint64)
         partial = (salts > 1) | (anchor[first] & 1 == 1)
-        owner = _mixed(doc[first], place[first] // _OWNER_BYTES, salts)
+        owner = _mixed(doc[first], place[first] // self.reach, salts)
         salt = (_mixed(doc[chosen]) >> np.uint64(32)) % salts.repeat(sizes)
         shard = _mixed(owner.repeat(sizes), salt).view(np.int64) & ~1 | partial.repeat(sizes)
         shared = np.flatnonzero(((holders > 1) | partial).repeat(sizes))

@@ -26,6 +26,7 @@ from quayside.llm.texts import Texts
 _WINDOWS_PER_PIECE = 60_000
 _BYTES_AT_ONCE = 5 << 19
 # Later passes see exact repeats only, which collapse before they are sorted, so their shards can take more documents.
+# They take as much less of each, which keeps a shard's whole load the same.
 _LATER_CROWD_FACTOR = 16
 
 
@@ -92,7 +93,8 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
 
 def _repeated_ranges(docs: DataFrame, sharding: Sharding) -> DataFrame:
     pieces, window, found = _pieces(docs, sharding.window), sharding.window, []
-    later = replace(sharding, anchor=window, crowd=sharding.crowd * _LATER_CROWD_FACTOR)
+    crowd, reach = sharding.crowd * _LATER_CROWD_FACTOR, sharding.reach // _LATER_CROWD_FACTOR
+    later = replace(sharding, anchor=window, crowd=crowd, reach=reach)
     schema = f"{PIECE_SCHEMA}, end int, repeated boolean, bytes binary"
     while True:
         shards = sharding.passages(pieces).repartition("shard").sortWithinPartitions("shard")
