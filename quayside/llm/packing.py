@@ -181,8 +181,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ranked = rows.join(firsts, ["length", "salt"]).withColumn("rank", F.col("first") + in_salt)
 
     schema = ", ".join(f"{name} bigint" for name in Placement._fields)
-    placements = F.broadcast(small_frame(pieces.sparkSession, plan_packing(histogram, capacity), schema))
-    placed = ranked.join(placements, "length").withColumn("nth", F.col("rank") - F.col("first_rank"))
+    placements = small_frame(pieces.sparkSession, plan_packing(histogram, capacity), schema)
+    # A length's ranks are cut into as many bands as it has placements, so a piece meets about two of them.
+    of_length = Window.partitionBy("length")
+    placements = placements.withColumn("width", F.ceil(F.avg("pieces").over(of_length)))
+    bands = F.explode(F.expr("sequence(first_rank div width, (first_rank + pieces - 1) div width)"))
+    banded = ranked.join(F.broadcast(placements.select("length", "width").distinct()), "length")
+    placed = banded.withColumn("band", F.expr("rank div width")).join(
+        F.broadcast(placements.withColumn("band", bands)), ["length", "band"]
+    )
+    placed = placed.withColumn("nth", F.col("rank") - F.col("first_rank"))
     return placed.where("nth >= 0 AND nth < pieces").selectExpr(
         "row.*",
         "first_sequence + nth div per_sequence AS sequence_id",
@@ -191,7 +199,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces, for masking."""
+    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces, for masking.
+
+    A piece with a null id keeps its place in ``doc_ids``. No pieces give no rows.
+    """
     piece = F.struct("offset", "doc_id", "length", "ids")
     gathered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     return gathered.select(

@@ -99,7 +99,9 @@ def test_a_piece_that_cannot_be_placed_is_refused(frame, length):
 
 
 def test_an_empty_table(frame):
-    assert_rows(pack_pieces(token_pieces(frame(DOCS, []), tokenizer_path(WORD_LEVEL), 10, 1), 10), [])
+    packed = pack_pieces(token_pieces(frame(DOCS, []), tokenizer_path(WORD_LEVEL), 10, 1), 10)
+    assert_rows(packed, [])
+    assert_rows(assemble_sequences(packed), [])
 
 
 def test_the_report_equals_plain_python(spark, data_dir):
