@@ -18,6 +18,7 @@ from quayside.llm.documents import ROW_KEY, keyed, pinned_alone, valid_text, wit
 from quayside.llm.frequent import most_frequent
 from quayside.llm.texts import text_portions
 from quayside.llm.tokenizer import load_tokenizer
+from quayside.operators.joins import lookup_join
 from quayside.session import pinned
 
 COMMON_PRE_TOKENS = 1 << 18
@@ -84,15 +85,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common_pre_tokens: int =
     none. Null ids, repeated rows, other columns and empty tables are treated as ``documents`` describes.
 
     A word such as " the" is in nearly every document and would skew a join. So the ``common_pre_tokens`` most frequent
-    ones of up to 64 bytes are broadcast and joined where the text is read, and all others are joined by shuffle. The
-    number changes the plan only, never a count.
+    ones of up to 64 bytes are broadcast and joined where the text is read, and all others are joined by shuffle, with
+    a salt for any that is frequent all the same. The number changes the plan only, never a count.
     """
     vocabulary = pinned_alone(pre_token_pieces(docs, tokenizer_file))
     short = vocabulary.where(F.length("pre_token") <= _LONGEST_COMMON_BYTES)
     common = most_frequent(short, "occurrences", common_pre_tokens).toArrow()
     frequencies = pinned(_frequencies(docs, read_text(tokenizer_file), common))
 
-    rare = frequencies.select(*ROW_KEY, F.inline("rare")).join(vocabulary, "pre_token")
+    rare = lookup_join(frequencies.select(*ROW_KEY, F.inline("rare")), vocabulary, ["pre_token"], "inner")
     rare_tokens = rare.select(*ROW_KEY, (F.col("frequency") * F.col("pieces")).alias("tokens"), F.lit(0).alias("rows"))
     both = rare_tokens.union(frequencies.select(*ROW_KEY, "common_tokens", F.lit(1)))
     totals = both.groupBy(*ROW_KEY).agg(F.expr("sum(tokens) div sum(rows)").alias("n_tokens"))

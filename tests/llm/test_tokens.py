@@ -1,5 +1,6 @@
 """Token counts and the shortcuts of the tokenizers against the library on whole texts."""
 
+import re
 from array import array
 from functools import cache
 from pathlib import Path
@@ -16,7 +17,7 @@ from quayside.llm.token_counts import count_tokens, pre_token_pieces
 from quayside.llm.tokenizer import PartTokenizer, load_tokenizer, tokenizer_path
 from tests.llm import support
 from tests.llm.support import DOCS
-from tests.support import assert_rows, raw_rows
+from tests.support import assert_rows, plan_of, raw_rows
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
@@ -60,6 +61,13 @@ def test_counts_equal_the_library(frame, no_broadcast, common_pre_tokens):
     support.assert_keeps_other_columns(result)
 
 
+def test_a_long_common_pre_token_is_salted(spark, no_broadcast):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "repeat('-', 80) AS text")
+    counted = count_tokens(docs, tokenizer_path(BYTE_LEVEL))
+    assert re.search(r"hashpartitioning\(pre_token#\d+, _salt", plan_of(counted))
+    assert_rows(counted.groupBy("n_tokens").count(), [(len(library_ids(BYTE_LEVEL, "-" * 80)), 120_000)])
+
+
 def test_each_pre_token_is_listed_once(frame):
     pieces = pre_token_pieces(frame(DOCS, [(1, "a cat, a cat"), (2, " cat")]), tokenizer_path(BYTE_LEVEL))
     assert_rows(pieces, [(b"a", 1, 1), (b" cat", 3, 1), (b",", 1, 1), (b" a", 1, 1)])
