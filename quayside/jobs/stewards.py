@@ -54,16 +54,13 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read(spark, data_dir, "flagged_columns")
 
 
-def _records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return records_by_collection(raw.read(spark, data_dir, "catalog_pages"), kind)
+def _records(spark: SparkSession, data_dir: str, *kinds: str) -> list[DataFrame]:
+    return records_by_collection(raw.read(spark, data_dir, "catalog_pages"), *kinds)
 
 
-def _linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.linked_tables(_flagged(spark, data_dir), _records(spark, data_dir, "tables"))
-
-
-def _small_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.small_table_columns(_flagged(spark, data_dir), _records(spark, data_dir, "columns"))
+def _tables_with_columns(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    flagged, (tables, columns) = _flagged(spark, data_dir), _records(spark, data_dir, "tables", "columns")
+    return links.linked_tables(flagged, tables).join(links.small_table_columns(flagged, columns), TABLE_KEY, how)
 
 
 def _outbox_and_ledger(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
@@ -104,7 +101,8 @@ FROM (SELECT *, json_extract(r, '$.collections[*]') AS collections FROM found)""
 
 def catalog_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flagged table that the catalog knows its link, source and owner."""
-    sourced = links.with_source(_linked_tables(spark, data_dir), _records(spark, data_dir, "tables"))
+    (tables,) = _records(spark, data_dir, "tables")
+    sourced = links.with_source(links.linked_tables(_flagged(spark, data_dir), tables), tables)
     return sourced.select(*TABLE_KEY, "iri", "source_id", "steward", "steward_email")
 
 
@@ -120,7 +118,7 @@ FROM linked l"""
 
 def catalog_column_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the flagged columns of the tables that have fewer than five, and name each table's owner."""
-    small = _linked_tables(spark, data_dir).join(_small_tables(spark, data_dir), TABLE_KEY)
+    small = _tables_with_columns(spark, data_dir, "inner")
     return small.selectExpr(*TABLE_KEY, "inline(columns)", "bigint(size(columns)) AS group_size", "steward")
 
 
@@ -130,7 +128,7 @@ SELECT matched.*, steward FROM matched JOIN linked USING (table_title, collectio
 
 def catalog_flag_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which tables are only flagged, only in the catalog, or both."""
-    return links.reconcile(_flagged(spark, data_dir), _records(spark, data_dir, "tables"))
+    return links.reconcile(_flagged(spark, data_dir), *_records(spark, data_dir, "tables"))
 
 
 RECONCILED_TABLES_SQL = f"""{_WITH_LINKS_SQL}
@@ -145,8 +143,7 @@ WHERE table_title IS NOT NULL AND collection_name IS NOT NULL"""
 
 def steward_digest_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each steward's HTML list of table links, with column links where the list is short."""
-    tables = _linked_tables(spark, data_dir).join(_small_tables(spark, data_dir), TABLE_KEY, "left")
-    return steward_digests(tables, RESOURCE_URL)
+    return steward_digests(_tables_with_columns(spark, data_dir, "left"), RESOURCE_URL)
 
 
 DIGESTS_WITHOUT_MARKUP_SQL = f"""{_WITH_LINKS_SQL},
@@ -164,7 +161,8 @@ FROM entries GROUP BY steward, nested"""
 
 def steward_digest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each steward's list of table links into pages, so that a desk with very many still gets sendable messages."""
-    return digest_pages(pinned(_linked_tables(spark, data_dir)), RESOURCE_URL, TABLES_PER_PAGE)
+    tables = links.linked_tables(_flagged(spark, data_dir), *_records(spark, data_dir, "tables"))
+    return digest_pages(pinned(tables), RESOURCE_URL, TABLES_PER_PAGE)
 
 
 def steward_digest_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StructType, VariantType
 
 from quayside.functions.names import column_named
-from quayside.operators.broadcasts import fits_broadcast
-from quayside.session import shuffle_partitions, small_frame
+from quayside.operators.broadcasts import broadcast_limit, fits_broadcast, total_bytes
+from quayside.session import pinned_with, shuffle_partitions, small_frame
 
 ROWS_PER_TASK = 50_000
 # Only the most frequent keys are salted. Each of the others then holds under a thousandth of the rows.
@@ -98,6 +98,16 @@ def dimension_join(
     return lookup_join(rows, dimension, keys, how, rows_per_task=rows_per_task)
 
 
+def pinned_join(
+    rows: DataFrame, computed: DataFrame, keys: Sequence[str], how: str = "left", *, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """As ``dimension_join``, for a table that is costly to compute. One job stores and measures it."""
+    dimension, size = pinned_with(computed, total_bytes(computed))
+    if size <= broadcast_limit(rows.sparkSession):
+        return equi_join(rows, F.broadcast(dimension), keys, how)
+    return lookup_join(rows, dimension, keys, how, rows_per_task=rows_per_task)
+
+
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each combination of the key columns once."""
     return rows.select(*_columns(keys)).distinct()

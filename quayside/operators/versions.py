@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import all_present, count_by_side, dimension_join
+from quayside.operators.joins import all_present, count_by_side, pinned_join
 from quayside.operators.key_sets import KeySet
-from quayside.session import pinned
 
 
 def replace_by_key(master: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,7 +25,7 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: Column) -> Da
     """
     by_key = rows.where(all_present(keys)).groupBy(*keys)
     revised = by_key.agg(F.min(version).alias("_first"), F.max(version).alias("_last")).where("_first < _last")
-    marked = dimension_join(rows, pinned(revised.drop("_first")), keys)
+    marked = pinned_join(rows, revised.drop("_first"), keys)
     return marked.where(F.isnull("_last") | (version == F.col("_last"))).drop("_last")
 
 

@@ -12,11 +12,10 @@ from quayside.functions.json_values import as_instant
 from quayside.functions.names import column_named
 from quayside.operators.drift import common_types, widened
 from quayside.operators.incremental import Mark
-from quayside.operators.joins import dimension_join
+from quayside.operators.joins import pinned_join
 from quayside.plans.database_loads import stage
 from quayside.plans.portal_loads import reported_pages
 from quayside.plans.promotion import Key, Promotion, promote_replace
-from quayside.session import pinned
 from quayside.sources.feature_layers import LAYER_REQUEST, LayerColumns, feature_table
 from quayside.sources.geojson import collection_features
 from quayside.sources.paged import PagedService
@@ -57,7 +56,7 @@ def load_layers(
     master = feed.master(table)
     with reported_pages(responses, LAYER_REQUEST, feed.quarantine(table)) as pages:
         if update_column and master.exists():
-            marked = dimension_join(pages, pinned(layer_marks(master.read(), update_column)), ["layer"])
+            marked = pinned_join(pages, layer_marks(master.read(), update_column), ["layer"])
             features = collection_features(marked, F.col("body"), ["layer", "pull_no", "mark"])
             edited = as_instant(F.col("fields")[update_column])
             features = features.where(F.isnull("mark") | (edited > F.col("mark"))).drop("mark")

@@ -42,8 +42,8 @@ def queue_digests(
     With a ``page_size``, a steward gets as many messages as it takes to link at most that many tables in each. They are
     queued together, and their subjects end in '(1/3)' and so on. Use this where one steward may own very many tables.
     """
-    columns = small_table_columns(flagged, records_by_collection(catalog_responses, "columns"))
-    linked = linked_tables(flagged, records_by_collection(catalog_responses, "tables"))
+    table_records, column_records = records_by_collection(catalog_responses, "tables", "columns")
+    linked, columns = linked_tables(flagged, table_records), small_table_columns(flagged, column_records)
     with cached(linked):
         # Linking gives each table one owner row by construction. The check only guards against a change there.
         require_unique(linked, TABLE_KEY)

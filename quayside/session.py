@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,12 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """As ``pinned``, with the value of an aggregate over the rows, which the same job computes on its way."""
+    observation = Observation()
+    return pinned(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of one task. Lost blocks are recomputed from lineage."""

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_objects
-from quayside.operators.joins import hot_keys, lookup_join
-from quayside.session import pinned
+from quayside.operators.joins import ROWS_PER_TASK, hot_keys, lookup_join
+from quayside.session import pinned_with
 from quayside.sources.cursors import PAGE_COLUMNS, broken_cursors, fetch_pages, follow_cursors
 from quayside.sources.http import Client
 from quayside.sources.responses import latest_pages
@@ -34,15 +34,12 @@ def _records() -> Column:
     return json_objects(F.col("body"), ["records"], _RECORD)
 
 
-def _pages(responses: DataFrame, *kinds: str) -> DataFrame:
-    return latest_pages(responses.where(F.col("kind").isin(*kinds)), [*LISTING, "page_token"])
-
-
-def records_by_collection(responses: DataFrame, kind: str) -> DataFrame:
-    """One row per record and collection on all pages of a kind, whether or not a cursor leads to them."""
-    records = _pages(responses, kind).select("parent", F.inline(_records()))
-    collection = "explode(collections.collectionId) AS collection_id"
-    return records.selectExpr("parent", "id", "title", "encodedIri AS iri", "table.tableId AS table_id", collection)
+def records_by_collection(responses: DataFrame, *kinds: str) -> list[DataFrame]:
+    """For each kind, one row per record and collection on all its pages, whether or not a cursor leads to them."""
+    pages = latest_pages(responses.where(F.col("kind").isin(*kinds)), [*LISTING, "page_token"])
+    records = [pages.where(F.col("kind") == kind).select("parent", F.inline(_records())) for kind in kinds]
+    named = "encodedIri AS iri", "table.tableId AS table_id", "explode(collections.collectionId) AS collection_id"
+    return [of_kind.selectExpr("parent", "id", "title", *named) for of_kind in records]
 
 
 def _follow_cursors(responses: DataFrame, *kinds: str) -> tuple[DataFrame, DataFrame]:
@@ -77,8 +74,8 @@ def _child_listings(pages: DataFrame) -> DataFrame:
 def crawl_records(responses: DataFrame) -> DataFrame:
     """The tables of all listed sources and the columns of those tables, one row per collection or one without."""
     pages, reached = _follow_cursors(responses, "sources", "tables", "columns")
-    reached = pinned(reached)
-    long_listings = hot_keys(reached, LISTING)
+    reached, most_pages = pinned_with(reached, F.zeroifnull(F.max("position")))
+    long_listings = hot_keys(reached, LISTING) if most_pages > ROWS_PER_TASK else {}
 
     def pages_of(kind: str, parents: DataFrame | None = None) -> DataFrame:
         wanted = reached.where(F.col("kind") == kind)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_at, json_length, json_objects
 from quayside.functions.text import percent_encode
-from quayside.operators.joins import dimension_join
-from quayside.session import pinned
+from quayside.operators.joins import pinned_join
 from quayside.sources.cursors import PAGE_COLUMNS, fetch_pages
 from quayside.sources.http import Client, with_parameters
 from quayside.sources.paged import DIALECTS
@@ -29,8 +28,8 @@ def ckan_records(pages: DataFrame) -> DataFrame:
     """``resource`` and ``fields`` of every record up to each resource's first short page."""
     body = F.col("body")
     short = F.when(json_length(body, _CKAN_RECORDS) < F.col("page_limit"), F.col("page_offset"))
-    ends = pinned(pages.groupBy("resource").agg(F.min(short).alias("last_offset")))
-    bounded = dimension_join(pages, ends, ["resource"], rows_per_task=PAGES_PER_TASK)
+    ends = pages.groupBy("resource").agg(F.min(short).alias("last_offset"))
+    bounded = pinned_join(pages, ends, ["resource"], rows_per_task=PAGES_PER_TASK)
     within = bounded.where("last_offset IS NULL OR page_offset <= last_offset")
     return within.select("resource", F.explode(json_objects(body, _CKAN_RECORDS)).alias("fields"))
 
@@ -131,5 +130,5 @@ class RecordedPortal:
         """All recorded attempts for the queries' loop values."""
         # As one struct, a null loop value matches too.
         value = F.struct("resource").alias("_value")
-        responses, asked = self.responses.select("*", value), pinned(queries.select(value))
-        return dimension_join(responses, asked, ["_value"], "semi", rows_per_task=PAGES_PER_TASK).drop("_value")
+        responses, asked = self.responses.select("*", value), queries.select(value)
+        return pinned_join(responses, asked, ["_value"], "semi", rows_per_task=PAGES_PER_TASK).drop("_value")

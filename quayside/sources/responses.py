@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import is_well_formed
-from quayside.operators.joins import dimension_join
-from quayside.session import pinned, spread
+from quayside.operators.joins import pinned_join
+from quayside.session import spread
 
 # A page is a heavy row, so far fewer of them make a key too frequent for one task.
 PAGES_PER_TASK = 1_000
@@ -35,8 +35,8 @@ def latest_pages(responses: DataFrame, request: Sequence[str]) -> DataFrame:
         F.max(F.when(is_usable(), F.col("response_id"))).alias("_usable"),
         F.max("response_id").alias("_last"),
     )
-    unusual = pinned(choices.where("_attempts > 1 OR _usable IS NULL"))
-    marked = dimension_join(spread(keyed), unusual, ["_request"], rows_per_task=PAGES_PER_TASK)
+    unusual = choices.where("_attempts > 1 OR _usable IS NULL")
+    marked = pinned_join(spread(keyed), unusual, ["_request"], rows_per_task=PAGES_PER_TASK)
     chosen = marked.where("response_id = coalesce(_usable, _last, response_id)")
     is_lost = F.isnotnull("_last") & F.isnull("_usable")
     attempts = F.coalesce("_attempts", F.lit(1)).alias("attempts")
