@@ -78,7 +78,8 @@ def test_csv_columns_are_matched_by_name(delivered, feed):
 
 def test_a_numbered_repeat_does_not_hide_a_column_of_that_name(delivered, feed):
     staged = file_loads.load_csv(delivered(("a.csv", b"Phone,Phone,Phone 2,,phone\nA,B,C,D,E")), feed, "t").read()
-    assert staged.first().asDict() == dict(file_id=1, row_no=2, phone="A", phone_3="B", phone_2="C", phone_4="E")
+    fields = dict(phone="A", phone_3="B", phone_2="C", column_4="D", phone_4="E")
+    assert staged.first().asDict() == dict(file_id=1, row_no=2, **fields)
 
 
 def test_thousands_of_stray_names_load_in_batch_and_as_a_stream(spark, delivered, feed, tmp_path):
