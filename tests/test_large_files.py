@@ -36,7 +36,7 @@ def stored(tmp_path):
 
 @pytest.mark.parametrize("piece_bytes", [1, 2, 3, 7, 100, 10**6])
 def test_csv_records_are_those_of_a_serial_reader(spark, stored, piece_bytes):
-    parts = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", " ", "\\", "😀", "NA", "﻿"]
+    parts = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", " ", "\\", "😀", "NA", "\N{BOM}"]
     text = '"a\r\nb",c\n' + "".join(random.Random(piece_bytes).choices(parts, k=3000))
     header, *records = ([field or None for field in row] for row in csv.reader(io.StringIO(text, newline="")) if row)
     found = split_csv(spark, stored(text.encode("utf-8-sig")), "utf-8", piece_bytes)
