@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from quayside.llm.arrays import list_sums, lists_of, offsets_of, owners, ranges, runs, struct_of
 from quayside.llm.documents import ASCII_SPACE, valid_text, with_fields
 from quayside.llm.lyndon import lyndon_array, suffix_nodes
-from quayside.llm.texts import PORTION_BYTES, Texts, per_text
+from quayside.llm.texts import PORTION_BYTES, Spans, Texts, per_text
 
 _IS_WORD_BYTE = np.array([chr(code) not in ASCII_SPACE for code in range(256)])
 _RESULT = "n_words bigint, runs array<struct<start bigint, length bigint, period bigint>>, collapsed_text string"
@@ -80,7 +80,14 @@ def _stretches(symbols: np.ndarray, offsets: np.ndarray, min_length: int, min_re
     return [values[recurs[starts] & (sizes >= min_length)] for values in (starts, sizes)]
 
 
-def _search(min_words: int, min_repeats: int, texts: Texts) -> pa.Array:
+def _without_words(texts: Texts, spans: Spans, dropped: np.ndarray) -> pa.Array:
+    """The texts without these words and the space before each. None of them is the first of its text."""
+    starts, sizes = spans.ends[dropped - 1], spans.ends[dropped] - spans.ends[dropped - 1]
+    lost_before = offsets_of(sizes)[np.searchsorted(dropped, spans.offsets)]
+    return Texts(np.delete(texts.data, ranges(starts, sizes)), texts.offsets - lost_before).to_arrow()
+
+
+def _search(min_words: int, min_repeats: int, keep_spacing: bool, texts: Texts) -> pa.Array:
     spans = texts.words(_IS_WORD_BYTE[texts.data])
     words = texts.cut(spans)
     symbols = words.dictionary_encode().indices.to_numpy()
@@ -93,23 +100,29 @@ def _search(min_words: int, min_repeats: int, texts: Texts) -> pa.Array:
 
     begun, ended = (np.bincount(start + reach, minlength=len(words) + 1) for reach in (period, length))
     kept = (begun - ended).cumsum()[:-1] == 0
-    kept_words = lists_of(offsets_of(list_sums(kept, spans.offsets)), words.filter(kept).cast(pa.binary()))
-    collapsed = pc.binary_join(kept_words, b" ").cast(pa.string())
+    if keep_spacing:
+        collapsed = _without_words(texts, spans, np.flatnonzero(~kept)).cast(pa.string())
+    else:
+        kept_words = lists_of(offsets_of(list_sums(kept, spans.offsets)), words.filter(kept).cast(pa.binary()))
+        collapsed = pc.binary_join(kept_words, b" ").cast(pa.string())
     return struct_of(n_words=np.diff(spans.offsets), runs=lists_of(per_text_runs, found), collapsed_text=collapsed)
 
 
-def find_periodic_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+def find_periodic_runs(
+    docs: DataFrame, min_words: int = 24, min_repeats: int = 3, keep_spacing: bool = False
+) -> DataFrame:
     """Add ``n_words``, the text's ``runs``, and ``collapsed_text``, in which each run is cut back to its first period.
 
     Words lie between ASCII white space, are compared exactly and are numbered from 0. A run has a ``start``, a
     ``length`` and a smallest ``period`` in words, and no neighbouring word continues it. It is reported, by start and
     period, if it has at least ``min_words`` words and ``min_repeats`` periods. Runs may overlap and nest. A word goes
-    if any run holds it after that run's first period, and the others are joined by single spaces.
+    if any run holds it after that run's first period, and the others are joined by single spaces. With
+    ``keep_spacing``, a word takes only the space before it along, so a text without runs stays exactly as it is.
 
     A null or empty text has no runs and an empty ``collapsed_text``. Null ids, repeated rows, other columns and empty
     tables are treated as ``documents`` describes. Each row is searched by itself, so copies cause no skew.
     """
     if min_repeats < 2:
         raise ValueError("A run has at least two periods")
-    search = per_text(partial(_search, min_words, min_repeats), _RESULT, PORTION_BYTES // 2)
+    search = per_text(partial(_search, min_words, min_repeats, keep_spacing), _RESULT, PORTION_BYTES // 2)
     return with_fields(docs, search(valid_text()))

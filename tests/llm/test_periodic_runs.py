@@ -1,6 +1,8 @@
 """Lyndon arrays and runs against their definitions."""
 
 import random
+import re
+from itertools import count
 
 import numpy as np
 import pytest
@@ -74,6 +76,19 @@ def test_documents_equal_brute_force(frame, limits):
     assert "Exchange" not in plan_of(found)
 
 
+def test_spacing_can_be_kept(frame):
+    def plain(text):
+        runs, places = plain_result(text)[1], count()
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        return re.sub(r"\s*+\S+", lambda word: "" if next(places) in dropped else word[0], text or "", flags=re.ASCII)
+
+    looping, clean = " Title\n\n" + "é\tb\n" * 12 + "\n  end \n", "def f():\n    return  1\r\n"
+    rows = support.awkward_corpus() + list(enumerate([looping, clean, "a " * 30, ("x " * 30 + "y\tz\n") * 4], 100))
+    found = find_periodic_runs(frame(DOCS, rows).coalesce(1), keep_spacing=True)
+    assert_rows(found.select("doc_id", "collapsed_text"), [(doc_id, plain(text)) for doc_id, text in rows])
+    assert (plain(looping), plain(clean)) == (" Title\n\né\tb\n\n  end \n", clean)
+
+
 def test_a_loop_of_a_million_words(frame):
     found = find_periodic_runs(frame(DOCS, [(1, "go " + "on and on " * 333_333 + "on and")]))
     assert_rows(found.select("runs", "collapsed_text"), [([(1, 1_000_001, 3)], "go on and on")])
