@@ -116,7 +116,8 @@ def fit_quality_rules(
     values of the ``strata`` columns, null included. All rows are used, and repeated rows count each time. A stratum
     with too few good examples for the guarantee gets no cutoffs, and neither does one without bad examples.
     """
-    is_good = F.when(F.col("quality").cast("int").isin(0, 1), F.col("quality").cast("int") == 1)
+    label = F.col("quality").try_cast("double")
+    is_good = F.when(label.isin(0, 1), label == 1)
     columns = {name: F.expr(score) for name, score in scores.items()}
     cutoffs = select_cutoffs(labelled.where("NOT base_failed"), _stratum(strata), is_good, columns, risk, confidence)
     return QualityRules(dict(scores), tuple(strata), pinned(cutoffs))
