@@ -16,14 +16,14 @@ from quayside.functions.names import column_named
 from quayside.operators.bloom import BloomFilter
 from quayside.operators.broadcasts import broadcast_limit, total_bytes
 from quayside.operators.joins import all_present, count_by_side, distinct_keys, equi_join, lookup_join
-from quayside.session import pinned
+from quayside.session import pinned, pinned_with
 
 # Types whose values come back from text exactly, in any time zone.
 _RANGE_TYPES = (T.IntegralType, T.DateType, T.TimestampNTZType)
 
 
 class KeySet:
-    """The keys of some rows, measured in one scan. The rows are read again later, and must not change meanwhile.
+    """The keys of some rows, with their measured size. The rows are read again later, and must not change meanwhile.
 
     A key with a null part matches nothing unless ``nulls_match`` is set.
     """
@@ -33,10 +33,16 @@ class KeySet:
         ranged = [column for column in values.schema if isinstance(column.dataType, _RANGE_TYPES)]
         measures = F.count("*"), total_bytes(values), *[_range_of(column.name) for column in ranged]
         ((count, size, *ranges),) = values.agg(*measures).collect()
-        self.distinct = values.distinct()
-        self.is_small = size <= broadcast_limit(rows.sparkSession)
-        self._filter = None if self.is_small else BloomFilter.of(values, count)
+        limit = broadcast_limit(rows.sparkSession)
+        self.distinct, self.is_small, self._filter = values.distinct(), size <= limit, None
         self._keys, self._nulls_match, self._ranges = keys, nulls_match, list(zip(ranged, ranges))
+        if size > limit > 0:
+            # Many rows may have few keys. The estimate sizes the filter, but only a measurement allows a broadcast.
+            ((estimate,),) = values.agg(F.approx_count_distinct(F.xxhash64(*map(column_named, keys)))).collect()
+            if size * estimate <= limit * count:
+                self.distinct, size = pinned_with(self.distinct, total_bytes(values))
+                self.is_small = size <= limit
+            self._filter = None if self.is_small else BloomFilter.of(values, estimate)
 
     def candidates(self, stored: DataFrame) -> DataFrame:
         """The stored rows that cannot be ruled out without a shuffle. For a small set these are the matching ones."""

@@ -59,6 +59,22 @@ def test_a_large_load_is_not_broadcast(spark, no_broadcast, broadcast_limit):
     assert_rows(others, [(199, "199")])
 
 
+def test_many_rows_of_few_keys_are_broadcast(spark, no_broadcast, broadcast_limit):
+    broadcast_limit(1000)
+    stored = spark.range(12).selectExpr("id", "string(id) AS payload")
+    others = KeySet(spark.range(100_000).selectExpr("id % 10 AS id"), ["id"]).others(stored)
+    assert "payload" not in shuffled_columns(others)
+    assert_rows(others, [(10, "10"), (11, "11")])
+
+
+def test_a_frequent_key_takes_no_more_of_a_bloom_filter_than_any_other(spark, no_broadcast, broadcast_limit):
+    broadcast_limit(4096)
+    keys = KeySet(spark.range(100_000).selectExpr("string(least(id, 1999)) AS key"), ["key"])
+    stored = spark.range(20_000).selectExpr("string(id) AS key")
+    assert not keys.is_small and 2000 <= keys.candidates(stored).count() < 2300
+    assert keys.matching(stored).count() == 2000
+
+
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_probes_through_a_bloom_filter_equal_a_nested_loop(frame, no_broadcast, broadcast_limit, nulls_match):
     broadcast_limit(4096)
