@@ -66,6 +66,13 @@ def _delete_and_insert(
     return deleted
 
 
+def replace_keys(
+    table: Table, doomed: KeySet, rows: DataFrame, keys: Sequence[str], change: Change | None = None
+) -> int:
+    """As ``upsert``, but delete the ``doomed`` keys whether or not ``rows`` has them. The table must exist."""
+    return _delete_and_insert(table, table.read_with_slices(), doomed, rows, keys, change)
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
