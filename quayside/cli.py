@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.files import read_text
 from quayside.plans import (
     database_loads,
+    deletions,
     delivered_tables,
     exports,
     extracts,
@@ -20,6 +21,7 @@ from quayside.plans import (
     geocoding,
     layer_loads,
     maintenance,
+    mirrors,
     notices,
     portal_loads,
     promotion,
@@ -77,12 +79,15 @@ TASKS = (
     run_log.promote_loads,
     refresh.refresh,
     maintenance.load_overdue,
+    deletions.sweep_deletions,
     maintenance.compact,
     maintenance.sort_by_key,
     transfers.copy_tables,
     transfers.transfer_tables,
     transfers.migrate_tables,
     transfers.export_to_database,
+    mirrors.verify_copy,
+    mirrors.mirror_table,
     exports.export_csv,
     exports.export_to_folder,
     exports.export_points,
