@@ -33,16 +33,29 @@ def _value_hash(value: Column, data_type: T.DataType) -> Column:
     return F.xxhash64(value.isNull(), *parts)
 
 
+def _comparable(value: Column, one: T.DataType, other: T.DataType) -> list[Column]:
+    """What to compare of a column that has these two types. Their common type would lose digits or leading zeros."""
+    if one != other and any(isinstance(kind, T.StringType) for kind in (one, other)):
+        return [value.cast("string")]
+    if one != other and any(isinstance(kind, (T.FloatType, T.DoubleType)) for kind in (one, other)):
+        return [value.cast("double"), value.try_cast("decimal(38, 18)")]
+    return [value]
+
+
 def _hashed(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of both tables as its ``key``, its ``hash`` and whether it is ``in_source``."""
-    if unmatched := {name.lower() for name in source.columns} ^ {name.lower() for name in copy.columns}:
+    ours, theirs = ({column.name.lower(): column.dataType for column in rows.schema} for rows in (source, copy))
+    if unmatched := ours.keys() ^ theirs.keys():
         raise CheckFailed(f"Only one of the tables has the columns {sorted(unmatched)}")
-    slots = {f"column_{place}": name for place, name in enumerate(source.columns)}
-    values = [column_named(name).alias(slot) for slot, name in slots.items()]
+    names = [name.lower() for name in keys]
+    compared = {name: _comparable(column_named(name), ours[name], theirs[name]) for name in ours}
+    values = [compared[name][0] for name in names] + [value for parts in compared.values() for value in parts]
+    slots = [f"value_{place}" for place in range(len(values))]
+    values = [value.alias(slot) for value, slot in zip(values, slots)]
     both = source.select(*values, F.lit(True).alias("in_source")).union(copy.select(*values, F.lit(False)))
-    both = both.select(F.struct(*[F.col(slot).alias(name) for slot, name in slots.items()]).alias("row"), "in_source")
-    key = F.struct(*[F.col("row")[name].alias(name) for name in keys]).alias("key")
-    return both.select(key, _value_hash(F.col("row"), both.schema["row"].dataType).alias("hash"), "in_source")
+    key = F.struct(*[F.col(slot).alias(name) for slot, name in zip(slots, keys)])
+    hashes = [_value_hash(F.col(slot), both.schema[slot].dataType) for slot in slots[len(keys) :]]
+    return both.select(key.alias("key"), F.xxhash64(*hashes).alias("hash"), "in_source")
 
 
 def _unequal(hashed: DataFrame, *groups: Column) -> DataFrame:
@@ -58,8 +71,9 @@ def differing_keys(source: DataFrame, copy: DataFrame, keys: Sequence[str], buck
     """Each key whose rows are not the same in both tables, with ``source_rows``, ``copy_rows`` and a ``difference``.
 
     That is 'missing' from the copy, 'surplus' in it, or 'changed'. Keys need not be unique, null equals null, and
-    repeated rows count. Columns are matched by name in any case and order, and compared in their common type; one that
-    only one table has is an error. A changed key escapes with a chance of one in 2 ** 64.
+    repeated rows count. Columns are matched by name in any case and order; one that only one table has is an error.
+    Numbers of different types are compared by value, and anything against text as text. A changed key escapes with a
+    chance of one in 2 ** 64.
 
     Each task sends up to ``buckets`` checksums, and each differing key has one in ``buckets`` of all keys compared one
     by one. The number changes no result. Tables that agree are read once.

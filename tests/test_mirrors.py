@@ -58,6 +58,10 @@ def test_retried_tasks_count_once(frame):
         ("map(1, 'a', 2, 'b')", "map(1, 'b', 2, 'a')", True),
         ("map(1, 'a', 2, 'b')", "map(2, 'b', 1, 'a')", False),
         ("parse_json('[1]')", "parse_json('[2]')", True),
+        ("9007199254740993", "double(9007199254740993)", True),
+        ("'07'", "7", True),
+        ("'7'", "7", False),
+        ("1.10", "double(1.1)", False),
         ("7", "7::decimal(10, 0)", False),
         ("double('NaN')", "double('NaN')", False),
     ],
