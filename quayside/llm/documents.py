@@ -71,6 +71,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def on_all_cores(stored_rows: DataFrame) -> DataFrame:
+    """As ``spread``, with DataFrame functions only. Counting the splits that have rows reads none of their columns."""
+    cores = stored_rows.sparkSession.sparkContext.defaultParallelism
+    splits = stored_rows.select(F.spark_partition_id()).distinct().count()
+    return stored_rows if splits >= cores else stored_rows.repartition(cores)
+
+
 def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
     """The ``ROW_KEY``, by which ``with_results`` finds a row again, and the given columns."""
     return docs.select(ordered_id().alias("doc"), F.xxhash64(whole_text()).alias("version"), *columns)

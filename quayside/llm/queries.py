@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import find_benchmark_passages
-from quayside.llm.documents import whole_text
+from quayside.llm.documents import on_all_cores, whole_text
 from quayside.llm.language_id import fit_languages, identify_languages
 from quayside.llm.line_dedup import drop_repeated_lines
 from quayside.llm.packing import pack_pieces, token_pieces
@@ -200,7 +200,7 @@ def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, by rules that reject at most 5 % of any language's good documents."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    docs = on_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text"))
     measured = pinned(measure_quality(docs).drop("text"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     rules = fit_quality_rules(measured.join(labels, "doc_id"), strata=["lang"], risk=0.05, confidence=0.95)

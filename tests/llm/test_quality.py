@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import queries
+from quayside.llm.documents import on_all_cores
 from quayside.llm.quality import fit_quality_rules, judge_quality, measure_quality
 from quayside.llm.risk_control import binomial_budgets, select_cutoffs
 from quayside.session import pinned
@@ -99,6 +100,16 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_support(frame, either_joi
     support.assert_keeps_other_columns(judged)
 
 
+@pytest.mark.parametrize(
+    ("kind", "good", "bad", "others"), [("string", "1", "0", ["?", ""]), ("double", 1, 0, [0.9, 1.5])]
+)
+def test_labels_other_than_0_and_1_are_ignored(frame, kind, good, bad, others):
+    rows = [(False, 1, good)] * 100 + [(False, 9, label) for label in (bad, *others)]
+    labelled = frame(f"base_failed boolean, score int, quality {kind}", rows)
+    cutoffs = fit_quality_rules(labelled, scores={"score": "score"}).cutoffs
+    assert_rows(cutoffs.select("n_good", "good_rejected", "bad_rejected"), [(100, 0, 1)])
+
+
 def test_empty_tables(frame):
     rules = fit_quality_rules(measure_quality(frame(LABELLED, [])))
     assert_rows(judge_quality(measure_quality(frame(DOCS, [])), rules), [])
@@ -106,6 +117,16 @@ def test_empty_tables(frame):
     assert_rows(judge_quality(measure_quality(junk), rules).select("kept"), [(True,)])
 
 
+def test_only_a_narrow_scan_is_shared_out_and_no_text_is_read_to_tell(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "documents")
+    spark.range(0, 1000, 1, 1).selectExpr("string(id) AS text").write.parquet(path)
+    with executed_plans(spark) as plans:
+        docs = on_all_cores(spark.read.parquet(path))
+    assert plans and all("ReadSchema: struct<>" in plan for plan in plans)
+    assert docs.select(F.spark_partition_id()).distinct().count() == cores
+    assert "Exchange" not in plan_of(on_all_cores(spark.range(0, 1000, 1, cores)))
+
+
 def test_the_report_equals_its_sql_and_needs_no_python(spark, data_dir):
     with executed_plans(spark) as plans:
         report = queries.document_quality(spark, data_dir)
