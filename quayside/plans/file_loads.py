@@ -95,15 +95,17 @@ def load_split_csv(
     table: str,
     *,
     encoding: str = WINDOWS_1252,
+    delimiter: str = ",",
     piece_bytes: int = PIECE_BYTES,
     layout: TextLayout = TextLayout(),
 ) -> Table:
     """Stage one CSV file of any size, read in pieces by many tasks, with quoted line breaks intact.
 
     Columns are named after the header in snake case. ``record_no`` is a record's place after the header, from 1. A
-    record with more or fewer fields than the header goes to quarantine under its number.
+    record with more or fewer fields than the header goes to quarantine under its number. The 'Unicode text' that
+    spreadsheets and database tools export has the encoding 'utf-16' and a tab as its delimiter.
     """
-    header, records = split_csv(feed.warehouse.spark, path, encoding, piece_bytes)
+    header, records = split_csv(feed.warehouse.spark, path, encoding, piece_bytes, delimiter)
     named = header.select(distinct_names(grids.named_by_position(grids.in_snake_case(F.col("fields"))))).collect()
     names = unique_names(named[0][0] if named else [], taken=["record_no"])
     fits = F.size("fields") == len(names)

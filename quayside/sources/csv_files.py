@@ -18,22 +18,24 @@ RAGGED = "_ragged_line"
 # RFC 4180, leniently: a quote is special only at the start of a field, and a cut-off file may lack the closing one.
 # The quantifiers are possessive, so that matching takes linear time and no stack.
 _QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
+_QUOTED_PART = rf'(?:"{_QUOTED}"?+)?+'
+_FIELD = rf"{_QUOTED_PART}[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def _unquoted(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'"({_QUOTED})"?([^,]*)', group) for group in (1, 2))
+    inside, after = (F.regexp_extract(field, rf'"({_QUOTED})"?((?s).*)', group) for group in (1, 2))
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
-def fields_after_comma(text: Column) -> Column:
-    """The fields of a record that has a comma in front, and perhaps line breaks behind."""
-    return F.transform(F.regexp_extract_all(text, F.lit(f",({_FIELD})")), _unquoted)
+def fields_after(delimiter: str, text: Column) -> Column:
+    """The fields of a record that has its delimiter in front, and perhaps line breaks behind."""
+    mark = rf"\x{{{ord(delimiter):x}}}"
+    return F.transform(F.regexp_extract_all(text, F.lit(rf"{mark}({_QUOTED_PART}[^{mark}\r\n]*+)")), _unquoted)
 
 
 def _fields(record: Column) -> Column:
-    return fields_after_comma(F.concat(F.lit(","), record))
+    return fields_after(",", F.concat(F.lit(","), record))
 
 
 def record_count(content: Column, encoding: str = WINDOWS_1252) -> Column:

@@ -4,40 +4,60 @@ Counting quotes would not do, because a quote inside an unquoted field, as in 5"
 is each run of an odd number of quotes. At the start of a field it opens a quoted one, or closes it if that start was
 itself inside quotes. Anywhere else it leaves the reader outside quotes, whatever came before.
 
-Python only finds where records begin. Spark decodes them and splits their fields, exactly as for small files.
+Python only finds where records begin, among code units: bytes or, in UTF-16, pairs of bytes. Spark decodes the records
+and splits their fields, exactly as for small files.
 """
 
 import codecs
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import decode_text
+from quayside.errors import CheckFailed
+from quayside.functions.text import LATIN_1, UTF_8, WINDOWS_1252, decode_text
 from quayside.session import small_frame
-from quayside.sources.csv_files import fields_after_comma
+from quayside.sources.csv_files import fields_after
 from quayside.sources.pieces import LargeFile, cut_at, runs_of
 
 # After a closing quote the reader is at _FIELD_START too, since a further quote then continues the field.
 _STATES = _RECORD_START, _FIELD_START, _UNQUOTED, _QUOTED = range(4)
-_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
-# In these, the bytes of quotes, commas and line breaks never are part of another character.
-_ENCODINGS = ("ascii", "cp1252", "iso8859-1", "utf-8")
+_QUOTE, _CR, _LF = b'"\r\n'
+# Encodings in which the code unit of an ASCII character never is part of another: Python's name, Spark's, and the unit.
+_ENCODINGS = {
+    "ascii": ("us-ascii", "u1"),
+    "cp1252": (WINDOWS_1252, "u1"),
+    "iso8859-1": (LATIN_1, "u1"),
+    "utf-8": (UTF_8, "u1"),
+    "utf-16-be": ("utf-16be", ">u2"),
+    "utf-16-le": ("utf-16le", "<u2"),
+}
+_BYTE_ORDERS = {codecs.BOM_UTF16_BE: "utf-16-be", codecs.BOM_UTF16_LE: "utf-16-le"}
+
+
+@dataclass(frozen=True)
+class _Dialect:
+    encoding: str
+    unit: np.dtype
+    delimiter: str
 
 
 class _Piece:
     """The runs of quotes and the starts of lines in some bytes."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, dialect: _Dialect, content: np.ndarray):
+        data, self._width, self._delimiter = content.view(dialect.unit), dialect.unit.itemsize, ord(dialect.delimiter)
         self._last = data[-1]
         self._runs, lengths = runs_of(np.flatnonzero(data == _QUOTE))
-        self._is_odd, self._starts_field = lengths % 2 == 1, np.isin(data[self._runs - 1], (_COMMA, _CR, _LF))
+        self._is_odd, self._starts_field = lengths % 2 == 1, np.isin(data[self._runs - 1], (self._delimiter, _CR, _LF))
         is_break = (data == _CR) | (data == _LF)
         self._lines = np.flatnonzero(~is_break & np.append(True, is_break[:-1]))
 
     def scan(self, state: int) -> tuple[np.ndarray, int]:
-        """Where records begin if the piece begins in that state, and the state after it."""
+        """The bytes at which records begin if the piece begins in that state, and the state after it."""
         starts_field = np.where(self._runs == 0, state != _UNQUOTED, self._starts_field)
         flips = np.append(state == _QUOTED, self._is_odd & starts_field).cumsum()
         undone = np.maximum.accumulate(flips * np.append(False, self._is_odd & ~starts_field))
@@ -49,12 +69,12 @@ class _Piece:
         elif self._last == _QUOTE:
             after = _FIELD_START if quoted[-2] or starts_field[-1] else _UNQUOTED
         else:
-            after = {_COMMA: _FIELD_START, _CR: _RECORD_START, _LF: _RECORD_START}.get(self._last, _UNQUOTED)
-        return records[(records > 0) | (state == _RECORD_START)], after
+            after = {self._delimiter: _FIELD_START, _CR: _RECORD_START, _LF: _RECORD_START}.get(self._last, _UNQUOTED)
+        return records[(records > 0) | (state == _RECORD_START)] * self._width, after
 
 
-def _summary(data: np.ndarray, start: int) -> dict[str, list[int]]:
-    found, after = zip(*map(_Piece(data).scan, _STATES))
+def _summary(dialect: _Dialect, data: np.ndarray, start: int) -> dict[str, list[int]]:
+    found, after = zip(*map(_Piece(dialect, data).scan, _STATES))
     return {
         "place": [start * len(_STATES) + state for state in _STATES],
         "after": after,
@@ -63,15 +83,18 @@ def _summary(data: np.ndarray, start: int) -> dict[str, list[int]]:
     }
 
 
-def _records(data: np.ndarray, _: int, first_no: int) -> dict[str, object]:
-    starts, _ = _Piece(data).scan(_RECORD_START)
+def _records(dialect: _Dialect, data: np.ndarray, _: int, first_no: int) -> dict[str, object]:
+    starts, _ = _Piece(dialect, data).scan(_RECORD_START)
     return {"record_no": first_no + np.arange(len(starts)), "line": cut_at(data, starts)}
 
 
-def _record_ranges(spark: SparkSession, file: LargeFile, piece_bytes: int) -> list[tuple[int, int, int]]:
+def _record_ranges(
+    spark: SparkSession, file: LargeFile, dialect: _Dialect, piece_bytes: int
+) -> list[tuple[int, int, int]]:
     """For each piece in which a record begins: from there to the next such place, and that record's number from 0."""
     columns = "place bigint, after bigint, records bigint, first bigint"
-    summaries = file.map_ranges(spark, file.pieces(piece_bytes), _summary, columns).toArrow().sort_by("place")
+    pieces = file.pieces(piece_bytes + -piece_bytes % dialect.unit.itemsize)
+    summaries = file.map_ranges(spark, pieces, partial(_summary, dialect), columns).toArrow().sort_by("place")
     boundaries, state, number = [], _RECORD_START, 0
     for by_state in np.column_stack(summaries.columns[1:]).reshape(-1, len(_STATES), 3):
         state, records, first = by_state[state].tolist()
@@ -80,23 +103,42 @@ def _record_ranges(spark: SparkSession, file: LargeFile, piece_bytes: int) -> li
     return [(start, stop, first_no) for (start, first_no), (stop, _) in pairwise([*boundaries, (file.size, number)])]
 
 
-def _fields(encoding: str) -> Column:
-    # Behind the comma, a record's first character cannot be taken for a byte order mark.
-    fields = fields_after_comma(decode_text(F.concat(F.lit(b","), "line"), encoding))
+def _fields(dialect: _Dialect) -> Column:
+    # Behind the delimiter, a record's first character cannot be taken for a byte order mark.
+    led = F.concat(F.lit(dialect.delimiter.encode(dialect.encoding)), "line")
+    fields = fields_after(dialect.delimiter, decode_text(led, dialect.encoding))
     return F.transform(fields, lambda field: F.when(field != "", field)).alias("fields")
 
 
-def split_csv(spark: SparkSession, path: str, encoding: str, piece_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _opened(path: str, encoding: str, delimiter: str) -> tuple[LargeFile, _Dialect]:
+    name = codecs.lookup(encoding).name
+    name = "utf-16-le" if name == "utf-16" else name
+    if name not in _ENCODINGS:
+        raise ValueError(f"A file in {encoding} cannot be read in pieces; these encodings can: {list(_ENCODINGS)}")
+    if len(delimiter) != 1 or not delimiter.isascii() or ord(delimiter) in (_QUOTE, _CR, _LF):
+        raise ValueError("A delimiter is one ASCII character other than a quote or a line break")
+    file = LargeFile.at(path)
+    if name in _BYTE_ORDERS.values():
+        if file.start or file.size % 2:
+            raise CheckFailed(f"{path} is cut off or is not in UTF-16")
+        if marked := _BYTE_ORDERS.get(file.read(0, 2)):
+            file, name = replace(file, start=2), marked
+    known_as, unit = _ENCODINGS[name]
+    return file, _Dialect(known_as, np.dtype(unit), delimiter)
+
+
+def split_csv(
+    spark: SparkSession, path: str, encoding: str, piece_bytes: int, delimiter: str = ","
+) -> tuple[DataFrame, DataFrame]:
     """The ``fields`` of the header, and of every other record with its ``record_no`` from 1. Empty fields are null.
 
     The records are those of one reading from start to end, whatever the size of the pieces. Blank lines are skipped,
-    and a file that has nothing else has no header.
+    and a file that has nothing else has no header. UTF-16 is little-endian unless its name or the file's byte order
+    mark says otherwise.
     """
-    if codecs.lookup(encoding).name not in _ENCODINGS:
-        raise ValueError(f"A file in {encoding} cannot be read in pieces; these encodings can: {_ENCODINGS}")
-    file = LargeFile.at(path)
-    ranges = _record_ranges(spark, file, piece_bytes)
-    first = [_records(np.frombuffer(file.read(start, stop), np.uint8), start, 0) for start, stop, _ in ranges[:1]]
+    file, dialect = _opened(path, encoding, delimiter)
+    ranges, cut = _record_ranges(spark, file, dialect, piece_bytes), partial(_records, dialect)
+    first = [cut(np.frombuffer(file.read(start, stop), np.uint8), start, 0) for start, stop, _ in ranges[:1]]
     header = small_frame(spark, [(records["line"][0].as_py(),) for records in first], "line binary")
-    lines = file.map_ranges(spark, ranges, _records, "record_no bigint, line binary").where("record_no > 0")
-    return header.select(_fields(encoding)), lines.select("record_no", _fields(encoding))
+    lines = file.map_ranges(spark, ranges, cut, "record_no bigint, line binary").where("record_no > 0")
+    return header.select(_fields(dialect)), lines.select("record_no", _fields(dialect))

@@ -44,6 +44,37 @@ def test_csv_records_are_those_of_a_serial_reader(spark, stored, piece_bytes):
     assert_rows(found[1], enumerate(records, start=1))
 
 
+@pytest.mark.parametrize(
+    ("declared", "written", "mark", "delimiter", "piece_bytes"),
+    [
+        ("utf-16", "utf-16-le", "\N{BOM}", "\t", 1),
+        ("utf-16", "utf-16-be", "\N{BOM}", "|", 7),
+        ("utf-16", "utf-16-le", "", ",", 100),
+        ("UTF-16BE", "utf-16-be", "", ";", 10**6),
+        ("utf8", "utf-8", "", "^", 3),
+    ],
+)
+def test_other_encodings_and_delimiters(spark, stored, declared, written, mark, delimiter, piece_bytes):
+    # In UTF-16, the last four of these hold the bytes of quotes, delimiters and line breaks.
+    parts = ['"', '"', '""', delimiter, delimiter, ",", "\n", "\r\n", "a", "😀", "\N{LINE SEPARATOR}", *"•Ģऊബ"]
+    text = "a\n" + "".join(random.Random(piece_bytes).choices(parts, k=2000))
+    serial = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
+    header, *records = ([field or None for field in row] for row in serial if row)
+    found = split_csv(spark, stored((mark + text).encode(written)), declared, piece_bytes, delimiter)
+    assert_rows(found[0], [(header,)])
+    assert_rows(found[1], enumerate(records, start=1))
+
+
+def test_utf_16_that_is_empty_or_cut_off_and_delimiters_that_cannot_be(spark, stored):
+    for content in (b"", "".encode("utf-16")):
+        assert all(part.isEmpty() for part in split_csv(spark, stored(content), "utf-16", 4))
+    with pytest.raises(CheckFailed, match="cut off"):
+        split_csv(spark, stored("a\n1".encode("utf-16")[:-1]), "utf-16", 4)
+    for delimiter in ("", "||", '"', "§"):
+        with pytest.raises(ValueError, match="one ASCII character"):
+            split_csv(spark, stored(b"a"), "ascii", 4, delimiter)
+
+
 def test_a_csv_file_is_staged_by_many_tasks(feed, stored):
     note = 'caf\xe9 € "5"\r\n1,2,3,4\n' * 300
     lines = ["", "Site ID,Record No,#,siteId", '1,5" pipe,,""', "2", "", '3,"' + note.replace('"', '""') + '",NA, ']
@@ -65,7 +96,7 @@ def test_csv_files_without_records(feed, stored, content, columns):
 def test_files_that_cannot_be_read_in_pieces(spark, feed, stored, monkeypatch):
     file = LargeFile.at(stored(b"a\n1\n"))
     with pytest.raises(ValueError, match="cannot be read in pieces"):
-        load_split_csv(stored(b'a\n"unclosed\n1\n2\n'), feed, "t", encoding="utf-16")
+        load_split_csv(stored(b'a\n"unclosed\n1\n2\n'), feed, "t", encoding="shift_jis")
     with pytest.raises(CheckFailed, match="changed while"):
         file.read(0, 2)
     monkeypatch.setattr("quayside.sources.pieces._LARGEST_RANGE", 10)
