@@ -1,6 +1,6 @@
 """Proving that a copy equals its source, and bringing it up to date by its differences instead of copying it again."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from quayside.operators.key_sets import KeySet
 from quayside.plans.promotion import Promotion
 from quayside.plans.upserts import in_key_ranges, replace_keys
 from quayside.session import pinned, pinned_with
-from quayside.sources.databases import Database
+from quayside.sinks.transactions import Revision
+from quayside.sources.databases import Database, JdbcDatabase
 from quayside.warehouse import Table
 
 
@@ -68,3 +69,37 @@ def mirror_table(
     outdated = KeySet(differing, keys, nulls_match=True)
     replace_keys(copy, outdated, pinned(outdated.matching(rows)), keys)
     return Promotion(str(copy), *copy.last_write())
+
+
+def mirror_to_database(
+    source: Database,
+    destination: JdbcDatabase,
+    keys: Mapping[str, Sequence[str]],
+    *,
+    exported: bool = False,
+    buckets: int = BUCKETS,
+) -> list[Promotion]:
+    """Make existing tables of a JDBC database equal to their sources in one transaction, sending only what differs.
+
+    ``keys`` names the tables and the key columns of each. With ``exported``, the copies have the upper-case names that
+    ``export_to_database`` gives. The transaction is undone unless it deletes exactly as many rows as the comparison
+    found, which guards against other writers and against collations that match more keys than Spark does. A stopped
+    run can be repeated. A changed row is deleted and inserted, so foreign keys that refer to it must be deferred, and
+    none may cascade.
+    """
+    names, revisions = [table.upper() if exported else table for table in keys], []
+    for name, (table, key) in zip(names, keys.items()):
+        original = source.table(table)
+        rows = rename_columns(original, "upper") if exported else original
+        renamed = dict(zip(map(str.lower, original.columns), rows.columns))
+        key = [renamed[column.lower()] for column in key]
+        differing, outdated_rows = pinned_with(
+            differing_keys(rows, destination.table(name), key, buckets), F.sum("copy_rows")
+        )
+        if outdated_rows is not None:
+            doomed = differing.select(*map(column_named, key))
+            fresh = pinned(KeySet(doomed, key, nulls_match=True).matching(rows))
+            revisions.append(Revision(name, fresh, doomed=doomed, doomed_rows=outdated_rows))
+    counts = destination.revise(revisions)
+    destination.tidy(names)
+    return [Promotion(name, *counts.get(name, (0, 0))) for name in names]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quayside.errors import TableExists
 from quayside.operators.columns import long_text_last, rename_columns, stack_by_name
 from quayside.session import side_by_side
-from quayside.sources.databases import Database, Destination, WarehouseZone
+from quayside.sinks.transactions import Revision
+from quayside.sources.databases import Database, Destination, JdbcDatabase, WarehouseZone
 from quayside.warehouse import MASTER, REPORTING, Warehouse
 
 
@@ -45,6 +46,19 @@ def copy_tables(
     return outcomes
 
 
+def copy_together(
+    source: Database, destination: JdbcDatabase, tables: Sequence[str], *, append: bool = False, run: str | None = None
+) -> dict[str, str]:
+    """Replace or extend the rows of several existing tables of a JDBC database in one transaction.
+
+    A stop or a refused row leaves all of them old, so none ever refers to rows that another lacks. They keep their
+    types, constraints, indexes and grants; list a table before those that refer to it. Outcomes and ``run`` are as for
+    ``copy_tables``.
+    """
+    revised = destination.revise([Revision(table, source.table(table), clear=not append) for table in tables], run)
+    return {table: "copied" if table in revised else "copied_before" for table in tables}
+
+
 def transfer_tables(
     warehouse: Warehouse,
     destination: Warehouse,

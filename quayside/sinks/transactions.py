@@ -7,15 +7,22 @@ new one, and the next attempt finds its run listed. Each table may have one writ
 
 Oracle and MySQL commit every DROP and RENAME by itself. There an overwrite deletes and inserts within the transaction
 if the columns stay the same. Only if they change is the table missing for a moment, until it is written again.
+
+A ``Revision`` only deletes and inserts rows. So those of several tables fit in one transaction with any vendor, and the
+tables keep their constraints, indexes and grants.
 """
 
 import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from dataclasses import dataclass, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.errors import CheckFailed
+from quayside.functions.names import column_named
 
 LEDGER = "QUAYSIDE_COPIES"
 
@@ -38,6 +45,41 @@ def load_table_name(table: str) -> str:
     return f"QUAYSIDE_LOAD_{hashlib.sha256(table.upper().encode()).hexdigest()[:12].upper()}"
 
 
+def key_table_name(table: str) -> str:
+    """The load table for the keys that a table is to lose."""
+    return load_table_name(f"{table} keys")
+
+
+@dataclass(frozen=True)
+class Revision:
+    """``rows`` to insert into a table after deleting all its rows (``clear``), those with the ``doomed`` keys, or none.
+
+    Among doomed keys, null equals null. If ``doomed_rows`` is given, deleting any other number of rows is an error.
+    """
+
+    table: str
+    rows: DataFrame
+    clear: bool = False
+    doomed: DataFrame | None = None
+    doomed_rows: int | None = None
+
+    def loads(self) -> dict[str, DataFrame]:
+        """What must be in the database before the transaction, by the name of its table."""
+        keys = {} if self.doomed is None else {key_table_name(self.table): self.doomed}
+        return {load_table_name(self.table): self.rows} | keys
+
+    def spelled_as(self, columns: Sequence[str]) -> "Revision":
+        """The same with names in the case that the table's ``columns`` have. A column that it lacks is refused."""
+        known = {name.lower(): name for name in columns}
+
+        def renamed(rows: DataFrame) -> DataFrame:
+            if unknown := [name for name in rows.columns if name.lower() not in known]:
+                raise CheckFailed(f"{self.table} lacks the columns {unknown}")
+            return rows.toDF(*[known[name.lower()] for name in rows.columns])
+
+        return replace(self, rows=renamed(self.rows), doomed=None if self.doomed is None else renamed(self.doomed))
+
+
 class Transactions:
     """Statements over one connection from Spark's driver. No row of a table passes through it."""
 
@@ -63,9 +105,7 @@ class Transactions:
 
     def move_in(self, table: str, columns: Sequence[str], *, replace: bool, run: str | None) -> None:
         """Have the table's load table replace it or join it, by the quoted names in ``columns``, and list the run."""
-        if run is not None and not self.exists(LEDGER):
-            names = "table_name VARCHAR(255) NOT NULL, run_name VARCHAR(255) NOT NULL"
-            self._execute(f"CREATE TABLE {self._prefix}{LEDGER} ({names}, PRIMARY KEY (table_name, run_name))")
+        self._prepare_ledger(run)
         target, load = self._prefix + table, self._prefix + load_table_name(table)
         old, new = self._columns(table), self._columns(load_table_name(table))
         by_rows = old is not None and (not replace or (self._vendor in _SELF_COMMITTING_DDL and old == new))
@@ -77,16 +117,63 @@ class Transactions:
             else:
                 rename = _RENAMES.get(self._vendor, _STANDARD_RENAME)
                 self._execute(rename.format(old=load, new=table, bare=table.strip('[]"'), prefix=self._prefix))
-            if run is not None:
-                self._execute(f"INSERT INTO {self._prefix}{LEDGER} VALUES (?, ?)", (table.upper(), run))
+            self._list_run(table, run)
             # Last, because some vendors commit here.
             if by_rows:
                 self._execute(f"DROP TABLE {load}")
 
-    def drop_load_table(self, table: str) -> None:
-        """Drop what a stopped attempt may have left."""
-        if self.exists(load_table_name(table)):
-            self._execute(f"DROP TABLE {self._prefix}{load_table_name(table)}")
+    def revise(
+        self, revisions: Sequence[Revision], quoted: Callable[[str], str], run: str | None
+    ) -> dict[str, tuple[int, int]]:
+        """Apply revisions whose loads have been sent, and return how many rows each table lost and gained.
+
+        Rows are deleted from the last table first and inserted into the first table first, as foreign keys need it.
+        """
+        deletions = [(each, self._deletions(each, quoted)) for each in revisions]
+        deleted, counts = {}, {}
+        self._prepare_ledger(run)
+        with self._transaction():
+            for each, statements in reversed(deletions):
+                deleted[each.table] = found = sum(map(self._execute, statements))
+                if each.doomed_rows not in (None, found):
+                    raise CheckFailed(
+                        f"{each.table} would lose {found} rows instead of {each.doomed_rows}. It has changed "
+                        "meanwhile, or its database takes keys that differ in case or trailing spaces for one."
+                    )
+            for each in revisions:
+                names, load = ", ".join(map(quoted, each.rows.columns)), self._prefix + load_table_name(each.table)
+                inserted = self._execute(f"INSERT INTO {self._prefix}{each.table} ({names}) SELECT {names} FROM {load}")
+                counts[each.table] = deleted[each.table], inserted
+                self._list_run(each.table, run)
+        return counts
+
+    def drop_load_table(self, load: str) -> None:
+        """Drop a load table that has served its purpose, or that a stopped attempt may have left."""
+        if self.exists(load):
+            self._execute(f"DROP TABLE {self._prefix}{load}")
+
+    def _deletions(self, revision: Revision, quoted: Callable[[str], str]) -> list[str]:
+        """One statement for each pattern of nulls in the keys, since 'equal or both null' could use no index."""
+        target, keys = self._prefix + revision.table, revision.doomed
+        if keys is None:
+            return [f"DELETE FROM {target}"] * revision.clear
+
+        def matches(name: str, is_null: bool) -> str:
+            return f"d.{name} IS NULL AND {target}.{name} IS NULL" if is_null else f"d.{name} = {target}.{name}"
+
+        patterns = keys.select(*[column_named(name).isNull() for name in keys.columns]).distinct().collect()
+        tests = (" AND ".join(map(matches, map(quoted, keys.columns), pattern)) for pattern in patterns)
+        listed = f"SELECT 1 FROM {self._prefix}{key_table_name(revision.table)} d"
+        return [f"DELETE FROM {target} WHERE EXISTS ({listed} WHERE {test})" for test in tests]
+
+    def _prepare_ledger(self, run: str | None) -> None:
+        if run is not None and not self.exists(LEDGER):
+            names = "table_name VARCHAR(255) NOT NULL, run_name VARCHAR(255) NOT NULL"
+            self._execute(f"CREATE TABLE {self._prefix}{LEDGER} ({names}, PRIMARY KEY (table_name, run_name))")
+
+    def _list_run(self, table: str, run: str | None) -> None:
+        if run is not None:
+            self._execute(f"INSERT INTO {self._prefix}{LEDGER} VALUES (?, ?)", (table.upper(), run))
 
     def _columns(self, table: str) -> set[tuple] | None:
         """The name, type and size of each column, or None without the table."""
@@ -100,9 +187,10 @@ class Transactions:
                 return None
             raise
 
-    def _execute(self, sql: str, values: Sequence[str] = ()) -> None:
+    def _execute(self, sql: str, values: Sequence[str] = ()) -> int:
         with self._prepared(sql, values) as statement:
             statement.execute()
+            return statement.getUpdateCount()
 
     @contextmanager
     def _prepared(self, sql: str, values: Sequence[str] = ()) -> Iterator[JavaObject]:

@@ -22,7 +22,7 @@ from quayside.operators.key_ranges import RANGE_NO, even_ranges, even_ranks, ran
 from quayside.operators.profiles import NARROW_TEXT_LIMIT, per_column
 from quayside.session import small_frame
 from quayside.sinks.folders import save_parts
-from quayside.sinks.transactions import Transactions, connected, load_table_name
+from quayside.sinks.transactions import Revision, Transactions, connected, key_table_name, load_table_name
 from quayside.warehouse import REPORTING, Change, Warehouse
 
 # Several vendors measure VARCHAR in bytes, and a code point takes up to four.
@@ -256,7 +256,7 @@ class JdbcDatabase:
         is_new = _spark_mode(mode) == "errorifexists"
         with connected(self.spark, self.url, self.options, self.schema) as database:
             if run is not None and database.has_taken(name, run):
-                database.drop_load_table(name)
+                database.drop_load_table(load_table_name(name))
                 return False
             if is_new and database.exists(name):
                 raise TableExists(f"{self._qualified(name)} already exists")
@@ -264,6 +264,32 @@ class JdbcDatabase:
             database.move_in(name, list(map(self._quoted, rows.columns)), replace=mode == "overwrite", run=run)
         return True
 
+    def revise(self, revisions: Sequence[Revision], run: str | None = None) -> dict[str, tuple[int, int]]:
+        """Change the rows of existing tables in one transaction, and return how many each has lost and gained.
+
+        Columns are matched by name in any case. Tables that have taken the ``run`` before are left out.
+        """
+        if len({each.table.upper() for each in revisions}) < len(revisions):
+            raise ValueError("A transaction takes one revision of each table")
+        with connected(self.spark, self.url, self.options, self.schema) as database:
+            if absent := [each.table for each in revisions if not database.exists(each.table)]:
+                raise LookupError(f"The tables {absent} do not exist; create them, or copy them once by themselves")
+            due = [each for each in revisions if run is None or not database.has_taken(each.table, run)]
+            due = [each.spelled_as(self._read(self._qualified(each.table)).columns) for each in due]
+            for each in due:
+                for load, rows in each.loads().items():
+                    self._send(rows, database, load)
+            counts = database.revise(due, self._quoted, run)
+        self.tidy([each.table for each in revisions])
+        return counts
+
+    def tidy(self, tables: Sequence[str]) -> None:
+        """Drop the load tables that finished or stopped writes to these tables have left."""
+        with connected(self.spark, self.url, self.options, self.schema) as database:
+            for table in tables:
+                database.drop_load_table(load_table_name(table))
+                database.drop_load_table(key_table_name(table))
+
     def _send(self, rows: DataFrame, database: Transactions, load: str) -> None:
         """Fill a load table. A task that is lost just after its commit sends its rows twice, which the count shows."""
         settings = {**self.options, "batchsize": self.batch_rows}
