@@ -83,11 +83,13 @@ TASKS = (
     maintenance.compact,
     maintenance.sort_by_key,
     transfers.copy_tables,
+    transfers.copy_together,
     transfers.transfer_tables,
     transfers.migrate_tables,
     transfers.export_to_database,
     mirrors.verify_copy,
     mirrors.mirror_table,
+    mirrors.mirror_to_database,
     exports.export_csv,
     exports.export_to_folder,
     exports.export_points,
@@ -106,6 +108,7 @@ TASKS = (
     loads.append_stream,
     loads.upsert_stream,
     loads.table_stream,
+    loads.version_stream,
     loads.csv_stream,
     loads.feature_stream,
     once.extract_stream,

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.names import column_named
 from quayside.operators.joins import all_present, count_by_side, pinned_join
 from quayside.operators.key_sets import KeySet
 
@@ -23,7 +24,7 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: Column) -> Da
     Only the keys with several versions are joined back. While they are few, the rows themselves are not shuffled.
     The version must not be null.
     """
-    by_key = rows.where(all_present(keys)).groupBy(*keys)
+    by_key = rows.where(all_present(keys)).groupBy(*map(column_named, keys))
     revised = by_key.agg(F.min(version).alias("_first"), F.max(version).alias("_last")).where("_first < _last")
     marked = pinned_join(rows, revised.drop("_first"), keys)
     return marked.where(F.isnull("_last") | (version == F.col("_last"))).drop("_last")

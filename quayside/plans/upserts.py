@@ -7,16 +7,17 @@ recent or neighbouring keys touch few slices, however large the table is.
 
 import logging
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.names import column_named
-from quayside.operators.joins import row_hash
+from quayside.operators.differences import differing_keys
+from quayside.operators.joins import all_present, row_hash
 from quayside.operators.key_sets import KeySet
 from quayside.operators.versions import latest_versions
-from quayside.session import pinned
+from quayside.session import pinned, pinned_with
 from quayside.warehouse import KEPT, SLICE, Change, Table, slice_sizes, sliced_by_task
 
 log = logging.getLogger(__name__)
@@ -120,3 +121,34 @@ def upsert_newer(
     accepted = KeySet(both.where("arrived < stored"), keys).others(newest)
     outdated = KeySet(both.where("arrived >= stored" if whole_versions else "arrived > stored"), keys)
     _delete_and_insert(table, table.read_with_slices(), outdated, accepted, keys, change)
+
+
+def upsert_changed(
+    table: Table, rows: DataFrame, keys: Sequence[str], version: str, stamps: Mapping[str, Column] | None = None
+) -> None:
+    """Keep the rows of each key's highest version, given whole versions of which most may have been offered before.
+
+    A key is written only if its highest version here is above the stored one, or is that one with other rows. So
+    offering rows again writes nothing, and ``stamps``, the columns added to written rows, tell when a key last changed.
+    A null version is the lowest. Rows without a whole key never outdate each other, and are kept version by version.
+    """
+
+    def identified(some: DataFrame) -> DataFrame:
+        return some.withColumn("_keyless_version", F.when(~all_present(keys), column_named(version)))
+
+    identity, order, stamps = [*keys, "_keyless_version"], F.struct(column_named(version)), dict(stamps or {})
+    newest = latest_versions(rows, keys, order)
+    if not table.exists():
+        table.append(in_key_ranges(newest.withColumns(stamps), keys))
+        return
+    stored, columns = identified(table.read_with_slices()), list(map(column_named, rows.columns))
+    known = pinned(KeySet(identified(rows), identity, nulls_match=True).matching(stored).select(*columns))
+    # Where the highest version that differs is not among the offered ones, the table is ahead or merely has older rows.
+    differing = latest_versions(pinned(differing_keys(newest, known, [*keys, version])), keys, order)
+    behind, count = pinned_with(identified(differing.where("source_rows > 0")), F.count("*"))
+    if not count:
+        table.tidy()
+        return
+    outdated = KeySet(behind, identity, nulls_match=True)
+    accepted = outdated.matching(identified(newest)).select(*columns).withColumns(stamps)
+    _delete_and_insert(table, stored, outdated, accepted, keys, None)

@@ -3,7 +3,7 @@
 A batch is the rows above the previous mark, up to the greatest value that the table had when the batch was planned.
 Spark logs that value before it reads a row, so a replayed batch has the same bounds however the table has grown since.
 Until there is a mark, a batch is the whole table, rows without a value included. Afterwards such rows, and those that
-show at or below the mark, are missed, as they are by any load past a mark.
+show at or below the mark, are missed, as they are by any load past a mark. With ``Margins``, batches overlap instead.
 
 Spark runs these readers in Python workers, which cannot use JDBC. Databases are reached through a DB-API module.
 """
@@ -31,6 +31,7 @@ from quayside.files import literal_paths, locate
 from quayside.operators.contracts import Contract
 from quayside.operators.incremental import Mark
 from quayside.operators.key_ranges import require_ordered
+from quayside.sources.margins import Margins
 from quayside.sources.registration import format_of
 
 # How each DB-API parameter style writes the n-th value of a statement.
@@ -214,29 +215,56 @@ class _MarkReader(DataSourceStreamReader):
         return {"mark": None}
 
     def latestOffset(self) -> dict:
-        newest = self._table.newest(Span(self._known.schema, self._known.column, self._highest))
-        self._highest = _greater(self._highest, newest)
+        self._highest = _greater(self._highest, self._newest())
         mark = self._known.scalar(self._highest).cast(pa.string()).as_py()
         # Nothing tells whether a table without a mark has changed, so each run reads it once.
         return {"mark": None, "run": self._run} if mark is None else {"mark": mark}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         after, through = (self._known.scalar(offset["mark"]).as_py() for offset in (start, end))
-        span = Span(self._known.schema, self._known.column, _greater(after, self._known.after), through)
+        span = Span(self._known.schema, self._known.column, self._start(after), through)
         is_empty = span.after is not None and _greater(span.after, through) == span.after
         return [InputPartition((span, share)) for share in ([] if is_empty else self._table.shares(span))]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return self._table.read(*partition.value)
 
+    def _newest(self) -> object:
+        return self._table.newest(Span(self._known.schema, self._known.column, self._highest))
+
+    def _start(self, logged: object) -> object:
+        return _greater(logged, self._known.after)
+
+
+class _OverlappingReader(_MarkReader):
+    def __init__(self, table: GrowingTable, known: Span, margins: Margins):
+        super().__init__(table, known)
+        self._margins, self._data_type = margins, known.schema[known.column].dataType
+        margins.require_fit(self._data_type)
+
+    def latestOffset(self) -> dict:
+        # Late rows do not move the mark, so each run looks back at least once.
+        return super().latestOffset() | {"run": self._run}
+
+    def _newest(self) -> object:
+        ceiling, newest = self._margins.ceiling(self._data_type), super()._newest()
+        return newest if newest is None or ceiling is None else min(newest, ceiling)
+
+    def _start(self, logged: object) -> object:
+        return self._margins.start_below(self._known.after if logged is None else logged)
+
 
 def _greater(one: object, other: object) -> object:
     return max((value for value in (one, other) if value is not None), default=None)
 
 
-def follow_table(spark: SparkSession, table: GrowingTable, column: str, after: Mark | None = None) -> DataFrame:
+def follow_table(
+    spark: SparkSession, table: GrowingTable, column: str, after: Mark | None = None, margins: Margins | None = None
+) -> DataFrame:
     """A stream of the table's rows by the mark in ``column``. Rows up to ``after`` are never read.
 
+    With ``margins``, ``after`` is only the first mark, and the rows that a batch looks back on come again.
+
     This sets the session to catch up fully in a run that takes what is available. Otherwise Spark would end such a run
     after replaying the batch that an earlier one left unfinished.
     """
@@ -244,4 +272,5 @@ def follow_table(spark: SparkSession, table: GrowingTable, column: str, after: M
     require_ordered(schema[column].dataType)
     known = Span(schema, column, Span(schema, column, None).scalar(after and after.zoned_text).as_py())
     spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
-    return spark.readStream.format(format_of(spark, _MarkReader(table, known))).schema(schema).load()
+    reader = _OverlappingReader(table, known, margins) if margins else _MarkReader(table, known)
+    return spark.readStream.format(format_of(spark, reader)).schema(schema).load()

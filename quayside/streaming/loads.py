@@ -10,10 +10,10 @@ from quayside.functions.names import column_named
 from quayside.functions.text import WINDOWS_1252
 from quayside.operators import grids
 from quayside.operators.contracts import Contract
-from quayside.operators.incremental import Increment
+from quayside.operators.incremental import Increment, Mark
 from quayside.operators.joins import all_present
 from quayside.plans.promotion import Key, promote_change
-from quayside.plans.upserts import upsert_newer
+from quayside.plans.upserts import upsert_changed, upsert_newer
 from quayside.plans.validation import stage_complete
 from quayside.session import cached, spread
 from quayside.sources.csv_files import csv_grids
@@ -21,6 +21,7 @@ from quayside.sources.feature_layers import LayerColumns, feature_table
 from quayside.sources.geojson import collection_features
 from quayside.sources.growing_tables import GrowingTable, follow_table
 from quayside.sources.landing import has_extension
+from quayside.sources.margins import Margins
 from quayside.sources.responses import is_usable
 from quayside.streaming.batches import StreamRun
 from quayside.warehouse import Change, Feed, Table
@@ -90,6 +91,43 @@ def table_stream(
     return run.start(follow_table(feed.warehouse.spark, growing, mark, loaded_through), handle)
 
 
+def version_stream(
+    growing: GrowingTable,
+    feed: Feed,
+    table: str,
+    mark: str,
+    key: Key,
+    contract: Contract,
+    run: StreamRun,
+    margins: Margins,
+    *,
+    stamps: Mapping[str, Column] | None = None,
+) -> StreamingQuery:
+    """Follow a source table whose rows may be late or dated ahead, and keep each key's newest version in the master.
+
+    Unlike in ``table_stream``, batches overlap by the ``margins``, so rows that tie with the mark or show behind it
+    still arrive. A late row never replaces a newer one, and a row that is read again is not written again, with or
+    without a key. The stream can take over a master whose mark a fast clock has lifted. Rows later than the margins,
+    and undated ones after the first batch, are left to ``load_overdue``.
+    """
+    if key.ignore_case:
+        raise ValueError("Versions are kept only for keys that are compared exactly")
+    spark, staging, master = feed.warehouse.spark, feed.staging(table), feed.master(table)
+
+    def handle(batch: DataFrame, _: Change) -> None:
+        contract.require_schema(batch.schema)
+        stage_complete(key.computed_in(batch), feed, table, contract.required)
+        upsert_changed(master, staging.read(), key.columns, mark, stamps)
+        staging.drop()
+
+    loaded_through = None
+    if master.exists():
+        ceiling = margins.ceiling(master.schema()[mark].dataType)
+        believable = Increment(mark, comparison="<=").rows_past(master.read(), ceiling and Mark.from_value(ceiling))
+        loaded_through = Increment(mark).mark(believable)
+    return run.start(follow_table(spark, growing, mark, loaded_through, margins), handle)
+
+
 def file_log(feed: Feed, table: str) -> Table:
     """The table in which ``csv_stream`` records each file's ``loaded_rows`` and ``rejected_rows``."""
     return feed.staging(table).beside("files")
