@@ -2,6 +2,7 @@
 
 ``measure_quality`` counts, ``fit_quality_rules`` sets each stratum's cutoffs on labelled documents as ``risk_control``
 describes, and ``judge_quality`` applies them. Only the first reads text, and it shuffles nothing.
+``audit_quality_rules`` tests on later labels whether the guarantee still holds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.names import column_named
 from quayside.llm.documents import WORD, free_name, let, valid_text, with_fields
-from quayside.llm.risk_control import level_of, select_cutoffs
+from quayside.llm.risk_control import level_of, select_cutoffs, with_verdicts
 from quayside.operators.joins import dimension_join
 from quayside.session import pinned
 
@@ -102,6 +103,11 @@ def _stratum(strata: Sequence[str]) -> Column:
     return F.to_json(F.array(*[column_named(name).cast("string") for name in strata]).cast("array<string>"))
 
 
+def _is_good() -> Column:
+    label = F.col("quality").try_cast("double")
+    return F.when(label.isin(0, 1), label == 1)
+
+
 def fit_quality_rules(
     labelled: DataFrame,
     strata: Sequence[str] = (),
@@ -116,9 +122,7 @@ def fit_quality_rules(
     values of the ``strata`` columns, null included. All rows are used, and repeated rows count each time. A stratum
     with too few good examples for the guarantee gets no cutoffs, and neither does one without bad examples.
     """
-    label = F.col("quality").try_cast("double")
-    is_good = F.when(label.isin(0, 1), label == 1)
-    columns = {name: F.expr(score) for name, score in scores.items()}
+    is_good, columns = _is_good(), {name: F.expr(score) for name, score in scores.items()}
     cutoffs = select_cutoffs(labelled.where("NOT base_failed"), _stratum(strata), is_good, columns, risk, confidence)
     return QualityRules(dict(scores), tuple(strata), pinned(cutoffs))
 
@@ -142,3 +146,30 @@ def judge_quality(measured: DataFrame, rules: QualityRules) -> DataFrame:
     judged = dimension_join(scored, cutoffs, [stratum]).select(f"{row}.*", F.array_compact(F.array(*above)).alias(row))
     kept = ~F.col("base_failed") & (F.size(row) == 0)
     return judged.withColumns({"failed_rules": F.col(row), "kept": kept}).drop(row)
+
+
+def audit_quality_rules(
+    labelled: DataFrame,
+    rules: QualityRules,
+    strata: Sequence[str] | None = None,
+    risk: float = 0.05,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Test the rules on measured and labelled documents that they were not fitted on, such as those of a later crawl.
+
+    Gives one row per ``stratum``, by default of the rules' own strata, with ``n_good``, ``good_rejected``, ``n_bad``,
+    ``bad_rejected`` and the ``verdict`` of ``with_verdicts``. Fit the rules anew if any is 'exceeded'. As in fitting,
+    documents that fail the base rules or have no label of 0 or 1 take no part, null is a stratum, and repeated rows
+    count each time. An empty table gives no rows.
+    """
+    judged = judge_quality(labelled.where(_is_good().isNotNull() & ~F.col("base_failed")), rules)
+    counts = [
+        count
+        for kind, is_kind in {"good": _is_good(), "bad": ~_is_good()}.items()
+        for count in (
+            F.count_if(is_kind).alias(f"n_{kind}"),
+            F.count_if(is_kind & ~F.col("kept")).alias(f"{kind}_rejected"),
+        )
+    ]
+    stratum = _stratum(rules.strata if strata is None else strata).alias("stratum")
+    return with_verdicts(judged.groupBy(stratum).agg(*counts), risk, confidence)

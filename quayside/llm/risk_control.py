@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import pinned
+from quayside.session import pinned, pinned_with
 
 # Cutoffs lie on a fixed grid with steps of 2 %, so a stratum of any size has a histogram of some thousand rows at most.
 _LEVELS_PER_DOUBLING = 32
@@ -91,3 +91,22 @@ def select_cutoffs(
         "budget",
         "tail",
     )
+
+
+def with_verdicts(outcomes: DataFrame, risk: float, confidence: float) -> DataFrame:
+    """Add to one row per ``stratum``, with ``n_good`` and ``good_rejected``, what exact binomial tests say of its loss.
+
+    The ``verdict`` is 'within' if a loss above ``risk`` would hardly reject so few rows, 'exceeded' if a loss up to it
+    would hardly keep so few, and otherwise 'undecided'. Only one of the first two can be wrong for a stratum, so with
+    the given confidence none is wrong in any stratum.
+    """
+    if not (0 < risk < 1 and 0 < confidence < 1):
+        raise ValueError("Risk and confidence must lie between 0 and 1")
+    outcomes, tested = pinned_with(outcomes, F.count_if(F.col("n_good") > 0))
+    strata, chance = outcomes.select("stratum", "n_good"), (1 - confidence) / max(tested, 1)
+    for name, share in {"few_rejected": risk, "few_kept": 1 - risk}.items():
+        budgets = binomial_budgets(strata, share, chance).select("stratum", F.col("budget").alias(name))
+        outcomes = outcomes.join(budgets, "stratum")
+    verdict = """CASE WHEN good_rejected < few_rejected THEN 'within'
+        WHEN n_good - good_rejected < few_kept THEN 'exceeded' ELSE 'undecided' END"""
+    return outcomes.withColumn("verdict", F.expr(verdict)).drop("few_rejected", "few_kept")

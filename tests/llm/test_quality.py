@@ -4,6 +4,7 @@ import random
 import unicodedata
 from collections import Counter
 from fractions import Fraction
+from math import comb
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.documents import on_all_cores
-from quayside.llm.quality import fit_quality_rules, judge_quality, measure_quality
-from quayside.llm.risk_control import binomial_budgets, select_cutoffs
+from quayside.llm.quality import audit_quality_rules, fit_quality_rules, judge_quality, measure_quality
+from quayside.llm.risk_control import binomial_budgets, select_cutoffs, with_verdicts
 from quayside.session import pinned
 from tests.llm import support
 from tests.llm.support import DOCS
@@ -110,8 +111,41 @@ def test_labels_other_than_0_and_1_are_ignored(frame, kind, good, bad, others):
     assert_rows(cutoffs.select("n_good", "good_rejected", "bad_rejected"), [(100, 0, 1)])
 
 
+def test_verdicts_equal_exact_sums(frame):
+    outcomes = [(n, rejected) for n in (0, 1, 20, 90) for rejected in range(n + 1)]
+    risk, chance = Fraction(1, 5), Fraction(1, 20 * (len(outcomes) - 1))
+
+    def plain(n, rejected):
+        terms = [comb(n, count) * risk**count * (1 - risk) ** (n - count) for count in range(n + 1)]
+        if sum(terms[: rejected + 1]) <= chance:
+            return "within"
+        return "exceeded" if sum(terms[rejected:]) <= chance else "undecided"
+
+    rows = [(stratum, *outcome) for stratum, outcome in enumerate(outcomes)]
+    found = with_verdicts(frame("stratum int, n_good bigint, good_rejected bigint", rows), float(risk), 0.95)
+    assert_rows(found, [(*row, plain(*row[1:])) for row in rows])
+
+
+def test_an_audit_finds_the_stratum_that_has_drifted(frame):
+    def labelled(*groups):
+        rows = [(False, *row) for *row, copies in groups for _ in range(copies)]
+        return frame("base_failed boolean, stratum string, score int, quality int", [*rows, (True, "en", 9, 1)])
+
+    usual = [(name, *group) for name in ("en", "de", None) for group in ((1, 1, 200), (9, 0, 5))]
+    rules = fit_quality_rules(labelled(*usual), ["stratum"], scores={"score": "score"})
+    later = labelled(*usual, ("de", 9, 1, 40), (None, 9, 1, 10), ("new", 9, 0, 3), ("en", 9, None, 50))
+    expected = [
+        ('["en"]', 200, 0, 5, 5, "within"),
+        ('["de"]', 240, 40, 5, 5, "exceeded"),
+        ("[null]", 210, 10, 5, 5, "undecided"),
+        ('["new"]', 0, 0, 3, 0, "undecided"),
+    ]
+    assert_rows(audit_quality_rules(support.with_clashing_columns(later), rules), expected)
+
+
 def test_empty_tables(frame):
     rules = fit_quality_rules(measure_quality(frame(LABELLED, [])))
+    assert_rows(audit_quality_rules(measure_quality(frame(LABELLED, [])), rules), [])
     assert_rows(judge_quality(measure_quality(frame(DOCS, [])), rules), [])
     junk = frame(DOCS, [(1, " ".join(f"#{number}" for number in range(50)))])
     assert_rows(judge_quality(measure_quality(junk), rules).select("kept"), [(True,)])
