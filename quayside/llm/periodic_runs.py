@@ -18,6 +18,8 @@ from quayside.llm.lyndon import lyndon_array, suffix_nodes
 from quayside.llm.texts import PORTION_BYTES, Spans, Texts, per_text
 
 _IS_WORD_BYTE = np.array([chr(code) not in ASCII_SPACE for code in range(256)])
+_WIDEST_WINDOW = 16
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _RESULT = "n_words bigint, runs array<struct<start bigint, length bigint, period bigint>>, collapsed_text string"
 
 
@@ -68,16 +70,38 @@ def maximal_runs(symbols: np.ndarray, offsets: np.ndarray, min_length: int, min_
     return np.unique(np.concatenate(found, axis=1), axis=1)[[0, 2, 1]]
 
 
-def _stretches(symbols: np.ndarray, offsets: np.ndarray, min_length: int, min_repeats: int) -> list[np.ndarray]:
-    """The start and size of each stretch between words that their text has too seldom for any run to hold them.
+def _stretches(
+    symbols: np.ndarray, offsets: np.ndarray, width: int, uses: int, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and offsets of long stretches whose windows of ``width`` words are all ``uses`` times in their text.
 
-    Grouping takes a step per group of its longest input, so it is far quicker on these than on whole long texts.
+    Windows are counted by a hash, whose collisions can only make a stretch longer.
     """
-    text = owners(offsets)
-    _, kind, uses = np.unique(text.astype(np.int64) << 31 | symbols, return_inverse=True, return_counts=True)
-    recurs = uses[kind] >= min_repeats
-    starts, sizes = runs(text, recurs)
-    return [values[recurs[starts] & (sizes >= min_length)] for values in (starts, sizes)]
+    text, count = owners(offsets), max(len(symbols) - width + 1, 0)
+    names = text[:count].astype(np.uint64)
+    for step in range(width):
+        names = names * _HASH_FACTOR + symbols[step : step + count].astype(np.uint64)
+    _, kind, found = np.unique(names, return_inverse=True, return_counts=True)
+    recurs = (found[kind] >= uses) & (text[:count] == text[width - 1 :])
+    starts, windows = runs(text[:count], recurs)
+    wanted = recurs[starts] & (windows + width - 1 >= min_length)
+    sizes = windows[wanted] + width - 1
+    return ranges(starts[wanted], sizes), offsets_of(sizes)
+
+
+def possible_runs(
+    symbols: np.ndarray, offsets: np.ndarray, min_length: int, min_repeats: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and offsets of stretches of the texts, such that each wanted run lies wholly in exactly one.
+
+    Grouping takes a step per group of its longest input, so it is far quicker on these than on whole long texts. A run
+    has each of its words once per period. And a window that is at most one word longer than what the run has beyond two
+    periods comes again a period before or after, which also cuts texts of few distinct words, such as tables.
+    """
+    places, offsets = _stretches(symbols, offsets, 1, min_repeats, min_length)
+    width = min(_WIDEST_WINDOW, 1 + max(min_length, 0) * (min_repeats - 2) // min_repeats)
+    within, offsets = _stretches(symbols[places], offsets, width, 2, min_length)
+    return places[within], offsets
 
 
 def _without_words(texts: Texts, spans: Spans, dropped: np.ndarray) -> pa.Array:
@@ -91,9 +115,8 @@ def _search(min_words: int, min_repeats: int, keep_spacing: bool, texts: Texts)
     spans = texts.words(_IS_WORD_BYTE[texts.data])
     words = texts.cut(spans)
     symbols = words.dictionary_encode().indices.to_numpy()
-    starts, sizes = _stretches(symbols, spans.offsets, min_words, min_repeats)
-    places = ranges(starts, sizes)
-    start, length, period = maximal_runs(symbols[places], offsets_of(sizes), min_words, min_repeats)
+    places, offsets = possible_runs(symbols, spans.offsets, min_words, min_repeats)
+    start, length, period = maximal_runs(symbols[places], offsets, min_words, min_repeats)
     start = places[start]
     per_text_runs = np.searchsorted(start, spans.offsets)
     found = struct_of(start=start - spans.offsets[owners(per_text_runs)], length=length, period=period)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from quayside.llm.arrays import offsets_of
 from quayside.llm.lyndon import lyndon_array
-from quayside.llm.periodic_runs import find_periodic_runs, maximal_runs
+from quayside.llm.periodic_runs import find_periodic_runs, maximal_runs, possible_runs
 from tests.llm import support
 from tests.llm.support import DOCS
 from tests.support import assert_rows, plan_of
@@ -60,6 +60,27 @@ def test_every_square_is_in_a_run(texts):
     assert maximal_runs(symbols, offsets, 2, 2).T.tolist() == expected
 
 
+LOOPS = st.builds(lambda root, size: (root * 30)[:size], st.lists(st.integers(0, 3), max_size=9), st.integers(1, 30))
+
+
+@given(st.lists(st.lists(LOOPS, max_size=6), max_size=4), st.sampled_from([0, 6, 12, 24]), st.integers(2, 5))
+@settings(deadline=None, max_examples=500)
+def test_cutting_texts_changes_no_run(loops, min_words, min_repeats):
+    symbols, offsets = flat(texts := [sum(parts, []) for parts in loops])
+    places, stretches = possible_runs(symbols, offsets, min_words, min_repeats)
+    found = maximal_runs(symbols[places], stretches, min_words, min_repeats).T.tolist()
+    plain = ((at, plain_runs(text, min_words, min_repeats)) for at, text in zip(offsets, texts))
+    expected = [[at + start, *rest] for at, runs in plain for start, *rest in runs]
+    assert [[places[start], *rest] for start, *rest in found] == expected
+
+
+def test_a_long_table_of_few_distinct_words_is_not_grouped_whole():
+    symbols = np.random.default_rng(0).integers(0, 10, 500_000, np.int32)
+    symbols[300_000:300_030] = np.arange(30) % 3
+    places, _ = possible_runs(symbols, np.array([0, len(symbols)]), 24, 3)
+    assert set(range(300_000, 300_030)) <= set(places) and len(places) < 100
+
+
 @pytest.mark.parametrize("limits", [(24, 3), (4, 2)])
 def test_documents_equal_brute_force(frame, limits):
     chance, shorter, fibonacci = random.Random(0), "b ", "a "
