@@ -84,8 +84,8 @@ def mirror_to_database(
     ``keys`` names the tables and the key columns of each. With ``exported``, the copies have the upper-case names that
     ``export_to_database`` gives. The transaction is undone unless it deletes exactly as many rows as the comparison
     found, which guards against other writers and against collations that match more keys than Spark does. A stopped
-    run can be repeated. A changed row is deleted and inserted, so foreign keys that refer to it must be deferred, and
-    none may cascade.
+    run can be repeated. A changed row is deleted and inserted, so foreign keys that refer to it must be deferred. One
+    that cascades is refused.
     """
     names, revisions = [table.upper() if exported else table for table in keys], []
     for name, (table, key) in zip(names, keys.items()):

@@ -52,8 +52,8 @@ def copy_together(
     """Replace or extend the rows of several existing tables of a JDBC database in one transaction.
 
     A stop or a refused row leaves all of them old, so none ever refers to rows that another lacks. They keep their
-    types, constraints, indexes and grants; list a table before those that refer to it. Outcomes and ``run`` are as for
-    ``copy_tables``.
+    types, constraints, indexes and grants; list a table before those that refer to it. A foreign key that would carry
+    the deletion on to an unlisted table is refused. Outcomes and ``run`` are as for ``copy_tables``.
     """
     revised = destination.revise([Revision(table, source.table(table), clear=not append) for table in tables], run)
     return {table: "copied" if table in revised else "copied_before" for table in tables}

@@ -38,6 +38,8 @@ _RENAMES = {
 _STANDARD_RENAME = "ALTER TABLE {old} RENAME TO {new}"
 # The SQL states with which vendors report a missing table or schema.
 _MISSING = ("42", "S0002", "3F")
+# JDBC's numbers for ON DELETE CASCADE, SET NULL and SET DEFAULT.
+_SPREADING_RULES = (0, 2, 4)
 
 
 def load_table_name(table: str) -> str:
@@ -122,6 +124,13 @@ class Transactions:
             if by_rows:
                 self._execute(f"DROP TABLE {load}")
 
+    def require_contained(self, revisions: Sequence[Revision]) -> None:
+        """Fail if a foreign key would carry a deletion on to rows that the revisions do not write again."""
+        cleared = {self._stored_name(each.table) for each in revisions if each.clear}
+        for table in (each.table for each in revisions if each.clear or each.doomed is not None):
+            if reached := set(self._dependants(table)) - cleared:
+                raise CheckFailed(f"Deleting from {table} would change {sorted(reached)} through a foreign key")
+
     def revise(
         self, revisions: Sequence[Revision], quoted: Callable[[str], str], run: str | None
     ) -> dict[str, tuple[int, int]]:
@@ -152,6 +161,23 @@ class Transactions:
         if self.exists(load):
             self._execute(f"DROP TABLE {self._prefix}{load}")
 
+    def _stored_name(self, name: str) -> str:
+        metadata = self._connection.getMetaData()
+        if name.startswith(('"', "[", "`")):
+            return name[1:-1]
+        if metadata.storesUpperCaseIdentifiers():
+            return name.upper()
+        return name.lower() if metadata.storesLowerCaseIdentifiers() else name
+
+    def _dependants(self, table: str) -> Iterator[str]:
+        """The tables that a deletion from this one spreads to. Those of another schema have its name in front."""
+        *_, schema, name = None, *map(self._stored_name, (self._prefix + table).split("."))
+        with closing(self._connection.getMetaData().getExportedKeys(None, schema, name)) as keys:
+            while keys.next():
+                if keys.getShort("DELETE_RULE") in _SPREADING_RULES:
+                    own, other, referring = map(keys.getString, ("PKTABLE_SCHEM", "FKTABLE_SCHEM", "FKTABLE_NAME"))
+                    yield referring if own == other else f"{other}.{referring}"
+
     def _deletions(self, revision: Revision, quoted: Callable[[str], str]) -> list[str]:
         """One statement for each pattern of nulls in the keys, since 'equal or both null' could use no index."""
         target, keys = self._prefix + revision.table, revision.doomed

@@ -276,6 +276,7 @@ class JdbcDatabase:
                 raise LookupError(f"The tables {absent} do not exist; create them, or copy them once by themselves")
             due = [each for each in revisions if run is None or not database.has_taken(each.table, run)]
             due = [each.spelled_as(self._read(self._qualified(each.table)).columns) for each in due]
+            database.require_contained(due)
             for each in due:
                 for load, rows in each.loads().items():
                     self._send(rows, database, load)

@@ -111,3 +111,18 @@ def test_a_mirror_is_undone_if_the_database_takes_different_keys_for_one(spark,
     with pytest.raises(CheckFailed, match="2 rows instead of 1"):
         mirror_to_database(source, database, {"codes": ["code"]})
     assert_rows(database.table("codes"), [("REG", 1), ("REG ", 2)])
+
+
+def test_a_deletion_never_cascades_to_rows_that_are_not_written_again(spark, source):
+    database = database_with(
+        spark,
+        "CREATE TABLE partner.cards (id INT PRIMARY KEY, note VARCHAR(9))",
+        "CREATE TABLE partner.lines (card INT REFERENCES partner.cards ON DELETE CASCADE, place INT)",
+    )
+    copy_together(source(*OLD), database, TABLES)
+    edited = source([(1, "edited")], OLD[1])
+    with pytest.raises(CheckFailed, match="LINES"):
+        copy_together(edited, database, ["cards"])
+    with pytest.raises(CheckFailed, match="LINES"):
+        mirror_to_database(edited, database, {"cards": ["id"]})
+    assert_holds(database, OLD)
