@@ -20,6 +20,7 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSourceStreamReader, InputPartition
@@ -36,6 +37,8 @@ from quayside.sources.registration import format_of
 
 # How each DB-API parameter style writes the n-th value of a statement.
 _PLACEHOLDERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{}", "named": ":{}"}
+_BATCH_ROWS = 10_000
+_COLUMN_BUFFER_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -68,11 +71,32 @@ class GrowingTable(Protocol):
         """The rows of one part. Fails if the table's columns are no longer those of the span."""
 
 
+def _rows_on_demand(fragment: ds.ParquetFileFragment, layout: pa.Schema) -> Iterator[pa.Table]:
+    """A fragment's rows in the layout's order and types, each batch read and decoded only when it is asked for.
+
+    The fragment's own scanner does not wait for its consumer, whatever its read-ahead, and so would hold all the rows.
+    """
+    in_path, groups = ds.get_partition_keys(fragment.partition_expression), [group.id for group in fragment.row_groups]
+
+    def values(batch: pa.RecordBatch, column: pa.Field) -> pa.Array:
+        if column.name in in_path:
+            return pa.repeat(pa.scalar(in_path[column.name], column.type), len(batch))
+        return batch[column.name].cast(column.type)
+
+    with fragment.open() as stream:
+        file = pq.ParquetFile(
+            stream, buffer_size=_COLUMN_BUFFER_BYTES, pre_buffer=False, coerce_int96_timestamp_unit="us"
+        )
+        for batch in file.iter_batches(_BATCH_ROWS, groups, use_threads=False):
+            yield pa.table([values(batch, column) for column in layout], schema=layout)
+
+
 @dataclass
 class GrowingParquet:
     """A Parquet file or folder. Footers give the mark, and only row groups that reach past it are read.
 
     Where they give no exact maximum, as for text and old timestamps, each new file's mark column is read once for it.
+    A task holds one batch of rows at a time, however large the files and their row groups are.
     """
 
     path: str
@@ -108,7 +132,9 @@ class GrowingParquet:
         in_path = ds.get_partition_keys(share.partition_expression)
         stored = [column for column in span.schema if column.name not in in_path]
         Contract.of(StructType(stored)).require_schema(from_arrow_schema(share.physical_schema))
-        yield from share.to_batches(to_arrow_schema(span.schema), filter=self._wanted(span), batch_size=10_000)
+        wanted = self._wanted(span)
+        for rows in _rows_on_demand(share, to_arrow_schema(span.schema)):
+            yield from rows.filter(wanted).to_batches()
 
     @staticmethod
     def _wanted(span: Span) -> ds.Expression:

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayside import CheckFailed
 from quayside.operators.contracts import Contract
@@ -122,6 +124,34 @@ def test_only_row_groups_past_the_mark_are_read(spark, tmp_path):
         read_all(table, span)
 
 
+@pytest.mark.parametrize("group_rows", [25_000, 500_000])
+def test_a_task_holds_only_a_small_part_of_its_share(tmp_path, group_rows):
+    path, count = tmp_path / "t.parquet", 500_000
+    rows = pa.table({"n": range(count), "note": [f"{n:0100}" for n in range(count)]})
+    pq.write_table(rows, path, row_group_size=group_rows, compression="none")
+    table, span = GrowingParquet(str(path)), Span(from_arrow_schema(rows.schema), "n", None, count)
+    (share,) = table.shares(span)
+    before, done = pa.total_allocated_bytes(), 0
+    for batch in table.read(span, share):
+        assert pa.total_allocated_bytes() - before < rows.nbytes / 4
+        assert pa.table(batch).equals(rows.slice(done, len(batch)))
+        done += len(batch)
+    assert done == count
+
+
+def test_files_are_read_in_the_order_and_types_of_the_table(spark, tmp_path):
+    stored = pa.table({"note": pa.array(["a"]).dictionary_encode(), "tags": [[1, None]], "seen": [datetime.max]})
+    for day in ("2024-03-10", "__HIVE_DEFAULT_PARTITION__"):
+        (tmp_path / f"day={day}").mkdir()
+        pq.write_table(stored, tmp_path / f"day={day}" / "part.parquet", use_deprecated_int96_timestamps=True)
+    schema = StructType.fromDDL("day date, seen timestamp, tags array<bigint>, note string")
+    table, span = GrowingParquet(str(tmp_path)), Span(schema, "day", None, date(2024, 3, 10))
+    found = pa.Table.from_batches([batch for share in table.shares(span) for batch in table.read(span, share)])
+    others = {"seen": datetime.max.replace(tzinfo=UTC), "tags": [1, None], "note": "a"}
+    assert found.schema == to_arrow_schema(schema)
+    assert found.sort_by("day").to_pylist() == [{"day": day, **others} for day in (span.through, None)]
+
+
 @pytest.mark.parametrize(
     ("data_type", "values"),
     [
