@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -121,6 +123,26 @@ def test_late_tied_and_future_rows_arrive_once_across_restarts(frame, feed, foll
     assert catalog_tables(feed) == ["master__works_ops_t"]
 
 
+def test_looking_back_into_a_large_file_holds_only_a_small_part_of_it(frame, feed, follow, tmp_path):
+    rows = [(n, at(1 if n % 50_000 else 7), f"{n:0100}") for n in range(500_000)]
+    path, loaded = tmp_path / "source" / "part.parquet", (-1, at(9), "mark")
+    path.parent.mkdir()
+    pq.write_table(pa.table(list(zip(*rows)), ["id", "seen", "note"]), path, compression="none")
+    limit = path.stat().st_size / 4
+
+    class Watched(GrowingParquet):
+        def read(self, span, share):
+            before = pa.total_allocated_bytes()
+            for batch in super().read(span, share):
+                if (held := pa.total_allocated_bytes() - before) > limit:
+                    raise MemoryError(f"The task holds {held} bytes")
+                yield batch
+
+    feed.master("t").overwrite(frame(ROW, [loaded]))
+    follow(Watched(str(path.parent)), 20)
+    assert_rows(feed.master("t").read(), [loaded, *rows[::50_000]])
+
+
 def test_a_master_with_a_future_mark_is_taken_over_and_every_run_looks_back(frame, feed, follow, tmp_path):
     source = [(1, at(9), "loaded"), (2, at(50), "from a fast clock")]
     feed.master("t").overwrite(frame(ROW, source))
