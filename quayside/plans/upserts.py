@@ -17,7 +17,7 @@ from quayside.operators.differences import differing_keys
 from quayside.operators.joins import all_present, row_hash
 from quayside.operators.key_sets import KeySet
 from quayside.operators.versions import latest_versions
-from quayside.session import pinned, pinned_with
+from quayside.session import default_setting, pinned, pinned_with
 from quayside.warehouse import KEPT, SLICE, Change, Table, slice_sizes, sliced_by_task
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,10 @@ def _delete_and_insert(
     table: Table, stored: DataFrame, doomed: KeySet, inserted: DataFrame, keys: Sequence[str], change: Change | None
 ) -> int:
     """In one step, delete the stored rows whose key is ``doomed``, and add the ``inserted`` ones in order of keys."""
-    deletions = dict(doomed.matching(stored).groupBy(SLICE).count().collect())
+    # Spark sizes keys that came from joins by the product of the joined tables, and so takes a few for very many. To
+    # thin them out, it would scan the table once more and bring Bloom filters of all its keys to the driver.
+    with default_setting(stored.sparkSession, "spark.sql.optimizer.runtime.bloomFilter.enabled", "false"):
+        deletions = dict(doomed.matching(stored).groupBy(SLICE).count().collect())
     deleted, to_sort = sum(deletions.values()), table.fitted(inserted).withColumn(KEPT, F.lit(False))
     columns = list(map(column_named, to_sort.columns))
 

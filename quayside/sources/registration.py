@@ -1,18 +1,55 @@
 """Giving Spark a reader that is already set up, as a Python data source."""
 
 import uuid
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 
+class _PackedReader(DataSourceStreamReader):
+    """A stream's reader that is unpacked, and so imports its libraries, only in the processes that use it.
+
+    Spark keeps two Python processes beside the driver that merely hand the reader on.
+    """
+
+    def __init__(self, reader: DataSourceStreamReader):
+        self._packed = cloudpickle.dumps(reader)
+
+    @cached_property
+    def _reader(self) -> DataSourceStreamReader:
+        return cloudpickle.loads(self._packed)
+
+    def initialOffset(self) -> dict:
+        return self._reader.initialOffset()
+
+    def latestOffset(self) -> dict:
+        return self._reader.latestOffset()
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        return self._reader.partitions(start, end)
+
+    def read(self, partition: InputPartition) -> Iterator:
+        return self._reader.read(partition)
+
+    def commit(self, end: dict) -> None:
+        self._reader.commit(end)
+
+    def stop(self) -> None:
+        self._reader.stop()
+
+
 def format_of(spark: SparkSession, prepared: DataSourceReader | DataSourceStreamReader) -> str:
     """The name of a new format that reads with this reader.
 
     Options can only be text and show in plans and logs. The reader takes its connection and credentials along instead.
     """
     name = f"quayside_{uuid.uuid4().hex}"
+    if isinstance(prepared, DataSourceStreamReader):
+        prepared = _PackedReader(prepared)
 
     class Prepared(DataSource):
         @classmethod

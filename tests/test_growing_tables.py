@@ -1,5 +1,6 @@
 """Streams that follow a table by its mark: Parquet folders, and the embedded databases SQLite and DuckDB."""
 
+import os
 import sqlite3
 from contextlib import closing
 from datetime import UTC, date, datetime
@@ -139,6 +140,26 @@ def test_a_task_holds_only_a_small_part_of_its_share(tmp_path, group_rows):
     assert done == count
 
 
+def test_only_the_processes_that_use_a_table_unpack_it(feed, follow, folder, tmp_path):
+    class Watched(GrowingParquet):
+        def __setstate__(self, state):
+            (tmp_path / f"{os.getpid()}.unpacked").touch()
+            vars(self).update(state)
+
+        def newest(self, span):
+            (tmp_path / f"{os.getpid()}.used").touch()
+            return super().newest(span)
+
+        def read(self, span, share):
+            (tmp_path / f"{os.getpid()}.used").touch()
+            return super().read(span, share)
+
+    follow(Watched(folder(STEPS[0]).path))
+    unpacked, used = ({path.stem for path in tmp_path.glob(f"*.{event}")} for event in ("unpacked", "used"))
+    assert used and unpacked == used
+    assert_rows(feed.master("t").read(), STEPS[0])
+
+
 def test_files_are_read_in_the_order_and_types_of_the_table(spark, tmp_path):
     stored = pa.table({"note": pa.array(["a"]).dictionary_encode(), "tags": [[1, None]], "seen": [datetime.max]})
     for day in ("2024-03-10", "__HIVE_DEFAULT_PARTITION__"):

@@ -19,7 +19,7 @@ from quayside.sources.growing_tables import GrowingParquet, GrowingSqlTable
 from quayside.sources.margins import Margins
 from quayside.streaming import loads
 from quayside.streaming.batches import StreamRun
-from tests.support import Stopped, assert_rows, catalog_tables
+from tests.support import Stopped, assert_rows, catalog_tables, executed_plans
 
 ROW = "id bigint, seen timestamp_ntz, note string"
 CONTRACT = Contract({"id": "bigint", "seen": "datetime", "note": "varchar"})
@@ -100,6 +100,17 @@ def test_only_versions_that_differ_are_written_and_stamped(frame, feed):
     assert master.last_write() == (1, 2)
 
 
+def test_a_few_changed_keys_build_no_bloom_filter_of_the_whole_master(spark, frame, feed, no_broadcast):
+    stored, changed = [(n, at(1), "old") for n in range(1_000)], (0, at(2), "new")
+    staging, master = feed.staging("t"), feed.master("t")
+    master.overwrite(frame(ROW, stored))
+    staging.overwrite(frame(ROW, [*stored, changed]))
+    with executed_plans(spark) as plans:
+        upsert_changed(master, staging.read(), ["id"], "seen")
+    assert plans and not any("bloom_filter_agg" in plan for plan in plans)
+    assert_rows(master.read(), [changed, *stored[1:]])
+
+
 @pytest.mark.parametrize("stop_after", ["stage_complete", "upsert_changed"])
 def test_late_tied_and_future_rows_arrive_once_across_restarts(frame, feed, follow, tmp_path, monkeypatch, stop_after):
     def grown(rows):
